@@ -1,0 +1,27 @@
+"""Finding a value's place among sorted constants."""
+
+from collections.abc import Sequence
+
+MAX_UNROLLED_CUTS = 64
+
+
+def rank_sql(value: str, cuts: Sequence[str], comparison: str = "<=") -> str:
+    """SQL for the number of ``cuts`` with ``cut <comparison> value``; 0 for a null value.
+
+    ``cuts`` are constants in ascending order. Both forms are binary searches: a few cuts become
+    nested conditions, which compile into generated code, and many become a loop over one array.
+    """
+    if len(cuts) <= MAX_UNROLLED_CUTS:
+        return _nested_conditions(value, cuts, comparison, 0, len(cuts))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    passed = f"get(array({', '.join(cuts)}), _rank + _stride - 1) {comparison} {value}"
+    return f"aggregate(array({steps}), 0, (_rank, _stride) -> IF({passed}, _rank + _stride, _rank))"
+
+
+def _nested_conditions(value: str, cuts: Sequence[str], comparison: str, low: int, high: int) -> str:
+    if low == high:
+        return str(low)
+    middle = (low + high) // 2
+    above = _nested_conditions(value, cuts, comparison, middle + 1, high)
+    below = _nested_conditions(value, cuts, comparison, low, middle)
+    return f"IF({cuts[middle]} {comparison} {value}, {above}, {below})"
