@@ -3,9 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+import tableferry
+from tableferry.errors import MigrationError
 from tableferry.jobs import (
     catalog,
     changes,
@@ -20,6 +23,16 @@ from tableferry.session import build_session
 
 JOB_MODULES = (catalog, planning, quality, loading, partitioning, validation, changes, replication)
 
+# How a job's parameter is read from the command line, by its annotation.
+_OPTIONS = {
+    str: {},
+    str | None: {},
+    int: {"type": int},
+    bool: {"action": "store_true"},
+    datetime: {"type": datetime.fromisoformat},
+    Sequence[str] | None: {"nargs": "+"},
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -29,3 +42,34 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and write or show its result."""
+    options = vars(_parser().parse_args(arguments))
+    job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
+    try:
+        result = job(build_session(master), **options)
+    except MigrationError as error:
+        raise SystemExit(f"error: {error}") from error
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=80)
+
+
+def _parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each of the job's optional parameters."""
+    parser = argparse.ArgumentParser(prog="tableferry", description=tableferry.__doc__)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in available_jobs().items():
+        summary = inspect.getdoc(job).splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        command.set_defaults(job=job)
+        command.add_argument("data_dir", help="the folder of exports")
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--output", help="a new folder for the result; else it is shown")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+    return parser

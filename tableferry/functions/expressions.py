@@ -29,8 +29,10 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-# Spark functions through which text from a dictionary could run arbitrary code.
-_FORBIDDEN_CALL = re.compile(r"(?i)\b(reflect|try_reflect|java_method|identifier)`?\s*\(")
+# Spark's ways for SQL to run arbitrary code, and stray quotes or markers that could hide them.
+_FORBIDDEN = re.compile(
+    r"""(?i)\b((try_)?reflect|java_method|identifier|transform)\s*\(|\busing\s*''|[`"{]|/\*"""
+)
 
 
 def translated_expression(column: str) -> Column:
@@ -60,7 +62,9 @@ def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None =
         if token["comment"]:
             return " "
         if token["string"] is not None:
-            return literal(token["string"].replace("''", "'"))
+            # Spark would take an r right before the quote to mean that escapes do not count.
+            gap = " " if text[token.start() - 1 : token.start()] in ("r", "R") else ""
+            return gap + literal(token["string"].replace("''", "'"))
         parts = re.findall(_NAME, token["names"])
         names = [_spelling(part) for part in parts]
         spelled = [p if p.isascii() and p.isidentifier() else quoted(_spelling(p)) for p in parts]
@@ -68,10 +72,9 @@ def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None =
             spelled[:2] = [quoted(replacement)]
         return ".".join(spelled)
 
-    respelled = _TOKEN.sub(respell, text)
-    if call := _FORBIDDEN_CALL.search(respelled):
-        raise PlanError(f"{call[1]}() is not allowed in source SQL")
-    return respelled
+    if forbidden := _FORBIDDEN.search(_TOKEN.sub(_blanked, text)):
+        raise PlanError(f"{forbidden[0]} is not allowed here in source SQL")
+    return _TOKEN.sub(respell, text)
 
 
 def mentioned_names(text: str) -> list[list[str]]:
@@ -82,3 +85,8 @@ def mentioned_names(text: str) -> list[list[str]]:
 
 def _spelling(name: str) -> str:
     return name[1:-1] if name.startswith('"') else name.lower()
+
+
+def _blanked(token: re.Match) -> str:
+    """A token without its content, apart from the words of names."""
+    return "''" if token["string"] is not None else re.sub(r"\W", " ", token["names"] or " ")

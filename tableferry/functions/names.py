@@ -8,13 +8,10 @@ MAX_NAME_BYTES = 63
 
 def folded_name_sql(name: str) -> str:
     """SQL text of ``folded_name``, for use inside a larger expression."""
-    cased = f"CAST(IF({name} = upper({name}), lower({name}), {name}) AS BINARY)"
-    # A code point has at most four bytes, so one of these four cuts falls between two of them.
-    cuts = (
-        f"try_validate_utf8(CAST(substring({cased}, 1, {MAX_NAME_BYTES - back}) AS STRING))"
-        for back in range(4)
-    )
-    return f"coalesce({', '.join(cuts)})"
+    cased = f"IF({name} = upper({name}), lower({name}), {name})"
+    # The last character that this touches is the first one that does not fit, or else the padding.
+    overhang = f"string(substring(binary({cased} || ' '), 1, {MAX_NAME_BYTES + 1}))"
+    return f"substring({cased}, 1, char_length({overhang}) - 1)"
 
 
 def folded_name(column: str) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.horizon import POLLS_SCHEMA
-from tableferry.plans.migration import EDITS_SCHEMA
-from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan
+from tableferry.plans.migration import EDITS_SCHEMA, plan_columns
+from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan, planned_table, table_plans
 from tableferry.runtime import run_concurrently
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, export_path, read_export
@@ -116,6 +116,13 @@ class Ledger:
     def sources(self) -> list[SourceTable]:
         return [table.source for table in self.tables()]
 
+    def planned_tables(self, edits: DataFrame | None = None) -> list[PlannedTable]:
+        """The tables that the dictionary lists, planned from it rather than by hand."""
+        sources = self.sources()
+        columns = plan_columns(self.home_dictionary(), edits)
+        plans = table_plans(columns, [source.full_name for source in sources])
+        return [planned_table(source, plans) for source in sources if source.full_name in plans]
+
     def posting_log(self) -> DataFrame:
         return as_posting_changes(self.export("posting_log"))
 

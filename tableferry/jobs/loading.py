@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.catalog import objects
 from tableferry.catalog.scope import in_schemas
 from tableferry.jobs.ledger import Ledger, open_target
-from tableferry.operators import load, profiling
+from tableferry.operators import load, profiling, reconciliation
 from tableferry.runtime import report_frame
 from tableferry.workflows import copying, offline, sequences, views
 
@@ -40,6 +40,14 @@ def table_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return copying.copy_table(postings, open_target(spark, work_dir).table(*postings.full_name))
 
 
+def reconcile_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The postings whose stored copy differs from the export, copying them first if need be."""
+    postings, target = Ledger(spark, data_dir).postings(), open_target(spark, work_dir)
+    copy = target.table(*postings.full_name)
+    stored = copy.read() if copy.exists() else table_copy(spark, data_dir, target.folder.path)
+    return reconciliation.differences(load.scan(postings), stored, postings.plan.key)
+
+
 def copy_with_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, max_long: int = load.MAX_LONG
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tableferry.jobs.quality_sql import (
     is_faulty,
     union_of,
 )
+from tableferry.jobs.validation_sql import MIGRATE_CONSTRAINTS
 
 
 def _stripped_hex(column: str) -> str:
@@ -40,6 +41,14 @@ TABLE_COPY = """
 SELECT * REPLACE (replace(channel, chr(0), '') AS channel, replace(memo, chr(0), '') AS memo)
 FROM src_postings"""
 
+RECONCILE_COPY = f"""
+SELECT account_id, entry_no, 'changed' AS difference,
+    concat_ws(', ', if(s.channel <> t.channel, 'channel', NULL), if(s.memo <> t.memo, 'memo', NULL))
+        AS changed_columns
+FROM src_postings s JOIN ({TABLE_COPY}) t USING (account_id, entry_no)
+WHERE changed_columns <> ''
+"""
+
 COPY_WITH_QUARANTINE = f"""
 WITH sound AS MATERIALIZED (
     FROM src_dossiers
@@ -81,3 +90,14 @@ FROM (
         greatest(least(s.max_value, {2**63 - 1}), {-(2**63)})::BIGINT AS max_value,
         increment_by, cyclical, (last_number + increment_by)::DECIMAL(29, 0) AS start_value
     FROM ({catalog.CATALOG_SEQUENCES}) s)"""
+
+# This holds while the plan's edits strip the columns in _STRIPPED and exclude none of the tables.
+MIGRATE_DATABASE = f"""
+SELECT table_name, if(o.status = 'copied', 'migrated', 'failed') AS status, source_rows,
+    target_rows, if(o.status = 'copied', coalesce(failed, 0), NULL) AS failed_constraints
+FROM ({COPY_OUTCOMES}) o LEFT JOIN (
+    WITH src_accounts AS (
+        SELECT * REPLACE (replace(account_code, chr(0), '') AS account_code) FROM src_accounts)
+    SELECT table_name, count(*) AS failed FROM ({MIGRATE_CONSTRAINTS})
+    WHERE violating_rows > 0 GROUP BY table_name
+) USING (table_name)"""

@@ -91,6 +91,30 @@ FROM (
         ELSE '?' END AS mapped
     FROM ({catalog.CATALOG_COLUMNS}))"""
 
+
+def _per_table(aggregate: str, rows: str, condition: str = "true") -> str:
+    """An aggregate over the rows whose first three columns name the table ``t``."""
+    return f"""(
+        SELECT {aggregate} FROM ({rows}) x (source, owner, name)
+        WHERE source = t.source_id AND owner = t.schema_name AND name = t.table_name
+            AND {condition})"""
+
+
+_PARTITIONED = "SELECT source_id, owner_name, object_name FROM dict_objects WHERE dict_view = 'part_tables'"
+_IS_LONG = "type_name IN ('LONG', 'LONG RAW', 'SYS.XMLTYPE', 'PUBLIC.XMLTYPE')"
+_HOLDS_ROWS = "segment_type IN ('TABLE', 'TABLE PARTITION', 'TABLE SUBPARTITION')"
+MIGRATION_READINESS = f"""
+SELECT t.*, {_per_table("count(*) > 0", catalog.CATALOG_KEYS, "is_primary")} AS has_primary_key,
+    {_per_table("count(*)", catalog.CATALOG_COLUMNS)} AS column_count,
+    {_per_table("count(*)", TARGET_TYPES, "is_fallback")} AS fallback_columns,
+    {_per_table("count(*)", TRANSLATE_NAMES, "column_collides")} AS colliding_columns,
+    {_per_table("count(*)", catalog.CATALOG_COLUMNS, _IS_LONG)} AS long_columns,
+    {_per_table("count(*) > 0", _PARTITIONED)}
+        AND {_per_table("count(*) = 0", catalog.CATALOG_PARTITIONS)} AS loses_partitioning,
+    {_per_table("coalesce(sum(size_bytes), 0)::BIGINT", catalog.CATALOG_SEGMENTS, _HOLDS_ROWS)}
+        AS table_bytes
+FROM ({catalog.CATALOG_TABLES}) t"""
+
 TRANSLATE_EXPRESSIONS = f"""
 WITH texts (source_id, schema_name, kind, object_name, item_name, body) AS (
     SELECT source_id, schema_name, 'default', table_name, column_name, default_value

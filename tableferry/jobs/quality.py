@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.functions.charsets import charset_named
 from tableferry.jobs.ledger import SCHEMAS, Ledger, as_posting_changes, as_postings, open_target
 from tableferry.operators import audit, load, profiling
-from tableferry.plans.migration import plan_columns
-from tableferry.plans.tables import planned_table, table_plans
+from tableferry.operators.charset_detection import propose_repairs
+from tableferry.runtime import union_all
 from tableferry.sources.feeds import read_feed
 from tableferry.streaming.audit import audit_changes
 from tableferry.workflows.auditing import run_audit
@@ -53,11 +53,8 @@ def audit_schemas(
     log_time: datetime = AUDIT_TIME,
 ) -> DataFrame:
     """Audit the string columns that the dictionary lists, and return the replaced error log."""
-    ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
-    sources = ledger.sources()
-    plans = table_plans(plan_columns(ledger.home_dictionary()), sources)
-    tables = [planned_table(source, plans) for source in sources if source.full_name in plans]
-    run_audit(tables, target, log_time, only_schemas)
+    target = open_target(spark, work_dir)
+    run_audit(Ledger(spark, data_dir).planned_tables(), target, log_time, only_schemas)
     return target.audit_errors.read()
 
 
@@ -82,3 +79,19 @@ def long_value_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the dossiers' large objects are, to choose the size limit before loading."""
     dossiers = Ledger(spark, data_dir).export("src_dossiers")
     return profiling.size_profile(dossiers, ["narrative", "form_xml", "scan_image"])
+
+
+def charset_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ill-formed dossier text, its likely character set and a repair for a human to check."""
+    return propose_repairs(Ledger(spark, data_dir).dossiers())
+
+
+def overlong_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strings that are longer than the column which the plan gives them in a target database."""
+    ledger = Ledger(spark, data_dir)
+    # Hand-made plans state no lengths, so without a dictionary nothing is too long.
+    tables = ledger.planned_tables(ledger.export("plan_edits")) or ledger.tables()
+    return union_all(
+        load.overlong_strings(table.as_exported()).selectExpr(f"'{table.name}' AS table_name", "*")
+        for table in tables
+    )

@@ -1,20 +1,27 @@
 """Jobs that check the ledger's rows against its constraints."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.functions.names import fold
 from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, POSTINGS, Ledger, open_target
 from tableferry.operators import load, validation
 from tableferry.plans.constraints import (
+    Constraint,
     ForeignKey,
     Key,
     UniqueIndex,
     checks_from_source,
     table_constraints,
+    unique_indexes,
 )
+from tableferry.plans.tables import TableName
 from tableferry.runtime import report_frame, run_concurrently, union_all
+from tableferry.sources.dictionary import Dictionary
 from tableferry.workflows.constraints import validate_constraints, violations
+from tableferry.workflows.target import Target
 
 KEYS = (
     Key("ACCOUNTS_CODE_UK", ACCOUNTS, ("BRANCH", "ACCOUNT_CODE"), is_primary=False),
@@ -95,12 +102,24 @@ def validate_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_constraints(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count the rows that break each constraint in the dictionary, and log those that fail."""
-    ledger = Ledger(spark, data_dir)
-    sources = ledger.sources()
-    constraints = table_constraints(ledger.home_dictionary(), [s.full_name for s in sources])
-    verdicts = validate_constraints(constraints, sources, open_target(spark, work_dir))
+    return _validated(Ledger(spark, data_dir), table_constraints, open_target(spark, work_dir))
+
+
+def migrate_indexes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count the rows that would stop each unique index in the dictionary from being built."""
+    report = _validated(Ledger(spark, data_dir), unique_indexes, open_target(spark, work_dir))
+    return report.selectExpr("table_name", "constraint_name AS index_name", "violating_rows")
+
+
+def _validated(
+    ledger: Ledger,
+    declared: Callable[[Dictionary, Sequence[TableName]], Sequence[Constraint]],
+    target: Target,
+) -> DataFrame:
+    constraints = declared(ledger.home_dictionary(), [ACCOUNTS, POSTINGS, DOSSIERS])
+    verdicts = validate_constraints(constraints, ledger.sources(), target)
     return report_frame(
-        spark,
-        ((c.table[1].lower(), c.name, c.kind, count) for c, count, _ in verdicts),
+        ledger.spark,
+        ((fold(c.table[1]), c.name, c.kind, count) for c, count, _ in verdicts),
         "table_name string, constraint_name string, constraint_type string, violating_rows bigint",
     )

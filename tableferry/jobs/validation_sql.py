@@ -1,6 +1,7 @@
 """What the validation jobs return, stated in DuckDB's SQL over the exports."""
 
-from tableferry.jobs.quality_sql import ADDRESS, union_of
+from tableferry.jobs.catalog_sql import CATALOG_CHECKS, CATALOG_FOREIGN_KEYS, CATALOG_KEYS
+from tableferry.jobs.quality_sql import ADDRESS, HOME, union_of
 
 _REQUIRED = {
     "src_accounts": ("account_id", "holder", "balance", "opened_on"),
@@ -51,3 +52,46 @@ VALIDATE_UNIQUE_INDEX = """
 SELECT account_id, upper(replace(replace(account_code, chr(0), ''), 'ß', 'ss')) AS index_value,
     count(*) OVER (PARTITION BY index_value) AS row_count
 FROM src_accounts WHERE account_code IS NOT NULL QUALIFY row_count > 1"""
+
+
+
+def _sharing(table: str, key: str) -> str:
+    """The number of rows whose key is complete and occurs more than once."""
+    return f"""(
+        SELECT coalesce(sum(copies), 0)::BIGINT
+        FROM (SELECT {key}, count(*) AS copies FROM {table} GROUP BY ALL)
+        WHERE copies > 1 AND COLUMNS(*) IS NOT NULL)"""
+
+
+# SQL cannot run conditions that it finds in a table, so this knows the ledger's constraints by name
+# and takes from the dictionary only which of them are in force.
+_KEY_FAULTS = {
+    "ACCOUNTS_PK": _sharing("src_accounts", "account_id"),
+    "ACCOUNTS_CODE_UK": _sharing("src_accounts", "branch, account_code"),
+    "POSTINGS_PK": _sharing("src_postings", "account_id, entry_no"),
+    "DOSSIERS_PK": f"""{_sharing("src_dossiers", "dossier_id")}
+        + (SELECT count(*) FROM src_dossiers WHERE dossier_id IS NULL)""",
+}
+_IN_FORCE = union_of(
+    f"""SELECT DISTINCT lower(table_name) AS table_name, constraint_name, {kind} AS constraint_type
+    FROM ({relation}) WHERE source_id = {HOME} AND schema_name IN ('LEDGER', 'RECORDS')"""
+    for relation, kind in (
+        (CATALOG_KEYS, "if(is_primary, 'P', 'U')"),
+        (CATALOG_FOREIGN_KEYS, "'R'"),
+        (CATALOG_CHECKS, "'C'"),
+    )
+)
+MIGRATE_CONSTRAINTS = f"""
+SELECT *, CASE constraint_name
+    {" ".join(f"WHEN '{name}' THEN {count}" for name, count in _KEY_FAULTS.items())}
+    ELSE (
+        SELECT count(*) FROM ({VALIDATE_CHECKS} UNION ALL {VALIDATE_FOREIGN_KEYS}) v
+        WHERE v.constraint_name = c.constraint_name) END AS violating_rows
+FROM ({_IN_FORCE}) c"""
+
+MIGRATE_INDEXES = f"""
+SELECT 'src_accounts' AS table_name, 'ACCOUNTS_CODE_UX' AS index_name,
+    {_sharing("src_accounts", "upper(replace(account_code, 'ß', 'ss'))")} AS violating_rows
+UNION ALL
+SELECT 'src_postings', 'POSTINGS_RECENT_UX',
+    {_sharing("src_postings", "account_id, booked_on, entry_no")}"""

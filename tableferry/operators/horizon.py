@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.search import rank_sql
 from tableferry.functions.sql import literal
+from tableferry.operators.search import with_position
 from tableferry.runtime import collect_metadata, report_frame, union_all
 
 POLLS_SCHEMA = "polled_at timestamp_ntz, start_time string"
@@ -82,11 +82,12 @@ def backlog(arrivals: DataFrame, polls: DataFrame) -> DataFrame:
 
 def _state_counts(arrivals: DataFrame, polls: Sequence[Poll]) -> DataFrame:
     """Changes that no poll can tell apart are counted together before any poll looks at them."""
-    marks = [literal(time) for time in sorted({time for poll in polls for time in poll})]
-    cells = arrivals.groupBy(
-        F.expr(f"{rank_sql('_arrived', marks, '<')} AS arrival_cell"),
-        F.expr(f"{rank_sql('_time', marks, '<')} AS time_cell"),
-    ).agg(F.expr("max(_arrived) AS _arrived"), F.expr("max(_time) AS _time"), F.expr("count(*) AS n"))
+    marks = [literal(time) for time in (None, *sorted({time for poll in polls for time in poll}))]
+    for column in ("_arrived", "_time"):
+        arrivals = with_position(arrivals, f"{column}_cell", column, [marks], comparison="<")
+    cells = arrivals.groupBy("_arrived_cell", "_time_cell").agg(
+        F.expr("max(_arrived) AS _arrived"), F.expr("max(_time) AS _time"), F.expr("count(*) AS n")
+    )
     listed = ", ".join(f"struct({literal(at)}, {literal(horizon)})" for at, horizon in polls)
     sums = (f"sum(n) FILTER (WHERE {state}) AS {name}" for name, state in _BACKLOG_STATES.items())
     return (

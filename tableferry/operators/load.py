@@ -1,5 +1,6 @@
 """Turning exported rows into target rows. Nothing here shuffles, truncates or invents a null."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,7 +8,14 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
 
 from tableferry.errors import PlanError
 from tableferry.functions.flags import any_of, joined_labels
@@ -21,6 +29,8 @@ MAX_LONG = 32767
 
 REASON = "_reason"
 
+_MEASURED = "struct<column_name: string, char_count: int, max_length: int>"
+
 
 def scan(table: PlannedTable) -> DataFrame:
     """The table under its target names and types, in column order.
@@ -90,6 +100,26 @@ def oversized_values(table: PlannedTable, max_long: int = MAX_LONG) -> DataFrame
     return value_sizes(table, limited).where(f"size_bytes > {max_long:d}")
 
 
+def overlong_strings(table: PlannedTable) -> DataFrame:
+    """The strings with more characters than their target type allows, as they would be loaded.
+
+    Parquet takes them, but a database would not. Like it, this overlooks trailing spaces.
+    """
+    measured = [
+        F.struct(
+            F.lit(column.plan.name),
+            F.char_length(F.rtrim(F.try_validate_utf8(column.charset.decoded(column.value)))),
+            F.lit(column.plan.max_length),
+        ).cast(_MEASURED)
+        for column in table.columns
+        if column.charset and column.plan.max_length is not None
+    ]
+    lengths = F.inline(F.array(*measured).cast(f"array<{_MEASURED}>"))
+    return table.source.rows.select(row_address(table.source.address), lengths).where(
+        "char_count > max_length"
+    )
+
+
 def converted(column: BoundColumn) -> tuple[Column, Column | None]:
     """The column's target value and, if its type changes, the condition that it does not fit."""
     value, exported = column.value, column.field.dataType
@@ -99,15 +129,20 @@ def converted(column: BoundColumn) -> tuple[Column, Column | None]:
     if target == exported:
         return value, None
     result = value.try_cast(target)
-    misfit = result.isNull()
-    if isinstance(target, IntegralType | DecimalType):
-        # A cast to an exact type drops surplus decimals without complaint.
-        if isinstance(exported, NumericType):
-            misfit = ~result.try_cast(exported).eqNullSafe(value)
-        elif isinstance(target, DecimalType) and isinstance(exported, StringType):
-            misfit |= value.rlike(rf"\.\d{{{target.scale}}}\d*[1-9]\d*\s*\z")
-            misfit |= result.cast("double") != value.try_cast("double")
-    return result, value.isNotNull() & misfit
+    return result, value.isNotNull() & _is_distorted(value, exported, result, target)
+
+
+def _is_distorted(value: Column, exported: DataType, result: Column, target: DataType) -> Column:
+    """Casts drop surplus decimals, and turn large numbers into infinity, without complaint."""
+    if isinstance(target, IntegralType | DecimalType) and isinstance(exported, NumericType):
+        return ~result.try_cast(exported).eqNullSafe(value)
+    if isinstance(target, DecimalType) and isinstance(exported, StringType):
+        surplus = value.rlike(rf"\.\d{{{target.scale}}}\d*[1-9]\d*\s*\z")
+        return result.isNull() | surplus | (result.cast("double") != value.try_cast("double"))
+    if isinstance(target, FloatType):
+        overflows = (F.abs(result) == math.inf) & (F.abs(value.try_cast("double")) < math.inf)
+        return result.isNull() | overflows
+    return result.isNull()
 
 
 def _guarded(column: BoundColumn, address: Column) -> Column:

@@ -1,13 +1,13 @@
 """Assigning rows to list, range and hash partitions.
 
-A layout becomes one expression over constant arrays, so routing needs neither a join nor a shuffle,
+A layout becomes a few constant arrays, so routing needs neither a join nor a shuffle,
 skewed keys cost nothing, and each row takes a binary search however many partitions there are.
 """
 
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -20,8 +20,8 @@ from pyspark.sql.types import (
 )
 
 from tableferry.errors import PlanError
-from tableferry.functions.search import MAX_UNROLLED_CUTS, rank_sql
-from tableferry.functions.sql import Scalar, literal, literals, quoted
+from tableferry.functions.sql import Scalar, literal, literals, quoted, quoted_all
+from tableferry.operators.search import with_position
 from tableferry.plans.layouts import Keyword, Layout, Scheme, read_bound
 from tableferry.sources.exports import find_field
 
@@ -30,23 +30,24 @@ PARTITION, SUBPARTITION = "_partition", "_subpartition"
 
 @dataclass(frozen=True)
 class _Step:
-    """The partition of the keys equal to ``cut``, and that of the keys between it and the next.
+    """The partitions, by number, of the keys equal to ``cut`` and of those up to the next cut.
 
     A scheme's first step has the cut ``None``: it stands for the null key, which sorts first.
     """
 
     cut: Scalar
-    on: str | None
-    after: str | None
+    on: int | None
+    after: int | None
 
 
 def route(rows: DataFrame, layout: Layout) -> DataFrame:
     """Add ``PARTITION`` and ``SUBPARTITION``; each is null where the row fits none."""
-    top = _scheme_sql(layout.top, _key_fields(rows, layout.top))
-    routed = rows.selectExpr("*", f"CAST({top} AS STRING) AS {PARTITION}")
-    nested = {parent: scheme for parent, scheme in layout.nested.items() if parent is not None}
-    below = _nested_sql(rows, nested) if nested else "NULL"
-    return routed.selectExpr("*", f"CAST({below} AS STRING) AS {SUBPARTITION}")
+    routed = _placed(rows.selectExpr("*", "0 AS _parent"), [layout.top], PARTITION)
+    if not layout.nested.keys() & layout.top.partitions.keys():
+        return routed.selectExpr("* EXCEPT (_parent)", f"string(NULL) AS {SUBPARTITION}")
+    undivided = replace(next(iter(layout.nested.values())), partitions={})
+    nested = [layout.nested.get(parent, undivided) for parent in layout.top.partitions]
+    return _placed(routed, nested, SUBPARTITION).drop("_parent")
 
 
 def remainder_sql(key: Sequence[str], modulus: int | str) -> str:
@@ -65,88 +66,60 @@ def _key_fields(rows: DataFrame, scheme: Scheme) -> list[StructField]:
     return fields
 
 
-def _scheme_sql(scheme: Scheme, fields: list[StructField]) -> str:
-    if scheme.method == "HASH":
-        remainder = remainder_sql([field.name for field in fields], len(scheme.partitions))
-        return _pick(list(scheme.partitions), remainder)
-    (field,) = fields
-    key, (null_step, *steps) = quoted(field.name), _steps(scheme, field.dataType)
-    cuts = [_typed(step.cut, field.dataType) for step in steps]
-    found = _search(key, cuts, steps, before=null_step.after)
-    return f"IF({key} IS NULL, {literal(null_step.on)}, {found})"
-
-
-def _nested_sql(rows: DataFrame, nested: Mapping[str, Scheme]) -> str:
-    parents = sorted(nested)
-    first = nested[parents[0]]
-    if any((s.method, s.key) != (first.method, first.key) for s in nested.values()):
+def _placed(rows: DataFrame, schemes: Sequence[Scheme], result: str) -> DataFrame:
+    """Route each row by the scheme numbered ``_parent``, which then numbers the partition found."""
+    first = schemes[0]
+    if any((scheme.method, scheme.key) != (first.method, first.key) for scheme in schemes):
         raise PlanError("all partitions must be subpartitioned by the same method and key")
-    fields = _key_fields(rows, first)
-    if sum(len(scheme.partitions) for scheme in nested.values()) <= MAX_UNROLLED_CUTS:
-        branches = (f"WHEN {literal(p)} THEN {_scheme_sql(nested[p], fields)}" for p in parents)
-        return f"CASE {PARTITION} {' '.join(branches)} END"
-    # Too many for a branch per parent: search all subpartitions at once, by parent and key.
+    fields, sizes = _key_fields(rows, first), [len(scheme.partitions) for scheme in schemes]
+    columns = quoted_all(name for name in rows.columns if name != "_parent")
     if first.method == "HASH":
-        moduli = _pick([1, *(len(nested[p].partitions) for p in parents)], _parent_rank(parents))
-        key = remainder_sql([field.name for field in fields], moduli)
-        steps = {p: [_Step(i, n, n) for i, n in enumerate(nested[p].partitions)] for p in parents}
-        key_type = None
+        modulus = _pick([size or None for size in sizes], "_parent")
+        number = remainder_sql([field.name for field in fields], modulus)
     else:
         key, key_type = quoted(fields[0].name), fields[0].dataType
-        steps = {parent: _steps(nested[parent], key_type) for parent in parents}
-    pair = "struct({} AS parent, {} AS key)".format
-    cuts = [pair(literal(p), _typed(step.cut, key_type)) for p in parents for step in steps[p]]
-    found = _search(pair(PARTITION, key), cuts, [s for p in parents for s in steps[p]], before=None)
-    return f"IF({PARTITION} IN ({literals(parents)}), {found}, NULL)"
-
-
-def _parent_rank(parents: Sequence[str]) -> str:
-    return rank_sql(PARTITION, [literal(parent) for parent in parents])
-
-
-def _search(key: str, cuts: Sequence[str], steps: Sequence[_Step], before: str | None) -> str:
-    passed = rank_sql(key, cuts)
-    if all(step.on == step.after for step in steps):
-        return _pick([before, *(step.after for step in steps)], passed)
-    # The two ranks differ exactly when the key lies on a cut, which makes their sum odd.
-    names = [before, *(name for step in steps for name in (step.on, step.after))]
-    return _pick(names, f"{passed} + {rank_sql(key, cuts, '<')}")
+        steps = [_steps(scheme, key_type) for scheme in schemes]
+        cuts = [[_typed(step.cut, key_type) for step in listed] for listed in steps]
+        rows = with_position(rows, "_at", key, cuts, choice="_parent")
+        on, after = zip(*((step.on, step.after) for listed in steps for step in listed))
+        number = f"IF({key} <=> _at_cut, {_pick(on, '_at')}, {_pick(after, '_at')})"
+    overall = f"{_pick(list(accumulate(sizes, initial=0)), '_parent')} + {number}"
+    names = literals(name for scheme in schemes for name in scheme.partitions)
+    # The one-element explode keeps Spark from copying the whole search into later filters.
+    numbered = rows.selectExpr(*columns, f"explode_outer(array({overall})) AS _parent")
+    return numbered.selectExpr("*", f"string(get(array({names}), _parent)) AS {result}")
 
 
-def _pick(values: Sequence[Scalar], index: str) -> str:
-    return f"get(array({literals(values)}), {index})"
+def _pick(numbers: Sequence[int | None], index: str) -> str:
+    return f"int(get(array({literals(numbers)}), {index}))"
 
 
 def _steps(scheme: Scheme, key_type: DataType) -> list[_Step]:
-    bounds = {name: read_bound(text, key_type) for name, text in scheme.partitions.items()}
+    bounds = [read_bound(text, key_type) for text in scheme.partitions.values()]
     return _list_steps(bounds) if scheme.method == "LIST" else _range_steps(bounds)
 
 
-def _list_steps(bounds: Mapping[str, list]) -> list[_Step]:
+def _list_steps(bounds: Sequence[list]) -> list[_Step]:
     owners = {}
-    for name, items in bounds.items():
+    for number, items in enumerate(bounds):
         if items == [Keyword.DEFAULT] or not any(isinstance(item, Keyword) for item in items):
             for item in items:
-                owners.setdefault(item, name)
+                owners.setdefault(item, number)
     default = owners.pop(Keyword.DEFAULT, None)
     null_step = _Step(None, owners.pop(None, default), default)
     return [null_step, *(_Step(value, owners[value], default) for value in sorted(owners))]
 
 
-def _range_steps(bounds: Mapping[str, list]) -> list[_Step]:
+def _range_steps(bounds: Sequence[list]) -> list[_Step]:
     """An unreadable bound empties the partitions on both sides; on overlap the first one wins."""
-    uppers = [items[0] if len(items) == 1 else None for items in bounds.values()]
+    uppers = [items[0] if len(items) == 1 else None for items in bounds]
     cuts = sorted({upper for upper in uppers if not isinstance(upper, Keyword | None)})
-    open_ends = {Keyword.MINVALUE: 0, Keyword.MAXVALUE: len(cuts) + 1}
-    edges = [
-        open_ends.get(upper) if isinstance(upper, Keyword | None) else bisect_left(cuts, upper) + 1
-        for upper in uppers
-    ]
+    gap_after = {cut: gap for gap, cut in enumerate([Keyword.MINVALUE, *cuts, Keyword.MAXVALUE])}
     owners = {}
-    for name, start, stop in zip(bounds, [0, *edges], edges):
-        if start is not None and stop is not None:
-            for gap in range(start, stop):
-                owners.setdefault(gap, name)
+    for number, (lower, upper) in enumerate(pairwise([Keyword.MINVALUE, *uppers])):
+        if lower in gap_after and upper in gap_after:
+            for gap in range(gap_after[lower], gap_after[upper]):
+                owners.setdefault(gap, number)
     steps = (_Step(cut, owners.get(gap), owners.get(gap)) for gap, cut in enumerate(cuts, 1))
     return [_Step(None, None, owners.get(0)), *steps]
 

@@ -1,0 +1,266 @@
+"""The statements that create the planned objects in a PostgreSQL target.
+
+Tables come first and constraints and indexes last, so that the load is not slowed by them. Stored
+code is left out, since no rule can translate it; see ``tableferry.plans.code``.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tableferry.catalog import constraints, grants, indexes, objects, partitions
+from tableferry.catalog.scope import SCHEMA, TABLE
+from tableferry.functions.expressions import translated_expression
+from tableferry.functions.names import folded_name_sql
+from tableferry.functions.sql import literal
+from tableferry.plans.dependencies import view_build_order
+from tableferry.plans.sequences import target_sequences
+from tableferry.plans.translation import SOURCE_TABLE
+from tableferry.runtime import union_all
+from tableferry.sources.dictionary import Dictionary
+
+# The kinds of statement in the order in which to run them. Rows are loaded before "key".
+PHASES = (
+    "schema",
+    "sequence",
+    "table",
+    "partition",
+    "subpartition",
+    "key",
+    "foreign key",
+    "check",
+    "index",
+    "comment",
+    "grant",
+    "view",
+)
+
+_DEFERRAL = "IF(is_deferrable, IF(is_deferred, ' DEFERRABLE INITIALLY DEFERRED', ' DEFERRABLE'), '')"
+
+
+def target_statements(dictionary: Dictionary, plan: DataFrame) -> DataFrame:
+    """One ``statement`` per object of the tables that ``plan`` migrates, and of their schemas.
+
+    Statements with the same ``step`` do not depend on each other and can run in parallel.
+    """
+    columns = plan.where("migrate")
+    tables = columns.selectExpr(
+        "source_id",
+        "orig_schema AS schema_name",
+        "orig_table AS table_name",
+        f"{_quoted('schema_name')} AS namespace",
+        f"namespace || '.' || {_quoted('table_name')} AS relation",
+    ).distinct()
+    schemas = tables.select(*SCHEMA, "namespace").distinct()
+
+    def migrated(rows: DataFrame) -> DataFrame:
+        return rows.join(tables, TABLE)
+
+    top, nested = migrated(partitions.partitions(dictionary)), partitions.subpartitions(dictionary)
+    statements = [
+        _statements(schemas, "schema", "schema_name", "CREATE SCHEMA %s", "namespace"),
+        _sequences(objects.sequences(dictionary).join(schemas, SCHEMA, "left_semi")),
+        _tables(columns, top),
+        *_partitions(top, nested),
+        _keys(migrated(constraints.keys(dictionary))),
+        _foreign_keys(migrated(constraints.foreign_keys(dictionary)), tables),
+        _checks(migrated(constraints.checks(dictionary))),
+        _indexes(migrated(indexes.index_expressions(dictionary))),
+        _comments(migrated(_all_comments(dictionary))),
+        _grants(migrated(union_all([grants.table_privs(dictionary), grants.column_privs(dictionary)]))),
+        _views(objects.views(dictionary).join(schemas, SCHEMA)),
+    ]
+    return union_all(statements)
+
+
+def _statements(
+    rows: DataFrame, kind: str, name: str, template: str, *arguments: str, delay: str = "0"
+) -> DataFrame:
+    return rows.selectExpr(
+        *SCHEMA,
+        f"{PHASES.index(kind) + 1} + {delay} AS step",
+        f"'{kind}' AS kind",
+        f"{name} AS object_name",
+        f"format_string({literal(template)}, {', '.join(arguments)}) AS statement",
+    )
+
+
+def _quoted(name: str) -> str:
+    return f"""concat('"', replace({name}, '"', '""'), '"')"""
+
+
+def _name(source_name: str) -> str:
+    return _quoted(folded_name_sql(source_name))
+
+
+def _listed(rows: DataFrame, group: list[str], tie: str = "column_name", **items: str) -> DataFrame:
+    """Per group, each of ``items`` in column order. The source allows a table 1,000 columns."""
+    order = f"WITHIN GROUP (ORDER BY ordinal NULLS LAST, {tie})"
+    lists = (F.expr(f"listagg({item}, ', ') {order} AS {name}") for name, item in items.items())
+    return rows.groupBy(group).agg(*lists)
+
+
+def _sequences(sequences: DataFrame) -> DataFrame:
+    defined = target_sequences(sequences).where("creatable")
+    named = defined.withColumn("relation", F.expr(_relation("sequence_name")))
+    return _statements(
+        named.withColumn("schema_name", F.col("orig_schema")),
+        "sequence",
+        "orig_sequence",
+        "CREATE SEQUENCE %s INCREMENT BY %s MINVALUE %s MAXVALUE %s START WITH %s %s",
+        "relation, increment_by, min_value, max_value, start_value",
+        "IF(cyclical, 'CYCLE', 'NO CYCLE')",
+    )
+
+
+def _relation(folded_name: str) -> str:
+    return f"{_quoted('schema_name')} || '.' || {_quoted(folded_name)}"
+
+
+def _partition_clauses(entries: DataFrame, *parent: str) -> DataFrame:
+    key = f"array_join(transform(split(partition_key, ', '), part -> {_name('part')}), ', ')"
+    schemes = entries.select(*TABLE, *parent, "partition_type", "partition_key").distinct()
+    return schemes.selectExpr(
+        *TABLE, *parent, f"concat(' PARTITION BY ', partition_type, ' (', {key}, ')') AS clause"
+    )
+
+
+def _tables(columns: DataFrame, top: DataFrame) -> DataFrame:
+    definition = f"""concat_ws(' ', {_quoted("column_name")},
+        nvl(target_type, IF(orig_type = 'NUMBER', 'numeric', 'text')),
+        'DEFAULT ' || default_value, IF(nullable, NULL, 'NOT NULL'))"""
+    named = columns.withColumn("relation", F.expr(_relation("table_name")))
+    listed = _listed(named, [*SOURCE_TABLE, "relation"], "orig_column", definitions=definition)
+    return _statements(
+        listed.toDF(*TABLE, "relation", "definitions").join(_partition_clauses(top), TABLE, "left"),
+        "table",
+        "table_name",
+        "CREATE TABLE %s (%s)%s",
+        "relation, definitions, nvl(clause, '')",
+    )
+
+
+def _partitions(top: DataFrame, nested: DataFrame) -> list[DataFrame]:
+    parents = top.selectExpr(
+        *TABLE, "partition_name", "namespace", f"namespace || '.' || {_name('partition_name')} AS relation"
+    )
+    divided = top.join(_partition_clauses(nested, "partition_name"), [*TABLE, "partition_name"], "left")
+    leaves = nested.join(parents, [*TABLE, "partition_name"]).withColumn("clause", F.lit(""))
+    return [
+        _partition_level(divided, "partition", TABLE),
+        _partition_level(leaves, "subpartition", [*TABLE, "partition_name"]),
+    ]
+
+
+def _partition_level(entries: DataFrame, kind: str, parent: list[str]) -> DataFrame:
+    """Partitions whose bounds the dictionary lacks are left out."""
+    moduli = entries.groupBy(parent).agg(F.expr("count(*) AS modulus"))
+    values = """CASE
+        WHEN is_default THEN 'DEFAULT'
+        WHEN partition_type = 'LIST' THEN concat('FOR VALUES IN (', array_join(bounds, ','), ')')
+        WHEN partition_type = 'RANGE' THEN concat('FOR VALUES FROM (', bounds[0], ') TO (', bounds[1], ')')
+        ELSE concat('FOR VALUES WITH (MODULUS ', modulus, ', REMAINDER ', bounds[0], ')') END"""
+    # The target's to_date() would drop the time of day, so only the literal is kept.
+    dates = literal(r"TO_DATE\(' ?([^']*)'(?:, *'[^']*')*\)")
+    bounded = entries.join(moduli, parent).selectExpr(
+        "*", f"regexp_replace({values}, {dates}, {literal("'$1'")}) AS bound"
+    )
+    return _statements(
+        bounded.where("bound IS NOT NULL"),
+        kind,
+        f"{kind}_name",
+        "CREATE TABLE %s.%s PARTITION OF %s %s%s",
+        f"namespace, {_name(f'{kind}_name')}, relation, bound, nvl(clause, '')",
+    )
+
+
+def _constraints(rows: DataFrame, kind: str, body: str, *arguments: str) -> DataFrame:
+    template = f"ALTER TABLE %s ADD CONSTRAINT %s {body}"
+    return _statements(rows, kind, "constraint_name", template, "relation", _name("constraint_name"), *arguments)
+
+
+_CONSTRAINT = [*SCHEMA, "relation", "constraint_name", "is_deferrable", "is_deferred"]
+
+
+def _keys(keys: DataFrame) -> DataFrame:
+    listed = _listed(keys, [*_CONSTRAINT, "is_primary"], members=_name("column_name"))
+    method = "IF(is_primary, 'PRIMARY KEY', 'UNIQUE')"
+    return _constraints(listed, "key", "%s (%s)%s", method, "members", _DEFERRAL)
+
+
+def _foreign_keys(references: DataFrame, tables: DataFrame) -> DataFrame:
+    parents = tables.selectExpr(
+        "source_id", "schema_name AS remote_schema", "table_name AS remote_table", "relation AS parent"
+    )
+    listed = _listed(
+        references.join(parents, ["source_id", "remote_schema", "remote_table"]),
+        [*_CONSTRAINT, "parent", "delete_rule"],
+        members=_name("column_name"),
+        referenced=_name("remote_column"),
+    )
+    return _constraints(
+        listed,
+        "foreign key",
+        "FOREIGN KEY (%s) REFERENCES %s (%s) ON DELETE %s%s",
+        "members, parent, referenced, nvl(delete_rule, 'NO ACTION')",
+        _DEFERRAL,
+    )
+
+
+def _checks(checks: DataFrame) -> DataFrame:
+    """The source also lists each NOT NULL as a check; the column's definition covers those."""
+    proper = checks.where(r"""NOT check_text RLIKE r'\A"[^"]*" IS NOT NULL\z'""")
+    translated = proper.withColumn("condition", translated_expression("check_text"))
+    return _constraints(translated, "check", "CHECK (%s)", "condition")
+
+
+def _indexes(entries: DataFrame) -> DataFrame:
+    entry = f"nvl('(' || translated || ')', {_name('col_name')}) || IF(is_descending, ' DESC', '')"
+    translated = entries.withColumn("translated", translated_expression("col_expression"))
+    return _statements(
+        _listed(translated, [*SCHEMA, "relation", "index_name", "is_unique"], "col_name", entries=entry),
+        "index",
+        "index_name",
+        "CREATE %sINDEX %s ON %s (%s)",
+        f"IF(is_unique, 'UNIQUE ', ''), {_name('index_name')}, relation, entries",
+    )
+
+
+def _all_comments(dictionary: Dictionary) -> DataFrame:
+    both = union_all([objects.table_comments(dictionary), objects.column_comments(dictionary)])
+    return both.withColumn("remark", F.expr("nvl(table_comment, column_comment)")).dropna(subset="remark")
+
+
+def _comments(comments: DataFrame) -> DataFrame:
+    return _statements(
+        comments,
+        "comment",
+        "table_name",
+        "COMMENT ON %s IS '%s'",
+        f"nvl(concat('COLUMN ', relation, '.', {_name('column_name')}), 'TABLE ' || relation)",
+        f"replace(remark, {literal("'")}, {literal("''")})",
+    )
+
+
+def _grants(privileges: DataFrame) -> DataFrame:
+    return _statements(
+        privileges.drop("grantor").distinct(),
+        "grant",
+        "table_name",
+        "GRANT %s%s ON %s TO %s%s",
+        f"privilege, nvl(concat(' (', {_name('column_name')}, ')'), ''), relation",
+        f"IF(grantee = 'PUBLIC', grantee, {_name('grantee')})",
+        "IF(is_grantable, ' WITH GRANT OPTION', '')",
+    )
+
+
+def _views(views: DataFrame) -> DataFrame:
+    """Each view comes a step after those that it reads; circular ones cannot be created."""
+    ordered = views.join(view_build_order(views), [*SCHEMA, "view_name"]).dropna()
+    return _statements(
+        ordered.withColumn("query", translated_expression("definition")),
+        "view",
+        "view_name",
+        "CREATE VIEW %s.%s AS %s",
+        f"namespace, {_name('view_name')}, query",
+        delay="build_level",
+    )

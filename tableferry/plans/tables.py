@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -27,6 +28,8 @@ from tableferry.sources.exports import SourceTable
 
 type TableName = tuple[str, str]
 
+_LIMITED_STRING = re.compile(r"(?i)(?:varchar|char|character|character varying) *\((\d{1,9})\)")
+
 
 @dataclass(frozen=True)
 class ColumnPlan:
@@ -38,6 +41,7 @@ class ColumnPlan:
     nullable: bool = True
     is_key: bool = False
     strip_zeros: bool = False
+    max_length: int | None = None
 
     @property
     def name(self) -> str:
@@ -181,9 +185,8 @@ def in_dictionary_order(rows: Iterable[Row], name: str) -> list[Row]:
     return sorted(rows, key=lambda row: (row.ordinal is None, row.ordinal or 0, row[name] or ""))
 
 
-def table_plans(plan_columns: DataFrame, sources: Sequence[SourceTable]) -> dict[TableName, TablePlan]:
+def table_plans(plan_columns: DataFrame, names: Iterable[TableName]) -> dict[TableName, TablePlan]:
     """The plans that one source's ``plan_columns`` hold for the given tables."""
-    names = [source.full_name for source in sources]
     found = metadata_by_table(plan_columns, names, "planned columns", ("orig_schema", "orig_table"))
     return {
         name: TablePlan(
@@ -201,6 +204,7 @@ def planned_table(source: SourceTable, plans: Mapping[TableName, TablePlan]) ->
 
 
 def _column_plan(row: Row) -> ColumnPlan:
+    limited = _LIMITED_STRING.fullmatch(row.target_type or "")
     return ColumnPlan(
         source_name=row.orig_column,
         source_type=row.orig_type or "",
@@ -208,6 +212,7 @@ def _column_plan(row: Row) -> ColumnPlan:
         nullable=row.nullable,
         is_key=row.is_pkey,
         strip_zeros=_options(row.column_options).get("strip_zeros") == "true",
+        max_length=limited and int(limited[1]),
     )
 
 

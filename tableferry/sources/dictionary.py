@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.sources.dictionary_views import EXPORT_VIEWS
 from tableferry.sources.exports import export_path, read_export
 
 _OBJECT = "source_id bigint, dict_view string, owner_name string, object_name string"
@@ -37,16 +38,6 @@ EXPORT_SCHEMAS = {
         privilege string, grantor string, grantee string, grantable string, column_name string""",
 }
 
-# The dictionary views that each export holds, as named in its column dict_view.
-EXPORT_VIEWS = {
-    "dict_objects": """users tables mviews mview_logs tab_comments views sequences sequences_now
-        part_tables constraints indexes triggers""".split(),
-    "dict_columns": """tab_columns col_comments cons_columns ind_columns ind_expressions
-        part_key_columns subpart_key_columns""".split(),
-    "dict_storage": ["tab_partitions", "tab_subpartitions", "segments"],
-    "dict_code": ["procedures", "source"],
-    "dict_grants": ["tab_privs", "col_privs"],
-}
 _EXPORT_OF_VIEW = {view: export for export, views in EXPORT_VIEWS.items() for view in views}
 
 

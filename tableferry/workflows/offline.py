@@ -61,7 +61,7 @@ def migrate_offline(
     dictionary = source.dictionary
     with target.folder.fresh_child("staging") as staging:
         plan = store_plan(plan_columns(dictionary, source.edits, only_schemas), staging)
-        plans = table_plans(plan, source.tables)
+        plans = table_plans(plan, [table.full_name for table in source.tables])
         tables = [planned_table(table, plans) for table in source.tables if table.full_name in plans]
         run_audit(tables, target, utc_now())
         copies = {copy.table.source: copy for copy in copy_tables(tables, target, max_long)}

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Set
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.errors import PlanError
 from tableferry.functions.expressions import mentioned_names, to_spark_sql, translated_expression
 from tableferry.functions.names import folded_name
 from tableferry.functions.sql import quoted
@@ -17,6 +18,9 @@ from tableferry.workflows.target import OBJECT_ERRORS, Failure, Target, summary
 
 MAX_VIEWS = 100_000
 
+# The one-row table that the source's queries select constants from.
+_BUILT_IN = {"dual": "SELECT 'X' AS dummy"}
+
 
 def registered_name(name: TableName) -> str:
     """The identifier under which a migrated table or view can be queried."""
@@ -93,11 +97,13 @@ def _query(spark: SparkSession, view: TableName, text: str, inputs: Set[TableNam
     Each input is declared under its bare name, as the source resolves it within the view's schema.
     Only a namesake from another schema keeps its qualified one.
     """
+    words = {chain[0] for chain in mentioned_names(text)}
+    if "from" in words and "dual" not in words and not inputs:
+        raise PlanError("nothing that it reads has been migrated")
     aliases = {}
     for name in sorted(inputs, key=lambda name: (name[0] != view[0], name)):
         aliases[name] = ".".join(name) if name[1] in aliases.values() else name[1]
-    declared = ", ".join(
-        f"{quoted(alias)} AS (SELECT * FROM {registered_name(name)})" for name, alias in aliases.items()
-    )
+    queries = _BUILT_IN | {a: f"SELECT * FROM {registered_name(n)}" for n, a in aliases.items()}
+    declared = ", ".join(f"{quoted(alias)} AS ({query})" for alias, query in queries.items())
     body = to_spark_sql(text, lambda *name: aliases.get(name))
-    return spark.sql(f"{'WITH' if declared else ''} {declared} SELECT * FROM ({body})")
+    return spark.sql(f"WITH {declared} SELECT * FROM ({body})")
