@@ -6,7 +6,7 @@ class MigrationError(Exception):
 
 
 class ExportError(MigrationError):
-    """An export lacks a declared column, or holds it under another type."""
+    """An export lacks a declared column."""
 
 
 class PlanError(MigrationError):

@@ -77,20 +77,21 @@ def spark_type() -> Column:
     and stops at 38 digits: wider numbers are kept as text, and a number of unstated size gets ten
     decimals unless the source declares it whole. Loading fails rather than lose a digit.
     """
-    plain = " ".join(f"WHEN t = '{name}' THEN '{stored}'" for name, stored in _SPARK_TYPES.items())
-    # The transforms bind the type's name (t), first parameter (p) and second parameter (s).
-    return F.expr(rf"""
-        transform(array(lower(trim(target_type))), t ->
-        transform(array(try_cast(regexp_extract(t, r'\(\s*(\d{{1,6}})') AS INT)), p ->
-        transform(array(nvl(try_cast(regexp_extract(t, r',\s*(-?\d{{1,6}})') AS INT), 0)), s -> CASE
-            {plain}
-            WHEN t IN ('numeric', 'decimal') OR (t IS NULL AND type_name = 'NUMBER')
-                THEN IF(data_scale = 0, 'decimal(38,0)', 'decimal(38,10)')
-            WHEN t RLIKE r'^(numeric|decimal)\s*\(' AND greatest(p, s, p - s) BETWEEN 1 AND 38
-                THEN concat('decimal(', greatest(p, s, p - s), ',', greatest(s, 0), ')')
-            WHEN startswith(t, 'float(') THEN IF(p <= 24, 'float', 'double')
-            WHEN t RLIKE '^timestamp(tz|.* with time zone)' THEN 'timestamp_ltz'
-            WHEN startswith(t, 'timestamp') THEN 'timestamp_ntz'
-            WHEN startswith(t, 'interval') THEN IF(startswith(type_name, 'INTERVAL YEAR'),
-                'interval year to month', 'interval day to second')
-            ELSE 'string' END)[0])[0])[0]""")
+    name = "lower(trim(target_type))"
+    precision = rf"int('0' || regexp_extract(target_type, r'\(\s*(\d{{1,6}})'))"
+    scale = r"int(regexp_extract(target_type || ',0', r',\s*(-?\d{1,6})'))"
+    digits = f"greatest({precision} - least({scale}, 0), {scale})"
+    plain = " ".join(f"WHEN {name} = '{key}' THEN '{stored}'" for key, stored in _SPARK_TYPES.items())
+    return F.expr(rf"""CASE
+        WHEN startswith(target_type, 'character') THEN 'string'
+        {plain}
+        WHEN {name} IN ('numeric', 'decimal') OR (target_type IS NULL AND type_name = 'NUMBER')
+            THEN IF(data_scale = 0, 'decimal(38,0)', 'decimal(38,10)')
+        WHEN {name} RLIKE r'^(numeric|decimal)\s*\(' AND {digits} BETWEEN 1 AND 38
+            THEN concat('decimal(', {digits}, ',', greatest({scale}, 0), ')')
+        WHEN startswith({name}, 'float(') THEN IF({precision} <= 24, 'float', 'double')
+        WHEN {name} RLIKE '^timestamp(tz|.* with time zone)' THEN 'timestamp_ltz'
+        WHEN startswith({name}, 'timestamp') THEN 'timestamp_ntz'
+        WHEN startswith({name}, 'interval') THEN IF(startswith(type_name, 'INTERVAL YEAR'),
+            'interval year to month', 'interval day to second')
+        ELSE 'string' END""")

@@ -81,7 +81,7 @@ def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting changes that cannot take effect, which betray a bad base copy or a damaged log."""
     ledger = Ledger(spark, data_dir)
-    log = changes.change_window(ledger.posting_log(), FIRST_CHECKPOINT, None)
+    log = changes.between(ledger.posting_log(), FIRST_CHECKPOINT, None)
     judged = replay.judge(log, ledger.export("src_postings"), POSTINGS_PLAN.key)
     return judged.where("_reason IS NOT NULL").selectExpr(
         "_seq AS log_seq", "_time AS log_time", *POSTINGS_PLAN.key, "_reason AS reason"
@@ -96,7 +96,7 @@ def catchup_net_changes(
 ) -> DataFrame:
     """A window of the posting log reduced to at most one change per key, for a single merge."""
     ledger = Ledger(spark, data_dir)
-    log = changes.change_window(ledger.posting_log(), FIRST_CHECKPOINT, to_ts)
+    log = changes.between(ledger.posting_log(), FIRST_CHECKPOINT, to_ts)
     net = replay.net_changes(ledger.export("src_postings"), log, POSTINGS_PLAN.key, since=from_ts)
     return net.withColumnRenamed("_op", "op")
 
@@ -137,4 +137,4 @@ def _account_logs(target: Target) -> tuple[ChangeLog, ChangeLog]:
 def _replayed_keys(keys: DataFrame, log: DataFrame) -> DataFrame:
     """The keys that are present after the whole log."""
     narrow = log.select(*changes.LOG_COLUMNS, *keys.columns)
-    return replay.replay(keys, changes.change_window(narrow, FIRST_CHECKPOINT, None), keys.columns)
+    return replay.replay(keys, changes.between(narrow, FIRST_CHECKPOINT, None), keys.columns)

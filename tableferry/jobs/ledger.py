@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.operators.horizon import POLLS_SCHEMA
 from tableferry.plans.migration import EDITS_SCHEMA, plan_columns
 from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan, planned_table, table_plans
-from tableferry.runtime import run_concurrently
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, export_path, read_export
 from tableferry.storage.folders import Folder, scratch_folder
@@ -109,9 +108,7 @@ class Ledger:
         return PlannedTable(source, DOSSIERS_PLAN)
 
     def tables(self) -> list[PlannedTable]:
-        """Accounts, postings and dossiers."""
-        openers = (self.accounts, self.postings, self.dossiers)
-        return run_concurrently(self.spark, lambda opener: opener(), openers)
+        return [self.accounts(), self.postings(), self.dossiers()]
 
     def sources(self) -> list[SourceTable]:
         return [table.source for table in self.tables()]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs.ledger import POSTINGS, Ledger, open_target
-from tableferry.operators.changes import change_window
+from tableferry.operators.changes import between
 from tableferry.operators.routing import PARTITION, SUBPARTITION, remainder_sql, route
 from tableferry.plans.layouts import Layout, Scheme, table_layouts
 from tableferry.workflows.partitioned import PartitionedCopy, load_in_layouts, write_partitioned
@@ -96,4 +96,4 @@ def catchup_partitioned(spark: SparkSession, data_dir: str, work_dir: str | None
     table = open_target(spark, work_dir).table(*postings.full_name)
     copy = PartitionedCopy(table, postings.plan.key, BY_YEAR, catch_all="P_NULL")
     copy.load(postings.source.rows)
-    return copy.catch_up(change_window(ledger.posting_log(), FIRST_CHECKPOINT, None))
+    return copy.catch_up(between(ledger.posting_log(), FIRST_CHECKPOINT, None))

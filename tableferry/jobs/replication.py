@@ -13,7 +13,8 @@ from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.sources.feeds import read_backlog
 from tableferry.storage.tables import Table
 from tableferry.streaming.replica import StreamedReplica
-from tableferry.workflows.replica import KeyedRows, Replica, start_replica
+from tableferry.workflows.catchup import catch_up_table
+from tableferry.workflows.replica import FIRST_CHECKPOINT, KeyedRows, Replica, start_replica
 from tableferry.workflows.replication import Replication, migrate_live
 from tableferry.workflows.sequences import sync_sequences
 
@@ -27,20 +28,21 @@ def catchup_table(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
+    from_ts: datetime = FIRST_CHECKPOINT,
     to_ts: datetime = WINDOW_END,
     strict: bool = False,
 ) -> DataFrame:
-    """Merge the logged changes up to a time into the postings, and return the new version.
+    """Merge a window of logged changes into the postings, and return the new version.
 
-    A ``work_dir`` that holds an earlier version is caught up from its checkpoint.
+    It starts from the version in ``work_dir`` if there is one, and otherwise from the export.
     """
-    ledger, replica = Ledger(spark, data_dir), Replica(open_target(spark, work_dir))
+    ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
     postings = ledger.postings()
-    if not replica.started:
-        replica.register(_keyed(postings))
-    replica.copy_bases(_keyed(postings))
-    replica.catch_up({postings.full_name: ledger.posting_log()}, to_ts, strict)
-    return replica.read(postings.full_name)
+    stored = target.table(*postings.full_name)
+    errors = target.table(*postings.full_name, area="replay_errors")
+    current = stored.read() if stored.exists() else postings.source.rows
+    window = changes.between(ledger.posting_log(), from_ts, to_ts)
+    return catch_up_table(current, window, postings.plan.key, stored, errors, strict)
 
 
 def catchup_sequences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import skew_join
+from tableferry.operators import skew
 from tableferry.storage.folders import Folder
 from tableferry.storage.parquet import Written, write_fresh
 
-# Below this many open chains one task can take them all, so looking for hot keys would not pay.
-MIN_ROWS_TO_SALT = 1_000_000
-
 
 def chain_ends(links: DataFrame, scratch: Folder) -> DataFrame:
     """Follow each node's chain, given one row per node: ``node``, ``next``, ``weight``, ``payload``.
@@ -38,7 +35,7 @@ def _store(links: DataFrame, scratch: Folder) -> Written:
 def _jumped(state: Written) -> DataFrame:
     links = state.read()
     successors = links.selectExpr("node AS next", "struct(next, weight, payload) AS ahead")
-    join = skew_join if state.metrics["open"] >= MIN_ROWS_TO_SALT else DataFrame.join
+    join = skew.skew_join if state.metrics["open"] > skew.MIN_HOT_ROWS else DataFrame.join
     jumped = join(links.where("next IS NOT NULL"), successors, ["next"], "inner").selectExpr(
         "node", "ahead.next", "weight + ahead.weight AS weight", "ahead.payload"
     )

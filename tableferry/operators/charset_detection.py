@@ -110,8 +110,11 @@ def _text_values(table: PlannedTable) -> DataFrame:
 def _character_counts(valid: DataFrame) -> Counter:
     """How often the candidates' characters occur, ignoring case; there are a few hundred of them."""
     known = {character for name in CANDIDATES for character in SingleByte(name).high_characters}
-    pattern = literal(f"[{''.join(sorted(known - {chr(0xFFFD)}))}]")
-    found = valid.selectExpr(f"explode(regexp_extract_all(text, {pattern}, 0)) AS letter")
+    found = (
+        valid.where("octet_length(text) > char_length(text)")
+        .selectExpr(r"explode(regexp_extract_all(text, r'\P{ASCII}', 0)) AS letter")
+        .where(f"letter IN ({literals(sorted(known - {'�'}))})")
+    )
     counts = Counter()
     for character, count in collect_metadata(found.groupBy("letter").count(), "characters"):
         counts[character.lower()] += count

@@ -17,16 +17,18 @@ def differences(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
     """
     values = [name for name in source.columns if name not in key]
     hashes = {
-        f"_hash_{number}": f"CAST(xxhash64({quoted(name)}, isnull({quoted(name)})) AS DECIMAL(19))"
+        f"_hash_{number}": f"xxhash64({quoted(name)}, isnull({quoted(name)}))"
         for number, name in enumerate(values)
     }
+    # Equal hashes cancel out under XOR even on one side; a sum of their top bits notices that.
+    differs = "bit_xor({0}) <> 0 OR sum(_sign * shiftright({0}, 40)) <> 0 AS {0}"
     source_side, target_side = (
         rows.selectExpr(
             *quoted_all(key), f"{sign} AS _sign", *(f"{sql} AS {name}" for name, sql in hashes.items())
         )
         for rows, sign in ((source, 1), (target, -1))
     )
-    changed = "".join(f", IF({h} <> 0, {literal(name)}, NULL)" for h, name in zip(hashes, values))
+    changed = "".join(f", IF({h}, {literal(name)}, NULL)" for h, name in zip(hashes, values))
     difference = """CASE
         WHEN target_rows = 0 THEN 'missing'
         WHEN source_rows = 0 THEN 'surplus'
@@ -38,7 +40,7 @@ def differences(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
         .agg(
             F.expr("count_if(_sign > 0) AS source_rows"),
             F.expr("count_if(_sign < 0) AS target_rows"),
-            *(F.expr(f"sum(_sign * {name}) AS {name}") for name in hashes),
+            *(F.expr(differs.format(name)) for name in hashes),
         )
         .selectExpr("*", f"concat_ws(', '{changed}) AS _changed")
         .selectExpr(

@@ -13,34 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.sql import literal, quoted_all
-from tableferry.operators.changes import ORDER, require_key
-from tableferry.operators.skew import latest_before
+from tableferry.operators.changes import ORDER, once_each, require_key
+from tableferry.operators.skew import hot_keys, last_preceding_sql, latest_before, with_common_types
 
 # The values of ``_outcome``. Idle changes are updates and deletes that find no row.
 APPLIED, IDLE, ERROR = "applied", "idle", "error"
 
 SINCE_EPOCH = "(_time - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-# A key's changes are judged in parallel runs of this length. Changes to one row wait for each
+# A hot key's changes are judged in parallel runs of this length. Changes to one row wait for each
 # other in the source, which limits how many of them one run can hold.
 RUN_LENGTH = "INTERVAL '1' MINUTE"
 
 
 def judge(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add to distinct ``changes`` their ``_outcome`` and, unless applied, the ``_reason``.
+    """Each of ``changes`` once, with its ``_outcome`` and, unless it is applied, the ``_reason``.
 
-    Only the key columns of ``table`` are read.
+    Only the key columns of ``table`` are read. The changes are scanned at once for hot keys.
     """
     require_key(key)
-    present = table.selectExpr(*quoted_all(key), "true AS _leaves_row")
-    judged = latest_before(
-        changes.selectExpr("*", "IF(_op IN ('I', 'D'), _op = 'I', NULL) AS _leaves_row"),
-        key=key,
-        order=ORDER,
-        span=F.expr(f"{SINCE_EPOCH} DIV {RUN_LENGTH}"),
-        value="_leaves_row",
-        result="_finds_row",
-        initial=present,
-    )
+    changes, present = with_common_types(changes, table.select(quoted_all(key)), key)
+    marked = changes.selectExpr("*", "IF(_op IN ('I', 'D'), _op = 'I', NULL) AS _leaves_row")
+    if is_hot := hot_keys(changes, key):
+        judged = _find_rows_by_key(marked.where(f"NOT {is_hot}"), present, key).unionByName(
+            _find_rows_by_run(marked.where(is_hot), present.where(is_hot), key)
+        )
+    else:
+        judged = _find_rows_by_key(marked, present, key)
     reason = """CASE
         WHEN _op = 'I' THEN IF(_finds_row, 'duplicate insert', NULL)
         WHEN _op = 'U' THEN IF(_finds_row, NULL, 'missing update')
@@ -67,19 +65,25 @@ def last_per_key(applied_changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def final_changes(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Reduce distinct ``changes`` to the one that decides the fate of each key they affect."""
+    """Reduce ``changes`` to the one that decides the fate of each key they affect."""
     return last_per_key(applied(judge(changes, table, key)), key)
 
 
-def merge(table: DataFrame, final: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after changes that hold at most one row per key."""
-    columns = quoted_all(table.columns)
-    untouched = table.join(final, list(key), "left_anti").selectExpr(*columns)
+def merge(
+    table: DataFrame, final: DataFrame, key: Sequence[str], changed_keys: DataFrame | None = None
+) -> DataFrame:
+    """The table after changes that hold at most one row per key.
+
+    A caller that knows their keys to be few can pass them marked for broadcast, which spares the
+    table a shuffle.
+    """
+    columns, changed = quoted_all(table.columns), final if changed_keys is None else changed_keys
+    untouched = table.join(changed, list(key), "left_anti").selectExpr(*columns)
     return untouched.union(final.where("_op <> 'D'").selectExpr(*columns))
 
 
 def replay(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after distinct ``changes``; those that cannot be applied are passed over."""
+    """The table after ``changes``; those that cannot be applied are passed over."""
     return merge(table, final_changes(changes, table, key), key)
 
 
@@ -88,7 +92,7 @@ def net_changes(
 ) -> DataFrame:
     """What the changes after ``since`` amount to: ``_op`` and the new row per key that differs.
 
-    ``changes`` are all distinct changes since ``table`` was copied. The result can be applied in
+    ``changes`` are all changes since ``table`` was copied. The result can be applied in
     any order to the table as it was at ``since``; changes that cancel out are gone.
     """
     names, columns = quoted_all(key), quoted_all(table.columns)
@@ -109,3 +113,31 @@ def net_changes(
             *(column if column in names else f"_after.{column}" for column in columns),
         )
     )
+
+
+def _find_rows_by_key(marked: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_finds_row`` and drop repeats, all within a single shuffle and sort by key."""
+    window = f"PARTITION BY {', '.join(quoted_all(key))} ORDER BY {', '.join(ORDER)}"
+    return (
+        marked.join(present.selectExpr("*", "true AS _copied"), list(key), "left")
+        .selectExpr(
+            *quoted_all(marked.columns),
+            f"nvl({last_preceding_sql('_leaves_row', key, ORDER)}, _copied) AS _finds_row",
+            f"lag(_seq) OVER ({window}) = _seq AND lag(_step) OVER ({window}) = _step AS _repeats",
+        )
+        .where("_repeats IS NOT TRUE")
+        .drop("_repeats")
+    )
+
+
+def _find_rows_by_run(marked: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same for hot keys, none of whose changes may all meet in one task."""
+    return latest_before(
+        once_each(marked),
+        key=key,
+        order=ORDER,
+        span=F.expr(f"{SINCE_EPOCH} DIV {RUN_LENGTH}"),
+        value="_leaves_row",
+        result="_finds_row",
+        initial=present.selectExpr("*", "true AS _leaves_row"),
+    )

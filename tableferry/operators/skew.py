@@ -7,27 +7,39 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.sql import literals, quoted, quoted_all
 
-HOT_KEY_SHARE = 0.005
+# A key is hot if it has more than this share of the rows, and more than this many.
+HOT_KEY_SHARE = 0.01
+MIN_HOT_ROWS = 10_000
 SALTS = 1024
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """A condition that holds for the rows of all hot keys, or ``None`` if no key is hot.
+
+    This is one pass into a sketch of fixed size. Its estimates only steer how work is divided.
+    """
+    key_hash, most = f"xxhash64({', '.join(quoted_all(key))})", round(1 / HOT_KEY_SHARE)
+    total, top = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {most}, {5 * most})").first()
+    hot = [value for value, count in top if count > max(MIN_HOT_ROWS, HOT_KEY_SHARE * total)]
+    return f"{key_hash} IN ({literals(hot)})" if hot else None
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Equi-join ``rows`` to ``other`` (inner, left, semi or anti), splitting the hot keys.
+    """Equi-join ``rows`` to ``other`` (inner, left, left_semi or left_anti), splitting hot keys.
 
-    One pass without a shuffle finds the keys with more than ``HOT_KEY_SHARE`` of ``rows``; there
-    are at most 200. Their rows are spread over ``SALTS`` groups by a hash of the whole row, and
-    only their partners in ``other`` are repeated. The result is that of the plain join.
+    The rows of a hot key are spread over up to ``SALTS`` groups by a hash of the whole row, and only
+    that key's partners in ``other`` are repeated. The result is that of the plain join.
     """
-    rows, other = _with_common_types(rows, other, on)
-    key_hash = f"xxhash64({', '.join(quoted_all(on))})"
-    (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()
-    if not hot:
-        return rows.join(other, list(on), how)
-    salts = min(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_hot = f"{key_hash} IN ({literals(hot)})"
-    spread = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
-    repeated = other.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    rows, other = with_common_types(rows, other, on)
+    columns = list(on)
+    if is_hot := hot_keys(rows, on):
+        salts = min(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
+        other = other.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+        columns.append("_salt")
+    if how in ("left_semi", "left_anti"):
+        other = other.select(quoted_all(columns)).distinct()
+    return rows.join(other, columns, how).drop("_salt")
 
 
 def latest_before(
@@ -55,21 +67,22 @@ def latest_before(
         # These rows get a null span, which sorts before every run.
         closing = closing.unionByName(initial, allowMissingColumns=True)
     opening = closing.selectExpr(
-        *quoted_all(key), "_span", f"{_last_preceding(value, key, ['_span'])} AS _opening"
+        *quoted_all(key), "_span", f"{last_preceding_sql(value, key, ['_span'])} AS _opening"
     ).where("_opening IS NOT NULL")
-    within_run = _last_preceding(value, [*key, "_span"], order)
+    within_run = last_preceding_sql(value, [*key, "_span"], order)
     return runs.join(opening, [*key, "_span"], "left").selectExpr(
         *quoted_all(rows.columns), f"nvl({within_run}, _opening) AS {quoted(result)}"
     )
 
 
-def _last_preceding(value: str, key: Sequence[str], order: Sequence[str]) -> str:
+def last_preceding_sql(value: str, key: Sequence[str], order: Sequence[str]) -> str:
+    """``latest_before`` as a single window, for keys that are known not to be hot."""
     return f"""last({quoted(value)}) IGNORE NULLS OVER (
         PARTITION BY {", ".join(quoted_all(key))} ORDER BY {", ".join(quoted_all(order))}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
-def _with_common_types(
+def with_common_types(
     rows: DataFrame, other: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Widen the key columns as the join would, since equal values must also hash equally."""

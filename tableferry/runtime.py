@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import call
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -47,3 +48,8 @@ def run_concurrently[T, R](
         # Wrapped per item: each wrapper holds its own copy of the job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, and return their results in order."""
+    return run_concurrently(spark, call, steps)

@@ -20,16 +20,24 @@ def export_path(data_dir: str, name: str) -> str:
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the declared columns of an export.
 
-    Spark would fill a missing column with nulls, which a migration must never mistake for data,
-    so the files' own schema is checked against the declaration.
+    Spark would fill a missing column with nulls, which a migration must never mistake for data, so
+    the declaration is checked against the footer of the first file.
     """
-    declared = StructType.fromDDL(schema)
-    stored = spark.read.parquet(path)
-    types = {field.name.lower(): field.dataType for field in stored.schema}
-    wrong = [field.simpleString() for field in declared if types.get(field.name) != field.dataType]
-    if wrong:
-        raise ExportError(f"{path} lacks the declared columns {', '.join(wrong)}")
-    return stored if stored.columns == declared.names else stored.select(quoted_all(declared.names))
+    rows = spark.read.schema(schema).parquet(path)
+    if files := rows._jdf.inputFiles():
+        stored = _stored_columns(spark, files[0])
+        if missing := [name for name in rows.columns if name.lower() not in stored]:
+            raise ExportError(f"{path} lacks the declared columns {', '.join(missing)}")
+    return rows
+
+
+def _stored_columns(spark: SparkSession, uri: str) -> set[str]:
+    """Asks Parquet directly, since Spark would start a job to read this one footer."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+    stored = footer.getFileMetaData().getSchema()
+    return {stored.getFieldName(index).lower() for index in range(stored.getFieldCount())}
 
 
 def find_field(schema: StructType, source_column: str) -> StructField | None:

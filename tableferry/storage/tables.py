@@ -24,8 +24,12 @@ class Table:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    def version(self) -> int:
+        """How often the table has been published."""
+        return latest_manifest(self.folder).version
+
     def exists(self) -> bool:
-        return latest_manifest(self.folder).version > 0
+        return self.version() > 0
 
     def parts(self) -> dict[str, str]:
         """The current parts, and their folders relative to the table's."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from tableferry.operators.load import MAX_LONG
 from tableferry.plans.constraints import table_constraints
 from tableferry.plans.migration import plan_columns, store_plan
 from tableferry.plans.tables import PlannedTable, planned_table, table_plans
-from tableferry.runtime import run_concurrently
+from tableferry.runtime import run_together
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, find_field
 from tableferry.workflows.auditing import run_audit
@@ -74,12 +73,12 @@ def migrate_offline(
         rows = {name: table.rows for name, table in loaded.items()}
         views = in_schemas(objects.views(dictionary), only_schemas)
         sequences = in_schemas(objects.sequences(dictionary), only_schemas)
-        finishing_steps = (
+        verdicts, *_ = run_together(
+            target.spark,
             lambda: _validate(dictionary, list(loaded.values()), target),
             lambda: recreate_views(views, rows, target),
             lambda: create_sequences(sequences, target),
         )
-        verdicts, *_ = run_concurrently(target.spark, call, finishing_steps)
     return [_report(table, copies.get(table), verdicts) for table in source.tables]
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import PlanError
@@ -12,7 +12,13 @@ from tableferry.operators import replay
 from tableferry.operators.routing import PARTITION, SUBPARTITION, route
 from tableferry.plans.layouts import Layout, Scheme
 from tableferry.plans.tables import TableName
-from tableferry.runtime import collect_metadata, report_frame, run_concurrently, union_all
+from tableferry.runtime import (
+    collect_metadata,
+    report_frame,
+    run_concurrently,
+    run_together,
+    union_all,
+)
 from tableferry.sources.exports import SourceTable
 from tableferry.storage.folders import scratch_folder
 from tableferry.storage.parquet import write_fresh
@@ -35,18 +41,16 @@ def write_partitioned(
     """
     levels = [PARTITION, SUBPARTITION] if layout.nested else [PARTITION]
     routed, fits = route(rows, layout), f"{levels[-1]} IS NOT NULL"
-    unplaced = Observation()
-    placed = routed.observe(unplaced, F.expr(f"count_if(NOT {fits}) AS count")).where(fits)
+    placed = routed.where(fits)
     if layout.leaf_count > MAX_FOLDERS_WITHOUT_SHUFFLE:
         placed = placed.hint("rebalance", *levels)
-    staged = destination.stage(placed, levels)
-    # Spark drops the observation with the rest of the plan when a shuffle turns out to be empty.
-    if not staged.row_count or unplaced.get["count"]:
-        rejects.replace(routed.where(f"NOT {fits}"))
-    else:
-        rejects.publish(routed.schema, {})
+    staged, rejected = run_together(
+        rows.sparkSession,
+        lambda: destination.stage(placed, levels),
+        lambda: rejects.replace(routed.where(f"NOT {fits}")),
+    )
     destination.adopt(staged)
-    return staged.read().unionByName(rejects.read())
+    return staged.read().unionByName(rejected)
 
 
 def load_in_layouts(
@@ -104,7 +108,7 @@ class PartitionedCopy:
         self.table.put_parts(self._routed(rows), F.col(PARTITION), drop=self.names)
 
     def catch_up(self, changes: DataFrame) -> DataFrame:
-        """Apply distinct ``changes``, publish all changed partitions together, and report on each.
+        """Apply ``changes``, publish all changed partitions together, and report on each.
 
         The report counts a partition's rows before and after, and the keys that were added to or
         removed from the table there, or that moved in from or out to another partition.

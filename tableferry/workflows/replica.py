@@ -7,24 +7,23 @@ large, and at cut-over. One manifest names all versions and the checkpoint, so w
 run has written is never read.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import PlanError, ReplayError, StateError
-from tableferry.functions.sql import quoted_all
-from tableferry.operators import replay
-from tableferry.operators.changes import between, log_schema, once_each, require_key
+from tableferry.operators.changes import between, log_schema, require_key
+from tableferry.operators.replay import APPLIED, ERROR, IDLE, last_per_key
 from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
 from tableferry.storage.folders import Folder
 from tableferry.storage.manifests import latest_manifest, publish_manifest
 from tableferry.storage.parquet import read_folders, write_fresh
+from tableferry.workflows.catchup import keys_to_judge_by, with_changes, write_journal
 from tableferry.workflows.target import Target
 
 # Earlier than any logged change.
@@ -34,9 +33,6 @@ FIRST_CHECKPOINT = datetime(2000, 1, 1)
 # beyond this many folders.
 MAX_PENDING_SHARE = 0.5
 MAX_PENDING_FOLDERS = 32
-# Changed keys up to this measured size are sent to the base's scan instead of shuffling its keys.
-MAX_BROADCAST_BYTES = 128 * 2**20
-BYTES_PER_HASHED_KEY = 48
 
 
 class KeyedRows(NamedTuple):
@@ -56,8 +52,13 @@ class Version:
     row_count: int = 0
     pending: list[str] = field(default_factory=list)
     pending_rows: int = 0
+    pending_key_bytes: int = 0
     errors: list[str] = field(default_factory=list)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Progress(NamedTuple):
     """A table's next version, and the counts of the log rows that led to it."""
@@ -118,7 +119,7 @@ class Replica:
     def errors(self, name: TableName, version: Version | None = None) -> DataFrame:
         """The error table: all log rows that could not be applied, with their ``_reason``."""
         version = version or self.versions[name]
-        schema = log_schema(StructType.fromJson(version.schema)).add("_reason", "string")
+        schema = log_schema(version.columns).add("_reason", "string")
         return read_folders(self.state, version.errors, schema)
 
     def catch_up(
@@ -147,34 +148,21 @@ class Replica:
         version = self.versions[name]
         base = self._base(name, version)
         window = between(log, self.checkpoint, to_ts).to(log_schema(base.schema))
-        changed_keys = _changed_keys(window, version.key)
-        if changed_keys is None:
-            return Progress(version)
-        candidates = base.select(quoted_all(version.key)).join(changed_keys, version.key, "left_semi")
-        judged = replay.judge(once_each(window), self._merged(candidates, version), version.key)
-        outcomes = (replay.APPLIED, replay.ERROR, replay.IDLE)
-        journal = write_fresh(
-            judged,
-            self.state,
-            partition_by=["_outcome"],
-            growth=F.expr("count_if(_op = 'I' AND isnull(_reason)) - count_if(_op = 'D' AND isnull(_reason))"),
-            **{outcome: F.expr(f"count_if(_outcome = '{outcome}')") for outcome in outcomes},
-        )
-        counts = journal.metrics
-        if strict and counts[replay.ERROR]:
-            journal.folder.remove()
-            raise ReplayError(f"{counts[replay.ERROR]} log rows of {name[1]} cannot be applied")
-        folders = {o: [f"{journal.folder.name}/_outcome={o}"] if counts[o] else [] for o in outcomes}
+        keys = self._merged(keys_to_judge_by(base, version.row_count, window, version.key), version)
+        try:
+            journal = write_journal(window, keys, version.key, self.state, strict)
+        except ReplayError as error:
+            raise ReplayError(f"{error} to {name[1]}") from None
         version = replace(
             version,
-            row_count=version.row_count + counts["growth"],
-            pending=version.pending + folders[replay.APPLIED],
-            pending_rows=version.pending_rows + counts[replay.APPLIED],
-            errors=version.errors + folders[replay.ERROR],
-        )
-        return Progress(
-            self._tidied(name, version), journal.row_count, counts[replay.ERROR], counts[replay.IDLE]
+            row_count=version.row_count + journal.growth,
+            pending=version.pending + journal.folders(APPLIED),
+            pending_rows=version.pending_rows + journal.counts[APPLIED],
+            pending_key_bytes=version.pending_key_bytes + journal.key_bytes,
+            errors=version.errors + journal.folders(ERROR),
         )
+        counts = journal.written.row_count, journal.counts[ERROR], journal.counts[IDLE]
+        return Progress(self._tidied(name, version), *counts)
 
     def folded(self, name: TableName, version: Version) -> Version:
         """The same rows as a base alone, written if necessary but not published."""
@@ -186,32 +174,31 @@ class Replica:
         if version.pending_rows > MAX_PENDING_SHARE * version.row_count:
             return self.folded(name, version)
         if len(version.pending) > MAX_PENDING_FOLDERS:
-            final = write_fresh(self._final_changes(version), self.state)
+            pending = self._pending(version, version.columns)
+            final = write_fresh(last_per_key(pending, version.key), self.state)
             return replace(version, pending=[final.folder.name], pending_rows=final.row_count)
         return version
 
     def _with_base(self, name: TableName, version: Version, rows: DataFrame) -> Version:
         base = self.target.table(*name).stage(rows)
-        return replace(
-            version, base=base.folder.name, row_count=base.row_count, pending=[], pending_rows=0
+        return Version(
+            version.key, version.schema, base.folder.name, base.row_count, errors=version.errors
         )
 
     def _base(self, name: TableName, version: Version) -> DataFrame:
         if version.base is None:
             raise StateError(f"the base copy of {name[1]} has not been completed")
-        schema = StructType.fromJson(version.schema)
-        return read_folders(self.target.table(*name).folder, [version.base], schema)
+        return read_folders(self.target.table(*name).folder, [version.base], version.columns)
 
-    def _final_changes(self, version: Version) -> DataFrame:
-        schema = log_schema(StructType.fromJson(version.schema))
-        return replay.last_per_key(read_folders(self.state, version.pending, schema), version.key)
+    def _pending(self, version: Version, columns: StructType) -> DataFrame:
+        return read_folders(self.state, version.pending, log_schema(columns))
 
     def _merged(self, base: DataFrame, version: Version) -> DataFrame:
         """Apply the pending changes to the base, or to just some of its columns."""
         if not version.pending:
             return base
-        pending = read_folders(self.state, version.pending, log_schema(base.schema))
-        return replay.merge(base, replay.last_per_key(pending, version.key), version.key)
+        pending = self._pending(version, base.schema)
+        return with_changes(base, pending, version.key, version.pending_key_bytes)
 
     def _content(self) -> dict:
         if not self.started:
@@ -230,14 +217,3 @@ def start_replica(target: Target, tables: Mapping[TableName, KeyedRows]) -> Repl
     replica.register(tables)
     replica.copy_bases(tables)
     return replica
-
-
-def _changed_keys(window: DataFrame, key: Iterable[str]) -> DataFrame | None:
-    """The window's keys, marked for broadcast if they are measured to fit; ``None`` if empty."""
-    names = quoted_all(key)
-    width = " + ".join(f"nvl(octet_length(string({name})), 0)" for name in names)
-    (size,) = window.selectExpr(f"sum({BYTES_PER_HASHED_KEY}L + {width})").first()
-    if size is None:
-        return None
-    keys = window.select(names)
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.distinct()

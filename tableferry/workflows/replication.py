@@ -6,13 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.errors import PlanError, StateError
 from tableferry.functions.sql import quoted_all
 from tableferry.operators import changes, load
 from tableferry.plans.tables import PlannedTable, TableName
-from tableferry.runtime import run_concurrently
+from tableferry.runtime import run_concurrently, run_together
 from tableferry.sources.dictionary import Dictionary
 from tableferry.storage.folders import OwnFolder
 from tableferry.workflows.change_log import ChangeLog
@@ -30,8 +29,11 @@ def capture_events(
     events: DataFrame, key: Sequence[str], log: ChangeLog, unusable: ChangeLog
 ) -> None:
     """Append the events' log rows to ``log``, and the events that give none to ``unusable``."""
-    deliveries = {log: changes.capture(events, key), unusable: changes.unusable_events(events, key)}
-    run_concurrently(events.sparkSession, lambda to: to.append(deliveries[to]), deliveries)
+    run_together(
+        events.sparkSession,
+        lambda: log.append(changes.capture(events, key)),
+        lambda: unusable.append(changes.unusable_events(events, key)),
+    )
 
 
 class Replication:
@@ -113,7 +115,7 @@ class Replication:
             return version
 
         for name, version in zip(names, run_concurrently(self.target.spark, drain, names)):
-            self.target.table(*name).publish(StructType.fromJson(version.schema), {"all": version.base})
+            self.target.table(*name).publish(version.columns, {"all": version.base})
         self._sync_sequences()
         self.target.folder.add_text(FINISHED, utc_now().isoformat())
         if self._own_state:

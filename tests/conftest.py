@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tableferry.operators import skew
 from tableferry.session import build_session
 from tableferry.storage.folders import Folder
 from tableferry.workflows.target import Target
@@ -66,3 +67,9 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def target(folder) -> Target:
     return Target(folder / "target")
+
+
+@pytest.fixture
+def small_keys_are_hot(monkeypatch) -> None:
+    """Lets a few rows take the route that is meant for keys with very many."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)

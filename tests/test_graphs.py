@@ -67,8 +67,7 @@ def test_components(spark, limit):
     assert_rows(graphs.components(edge_frame(spark), limit), expected)
 
 
-def test_chains_of_any_length_end_or_are_endless(spark, folder, monkeypatch):
-    monkeypatch.setattr(chains, "MIN_ROWS_TO_SALT", 1)
+def test_chains_of_any_length_end_or_are_endless(spark, folder, small_keys_are_hot):
     long = [(node, node - 1 if node else None) for node in range(300)]
     crowd = [(node, 150) for node in range(1000, 1500)]
     looped = [(-1, -2), (-2, -3), (-3, -2), (-4, -4)]

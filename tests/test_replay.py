@@ -36,8 +36,10 @@ def events(spark, *rows):
     return frame(spark, EVENTS, *((v, at(h), n, {"id": old}, *new) for n, (v, h, old, *new) in numbered))
 
 
+@pytest.mark.parametrize("hot", [None, "id >= 0", "id % 3 = 0"])
 @pytest.mark.parametrize("hours_apart", [0, 0.007, 13.1])
-def test_every_history_of_up_to_six_changes(spark, hours_apart):
+def test_every_history_of_up_to_six_changes(spark, monkeypatch, hours_apart, hot):
+    monkeypatch.setattr(replay, "hot_keys", lambda *_: hot)
     histories = [ops for size in range(7) for ops in product("IUDx", repeat=size) for _ in range(2)]
     base = {key: "base" for key in range(0, len(histories), 2)}
     log = [
@@ -47,6 +49,7 @@ def test_every_history_of_up_to_six_changes(spark, hours_apart):
     ]
     rows, reasons = apply_one_by_one(base, log)
     table, logged = frame(spark, ITEMS, *base.items()), item_log(spark, *log)
+    logged = logged.union(logged.where("_seq % 5 = 0"))
     assert_rows(replay.replay(table, logged, KEY), rows.items())
     judged = replay.judge(logged, table, KEY).select("_seq", "_reason").dropna()
     assert_rows(judged, reasons.items())
@@ -56,7 +59,8 @@ def test_every_history_of_up_to_six_changes(spark, hours_apart):
 def test_adjacent_windows_equal_their_union(spark, log, cut):
     table, twice = frame(spark, ITEMS, *BASE.items()), item_log(spark, *log).union(item_log(spark, *log))
     for window in ((at(-1), at(cut)), (at(cut), None)):
-        table = replay.replay(table, changes.change_window(twice, *window), KEY)
+        replayed = replay.replay(table, changes.change_window(twice, *window), KEY)
+        table = frame(spark, ITEMS, *replayed.collect())
     assert_rows(table, apply_one_by_one(BASE, log)[0].items())
 
 

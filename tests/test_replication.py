@@ -7,7 +7,7 @@ import pytest
 from tableferry.errors import PlanError, ReplayError, StateError
 from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan
 from tableferry.sources.exports import SourceTable
-from tableferry.workflows import replica as replica_module
+from tableferry.workflows.catchup import catch_up_table
 from tableferry.workflows.replica import FIRST_CHECKPOINT, KeyedRows, Replica, start_replica
 from tableferry.workflows.replication import STATE, Replication, migrate_live
 from tests.builders import ITEMS, apply_one_by_one, at, frame, item_log
@@ -23,10 +23,15 @@ def keyed(spark, rows=BASE.items()) -> KeyedRows:
 
 @pytest.mark.parametrize(
     ("setting", "value", "pending"),
-    [("MAX_PENDING_SHARE", 0, 0), ("MAX_PENDING_FOLDERS", 1, 1), ("MAX_BROADCAST_BYTES", 0, 3)],
+    [
+        ("replica.MAX_PENDING_SHARE", 0, 0),
+        ("replica.MAX_PENDING_FOLDERS", 1, 1),
+        ("catchup.MAX_BROADCAST_BYTES", 0, 3),
+        ("catchup.MAX_BROADCAST_BYTES", 500, 3),
+    ],
 )
 def test_every_state_between_catch_ups(spark, target, monkeypatch, setting, value, pending):
-    monkeypatch.setattr(replica_module, setting, value)
+    monkeypatch.setattr(f"tableferry.workflows.{setting}", value)
     log = [
         ("I", 1, 30, "new"),
         ("D", 1, 0, None),
@@ -48,10 +53,27 @@ def test_every_state_between_catch_ups(spark, target, monkeypatch, setting, valu
     assert_rows(errors, [(2, "duplicate insert"), (7, "unknown operation")])
 
 
+def test_a_single_table_gets_a_new_version_per_window(spark, target):
+    table, errors = target.table(*A), target.table(*A, "replay_errors")
+    first = table.replace(frame(spark, ITEMS, (1, "a")))
+    windows = [item_log(spark, ("I", 1, 1, "x"), ("I", 1, 2, "b")), item_log(spark, ("i", 2, 1, "y"))]
+    with pytest.raises(ReplayError):
+        catch_up_table(first, windows[0], ["id"], table, errors, strict=True)
+    for changes, key in ((None, ["id"]), (windows[0], [])):
+        with pytest.raises(PlanError):
+            catch_up_table(first, changes, key, table, errors)
+    assert table.version() == 1 and not errors.exists()
+    for changes in windows:
+        catch_up_table(table.read(), changes, ["id"], table, errors)
+    assert_rows(first, [(1, "a")])
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+    assert_rows(errors.read().select("label"), [("x",), ("y",)])
+
+
 def test_a_strict_failure_in_one_table_publishes_no_table(spark, target):
     replica = start_replica(target, {A: keyed(spark), B: keyed(spark)})
     logs = {A: item_log(spark, ("D", 1, 0, None)), B: item_log(spark, ("I", 1, 0, "again"))}
-    with pytest.raises(ReplayError, match="1 log rows of b"):
+    with pytest.raises(ReplayError, match="1 log rows cannot be applied to b"):
         replica.catch_up(logs, at(1), strict=True)
     with pytest.raises(PlanError, match="no change log for b"):
         replica.catch_up({A: logs[A]}, at(1))

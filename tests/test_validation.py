@@ -56,7 +56,7 @@ def test_each_constraint_gets_its_own_verdict(spark, target):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_skew_join_gives_the_rows_of_a_plain_join(spark, how):
+def test_a_skew_join_gives_the_rows_of_a_plain_join(spark, small_keys_are_hot, how):
     rows = spark.range(3000).selectExpr("id", "int(element_at(array(7, 8, id, NULL), int(id % 4) + 1)) AS k")
     other = frame(spark, "k bigint, v string", (7, "a"), (7, "b"), (2, "c"), (None, "d"))
     assert_rows(skew_join(rows, other, ["k"], how), rows.join(other, "k", how))
