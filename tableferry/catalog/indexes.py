@@ -20,7 +20,9 @@ _OBJECT_AS_INDEX = (
 def index_expressions(dictionary: Dictionary) -> DataFrame:
     """One row per index entry, with the expression behind it if there is one."""
     entry = (*_OBJECT_AS_INDEX, "ordinal", "column_name AS col_name")
-    entries = dictionary.view("ind_columns").selectExpr(*entry, "descend <=> 'DESC' AS is_descending")
+    entries = dictionary.view("ind_columns").selectExpr(
+        *entry, "descend <=> 'DESC' AS is_descending"
+    )
     texts = dictionary.view("ind_expressions").selectExpr(*entry, "sql_text AS col_expression")
     details = ["is_unique", "ordinal", "is_descending", "col_name", "col_expression"]
     return (

@@ -15,7 +15,8 @@ from tableferry.sources.dictionary import Dictionary
 
 def schemas(dictionary: Dictionary) -> DataFrame:
     """User schemas, including those that own nothing."""
-    return user_rows(dictionary, "users").selectExpr("source_id", "owner_name AS schema_name")
+    users = user_rows(dictionary, "users")
+    return users.selectExpr("source_id", "owner_name AS schema_name").distinct()
 
 
 def tables(dictionary: Dictionary) -> DataFrame:

@@ -51,13 +51,13 @@ def subpartition_columns(dictionary: Dictionary) -> DataFrame:
 def migratable_entries(dictionary: Dictionary, level: Level) -> DataFrame:
     """One row per partition that the target can express, with ``key_columns`` in key order.
 
-    The target takes several key columns only for hash partitions.
+    The target takes several key columns only for hash partitions; the source allows up to 16.
     """
-    ordered = "array_sort(collect_list(struct(isnull(column_ordinal), column_ordinal, column_name)))"
+    member = "struct(isnull(column_ordinal), column_ordinal, column_name)"
     keys = (
         _key_columns(dictionary, level)
         .groupBy(*TABLE, "partition_type")
-        .agg(F.expr(f"{ordered}.column_name AS key_columns"))
+        .agg(F.expr(f"array_sort(collect_list({member})).column_name AS key_columns"))
         .where("partition_type = 'HASH' OR size(key_columns) = 1")
     )
     return _entries(dictionary, level).join(keys, TABLE)

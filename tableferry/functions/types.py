@@ -81,7 +81,9 @@ def spark_type() -> Column:
     precision = rf"int('0' || regexp_extract(target_type, r'\(\s*(\d{{1,6}})'))"
     scale = r"int(regexp_extract(target_type || ',0', r',\s*(-?\d{1,6})'))"
     digits = f"greatest({precision} - least({scale}, 0), {scale})"
-    plain = " ".join(f"WHEN {name} = '{key}' THEN '{stored}'" for key, stored in _SPARK_TYPES.items())
+    plain = " ".join(
+        f"WHEN {name} = '{key}' THEN '{stored}'" for key, stored in _SPARK_TYPES.items()
+    )
     return F.expr(rf"""CASE
         WHEN startswith(target_type, 'character') THEN 'string'
         {plain}

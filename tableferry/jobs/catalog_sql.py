@@ -144,15 +144,17 @@ def _ordered_bounds(columns: str, names: str, parent: str) -> str:
             column_name, ', ' ORDER BY column_ordinal NULLS LAST, column_name) AS partition_key
         FROM ({columns}) GROUP BY ALL HAVING count(*) = 1 OR partition_type = 'HASH')
     WINDOW w AS (
-        PARTITION BY source_id, schema_name, table_name{parent} ORDER BY ordinal NULLS LAST, {names})
-    """
+        PARTITION BY source_id, schema_name, table_name{parent}
+        ORDER BY ordinal NULLS LAST, {names})"""
 
 
 _BOTH_NAMES = "partition_name, subpartition_name"
 CATALOG_PARTITION_COLUMNS = _partition_columns("", "partition_name")
 CATALOG_SUBPARTITION_COLUMNS = _partition_columns("sub", _BOTH_NAMES)
 ORDERED_PARTITIONS = _ordered_bounds(CATALOG_PARTITION_COLUMNS, "partition_name", "")
-ORDERED_SUBPARTITIONS = _ordered_bounds(CATALOG_SUBPARTITION_COLUMNS, _BOTH_NAMES, ", partition_name")
+ORDERED_SUBPARTITIONS = _ordered_bounds(
+    CATALOG_SUBPARTITION_COLUMNS, _BOTH_NAMES, ", partition_name"
+)
 CATALOG_PARTITIONS = f"SELECT * EXCLUDE (place) FROM ({ORDERED_PARTITIONS})"
 CATALOG_SUBPARTITIONS = f"SELECT * EXCLUDE (place) FROM ({ORDERED_SUBPARTITIONS})"
 

@@ -41,10 +41,10 @@ def change_capture_stream(
     """Stream account events into the log, each once, and sum the log up by day and operation."""
     target = open_target(spark, work_dir)
     log, unusable = _account_logs(target)
-    feed = read_feed(spark, Ledger(spark, data_dir).path("account_events"), SCHEMAS["account_events"])
-    capture_continuously(
-        as_account_events(feed), ACCOUNTS_PLAN.key, log, unusable, target.folder / "progress/capture"
-    ).awaitTermination()
+    path, progress = Ledger(spark, data_dir).path("account_events"), target.folder / "progress"
+    events = as_account_events(read_feed(spark, path, SCHEMAS["account_events"]))
+    query = capture_continuously(events, ACCOUNTS_PLAN.key, log, unusable, progress / "capture")
+    query.awaitTermination()
     return profiling.daily_operations(log.read())
 
 
@@ -79,7 +79,7 @@ def replication_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting changes that cannot take effect, which betray a bad base copy or a damaged log."""
+    """The posting changes that cannot take effect: signs of a bad base copy or a damaged log."""
     ledger = Ledger(spark, data_dir)
     log = changes.between(ledger.posting_log(), FIRST_CHECKPOINT, None)
     judged = replay.judge(log, ledger.export("src_postings"), POSTINGS_PLAN.key)

@@ -7,7 +7,8 @@ ACCOUNT_COLUMNS = """account_id, account_code, holder, branch, grade, tier, visi
 
 CHANGE_CAPTURE = f"""
 WITH feed AS (
-    SELECT DISTINCT *, verb = 'UPDATE' AND account_id <> old_account_id AS moves FROM account_events)
+    SELECT DISTINCT *, verb = 'UPDATE' AND account_id <> old_account_id AS moves
+    FROM account_events)
 SELECT event_no, if(moves, 1, 0) AS step_no, if(verb = 'INSERT' OR moves, 'I', 'U') AS op,
     event_time AS log_time, {ACCOUNT_COLUMNS}
 FROM feed
@@ -28,7 +29,8 @@ def _history(table: str, key: str, columns: str, log: str) -> str:
         SELECT *, coalesce(lag(if(op IN ('I', 'D'), op, NULL) IGNORE NULLS)
             OVER (PARTITION BY {key} ORDER BY log_time, log_seq) = 'I', false) AS present
         FROM (
-            SELECT 'I' AS op, TIMESTAMP '-infinity' AS log_time, 0 AS log_seq, {columns} FROM {table}
+            SELECT 'I' AS op, TIMESTAMP '-infinity' AS log_time, 0 AS log_seq, {columns}
+                FROM {table}
             UNION ALL SELECT DISTINCT op, log_time, log_seq, {columns} FROM ({log})
                 WHERE log_time > TIMESTAMP '2000-01-01'))"""
 
@@ -76,7 +78,8 @@ SELECT polled_at, count(started) AS open_count,
     coalesce(min(started), polled_at) - INTERVAL 1 SECOND AS horizon_ts
 FROM (
     SELECT *, if(regexp_full_match(start_time, '\d\d/\d\d/\d\d \d\d:\d\d:\d\d'),
-        try_strptime(start_time[:6] || '20' || start_time[7:], '%m/%d/%Y %H:%M:%S'), NULL) AS started
+        try_strptime(start_time[:6] || '20' || start_time[7:], '%m/%d/%Y %H:%M:%S'), NULL)
+        AS started
     FROM txn_polls)
 GROUP BY polled_at"""
 

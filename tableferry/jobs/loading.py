@@ -69,7 +69,12 @@ def migrate_tables(
     return report_frame(
         spark,
         (
-            (*table.full_name, *counts, failure and failure.operation, failure and failure.error_message)
+            (
+                *table.full_name,
+                *counts,
+                failure and failure.operation,
+                failure and failure.error_message,
+            )
             for table, *counts, failure in results
         ),
         """schema_name string, table_name string, status string, source_rows bigint,

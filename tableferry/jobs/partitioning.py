@@ -81,7 +81,9 @@ def route_composite(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return stored.selectExpr(*postings.plan.key, _NAME, f"{SUBPARTITION} AS subpartition_name")
 
 
-def migrate_partitioned(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_partitioned(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Load all tables in their declared layouts, or whole if unsupported, and count the rows."""
     ledger = Ledger(spark, data_dir)
     sources = ledger.sources()
@@ -89,7 +91,9 @@ def migrate_partitioned(spark: SparkSession, data_dir: str, work_dir: str | None
     return load_in_layouts(sources, layouts, open_target(spark, work_dir))
 
 
-def catchup_partitioned(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def catchup_partitioned(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replay the log onto postings stored by year, and count the rows that enter and leave each."""
     ledger = Ledger(spark, data_dir)
     postings = ledger.postings()

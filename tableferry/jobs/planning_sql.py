@@ -100,7 +100,8 @@ def _per_table(aggregate: str, rows: str, condition: str = "true") -> str:
             AND {condition})"""
 
 
-_PARTITIONED = "SELECT source_id, owner_name, object_name FROM dict_objects WHERE dict_view = 'part_tables'"
+_PARTITIONED = """
+SELECT source_id, owner_name, object_name FROM dict_objects WHERE dict_view = 'part_tables'"""
 _IS_LONG = "type_name IN ('LONG', 'LONG RAW', 'SYS.XMLTYPE', 'PUBLIC.XMLTYPE')"
 _HOLDS_ROWS = "segment_type IN ('TABLE', 'TABLE PARTITION', 'TABLE SUBPARTITION')"
 MIGRATION_READINESS = f"""
@@ -169,7 +170,8 @@ SELECT source_id, kind, orig_schema, orig_name,
         [replace(done[1], step[1], step[2])])[1] AS code_text,
     coalesce(len(steps), 0) AS edit_count
 FROM (
-    SELECT *, {folded("orig_schema")} AS schema_name, {folded("orig_name")} AS object_name FROM units
+    SELECT *, {folded("orig_schema")} AS schema_name, {folded("orig_name")} AS object_name
+    FROM units
 ) LEFT JOIN edits USING (source_id, schema_name, object_name)"""
 
 _REFERENCES = f"""
@@ -193,7 +195,8 @@ WITH RECURSIVE members AS ({catalog.CATALOG_SCHEMAS}),
 refs AS (
     SELECT DISTINCT source_id, schema_name AS one, remote_schema AS other
     FROM ({catalog.CATALOG_FOREIGN_KEYS})
-    WHERE (source_id, schema_name) IN (FROM members) AND (source_id, remote_schema) IN (FROM members)),
+    WHERE (source_id, schema_name) IN (FROM members)
+        AND (source_id, remote_schema) IN (FROM members)),
 links AS (FROM refs UNION SELECT source_id, other, one FROM refs),
 reach AS (
     SELECT source_id, schema_name, schema_name AS fellow FROM members

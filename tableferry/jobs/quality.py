@@ -28,7 +28,9 @@ def invalid_encoding(spark: SparkSession, data_dir: str, charset: str = "UTF-8")
     """The dossier strings and narratives that are ill-formed in the database character set."""
     dossiers = Ledger(spark, data_dir).dossiers().only("title", "shelf", "narrative")
     source = replace(dossiers.source, charset=charset_named(charset))
-    return audit.invalid_values(replace(dossiers, source=source), national=False, large_objects=True)
+    return audit.invalid_values(
+        replace(dossiers, source=source), national=False, large_objects=True
+    )
 
 
 def invalid_national_encoding(
@@ -70,7 +72,9 @@ def audit_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None
     )
 
 
-def long_value_limit(spark: SparkSession, data_dir: str, max_long: int = load.MAX_LONG) -> DataFrame:
+def long_value_limit(
+    spark: SparkSession, data_dir: str, max_long: int = load.MAX_LONG
+) -> DataFrame:
     """The dossiers' XML and long binary values that exceed the load's size limit."""
     return load.oversized_values(Ledger(spark, data_dir).dossiers(), max_long)
 
@@ -82,12 +86,12 @@ def long_value_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charset_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ill-formed dossier text, its likely character set and a repair for a human to check."""
+    """For each ill-formed dossier text, its likely character set and a repair to consider."""
     return propose_repairs(Ledger(spark, data_dir).dossiers())
 
 
 def overlong_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strings that are longer than the column which the plan gives them in a target database."""
+    """The strings that are too long for their planned column in a target database."""
     ledger = Ledger(spark, data_dir)
     # Hand-made plans state no lengths, so without a dictionary nothing is too long.
     tables = ledger.planned_tables(ledger.export("plan_edits")) or ledger.tables()

@@ -68,7 +68,9 @@ def replication_start(spark: SparkSession, data_dir: str, work_dir: str | None =
     return report_frame(spark, run_concurrently(spark, status, tables), schema)
 
 
-def replication_catchup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def replication_catchup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch accounts, postings and sequences up at every poll, and report each table's windows."""
     ledger = Ledger(spark, data_dir)
     tables, logs = _replicated(ledger)
@@ -87,7 +89,9 @@ def replication_catchup(spark: SparkSession, data_dir: str, work_dir: str | None
     return report_frame(spark, report, schema)
 
 
-def replication_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def replication_restart(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rehearse recovery from a catch-up that stops halfway, and report what readers see meanwhile.
 
     Every phase opens the replica anew, as a restarted application would.
@@ -112,10 +116,12 @@ def replication_restart(spark: SparkSession, data_dir: str, work_dir: str | None
 def replication_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep the postings current from their streamed log, up to the safe horizon, and return them."""
+    """Keep the postings current from their streamed log, as far as is safe, and return them."""
     ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
     postings = ledger.postings()
-    replica = StreamedReplica(target.table(*postings.full_name, "streamed").folder, postings.plan.key)
+    replica = StreamedReplica(
+        target.table(*postings.full_name, "streamed").folder, postings.plan.key
+    )
     replica.load(postings.source.rows)
     spool = Table(target.folder / "spool/posting_log")
     feed = read_backlog(spark, ledger.path("posting_log"), SCHEMAS["posting_log"], batches, spool)
@@ -125,7 +131,9 @@ def replication_stream(
     return replica.read()
 
 
-def replication_finish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def replication_finish(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch the postings up, drain the rest at cut-over, and return the table that remains."""
     ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
     postings, replication = ledger.postings(), Replication(target)

@@ -55,8 +55,8 @@ REPLICATION_CATCHUP = union_of(
         count(*) FILTER (log_time > from_ts) AS log_rows,
         count(*) FILTER (log_time > from_ts AND reason NOT LIKE 'missing%') AS error_rows,
         count(*) FILTER (log_time > from_ts AND reason LIKE 'missing%') AS idle_rows,
-        count(*) FILTER (op = 'I' AND reason IS NULL) - count(*) FILTER (op = 'D' AND reason IS NULL)
-            AS table_rows
+        count(*) FILTER (op = 'I' AND reason IS NULL)
+            - count(*) FILTER (op = 'D' AND reason IS NULL) AS table_rows
     FROM ({_WINDOWS}) LEFT JOIN ({history}) ON log_time <= to_ts
     GROUP BY polled_at, from_ts, to_ts"""
     for table, history in {"src_accounts": ACCOUNT_HISTORY, "src_postings": POSTING_HISTORY}.items()
@@ -76,11 +76,15 @@ REPLICATION_RESTART = union_of(
     )
 )
 
-REPLICATION_STREAM = postings_at(f"(SELECT coalesce(max(horizon_ts), {_START}) FROM ({SAFE_HORIZON}))")
+REPLICATION_STREAM = postings_at(
+    f"(SELECT coalesce(max(horizon_ts), {_START}) FROM ({SAFE_HORIZON}))"
+)
 
 REPLICATION_FINISH = postings_at()
 
-_WITHOUT_ZEROS = (f"replace({column}, chr(0), '') AS {column}" for column in STRINGS["src_accounts"])
+_WITHOUT_ZEROS = (
+    f"replace({column}, chr(0), '') AS {column}" for column in STRINGS["src_accounts"]
+)
 LIVE_MIGRATION = f"""
 SELECT * REPLACE (tier::SMALLINT AS tier, visits::INT AS visits, {", ".join(_WITHOUT_ZEROS)})
 FROM ({accounts_at()})"""

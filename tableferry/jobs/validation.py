@@ -100,7 +100,9 @@ def validate_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def migrate_constraints(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_constraints(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Count the rows that break each constraint in the dictionary, and log those that fail."""
     return _validated(Ledger(spark, data_dir), table_constraints, open_target(spark, work_dir))
 

@@ -54,7 +54,6 @@ SELECT account_id, upper(replace(replace(account_code, chr(0), ''), 'ß', 'ss'))
 FROM src_accounts WHERE account_code IS NOT NULL QUALIFY row_count > 1"""
 
 
-
 def _sharing(table: str, key: str) -> str:
     """The number of rows whose key is complete and occurs more than once."""
     return f"""(

@@ -9,7 +9,7 @@ from tableferry.storage.parquet import Written, write_fresh
 
 
 def chain_ends(links: DataFrame, scratch: Folder) -> DataFrame:
-    """Follow each node's chain, given one row per node: ``node``, ``next``, ``weight``, ``payload``.
+    """Follow each chain, given one row per ``node`` with ``next``, ``weight`` and ``payload``.
 
     ``next`` is another node, or null where a chain ends. In the result, ``weight`` is the sum over
     the chain, ``payload`` is that of its last node, and ``endless`` marks chains that run into a

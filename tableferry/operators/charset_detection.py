@@ -108,7 +108,7 @@ def _text_values(table: PlannedTable) -> DataFrame:
 
 
 def _character_counts(valid: DataFrame) -> Counter:
-    """How often the candidates' characters occur, ignoring case; there are a few hundred of them."""
+    """How often each of the candidates' few hundred characters occurs, ignoring case."""
     known = {character for name in CANDIDATES for character in SingleByte(name).high_characters}
     found = (
         valid.where("octet_length(text) > char_length(text)")
@@ -129,7 +129,8 @@ def _score_sql(name: str, observed: Mapping[str, int]) -> str:
     weights = _doubles(_log_frequency(character, letters, observed) for character in characters)
     fits = _doubles(_fit(before, after) for before, after in product(_KINDS, _KINDS))
     return f"""aggregate(sequence(1, size(codes) - 1), {math.log(share)}d, (score, i) -> score
-        + {weights}[codes[i]] + {fits}[{kinds}[codes[i - 1]] * {len(_KINDS)} + {kinds}[codes[i]]])"""
+        + {weights}[codes[i]]
+        + {fits}[{kinds}[codes[i - 1]] * {len(_KINDS)} + {kinds}[codes[i]]])"""
 
 
 def _log_frequency(character: str, letters: str, observed: Mapping[str, int]) -> float:

@@ -122,7 +122,9 @@ def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
         .agg(F.expr("max(target) AS next"))
     )
     while True:
-        links = choices.selectExpr("node", "next", "IF(isnull(next), 0d, 1d) AS weight", "0 AS payload")
+        links = choices.selectExpr(
+            "node", "next", "IF(isnull(next), 0d, 1d) AS weight", "0 AS payload"
+        )
         depths = chain_ends(links, scratch).selectExpr(
             "node", "IF(endless, double('Infinity'), weight) AS depth"
         )
@@ -143,7 +145,7 @@ def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
 
 
 def _components_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
-    """Hook each node to its least neighbour, shrink each tree to its root, and repeat on the rest."""
+    """Hook each node to its least neighbour, shrink each tree to its root, and repeat."""
     least = (
         edges.unionByName(edges.selectExpr("target AS node", "node AS target"))
         .groupBy("node")

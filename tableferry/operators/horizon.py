@@ -67,7 +67,9 @@ def backlog(arrivals: DataFrame, polls: DataFrame) -> DataFrame:
     ``arrivals`` has the ``_time`` and ``_arrived`` of each distinct change.
     """
     schema = ", ".join(["polled_at timestamp_ntz", *(f"{name} bigint" for name in _BACKLOG_STATES)])
-    scans = [_state_counts(arrivals, some) for some in batched(poll_schedule(polls), POLLS_PER_SCAN)]
+    scans = [
+        _state_counts(arrivals, some) for some in batched(poll_schedule(polls), POLLS_PER_SCAN)
+    ]
     counts = union_all(scans or [report_frame(polls.sparkSession, [], schema)])
     return (
         safe_horizons(polls)

@@ -44,7 +44,9 @@ def _exits(events: DataFrame, key: Sequence[str]) -> DataFrame:
     has_new = " AND ".join(f"{name} IS NOT NULL" for name in names)
     differs = " OR ".join(f"_old.{name} <> {name}" for name in names)
     return (
-        events.where(f"{has_old} AND (_op = 'DELETE' OR _op = 'UPDATE' AND {has_new} AND ({differs}))")
+        events.where(
+            f"{has_old} AND (_op = 'DELETE' OR _op = 'UPDATE' AND {has_new} AND ({differs}))"
+        )
         .selectExpr(
             "_seq",
             "_time",

@@ -24,7 +24,9 @@ def differences(source: DataFrame, target: DataFrame, key: Sequence[str]) -> Dat
     differs = "bit_xor({0}) <> 0 OR sum(_sign * shiftright({0}, 40)) <> 0 AS {0}"
     source_side, target_side = (
         rows.selectExpr(
-            *quoted_all(key), f"{sign} AS _sign", *(f"{sql} AS {name}" for name, sql in hashes.items())
+            *quoted_all(key), f"{sign} AS _sign", *(
+                f"{sql} AS {name}" for name, sql in hashes.items()
+            )
         )
         for rows, sign in ((source, 1), (target, -1))
     )

@@ -124,10 +124,10 @@ def _range_steps(bounds: Sequence[list]) -> list[_Step]:
     return [_Step(None, None, owners.get(0)), *steps]
 
 
-def _typed(value: Scalar, key_type: DataType | None) -> str:
+def _typed(value: Scalar, key_type: DataType) -> str:
     """A constant that compares with the key as the source compares them."""
     if isinstance(key_type, TimestampType) and isinstance(value, datetime):
         return f"TIMESTAMP_LTZ '{value.isoformat(' ')}Z'"
-    if isinstance(key_type, BinaryType | FloatType | DoubleType):
-        return f"CAST({literal(None if value is None else str(value))} AS {key_type.simpleString()})"
+    if isinstance(key_type, BinaryType | FloatType | DoubleType) and value is not None:
+        return f"CAST({literal(str(value))} AS {key_type.simpleString()})"
     return literal(value)

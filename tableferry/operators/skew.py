@@ -19,7 +19,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> str | None:
     This is one pass into a sketch of fixed size. Its estimates only steer how work is divided.
     """
     key_hash, most = f"xxhash64({', '.join(quoted_all(key))})", round(1 / HOT_KEY_SHARE)
-    total, top = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {most}, {5 * most})").first()
+    frequent = f"approx_top_k({key_hash}, {most}, {5 * most})"
+    total, top = rows.selectExpr("count(*)", frequent).first()
     hot = [value for value, count in top if count > max(MIN_HOT_ROWS, HOT_KEY_SHARE * total)]
     return f"{key_hash} IN ({literals(hot)})" if hot else None
 
@@ -27,15 +28,17 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> str | None:
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Equi-join ``rows`` to ``other`` (inner, left, left_semi or left_anti), splitting hot keys.
 
-    The rows of a hot key are spread over up to ``SALTS`` groups by a hash of the whole row, and only
-    that key's partners in ``other`` are repeated. The result is that of the plain join.
+    The rows of a hot key are spread over up to ``SALTS`` groups by a hash of the whole row, and
+    only that key's partners in ``other`` are repeated. The result is that of the plain join.
     """
     rows, other = with_common_types(rows, other, on)
     columns = list(on)
     if is_hot := hot_keys(rows, on):
         salts = min(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
-        other = other.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+        other = other.selectExpr(
+            "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
+        )
         columns.append("_salt")
     if how in ("left_semi", "left_anti"):
         other = other.select(quoted_all(columns)).distinct()

@@ -55,7 +55,8 @@ def orphans(child: SourceTable, parent: SourceTable, reference: ForeignKey) -> D
     """The addresses of the child rows whose parent is missing."""
     children, parts = _keyed(child, _columns(child, reference.columns))
     parents, _ = _keyed(parent, _columns(parent, reference.parent_columns))
-    return skew_join(children.where(_complete(parts)), parents, parts, "left_anti").select("row_addr")
+    referring = children.where(_complete(parts))
+    return skew_join(referring, parents, parts, "left_anti").select("row_addr")
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -28,7 +28,9 @@ def cost_estimate(dictionary: Dictionary) -> DataFrame:
     Code is measured line by line, so no unit's text is ever assembled.
     """
     bodies = code.package_lines(dictionary).where("src_type = 'PACKAGE BODY'")
-    stored = _table_segments(dictionary, "TABLE").join(objects.tables(dictionary), TABLE, "left_semi")
+    stored = _table_segments(dictionary, "TABLE").join(
+        objects.tables(dictionary), TABLE, "left_semi"
+    )
     measures = {
         "tables": (objects.tables(dictionary), "1"),
         "data_migration": (stored, "size_bytes"),

@@ -35,7 +35,9 @@ def plan_code(
         for pass_no in range(-(-most // edits_per_pass)):
             edited = _apply(planned, numbered.where(f"pass_no = {pass_no}"))
             planned = write_fresh(edited, scratch).read()
-    return planned.select("source_id", "kind", "orig_schema", "orig_name", "code_text", "edit_count")
+    return planned.select(
+        "source_id", "kind", "orig_schema", "orig_name", "code_text", "edit_count"
+    )
 
 
 def _code_objects(dictionary: Dictionary) -> DataFrame:
@@ -55,7 +57,8 @@ def _apply(planned: DataFrame, replacements: DataFrame) -> DataFrame:
     steps = replacements.groupBy(*_TARGET).agg(
         F.expr("sort_array(collect_list(struct(edit_id, old_text, new_text))) AS steps")
     )
-    edited = "aggregate(steps, code_text, (text, step) -> replace(text, step.old_text, step.new_text))"
+    edited = """aggregate(steps, code_text, (text, step) ->
+        replace(text, step.old_text, step.new_text))"""
     return (
         planned.join(steps, _TARGET, "left")
         .withColumns(

@@ -73,7 +73,9 @@ def table_constraints(dictionary: Dictionary, tables: Iterable[TableName]) -> li
         "foreign key": constraints.foreign_keys(dictionary),
         "check": checks.withColumn("condition", translated_expression("check_text")),
     }
-    stacked = union_all(rows.selectExpr("*", f"'{kind}' AS kind") for kind, rows in relations.items())
+    stacked = union_all(
+        rows.selectExpr("*", f"'{kind}' AS kind") for kind, rows in relations.items()
+    )
     return [_constraint(*found) for found in _members(stacked, tables, "constraint_name")]
 
 
@@ -108,7 +110,9 @@ def _members(
     for table, found in metadata_by_table(rows, tables, "constraint columns").items():
         for row in found:
             grouped[table, row[name]].append(row)
-    return [(*owner, in_dictionary_order(grouped[owner], "column_name")) for owner in sorted(grouped)]
+    return [
+        (*owner, in_dictionary_order(grouped[owner], "column_name")) for owner in sorted(grouped)
+    ]
 
 
 def _constraint(table: TableName, name: str, rows: list[Row]) -> Constraint:

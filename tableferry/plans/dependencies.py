@@ -50,7 +50,9 @@ def view_build_order(views: DataFrame) -> DataFrame:
         .join(nodes, ["source_id", "node"])
         .where("contains(definition, spelling)")
     )
-    edges = matches.where("mention = spelling").select(graphs.EDGE).union(confirmed.select(graphs.EDGE))
+    edges = matches.where("mention = spelling").select(graphs.EDGE).union(
+        confirmed.select(graphs.EDGE)
+    )
     return _with_levels(nodes, edges).selectExpr(
         *_VIEW, "degree AS views_read", "level AS build_level"
     )

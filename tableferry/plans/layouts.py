@@ -72,7 +72,9 @@ def read_bound(high_value: str | None, key_type: DataType) -> list[Scalar | Keyw
             return []
         text = match[match.lastgroup]
         try:
-            items.append(_word(text) if match["word"] else _value(text.replace("''", "'"), key_type))
+            items.append(
+                _word(text) if match["word"] else _value(text.replace("''", "'"), key_type)
+            )
         except ValueError:
             return []
         position = match.end()
@@ -87,7 +89,9 @@ def table_layouts(dictionary: Dictionary, tables: Iterable[TableName]) -> dict[T
     )
     entries = top.unionByName(nested, allowMissingColumns=True)
     found = metadata_by_table(entries, tables, "partitions")
-    return {name: _layout(rows) for name, rows in found.items() if not all(r.is_nested for r in rows)}
+    return {
+        name: _layout(rows) for name, rows in found.items() if not all(r.is_nested for r in rows)
+    }
 
 
 def _layout(rows: list[Row]) -> Layout:

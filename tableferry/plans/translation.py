@@ -1,7 +1,6 @@
 """The catalog's names, types and SQL text in the target's terms."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.catalog.scope import SCHEMA
 from tableferry.functions.expressions import translated_expression

@@ -50,7 +50,9 @@ class Dictionary:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Dictionary:
         """The dictionary exported as ``dict_*.parquet`` in ``data_dir``."""
-        return cls(lambda name: read_export(spark, export_path(data_dir, name), EXPORT_SCHEMAS[name]))
+        return cls(
+            lambda name: read_export(spark, export_path(data_dir, name), EXPORT_SCHEMAS[name])
+        )
 
     def view(self, *names: str) -> DataFrame:
         """The rows of one view, or of several that share an export."""

@@ -24,7 +24,9 @@ def latest_manifest(folder: Folder) -> Manifest:
     version = missing // 2 + bisect_left(
         unknown, True, key=lambda number: not manifests.exists(_file_name(number))
     )
-    return Manifest(version, json.loads(manifests.read_text(_file_name(version))) if version else {})
+    return Manifest(
+        version, json.loads(manifests.read_text(_file_name(version))) if version else {}
+    )
 
 
 def publish_manifest(folder: Folder, previous: Manifest, content: dict[str, Any]) -> Manifest:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tableferry.storage.folders import Folder, OwnFolder
 
+DATA_PREFIX = "data"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -32,7 +34,7 @@ def write_fresh(
 
     The aggregates are taken in the writing stage, where Spark counts a retried task only once.
     """
-    folder = parent.fresh_child("data")
+    folder = parent.fresh_child(DATA_PREFIX)
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
     observed = rows.observe(observation, F.expr("count(*) AS _rows"), *aggregates)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tableferry.errors import StateError
 from tableferry.storage.folders import Folder
 from tableferry.storage.manifests import Manifest, latest_manifest, publish_manifest
-from tableferry.storage.parquet import Written, read_folders, write_fresh
+from tableferry.storage.parquet import DATA_PREFIX, Written, read_folders, write_fresh
 
 _PART = "_part"
 
@@ -35,6 +35,15 @@ class Table:
         """The current parts, and their folders relative to the table's."""
         return self._current()["parts"]
 
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and unpublished writes, for the table's owner to delete.
+
+        That is safe only while nobody writes to the table or reads an older version of it.
+        """
+        used = {path.partition("/")[0] for path in self.parts().values()}
+        written = (name for name in self.folder.names() if name.startswith(f"{DATA_PREFIX}-"))
+        return [(self.folder / name).path for name in written if name not in used]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The published rows, optionally only those of some parts."""
         current = self._current()
@@ -56,9 +65,10 @@ class Table:
         """Make exactly these staged folders the table."""
         self._publish(latest_manifest(self.folder), schema, parts)
 
-    def adopt(self, staged: Written) -> None:
-        """Make one staged write the whole table."""
-        self.publish(staged.schema, {"all": staged.folder.name})
+    def adopt(self, *staged: Written, schema: str | None = None) -> None:
+        """Make these staged writes the whole table; give ``schema`` if there may be none."""
+        parts = {written.folder.name: written.folder.name for written in staged}
+        self.publish(StructType.fromDDL(schema) if schema else staged[0].schema, parts)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table, and return it as stored."""

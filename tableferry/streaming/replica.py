@@ -55,7 +55,9 @@ class StreamedReplica:
         self, log: DataFrame, horizon: Callable[[], datetime | None], interval: str | None = None
     ) -> StreamingQuery:
         """Apply a streamed log, asking ``horizon`` before each batch how far it is safe to go."""
-        return for_each_batch(log, lambda batch: self.apply(batch, horizon()), self._progress, interval)
+        return for_each_batch(
+            log, lambda batch: self.apply(batch, horizon()), self._progress, interval
+        )
 
     def apply(self, batch: DataFrame, horizon: datetime | None) -> None:
         """Retain a batch and publish a version; rows beyond ``horizon`` wait for a later one."""

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.functions.names import fold
 from tableferry.functions.sql import literal
@@ -48,11 +47,11 @@ def run_audit(
         return target.audit_errors.stage(findings)
 
     if only_schemas is not None:
-        tables = [table for table in tables if table.schema_name in set(map(fold, only_schemas))]
+        selected = set(map(fold, only_schemas))
+        tables = [table for table in tables if table.schema_name in selected]
     staged = run_concurrently(target.spark, stage, tables)
     dirty = [(table, found) for table, found in zip(tables, staged) if found.row_count]
-    parts = {found.folder.name: found.folder.name for _, found in dirty}
-    target.audit_errors.publish(StructType.fromDDL(ERRORS_SCHEMA), parts)
+    target.audit_errors.adopt(*(found for _, found in dirty), schema=ERRORS_SCHEMA)
     counts = [(log_time, *table.full_name, found.row_count) for table, found in dirty]
     target.audit_history.append(
         report_frame(target.spark, counts, HISTORY_SCHEMA), part=log_time.isoformat()

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.errors import PlanError
 from tableferry.functions.names import fold
@@ -42,7 +41,7 @@ def validate_constraints(
     All checks of a table share one scan. The tables themselves are only read.
     """
     by_name = {table.full_name: table for table in tables}
-    parts = {}
+    staged = []
 
     def evaluate(group: Sequence[Constraint]) -> list[Verdict]:
         counts = {
@@ -55,14 +54,16 @@ def validate_constraints(
             if len(group) == 1:
                 return [Verdict(group[0], None, summary(error))]
             return [verdict for constraint in group for verdict in evaluate([constraint])]
-        parts[found.folder.name] = found.folder.name
+        staged.append(found)
         return [Verdict(constraint, found.metrics[n]) for constraint, n in zip(group, counts)]
 
     groups = defaultdict(list)
     for constraint in constraints:
         groups[constraint.table if isinstance(constraint, Check) else constraint].append(constraint)
-    verdicts = [v for some in run_concurrently(target.spark, evaluate, groups.values()) for v in some]
-    target.violations.publish(StructType.fromDDL(VIOLATIONS_SCHEMA), parts)
+    verdicts = [
+        v for some in run_concurrently(target.spark, evaluate, groups.values()) for v in some
+    ]
+    target.violations.adopt(*staged, schema=VIOLATIONS_SCHEMA)
     target.log_failures([_failure(verdict) for verdict in verdicts if verdict.failed])
     return verdicts
 
@@ -80,10 +81,11 @@ def violations(group: Sequence[Constraint], tables: Mapping[TableName, SourceTab
             rows = validation.index_violations(table, first)
         case ForeignKey():
             rows = validation.orphans(table, _loaded(tables, first.parent), first)
+    name = "constraint_name" if isinstance(first, Check) else literal(first.name)
     return rows.selectExpr(
         f"{literal(fold(table.schema_name))} AS schema_name",
         f"{literal(fold(table.name))} AS table_name",
-        "constraint_name" if isinstance(first, Check) else f"{literal(first.name)} AS constraint_name",
+        f"{name} AS constraint_name",
         "row_addr",
     )
 

@@ -1,5 +1,6 @@
 """Migrating a database that nobody writes to, in one run."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -61,7 +62,9 @@ def migrate_offline(
     with target.folder.fresh_child("staging") as staging:
         plan = store_plan(plan_columns(dictionary, source.edits, only_schemas), staging)
         plans = table_plans(plan, [table.full_name for table in source.tables])
-        tables = [planned_table(table, plans) for table in source.tables if table.full_name in plans]
+        tables = [
+            planned_table(table, plans) for table in source.tables if table.full_name in plans
+        ]
         run_audit(tables, target, utc_now())
         copies = {copy.table.source: copy for copy in copy_tables(tables, target, max_long)}
 
@@ -79,7 +82,8 @@ def migrate_offline(
             lambda: recreate_views(views, rows, target),
             lambda: create_sequences(sequences, target),
         )
-    return [_report(table, copies.get(table), verdicts) for table in source.tables]
+    failed = Counter(verdict.constraint.table for verdict in verdicts if verdict.failed)
+    return [_report(table, copies.get(table), failed[table.full_name]) for table in source.tables]
 
 
 def _as_loaded(table: PlannedTable, target: Target) -> SourceTable:
@@ -89,16 +93,17 @@ def _as_loaded(table: PlannedTable, target: Target) -> SourceTable:
     return replace(table.source, rows=rows, address=address)
 
 
-def _validate(dictionary: Dictionary, tables: Sequence[SourceTable], target: Target) -> list[Verdict]:
+def _validate(
+    dictionary: Dictionary, tables: Sequence[SourceTable], target: Target
+) -> list[Verdict]:
     constraints = table_constraints(dictionary, [table.full_name for table in tables])
     return validate_constraints(constraints, tables, target)
 
 
-def _report(table: SourceTable, copy: CopyResult | None, verdicts: Sequence[Verdict]) -> TableReport:
+def _report(table: SourceTable, copy: CopyResult | None, failed_constraints: int) -> TableReport:
     name = map(fold, table.full_name)
     if copy is None:
         return TableReport(*name, SKIPPED, table.rows.count(), 0)
     if copy.status != COPIED:
         return TableReport(*name, copy.status, copy.source_rows, 0)
-    failed = sum(v.failed for v in verdicts if v.constraint.table == table.full_name)
-    return TableReport(*name, MIGRATED, copy.source_rows, copy.target_rows, failed)
+    return TableReport(*name, MIGRATED, copy.source_rows, copy.target_rows, failed_constraints)

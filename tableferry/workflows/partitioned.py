@@ -77,7 +77,9 @@ def load_in_layouts(
             stored = target.table(*name).replace(table.rows)
             outcome, partition = "'unpartitioned'", "''"
         return stored.selectExpr(
-            f"{literal(name[1])} AS table_name", f"{outcome} AS outcome", f"{partition} AS source_name"
+            f"{literal(name[1])} AS table_name",
+            f"{outcome} AS outcome",
+            f"{partition} AS source_name",
         )
 
     placements = union_all(run_concurrently(target.spark, load, tables))
@@ -122,7 +124,9 @@ class PartitionedCopy:
             merged = replay.merge(self.table.read(touched), moves, self.key)
             self.table.put_parts(merged, F.col(PARTITION), drop=touched)
         schema = ", ".join([f"{PARTITION} string", *(f"{name} bigint" for name in _MOVEMENTS)])
-        report = report_frame(spark, [(n, *touched.get(n, (0, 0, 0, 0))) for n in self.names], schema)
+        report = report_frame(
+            spark, [(n, *touched.get(n, (0, 0, 0, 0))) for n in self.names], schema
+        )
         for label, state in (("rows_before", before), ("rows_after", self.table.read())):
             sizes = state.groupBy(PARTITION).agg(F.expr(f"count(*) AS {label}"))
             report = report.join(sizes, PARTITION, "left")
@@ -131,16 +135,16 @@ class PartitionedCopy:
         )
 
     def _routed(self, rows: DataFrame, unless: str = "false") -> DataFrame:
-        otherwise = literal(self.catch_all) if self.catch_all else "raise_error('a row fits no partition')"
-        partition = F.expr(f"IF({unless}, NULL, nvl({PARTITION}, {otherwise}))")
+        choices = f"{PARTITION}, {literal(self.catch_all)}, raise_error('a row fits no partition')"
+        partition = F.expr(f"IF({unless}, NULL, coalesce({choices}))")
         return route(rows, Layout(self.scheme)).drop(SUBPARTITION).withColumn(PARTITION, partition)
 
 
 def _movements(moves: DataFrame) -> DataFrame:
     """Per partition that any change leaves or enters, the counts named in ``_MOVEMENTS``."""
-    sides = f"stack(2, _origin, {PARTITION}, false, {PARTITION}, _origin, true) AS (here, there, enters)"
+    sides = f"stack(2, _origin, {PARTITION}, false, {PARTITION}, _origin, true)"
     return (
-        moves.selectExpr(sides)
+        moves.selectExpr(f"{sides} AS (here, there, enters)")
         .where("here IS NOT NULL")
         .groupBy("here")
         .agg(

@@ -1,10 +1,10 @@
 """Copies of several tables that advance together from one checkpoint to the next.
 
 Rewriting a large table for every catch-up would cost far more than its changes. So a version of a
-table is its base copy plus the applied changes since, which readers merge. A catch-up only scans the
-base's key columns and writes its own changes; they are folded into a new base once they have grown
-large, and at cut-over. One manifest names all versions and the checkpoint, so whatever a stopped
-run has written is never read.
+table is its base copy plus the applied changes since, which readers merge. A catch-up only scans
+the base's key columns and writes its own changes; they are folded into a new base once they have
+grown large, and at cut-over. One manifest names all versions and the checkpoint, so whatever a
+stopped run has written is never read.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,7 +21,7 @@ from tableferry.operators.replay import APPLIED, ERROR, IDLE, last_per_key
 from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
 from tableferry.storage.folders import Folder
-from tableferry.storage.manifests import latest_manifest, publish_manifest
+from tableferry.storage.manifests import Manifest, latest_manifest, publish_manifest
 from tableferry.storage.parquet import read_folders, write_fresh
 from tableferry.workflows.catchup import keys_to_judge_by, with_changes, write_journal
 from tableferry.workflows.target import Target
@@ -75,7 +75,7 @@ class Replica:
     def __init__(self, target: Target, state: Folder | None = None) -> None:
         self.target = target
         self.state = state or target.folder / "replica"
-        self._manifest = latest_manifest(self.state)
+        self._adopt(latest_manifest(self.state))
 
     @property
     def started(self) -> bool:
@@ -84,11 +84,9 @@ class Replica:
     @property
     def checkpoint(self) -> datetime:
         """The time up to which all changes have been applied."""
-        return datetime.fromisoformat(self._content()["checkpoint"])
-
-    @property
-    def versions(self) -> dict[TableName, Version]:
-        return {tuple(name): Version(**version) for name, version in self._content()["tables"]}
+        if not self.started:
+            raise StateError(f"replication has not been started in {self.state.path}")
+        return datetime.fromisoformat(self._manifest.content["checkpoint"])
 
     def register(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """Store the first checkpoint and the tables' descriptions; ``copy_bases`` comes next."""
@@ -200,15 +198,16 @@ class Replica:
         pending = self._pending(version, base.schema)
         return with_changes(base, pending, version.key, version.pending_key_bytes)
 
-    def _content(self) -> dict:
-        if not self.started:
-            raise StateError(f"replication has not been started in {self.state.path}")
-        return self._manifest.content
+    def _adopt(self, manifest: Manifest) -> None:
+        self._manifest = manifest
+        self.versions: dict[TableName, Version] = {
+            tuple(name): Version(**fields) for name, fields in manifest.content.get("tables", [])
+        }
 
     def _publish(self, versions: Mapping[TableName, Version], checkpoint: datetime) -> None:
         tables = [[name, asdict(version)] for name, version in versions.items()]
         content = {"checkpoint": checkpoint.isoformat(), "tables": tables}
-        self._manifest = publish_manifest(self.state, self._manifest, content)
+        self._adopt(publish_manifest(self.state, self._manifest, content))
 
 
 def start_replica(target: Target, tables: Mapping[TableName, KeyedRows]) -> Replica:

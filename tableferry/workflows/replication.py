@@ -76,7 +76,9 @@ class Replication:
         if not self.replica.started:
             self.start(tables)
         if absent := sorted(name for _, name in tables.keys() - self.replica.versions.keys()):
-            raise PlanError(f"replication was started without {', '.join(absent)}; check their keys")
+            raise PlanError(
+                f"replication was started without {', '.join(absent)}; check their keys"
+            )
         self.replica.copy_bases(tables)
 
     def log(self, name: TableName) -> ChangeLog:
@@ -106,10 +108,10 @@ class Replication:
         deleting them is left to whoever owns the folder.
         """
         self._require_unfinished()
-        replica, names = self.replica, list(self.replica.versions)
+        replica, names, from_ts = self.replica, list(self.replica.versions), self.replica.checkpoint
 
         def drain(name: TableName) -> Version:
-            rest = self.log(name).read(replica.checkpoint)
+            rest = self.log(name).read(from_ts)
             version = replica.folded(name, replica.prepare(name, rest, None, strict).version)
             self.target.table(*name, area="replay_errors").replace(replica.errors(name, version))
             return version

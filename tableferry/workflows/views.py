@@ -4,6 +4,7 @@ Tables and views become temporary views of the session, under one identifier tha
 names: ``SELECT * FROM `ledger.v_totals```. No shared metastore is touched.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping, Set
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,17 @@ def recreate_views(
     definitions, errors = _definitions(views)
     known = definitions.keys() | tables.keys()
     pending = {
-        name: _mentions(name, text, known) for name, text in definitions.items() if name not in errors
+        name: _mentions(name, text, known)
+        for name, text in definitions.items()
+        if name not in errors
     }
     created = {}
+    available = ChainMap(created, tables)
 
     def create(name: TableName) -> bool:
-        available = pending[name] & (created.keys() | tables.keys())
+        inputs = {other: available[other] for other in pending[name] if other in available}
         try:
-            created[name] = _query(target.spark, name, definitions[name], available)
+            created[name] = _query(target.spark, name, definitions[name], inputs)
         except OBJECT_ERRORS as error:
             errors[name] = summary(error)
             return False
@@ -91,7 +95,9 @@ def _mentions(view: TableName, text: str, known: Set[TableName]) -> set[TableNam
     return {name for name in (*qualified, *local) if name in known and name != view}
 
 
-def _query(spark: SparkSession, view: TableName, text: str, inputs: Set[TableName]) -> DataFrame:
+def _query(
+    spark: SparkSession, view: TableName, text: str, inputs: Mapping[TableName, DataFrame]
+) -> DataFrame:
     """Analyse a definition as a subquery, where nothing but a query is legal.
 
     Each input is declared under its bare name, as the source resolves it within the view's schema.
@@ -103,7 +109,14 @@ def _query(spark: SparkSession, view: TableName, text: str, inputs: Set[TableNam
     aliases = {}
     for name in sorted(inputs, key=lambda name: (name[0] != view[0], name)):
         aliases[name] = ".".join(name) if name[1] in aliases.values() else name[1]
-    queries = _BUILT_IN | {a: f"SELECT * FROM {registered_name(n)}" for n, a in aliases.items()}
-    declared = ", ".join(f"{quoted(alias)} AS ({query})" for alias, query in queries.items())
-    body = to_spark_sql(text, lambda *name: aliases.get(name))
-    return spark.sql(f"WITH {declared} SELECT * FROM ({body})")
+    frames = {f"input_{number}": inputs[name] for number, name in enumerate(aliases)}
+    queries = _BUILT_IN | {a: f"SELECT * FROM {{{f}}}" for a, f in zip(aliases.values(), frames)}
+    declared = ", ".join(f"{_verbatim(quoted(alias))} AS ({sql})" for alias, sql in queries.items())
+    body = _verbatim(to_spark_sql(text, lambda *name: aliases.get(name)))
+    statement = f"WITH {declared} SELECT * FROM ({body})"
+    return spark.sql(statement, **frames) if frames else spark.sql(statement.format())
+
+
+def _verbatim(sql: str) -> str:
+    """Protect text from the formatter through which DataFrames enter a statement."""
+    return sql.replace("{", "{{").replace("}", "}}")

@@ -54,9 +54,8 @@ def partitioned(table_name: str, method: str, key: list[str], below="NONE", **hi
             "part_key_columns", table_name, column_name=name, ordinal=ordinal, object_type="TABLE"
         )
     for ordinal, (name, high_value) in enumerate(high_values.items(), 1):
-        yield entry(
-            "tab_partitions", table_name, partition_name=name, ordinal=ordinal, high_value=high_value
-        )
+        fields = {"partition_name": name, "ordinal": ordinal, "high_value": high_value}
+        yield entry("tab_partitions", table_name, **fields)
 
 
 def dictionary(spark: SparkSession, *entries: dict) -> Dictionary:
@@ -70,7 +69,9 @@ def dictionary(spark: SparkSession, *entries: dict) -> Dictionary:
 
 def edits(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Edits of the schema ``app``, in order, as (object, column, setting, old text, new text)."""
-    return frame(spark, EDITS_SCHEMA, *((number, 1, "app", *row) for number, row in enumerate(rows)))
+    return frame(
+        spark, EDITS_SCHEMA, *((number, 1, "app", *row) for number, row in enumerate(rows))
+    )
 
 
 def planned(rows: DataFrame, *columns: ColumnPlan, name="T", migrate=True, **charsets):
@@ -95,7 +96,7 @@ def item_log(spark: SparkSession, *changes: tuple, first_number: int = 0) -> Dat
 
 
 def apply_one_by_one(rows: dict, changes) -> tuple[dict, dict[int, str]]:
-    """The plain meaning of ``item_log`` changes: the rows after them, and why some had no effect."""
+    """The rows after ``item_log`` changes, applied in turn, and why some had no effect."""
     rows, reasons = dict(rows), {}
     for number, (op, _, key, label) in sorted(enumerate(changes), key=lambda c: (c[1][1], c[0])):
         if op not in ("I", "U", "D"):

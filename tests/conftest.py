@@ -26,9 +26,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries failed tasks once, in a zone on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

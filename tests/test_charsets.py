@@ -47,7 +47,9 @@ HELD_OUT = {
 @pytest.mark.parametrize("codec", EDGE_BYTES)
 def test_every_short_byte_string(spark, codec):
     charset, width, raw = charset_named(codec), 2 if codec == "utf-16-be" else 1, F.col("raw")
-    values = [bytes(value) for size in range(5) for value in product(EDGE_BYTES[codec], repeat=size)]
+    values = [
+        bytes(value) for size in range(5) for value in product(EDGE_BYTES[codec], repeat=size)
+    ]
 
     def expected(value: bytes) -> tuple:
         units = [value[start : start + width] for start in range(0, len(value), width)]

@@ -68,7 +68,12 @@ def test_backlog_counts(spark, monkeypatch, poll_count):
 
 
 def test_split_points_of_the_sample(spark, data_dir):
-    keys = [key for (key,) in duck(data_dir).sql("SELECT account_id FROM src_postings ORDER BY 1").fetchall()]
+    keys = [
+        key
+        for (key,) in duck(data_dir).sql(
+            "SELECT account_id FROM src_postings ORDER BY 1"
+        ).fetchall()
+    ]
     points = sorted(loading.scan_split_points(spark, data_dir).collect())
     assert [number for number, _ in points] == list(range(1, 16))
     assert [key for _, key in points] == sorted(key for _, key in points)
@@ -78,7 +83,9 @@ def test_split_points_of_the_sample(spark, data_dir):
 
 def test_split_points_stay_exact_beyond_53_bits(spark):
     keys = range(2**62, 2**62 + 400)
-    for number, key in profiling.split_points(spark.range(keys.start, keys.stop), "id", 4).collect():
+    for number, key in profiling.split_points(
+        spark.range(keys.start, keys.stop), "id", 4
+    ).collect():
         assert_quantile(list(keys), key, number / 4, 0.005)
     assert profiling.split_points(spark.range(0), "id", 4).isEmpty()
 

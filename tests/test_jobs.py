@@ -1,13 +1,14 @@
 """What holds for the jobs in general: plans that scale, empty inputs and the command line."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tableferry import cli
-from tableferry.jobs import changes, loading, quality
-from tests.support import EXPORTS, physical_plan
+from tableferry.jobs import changes, loading, loading_sql, quality, replication_sql
+from tests.support import EXPORTS, assert_matches_sql, physical_plan
 
 JOBS = cli.available_jobs()
 
@@ -54,7 +55,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "scan_image" not in physical_plan(quality.audit_table(spark, small_dir))
 
 
-def test_the_command_line_passes_options_and_writes_the_result(spark, small_dir, tmp_path, monkeypatch):
+def test_the_command_line_passes_options_and_writes_the_result(
+    spark, small_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
     output = str(tmp_path / "result")
     cli.main(["change_window", small_dir, "--to-ts", "2024-05-07 12:00", "--output", output])
@@ -62,3 +65,12 @@ def test_the_command_line_passes_options_and_writes_the_result(spark, small_dir,
     assert "2024-05-07" < latest <= "2024-05-07 12:00:00"
     with pytest.raises(SystemExit, match="unsupported character set"):
         cli.main(["invalid_encoding", small_dir, "--charset", "EBCDIC"])
+
+
+def test_the_readme_examples_run(spark, small_dir, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    names = {"spark": spark, "exports": small_dir, "work": tmp_path}
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, names)
+    assert_matches_sql(names["copy"], small_dir, loading_sql.TABLE_COPY)
+    assert_matches_sql(names["current"], small_dir, replication_sql.REPLICATION_FINISH)

@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tableferry.errors import CopyError, PlanError
@@ -87,7 +88,9 @@ def test_the_plan_must_match_the_export(spark):
 def test_a_bad_row_fails_the_copy_and_keeps_the_old_table(spark, target):
     destination = target.table("app", "t")
     for _ in range(2):
-        copying.copy_table(items(spark, "\0\0", " a\0 ", None).stripping_zeros("label"), destination)
+        copying.copy_table(
+            items(spark, "\0\0", " a\0 ", None).stripping_zeros("label"), destination
+        )
     before = sorted(os.listdir(destination.folder.path))
     with pytest.raises(CopyError, match="zero byte"):
         copying.copy_table(items(spark, "fine", "\0"), destination)
@@ -95,6 +98,19 @@ def test_a_bad_row_fails_the_copy_and_keeps_the_old_table(spark, target):
     assert sorted(os.listdir(destination.folder.path)) == before
 
 
+def test_tasks_that_die_halfway_neither_repeat_nor_miscount_rows(spark, target):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        assert TaskContext.get().attemptNumber() > 0
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "IF(id % 100 = 0, chr(0), 'x') AS label")
+    flaky = planned(rows.mapInArrow(die_on_the_first_attempt, ITEMS), LABEL)
+    with pytest.raises(CopyError, match="^10 rows"):
+        copying.copy_table(flaky, target.table("app", "t"))
+    stored = copying.copy_table(flaky.stripping_zeros("label"), target.table("app", "t"))
+    assert_rows(stored.select("id"), zip(range(1000)))
+
+
 def test_a_table_with_a_thousand_columns_is_copied(spark, target):
     names = [f"C{number}" for number in range(999)]
     wide = spark.range(3).selectExpr("id", *(f"string(id) AS {name.lower()}" for name in names))
@@ -126,7 +142,9 @@ def test_every_row_is_either_loaded_or_quarantined(spark, target):
 
 def test_a_second_run_keeps_finished_tables_and_completes_the_rest(spark, target):
     def run(*tables):
-        return [(r.table.name, r.status, r.target_rows) for r in copying.copy_tables(tables, target)]
+        return [
+            (r.table.name, r.status, r.target_rows) for r in copying.copy_tables(tables, target)
+        ]
 
     skipped = items(spark, "x", name="C", migrate=False)
     assert run(items(spark, "x", name="A"), items(spark, "\0", name="B"), skipped) == [
@@ -138,7 +156,9 @@ def test_a_second_run_keeps_finished_tables_and_completes_the_rest(spark, target
     finished = target.table("app", "a").parts()
     assert run(items(spark, "x", name="A"), items(spark, "y", name="B"))[1] == ("b", "copied", 1)
     assert target.table("app", "a").parts() == finished
-    assert_rows(target.failures.read().select("operation", "object_name"), [("copy table data", "b")])
+    assert_rows(
+        target.failures.read().select("operation", "object_name"), [("copy table data", "b")]
+    )
 
 
 def test_tables_whose_names_fold_together_both_fail(spark, target):
@@ -161,7 +181,13 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
         *constraint("TO_BROKEN", "CHILD", "R", "ID", r_owner="APP", r_constraint_name="BROKEN_PK"),
         entry("views", "PAIRS", sql_text="SELECT child.label FROM parent JOIN child USING (id)"),
     )
-    labels = {"PARENT": ["a", "a\0"], "CHILD": ["c"], "BROKEN": ["\0"], "UNWANTED": ["\0"], "X": [""]}
+    labels = {
+        "PARENT": ["a", "a\0"],
+        "CHILD": ["c"],
+        "BROKEN": ["\0"],
+        "UNWANTED": ["\0"],
+        "X": [""],
+    }
     tables = [
         SourceTable("APP", name, frame(spark, ITEMS, *enumerate(values)), ("id",))
         for name, values in labels.items()
@@ -172,7 +198,9 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
         ("unwanted", None, "migrate", None, "false"),
     )
     for _ in range(2):
-        assert [r[1:] for r in migrate_offline(SourceDatabase(catalog, tables, changes), target)] == [
+        assert [
+            r[1:] for r in migrate_offline(SourceDatabase(catalog, tables, changes), target)
+        ] == [
             ("parent", "migrated", 2, 2, 1),
             ("child", "migrated", 1, 1, 1),
             ("broken", "failed", 1, 0, None),
@@ -185,7 +213,11 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
     assert_rows(audited, zip(["parent", "broken", "unwanted"]))
     assert_rows(
         target.failures.read().select("operation", "object_name"),
-        2 * [("copy table data", "broken"), ("add constraint", "parent"), ("add constraint", "child")],
+        2 * [
+            ("copy table data", "broken"),
+            ("add constraint", "parent"),
+            ("add constraint", "child"),
+        ],
     )
     assert not [name for name in target.folder.names() if name.startswith("staging")]
 
@@ -199,7 +231,9 @@ def test_lengths_count_characters_as_loaded(spark):
 
 def test_sample_strings_are_measured_against_the_dictionary(spark, data_dir):
     expected = []
-    for row in spark.read.parquet(f"{data_dir}/src_dossiers.parquet").dropna(subset="shelf").collect():
+    for row in spark.read.parquet(f"{data_dir}/src_dossiers.parquet").dropna(
+        subset="shelf"
+    ).collect():
         text = row.shelf.decode(errors="ignore")
         if text.encode() == row.shelf and len(text.rstrip(" ")) > 8:
             expected.append(("src_dossiers", row.row_addr, "shelf", len(text.rstrip(" ")), 8))
@@ -211,7 +245,9 @@ def test_differences_between_source_and_copy(spark):
     schema = "id bigint, a string, `b.c` string"
     same = [(1, "x", None), (None, "x", "y"), (6, "p", "q"), (6, "r", "s")]
     source = frame(spark, schema, *same, (2, "x", ""), (3, "x", None), (4, "", ""), (7, "", ""))
-    copy = frame(spark, schema, *same, (2, "x", None), (3, None, "x"), (5, "", ""), *2 * [(7, "", "")])
+    copy = frame(
+        spark, schema, *same, (2, "x", None), (3, None, "x"), (5, "", ""), *2 * [(7, "", "")]
+    )
     assert_rows(
         differences(source, copy, ["id"]),
         [

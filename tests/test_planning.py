@@ -10,10 +10,13 @@ from tableferry.errors import PlanError
 from tableferry.jobs import planning
 from tableferry.plans import assessment
 from tableferry.plans.code import plan_code
-from tableferry.plans.ddl import PHASES, target_statements
+from tableferry.plans.ddl import store_statements
+from tableferry.plans.ddl.text import PHASES
 from tableferry.plans.migration import plan_columns
 from tableferry.plans.sequences import HIGHEST, LOWEST
 from tableferry.plans.tables import table_plans
+from tableferry.storage.folders import scratch_folder
+from tableferry.storage.tables import Table
 from tableferry.workflows.sequences import create_sequences, sync_sequences
 from tests.builders import column, constraint, dictionary, edits, entry, partitioned, table
 from tests.support import assert_rows
@@ -112,7 +115,15 @@ def test_code_edits_act_on_each_others_results(spark, edits_per_pass):
     source = dictionary(
         spark, *function("F", "aaa.A"), *function("G", None), *function("H", "a"), trigger("F", "b")
     )
-    steps = [("aa", "b"), ("b", "$1"), ("", "x"), ("a", None), (".", ""), ("absent", "x"), ("1", "2")]
+    steps = [
+        ("aa", "b"),
+        ("b", "$1"),
+        ("", "x"),
+        ("a", None),
+        (".", ""),
+        ("absent", "x"),
+        ("1", "2"),
+    ]
     changes = edits(
         spark, *(("f", None, "replace", *step) for step in steps), ("g", "c", "replace", "a", "b")
     )
@@ -137,7 +148,9 @@ def test_sequences_that_do_not_fit_are_logged(spark, target):
         sequence("UNKNOWN", None),
     )
     assert create_sequences(objects.sequences(source), target).count() == 5
-    stored = target.sequences.read().select("sequence_name", "min_value", "max_value", "start_value")
+    stored = target.sequences.read().select(
+        "sequence_name", "min_value", "max_value", "start_value"
+    )
     assert_rows(stored, [("fine", 1, HIGHEST, 6), ("down", LOWEST, -1, -8)])
     assert_rows(target.failures.read().select("object_name"), zip(["outgrown", "stuck", "unknown"]))
 
@@ -185,7 +198,9 @@ def shop_statements(spark):
             "Sales", "RANGE", ["SOLD"], "HASH", OLD="TO_DATE(' 2020-01-01 12:00:00', 'X', 'Y')"
         ),
         entry("subpart_key_columns", "Sales", column_name="ITEM", object_type="TABLE"),
-        entry("tab_subpartitions", "Sales", partition_name="OLD", subpartition_name="S1", ordinal=1),
+        entry(
+            "tab_subpartitions", "Sales", partition_name="OLD", subpartition_name="S1", ordinal=1
+        ),
         entry("indexes", "IX", index_type="NORMAL", uniqueness="UNIQUE", **on_items),
         entry("ind_columns", "IX", column_name="ID", ordinal=1, **on_items),
         entry("ind_columns", "IX", column_name="X$", ordinal=2, descend="DESC", **on_items),
@@ -199,7 +214,8 @@ def shop_statements(spark):
         entry("views", "BELOW", sql_text='SELECT "ID" FROM "APP"."ITEMS"'),
     )
     plan = plan_columns(source, edits(spark, ("left_out", None, "migrate", None, "false")))
-    return target_statements(source, plan).orderBy("step", "statement").collect()
+    destination = Table(scratch_folder(spark, "shop"))
+    return store_statements(source, plan, destination).orderBy("step", "statement").collect()
 
 
 def test_target_statements(shop_statements):
@@ -243,5 +259,9 @@ def test_every_planned_sample_table_gets_one_statement(spark, data_dir):
     tables = planning.migration_plan(spark, data_dir).where("migrate")
     assert_rows(
         tables.select("source_id", "orig_schema", "orig_table").distinct(),
-        [(r["source_id"], r["schema_name"], r["object_name"]) for r in statements if r["kind"] == "table"],
+        [
+            (r["source_id"], r["schema_name"], r["object_name"])
+            for r in statements
+            if r["kind"] == "table"
+        ],
     )

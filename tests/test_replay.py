@@ -33,7 +33,9 @@ BASE = {0: "a", 1: None, 2: "b", 3: ""}
 def events(spark, *rows):
     """Row events from (verb, hours, old id, new id, label), numbered in the order given."""
     numbered = enumerate(rows)
-    return frame(spark, EVENTS, *((v, at(h), n, {"id": old}, *new) for n, (v, h, old, *new) in numbered))
+    return frame(
+        spark, EVENTS, *((v, at(h), n, {"id": old}, *new) for n, (v, h, old, *new) in numbered)
+    )
 
 
 @pytest.mark.parametrize("hot", [None, "id >= 0", "id % 3 = 0"])
@@ -57,7 +59,9 @@ def test_every_history_of_up_to_six_changes(spark, monkeypatch, hours_apart, hot
 
 @given(CHANGES, st.sampled_from([0, 1, 26.5]))
 def test_adjacent_windows_equal_their_union(spark, log, cut):
-    table, twice = frame(spark, ITEMS, *BASE.items()), item_log(spark, *log).union(item_log(spark, *log))
+    table, twice = frame(spark, ITEMS, *BASE.items()), item_log(spark, *log).union(
+        item_log(spark, *log)
+    )
     for window in ((at(-1), at(cut)), (at(cut), None)):
         replayed = replay.replay(table, changes.change_window(twice, *window), KEY)
         table = frame(spark, ITEMS, *replayed.collect())
@@ -69,8 +73,12 @@ def test_net_changes_are_the_difference_between_two_states(spark, log, cut):
     before, _ = apply_one_by_one(BASE, [change for change in log if change[1] <= cut])
     after, _ = apply_one_by_one(BASE, log)
     expected = [("D", key, None) for key in before.keys() - after.keys()]
-    expected += [("U" if k in before else "I", k, label) for k, label in after.items() - before.items()]
-    net = replay.net_changes(frame(spark, ITEMS, *BASE.items()), item_log(spark, *log), KEY, at(cut))
+    expected += [
+        ("U" if k in before else "I", k, label) for k, label in after.items() - before.items()
+    ]
+    net = replay.net_changes(
+        frame(spark, ITEMS, *BASE.items()), item_log(spark, *log), KEY, at(cut)
+    )
     assert_rows(net, expected)
 
 
@@ -83,7 +91,9 @@ def test_a_window_excludes_its_start_and_includes_its_end(spark):
 def test_replay_keeps_values_and_odd_names_as_they_are(spark):
     columns = "'k' AS `a.b`, 1 AS `select`, %s AS op, TIMESTAMP_NTZ '-0043-03-15' AS `log time`"
     head = "'U' AS _op, TIMESTAMP_NTZ '2024-01-01' AS _time, 1L AS _seq, 0 AS _step"
-    table, log = spark.sql(f"SELECT {columns % '1d'}"), spark.sql(f"SELECT {head}, {columns % '-0d'}")
+    table, log = spark.sql(f"SELECT {columns % '1d'}"), spark.sql(
+        f"SELECT {head}, {columns % '-0d'}"
+    )
     replayed = replay.replay(table, changes.once_each(log), ["a.b", "select"])
     shown = replayed.selectExpr("string(op)", "string(`log time`)")
     assert_rows(shown, [("-0.0", "-0043-03-15 00:00:00")])

@@ -56,7 +56,10 @@ def test_every_state_between_catch_ups(spark, target, monkeypatch, setting, valu
 def test_a_single_table_gets_a_new_version_per_window(spark, target):
     table, errors = target.table(*A), target.table(*A, "replay_errors")
     first = table.replace(frame(spark, ITEMS, (1, "a")))
-    windows = [item_log(spark, ("I", 1, 1, "x"), ("I", 1, 2, "b")), item_log(spark, ("i", 2, 1, "y"))]
+    windows = [
+        item_log(spark, ("I", 1, 1, "x"), ("I", 1, 2, "b")),
+        item_log(spark, ("i", 2, 1, "y")),
+    ]
     with pytest.raises(ReplayError):
         catch_up_table(first, windows[0], ["id"], table, errors, strict=True)
     for changes, key in ((None, ["id"]), (windows[0], [])):
@@ -108,7 +111,9 @@ def test_tables_without_a_usable_key_are_refused_and_starting_twice_is_an_error(
 def test_cut_over_drains_the_log_and_retires_the_state(spark, target, restarted):
     replication = Replication(target)
     replication.start({A: keyed(spark, [(1, "a")]), B: keyed(spark)})
-    replication.log(A).append(item_log(spark, ("I", 1, 1, "x"), ("I", 1, 2, "b"), ("D", 99, 1, None)))
+    replication.log(A).append(
+        item_log(spark, ("I", 1, 1, "x"), ("I", 1, 2, "b"), ("D", 99, 1, None))
+    )
     replication.catch_up(at(1))
     assert replication.log(A).read().count() == 3
     (Replication(target) if restarted else replication).finish()

@@ -34,7 +34,11 @@ def placements(spark, key_type: str, method: str, bounds: dict, keys) -> dict:
         ("'DEFAULT'", StringType(), ["DEFAULT"]),
         ("-1, 2.5, 1E3, '4'", LongType(), [-1, Decimal("2.5"), 1000, 4]),
         ("MAXVALUE", LongType(), [Keyword.MAXVALUE]),
-        ("TO_DATE(' 2023-01-01 06:00:00', 'A', 'B=C')", TimestampNTZType(), [datetime(2023, 1, 1, 6)]),
+        (
+            "TO_DATE(' 2023-01-01 06:00:00', 'A', 'B=C')",
+            TimestampNTZType(),
+            [datetime(2023, 1, 1, 6)],
+        ),
         ("TIMESTAMP' 2023-01-01 06:00:00 +02:00'", TimestampNTZType(), [datetime(2023, 1, 1, 4)]),
         ("TO_DATE(' 2023-02-30 00:00:00', 'A')", TimestampNTZType(), []),
         ("'open, 'b'", StringType(), []),
@@ -53,7 +57,9 @@ def test_list_partitions(spark):
     expected = {"x": "A", "y,z": "A", None: "B", "😀": "B", "￿": "B"}
     unlisted = ["X", "x ", "y", "w", "", "NULL", "DEFAULT"]
     keys = [*expected, *unlisted]
-    assert placements(spark, "string", "LIST", bounds, keys) == expected | dict.fromkeys(unlisted, "REST")
+    assert placements(spark, "string", "LIST", bounds, keys) == expected | dict.fromkeys(
+        unlisted, "REST"
+    )
     del bounds["REST"]
     assert placements(spark, "string", "LIST", bounds, keys) == expected | dict.fromkeys(unlisted)
 
@@ -67,7 +73,11 @@ def test_list_partitions(spark):
         ("float", {"A": "0.1", "B": "MAXVALUE"}, {0.0: "A", 0.1: "B", float("nan"): "B"}),
         ("string", {"A": "'M'", "B": "'a'"}, {"": "A", "M": "B", "Z": "B", "a": None}),
         ("binary", {"A": "'é'"}, {b"z": "A", "é".encode(): None}),
-        ("int", {"A": "10", "B": None, "C": "30", "D": "40"}, {5: "A", 15: None, 25: None, 35: "D"}),
+        (
+            "int",
+            {"A": "10", "B": None, "C": "30", "D": "40"},
+            {5: "A", 15: None, 25: None, 35: "D"},
+        ),
         ("int", {"A": "20", "B": "10", "C": "30"}, {5: "A", 15: "A", 25: "C"}),
         ("int", {"A": "MINVALUE", "B": "MAXVALUE", "C": "5"}, {1: "B", 9: "B"}),
         (
@@ -95,7 +105,9 @@ def test_subpartitions_differ_per_parent(spark, method, parents):
     keys = [None, *range(9)]
     rows = frame(spark, "id int, k int", *((n, k) for n in range(parents + 1) for k in keys))
     remainders = {
-        size: placements(spark, "int", "HASH", dict.fromkeys("012"[:size]), keys) for size in (1, 2, 3)
+        size: placements(
+            spark, "int", "HASH", dict.fromkeys("012"[:size]), keys
+        ) for size in (1, 2, 3)
     }
 
     def expected(number, key):
@@ -104,7 +116,9 @@ def test_subpartitions_differ_per_parent(spark, method, parents):
         if method == "HASH":
             fits = values and [values[int(remainders[len(values)][key])]]
         else:
-            fits = [v for v in values if key is not None and (key == v if method == "LIST" else key < v)]
+            fits = [
+                v for v in values if key is not None and (key == v if method == "LIST" else key < v)
+            ]
         return number, key, parent, f"{parent}_{fits[0]}" if fits else None
 
     routed = route(rows.repartition(2), Layout(top, nested))
@@ -127,7 +141,9 @@ def test_hash_partitions_are_even_and_depend_on_the_key_alone(spark, data_dir):
     shares = Counter(key.remainder for key in keys)
     assert all(0.08 < shares[remainder] / len(keys) < 0.17 for remainder in range(8))
     for column in ("account_id", "channel"):
-        assert len({(key[column], key.remainder) for key in keys}) > len({key[column] for key in keys})
+        assert len({(key[column], key.remainder) for key in keys}) > len(
+            {key[column] for key in keys}
+        )
 
 
 @pytest.mark.parametrize("spare_lists", [0, 40])
@@ -170,10 +186,21 @@ def test_a_catch_up_moves_rows_and_leaves_other_partitions_alone(spark, target):
     copy = PartitionedCopy(target.table("app", "t"), ["id"], scheme)
     copy.load(frame(spark, ITEMS, (1, "a"), (2, "b"), (3, "c"), (4, "b")))
     before = copy.table.parts()
-    changes = [("U", 1, 1, "b"), ("D", 1, 2, None), ("I", 1, 5, "d"), ("D", 2, 5, None), ("I", 1, 6, "b")]
+    changes = [
+        ("U", 1, 1, "b"),
+        ("D", 1, 2, None),
+        ("I", 1, 5, "d"),
+        ("D", 2, 5, None),
+        ("I", 1, 6, "b"),
+    ]
     assert_rows(
         copy.catch_up(item_log(spark, *changes)),
-        [("A", 1, 0, 0, 0, 1, 0), ("B", 2, 1, 1, 1, 0, 3), ("C", 1, 0, 0, 0, 0, 1), ("D", *6 * [0])],
+        [
+            ("A", 1, 0, 0, 0, 1, 0),
+            ("B", 2, 1, 1, 1, 0, 3),
+            ("C", 1, 0, 0, 0, 0, 1),
+            ("D", *6 * [0]),
+        ],
     )
     assert_rows(copy.table.read(), [(1, "b", "B"), (4, "b", "B"), (6, "b", "B"), (3, "c", "C")])
     assert copy.table.parts().keys() == {"B", "C"} and copy.table.parts()["C"] == before["C"]

@@ -22,6 +22,7 @@ def test_an_old_version_stays_readable(spark, folder):
     table.replace(spark.range(5, 6))
     assert_rows(old, [(0,), (1,)])
     assert_rows(table.read(), [(5,)])
+    assert_rows(spark.read.parquet(*table.unused_folders()), old)
 
 
 def test_a_failed_write_publishes_nothing(spark, folder):

@@ -31,7 +31,9 @@ def state_at(log: list[tuple], hours: float):
 
 def test_a_log_stores_each_change_once(spark, folder):
     log, changes = ChangeLog(Table(folder)), item_log(spark, *random_log(0))
-    deliveries = [changes.where(condition) for condition in ("_seq < 50", "false", "_seq > 29", "true")]
+    deliveries = [
+        changes.where(condition) for condition in ("_seq < 50", "false", "_seq > 29", "true")
+    ]
     assert [log.append(rows.union(rows)) for rows in deliveries] == [50, 0, 40, 0]
     assert_rows(log.read(), changes)
     assert_rows(log.read(at(25), at(26)), changes.where("day(_time) = 10"))
@@ -52,7 +54,9 @@ def test_late_and_repeated_batches_end_in_the_same_table(spark, folder, seed):
     assert_rows(replica.read(), state_at(log, 60))
 
 
-def test_a_stream_resumes_after_failing_between_retaining_and_publishing(spark, folder, monkeypatch):
+def test_a_stream_resumes_after_failing_between_retaining_and_publishing(
+    spark, folder, monkeypatch
+):
     log, feed_dir = random_log(5), (folder / "feed").path
     item_log(spark, *log).repartition(3).write.parquet(feed_dir)
     feed = read_feed(spark, feed_dir, f"{LOG_HEAD}, {ITEMS}", files_per_batch=1)
@@ -78,7 +82,12 @@ def test_a_stream_resumes_after_failing_between_retaining_and_publishing(spark,
     ("job", "feed", "number", "sql"),
     [
         (quality.audit_stream, "posting_log", "log_seq", quality_sql.AUDIT_STREAM),
-        (changes.change_capture_stream, "account_events", "event_no", changes_sql.CHANGE_CAPTURE_STREAM),
+        (
+            changes.change_capture_stream,
+            "account_events",
+            "event_no",
+            changes_sql.CHANGE_CAPTURE_STREAM,
+        ),
     ],
     ids=["audit", "capture"],
 )

@@ -47,7 +47,8 @@ def test_each_constraint_gets_its_own_verdict(spark, target):
     ]
     verdicts = validate_constraints([*violators, *unevaluable], tables, target)
     expected = {constraint: len(rows) for constraint, rows in violators.items()}
-    assert {v.constraint: v.violating_rows for v in verdicts} == expected | dict.fromkeys(unevaluable)
+    counts = {verdict.constraint: verdict.violating_rows for verdict in verdicts}
+    assert counts == expected | dict.fromkeys(unevaluable)
     assert_rows(
         target.violations.read(),
         [("app", "child", c.name, row) for c, rows in violators.items() for row in rows],
@@ -57,7 +58,9 @@ def test_each_constraint_gets_its_own_verdict(spark, target):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skew_join_gives_the_rows_of_a_plain_join(spark, small_keys_are_hot, how):
-    rows = spark.range(3000).selectExpr("id", "int(element_at(array(7, 8, id, NULL), int(id % 4) + 1)) AS k")
+    rows = spark.range(3000).selectExpr(
+        "id", "int(element_at(array(7, 8, id, NULL), int(id % 4) + 1)) AS k"
+    )
     other = frame(spark, "k bigint, v string", (7, "a"), (7, "b"), (2, "c"), (None, "d"))
     assert_rows(skew_join(rows, other, ["k"], how), rows.join(other, "k", how))
 
@@ -76,9 +79,9 @@ def test_views_are_created_after_what_they_read(spark, target):
     good = {
         "A_TOP": 'SELECT count(*) AS "N" FROM "APP"."MIDDLE" WHERE "MIDDLE"."LABEL" <> \'it\'\'s\'',
         "MIDDLE": "SELECT items.label FROM items LEFT JOIN other.items o ON o.id = app.items.id",
-        "NAMESAKE": "SELECT id AS reader FROM items",
+        "NAMESAKE": "SELECT id AS reader, '{0}' AS braces FROM items",
         "READER": "SELECT reader FROM namesake -- not from loop_1",
-        "TODAY": "SELECT SYSDATE AS today FROM dual",
+        "TODAY": "SELECT SYSDATE AS today, '{0}' AS braces FROM dual",
     }
     bad = {
         "LOOP_1": "SELECT * FROM loop_2",
@@ -98,5 +101,6 @@ def test_views_are_created_after_what_they_read(spark, target):
     }
     created = recreate_views(objects.views(views), tables, target)
     assert {name.upper() for _, name in created} == good.keys()
+    assert {created["app", name].first().braces for name in ("today", "namesake")} == {"{0}"}
     assert spark.sql("SELECT n FROM `app.a_top`").first().n == 2
     assert_rows(target.failures.read().select("object_name"), zip({name.lower() for name in bad}))
