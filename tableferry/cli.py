@@ -5,10 +5,11 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 import tableferry
-from tableferry.errors import MigrationError
+from tableferry.errors import MigrationError, summary
 from tableferry.jobs import (
     catalog,
     changes,
@@ -20,6 +21,7 @@ from tableferry.jobs import (
     validation,
 )
 from tableferry.session import build_session
+from tableferry.storage.folders import Folder
 
 JOB_MODULES = (catalog, planning, quality, loading, partitioning, validation, changes, replication)
 
@@ -48,10 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write or show its result."""
     options = vars(_parser().parse_args(arguments))
     job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
+    spark = build_session(master)
+    if output and Folder(spark, output).exists():
+        raise SystemExit(f"error: {output} already exists")
     try:
-        result = job(build_session(master), **options)
-    except MigrationError as error:
-        raise SystemExit(f"error: {error}") from error
+        result = job(spark, **options)
+    except (MigrationError, AnalysisException) as error:
+        raise SystemExit(f"error: {summary(error)}") from error
     if output:
         result.write.parquet(output)
     else:
@@ -63,13 +68,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=tableferry.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in available_jobs().items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of exports")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="a new folder for the result; else it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                default=parameter.default,
+                help=f"default: {parameter.default}" if parameter.default else None,
+                **_OPTIONS[parameter.annotation],
+            )
     return parser

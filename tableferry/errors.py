@@ -1,5 +1,14 @@
 """Errors that callers are expected to handle."""
 
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    SparkRuntimeException,
+)
+
 
 class MigrationError(Exception):
     """Base class of all errors raised by this library."""
@@ -23,3 +32,21 @@ class ReplayError(MigrationError):
 
 class StateError(MigrationError):
     """The stored state does not allow the requested step."""
+
+
+# Errors caused by one object's definition or data. A migration logs them and goes on, whereas
+# trouble with the cluster or the storage ends the run, to be resumed later.
+OBJECT_ERRORS = (
+    MigrationError,
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    IllegalArgumentException,
+    SparkRuntimeException,
+)
+
+
+def summary(error: Exception) -> str:
+    """The first line of an error's message, without the plan that Spark appends."""
+    return str(error).strip().partition("\n")[0] or type(error).__name__

@@ -29,6 +29,9 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
+_JAVA_NAME = r'(?:"[^"]*+"|[\p{L}_][\p{L}\p{N}_$#]*+)'
+_MENTION = rf"--.*|(?s:/\*.*?\*/)|'[^']*+'|({_JAVA_NAME})(?:\.({_JAVA_NAME}))?(?:\.{_JAVA_NAME})*+"
+
 # Spark's ways for SQL to run arbitrary code, and stray quotes or markers that could hide them.
 _FORBIDDEN = re.compile(
     r"""(?i)\b((try_)?reflect|java_method|identifier|transform)\s*\(|\busing\s*''|[`"{]|/\*"""
@@ -77,10 +80,20 @@ def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None =
     return _TOKEN.sub(respell, text)
 
 
-def mentioned_names(text: str) -> list[list[str]]:
-    """Every possibly dotted name outside the literals and comments of standard SQL text."""
-    chains = (token["names"] for token in _TOKEN.finditer(text) if token["names"])
-    return [[_spelling(part) for part in re.findall(_NAME, chain)] for chain in chains]
+def mentioned_relations(text: str, own_schema: str) -> Column:
+    """The ``schema_name`` and ``object_name`` of everything that translated text might read.
+
+    Any name outside literals and comments may be a relation of ``own_schema``, and any two joined
+    by a dot may be a qualified one.
+    """
+
+    def names(group: int) -> str:
+        return f"""transform(regexp_extract_all({text}, {literal(_MENTION)}, {group}), name ->
+            IF(startswith(name, '"'), replace(name, '"'), lower(name)))"""
+
+    return F.expr(f"""array_distinct(flatten(zip_with({names(1)}, {names(2)}, (one, two) -> array(
+        struct({own_schema} AS schema_name, one AS object_name),
+        struct(one AS schema_name, two AS object_name)))))""")
 
 
 def _spelling(name: str) -> str:

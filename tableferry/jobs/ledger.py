@@ -37,14 +37,14 @@ DOSSIERS = ("RECORDS", "SRC_DOSSIERS")
 
 ACCOUNTS_PLAN = TablePlan(
     (
-        ColumnPlan("ACCOUNT_ID", "NUMBER", "bigint", nullable=False, is_key=True),
+        ColumnPlan("ACCOUNT_ID", "NUMBER(18)", "bigint", nullable=False, is_key=True),
         ColumnPlan("ACCOUNT_CODE", "VARCHAR2", "string"),
         ColumnPlan("HOLDER", "VARCHAR2", "string", nullable=False),
         ColumnPlan("BRANCH", "VARCHAR2", "string"),
         ColumnPlan("GRADE", "CHAR", "string"),
-        ColumnPlan("TIER", "NUMBER", "smallint"),
-        ColumnPlan("VISITS", "NUMBER", "int"),
-        ColumnPlan("BALANCE", "NUMBER", "decimal(14,2)", nullable=False),
+        ColumnPlan("TIER", "NUMBER(4)", "smallint"),
+        ColumnPlan("VISITS", "NUMBER(9)", "int"),
+        ColumnPlan("BALANCE", "NUMBER(14,2)", "decimal(14,2)", nullable=False),
         ColumnPlan("RATE", "BINARY_FLOAT", "float"),
         ColumnPlan("SCORE", "BINARY_DOUBLE", "double"),
         ColumnPlan("OPENED_ON", "DATE", "timestamp_ntz", nullable=False),
@@ -53,19 +53,19 @@ ACCOUNTS_PLAN = TablePlan(
 )
 POSTINGS_PLAN = TablePlan(
     (
-        ColumnPlan("ACCOUNT_ID", "NUMBER", "bigint", nullable=False, is_key=True),
-        ColumnPlan("ENTRY_NO", "NUMBER", "bigint", nullable=False, is_key=True),
+        ColumnPlan("ACCOUNT_ID", "NUMBER(18)", "bigint", nullable=False, is_key=True),
+        ColumnPlan("ENTRY_NO", "NUMBER(18)", "bigint", nullable=False, is_key=True),
         ColumnPlan("BOOKED_ON", "DATE", "timestamp_ntz", nullable=False),
         ColumnPlan("CHANNEL", "VARCHAR2", "string"),
-        ColumnPlan("AMOUNT", "NUMBER", "decimal(12,2)", nullable=False),
+        ColumnPlan("AMOUNT", "NUMBER(12,2)", "decimal(12,2)", nullable=False),
         ColumnPlan("MEMO", "VARCHAR2", "string"),
     )
 )
 DOSSIERS_PLAN = TablePlan(
     (
-        ColumnPlan("DOSSIER_ID", "NUMBER", "bigint", nullable=False, is_key=True),
-        ColumnPlan("ACCOUNT_ID", "NUMBER", "bigint"),
-        ColumnPlan("ENTRY_NO", "NUMBER", "bigint"),
+        ColumnPlan("DOSSIER_ID", "NUMBER(18)", "bigint", nullable=False, is_key=True),
+        ColumnPlan("ACCOUNT_ID", "NUMBER(18)", "bigint"),
+        ColumnPlan("ENTRY_NO", "NUMBER(18)", "bigint"),
         ColumnPlan("TITLE", "VARCHAR2", "string", nullable=False),
         ColumnPlan("SHELF", "CHAR", "string"),
         ColumnPlan("LOCAL_TITLE", "NVARCHAR2", "string"),

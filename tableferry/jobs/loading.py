@@ -97,7 +97,7 @@ def migrate_views(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def migrate_sequences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Define a 64-bit target sequence for every source sequence, and log those that do not fit."""
     catalog = objects.sequences(Ledger(spark, data_dir).dictionary)
-    return sequences.create_sequences(catalog, open_target(spark, work_dir))
+    return sequences.create_sequences(catalog, open_target(spark, work_dir)).drop("cache_size")
 
 
 def migrate_database(
@@ -106,13 +106,15 @@ def migrate_database(
     work_dir: str | None = None,
     only_schemas: Sequence[str] | None = None,
     max_long: int = load.MAX_LONG,
+    keep_layouts: bool = False,
 ) -> DataFrame:
     """Migrate the ledger's database in one run, from plan to validation, and report per table."""
     ledger = Ledger(spark, data_dir)
     source = offline.SourceDatabase(
         ledger.home_dictionary(), ledger.sources(), ledger.export("plan_edits")
     )
-    reports = offline.migrate_offline(source, open_target(spark, work_dir), only_schemas, max_long)
+    target = open_target(spark, work_dir)
+    reports = offline.migrate_offline(source, target, only_schemas, max_long, keep_layouts)
     schema = """schema_name string, table_name string, status string, source_rows bigint,
         target_rows bigint, failed_constraints bigint"""
     return report_frame(spark, reports, schema).drop("schema_name")

@@ -81,8 +81,8 @@ def long_value_limit(
 
 def long_value_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the dossiers' large objects are, to choose the size limit before loading."""
-    dossiers = Ledger(spark, data_dir).export("src_dossiers")
-    return profiling.size_profile(dossiers, ["narrative", "form_xml", "scan_image"])
+    dossiers = Ledger(spark, data_dir).dossiers()
+    return profiling.size_profile(dossiers.only("narrative", "form_xml", "scan_image"))
 
 
 def charset_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import PlanError
 from tableferry.functions.sql import literal, quoted_all
 from tableferry.operators.changes import ORDER, once_each, require_key
-from tableferry.operators.skew import hot_keys, last_preceding_sql, latest_before, with_common_types
+from tableferry.operators.skew import KeyProfile, last_preceding_sql, latest_before, profile_keys
 
 # The values of ``_outcome``. Idle changes are updates and deletes that find no row.
 APPLIED, IDLE, ERROR = "applied", "idle", "error"
@@ -25,15 +26,23 @@ SINCE_EPOCH = "(_time - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 RUN_LENGTH = "INTERVAL '1' MINUTE"
 
 
-def judge(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def judge(
+    changes: DataFrame, table: DataFrame, key: Sequence[str], profile: KeyProfile | None = None
+) -> DataFrame:
     """Each of ``changes`` once, with its ``_outcome`` and, unless it is applied, the ``_reason``.
 
-    Only the key columns of ``table`` are read. The changes are scanned at once for hot keys.
+    Only the key columns of ``table`` are read; they must have the same types as in ``changes``.
+    A caller that passes the changes' ``profile`` has narrowed the table itself, if it is large.
     """
     require_key(key)
-    changes, present = with_common_types(changes, table.select(quoted_all(key)), key)
+    if profile is None:
+        profile = profile_keys(changes, key)
+        table = profile.narrow(table)
+    present = table.select(quoted_all(key))
+    if present.dtypes != changes.select(quoted_all(key)).dtypes:
+        raise PlanError("the table and its log have different types in their key")
     marked = changes.selectExpr("*", "IF(_op IN ('I', 'D'), _op = 'I', NULL) AS _leaves_row")
-    if is_hot := hot_keys(changes, key):
+    if is_hot := profile.is_hot:
         judged = _find_rows_by_key(marked.where(f"NOT {is_hot}"), present, key).unionByName(
             _find_rows_by_run(marked.where(is_hot), present.where(is_hot), key)
         )
@@ -64,9 +73,11 @@ def last_per_key(applied_changes: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def final_changes(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def final_changes(
+    changes: DataFrame, table: DataFrame, key: Sequence[str], profile: KeyProfile | None = None
+) -> DataFrame:
     """Reduce ``changes`` to the one that decides the fate of each key they affect."""
-    return last_per_key(applied(judge(changes, table, key)), key)
+    return last_per_key(applied(judge(changes, table, key, profile)), key)
 
 
 def merge(
@@ -98,8 +109,10 @@ def net_changes(
     names, columns = quoted_all(key), quoted_all(table.columns)
     row = f"struct({', '.join(columns)})"
     last = f"max_by(struct(IF(_op = 'D', NULL, {row}) AS row), struct({', '.join(ORDER)}))"
+    profile = profile_keys(changes, key)
+    table = profile.narrow(table)
     return (
-        applied(judge(changes, table, key))
+        applied(judge(changes, table, key, profile))
         .groupBy(names)
         .agg(
             F.expr(f"{last} FILTER (WHERE _time <= {literal(since)}) AS _earlier"),

@@ -27,6 +27,8 @@ from tableferry.sources.exports import find_field
 
 PARTITION, SUBPARTITION = "_partition", "_subpartition"
 
+MAX_FOLDERS_WITHOUT_SHUFFLE = 32
+
 
 @dataclass(frozen=True)
 class _Step:
@@ -50,6 +52,20 @@ def route(rows: DataFrame, layout: Layout) -> DataFrame:
     return _placed(routed, nested, SUBPARTITION).drop("_parent")
 
 
+def folder_levels(layout: Layout) -> list[str]:
+    """The columns by which routed rows are filed."""
+    return [PARTITION, SUBPARTITION] if layout.nested else [PARTITION]
+
+
+def grouped_for_writing(routed: DataFrame, layout: Layout) -> DataFrame:
+    """Regroup the rows if there are too many folders for each task to write a file to all of them.
+
+    Spark splits an oversized group, so a huge partition still has many writers.
+    """
+    many = layout.leaf_count > MAX_FOLDERS_WITHOUT_SHUFFLE
+    return routed.hint("rebalance", *folder_levels(layout)) if many else routed
+
+
 def remainder_sql(key: Sequence[str], modulus: int | str) -> str:
     """The hash partition of a key. It is stable across runs, but not the source database's own."""
     # Spark's hash skips nulls, so (x, null) and (null, x) would always meet without the flags.

@@ -1,6 +1,7 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,46 @@ HOT_KEY_SHARE = 0.01
 MIN_HOT_ROWS = 10_000
 SALTS = 1024
 
+# Keys up to this measured size are sent to a table's scan instead of shuffling the table.
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_HASHED_KEY = 48
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> str | None:
-    """A condition that holds for the rows of all hot keys, or ``None`` if no key is hot.
 
-    This is one pass into a sketch of fixed size. Its estimates only steer how work is divided.
-    """
+@dataclass(frozen=True)
+class KeyProfile:
+    """What one pass tells about the keys of some rows. It only steers how work is divided."""
+
+    key: list[str]
+    row_count: int
+    # A condition that holds for the rows of all hot keys, if there are any.
+    is_hot: str | None
+    # The keys, marked for broadcast, if they were measured to fit.
+    few_keys: DataFrame | None
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Drop the table's rows of other keys, provided that this takes no shuffle."""
+        return table if self.few_keys is None else table.join(self.few_keys, self.key, "left_semi")
+
+
+def profile_keys(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
+    """Measure the keys and find the hot ones, in one pass into a sketch of fixed size."""
     key_hash, most = f"xxhash64({', '.join(quoted_all(key))})", round(1 / HOT_KEY_SHARE)
     frequent = f"approx_top_k({key_hash}, {most}, {5 * most})"
-    total, top = rows.selectExpr("count(*)", frequent).first()
+    total, size, top = rows.selectExpr("count(*)", f"sum({key_bytes_sql(key)})", frequent).first()
     hot = [value for value, count in top if count > max(MIN_HOT_ROWS, HOT_KEY_SHARE * total)]
-    return f"{key_hash} IN ({literals(hot)})" if hot else None
+    is_hot = f"{key_hash} IN ({literals(hot)})" if hot else None
+    return KeyProfile(list(key), total, is_hot, keys_for_broadcast(rows, key, size or 0))
+
+
+def key_bytes_sql(key: Sequence[str]) -> str:
+    """The memory that a row's key would take in a hash table."""
+    widths = (f"nvl(octet_length(string({name})), 0)" for name in quoted_all(key))
+    return f"{BYTES_PER_HASHED_KEY}L + {' + '.join(widths)}"
+
+
+def keys_for_broadcast(rows: DataFrame, key: Sequence[str], key_bytes: int) -> DataFrame | None:
+    """The rows' keys marked for broadcast, or ``None`` if their measured size rules that out."""
+    return F.broadcast(rows.select(quoted_all(key))) if key_bytes <= MAX_BROADCAST_BYTES else None
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -31,9 +61,9 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) ->
     The rows of a hot key are spread over up to ``SALTS`` groups by a hash of the whole row, and
     only that key's partners in ``other`` are repeated. The result is that of the plain join.
     """
-    rows, other = with_common_types(rows, other, on)
+    rows, other = _with_common_types(rows, other, on)
     columns = list(on)
-    if is_hot := hot_keys(rows, on):
+    if is_hot := profile_keys(rows, on).is_hot:
         salts = min(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
         other = other.selectExpr(
@@ -85,7 +115,7 @@ def last_preceding_sql(value: str, key: Sequence[str], order: Sequence[str]) ->
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
-def with_common_types(
+def _with_common_types(
     rows: DataFrame, other: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Widen the key columns as the join would, since equal values must also hash equally."""

@@ -17,17 +17,17 @@ def target_sequences(sequences: DataFrame) -> DataFrame:
     Bounds are clamped to 64 bits, but the start is not: a sequence that has outgrown the target
     is marked as not ``creatable`` rather than made to hand out numbers again.
     """
-    clamped = f"CAST(least(greatest(nvl(%s, %d), {LOWEST}), {HIGHEST}) AS BIGINT)"
     defined = with_folded_names(sequences).selectExpr(
         "source_id",
         "orig_schema",
         "orig_sequence",
         "schema_name",
         "sequence_name",
-        f"{clamped % ('min_value', LOWEST)} AS min_value",
-        f"{clamped % ('max_value', HIGHEST)} AS max_value",
+        _clamped("min_value", LOWEST),
+        _clamped("max_value", HIGHEST),
         "increment_by",
         "cyclical",
+        "cache_size",
         "last_number + increment_by AS start_value",
     )
     usable = "start_value BETWEEN min_value AND max_value AND increment_by <> 0"
@@ -59,3 +59,7 @@ def synced_sequences(planned: DataFrame, current: DataFrame) -> DataFrame:
             "source_value IS NOT NULL AS synced",
         )
     )
+
+
+def _clamped(bound: str, if_null: int) -> str:
+    return f"bigint(least(greatest(nvl({bound}, {if_null}), {LOWEST}), {HIGHEST})) AS {bound}"

@@ -45,5 +45,6 @@ def write_fresh(
 
 def read_folders(parent: Folder, relative: Iterable[str], schema: StructType) -> DataFrame:
     """Read any number of subfolders, even none, as one DataFrame."""
-    paths = [(parent / path).path for path in relative]
-    return parent.spark.read.schema(schema).parquet(*paths)
+    if paths := [(parent / path).path for path in relative]:
+        return parent.spark.read.schema(schema).parquet(*paths)
+    return parent.spark.range(0).select().to(schema.toNullable())

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.functions.sql import quoted_all
 from tableferry.operators import replay
 from tableferry.operators.changes import between, log_schema, require_key
-from tableferry.operators.skew import skew_join
+from tableferry.operators.skew import profile_keys, skew_join
 from tableferry.runtime import union_all
 from tableferry.storage.folders import Folder
 from tableferry.storage.tables import Table
@@ -73,12 +73,17 @@ class StreamedReplica:
     def _revise(self, horizon: datetime, *late: DataFrame) -> None:
         reached = self.horizon
         released = between(self.log.read(reached, horizon), reached, horizon)
-        touched = union_all([released, *late]).select(quoted_all(self.key)).distinct()
+        touching = union_all([released, *late])
         retained = between(self.log.read(last=horizon), FIRST_CHECKPOINT, horizon)
-        histories = skew_join(retained, touched, self.key, "left_semi")
+        if (touched := profile_keys(touching, self.key).few_keys) is not None:
+            histories = retained.join(touched, self.key, "left_semi")
+        else:
+            touched = touching.select(quoted_all(self.key)).distinct()
+            histories = skew_join(retained, touched, self.key, "left_semi")
         present = self._base.read().join(touched, self.key, "left_semi")
-        unaffected = self._final.read().join(touched, self.key, "left_anti")
-        final = self._final.stage(
-            unaffected.unionByName(replay.final_changes(histories, present, self.key))
+        revised = replay.final_changes(
+            histories, present, self.key, profile_keys(histories, self.key)
         )
+        unaffected = self._final.read().join(touched, self.key, "left_anti")
+        final = self._final.stage(unaffected.unionByName(revised))
         self._final.publish(final.schema, {horizon.isoformat(): final.folder.name})

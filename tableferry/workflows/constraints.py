@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.errors import PlanError
+from tableferry.errors import OBJECT_ERRORS, PlanError, summary
 from tableferry.functions.names import fold
 from tableferry.functions.sql import literal
 from tableferry.operators import validation
@@ -16,7 +16,7 @@ from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
 from tableferry.sources.exports import SourceTable
 from tableferry.storage.parquet import write_fresh
-from tableferry.workflows.target import OBJECT_ERRORS, Failure, Target, summary
+from tableferry.workflows.target import Failure, Target
 
 VIOLATIONS_SCHEMA = "schema_name string, table_name string, constraint_name string, row_addr string"
 

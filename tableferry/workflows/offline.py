@@ -11,14 +11,16 @@ from tableferry.catalog import objects
 from tableferry.catalog.scope import in_schemas
 from tableferry.functions.names import fold
 from tableferry.operators.load import MAX_LONG
+from tableferry.operators.routing import PARTITION, SUBPARTITION
 from tableferry.plans.constraints import table_constraints
+from tableferry.plans.layouts import table_layouts
 from tableferry.plans.migration import plan_columns, store_plan
 from tableferry.plans.tables import PlannedTable, planned_table, table_plans
 from tableferry.runtime import run_together
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, find_field
 from tableferry.workflows.auditing import run_audit
-from tableferry.workflows.constraints import Verdict, validate_constraints
+from tableferry.workflows.constraints import validate_constraints
 from tableferry.workflows.copying import COPIED, SKIPPED, CopyResult, copy_tables
 from tableferry.workflows.sequences import create_sequences
 from tableferry.workflows.target import Target, utc_now
@@ -52,54 +54,51 @@ def migrate_offline(
     target: Target,
     only_schemas: Sequence[str] | None = None,
     max_long: int = MAX_LONG,
+    keep_layouts: bool = False,
 ) -> list[TableReport]:
     """Plan, audit and copy the tables, then recreate views and sequences and check constraints.
 
     Whatever fails for one object goes to the failure log, and the run goes on. Running again keeps
     the tables that are done. The staged plan is dropped at the end; tables and logs stay.
+    ``keep_layouts`` files the rows in the source's partitions where the target supports them.
     """
-    dictionary = source.dictionary
+    dictionary, names = source.dictionary, [table.full_name for table in source.tables]
     with target.folder.fresh_child("staging") as staging:
-        plan = store_plan(plan_columns(dictionary, source.edits, only_schemas), staging)
-        plans = table_plans(plan, [table.full_name for table in source.tables])
-        tables = [
-            planned_table(table, plans) for table in source.tables if table.full_name in plans
-        ]
+        columns = plan_columns(dictionary, source.edits, only_schemas)
+        plans, layouts, constraints = run_together(
+            target.spark,
+            lambda: table_plans(store_plan(columns, staging), names),
+            lambda: table_layouts(dictionary, names) if keep_layouts else {},
+            lambda: table_constraints(dictionary, names),
+        )
+        tables = [planned_table(t, plans) for t in source.tables if t.full_name in plans]
         run_audit(tables, target, utc_now())
-        copies = {copy.table.source: copy for copy in copy_tables(tables, target, max_long)}
-
-        loaded = {
-            copy.table.full_name: _as_loaded(copy.table, target)
-            for copy in copies.values()
-            if copy.status == COPIED
-        }
-        rows = {name: table.rows for name, table in loaded.items()}
+        copies = copy_tables(tables, target, max_long, layouts)
+
+        loaded = [_as_loaded(copy.table, target) for copy in copies if copy.status == COPIED]
+        loaded_names = {table.full_name for table in loaded}
+        applicable = [constraint for constraint in constraints if constraint.table in loaded_names]
+        rows = {(fold(table.schema_name), fold(table.name)): table.rows for table in loaded}
         views = in_schemas(objects.views(dictionary), only_schemas)
         sequences = in_schemas(objects.sequences(dictionary), only_schemas)
         verdicts, *_ = run_together(
             target.spark,
-            lambda: _validate(dictionary, list(loaded.values()), target),
+            lambda: validate_constraints(applicable, loaded, target),
             lambda: recreate_views(views, rows, target),
             lambda: create_sequences(sequences, target),
         )
     failed = Counter(verdict.constraint.table for verdict in verdicts if verdict.failed)
-    return [_report(table, copies.get(table), failed[table.full_name]) for table in source.tables]
+    copy_of = {copy.table.source: copy for copy in copies}
+    return [_report(table, copy_of.get(table), failed[table.full_name]) for table in source.tables]
 
 
 def _as_loaded(table: PlannedTable, target: Target) -> SourceTable:
     """The stored rows in place of the exported ones, for the source's constraints to check."""
-    rows = target.table(*table.full_name).read()
+    rows = target.table(*table.full_name).read().drop(PARTITION, SUBPARTITION)
     address = tuple(find_field(rows.schema, name).name for name in table.source.address)
     return replace(table.source, rows=rows, address=address)
 
 
-def _validate(
-    dictionary: Dictionary, tables: Sequence[SourceTable], target: Target
-) -> list[Verdict]:
-    constraints = table_constraints(dictionary, [table.full_name for table in tables])
-    return validate_constraints(constraints, tables, target)
-
-
 def _report(table: SourceTable, copy: CopyResult | None, failed_constraints: int) -> TableReport:
     name = map(fold, table.full_name)
     if copy is None:

@@ -9,7 +9,14 @@ from tableferry.errors import PlanError
 from tableferry.functions.names import fold, folded_name_sql
 from tableferry.functions.sql import literal, quoted_all
 from tableferry.operators import replay
-from tableferry.operators.routing import PARTITION, SUBPARTITION, route
+from tableferry.operators.routing import (
+    PARTITION,
+    SUBPARTITION,
+    folder_levels,
+    grouped_for_writing,
+    route,
+)
+from tableferry.operators.skew import profile_keys
 from tableferry.plans.layouts import Layout, Scheme
 from tableferry.plans.tables import TableName
 from tableferry.runtime import (
@@ -25,10 +32,6 @@ from tableferry.storage.parquet import write_fresh
 from tableferry.storage.tables import Table
 from tableferry.workflows.target import Failure, Target
 
-# Up to this many folders, every task writes a file to each and no row is shuffled. Beyond it the
-# files would get too small, so rows are regrouped first; Spark splits oversized groups.
-MAX_FOLDERS_WITHOUT_SHUFFLE = 32
-
 _MOVEMENTS = ("added", "removed", "moved_in", "moved_out")
 
 
@@ -39,14 +42,11 @@ def write_partitioned(
 
     Rows that fit nothing at either level go to ``rejects`` instead.
     """
-    levels = [PARTITION, SUBPARTITION] if layout.nested else [PARTITION]
-    routed, fits = route(rows, layout), f"{levels[-1]} IS NOT NULL"
-    placed = routed.where(fits)
-    if layout.leaf_count > MAX_FOLDERS_WITHOUT_SHUFFLE:
-        placed = placed.hint("rebalance", *levels)
+    routed, levels = route(rows, layout), folder_levels(layout)
+    fits = f"{levels[-1]} IS NOT NULL"
     staged, rejected = run_together(
         rows.sparkSession,
-        lambda: destination.stage(placed, levels),
+        lambda: destination.stage(grouped_for_writing(routed.where(fits), layout), levels),
         lambda: rejects.replace(routed.where(f"NOT {fits}")),
     )
     destination.adopt(staged)
@@ -116,8 +116,12 @@ class PartitionedCopy:
         removed from the table there, or that moved in from or out to another partition.
         """
         spark, before = changes.sparkSession, self.table.read()
-        origins = before.selectExpr(*quoted_all(self.key), f"{PARTITION} AS _origin")
-        final = self._routed(replay.final_changes(changes, before, self.key), unless="_op = 'D'")
+        profile = profile_keys(changes, self.key)
+        origins = profile.narrow(before).select(
+            *quoted_all(self.key), F.col(PARTITION).alias("_origin")
+        )
+        final = replay.final_changes(changes, origins, self.key, profile)
+        final = self._routed(final, unless="_op = 'D'")
         with scratch_folder(spark, "moves") as scratch:
             moves = write_fresh(final.join(origins, self.key, "left"), scratch).read()
             touched = {row[0]: row[1:] for row in collect_metadata(_movements(moves), "partitions")}

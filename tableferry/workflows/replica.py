@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tableferry.errors import PlanError, ReplayError, StateError
+from tableferry.functions.sql import quoted_all
 from tableferry.operators.changes import between, log_schema, require_key
-from tableferry.operators.replay import APPLIED, ERROR, IDLE, last_per_key
+from tableferry.operators.replay import APPLIED, ERROR, IDLE, judge, last_per_key
+from tableferry.operators.skew import profile_keys
 from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
 from tableferry.storage.folders import Folder
 from tableferry.storage.manifests import Manifest, latest_manifest, publish_manifest
 from tableferry.storage.parquet import read_folders, write_fresh
-from tableferry.workflows.catchup import keys_to_judge_by, with_changes, write_journal
+from tableferry.workflows.catchup import with_changes, write_journal
 from tableferry.workflows.target import Target
 
 # Earlier than any logged change.
@@ -33,6 +35,8 @@ FIRST_CHECKPOINT = datetime(2000, 1, 1)
 # beyond this many folders.
 MAX_PENDING_SHARE = 0.5
 MAX_PENDING_FOLDERS = 32
+# The keys of a smaller table are cheaper to join whole than to narrow to the changed ones first.
+MIN_ROWS_TO_NARROW = 100_000
 
 
 class KeyedRows(NamedTuple):
@@ -146,9 +150,14 @@ class Replica:
         version = self.versions[name]
         base = self._base(name, version)
         window = between(log, self.checkpoint, to_ts).to(log_schema(base.schema))
-        keys = self._merged(keys_to_judge_by(base, version.row_count, window, version.key), version)
+        profile, keys = profile_keys(window, version.key), base.select(quoted_all(version.key))
+        if not profile.row_count:
+            return Progress(version)
+        if version.row_count > MIN_ROWS_TO_NARROW:
+            keys = profile.narrow(keys)
+        judged = judge(window, self._merged(keys, version), version.key, profile)
         try:
-            journal = write_journal(window, keys, version.key, self.state, strict)
+            journal = write_journal(judged, version.key, self.state, strict)
         except ReplayError as error:
             raise ReplayError(f"{error} to {name[1]}") from None
         version = replace(

@@ -135,14 +135,18 @@ class Replication:
 
 
 def migrate_live(
-    tables: Mapping[PlannedTable, DataFrame], horizons: Iterable[datetime], target: Target
+    tables: Mapping[PlannedTable, DataFrame],
+    horizons: Iterable[datetime],
+    target: Target,
+    dictionary: Dictionary | None = None,
 ) -> dict[TableName, DataFrame]:
     """Copy tables, log their row events, catch up to each horizon, cut over and return them.
 
-    ``tables`` maps each table to its events. The plan's types and options apply to copied and
-    replayed rows alike. After a stop, calling this again goes on from the stored checkpoint.
+    ``tables`` maps each table to its events. The plan's flags, types and options apply to copied
+    and replayed rows alike. After a stop, calling this again goes on from the stored checkpoint.
     """
-    replication = Replication(target)
+    tables = {table: events for table, events in tables.items() if table.plan.migrate}
+    replication = Replication(target, dictionary)
     if not replication.finished:
         replication.start_or_resume(
             {table.full_name: KeyedRows(load.scan(table), table.plan.key) for table in tables}

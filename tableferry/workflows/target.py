@@ -5,34 +5,13 @@ from datetime import UTC, datetime
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.errors import (
-    AnalysisException,
-    ArithmeticException,
-    ArrayIndexOutOfBoundsException,
-    DateTimeException,
-    IllegalArgumentException,
-    SparkRuntimeException,
-)
 from pyspark.sql import DataFrame
 
-from tableferry.errors import MigrationError
 from tableferry.functions.sql import literal
 from tableferry.runtime import report_frame
 from tableferry.storage.folders import Folder
 from tableferry.storage.tables import Table
 
-# Errors caused by one object's definition or data. A migration logs them and goes on, whereas
-# trouble with the cluster or the storage ends the run, to be resumed later.
-OBJECT_ERRORS = (
-    MigrationError,
-    AnalysisException,
-    ArithmeticException,
-    ArrayIndexOutOfBoundsException,
-    DateTimeException,
-    IllegalArgumentException,
-    SparkRuntimeException,
-)
-
 
 class Failure(NamedTuple):
     """A step that did not succeed for one object."""
@@ -44,11 +23,6 @@ class Failure(NamedTuple):
     failed_sql: str | None = None
 
 
-def summary(error: Exception) -> str:
-    """The first line of an error's message, without the plan that Spark appends."""
-    return str(error).strip().partition("\n")[0] or type(error).__name__
-
-
 def utc_now() -> datetime:
     """The time for log entries, as a wall-clock time in UTC."""
     return datetime.now(UTC).replace(tzinfo=None)

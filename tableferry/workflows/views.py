@@ -5,22 +5,29 @@ names: ``SELECT * FROM `ledger.v_totals```. No shared metastore is touched.
 """
 
 from collections import ChainMap
-from collections.abc import Mapping, Set
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tableferry.errors import PlanError
-from tableferry.functions.expressions import mentioned_names, to_spark_sql, translated_expression
+from tableferry.errors import OBJECT_ERRORS, summary
+from tableferry.functions.expressions import (
+    mentioned_relations,
+    to_spark_sql,
+    translated_expression,
+)
 from tableferry.functions.names import folded_name
 from tableferry.functions.sql import quoted
 from tableferry.plans.tables import TableName
-from tableferry.runtime import collect_metadata
-from tableferry.workflows.target import OBJECT_ERRORS, Failure, Target, summary
+from tableferry.runtime import collect_metadata, report_frame
+from tableferry.storage.folders import scratch_folder
+from tableferry.storage.parquet import write_fresh
+from tableferry.workflows.target import Target
 
-MAX_VIEWS = 100_000
+_NAME = ["schema_name", "object_name"]
+_NAME_SCHEMA = "schema_name string, object_name string"
 
 # The one-row table that the source's queries select constants from.
-_BUILT_IN = {"dual": "SELECT 'X' AS dummy"}
+_DUAL, _DUAL_QUERY = "dual", "SELECT 'X' AS dummy"
 
 
 def registered_name(name: TableName) -> str:
@@ -33,86 +40,73 @@ def recreate_views(
 ) -> dict[TableName, DataFrame]:
     """Register ``tables`` and one source's catalog ``views``, and return the views created.
 
-    A view waits for the views that it mentions. Definitions that Spark rejects, circular ones among
-    them, go to the failure log.
+    Each wave tries the views that mention something which the wave before made available. So a view
+    is created right after the last one it reads, and definitions that have nothing to do with the
+    migrated tables never leave Spark. Whatever is not created goes to the failure log.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(registered_name(name))
-    definitions, errors = _definitions(views)
-    known = definitions.keys() | tables.keys()
-    pending = {
-        name: _mentions(name, text, known)
-        for name, text in definitions.items()
-        if name not in errors
-    }
-    created = {}
+    spark, created, errors = target.spark, {}, {}
     available = ChainMap(created, tables)
+    with scratch_folder(spark, "views") as scratch:
+        definitions = write_fresh(_definitions(views), scratch).read()
+        fresh, also = list(tables), f"array_contains(mentions.object_name, '{_DUAL}')"
+        while fresh or also:
+            wave, fresh, also = _readers(definitions, fresh, also), [], None
+            for view in wave:
+                if (name := (view.schema_name, view.object_name)) not in available:
+                    try:
+                        created[name] = _query(spark, view, available)
+                        fresh.append(name)
+                    except OBJECT_ERRORS as error:
+                        errors[name] = summary(error)
+        target.log_failure_rows(_failures(definitions, errors | dict.fromkeys(created)))
+    for name, rows in available.items():
+        rows.createOrReplaceTempView(registered_name(name))
+    return created
 
-    def create(name: TableName) -> bool:
-        inputs = {other: available[other] for other in pending[name] if other in available}
-        try:
-            created[name] = _query(target.spark, name, definitions[name], inputs)
-        except OBJECT_ERRORS as error:
-            errors[name] = summary(error)
-            return False
-        created[name].createOrReplaceTempView(registered_name(name))
-        errors.pop(name, None)
-        return True
-
-    while pending:
-        settled = [name for name, mentions in pending.items() if mentions.isdisjoint(pending)]
-        for name in settled:
-            create(name)
-        # What looks like a cycle may be a column named like a view, so try before giving up.
-        settled = settled or [name for name in pending if create(name)] or list(pending)
-        for name in settled:
-            del pending[name]
-    target.log_failures(
-        [Failure("create view", *name, error, definitions[name]) for name, error in errors.items()]
+
+def _definitions(views: DataFrame) -> DataFrame:
+    """The translated definitions, what they mention, and what is wrong with some from the start."""
+    defect = """CASE
+        WHEN count(*) OVER (PARTITION BY schema_name, object_name) > 1
+            THEN 'several views fold to this name'
+        WHEN text IS NULL THEN 'the dictionary holds no definition' END AS defect"""
+    return (
+        views.select(
+            folded_name("schema_name").alias("schema_name"),
+            folded_name("view_name").alias("object_name"),
+            translated_expression("definition").alias("text"),
+        )
+        .selectExpr("*", defect)
+        .withColumn("mentions", mentioned_relations("text", "schema_name"))
     )
-    return created
 
 
-def _definitions(views: DataFrame) -> tuple[dict[TableName, str | None], dict[TableName, str]]:
-    """The translated definitions by folded name, and what is wrong with some from the start."""
-    translated = views.select(
-        folded_name("schema_name"), folded_name("view_name"), translated_expression("definition")
+def _readers(definitions: DataFrame, names: Iterable[TableName], also: str | None) -> list[Row]:
+    """The sound views that mention one of ``names`` or meet the condition ``also``."""
+    sound = definitions.where("defect IS NULL")
+    readers = (
+        sound.selectExpr("struct(schema_name, object_name) AS reader", "inline(mentions)")
+        .join(report_frame(definitions.sparkSession, names, _NAME_SCHEMA), _NAME, "left_semi")
+        .select("reader.*")
+        .union(sound.where(also or "false").select(_NAME))
     )
-    definitions, errors = {}, {}
-    for schema_name, view_name, text in collect_metadata(translated, "views", MAX_VIEWS):
-        name = schema_name, view_name
-        if name in definitions:
-            errors[name] = "several views fold to this name"
-        elif text is None:
-            errors[name] = "the dictionary holds no definition"
-        definitions[name] = text
-    return dict(sorted(definitions.items())), errors
-
-
-def _mentions(view: TableName, text: str, known: Set[TableName]) -> set[TableName]:
-    chains = mentioned_names(text)
-    qualified, local = (tuple(c[:2]) for c in chains), ((view[0], c[0]) for c in chains)
-    return {name for name in (*qualified, *local) if name in known and name != view}
-
-
-def _query(
-    spark: SparkSession, view: TableName, text: str, inputs: Mapping[TableName, DataFrame]
-) -> DataFrame:
+    return sorted(collect_metadata(sound.join(readers, _NAME, "left_semi"), "views"))
+
+
+def _query(spark: SparkSession, view: Row, available: Mapping[TableName, DataFrame]) -> DataFrame:
     """Analyse a definition as a subquery, where nothing but a query is legal.
 
     Each input is declared under its bare name, as the source resolves it within the view's schema.
     Only a namesake from another schema keeps its qualified one.
     """
-    words = {chain[0] for chain in mentioned_names(text)}
-    if "from" in words and "dual" not in words and not inputs:
-        raise PlanError("nothing that it reads has been migrated")
-    aliases = {}
-    for name in sorted(inputs, key=lambda name: (name[0] != view[0], name)):
+    inputs = (name for name in map(tuple, view.mentions) if name in available)
+    aliases, frames, queries = {}, {}, {_DUAL: _DUAL_QUERY}
+    for number, name in enumerate(sorted(inputs, key=lambda name: name[0] != view.schema_name)):
         aliases[name] = ".".join(name) if name[1] in aliases.values() else name[1]
-    frames = {f"input_{number}": inputs[name] for number, name in enumerate(aliases)}
-    queries = _BUILT_IN | {a: f"SELECT * FROM {{{f}}}" for a, f in zip(aliases.values(), frames)}
+        frames[f"input_{number}"] = available[name]
+        queries[aliases[name]] = f"SELECT * FROM {{input_{number}}}"
     declared = ", ".join(f"{_verbatim(quoted(alias))} AS ({sql})" for alias, sql in queries.items())
-    body = _verbatim(to_spark_sql(text, lambda *name: aliases.get(name)))
+    body = _verbatim(to_spark_sql(view.text, lambda *name: aliases.get(name)))
     statement = f"WITH {declared} SELECT * FROM ({body})"
     return spark.sql(statement, **frames) if frames else spark.sql(statement.format())
 
@@ -120,3 +114,21 @@ def _query(
 def _verbatim(sql: str) -> str:
     """Protect text from the formatter through which DataFrames enter a statement."""
     return sql.replace("{", "{{").replace("}", "}}")
+
+
+def _failures(definitions: DataFrame, outcomes: Mapping[TableName, str | None]) -> DataFrame:
+    """Log entries for all views, given the error, or ``None``, of each one that was tried."""
+    rows = ((*name, error, error is None) for name, error in outcomes.items())
+    tried = report_frame(
+        definitions.sparkSession, rows, f"{_NAME_SCHEMA}, error string, done boolean"
+    )
+    return (
+        definitions.join(tried, _NAME, "left")
+        .where("done IS NOT TRUE")
+        .selectExpr(
+            "'create view' AS operation",
+            *_NAME,
+            "coalesce(defect, error, 'nothing that it reads has been migrated') AS error_message",
+            "text AS failed_sql",
+        )
+    )

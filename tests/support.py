@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -62,6 +65,21 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected)
 
 
+@contextmanager
+def started_ahead(
+    request: pytest.FixtureRequest, check: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the ``job_name`` of each selected test of the module, a few at a time.
+
+    A job on small tables mostly waits, so one after the other would leave the machine idle.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = [t.callspec.params["job_name"] for t in tests if "job_name" in t.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

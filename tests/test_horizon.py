@@ -8,7 +8,8 @@ import pytest
 
 from tableferry.jobs import changes, loading, quality
 from tableferry.operators import horizon, profiling
-from tests.builders import at, frame
+from tableferry.plans.tables import ColumnPlan
+from tests.builders import at, frame, planned
 from tests.support import assert_rows, duck
 
 SECOND = timedelta(seconds=1)
@@ -102,7 +103,8 @@ def test_sizes_of_the_sample(spark, data_dir):
 
 
 def test_a_column_without_values_has_no_sizes(spark):
-    profile = profiling.size_profile(frame(spark, "image binary"), ["image"])
+    blank = planned(frame(spark, "id bigint, image binary", (1, None)), ColumnPlan("IMAGE", "BLOB"))
+    profile = profiling.size_profile(blank.only("image"))
     assert_rows(profile, [("image", 0, None, 0, None, None, None)])
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tableferry import cli
 from tableferry.jobs import changes, loading, loading_sql, quality, replication_sql
-from tests.support import EXPORTS, assert_matches_sql, physical_plan
+from tests.support import EXPORTS, assert_matches_sql, physical_plan, started_ahead
 
 JOBS = cli.available_jobs()
 
@@ -35,11 +35,17 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_exports_are_no_error_and_no_plan_pairs_all_rows(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+@pytest.fixture(scope="module")
+def on_empty_exports(request, spark, empty_dir):
+    with started_ahead(request, lambda name: JOBS[name](spark, empty_dir)) as running:
+        yield running
+
+
+@pytest.mark.parametrize("job_name", JOBS)
+def test_empty_exports_are_no_error_and_no_plan_pairs_all_rows(on_empty_exports, job_name):
+    result = on_empty_exports[job_name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert len(result.collect()) == FIXED_REPORTS.get(name, 0)
+    assert len(result.collect()) == FIXED_REPORTS.get(job_name, 0)
 
 
 @pytest.mark.parametrize("name", SINGLE_PASS)

@@ -6,18 +6,28 @@ import pytest
 
 from tableferry.cli import available_jobs
 from tableferry.jobs import loading, loading_sql, planning, planning_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, started_ahead
 
-STATED = [
-    pytest.param(job, sql, id=name)
-    for name, job in available_jobs().items()
+JOBS = available_jobs()
+STATEMENTS = {
+    name: sql
+    for name, job in JOBS.items()
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    with started_ahead(request, compare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("job_name", STATEMENTS)
+def test_job_matches_its_sql(comparisons, job_name):
+    comparisons[job_name].result()
 
 
 def test_target_types(spark, data_dir):

@@ -12,6 +12,7 @@ from tableferry.errors import CopyError, PlanError
 from tableferry.jobs import quality
 from tableferry.operators import load
 from tableferry.operators.reconciliation import differences
+from tableferry.operators.routing import PARTITION
 from tableferry.plans.tables import ColumnPlan
 from tableferry.sources.exports import SourceTable
 from tableferry.workflows import copying
@@ -24,6 +25,7 @@ from tests.builders import (
     edits,
     entry,
     frame,
+    partitioned,
     planned,
     table,
 )
@@ -179,6 +181,7 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
         *constraint("BROKEN_PK", "BROKEN", "P", "ID"),
         *constraint("TO_PARENT", "CHILD", "R", "ID", r_owner="APP", r_constraint_name="PARENT_PK"),
         *constraint("TO_BROKEN", "CHILD", "R", "ID", r_owner="APP", r_constraint_name="BROKEN_PK"),
+        *partitioned("PARENT", "RANGE", ["ID"], FIRST="1"),
         entry("views", "PAIRS", sql_text="SELECT child.label FROM parent JOIN child USING (id)"),
     )
     labels = {
@@ -197,16 +200,17 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
         ("parent", "label", "options", None, '{"strip_zeros": "true"}'),
         ("unwanted", None, "migrate", None, "false"),
     )
+    source = SourceDatabase(catalog, tables, changes)
     for _ in range(2):
-        assert [
-            r[1:] for r in migrate_offline(SourceDatabase(catalog, tables, changes), target)
-        ] == [
+        assert [report[1:] for report in migrate_offline(source, target, keep_layouts=True)] == [
             ("parent", "migrated", 2, 2, 1),
             ("child", "migrated", 1, 1, 1),
             ("broken", "failed", 1, 0, None),
             ("unwanted", "skipped", 1, 0, None),
             ("x", "skipped", 1, 0, None),
         ]
+    filed = target.table("app", "parent").read().select("id", PARTITION)
+    assert_rows(filed, [(0, "FIRST"), (1, None)])
     assert target.table("app", "child").read().dtypes == [("id", "smallint"), ("label", "string")]
     assert_rows(spark.table("`app.pairs`"), [("c",)])
     audited = target.audit_errors.read().select("table_name")

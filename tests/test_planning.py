@@ -210,6 +210,7 @@ def shop_statements(spark):
         entry("col_comments", "ITEMS", column_name="ID", comment_text="Key"),
         entry("col_privs", "ITEMS", privilege="UPDATE", grantor="A", grantee="B", column_name="ID"),
         sequence("SEQ", 1, step=5, high=99),
+        sequence("TURN", 1, high=9) | {"cache_size": 20, "cycle_flag": "Y"},
         entry("views", "ABOVE", sql_text='SELECT * FROM "APP"."BELOW"'),
         entry("views", "BELOW", sql_text='SELECT "ID" FROM "APP"."ITEMS"'),
     )
@@ -222,6 +223,7 @@ def test_target_statements(shop_statements):
     assert [row.statement.replace('"', "") for row in shop_statements] == [
         "CREATE SCHEMA app",
         "CREATE SEQUENCE app.seq INCREMENT BY 5 MINVALUE 1 MAXVALUE 99 START WITH 6 NO CYCLE",
+        "CREATE SEQUENCE app.turn INCREMENT BY 1 MINVALUE 1 MAXVALUE 9 START WITH 2 CACHE 20 CYCLE",
         "CREATE TABLE app.Sales (item integer, sold timestamp(0) without time zone)"
         " PARTITION BY RANGE (sold)",
         "CREATE TABLE app.items (id integer NOT NULL,"
@@ -246,7 +248,7 @@ def test_the_statements_that_duckdb_knows_run_in_their_order(shop_statements):
     database = duckdb.connect()
     for row in shop_statements:
         known = row.kind in ("schema", "sequence", "table", "index", "view")
-        if known and "PARTITION" not in row.statement:
+        if known and "PARTITION" not in row.statement and "CACHE" not in row.statement:
             database.execute(row.statement)
     database.execute("INSERT INTO app.items (id) VALUES (nextval('app.seq'))")
     assert database.sql("FROM app.above").fetchall() == [(6,)]

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tableferry.errors import PlanError
 from tableferry.operators import changes, replay
 from tableferry.operators.lineage import key_lineage
+from tableferry.operators.skew import KeyProfile
 from tests.builders import ITEMS, apply_one_by_one, at, frame, item_log
 from tests.support import assert_rows
 
@@ -41,7 +42,7 @@ def events(spark, *rows):
 @pytest.mark.parametrize("hot", [None, "id >= 0", "id % 3 = 0"])
 @pytest.mark.parametrize("hours_apart", [0, 0.007, 13.1])
 def test_every_history_of_up_to_six_changes(spark, monkeypatch, hours_apart, hot):
-    monkeypatch.setattr(replay, "hot_keys", lambda *_: hot)
+    monkeypatch.setattr(replay, "profile_keys", lambda *_: KeyProfile(KEY, 0, hot, None))
     histories = [ops for size in range(7) for ops in product("IUDx", repeat=size) for _ in range(2)]
     base = {key: "base" for key in range(0, len(histories), 2)}
     log = [

@@ -24,14 +24,15 @@ def keyed(spark, rows=BASE.items()) -> KeyedRows:
 @pytest.mark.parametrize(
     ("setting", "value", "pending"),
     [
-        ("replica.MAX_PENDING_SHARE", 0, 0),
-        ("replica.MAX_PENDING_FOLDERS", 1, 1),
-        ("catchup.MAX_BROADCAST_BYTES", 0, 3),
-        ("catchup.MAX_BROADCAST_BYTES", 500, 3),
+        ("workflows.replica.MAX_PENDING_SHARE", 0, 0),
+        ("workflows.replica.MAX_PENDING_FOLDERS", 1, 1),
+        ("operators.skew.MAX_BROADCAST_BYTES", 0, 3),
+        ("operators.skew.MIN_HOT_ROWS", 0, 3),
+        ("workflows.replica.MIN_ROWS_TO_NARROW", 0, 3),
     ],
 )
 def test_every_state_between_catch_ups(spark, target, monkeypatch, setting, value, pending):
-    monkeypatch.setattr(f"tableferry.workflows.{setting}", value)
+    monkeypatch.setattr(f"tableferry.{setting}", value)
     log = [
         ("I", 1, 30, "new"),
         ("D", 1, 0, None),

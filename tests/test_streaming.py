@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry.jobs import changes, changes_sql, quality, quality_sql, replication, replication_sql
+from tableferry.operators import skew
 from tableferry.operators.changes import LOG_HEAD
 from tableferry.sources.feeds import read_feed
 from tableferry.storage.tables import Table
@@ -39,8 +40,9 @@ def test_a_log_stores_each_change_once(spark, folder):
     assert_rows(log.read(at(25), at(26)), changes.where("day(_time) = 10"))
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_late_and_repeated_batches_end_in_the_same_table(spark, folder, seed):
+@pytest.mark.parametrize(("seed", "broadcast"), [(0, skew.MAX_BROADCAST_BYTES), (1, -1)])
+def test_late_and_repeated_batches_end_alike(spark, folder, monkeypatch, seed, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast)
     log, replica = random_log(seed), StreamedReplica(folder, ["id"])
     replica.load(frame(spark, ITEMS, *BASE.items()))
     thirds = [item_log(spark, *log).where(f"_seq % 3 = {number}") for number in range(3)]

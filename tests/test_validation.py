@@ -103,4 +103,4 @@ def test_views_are_created_after_what_they_read(spark, target):
     assert {name.upper() for _, name in created} == good.keys()
     assert {created["app", name].first().braces for name in ("today", "namesake")} == {"{0}"}
     assert spark.sql("SELECT n FROM `app.a_top`").first().n == 2
-    assert_rows(target.failures.read().select("object_name"), zip({name.lower() for name in bad}))
+    assert_rows(target.failures.read().select("object_name"), zip(map(str.lower, bad)))
