@@ -31,6 +31,7 @@ def catchup_table(
     from_ts: datetime = FIRST_CHECKPOINT,
     to_ts: datetime = WINDOW_END,
     strict: bool = False,
+    inserts_win: bool = False,
 ) -> DataFrame:
     """Merge a window of logged changes into the postings, and return the new version.
 
@@ -42,7 +43,7 @@ def catchup_table(
     errors = target.table(*postings.full_name, area="replay_errors")
     current = stored.read() if stored.exists() else postings.source.rows
     window = changes.between(ledger.posting_log(), from_ts, to_ts)
-    return catch_up_table(current, window, postings.plan.key, stored, errors, strict)
+    return catch_up_table(current, window, postings.plan.key, stored, errors, strict, inserts_win)
 
 
 def catchup_sequences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -133,8 +133,8 @@ def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
             .groupBy("node")
             .agg(F.expr("max(struct(depth, target)) AS best"), F.expr("count(*) AS degree"))
         )
-        reviewed = choices.join(depths, "node").join(offers, "node", "left")
-        state = write_fresh(reviewed, scratch, switches=F.expr("count_if(best.depth + 1 > depth)"))
+        compared = choices.join(depths, "node").join(offers, "node", "left")
+        state = write_fresh(compared, scratch, switches=F.expr("count_if(best.depth + 1 > depth)"))
         if not state.metrics["switches"]:
             return state.read().where("degree > 0").selectExpr(
                 "node", "degree", "try_cast(depth AS INT) AS level"

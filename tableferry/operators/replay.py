@@ -58,17 +58,26 @@ def judge(
     return explained.selectExpr("*", f"{outcome} AS _outcome")
 
 
+def letting_inserts_win(judged: DataFrame) -> DataFrame:
+    """Turn duplicate inserts into updates, for a table that was copied after its log had begun."""
+    duplicate = "_reason <=> 'duplicate insert'"
+    changed = {"_op": "'U'", "_outcome": f"'{APPLIED}'", "_reason": "NULL"}
+    return judged.withColumns({c: F.expr(f"IF({duplicate}, {v}, {c})") for c, v in changed.items()})
+
+
 def applied(judged: DataFrame) -> DataFrame:
     """The judged changes that take effect, as plain log rows."""
     return judged.where(f"_outcome = '{APPLIED}'").drop("_outcome", "_reason")
 
 
-def last_per_key(applied_changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def last_per_key(
+    applied_changes: DataFrame, key: Sequence[str], order: Sequence[str] = ORDER
+) -> DataFrame:
     """Each key's final applied change. A hot key collapses in every task before the shuffle."""
     rest = ", ".join(quoted_all(name for name in applied_changes.columns if name not in key))
     return (
         applied_changes.groupBy(quoted_all(key))
-        .agg(F.expr(f"max_by(struct({rest}), struct({', '.join(ORDER)})) AS _last"))
+        .agg(F.expr(f"max_by(struct({rest}), struct({', '.join(order)})) AS _last"))
         .selectExpr(*quoted_all(key), "_last.*")
     )
 

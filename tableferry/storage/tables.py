@@ -35,6 +35,10 @@ class Table:
         """The current parts, and their folders relative to the table's."""
         return self._current()["parts"]
 
+    def properties(self) -> dict[str, str]:
+        """Facts that were published together with the rows, such as how current they are."""
+        return self._current()["properties"]
+
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unpublished writes, for the table's owner to delete.
 
@@ -76,12 +80,13 @@ class Table:
         self.adopt(staged)
         return staged.read()
 
-    def append(self, rows: DataFrame, part: str | None = None) -> None:
-        """Add rows. Naming the part makes a retry replace its first attempt."""
+    def append(self, rows: DataFrame, part: str | None = None, **properties: str) -> None:
+        """Add rows and set properties. Naming the part makes a retry replace its first attempt."""
         previous = latest_manifest(self.folder)
         staged = self.stage(rows)
         added = {part or staged.folder.name: staged.folder.name}
-        self._publish(previous, rows.schema, previous.content.get("parts", {}) | added)
+        parts = previous.content.get("parts", {}) | added
+        self._publish(previous, rows.schema, parts, **properties)
 
     def put_parts(self, rows: DataFrame, part: Column, drop: Iterable[str] = ()) -> int:
         """Write each row to the part that ``part`` names, and return the number of rows.
@@ -99,8 +104,11 @@ class Table:
         self._publish(previous, rows.schema, parts)
         return staged.row_count
 
-    def _publish(self, previous: Manifest, schema: StructType, parts: Mapping[str, str]) -> None:
-        content = {"schema": schema.jsonValue(), "parts": dict(parts)}
+    def _publish(
+        self, previous: Manifest, schema: StructType, parts: Mapping[str, str], **properties: str
+    ) -> None:
+        properties = previous.content.get("properties", {}) | properties
+        content = {"schema": schema.jsonValue(), "parts": dict(parts), "properties": properties}
         publish_manifest(self.folder, previous, content)
 
     def _current(self) -> dict:

@@ -1,8 +1,9 @@
 """Keeping a table current from a change log that arrives in any order.
 
 A checkpoint assumes that nothing older will turn up. A stream cannot, so it retains the base copy
-and the whole log, and replays the full history of just those keys that a batch touches. A late
-change thus takes effect in its proper place, and a repeated batch gives the same result again.
+and the whole log. Changes that arrive in time are applied on top of the current version. For a late
+one, the history of its key is replayed, so that it takes effect in its proper place. Either way a
+step appends one verdict per key it touches, and repeating the step repeats the verdicts.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,41 +16,47 @@ from tableferry.functions.sql import quoted_all
 from tableferry.operators import replay
 from tableferry.operators.changes import between, log_schema, require_key
 from tableferry.operators.skew import profile_keys, skew_join
-from tableferry.runtime import union_all
 from tableferry.storage.folders import Folder
 from tableferry.storage.tables import Table
 from tableferry.streaming.batches import for_each_batch
 from tableferry.workflows.change_log import ChangeLog
 from tableferry.workflows.replica import FIRST_CHECKPOINT
 
+# Beyond this many steps, the verdicts that have been overruled are dropped.
+MAX_VERDICT_PARTS = 32
+
 
 class StreamedReplica:
-    """One table under ``folder``: its base copy, its log, and each changed key's final change."""
+    """One table under ``folder``: its base copy, its log, and the verdicts on its changed keys.
+
+    A verdict is the change that decides a key, or has no ``_op`` if the base copy stands. Per key,
+    the one with the greatest ``_version`` counts.
+    """
 
     def __init__(self, folder: Folder, key: Sequence[str]) -> None:
         require_key(key)
         self.key = list(key)
         self.log = ChangeLog(Table(folder / "log"))
         self._base = Table(folder / "base")
-        # Its only part is named after the horizon, so that both are published together.
-        self._final = Table(folder / "final_changes")
+        self._verdicts = Table(folder / "verdicts")
         self._progress = folder / "progress"
 
     @property
     def horizon(self) -> datetime:
         """The time up to which the changes received so far have been applied."""
-        return max(map(datetime.fromisoformat, self._final.parts()), default=FIRST_CHECKPOINT)
+        stored = self._verdicts.properties().get("horizon")
+        return datetime.fromisoformat(stored) if stored else FIRST_CHECKPOINT
 
     def load(self, rows: DataFrame) -> None:
         """Store the base copy, unless an earlier run has."""
-        for table in (self.log.table, self._final):
-            table.create(log_schema(rows.schema))
+        self.log.table.create(log_schema(rows.schema))
+        self._verdicts.create(log_schema(rows.schema).add("_version", "integer"))
         if not self._base.exists():
             self._base.replace(rows)
 
     def read(self) -> DataFrame:
         """The latest published version."""
-        return replay.merge(self._base.read(), self._final.read(), self.key)
+        return replay.merge(self._base.read(), self._standing(self._verdicts.read()), self.key)
 
     def follow(
         self, log: DataFrame, horizon: Callable[[], datetime | None], interval: str | None = None
@@ -60,30 +67,43 @@ class StreamedReplica:
         )
 
     def apply(self, batch: DataFrame, horizon: datetime | None) -> None:
-        """Retain a batch and publish a version; rows beyond ``horizon`` wait for a later one."""
+        """Retain a batch and publish its effect; rows beyond ``horizon`` wait for a later one."""
         self.log.append(batch)
-        reached = self.horizon
-        self._revise(max(reached, horizon or reached), between(batch, FIRST_CHECKPOINT, reached))
+        self._correct(batch)
+        self.advance(horizon)
 
     def advance(self, horizon: datetime | None) -> None:
-        """Apply the retained rows that a later horizon releases, although no batch has arrived."""
-        if horizon and horizon > self.horizon:
-            self._revise(horizon)
-
-    def _revise(self, horizon: datetime, *late: DataFrame) -> None:
+        """Apply the retained rows that a later horizon releases."""
         reached = self.horizon
+        if horizon is None or horizon <= reached:
+            return
         released = between(self.log.read(reached, horizon), reached, horizon)
-        touching = union_all([released, *late])
-        retained = between(self.log.read(last=horizon), FIRST_CHECKPOINT, horizon)
-        if (touched := profile_keys(touching, self.key).few_keys) is not None:
-            histories = retained.join(touched, self.key, "left_semi")
+        profile = profile_keys(released, self.key)
+        standing = self._standing(profile.narrow(self._verdicts.read()))
+        current = replay.merge(profile.narrow(self._base.read()), standing, self.key)
+        self._publish(replay.final_changes(released, current, self.key, profile), horizon)
+
+    def _correct(self, batch: DataFrame) -> None:
+        """Decide anew on the keys for which the batch brings a change that is already due."""
+        reached = self.horizon
+        late = between(batch, FIRST_CHECKPOINT, reached)
+        profile = profile_keys(late, self.key)
+        if not profile.row_count:
+            return
+        keys = late.select(quoted_all(self.key)).distinct()
+        due = between(self.log.read(last=reached), FIRST_CHECKPOINT, reached)
+        if profile.few_keys is None:
+            histories = skew_join(due, keys, self.key, "left_semi")
         else:
-            touched = touching.select(quoted_all(self.key)).distinct()
-            histories = skew_join(retained, touched, self.key, "left_semi")
-        present = self._base.read().join(touched, self.key, "left_semi")
-        revised = replay.final_changes(
-            histories, present, self.key, profile_keys(histories, self.key)
-        )
-        unaffected = self._final.read().join(touched, self.key, "left_anti")
-        final = self._final.stage(unaffected.unionByName(revised))
-        self._final.publish(final.schema, {horizon.isoformat(): final.folder.name})
+            histories = profile.narrow(due)
+        final = replay.final_changes(histories, self._base.read(), self.key)
+        self._publish(keys.join(final, self.key, "left"), reached)
+
+    def _standing(self, verdicts: DataFrame) -> DataFrame:
+        return replay.last_per_key(verdicts, self.key, ["_version"]).where("_op IS NOT NULL")
+
+    def _publish(self, verdicts: DataFrame, horizon: datetime) -> None:
+        numbered = verdicts.selectExpr("*", f"{self._verdicts.version()} AS _version")
+        self._verdicts.append(numbered, horizon=horizon.isoformat())
+        if len(self._verdicts.parts()) > MAX_VERDICT_PARTS:
+            self._verdicts.replace(self._standing(self._verdicts.read()))

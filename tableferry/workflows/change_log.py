@@ -1,6 +1,8 @@
 """Append-only tables of changes, which store each change once however often it is delivered."""
 
 import uuid
+from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from tableferry.operators.changes import identity, once_each
 from tableferry.storage.tables import Table
 
+# Every delivery adds a part to each day that it touches; a stream would pile up thousands.
+MAX_PARTS_PER_DAY = 100
+
 
 class ChangeLog:
     """Log rows, row events or findings about them, filed by the day of their ``_time``."""
@@ -31,11 +36,25 @@ class ChangeLog:
                 return 0
             stored = self.read(first, last).where(f"_seq BETWEEN {lowest} AND {highest}")
             new = new.join(stored, identity(changes), "left_anti").to(changes.schema)
-        return self.table.put_parts(new, F.expr(f"concat(date(_time), '_{uuid.uuid4().hex}')"))
+        added = self._file(new)
+        self._merge_crowded_days()
+        return added
 
     def read(self, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
         """The stored changes, leaving out whole days before ``first`` and after ``last``."""
-        start, end = (first or datetime.min).date(), (last or datetime.max).date()
-        return self.table.read(
-            part for part in self.table.parts() if str(start) <= part.partition("_")[0] <= str(end)
-        )
+        start, end = str((first or datetime.min).date()), str((last or datetime.max).date())
+        return self.table.read(part for part in self.table.parts() if start <= _day(part) <= end)
+
+    def _file(self, changes: DataFrame, replacing: Sequence[str] = ()) -> int:
+        part = F.expr(f"concat(date(_time), '_{uuid.uuid4().hex}')")
+        return self.table.put_parts(changes, part, drop=replacing)
+
+    def _merge_crowded_days(self) -> None:
+        parts = self.table.parts()
+        per_day = Counter(map(_day, parts))
+        if crowded := [part for part in parts if per_day[_day(part)] > MAX_PARTS_PER_DAY]:
+            self._file(self.table.read(crowded), replacing=crowded)
+
+
+def _day(part: str) -> str:
+    return part.partition("_")[0]

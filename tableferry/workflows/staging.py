@@ -1,4 +1,4 @@
-"""Storing the whole catalog, for people and later jobs to query."""
+"""Publishing the whole catalog, for people and later jobs to query."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -47,6 +47,12 @@ RELATIONS: dict[str, Callable[[Dictionary], DataFrame]] = {
 }
 
 
+def register_catalog(dictionary: Dictionary) -> None:
+    """Make all ``RELATIONS`` temporary views, to query in SQL without storing anything."""
+    for name, relation in RELATIONS.items():
+        relation(dictionary).createOrReplaceTempView(name)
+
+
 def staged_relation(target: Target, name: str) -> Table:
     """Where ``stage_catalog`` stores one of the ``RELATIONS``."""
     return Table(target.folder / "catalog" / name)

@@ -7,7 +7,7 @@ from tableferry.catalog.scope import SYSTEM_OWNERS
 from tableferry.errors import ExportError
 from tableferry.jobs import catalog
 from tableferry.sources.dictionary import Dictionary
-from tableferry.workflows.staging import RELATIONS, staged_relation
+from tableferry.workflows.staging import RELATIONS, register_catalog, staged_relation
 from tests.builders import column, constraint, dictionary, entry, partitioned, table
 from tests.support import assert_rows
 
@@ -121,6 +121,12 @@ def test_a_missing_export_column_is_an_error(spark, small_dir, tmp_path):
         objects.schemas(Dictionary.from_folder(spark, str(tmp_path)))
 
 
+def test_the_catalog_can_be_queried_in_sql(spark):
+    register_catalog(dictionary(spark, table("T")))
+    joined = "SELECT table_name, task_type FROM catalog_tables NATURAL JOIN cost_estimate"
+    assert_rows(spark.sql(joined), [("T", "tables")])
+
+
 def test_staging_again_replaces_the_catalog(spark, small_dir, target):
     catalog.catalog_stage(spark, small_dir, target.folder.path)
     sizes = catalog.catalog_stage(spark, small_dir, target.folder.path, only_schemas=["RECORDS"])

@@ -72,6 +72,8 @@ def test_a_single_table_gets_a_new_version_per_window(spark, target):
     assert_rows(first, [(1, "a")])
     assert_rows(table.read(), [(1, "a"), (2, "b")])
     assert_rows(errors.read().select("label"), [("x",), ("y",)])
+    replaced = catch_up_table(first, windows[0], ["id"], table, errors, True, inserts_win=True)
+    assert_rows(replaced, [(1, "x"), (2, "b")])
 
 
 def test_a_strict_failure_in_one_table_publishes_no_table(spark, target):

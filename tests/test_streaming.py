@@ -30,12 +30,14 @@ def state_at(log: list[tuple], hours: float):
     return apply_one_by_one(BASE, [change for change in log if change[1] <= hours])[0].items()
 
 
-def test_a_log_stores_each_change_once(spark, folder):
+def test_a_log_stores_each_change_once(spark, folder, monkeypatch):
+    monkeypatch.setattr("tableferry.workflows.change_log.MAX_PARTS_PER_DAY", 1)
     log, changes = ChangeLog(Table(folder)), item_log(spark, *random_log(0))
     deliveries = [
         changes.where(condition) for condition in ("_seq < 50", "false", "_seq > 29", "true")
     ]
     assert [log.append(rows.union(rows)) for rows in deliveries] == [50, 0, 40, 0]
+    assert len(log.table.parts()) == 3
     assert_rows(log.read(), changes)
     assert_rows(log.read(at(25), at(26)), changes.where("day(_time) = 10"))
 
@@ -43,6 +45,7 @@ def test_a_log_stores_each_change_once(spark, folder):
 @pytest.mark.parametrize(("seed", "broadcast"), [(0, skew.MAX_BROADCAST_BYTES), (1, -1)])
 def test_late_and_repeated_batches_end_alike(spark, folder, monkeypatch, seed, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr("tableferry.streaming.replica.MAX_VERDICT_PARTS", 2)
     log, replica = random_log(seed), StreamedReplica(folder, ["id"])
     replica.load(frame(spark, ITEMS, *BASE.items()))
     thirds = [item_log(spark, *log).where(f"_seq % 3 = {number}") for number in range(3)]
@@ -56,6 +59,14 @@ def test_late_and_repeated_batches_end_alike(spark, folder, monkeypatch, seed, b
     assert_rows(replica.read(), state_at(log, 60))
 
 
+def test_a_late_change_can_undo_what_was_applied(spark, folder):
+    replica = StreamedReplica(folder, ["id"])
+    replica.load(frame(spark, ITEMS, (1, "base")))
+    replica.apply(item_log(spark, ("U", 5, 1, "new"), ("I", 5, 2, "second")), at(9))
+    replica.apply(item_log(spark, ("D", 1, 1, None), ("I", 1, 2, "first"), first_number=2), at(9))
+    assert_rows(replica.read(), [(2, "first")])
+
+
 def test_a_stream_resumes_after_failing_between_retaining_and_publishing(
     spark, folder, monkeypatch
 ):
