@@ -1,62 +1,58 @@
-"""Stored code: functions, procedures, packages and triggers."""
+"""Stored code: functions, procedures, packages and triggers.
+
+One unit may hold much of all code, so its lines are reduced or salted before they are joined.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.scope import SCHEMA, TABLE, is_user, user_rows
+from tableferry.operators.skew import skew_join
 from tableferry.sources.dictionary import Dictionary
 
 LINES_PER_BLOCK = 1024
 
-_UNIT = ["source_id", "owner_name", "object_name"]
+_FUNCTION = [*SCHEMA, "function_name", "is_procedure"]
+_PACKAGE = [*SCHEMA, "package_name"]
+_LINE = ["line_no", "line_text"]
 
 
 def function_lines(dictionary: Dictionary) -> DataFrame:
     """The lines of compiled standalone functions and procedures, each once."""
-    lines = user_rows(dictionary, "source", "object_type IN ('FUNCTION', 'PROCEDURE')")
-    return (
-        lines.join(dictionary.view("procedures"), [*_UNIT, "object_type"], "left_semi")
-        .selectExpr(
-            "source_id",
-            "owner_name AS schema_name",
-            "object_name AS function_name",
-            "object_type = 'PROCEDURE' AS is_procedure",
-            "line_no",
-            "line_text",
-        )
-        .distinct()
-    )
+    lines, compiled = _stored_functions(dictionary)
+    return skew_join(lines, compiled, _FUNCTION, "left_semi")
 
 
 def functions(dictionary: Dictionary) -> DataFrame:
     """The whole text of each standalone function and procedure."""
-    return _assembled(function_lines(dictionary), [*SCHEMA, "function_name", "is_procedure"])
+    lines, compiled = _stored_functions(dictionary)
+    return _assembled(lines, _FUNCTION).join(compiled, _FUNCTION, "left_semi")
+
+
+def function_sizes(dictionary: Dictionary) -> DataFrame:
+    """The ``size_bytes`` of each of ``functions``, found without assembling its text."""
+    lines, compiled = _stored_functions(dictionary)
+    return _measured(lines, _FUNCTION).join(compiled, _FUNCTION, "left_semi")
 
 
 def package_lines(dictionary: Dictionary) -> DataFrame:
     """The specification and body lines of compiled packages, each once."""
-    lines = user_rows(dictionary, "source", "object_type IN ('PACKAGE', 'PACKAGE BODY')")
-    compiled = dictionary.view("procedures").where(
-        "object_type = 'PACKAGE' AND procedure_name IS NULL"
-    )
-    return (
-        lines.join(compiled, _UNIT, "left_semi")
-        .selectExpr(
-            "source_id",
-            "owner_name AS schema_name",
-            "object_name AS package_name",
-            "object_type AS src_type",
-            "line_no",
-            "line_text",
-        )
-        .distinct()
-    )
+    lines, compiled = _stored_packages(dictionary)
+    return skew_join(lines, compiled, _PACKAGE, "left_semi")
 
 
 def packages(dictionary: Dictionary) -> DataFrame:
     """The whole text of each package specification and body."""
-    lines = package_lines(dictionary).withColumn("is_body", F.expr("src_type = 'PACKAGE BODY'"))
-    return _assembled(lines, [*SCHEMA, "package_name", "is_body"])
+    lines, compiled = _stored_packages(dictionary)
+    texts = _assembled(lines, [*_PACKAGE, "src_type"]).join(compiled, _PACKAGE, "left_semi")
+    return texts.selectExpr(*_PACKAGE, "src_type = 'PACKAGE BODY' AS is_body", "source_text")
+
+
+def package_body_sizes(dictionary: Dictionary) -> DataFrame:
+    """The ``size_bytes`` of each package body, found without assembling its text."""
+    lines, compiled = _stored_packages(dictionary)
+    bodies = lines.where("src_type = 'PACKAGE BODY'")
+    return _measured(bodies, _PACKAGE).join(compiled, _PACKAGE, "left_semi")
 
 
 def trigger_rows(dictionary: Dictionary) -> DataFrame:
@@ -95,6 +91,36 @@ def triggers(dictionary: Dictionary) -> DataFrame:
     )
 
 
+def _stored_functions(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines of all functions and procedures, and which of these are compiled."""
+    unit = (
+        "source_id",
+        "owner_name AS schema_name",
+        "object_name AS function_name",
+        "object_type = 'PROCEDURE' AS is_procedure",
+    )
+    lines, compiled = (
+        user_rows(dictionary, view, "object_type IN ('FUNCTION', 'PROCEDURE')")
+        for view in ("source", "procedures")
+    )
+    return lines.selectExpr(*unit, *_LINE).distinct(), compiled.selectExpr(*unit)
+
+
+def _stored_packages(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
+    """The same for packages; an entry for one of its members does not make a package compiled."""
+    unit = ("source_id", "owner_name AS schema_name", "object_name AS package_name")
+    lines = user_rows(dictionary, "source", "object_type IN ('PACKAGE', 'PACKAGE BODY')")
+    compiled = user_rows(dictionary, "procedures", "object_type = 'PACKAGE'")
+    return (
+        lines.selectExpr(*unit, "object_type AS src_type", *_LINE).distinct(),
+        compiled.where("procedure_name IS NULL").selectExpr(*unit),
+    )
+
+
+def _measured(lines: DataFrame, unit: list[str]) -> DataFrame:
+    return lines.groupBy(*unit).agg(F.expr("sum(octet_length(line_text)) AS size_bytes"))
+
+
 def _assembled(lines: DataFrame, unit: list[str]) -> DataFrame:
     """Join each unit's lines in order.
 

@@ -11,6 +11,7 @@ from tableferry.catalog.scope import (
     user_rows,
     without_materialized,
 )
+from tableferry.operators.skew import skew_join
 from tableferry.sources.dictionary import Dictionary
 
 
@@ -18,13 +19,13 @@ def table_privs(dictionary: Dictionary) -> DataFrame:
     """Grants on whole tables. Here a table whose ``dropped`` flag is unknown still counts."""
     tables = permanent_tables(dictionary, not_dropped="nvl(dropped, 'NO') = 'NO'")
     granted = _grants(dictionary, "tab_privs")
-    return granted.join(without_materialized(tables, dictionary), TABLE, "left_semi")
+    return skew_join(granted, without_materialized(tables, dictionary), TABLE, "left_semi")
 
 
 def column_privs(dictionary: Dictionary) -> DataFrame:
     """Grants on single columns."""
     granted = _grants(dictionary, "col_privs", "column_name")
-    return granted.join(objects.tables(dictionary), TABLE, "left_semi")
+    return skew_join(granted, objects.tables(dictionary), TABLE, "left_semi")
 
 
 def _grants(dictionary: Dictionary, view: str, *details: str) -> DataFrame:

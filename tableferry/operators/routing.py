@@ -45,10 +45,11 @@ class _Step:
 def route(rows: DataFrame, layout: Layout) -> DataFrame:
     """Add ``PARTITION`` and ``SUBPARTITION``; each is null where the row fits none."""
     routed = _placed(rows.selectExpr("*", "0 AS _parent"), [layout.top], PARTITION)
-    if not layout.nested.keys() & layout.top.partitions.keys():
+    if not layout.nested or not layout.top.partitions:
         return routed.selectExpr("* EXCEPT (_parent)", f"string(NULL) AS {SUBPARTITION}")
     undivided = replace(next(iter(layout.nested.values())), partitions={})
-    nested = [layout.nested.get(parent, undivided) for parent in layout.top.partitions]
+    schemes = {**layout.nested, None: undivided}
+    nested = [schemes.get(parent, undivided) for parent in layout.top.partitions]
     return _placed(routed, nested, SUBPARTITION).drop("_parent")
 
 

@@ -58,14 +58,16 @@ def keys_for_broadcast(rows: DataFrame, key: Sequence[str], key_bytes: int) -> D
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Equi-join ``rows`` to ``other`` (inner, left, left_semi or left_anti), splitting hot keys.
 
-    The rows of a hot key are spread over up to ``SALTS`` groups by a hash of the whole row, and
-    only that key's partners in ``other`` are repeated. The result is that of the plain join.
+    The rows of a hot key are spread over up to ``SALTS`` groups, and only that key's partners in
+    ``other`` are repeated. The result is that of the plain join.
     """
     rows, other = _with_common_types(rows, other, on)
     columns = list(on)
     if is_hot := profile_keys(rows, on).is_hot:
         salts = min(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
+        # The task's number spreads identical rows too, and unlike a random salt survives a retry.
+        salt = f"pmod(hash(*, spark_partition_id()), {salts})"
+        rows = rows.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
         other = other.selectExpr(
             "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
         )

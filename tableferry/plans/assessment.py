@@ -23,20 +23,15 @@ HOURLY_RATES = {
 
 
 def cost_estimate(dictionary: Dictionary) -> DataFrame:
-    """Hours per schema and kind of task, rounded up once after summing.
-
-    Code is measured line by line, so no unit's text is ever assembled.
-    """
-    bodies = code.package_lines(dictionary).where("src_type = 'PACKAGE BODY'")
-    stored = _table_segments(dictionary, "TABLE").join(
-        objects.tables(dictionary), TABLE, "left_semi"
-    )
+    """Hours per schema and kind of task, rounded up once after summing."""
+    tables = objects.tables(dictionary)
+    stored = _table_segments(dictionary, "TABLE").join(tables, TABLE, "left_semi")
     measures = {
-        "tables": (objects.tables(dictionary), "1"),
+        "tables": (tables, "1"),
         "data_migration": (stored, "size_bytes"),
-        "functions": (code.function_lines(dictionary), "octet_length(line_text)"),
+        "functions": (code.function_sizes(dictionary), "size_bytes"),
         "triggers": (code.triggers(dictionary), "octet_length(trigger_body)"),
-        "packages": (bodies, "octet_length(line_text)"),
+        "packages": (code.package_body_sizes(dictionary), "size_bytes"),
         "views": (objects.views(dictionary), "octet_length(definition)"),
     }
     amounts = union_all(

@@ -126,6 +126,11 @@ def test_subpartitions_differ_per_parent(spark, method, parents):
     assert routed.where(f"{SUBPARTITION} IS NULL").count() == routed.toArrow()[3].null_count
 
 
+def test_a_nameless_partition_adopts_no_orphaned_subpartitions(spark):
+    top, orphans = Scheme("LIST", ("ID",), {None: "0"}), Scheme("LIST", ("ID",), {"S": "0"})
+    assert_rows(route(spark.range(1), Layout(top, {None: orphans})), [(0, None, None)])
+
+
 def test_unsupported_schemes_are_refused(spark):
     for scheme in (Scheme("RANGE", ("ID", "ID"), {}), Scheme("HASH", ("ABSENT",), {"A": None})):
         with pytest.raises(PlanError):

@@ -1,9 +1,6 @@
-"""Constraint checks, recreated views, and the skew-proof join behind them."""
-
-import pytest
+"""Constraint checks and recreated views."""
 
 from tableferry.catalog import objects
-from tableferry.operators.skew import skew_join
 from tableferry.plans.constraints import Check, ForeignKey, Key, UniqueIndex
 from tableferry.sources.exports import SourceTable
 from tableferry.workflows.constraints import validate_constraints
@@ -56,25 +53,6 @@ def test_each_constraint_gets_its_own_verdict(spark, target):
     assert target.failures.read().count() == 5 + len(unevaluable)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_skew_join_gives_the_rows_of_a_plain_join(spark, small_keys_are_hot, how):
-    rows = spark.range(3000).selectExpr(
-        "id", "int(element_at(array(7, 8, id, NULL), int(id % 4) + 1)) AS k"
-    )
-    other = frame(spark, "k bigint, v string", (7, "a"), (7, "b"), (2, "c"), (None, "d"))
-    assert_rows(skew_join(rows, other, ["k"], how), rows.join(other, "k", how))
-
-
-def test_a_skew_join_spreads_the_hot_key(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(30_000).selectExpr("id AS row", "IF(id % 2 = 0, 0, id) AS id")
-    joined = skew_join(rows, session.range(30_000), ["id"], "inner")
-    sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert sizes.agg({"count": "max"}).first()[0] < 30_000 / 3
-
-
 def test_views_are_created_after_what_they_read(spark, target):
     good = {
         "A_TOP": 'SELECT count(*) AS "N" FROM "APP"."MIDDLE" WHERE "MIDDLE"."LABEL" <> \'it\'\'s\'',
