@@ -15,7 +15,7 @@ class MigrationError(Exception):
 
 
 class ExportError(MigrationError):
-    """An export lacks a declared column."""
+    """An export lacks a declared column or cannot be read."""
 
 
 class PlanError(MigrationError):

@@ -7,7 +7,7 @@ from decimal import Decimal
 # The dollar sign is escaped because Spark expands ${...} before it parses a statement.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024", "\0": "\\u0000"})
 
-type Scalar = str | int | Decimal | datetime | None
+Scalar = str | int | Decimal | datetime | None
 
 
 def quoted(name: str) -> str:

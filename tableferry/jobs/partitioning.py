@@ -88,7 +88,7 @@ def migrate_partitioned(
     ledger = Ledger(spark, data_dir)
     sources = ledger.sources()
     layouts = table_layouts(ledger.home_dictionary(), [source.full_name for source in sources])
-    return load_in_layouts(sources, layouts, open_target(spark, work_dir))
+    return load_in_layouts(sources, layouts, open_target(spark, work_dir)).drop("schema_name")
 
 
 def catchup_partitioned(

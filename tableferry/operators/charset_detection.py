@@ -178,7 +178,7 @@ def _repair_sql(alphabet: str) -> str:
 
 
 def _is(pattern: str) -> str:
-    return f"piece RLIKE {literal(rf'\A(?:{pattern})\z')}"
+    return "piece RLIKE " + literal(rf"\A(?:{pattern})\z")
 
 
 def _doubles(numbers: Iterable[float]) -> str:

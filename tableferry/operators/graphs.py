@@ -110,7 +110,7 @@ def _components_in_tasks(edges: DataFrame) -> DataFrame:
 
 
 def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
-    """Policy iteration (Howard, 1960), whose passes do not grow with the length of a chain.
+    """Policy iteration (Howard, 1960), which unlike peeling needs no pass per link of a chain.
 
     Each node follows one of its edges. ``chain_ends`` measures the resulting paths, then every node
     that sees a deeper target switches to it. Once none does, the paths are the longest ones.
@@ -136,9 +136,8 @@ def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
         compared = choices.join(depths, "node").join(offers, "node", "left")
         state = write_fresh(compared, scratch, switches=F.expr("count_if(best.depth + 1 > depth)"))
         if not state.metrics["switches"]:
-            return state.read().where("degree > 0").selectExpr(
-                "node", "degree", "try_cast(depth AS INT) AS level"
-            )
+            with_edges = state.read().where("degree > 0")
+            return with_edges.selectExpr("node", "degree", "try_cast(depth AS INT) AS level")
         choices = state.read().selectExpr(
             "node", "IF(best.depth + 1 > depth, best.target, next) AS next"
         )

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,8 +66,10 @@ def backlog(arrivals: DataFrame, polls: DataFrame) -> DataFrame:
     ``arrivals`` has the ``_time`` and ``_arrived`` of each distinct change.
     """
     schema = ", ".join(["polled_at timestamp_ntz", *(f"{name} bigint" for name in _BACKLOG_STATES)])
+    schedule = poll_schedule(polls)
     scans = [
-        _state_counts(arrivals, some) for some in batched(poll_schedule(polls), POLLS_PER_SCAN)
+        _state_counts(arrivals, schedule[start : start + POLLS_PER_SCAN])
+        for start in range(0, len(schedule), POLLS_PER_SCAN)
     ]
     counts = union_all(scans or [report_frame(polls.sparkSession, [], schema)])
     return (

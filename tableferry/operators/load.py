@@ -115,9 +115,8 @@ def overlong_strings(table: PlannedTable) -> DataFrame:
         if column.charset and column.plan.max_length is not None
     ]
     lengths = F.inline(F.array(*measured).cast(f"array<{_MEASURED}>"))
-    return table.source.rows.select(row_address(table.source.address), lengths).where(
-        "char_count > max_length"
-    )
+    per_value = table.source.rows.select(row_address(table.source.address), lengths)
+    return per_value.where("char_count > max_length")
 
 
 def converted(column: BoundColumn) -> tuple[Column, Column | None]:

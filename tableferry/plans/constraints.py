@@ -62,7 +62,7 @@ class UniqueIndex:
     kind = "X"
 
 
-type Constraint = Key | ForeignKey | Check | UniqueIndex
+Constraint = Key | ForeignKey | Check | UniqueIndex
 
 
 def table_constraints(dictionary: Dictionary, tables: Iterable[TableName]) -> list[Constraint]:

@@ -26,7 +26,7 @@ from tableferry.functions.types import (
 from tableferry.runtime import collect_metadata
 from tableferry.sources.exports import SourceTable
 
-type TableName = tuple[str, str]
+TableName = tuple[str, str]
 
 _LIMITED_STRING = re.compile(r"(?i)(?:varchar|char|character|character varying) *\((\d{1,9})\)")
 

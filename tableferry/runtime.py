@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import call
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,9 @@ from tableferry.errors import PlanError
 MAX_METADATA_ROWS = 2_000_000
 CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch the metadata that a query plan is built from, or fail if it is implausibly large.
@@ -40,9 +44,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def run_concurrently[T, R](
-    spark: SparkSession, work: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
+def run_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Map ``work`` over ``items`` in threads, so that small tables do not leave a cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped per item: each wrapper holds its own copy of the job group and scheduler pool.

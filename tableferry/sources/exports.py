@@ -1,7 +1,11 @@
 """Parquet exports of source tables."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -31,6 +35,17 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows
 
 
+@contextmanager
+def unreadable_files_as_export_errors() -> Iterator[None]:
+    """Tell a damaged file, which concerns one table, from other failures of a Spark job."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if found := re.search(r"\[FAILED_READ_FILE.*", str(error)):
+            raise ExportError(found[0]) from error
+        raise
+
+
 def _stored_columns(spark: SparkSession, uri: str) -> set[str]:
     """Asks Parquet directly, since Spark would start a job to read this one footer."""
     jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()

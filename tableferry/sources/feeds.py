@@ -12,7 +12,7 @@ def read_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream over a feed, which may be one file or a folder that keeps receiving files."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(read_export(spark, path, schema).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; as a pattern it may also match a file.

@@ -44,7 +44,7 @@ class TableReport(NamedTuple):
     schema_name: str
     table_name: str
     status: str
-    source_rows: int
+    source_rows: int | None
     target_rows: int
     failed_constraints: int | None = None
 

@@ -77,6 +77,7 @@ def load_in_layouts(
             stored = target.table(*name).replace(table.rows)
             outcome, partition = "'unpartitioned'", "''"
         return stored.selectExpr(
+            f"{literal(name[0])} AS schema_name",
             f"{literal(name[1])} AS table_name",
             f"{outcome} AS outcome",
             f"{partition} AS source_name",
@@ -86,9 +87,9 @@ def load_in_layouts(
     target.log_failures(notes)
     folded = F.expr(f"{folded_name_sql('source_name')} AS partition_name")
     return (
-        placements.groupBy("table_name", "outcome", "source_name")
+        placements.groupBy(placements.columns)
         .count()
-        .groupBy("table_name", "outcome", folded)
+        .groupBy("schema_name", "table_name", "outcome", folded)
         .agg(F.expr("sum(count) AS row_count"))
     )
 
@@ -127,10 +128,12 @@ class PartitionedCopy:
             touched = {row[0]: row[1:] for row in collect_metadata(_movements(moves), "partitions")}
             merged = replay.merge(self.table.read(touched), moves, self.key)
             self.table.put_parts(merged, F.col(PARTITION), drop=touched)
+        return self._report(before, touched)
+
+    def _report(self, before: DataFrame, movements: Mapping[str, tuple]) -> DataFrame:
         schema = ", ".join([f"{PARTITION} string", *(f"{name} bigint" for name in _MOVEMENTS)])
-        report = report_frame(
-            spark, [(n, *touched.get(n, (0, 0, 0, 0))) for n in self.names], schema
-        )
+        rows = [(name, *movements.get(name, [0] * len(_MOVEMENTS))) for name in self.names]
+        report = report_frame(before.sparkSession, rows, schema)
         for label, state in (("rows_before", before), ("rows_after", self.table.read())):
             sizes = state.groupBy(PARTITION).agg(F.expr(f"count(*) AS {label}"))
             report = report.join(sizes, PARTITION, "left")

@@ -140,6 +140,7 @@ def test_every_row_is_either_loaded_or_quarantined(spark, target):
         [(*rows[1], 'over 2 bytes in "FORM" '), (*rows[3], 'invalid byte in "SEAL" ')],
     )
     assert_rows(load.oversized_values(source, max_long=3), [(1, "form", 5)])
+    assert load.oversized_values(source.only("seal"), max_long=0).isEmpty()
 
 
 def test_a_second_run_keeps_finished_tables_and_completes_the_rest(spark, target):
@@ -163,6 +164,13 @@ def test_a_second_run_keeps_finished_tables_and_completes_the_rest(spark, target
     )
 
 
+def test_a_damaged_export_fails_only_its_own_table(spark, target, tmp_path):
+    (tmp_path / "damaged.parquet").write_text("made up, and not Parquet")
+    damaged = planned(spark.read.schema(ITEMS).parquet(f"{tmp_path}/damaged.parquet"), LABEL)
+    failed, copied = copying.copy_tables([damaged, items(spark, "x", name="A")], target)
+    assert copied.status == "copied" and "damaged.parquet" in failed.failure.error_message
+
+
 def test_tables_whose_names_fold_together_both_fail(spark, target):
     results = copying.copy_tables([items(spark, "x", name="A"), items(spark, name="a")], target)
     assert [result.status for result in results] == ["failed", "failed"]

@@ -175,7 +175,7 @@ def test_a_table_with_an_unsupported_layout_is_loaded_whole(spark, target):
     tables = [SourceTable("APP", name, rows, ("id",)) for name in ("ONE", "TWO")]
     layouts = table_layouts(catalog, [table.full_name for table in tables])
     assert_rows(
-        load_in_layouts(tables, layouts, target),
+        load_in_layouts(tables, layouts, target).drop("schema_name"),
         [
             ("one", "partitioned", "Odd", 2),
             ("one", "partitioned", "even", 2),
