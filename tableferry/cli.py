@@ -30,6 +30,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     bool: {"action": "store_true"},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str] | None: {"nargs": "+"},

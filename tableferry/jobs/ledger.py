@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.horizon import POLLS_SCHEMA
-from tableferry.plans.migration import EDITS_SCHEMA, plan_columns
-from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan, planned_table, table_plans
+from tableferry.plans.migration import EDITS_SCHEMA
+from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, export_path, read_export
 from tableferry.storage.folders import Folder, scratch_folder
+from tableferry.workflows.source import SourceDatabase, read_edits
 from tableferry.workflows.target import Target
 
 _ACCOUNT = """account_id bigint, account_code string, holder string, branch string, grade string,
@@ -113,13 +114,6 @@ class Ledger:
     def sources(self) -> list[SourceTable]:
         return [table.source for table in self.tables()]
 
-    def planned_tables(self, edits: DataFrame | None = None) -> list[PlannedTable]:
-        """The tables that the dictionary lists, planned from it rather than by hand."""
-        sources = self.sources()
-        columns = plan_columns(self.home_dictionary(), edits)
-        plans = table_plans(columns, [source.full_name for source in sources])
-        return [planned_table(source, plans) for source in sources if source.full_name in plans]
-
     def posting_log(self) -> DataFrame:
         return as_posting_changes(self.export("posting_log"))
 
@@ -154,6 +148,14 @@ def as_account_events(feed: DataFrame) -> DataFrame:
     )
 
 
+def open_source(spark: SparkSession, data_dir: str, source_id: int | None) -> SourceDatabase:
+    """The database ``source_id`` with whichever of its tables were exported, or else the ledger."""
+    if source_id is not None:
+        return SourceDatabase.from_folder(spark, data_dir, source_id)
+    ledger = Ledger(spark, data_dir)
+    return SourceDatabase(ledger.home_dictionary(), ledger.sources(), read_edits(spark, data_dir))
+
+
 def open_target(spark: SparkSession, work_dir: str | None) -> Target:
     """The target in ``work_dir``, or in a new folder under ``spark.checkpoint.dir``."""
     return Target(Folder(spark, work_dir) if work_dir else scratch_folder(spark, "target"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.catalog import objects
 from tableferry.catalog.scope import in_schemas
-from tableferry.jobs.ledger import Ledger, open_target
+from tableferry.jobs.ledger import Ledger, open_source, open_target
 from tableferry.operators import load, profiling, reconciliation
 from tableferry.runtime import report_frame
 from tableferry.workflows import copying, offline, sequences, views
@@ -107,13 +107,10 @@ def migrate_database(
     only_schemas: Sequence[str] | None = None,
     max_long: int = load.MAX_LONG,
     keep_layouts: bool = False,
+    source_id: int | None = None,
 ) -> DataFrame:
-    """Migrate the ledger's database in one run, from plan to validation, and report per table."""
-    ledger = Ledger(spark, data_dir)
-    source = offline.SourceDatabase(
-        ledger.home_dictionary(), ledger.sources(), ledger.export("plan_edits")
-    )
-    target = open_target(spark, work_dir)
+    """Migrate a database in one run, from plan to validation, and report on each table."""
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
     reports = offline.migrate_offline(source, target, only_schemas, max_long, keep_layouts)
     schema = """schema_name string, table_name string, status string, source_rows bigint,
         target_rows bigint, failed_constraints bigint"""

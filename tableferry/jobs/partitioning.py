@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.jobs.ledger import POSTINGS, Ledger, open_target
+from tableferry.jobs.ledger import POSTINGS, Ledger, open_source, open_target
 from tableferry.operators.changes import between
 from tableferry.operators.routing import PARTITION, SUBPARTITION, remainder_sql, route
 from tableferry.plans.layouts import Layout, Scheme, table_layouts
@@ -82,13 +82,12 @@ def route_composite(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def migrate_partitioned(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, source_id: int | None = None
 ) -> DataFrame:
     """Load all tables in their declared layouts, or whole if unsupported, and count the rows."""
-    ledger = Ledger(spark, data_dir)
-    sources = ledger.sources()
-    layouts = table_layouts(ledger.home_dictionary(), [source.full_name for source in sources])
-    return load_in_layouts(sources, layouts, open_target(spark, work_dir)).drop("schema_name")
+    source = open_source(spark, data_dir, source_id)
+    layouts = table_layouts(source.dictionary, source.table_names)
+    return load_in_layouts(source.tables, layouts, open_target(spark, work_dir)).drop("schema_name")
 
 
 def catchup_partitioned(

@@ -7,10 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.charsets import charset_named
-from tableferry.jobs.ledger import SCHEMAS, Ledger, as_posting_changes, as_postings, open_target
+from tableferry.functions.sql import literal
+from tableferry.jobs.ledger import (
+    SCHEMAS,
+    Ledger,
+    as_posting_changes,
+    as_postings,
+    open_source,
+    open_target,
+)
 from tableferry.operators import audit, load, profiling
 from tableferry.operators.charset_detection import propose_repairs
-from tableferry.runtime import union_all
+from tableferry.runtime import report_frame, union_all
 from tableferry.sources.feeds import read_feed
 from tableferry.streaming.audit import audit_changes
 from tableferry.workflows.auditing import run_audit
@@ -53,10 +61,11 @@ def audit_schemas(
     work_dir: str | None = None,
     only_schemas: Sequence[str] | None = None,
     log_time: datetime = AUDIT_TIME,
+    source_id: int | None = None,
 ) -> DataFrame:
     """Audit the string columns that the dictionary lists, and return the replaced error log."""
-    target = open_target(spark, work_dir)
-    run_audit(Ledger(spark, data_dir).planned_tables(), target, log_time, only_schemas)
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
+    run_audit(source.planned_tables(), target, log_time, only_schemas)
     return target.audit_errors.read()
 
 
@@ -90,12 +99,14 @@ def charset_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_repairs(Ledger(spark, data_dir).dossiers())
 
 
-def overlong_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlong_strings(spark: SparkSession, data_dir: str, source_id: int | None = None) -> DataFrame:
     """The strings that are too long for their planned column in a target database."""
-    ledger = Ledger(spark, data_dir)
-    # Hand-made plans state no lengths, so without a dictionary nothing is too long.
-    tables = ledger.planned_tables(ledger.export("plan_edits")) or ledger.tables()
-    return union_all(
-        load.overlong_strings(table.as_exported()).selectExpr(f"'{table.name}' AS table_name", "*")
-        for table in tables
-    )
+    found = [
+        load.overlong_strings(table.as_exported()).selectExpr(
+            f"{literal(table.name)} AS table_name", "*"
+        )
+        for table in open_source(spark, data_dir, source_id).planned_tables()
+    ]
+    schema = """table_name string, row_addr string, column_name string, char_count int,
+        max_length int"""
+    return union_all([report_frame(spark, [], schema), *found])

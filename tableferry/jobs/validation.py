@@ -1,15 +1,14 @@
 """Jobs that check the ledger's rows against its constraints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.names import fold
-from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, POSTINGS, Ledger, open_target
+from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, POSTINGS, Ledger, open_source, open_target
 from tableferry.operators import load, validation
 from tableferry.plans.constraints import (
-    Constraint,
     ForeignKey,
     Key,
     UniqueIndex,
@@ -17,11 +16,8 @@ from tableferry.plans.constraints import (
     table_constraints,
     unique_indexes,
 )
-from tableferry.plans.tables import TableName
 from tableferry.runtime import report_frame, run_concurrently, union_all
-from tableferry.sources.dictionary import Dictionary
-from tableferry.workflows.constraints import validate_constraints, violations
-from tableferry.workflows.target import Target
+from tableferry.workflows.constraints import Verdict, validate_constraints, violations
 
 KEYS = (
     Key("ACCOUNTS_CODE_UK", ACCOUNTS, ("BRANCH", "ACCOUNT_CODE"), is_primary=False),
@@ -101,27 +97,27 @@ def validate_unique_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_constraints(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, source_id: int | None = None
 ) -> DataFrame:
     """Count the rows that break each constraint in the dictionary, and log those that fail."""
-    return _validated(Ledger(spark, data_dir), table_constraints, open_target(spark, work_dir))
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
+    constraints = table_constraints(source.dictionary, source.table_names)
+    return _report(spark, validate_constraints(constraints, source.tables, target))
 
 
-def migrate_indexes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_indexes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, source_id: int | None = None
+) -> DataFrame:
     """Count the rows that would stop each unique index in the dictionary from being built."""
-    report = _validated(Ledger(spark, data_dir), unique_indexes, open_target(spark, work_dir))
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
+    indexes = unique_indexes(source.dictionary, source.table_names)
+    report = _report(spark, validate_constraints(indexes, source.tables, target))
     return report.selectExpr("table_name", "constraint_name AS index_name", "violating_rows")
 
 
-def _validated(
-    ledger: Ledger,
-    declared: Callable[[Dictionary, Sequence[TableName]], Sequence[Constraint]],
-    target: Target,
-) -> DataFrame:
-    constraints = declared(ledger.home_dictionary(), [ACCOUNTS, POSTINGS, DOSSIERS])
-    verdicts = validate_constraints(constraints, ledger.sources(), target)
+def _report(spark: SparkSession, verdicts: Sequence[Verdict]) -> DataFrame:
     return report_frame(
-        ledger.spark,
+        spark,
         ((fold(c.table[1]), c.name, c.kind, count) for c, count, _ in verdicts),
         "table_name string, constraint_name string, constraint_type string, violating_rows bigint",
     )

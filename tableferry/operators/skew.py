@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from tableferry.functions.sql import literals, quoted, quoted_all
 
@@ -17,6 +18,8 @@ SALTS = 1024
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_HASHED_KEY = 48
 
+_FIXED_WIDTH = (IntegralType, DateType, TimestampNTZType, TimestampType)
+
 
 @dataclass(frozen=True)
 class KeyProfile:
@@ -38,16 +41,18 @@ def profile_keys(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
     """Measure the keys and find the hot ones, in one pass into a sketch of fixed size."""
     key_hash, most = f"xxhash64({', '.join(quoted_all(key))})", round(1 / HOT_KEY_SHARE)
     frequent = f"approx_top_k({key_hash}, {most}, {5 * most})"
-    total, size, top = rows.selectExpr("count(*)", f"sum({key_bytes_sql(key)})", frequent).first()
+    measures = rows.selectExpr("count(*)", f"sum({key_bytes_sql(rows, key)})", frequent)
+    total, size, top = measures.first()
     hot = [value for value, count in top if count > max(MIN_HOT_ROWS, HOT_KEY_SHARE * total)]
     is_hot = f"{key_hash} IN ({literals(hot)})" if hot else None
     return KeyProfile(list(key), total, is_hot, keys_for_broadcast(rows, key, size or 0))
 
 
-def key_bytes_sql(key: Sequence[str]) -> str:
+def key_bytes_sql(rows: DataFrame, key: Sequence[str]) -> str:
     """The memory that a row's key would take in a hash table."""
-    widths = (f"nvl(octet_length(string({name})), 0)" for name in quoted_all(key))
-    return f"{BYTES_PER_HASHED_KEY}L + {' + '.join(widths)}"
+    variable = (name for name in key if not isinstance(rows.schema[name].dataType, _FIXED_WIDTH))
+    widths = (f"nvl(octet_length(string({name})), 0)" for name in quoted_all(variable))
+    return " + ".join([f"{BYTES_PER_HASHED_KEY + 8 * len(key)}L", *widths])
 
 
 def keys_for_broadcast(rows: DataFrame, key: Sequence[str], key_bytes: int) -> DataFrame | None:

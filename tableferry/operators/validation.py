@@ -18,6 +18,8 @@ from tableferry.operators.skew import skew_join
 from tableferry.plans.constraints import Check, ForeignKey, Key, UniqueIndex
 from tableferry.plans.tables import PlannedTable
 from tableferry.sources.exports import SourceTable, row_address
+from tableferry.storage.folders import scratch_folder
+from tableferry.storage.parquet import write_fresh
 
 
 def missing_values(table: PlannedTable) -> DataFrame:
@@ -40,15 +42,16 @@ def offending_keys(table: SourceTable, key: Key) -> DataFrame:
 def key_violations(table: SourceTable, key: Key) -> DataFrame:
     """The addresses of all rows that share a key value or, for a primary key, lack one."""
     keyed, parts = _keyed(table, _columns(table, key.columns))
-    sharing = _sharing(keyed, parts).select("row_addr")
+    sharing = _sharing(keyed, parts).select(_address(table))
     if not key.is_primary:
         return sharing
-    return sharing.union(keyed.where(f"NOT ({_complete(parts)})").select("row_addr"))
+    return sharing.union(keyed.where(f"NOT ({_complete(parts)})").select(_address(table)))
 
 
 def index_violations(table: SourceTable, index: UniqueIndex) -> DataFrame:
     """The rows that share their index entry ``key_1``, ``key_2``, ..., with its ``row_count``."""
-    return _sharing(*_keyed(table, [to_spark_sql(entry) for entry in index.entries]))
+    keyed, parts = _keyed(table, [to_spark_sql(entry) for entry in index.entries])
+    return _sharing(keyed, parts).select(_address(table), *parts, "row_count")
 
 
 def orphans(child: SourceTable, parent: SourceTable, reference: ForeignKey) -> DataFrame:
@@ -56,7 +59,7 @@ def orphans(child: SourceTable, parent: SourceTable, reference: ForeignKey) -> D
     children, parts = _keyed(child, _columns(child, reference.columns))
     parents, _ = _keyed(parent, _columns(parent, reference.parent_columns))
     referring = children.where(_complete(parts))
-    return skew_join(referring, parents, parts, "left_anti").select("row_addr")
+    return skew_join(referring, parents, parts, "left_anti").select(_address(child))
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -92,10 +95,15 @@ def _columns(table: SourceTable, source_names: Sequence[str]) -> list[str]:
 
 
 def _keyed(table: SourceTable, expressions: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The row addresses beside the expressions as ``key_1``, ``key_2``, ..., and those names."""
+    """The address columns beside the expressions as ``key_1``, ``key_2``, ..., and those names."""
     parts = {f"key_{number}": text for number, text in enumerate(expressions, 1)}
-    values = (F.expr(f"({text}) AS {name}") for name, text in parts.items())
-    return table.rows.select(row_address(table.address), *values), list(parts)
+    columns = {f"_at_{number}": quoted(name) for number, name in enumerate(table.address)} | parts
+    return table.rows.selectExpr(*(f"({sql}) AS {n}" for n, sql in columns.items())), list(parts)
+
+
+def _address(table: SourceTable) -> Column:
+    """The address of ``_keyed`` rows, which is made text only for the few that are reported."""
+    return row_address(tuple(f"_at_{number}" for number in range(len(table.address))))
 
 
 def _complete(parts: Sequence[str]) -> str:
@@ -107,5 +115,9 @@ def _counted(keyed: DataFrame, parts: Sequence[str]) -> DataFrame:
 
 
 def _sharing(keyed: DataFrame, parts: Sequence[str]) -> DataFrame:
-    complete = keyed.where(_complete(parts))
-    return skew_join(complete, _counted(complete, parts).where("row_count > 1"), parts, "inner")
+    """The repeated values are stored first: mostly there are none, which spares a second pass."""
+    complete, scratch = keyed.where(_complete(parts)), scratch_folder(keyed.sparkSession, "repeats")
+    repeated = write_fresh(_counted(complete, parts).where("row_count > 1"), scratch)
+    if not repeated.row_count:
+        return complete.where("false").join(repeated.read(), parts)
+    return skew_join(complete, repeated.read(), parts, "inner")

@@ -15,10 +15,12 @@ from tableferry.functions.charsets import UTF_8, UTF_16BE, Charset
 from tableferry.functions.names import fold
 from tableferry.functions.sql import quoted
 
+SUFFIX = ".parquet"
+
 
 def export_path(data_dir: str, name: str) -> str:
     """Where the export ``name`` lies; it may be one file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}{SUFFIX}"
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:

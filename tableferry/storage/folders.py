@@ -29,9 +29,8 @@ class Folder:
         return self.path.rpartition("/")[2]
 
     def for_object(self, name: str) -> Folder:
-        """The subfolder for a schema or table, escaped so that no name can lead elsewhere."""
-        escaped = quote(name, safe="").replace(".", "%2E")
-        return self / (f"%5F{escaped[1:]}" if escaped.startswith("_") else escaped)
+        """The subfolder for a schema or table."""
+        return self / escaped(name)
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or its entry ``name``, exists."""
@@ -99,6 +98,12 @@ class OwnFolder(Folder):
         self.remove()
 
 
+def escaped(name: str) -> str:
+    """A file name for an object, which neither leads elsewhere nor counts as hidden to Spark."""
+    safe = quote(name, safe="").replace(".", "%2E")
+    return f"%5F{safe[1:]}" if safe.startswith("_") else safe
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``, whose content survives the loss of executors."""
     return Folder(spark, _checkpoint_root(spark)).fresh_child(purpose)

@@ -2,11 +2,9 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from tableferry.catalog import objects
 from tableferry.catalog.scope import in_schemas
 from tableferry.functions.names import fold
@@ -15,29 +13,20 @@ from tableferry.operators.routing import PARTITION, SUBPARTITION
 from tableferry.plans.constraints import table_constraints
 from tableferry.plans.layouts import table_layouts
 from tableferry.plans.migration import plan_columns, store_plan
-from tableferry.plans.tables import PlannedTable, planned_table, table_plans
+from tableferry.plans.tables import PlannedTable
 from tableferry.runtime import run_together
-from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, find_field
 from tableferry.workflows.auditing import run_audit
 from tableferry.workflows.constraints import validate_constraints
 from tableferry.workflows.copying import COPIED, SKIPPED, CopyResult, copy_tables
 from tableferry.workflows.sequences import create_sequences
+from tableferry.workflows.source import SourceDatabase
 from tableferry.workflows.target import Target, utc_now
 from tableferry.workflows.views import recreate_views
 
 MIGRATED = "migrated"
 
 
-@dataclass(frozen=True)
-class SourceDatabase:
-    """One database's dictionary and tables, and the users' edits to its plan."""
-
-    dictionary: Dictionary
-    tables: Sequence[SourceTable]
-    edits: DataFrame | None = None
-
-
 class TableReport(NamedTuple):
     """What became of one table; ``failed_constraints`` is known only if it was migrated."""
 
@@ -62,16 +51,15 @@ def migrate_offline(
     the tables that are done. The staged plan is dropped at the end; tables and logs stay.
     ``keep_layouts`` files the rows in the source's partitions where the target supports them.
     """
-    dictionary, names = source.dictionary, [table.full_name for table in source.tables]
+    dictionary, names = source.dictionary, source.table_names
     with target.folder.fresh_child("staging") as staging:
         columns = plan_columns(dictionary, source.edits, only_schemas)
-        plans, layouts, constraints = run_together(
+        tables, layouts, constraints = run_together(
             target.spark,
-            lambda: table_plans(store_plan(columns, staging), names),
+            lambda: source.planned_tables(store_plan(columns, staging)),
             lambda: table_layouts(dictionary, names) if keep_layouts else {},
             lambda: table_constraints(dictionary, names),
         )
-        tables = [planned_table(t, plans) for t in source.tables if t.full_name in plans]
         run_audit(tables, target, utc_now())
         copies = copy_tables(tables, target, max_long, layouts)
 

@@ -8,15 +8,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from tableferry.errors import CopyError, PlanError
-from tableferry.jobs import quality
+from tableferry.errors import CopyError, ExportError, PlanError
+from tableferry.jobs import loading, quality
 from tableferry.operators import load
 from tableferry.operators.reconciliation import differences
 from tableferry.operators.routing import PARTITION
 from tableferry.plans.tables import ColumnPlan
+from tableferry.sources.dictionary import EXPORT_SCHEMAS
 from tableferry.sources.exports import SourceTable
 from tableferry.workflows import copying
-from tableferry.workflows.offline import SourceDatabase, migrate_offline
+from tableferry.workflows.offline import migrate_offline
+from tableferry.workflows.source import SourceDatabase, export_name
 from tests.builders import (
     ITEMS,
     column,
@@ -234,6 +236,37 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
     assert not [name for name in target.folder.names() if name.startswith("staging")]
 
 
+def test_any_source_is_migrated_from_the_exports_that_are_found(spark, target, tmp_path):
+    odd, exports = ("Other.One", "_ITEMS/1"), tmp_path / "exports"
+    listed = [("APP", "ITEMS"), ("APP", "TWIN"), ("ELSE", "TWIN"), odd]
+    catalog = dictionary(
+        spark,
+        *(table(name, owner=owner) for owner, name in listed),
+        *(column(name, "ID", "NUMBER", owner=owner) for owner, name in listed),
+        *(column(name, "LABEL", "CHAR", owner=owner) for owner, name in listed),
+        *constraint("PK", "ITEMS", "P", "ID"),
+    )
+    contents = {name: catalog.export(name) for name in EXPORT_SCHEMAS} | {
+        "items": frame(spark, ITEMS, (7, "\0")),
+        "app.twin": frame(spark, ITEMS, (1, ""), (1, "\0")),
+        export_name(odd): frame(spark, ITEMS, (1, "fine")),
+        "unrelated": spark.range(1),
+    }
+    for name, rows in contents.items():
+        rows.coalesce(1).write.parquet(f"{exports}/{name}.parquet")
+    report = loading.migrate_database(spark, str(exports), target.folder.path, source_id=1)
+    assert_rows(
+        report.select("table_name", "status"),
+        [("items", "failed"), ("twin", "failed"), ("_items/1", "migrated")],
+    )
+    addresses = dict(target.audit_errors.read().select("table_name", "row_addr").collect())
+    assert addresses["items"] == "7" and addresses["twin"].endswith(".parquet:1")
+
+    spark.range(1).write.parquet(f"{exports}/twin.parquet")
+    with pytest.raises(ExportError, match="cannot tell"):
+        SourceDatabase.from_folder(spark, str(exports), 1)
+
+
 def test_lengths_count_characters_as_loaded(spark):
     rows = frame(spark, ITEMS, *enumerate(["äö😀", "abc   ", "ab\0\0c", "abcd", " abc", None]))
     limited = ColumnPlan("LABEL", "CHAR", strip_zeros=True, max_length=3)
