@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.sql import quoted_all
 from tableferry.operators.chains import chain_ends
-from tableferry.operators.replay import RUN_LENGTH, SINCE_EPOCH
-from tableferry.operators.skew import latest_before
+from tableferry.operators.skew import latest_before, with_runs
 from tableferry.storage.folders import scratch_folder
+from tableferry.storage.parquet import write_fresh
 
 
 def key_lineage(table: DataFrame, events: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,8 +19,10 @@ def key_lineage(table: DataFrame, events: DataFrame, key: Sequence[str]) -> Data
     and when it arrived. So these exits form chains that are shared by all rows passing through,
     and each row needs just the end of the chain that starts at its first exit.
     """
-    exits = _exits(events, key)
-    ends = chain_ends(_links(exits), scratch_folder(table.sparkSession, "key-lineage"))
+    scratch = scratch_folder(table.sparkSession, "key-lineage")
+    stored = write_fresh(_exits(events, key), scratch)
+    exits = stored.read()
+    ends = chain_ends(_links(with_runs(exits, ["_time", "_seq"], stored.row_count)), scratch)
     first_exits = exits.groupBy("old_key").agg(F.expr("min_by(_seq, struct(_time, _seq)) AS node"))
     fates = first_exits.join(ends, "node").selectExpr(
         "old_key.*", "weight AS _moves", "payload AS _end"
@@ -60,7 +62,7 @@ def _exits(events: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _links(exits: DataFrame) -> DataFrame:
     """Link each move to the next exit from its new key, by scanning every key backwards in time."""
-    backwards = (f"-{SINCE_EPOCH} AS time_left", "~_seq AS seq_left")
+    backwards = ("TIMESTAMP_NTZ '1970-01-01' - _time AS time_left", "~_seq AS seq_left")
     leaving = exits.selectExpr("*", *backwards, "old_key AS place", "_seq AS exit")
     arriving = exits.where("NOT is_delete").selectExpr(
         "*", *backwards, "new_key AS place", "NULL AS exit"
@@ -69,7 +71,7 @@ def _links(exits: DataFrame) -> DataFrame:
         leaving.unionByName(arriving),
         key=["place"],
         order=["time_left", "seq_left"],
-        span=F.expr(f"time_left DIV {RUN_LENGTH}"),
+        span=F.expr("-_run"),
         value="exit",
         result="next_exit",
     )

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from tableferry.errors import PlanError
 from tableferry.functions.sql import literal, quoted_all
 from tableferry.operators.changes import ORDER, once_each, require_key
-from tableferry.operators.skew import KeyProfile, last_preceding_sql, latest_before, profile_keys
+from tableferry.operators.skew import (
+    KeyProfile,
+    last_preceding_sql,
+    latest_before,
+    profile_keys,
+    with_runs,
+)
 
 # The values of ``_outcome``. Idle changes are updates and deletes that find no row.
 APPLIED, IDLE, ERROR = "applied", "idle", "error"
 
-SINCE_EPOCH = "(_time - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-# A hot key's changes are judged in parallel runs of this length. Changes to one row wait for each
-# other in the source, which limits how many of them one run can hold.
-RUN_LENGTH = "INTERVAL '1' MINUTE"
-
 
 def judge(
     changes: DataFrame, table: DataFrame, key: Sequence[str], profile: KeyProfile | None = None
@@ -43,8 +44,9 @@ def judge(
         raise PlanError("the table and its log have different types in their key")
     marked = changes.selectExpr("*", "IF(_op IN ('I', 'D'), _op = 'I', NULL) AS _leaves_row")
     if is_hot := profile.is_hot:
+        runs = with_runs(marked.where(is_hot), ["_time", "_seq"], profile.row_count)
         judged = _find_rows_by_key(marked.where(f"NOT {is_hot}"), present, key).unionByName(
-            _find_rows_by_run(marked.where(is_hot), present.where(is_hot), key)
+            _find_rows_by_run(runs, present.where(is_hot), key)
         )
     else:
         judged = _find_rows_by_key(marked, present, key)
@@ -152,14 +154,14 @@ def _find_rows_by_key(marked: DataFrame, present: DataFrame, key: Sequence[str])
     )
 
 
-def _find_rows_by_run(marked: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
+def _find_rows_by_run(runs: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
     """The same for hot keys, none of whose changes may all meet in one task."""
     return latest_before(
-        once_each(marked),
+        once_each(runs),
         key=key,
         order=ORDER,
-        span=F.expr(f"{SINCE_EPOCH} DIV {RUN_LENGTH}"),
+        span=F.col("_run"),
         value="_leaves_row",
         result="_finds_row",
         initial=present.selectExpr("*", "true AS _leaves_row"),
-    )
+    ).drop("_run")

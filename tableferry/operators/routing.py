@@ -102,8 +102,7 @@ def _placed(rows: DataFrame, schemes: Sequence[Scheme], result: str) -> DataFram
         number = f"IF({key} <=> _at_cut, {_pick(on, '_at')}, {_pick(after, '_at')})"
     overall = f"{_pick(list(accumulate(sizes, initial=0)), '_parent')} + {number}"
     names = literals(name for scheme in schemes for name in scheme.partitions)
-    # The one-element explode keeps Spark from copying the whole search into later filters.
-    numbered = rows.selectExpr(*columns, f"explode_outer(array({overall})) AS _parent")
+    numbered = rows.selectExpr(*columns, f"{overall} AS _parent")
     return numbered.selectExpr("*", f"string(get(array({names}), _parent)) AS {result}")
 
 

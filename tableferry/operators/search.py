@@ -36,4 +36,6 @@ def with_position(
         probe = f"{result} + {1 << bit}"
         passes = f"{probe} < _end AND get(_cuts, {probe}) {comparison} {value}"
         rows = rows.withColumn(result, F.expr(f"IF({passes}, {probe}, {result})"))
-    return rows.selectExpr("* EXCEPT (_cuts, _end)", f"get(_cuts, {result}) AS {result}_cut")
+    # The one-element explode keeps Spark from copying the whole search into later filters.
+    found = rows.selectExpr(f"* EXCEPT ({result})", f"explode_outer(array({result})) AS {result}")
+    return found.selectExpr("* EXCEPT (_cuts, _end)", f"get(_cuts, {result}) AS {result}_cut")

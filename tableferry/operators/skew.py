@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
-from tableferry.functions.sql import literals, quoted, quoted_all
+from tableferry.functions.sql import literal, literals, quoted, quoted_all
+from tableferry.operators.search import with_position
+from tableferry.runtime import collect_metadata
 
 # A key is hot if it has more than this share of the rows, and more than this many.
 HOT_KEY_SHARE = 0.01
 MIN_HOT_ROWS = 10_000
 SALTS = 1024
+RUNS_PER_TASK = 16
+MAX_RUNS = 8192
 
 # Keys up to this measured size are sent to a table's scan instead of shuffling the table.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -69,7 +73,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) ->
     rows, other = _with_common_types(rows, other, on)
     columns = list(on)
     if is_hot := profile_keys(rows, on).is_hot:
-        salts = min(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        salts = min(SALTS, _task_count(rows))
         # The task's number spreads identical rows too, and unlike a random salt survives a retry.
         salt = f"pmod(hash(*, spark_partition_id()), {salts})"
         rows = rows.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
@@ -82,6 +86,21 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) ->
     return rows.join(other, columns, how).drop("_salt")
 
 
+def with_runs(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """Add ``_run``, a ``span`` for ``latest_before`` that cuts ``order`` into similar pieces.
+
+    The cuts are drawn from the rows, as in a range partitioning, so bursts and tied times are split
+    as well as quiet hours. ``row_count`` is the size of the whole job, of which ``rows`` are part.
+    """
+    if row_count <= MIN_HOT_ROWS:
+        return rows.selectExpr("*", "0 AS _run")
+    share = min(MAX_RUNS, RUNS_PER_TASK * _task_count(rows), row_count) / row_count
+    drawn = collect_metadata(rows.select(*order).sample(share, seed=0), "cuts between runs")
+    fields = (map("{} AS {}".format, map(literal, cut), order) for cut in sorted(set(drawn)))
+    cuts = ["NULL", *(f"struct({', '.join(cut)})" for cut in fields)]
+    return with_position(rows, "_run", f"struct({', '.join(order)})", [cuts]).drop("_run_cut")
+
+
 def latest_before(
     rows: DataFrame,
     key: Sequence[str],
@@ -122,6 +141,10 @@ def last_preceding_sql(value: str, key: Sequence[str], order: Sequence[str]) ->
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_common_types(
     rows: DataFrame, other: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -21,7 +21,8 @@ from tests.builders import dictionary, entry, table
 ROWS = 120_000
 NAME = ("APP", "T")
 OBJECT = ("1L AS source_id", "'APP' AS owner_name", "string(k) AS object_name")
-TIME = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS _time"
+# Nearly all changes carry the same time.
+TIME = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, least(id, 999)) AS _time"
 
 
 def skewed(spark: SparkSession) -> DataFrame:

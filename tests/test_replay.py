@@ -42,7 +42,6 @@ def events(spark, *rows):
 @pytest.mark.parametrize("hot", [None, "id >= 0", "id % 3 = 0"])
 @pytest.mark.parametrize("hours_apart", [0, 0.007, 13.1])
 def test_every_history_of_up_to_six_changes(spark, monkeypatch, hours_apart, hot):
-    monkeypatch.setattr(replay, "profile_keys", lambda *_: KeyProfile(KEY, 0, hot, None))
     histories = [ops for size in range(7) for ops in product("IUDx", repeat=size) for _ in range(2)]
     base = {key: "base" for key in range(0, len(histories), 2)}
     log = [
@@ -50,9 +49,21 @@ def test_every_history_of_up_to_six_changes(spark, monkeypatch, hours_apart, hot
         for key, ops in enumerate(histories)
         for step, op in enumerate(ops)
     ]
+    monkeypatch.setattr(replay, "profile_keys", lambda *_: KeyProfile(KEY, len(log), hot, None))
     rows, reasons = apply_one_by_one(base, log)
     table, logged = frame(spark, ITEMS, *base.items()), item_log(spark, *log)
-    logged = logged.union(logged.where("_seq % 5 = 0"))
+    logged = logged.union(logged.where("_seq % 5 = 0")).repartition(3)
+    assert_rows(replay.replay(table, logged, KEY), rows.items())
+    judged = replay.judge(logged, table, KEY).select("_seq", "_reason").dropna()
+    assert_rows(judged, reasons.items())
+
+
+def test_long_histories_are_judged_across_runs(spark, small_keys_are_hot):
+    chance = random.Random(1)
+    ops = chance.choices("IDUX", weights=(2, 2, 30, 1), k=3000)
+    log = [(op, chance.randrange(4), chance.randrange(6), str(n)) for n, op in enumerate(ops)]
+    rows, reasons = apply_one_by_one(BASE, log)
+    table, logged = frame(spark, ITEMS, *BASE.items()), item_log(spark, *log).repartition(3)
     assert_rows(replay.replay(table, logged, KEY), rows.items())
     judged = replay.judge(logged, table, KEY).select("_seq", "_reason").dropna()
     assert_rows(judged, reasons.items())
@@ -134,8 +145,9 @@ def test_events_become_log_rows(spark):
     )
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_rows_are_followed_through_key_changes(spark, seed):
+@pytest.mark.parametrize(("seed", "hot_from"), [(0, 0), (1, 0), (2, 10_000)])
+def test_rows_are_followed_through_key_changes(spark, monkeypatch, seed, hot_from):
+    monkeypatch.setattr("tableferry.operators.skew.MIN_HOT_ROWS", hot_from)
     chance, keys = random.Random(seed), [*range(12), None]
     verbs = ["UPDATE"] * 30 + ["INSERT", "update", "DELETE"]
     feed = [
