@@ -58,6 +58,9 @@ class Version:
     pending_rows: int = 0
     pending_key_bytes: int = 0
     errors: list[str] = field(default_factory=list)
+    judged_rows: int = 0
+    # The base and row count that replication started from.
+    first_copy: tuple[str, int] | None = None
 
     @property
     def columns(self) -> StructType:
@@ -107,7 +110,8 @@ class Replica:
         missing = [name for name, version in versions.items() if version.base is None]
 
         def copy(name: TableName) -> Version:
-            return self._with_base(name, versions[name], tables[name].rows)
+            version = self._with_base(name, versions[name], tables[name].rows)
+            return replace(version, first_copy=(version.base, version.row_count))
 
         if missing:
             copied = run_concurrently(self.target.spark, copy, missing)
@@ -144,12 +148,29 @@ class Replica:
         return dict(zip(versions, prepared))
 
     def prepare(
-        self, name: TableName, log: DataFrame, to_ts: datetime | None, strict: bool = False
+        self, name: TableName, log: DataFrame, to_ts: datetime, strict: bool = False
     ) -> Progress:
-        """Write one table's next version without publishing it; ``None`` drains the whole log."""
-        version = self.versions[name]
-        base = self._base(name, version)
-        window = between(log, self.checkpoint, to_ts).to(log_schema(base.schema))
+        """Write one table's next version without publishing it."""
+        window = between(log, self.checkpoint, to_ts)
+        return self._advanced(name, self.versions[name], window, strict)
+
+    def drain(self, name: TableName, log: DataFrame, strict: bool = False) -> Version:
+        """Write, but do not publish, the table after its whole ``log``, as a base alone.
+
+        The log must hold each change once. If it has more of them before the checkpoint than were
+        ever judged, some arrived too late for their window, and all are replayed from the start.
+        """
+        version, from_ts = self.versions[name], self.checkpoint
+        if between(log, FIRST_CHECKPOINT, from_ts).count() > version.judged_rows:
+            version = Version(version.key, version.schema, *version.first_copy)
+            from_ts = FIRST_CHECKPOINT
+        rest = between(log, from_ts, None)
+        return self._folded(name, self._advanced(name, version, rest, strict).version)
+
+    def _advanced(
+        self, name: TableName, version: Version, window: DataFrame, strict: bool
+    ) -> Progress:
+        base, window = self._base(name, version), window.to(log_schema(version.columns))
         profile, keys = profile_keys(window, version.key), base.select(quoted_all(version.key))
         if not profile.row_count:
             return Progress(version)
@@ -167,19 +188,19 @@ class Replica:
             pending_rows=version.pending_rows + journal.counts[APPLIED],
             pending_key_bytes=version.pending_key_bytes + journal.key_bytes,
             errors=version.errors + journal.folders(ERROR),
+            judged_rows=version.judged_rows + journal.written.row_count,
         )
         counts = journal.written.row_count, journal.counts[ERROR], journal.counts[IDLE]
         return Progress(self._tidied(name, version), *counts)
 
-    def folded(self, name: TableName, version: Version) -> Version:
-        """The same rows as a base alone, written if necessary but not published."""
+    def _folded(self, name: TableName, version: Version) -> Version:
         if not version.pending:
             return version
         return self._with_base(name, version, self._merged(self._base(name, version), version))
 
     def _tidied(self, name: TableName, version: Version) -> Version:
         if version.pending_rows > MAX_PENDING_SHARE * version.row_count:
-            return self.folded(name, version)
+            return self._folded(name, version)
         if len(version.pending) > MAX_PENDING_FOLDERS:
             pending = self._pending(version, version.columns)
             final = write_fresh(last_per_key(pending, version.key), self.state)
@@ -188,9 +209,8 @@ class Replica:
 
     def _with_base(self, name: TableName, version: Version, rows: DataFrame) -> Version:
         base = self.target.table(*name).stage(rows)
-        return Version(
-            version.key, version.schema, base.folder.name, base.row_count, errors=version.errors
-        )
+        emptied = replace(version, pending=[], pending_rows=0, pending_key_bytes=0)
+        return replace(emptied, base=base.folder.name, row_count=base.row_count)
 
     def _base(self, name: TableName, version: Version) -> DataFrame:
         if version.base is None:

@@ -108,11 +108,12 @@ class Replication:
         deleting them is left to whoever owns the folder.
         """
         self._require_unfinished()
-        replica, names, from_ts = self.replica, list(self.replica.versions), self.replica.checkpoint
+        replica, names = self.replica, list(self.replica.versions)
+        if not replica.started:
+            raise StateError(f"replication into {self.target.folder.path} has not been started")
 
         def drain(name: TableName) -> Version:
-            rest = self.log(name).read(from_ts)
-            version = replica.folded(name, replica.prepare(name, rest, None, strict).version)
+            version = replica.drain(name, self.log(name).read(), strict)
             self.target.table(*name, area="replay_errors").replace(replica.errors(name, version))
             return version
 

@@ -129,6 +129,19 @@ def test_cut_over_drains_the_log_and_retires_the_state(spark, target, restarted)
             refused()
 
 
+def test_cut_over_makes_up_for_changes_that_arrived_behind_the_checkpoint(spark, target):
+    replication = Replication(target)
+    with pytest.raises(StateError, match="not been started"):
+        replication.finish()
+    replication.start({A: keyed(spark, [(1, "a")])})
+    replication.log(A).append(item_log(spark, ("U", 2, 2, "updated"), ("D", 2, 1, None)))
+    replication.catch_up(at(3))
+    assert replication.replica.read(A).isEmpty()
+    replication.log(A).append(item_log(spark, ("I", 1, 2, "late"), first_number=2))
+    Replication(target).finish()
+    assert_rows(target.table(*A).read(), [(2, "updated")])
+
+
 def test_a_live_migration_goes_on_after_a_stop(spark, target):
     columns = "ID decimal(9,0), LABEL binary"
     rows = spark.sql("SELECT 1 AS ID, X'610062' AS LABEL").to(frame(spark, columns).schema)
