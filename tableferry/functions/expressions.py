@@ -21,14 +21,14 @@ _REWRITES = (
     (r"(?is)\A(.*?)to_date\(\s*('[^,]*')\s*,\s*('[^,]*')[^)]*\)", "$1to_date($2, $3)"),
 )
 
+# Comments, strings and dotted names, for Python and then for Spark's Java patterns.
 _NAME = r'"[^"]*"|[^\W\d][\w$#]*'
 _TOKEN = re.compile(
     rf"""(?P<comment>--[^\n]*|/\*.*?\*/)
        | '(?P<string>(?:[^']|'')*)'
-       | (?<!\w)(?P<names>(?:{_NAME})(?:\.(?:{_NAME}))*)""",
+       | (?:\b|(?="))(?P<names>(?:{_NAME})(?:\.(?:{_NAME}))*)""",
     re.VERBOSE | re.DOTALL,
 )
-
 _JAVA_NAME = r'(?:"[^"]*+"|[\p{L}_][\p{L}\p{N}_$#]*+)'
 _MENTION = rf"--.*|(?s:/\*.*?\*/)|'[^']*+'|({_JAVA_NAME})(?:\.({_JAVA_NAME}))?(?:\.{_JAVA_NAME})*+"
 

@@ -41,10 +41,8 @@ def table_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def reconcile_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The postings whose stored copy differs from the export, copying them first if need be."""
-    postings, target = Ledger(spark, data_dir).postings(), open_target(spark, work_dir)
-    copy = target.table(*postings.full_name)
-    stored = copy.read() if copy.exists() else table_copy(spark, data_dir, target.folder.path)
+    """Copy the postings, read them back, and list each row that then differs from the export."""
+    postings, stored = Ledger(spark, data_dir).postings(), table_copy(spark, data_dir, work_dir)
     return reconciliation.differences(load.scan(postings), stored, postings.plan.key)
 
 

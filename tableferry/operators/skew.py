@@ -14,6 +14,8 @@ from tableferry.runtime import collect_metadata
 # A key is hot if it has more than this share of the rows, and more than this many.
 HOT_KEY_SHARE = 0.01
 MIN_HOT_ROWS = 10_000
+
+# Into how many pieces a hot key is cut: for a join, and for an ordered scan.
 SALTS = 1024
 RUNS_PER_TASK = 16
 MAX_RUNS = 8192
@@ -96,8 +98,9 @@ def with_runs(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFram
         return rows.selectExpr("*", "0 AS _run")
     share = min(MAX_RUNS, RUNS_PER_TASK * _task_count(rows), row_count) / row_count
     drawn = collect_metadata(rows.select(*order).sample(share, seed=0), "cuts between runs")
-    fields = (map("{} AS {}".format, map(literal, cut), order) for cut in sorted(set(drawn)))
-    cuts = ["NULL", *(f"struct({', '.join(cut)})" for cut in fields)]
+    cuts = ["NULL"]
+    for cut in sorted(set(drawn)):
+        cuts.append(f"struct({', '.join(f'{literal(cut[name])} AS {name}' for name in order)})")
     return with_position(rows, "_run", f"struct({', '.join(order)})", [cuts]).drop("_run_cut")
 
 
