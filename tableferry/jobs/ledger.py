@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.errors import ExportError
 from tableferry.operators.horizon import POLLS_SCHEMA
 from tableferry.plans.migration import EDITS_SCHEMA
 from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan
@@ -151,7 +152,10 @@ def as_account_events(feed: DataFrame) -> DataFrame:
 def open_source(spark: SparkSession, data_dir: str, source_id: int | None) -> SourceDatabase:
     """The database ``source_id`` with whichever of its tables were exported, or else the ledger."""
     if source_id is not None:
-        return SourceDatabase.from_folder(spark, data_dir, source_id)
+        source = SourceDatabase.from_folder(spark, data_dir, source_id)
+        if not source.tables:
+            raise ExportError(f"{data_dir} holds no table of source {source_id}")
+        return source
     ledger = Ledger(spark, data_dir)
     return SourceDatabase(ledger.home_dictionary(), ledger.sources(), read_edits(spark, data_dir))
 

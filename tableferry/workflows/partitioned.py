@@ -60,6 +60,8 @@ def load_in_layouts(
 
     A table without a usable layout is loaded unpartitioned, which the failure log records.
     """
+    if not tables:
+        raise PlanError("there are no tables to load")
     notes = []
 
     def load(table: SourceTable) -> DataFrame:

@@ -262,6 +262,8 @@ def test_any_source_is_migrated_from_the_exports_that_are_found(spark, target, t
     addresses = dict(target.audit_errors.read().select("table_name", "row_addr").collect())
     assert addresses["items"] == "7" and addresses["twin"].endswith(".parquet:1")
 
+    with pytest.raises(ExportError, match="no table of source 2"):
+        loading.migrate_database(spark, str(exports), source_id=2)
     spark.range(1).write.parquet(f"{exports}/twin.parquet")
     with pytest.raises(ExportError, match="cannot tell"):
         SourceDatabase.from_folder(spark, str(exports), 1)
