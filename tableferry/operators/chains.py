@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators import skew
+from tableferry.operators.lookup import Lookup
 from tableferry.storage.folders import Folder
-from tableferry.storage.parquet import Written, write_fresh
 
 
-def chain_ends(links: DataFrame, scratch: Folder) -> DataFrame:
+def chain_ends(links: DataFrame, scratch: Folder) -> Lookup:
     """Follow each chain, given one row per ``node`` with ``next``, ``weight`` and ``payload``.
 
     ``next`` is another node, or null where a chain ends. In the result, ``weight`` is the sum over
@@ -19,24 +18,23 @@ def chain_ends(links: DataFrame, scratch: Folder) -> DataFrame:
     covered. A pass that ends no chain proves that only endless ones are left.
     """
     state = _store(links, scratch)
-    while open_before := state.metrics["open"]:
+    while open_before := state.written.metrics["open"]:
         previous, state = state, _store(_jumped(state), scratch)
-        previous.folder.remove()
-        if state.metrics["open"] == open_before:
+        previous.written.folder.remove()
+        if state.written.metrics["open"] == open_before:
             break
-    return state.read().selectExpr("node", "weight", "payload", "next IS NOT NULL AS endless")
+    return state.select("node", "weight", "payload", "next IS NOT NULL AS endless")
 
 
-def _store(links: DataFrame, scratch: Folder) -> Written:
+def _store(links: DataFrame, scratch: Folder) -> Lookup:
     links = links.select("node", "next", "weight", "payload")
-    return write_fresh(links, scratch, open=F.count("next"))
+    return Lookup.store(links, scratch, open=F.count("next"))
 
 
-def _jumped(state: Written) -> DataFrame:
-    links = state.read()
-    successors = links.selectExpr("node AS next", "struct(next, weight, payload) AS ahead")
-    join = skew.skew_join if state.metrics["open"] > skew.MIN_HOT_ROWS else DataFrame.join
-    jumped = join(links.where("next IS NOT NULL"), successors, ["next"], "inner").selectExpr(
+def _jumped(links: Lookup) -> DataFrame:
+    successors = links.select("node AS next", "struct(next, weight, payload) AS ahead")
+    jumped = successors.join(links.rows.where("next IS NOT NULL"), ["next"]).selectExpr(
         "node", "ahead.next", "weight + ahead.weight AS weight", "ahead.payload"
     )
-    return links.where("next IS NULL").unionByName(jumped)
+    # Without regrouping, every pass would double the number of files.
+    return links.rows.where("next IS NULL").unionByName(jumped).hint("rebalance", "node")

@@ -1,123 +1,57 @@
 """Dependency levels and connected components of one graph per source database.
 
-Edges are distinct rows of ``source_id``, ``node`` and ``target``. Graphs are counted first. Those
-within ``MAX_TASK_EDGES`` are shuffled by source and solved inside a task, whatever their depth.
-Larger ones are solved by joins over stored intermediate tables. Both ways are exact.
+Edges are distinct rows of ``source_id``, ``node`` and ``target``. All graphs are solved together,
+by joins over stored intermediate tables, so one source's graph may be of any size.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.chains import chain_ends
-from tableferry.operators.skew import skew_join
+from tableferry.operators.components import connected_components
+from tableferry.operators.lookup import Lookup
 from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.storage.parquet import write_fresh
 
 EDGE = ["source_id", "node", "target"]
-MAX_TASK_EDGES = 200_000
 
 
-def levels(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def levels(edges: DataFrame) -> DataFrame:
     """Per node that has edges, their number (``degree``) and its longest path (``level``).
 
     ``level`` is null for a node from which a cycle can be reached.
     """
-    return _solve(edges, max_task_edges, _levels_in_tasks, _levels_by_joins)
-
-
-def components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Per node on any edge, the least node connected to it in either direction (``component``)."""
-    return _solve(edges, max_task_edges, _components_in_tasks, _components_by_joins)
+    scratch = scratch_folder(edges.sparkSession, "graph")
+    solved = _longest_paths(write_fresh(_qualified(edges), scratch).read(), scratch)
+    return solved.selectExpr("node.source_id", "node.name AS node", "degree", "level")
 
 
-def _solve(
-    edges: DataFrame,
-    max_task_edges: int,
-    in_tasks: Callable[[DataFrame], DataFrame],
-    by_joins: Callable[[DataFrame, Folder], DataFrame],
-) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
+    """Per node on any edge, the least node connected to it (``component``) and their ``size``."""
     scratch = scratch_folder(edges.sparkSession, "graph")
-    stored = write_fresh(edges.select(EDGE), scratch)
-    edges = stored.read()
-    large = edges.groupBy("source_id").count().where(f"count > {max_task_edges}")
-    if stored.row_count <= max_task_edges or large.isEmpty():
-        return in_tasks(edges)
-    pairs = edges.join(large, "source_id", "left_semi").selectExpr(
-        "struct(source_id, node AS name) AS node", "struct(source_id, target AS name) AS target"
+    members = connected_components(_qualified(edges), scratch).rows
+    summaries = members.groupBy("root").agg(
+        F.expr("min(node.name) AS component"), F.expr("count(*) AS size")
     )
-    solved = by_joins(write_fresh(pairs, scratch).read(), scratch)
-    return in_tasks(edges.join(large, "source_id", "left_anti")).unionByName(
-        solved.selectExpr("node.source_id", "node.name AS node", "* EXCEPT (node)")
-    )
-
-
-def _levels_in_tasks(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def peel(source: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        degree, dependants = Counter(), defaultdict(list)
-        for node, target in zip(graph["node"].to_pylist(), graph["target"].to_pylist()):
-            degree[node] += 1
-            dependants[target].append(node)
-        waiting = degree.copy()
-        level = dict.fromkeys(dependants.keys() - degree.keys(), 0)
-        settled = list(level)
-        for target in settled:
-            for node in dependants[target]:
-                waiting[node] -= 1
-                if not waiting[node]:
-                    level[node] = level[target] + 1
-                    settled.append(node)
-        return pa.table(
-            {
-                "source_id": pa.repeat(source[0], len(degree)),
-                "node": list(degree),
-                "degree": list(degree.values()),
-                "level": pa.array(map(level.get, degree), pa.int32()),
-            }
-        )
-
-    schema = "source_id bigint, node string, degree bigint, level int"
-    return edges.groupBy("source_id").applyInArrow(peel, schema)
+    labelled = Lookup.store(summaries, scratch).join(members, ["root"])
+    return labelled.selectExpr("node.source_id", "node.name AS node", "component", "size")
 
 
-def _components_in_tasks(edges: DataFrame) -> DataFrame:
-    def flood(source: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        neighbours = defaultdict(list)
-        for node, target in zip(graph["node"].to_pylist(), graph["target"].to_pylist()):
-            neighbours[node].append(target)
-            neighbours[target].append(node)
-        component = {}
-        for least in sorted(neighbours):
-            frontier = [least]
-            while frontier:
-                if (node := frontier.pop()) not in component:
-                    component[node] = least
-                    frontier.extend(neighbours[node])
-        return pa.table(
-            {
-                "source_id": pa.repeat(source[0], len(component)),
-                "node": list(component),
-                "component": list(component.values()),
-            }
-        )
-
-    schema = "source_id bigint, node string, component string"
-    return edges.groupBy("source_id").applyInArrow(flood, schema)
+def _qualified(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(
+        "struct(source_id, node AS name) AS node", "struct(source_id, target AS name) AS target"
+    )
 
 
-def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
+def _longest_paths(edges: DataFrame, scratch: Folder) -> DataFrame:
     """Policy iteration (Howard, 1960), which unlike peeling needs no pass per link of a chain.
 
     Each node follows one of its edges. ``chain_ends`` measures the resulting paths, then every node
     that sees a deeper target switches to it. Once none does, the paths are the longest ones.
     """
-    ends = edges.selectExpr("target AS node").distinct()
+    targets = edges.selectExpr("target AS node").distinct()
     choices = (
-        edges.unionByName(ends, allowMissingColumns=True)
+        edges.unionByName(targets, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.expr("max(target) AS next"))
     )
@@ -125,15 +59,15 @@ def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
         links = choices.selectExpr(
             "node", "next", "IF(isnull(next), 0d, 1d) AS weight", "0 AS payload"
         )
-        depths = chain_ends(links, scratch).selectExpr(
-            "node", "IF(endless, double('Infinity'), weight) AS depth"
-        )
+        ends = chain_ends(links, scratch)
+        depths = ends.select("node", "IF(endless, double('Infinity'), weight) AS depth")
         offers = (
-            skew_join(edges, depths.withColumnRenamed("node", "target"), ["target"], "inner")
+            depths.select("node AS target", "depth")
+            .join(edges, ["target"])
             .groupBy("node")
             .agg(F.expr("max(struct(depth, target)) AS best"), F.expr("count(*) AS degree"))
         )
-        compared = choices.join(depths, "node").join(offers, "node", "left")
+        compared = depths.join(choices, ["node"], skewed=False).join(offers, "node", "left")
         state = write_fresh(compared, scratch, switches=F.expr("count_if(best.depth + 1 > depth)"))
         if not state.metrics["switches"]:
             with_edges = state.read().where("degree > 0")
@@ -141,27 +75,3 @@ def _levels_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
         choices = state.read().selectExpr(
             "node", "IF(best.depth + 1 > depth, best.target, next) AS next"
         )
-
-
-def _components_by_joins(edges: DataFrame, scratch: Folder) -> DataFrame:
-    """Hook each node to its least neighbour, shrink each tree to its root, and repeat."""
-    least = (
-        edges.unionByName(edges.selectExpr("target AS node", "node AS target"))
-        .groupBy("node")
-        .agg(F.expr("min(target) AS target"))
-    )
-    hooks = least.selectExpr(
-        "node", "IF(target < node, target, NULL) AS next", "0 AS weight", "node AS payload"
-    )
-    roots = chain_ends(hooks, scratch).selectExpr("node", "payload AS root")
-    for end in ("node", "target"):
-        renamed = skew_join(edges, roots.withColumnRenamed("node", end), [end], "inner")
-        edges = renamed.drop(end).withColumnRenamed("root", end)
-    remaining = write_fresh(edges.where("node <> target").distinct(), scratch)
-    if not remaining.row_count:
-        return roots.selectExpr("node", "root.name AS component")
-    merged = _components_by_joins(remaining.read(), scratch).withColumnRenamed("node", "root")
-    labelled = skew_join(roots, merged, ["root"], "left")
-    return write_fresh(
-        labelled.selectExpr("node", "nvl(component, root.name) AS component"), scratch
-    ).read()

@@ -24,7 +24,7 @@ def key_lineage(table: DataFrame, events: DataFrame, key: Sequence[str]) -> Data
     exits = stored.read()
     ends = chain_ends(_links(with_runs(exits, ["_time", "_seq"], stored.row_count)), scratch)
     first_exits = exits.groupBy("old_key").agg(F.expr("min_by(_seq, struct(_time, _seq)) AS node"))
-    fates = first_exits.join(ends, "node").selectExpr(
+    fates = first_exits.join(ends.rows, "node").selectExpr(
         "old_key.*", "weight AS _moves", "payload AS _end"
     )
     names = quoted_all(key)

@@ -5,28 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators import skew
 from tableferry.storage.folders import Folder
-from tableferry.storage.parquet import write_fresh
+from tableferry.storage.parquet import Written, write_fresh
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Stored rows, with their number and the bytes that they would take in a hash table."""
+    """Stored rows, measured by the bytes that they would take in a hash table."""
 
     rows: DataFrame
-    row_count: int
-    size: int
+    written: Written
 
     @classmethod
-    def store(cls, rows: DataFrame, folder: Folder) -> Lookup:
-        """Write the rows below ``folder``, measuring them on the way."""
+    def store(cls, rows: DataFrame, folder: Folder, **metrics: Column) -> Lookup:
+        """Write the rows below ``folder``, taking their size and any ``metrics`` on the way."""
         size = F.expr(f"nvl(sum({skew.key_bytes_sql(rows, rows.columns)}), 0)")
-        written = write_fresh(rows, folder, size=size)
-        return cls(written.read(), written.row_count, written.metrics["size"])
+        written = write_fresh(rows, folder, _bytes=size, **metrics)
+        return cls(written.read(), written)
+
+    @property
+    def row_count(self) -> int:
+        return self.written.row_count
 
     def select(self, *expressions: str) -> Lookup:
         """The same table with fewer or renamed columns."""
@@ -40,7 +43,7 @@ class Lookup:
         The shuffle first looks for hot keys in ``rows`` and splits them. ``skewed=False`` saves
         that pass where the key all but identifies a row.
         """
-        if self.size <= skew.MAX_BROADCAST_BYTES:
+        if self.written.metrics["_bytes"] <= skew.MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), list(on), how)
         if skewed:
             return skew.skew_join(rows, self.rows, on, how)

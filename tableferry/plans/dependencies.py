@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.scope import SCHEMA, TABLE
 from tableferry.operators import graphs
+from tableferry.runtime import union_all
 
 _VIEW = [*SCHEMA, "view_name"]
 
@@ -25,11 +26,12 @@ def table_load_order(tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     )
 
 
-def view_build_order(views: DataFrame) -> DataFrame:
+def view_build_order(views: DataFrame, unbuildable: str = "false") -> DataFrame:
     """Each view's build wave, after the views it reads; null if it lies on or behind a cycle.
 
     A view reads those that its definition names as ``"SCHEMA"."VIEW"``. The names are extracted
-    and joined, so no definition is searched once per view.
+    and joined, so no definition is searched once per view. Views that meet the condition
+    ``unbuildable`` hold up their readers just as a cycle does.
     """
     nodes = views.selectExpr("*", f"{_node_id('schema_name', 'view_name')} AS node")
     mentions = nodes.selectExpr(
@@ -50,8 +52,9 @@ def view_build_order(views: DataFrame) -> DataFrame:
         .join(nodes, ["source_id", "node"])
         .where("contains(definition, spelling)")
     )
-    edges = matches.where("mention = spelling").select(graphs.EDGE).union(
-        confirmed.select(graphs.EDGE)
+    loops = nodes.where(unbuildable).withColumn("target", F.col("node"))
+    edges = union_all(
+        rows.select(graphs.EDGE) for rows in (matches.where("mention = spelling"), confirmed, loops)
     )
     return _with_levels(nodes, edges).selectExpr(
         *_VIEW, "degree AS views_read", "level AS build_level"
@@ -65,10 +68,9 @@ def schema_groups(schemas: DataFrame, foreign_keys: DataFrame) -> DataFrame:
         "source_id", "schema_name AS node", "remote_schema AS target"
     )
     components = graphs.components(_edges_among(references, nodes))
-    sizes = components.groupBy("source_id", "component").count()
-    return nodes.join(
-        components.join(sizes, ["source_id", "component"]), ["source_id", "node"], "left"
-    ).selectExpr(*SCHEMA, "nvl(component, node) AS group_name", "nvl(count, 1) AS group_size")
+    return nodes.join(components, ["source_id", "node"], "left").selectExpr(
+        *SCHEMA, "nvl(component, node) AS group_name", "nvl(size, 1) AS group_size"
+    )
 
 
 def _node_id(schema: str, name: str) -> str:

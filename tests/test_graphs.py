@@ -1,18 +1,22 @@
-"""Dependency orders, solved inside tasks and by joins, against plain recursion."""
+"""Dependency orders, solved by broadcast and by shuffled joins, against plain recursion."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from tableferry.catalog import objects
-from tableferry.operators import chains, graphs
-from tableferry.plans.dependencies import view_build_order
-from tests.builders import dictionary, entry, frame
+from tableferry.catalog import constraints, objects
+from tableferry.operators import chains, graphs, skew
+from tableferry.plans.dependencies import schema_groups, table_load_order, view_build_order
+from tests.builders import constraint, dictionary, entry, frame, table
 from tests.support import assert_rows
 
 EDGES = "source_id bigint, node string, target string"
-# All graphs in tasks; the larger ones by joins.
-LIMITS = [graphs.MAX_TASK_EDGES, 12]
+
+
+@pytest.fixture(params=[skew.MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", request.param)
 
 
 def sample_graphs() -> dict[int, set[tuple[str, str]]]:
@@ -44,36 +48,35 @@ def longest_paths(edges) -> dict[str, int | None]:
     return {node: steps if steps < len(nodes) else None for node, steps in length.items()}
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_levels(spark, limit):
+def test_levels(spark, either_join):
     expected = [
         (source, node, degree, level)
         for source, edges in sample_graphs().items()
         for node, level in longest_paths(edges).items()
         if (degree := sum(node == start for start, _ in edges))
     ]
-    assert_rows(graphs.levels(edge_frame(spark), limit), expected)
+    assert_rows(graphs.levels(edge_frame(spark)), expected)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_components(spark, limit):
+def test_components(spark, either_join):
     expected = []
     for source, edges in sample_graphs().items():
         least = {node: node for edge in edges for node in edge}
         for _ in least:
             for one, other in edges:
                 least[one] = least[other] = min(least[one], least[other])
-        expected += [(source, *item) for item in least.items()]
-    assert_rows(graphs.components(edge_frame(spark), limit), expected)
+        sizes = Counter(least.values())
+        expected += [(source, node, name, sizes[name]) for node, name in least.items()]
+    assert_rows(graphs.components(edge_frame(spark)), expected)
 
 
-def test_chains_of_any_length_end_or_are_endless(spark, folder, small_keys_are_hot):
+def test_chains_of_any_length_end_or_are_endless(spark, folder, small_keys_are_hot, either_join):
     long = [(node, node - 1 if node else None) for node in range(300)]
     crowd = [(node, 150) for node in range(1000, 1500)]
     looped = [(-1, -2), (-2, -3), (-3, -2), (-4, -4)]
     rows = ((node, following, 1, f"end {node}") for node, following in long + crowd + looped)
     links = frame(spark, "node int, next int, weight int, payload string", *rows)
-    ends = chains.chain_ends(links, folder)
+    ends = chains.chain_ends(links, folder).rows
     assert_rows(ends.where("endless").select("node"), zip([-1, -2, -3, -4]))
     assert_rows(
         ends.where("NOT endless").drop("endless"),
@@ -102,3 +105,40 @@ def test_views_depend_on_exact_mentions_only(spark):
             ("TOP", 1, 3),
         ],
     )
+
+
+def test_foreign_keys_order_tables_and_tie_schemas(spark):
+    tables = ["A.ROOT", "A.TREE", "B.CHILD", "B.LEAF", "C.HEN", "C.EGG", "C.CHICK", "D.ALONE"]
+    references = [
+        ("A.TREE", "A.TREE"),
+        ("B.CHILD", "A.ROOT"),
+        ("B.CHILD", "A.ROOT"),
+        ("B.LEAF", "B.CHILD"),
+        ("B.LEAF", "A.ROOT"),
+        ("C.HEN", "C.EGG"),
+        ("C.EGG", "C.HEN"),
+        ("C.CHICK", "C.EGG"),
+        ("D.ALONE", "SYS.OWN"),
+    ]
+    entries = [entry("users", name, owner=name) for name in ("A", "B", "C", "D", "SYS")]
+    for owner, name in (full.split(".") for full in [*tables, "SYS.OWN"]):
+        entries += [table(name, owner=owner), *constraint(name, name, "P", "ID", owner=owner)]
+    for number, (child, parent) in enumerate(references):
+        owner, name = child.split(".")
+        remote = dict(zip(("r_owner", "r_constraint_name"), parent.split(".")))
+        entries += constraint(f"FK{number}", name, "R", "ID", owner=owner, **remote)
+    source = dictionary(spark, *entries)
+    foreign_keys = constraints.foreign_keys(source)
+    assert_rows(
+        table_load_order(objects.tables(source), foreign_keys).drop("source_id", "schema_name"),
+        [
+            *((name, 0, 0) for name in ("ROOT", "TREE", "ALONE")),
+            ("CHILD", 1, 1),
+            ("LEAF", 2, 2),
+            *((name, 1, None) for name in ("HEN", "EGG", "CHICK")),
+        ],
+    )
+    assert_rows(
+        schema_groups(objects.schemas(source), foreign_keys).drop("source_id"),
+        [("A", "A", 2), ("B", "A", 2), ("C", "C", 1), ("D", "D", 1)],
+    )
