@@ -1,6 +1,6 @@
 """How far replication may go while transactions are open on the source, and what then waits."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.sql import literal
-from tableferry.operators.search import with_position
-from tableferry.runtime import collect_metadata, report_frame, union_all
+from tableferry.operators.dominance import UNBOUNDED, dominated_counts
 
 POLLS_SCHEMA = "polled_at timestamp_ntz, start_time string"
-POLLS_PER_SCAN = 1000
 
 # The source reports a transaction's start as MM/DD/YY HH24:MI:SS.
 _START_TIME = r"r'\A(\d\d)/(\d\d)/(\d\d) ((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z'"
 
-_BACKLOG_STATES = {
-    "ready_rows": "_arrived <= polled_at AND _time <= horizon_ts",
-    "held_rows": "_arrived <= polled_at AND _time > horizon_ts",
-    "in_flight_rows": "_arrived > polled_at AND _time > horizon_ts AND _time <= polled_at",
-    "missed_rows": "_arrived > polled_at AND _time <= horizon_ts",
+# What a poll has to know: how many changes had arrived by one time and were made by another.
+_CORNERS = {
+    "arrived": ("polled", UNBOUNDED),
+    "safe": (UNBOUNDED, "horizon"),
+    "made": (UNBOUNDED, "greatest(polled, horizon)"),
+    "safe_arrived": ("polled", "horizon"),
+    "made_arrived": ("polled", "greatest(polled, horizon)"),
 }
+# About half an hour, in microseconds.
+_SPAN_BITS = 31
 
 
 class Poll(NamedTuple):
@@ -49,10 +51,10 @@ def safe_horizons(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_schedule(polls: DataFrame) -> list[Poll]:
-    """The polls and their horizons in time order, to run one catch-up for each."""
-    horizons = safe_horizons(polls).select(*Poll._fields)
-    return sorted(Poll(*row) for row in collect_metadata(horizons, "polls"))
+def poll_schedule(polls: DataFrame) -> Iterator[Poll]:
+    """The polls and their horizons in time order, fetched as the catch-ups get to them."""
+    horizons = safe_horizons(polls).select(*Poll._fields).orderBy("polled_at")
+    return (Poll(*row) for row in horizons.toLocalIterator())
 
 
 def latest_horizon(polls: DataFrame) -> datetime | None:
@@ -61,40 +63,36 @@ def latest_horizon(polls: DataFrame) -> datetime | None:
 
 
 def backlog(arrivals: DataFrame, polls: DataFrame) -> DataFrame:
-    """Per poll, the lag it forces and how many changes were in each of ``_BACKLOG_STATES``.
+    """Per poll, the lag it forces and the state of the changes, from one scan of them.
 
-    ``arrivals`` has the ``_time`` and ``_arrived`` of each distinct change.
+    ``arrivals`` has the ``_time`` and ``_arrived`` of each distinct change. One that has arrived is
+    ready if it was made by the horizon, and else held. One that has not is missed if it was made by
+    the horizon, and else in flight if it was made by the poll.
     """
-    schema = ", ".join(["polled_at timestamp_ntz", *(f"{name} bigint" for name in _BACKLOG_STATES)])
-    schedule = poll_schedule(polls)
-    scans = [
-        _state_counts(arrivals, schedule[start : start + POLLS_PER_SCAN])
-        for start in range(0, len(schedule), POLLS_PER_SCAN)
-    ]
-    counts = union_all(scans or [report_frame(polls.sparkSession, [], schema)])
-    return (
+    listed = ", ".join(f"'{name}', {x}, {y}" for name, (x, y) in _CORNERS.items())
+    corners = (
         safe_horizons(polls)
-        .join(counts, "polled_at", "left")
+        .selectExpr("*", _microseconds("polled_at", "polled"))
+        .selectExpr("*", _microseconds("horizon_ts", "horizon"))
+        .selectExpr(*Poll._fields, f"stack({len(_CORNERS)}, {listed}) AS (corner, x, y)")
+    )
+    points = arrivals.selectExpr(_microseconds("_arrived", "x"), _microseconds("_time", "y"))
+    counts = (f"sum(points) FILTER (WHERE corner = '{name}') AS {name}" for name in _CORNERS)
+    return (
+        dominated_counts(points, corners, _SPAN_BITS)
+        .groupBy(*Poll._fields)
+        .agg(*map(F.expr, counts))
         .selectExpr(
             *Poll._fields,
             "CAST(floor(CAST(polled_at - horizon_ts AS DECIMAL(24, 6))) AS BIGINT) AS lag_seconds",
-            *(f"nvl({name}, 0) AS {name}" for name in _BACKLOG_STATES),
+            "safe_arrived AS ready_rows",
+            "arrived - safe_arrived AS held_rows",
+            "made - made_arrived - (safe - safe_arrived) AS in_flight_rows",
+            "safe - safe_arrived AS missed_rows",
         )
     )
 
 
-def _state_counts(arrivals: DataFrame, polls: Sequence[Poll]) -> DataFrame:
-    """Changes that no poll can tell apart are counted together before any poll looks at them."""
-    marks = [literal(time) for time in (None, *sorted({time for poll in polls for time in poll}))]
-    for column in ("_arrived", "_time"):
-        arrivals = with_position(arrivals, f"{column}_cell", column, [marks], comparison="<")
-    cells = arrivals.groupBy("_arrived_cell", "_time_cell").agg(
-        F.expr("max(_arrived) AS _arrived"), F.expr("max(_time) AS _time"), F.expr("count(*) AS n")
-    )
-    listed = ", ".join(f"struct({literal(at)}, {literal(horizon)})" for at, horizon in polls)
-    sums = (f"sum(n) FILTER (WHERE {state}) AS {name}" for name, state in _BACKLOG_STATES.items())
-    return (
-        cells.selectExpr("*", f"inline(array({listed})) AS (polled_at, horizon_ts)")
-        .groupBy("polled_at")
-        .agg(*map(F.expr, sums))
-    )
+def _microseconds(time: str, name: str) -> str:
+    seconds = f"CAST({time} - {literal(datetime.min)} AS DECIMAL(18, 6))"
+    return f"bigint({seconds} * 1000000) AS {name}"

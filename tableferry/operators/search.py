@@ -10,14 +10,9 @@ from tableferry.functions.sql import literals
 
 
 def with_position(
-    rows: DataFrame,
-    result: str,
-    value: str,
-    cuts: Sequence[Sequence[str]],
-    choice: str = "0",
-    comparison: str = "<=",
+    rows: DataFrame, result: str, value: str, cuts: Sequence[Sequence[str]], choice: str = "0"
 ) -> DataFrame:
-    """Add ``result``: the position of the last cut for which ``cut <comparison> value`` holds.
+    """Add ``result``: the position of the last cut that does not exceed ``value``.
 
     ``cuts`` are lists of SQL constants in ascending order, and each row searches the list numbered
     ``choice``. A list's first cut is never compared: it stands for everything below the second,
@@ -34,7 +29,7 @@ def with_position(
     )
     for bit in reversed(range((max(map(len, cuts)) - 1).bit_length())):
         probe = f"{result} + {1 << bit}"
-        passes = f"{probe} < _end AND get(_cuts, {probe}) {comparison} {value}"
+        passes = f"{probe} < _end AND get(_cuts, {probe}) <= {value}"
         rows = rows.withColumn(result, F.expr(f"IF({passes}, {probe}, {result})"))
     # The one-element explode keeps Spark from copying the whole search into later filters.
     found = rows.selectExpr(f"* EXCEPT ({result})", f"explode_outer(array({result})) AS {result}")

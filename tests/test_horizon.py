@@ -10,7 +10,7 @@ from tableferry.jobs import changes, loading, quality
 from tableferry.operators import horizon, profiling
 from tableferry.plans.tables import ColumnPlan
 from tests.builders import at, frame, planned
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, duck, physical_plan
 
 SECOND = timedelta(seconds=1)
 
@@ -41,9 +41,8 @@ def test_only_readable_start_times_hold_the_horizon_back(spark):
     )
 
 
-@pytest.mark.parametrize("poll_count", [0, 5, 130])
-def test_backlog_counts(spark, monkeypatch, poll_count):
-    monkeypatch.setattr(horizon, "POLLS_PER_SCAN", 100)
+@pytest.mark.parametrize("poll_count", [0, 5, 1300])
+def test_backlog_counts(spark, poll_count):
     chance = random.Random(poll_count)
     starts = {at(hour): at(hour - chance.randint(-1, 4)) for hour in range(poll_count)}
     times = [at(hour) - SECOND * back for hour in range(-2, poll_count + 2) for back in range(3)]
@@ -68,6 +67,11 @@ def test_backlog_counts(spark, monkeypatch, poll_count):
     assert_rows(counts, [expected(polled, start - SECOND) for polled, start in starts.items()])
 
 
+def test_the_backlog_scans_the_log_once(spark, small_dir):
+    plan = physical_plan(changes.replication_backlog(spark, small_dir))
+    assert plan.count("FileScan parquet [log_seq") == 1
+
+
 def test_split_points_of_the_sample(spark, data_dir):
     keys = [
         key
