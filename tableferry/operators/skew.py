@@ -11,9 +11,10 @@ from tableferry.functions.sql import literal, literals, quoted, quoted_all
 from tableferry.operators.search import with_position
 from tableferry.runtime import collect_metadata
 
-# A key is hot if it has more than this share of the rows, and more than this many.
-HOT_KEY_SHARE = 0.01
+# A key is hot if it has more than half a shuffle partition's share of the rows, and more than this
+# many. That share is taken to lie between one in so few and one in so many, which sizes the sketch.
 MIN_HOT_ROWS = 10_000
+FEWEST_SHARES, MOST_SHARES = 100, 20_000
 
 # Into how many pieces a hot key is cut: for a join, and for an ordered scan.
 SALTS = 1024
@@ -45,11 +46,12 @@ class KeyProfile:
 
 def profile_keys(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
     """Measure the keys and find the hot ones, in one pass into a sketch of fixed size."""
-    key_hash, most = f"xxhash64({', '.join(quoted_all(key))})", round(1 / HOT_KEY_SHARE)
-    frequent = f"approx_top_k({key_hash}, {most}, {5 * most})"
+    key_hash = f"xxhash64({', '.join(quoted_all(key))})"
+    shares = min(max(FEWEST_SHARES, 2 * _task_count(rows)), MOST_SHARES)
+    frequent = f"approx_top_k({key_hash}, {shares}, {5 * shares})"
     measures = rows.selectExpr("count(*)", f"sum({key_bytes_sql(rows, key)})", frequent)
     total, size, top = measures.first()
-    hot = [value for value, count in top if count > max(MIN_HOT_ROWS, HOT_KEY_SHARE * total)]
+    hot = [value for value, count in top if count > max(MIN_HOT_ROWS, total / shares)]
     is_hot = f"{key_hash} IN ({literals(hot)})" if hot else None
     return KeyProfile(list(key), total, is_hot, keys_for_broadcast(rows, key, size or 0))
 

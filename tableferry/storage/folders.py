@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from functools import cached_property
+from functools import cache, cached_property
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -88,8 +88,9 @@ class OwnFolder(Folder):
     folder is removed on exit.
     """
 
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path(), True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or just its entry ``name``."""
+        self._file_system.delete(self._hadoop_path(name), True)
 
     def __enter__(self) -> OwnFolder:
         return self
@@ -114,9 +115,14 @@ def _checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise StateError("set spark.checkpoint.dir to a folder that all executors share")
+    return _temporary_root()
+
+
+@cache
+def _temporary_root() -> str:
+    """Stands in for the shared folder where all of Spark runs in one process."""
     temporary = tempfile.mkdtemp(prefix="tableferry-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return f"file:{temporary}"

@@ -19,16 +19,10 @@ from tableferry.operators.routing import (
 from tableferry.operators.skew import profile_keys
 from tableferry.plans.layouts import Layout, Scheme
 from tableferry.plans.tables import TableName
-from tableferry.runtime import (
-    collect_metadata,
-    report_frame,
-    run_concurrently,
-    run_together,
-    union_all,
-)
+from tableferry.runtime import collect_metadata, report_frame, run_concurrently, union_all
 from tableferry.sources.exports import SourceTable
 from tableferry.storage.folders import scratch_folder
-from tableferry.storage.parquet import write_fresh
+from tableferry.storage.parquet import read_folders, write_fresh
 from tableferry.storage.tables import Table
 from tableferry.workflows.target import Failure, Target
 
@@ -40,17 +34,22 @@ def write_partitioned(
 ) -> DataFrame:
     """Store the rows in folders by partition and subpartition, and return all of them, routed.
 
-    Rows that fit nothing at either level go to ``rejects`` instead.
+    Rows that fit nothing at either level go to ``rejects`` instead. One scan files both kinds, and
+    the folder of the rejected ones is then moved out of the table's.
     """
     routed, levels = route(rows, layout), folder_levels(layout)
-    fits = f"{levels[-1]} IS NOT NULL"
-    staged, rejected = run_together(
-        rows.sparkSession,
-        lambda: destination.stage(grouped_for_writing(routed.where(fits), layout), levels),
-        lambda: rejects.replace(routed.where(f"NOT {fits}")),
+    fits = F.col(levels[-1]).isNotNull()
+    staged = destination.stage(
+        grouped_for_writing(routed, layout).withColumn("_fits", fits), ["_fits", *levels]
+    ).folder
+    placed, unplaced = (
+        [name] if staged.exists(name) else [] for name in ("_fits=true", "_fits=false")
     )
-    destination.adopt(staged)
-    return staged.read().unionByName(rejected)
+    rejected = rejects.replace(read_folders(staged, unplaced, routed.schema))
+    for name in unplaced:
+        staged.remove(name)
+    destination.publish(routed.schema, {staged.name: f"{staged.name}/{name}" for name in placed})
+    return destination.read().unionByName(rejected)
 
 
 def load_in_layouts(

@@ -12,11 +12,15 @@ from tableferry.operators import replay, skew, validation
 from tableferry.operators.lineage import key_lineage
 from tableferry.operators.reconciliation import differences
 from tableferry.plans.constraints import ForeignKey, Key
+from tableferry.plans.layouts import table_layouts
 from tableferry.runtime import union_all
 from tableferry.session import build_session
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable
-from tests.builders import dictionary, entry, table
+from tableferry.storage.folders import scratch_folder
+from tableferry.workflows.partitioned import write_partitioned
+from tableferry.workflows.target import Target
+from tests.builders import dictionary, entry, partitioned, table
 
 ROWS = 120_000
 NAME = ("APP", "T")
@@ -83,6 +87,15 @@ def plain_join(spark):
     return skewed(spark).join(spark.range(9).toDF("k"), "k")
 
 
+def partitioned_load(spark):
+    """Its tasks should read the source once, and the ten rejected rows once more."""
+    catalog = dictionary(spark, *partitioned("T", "RANGE", ["ID"], MOST=str(ROWS - 10)))
+    target = Target(scratch_folder(spark, "partitioned"))
+    tables = target.table(*NAME), target.table(*NAME, "rejects")
+    write_partitioned(skewed(spark), table_layouts(catalog, [NAME])[NAME], *tables)
+    return spark.range(0)
+
+
 SKEW_PROOF = (
     replayed,
     redelivered,
@@ -107,7 +120,7 @@ def main(log_dir: str) -> None:
     }
     spark = build_session("local[*]", settings)
     skew.MAX_BROADCAST_BYTES = -1
-    for work in (*SKEW_PROOF, plain_join):
+    for work in (*SKEW_PROOF, plain_join, partitioned_load):
         spark.sparkContext.setLocalProperty("workload", work.__name__)
         work(spark).write.format("noop").mode("overwrite").save()
     spark.stop()

@@ -1,9 +1,9 @@
-"""No task receives a hot key whole."""
+"""No task receives a hot key whole, and no table is read more often than needed."""
 
 import json
 import subprocess
 import sys
-from collections import Counter
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -15,20 +15,33 @@ from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
-def largest_shuffle_read(tmp_path_factory) -> Counter:
-    """Per workload, the most rows that any one task received, from the event log."""
+def task_metrics(tmp_path_factory) -> dict[str, list[dict]]:
+    """Per workload, what the event log says of each task."""
     log_dir = tmp_path_factory.mktemp("events")
     command = [sys.executable, "-m", "tests.skewed_workloads", str(log_dir)]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=900)
     (log,) = log_dir.glob("local-*")
-    workload_of, largest = {}, Counter()
+    workload_of, tasks = {}, defaultdict(list)
     for event in map(json.loads, log.read_bytes().splitlines()):
         if event["Event"] == "SparkListenerStageSubmitted":
             workload_of[event["Stage Info"]["Stage ID"]] = event["Properties"]["workload"]
         elif event["Event"] == "SparkListenerTaskEnd":
-            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            largest |= Counter({workload_of[event["Stage ID"]]: read})
-    return largest
+            tasks[workload_of[event["Stage ID"]]].append(event["Task Metrics"])
+    return tasks
+
+
+@pytest.fixture(scope="module")
+def largest_shuffle_read(task_metrics) -> dict[str, int]:
+    """Per workload, the most rows that any one task received."""
+    return {
+        name: max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        for name, tasks in task_metrics.items()
+    }
+
+
+def test_a_partitioned_load_reads_its_source_once(task_metrics):
+    reads = (task["Input Metrics"]["Records Read"] for task in task_metrics["partitioned_load"])
+    assert sum(reads) == ROWS + 10
 
 
 @pytest.mark.parametrize("work", SKEW_PROOF)
@@ -45,3 +58,11 @@ def test_a_skew_join_gives_the_rows_of_a_plain_join(spark, small_keys_are_hot, h
     rows = spark.range(3000).selectExpr("id", "int(get(array(7, 8, id), int(id % 4))) AS k")
     other = frame(spark, "k bigint, v string", (7, "a"), (7, "b"), (2, "c"), (None, "d"))
     assert_rows(skew.skew_join(rows, other, ["k"], how), rows.join(other, "k", how))
+
+
+@pytest.mark.parametrize(("partitions", "hot_rows"), [(8, 0), (1000, 1000)])
+def test_what_is_hot_follows_the_size_of_a_task(spark, small_keys_are_hot, partitions, hot_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = session.range(200_000).selectExpr("IF(id % 200 = 0, -1, id) AS k")
+    assert rows.where(skew.profile_keys(rows, ["k"]).is_hot or "false").count() == hot_rows
