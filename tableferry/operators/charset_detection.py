@@ -1,28 +1,34 @@
-"""Guessing how invalid UTF-8 came about, and proposing the text that was meant.
+"""Guessing how invalid text came about, and proposing the text that was meant.
 
 A client that claims the database's character set gets its bytes stored unchecked, so a UTF-8 column
-can hold text in any legacy set, even in part of a value. Well-formed stretches are kept. Known
-deformations of UTF-8 are recognised by their shape. The remaining stray bytes are decoded in the
-candidate set under which they are most likely, judged by how common each resulting character is,
-both in general and in the table's own valid text, and by how well it fits its neighbours.
+can hold text in any legacy set, even in part of a value. Several readings of each value compete:
+
+- all of it in one of the candidate sets;
+- just its stray bytes in such a set, between well-formed stretches;
+- UTF-8 that was cut off within a character, or deformed in a known way, if that explains all of it.
+
+A reading is the likelier the more common each resulting character is, both in general and in the
+table's own valid text, and the better it fits its neighbours.
 """
 
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.charsets import HIGH_BYTES, UTF_8, SingleByte
+from tableferry.functions.charsets import HIGH_BYTES, UTF_8, UTF_16BE, Charset, SingleByte
 from tableferry.functions.sql import literal, literals, quoted
 from tableferry.operators.audit import audited_columns
 from tableferry.plans.tables import PlannedTable
-from tableferry.runtime import collect_metadata
+from tableferry.runtime import collect_metadata, union_all
 from tableferry.sources.exports import row_address
 
+UNKNOWN = "unknown"
+
 # Per candidate set: its prior share, and the non-ASCII letters of its languages, commonest first.
 CANDIDATES = {
     "windows-1252": (0.55, "éäüöáóíàèñçãßêåøúõôâæòùìîûëïœÿ"),
@@ -36,101 +42,188 @@ COMMON_SYMBOLS = "’–“”€°«»‘„—…£§ "
 # How many observed characters it takes for the table's own text to weigh as much as the lists.
 PRIOR_WEIGHT = 200
 
+# The log-odds of a value being cut off and of its mixing character sets, and then of each
+# well-formed character in it, and of each place where one touches a stray byte.
+_CUT_OFF, _MIXED, _WELL_FORMED, _TOUCHING = -2.0, -2.0, -4.0, -6.0
+
 # The patterns run over text with one character per byte.
 _TAIL = r"[\x80-\xBF]"
 _SEQUENCE = (
     rf"(?:[\xC2-\xDF]|\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF]{_TAIL}|\xED[\x80-\x9F]"
     rf"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3]{_TAIL}|\xF4[\x80-\x8F]){_TAIL}){_TAIL}"
 )
+_BEYOND_UNICODE = rf"(?:\xF0[\x80-\x8F]|\xF4[\x90-\xBF]|[\xF5-\xF7]{_TAIL}){_TAIL}{{2}}"
 _SURROGATE = "hex(53248 + ascii(substr(piece, {0})) % 64 * 64 + ascii(substr(piece, {0} + 1)) % 64)"
-# Deformed UTF-8: its name, its pattern, and the repair of a matching ``piece``.
+# Deformed UTF-8: its name, its log-odds, its pattern, and the repair of a matching ``piece``.
 _DEFORMATIONS = (
+    (UNKNOWN, -14.0, rf"\xE0[\x80-\x9F]{_TAIL}|\xED[\xA0-\xBF]{_TAIL}|{_BEYOND_UNICODE}", "'�'"),
     (
         "cesu-8",
+        -4.0,
         rf"\xED[\xA0-\xAF]{_TAIL}\xED[\xB0-\xBF]{_TAIL}",
         f"decode(unhex({_SURROGATE.format(2)} || {_SURROGATE.format(5)}), 'UTF-16BE')",
     ),
-    ("modified utf-8", r"\xC0\x80", "chr(0)"),
-    ("truncated utf-8", rf"(?:[\xE0-\xEF]{_TAIL}|[\xF0-\xF4]{_TAIL}{{1,2}})\z", "''"),
-    ("unknown", rf"[\xE0\xED]{_TAIL}{{2}}|[\xF0-\xF7]{_TAIL}{{3}}", "'�'"),
+    ("modified utf-8", -4.0, r"\xC0\x80", "chr(0)"),
 )
-_DEFORMED = "|".join(pattern for _, pattern, _ in _DEFORMATIONS)
+# A surrogate pair has to be tried before its halves.
+_DEFORMED = "|".join(pattern for _, _, pattern, _ in reversed(_DEFORMATIONS))
+_UNFINISHED = rf"(?:[\xC2-\xF4]|[\xE0-\xF4]{_TAIL}|[\xF0-\xF4]{_TAIL}{{2}})\z"
 
 _KINDS = list(product(("none", "ascii", "accented", "foreign", "symbol"), (False, True)))
 
 
 def propose_repairs(table: PlannedTable) -> DataFrame:
-    """Per invalid UTF-8 value, the likeliest ``charset``, its ``confidence`` and ``repaired_text``.
+    """Per invalid value, the likeliest ``charset``, its ``confidence`` and ``repaired_text``.
 
-    The table is scanned twice, to count characters and to repair, and its rows are not shuffled.
+    The confidence is that reading's share among all readings. What none explains is ``unknown``
+    with a confidence of 0, and gets U+FFFD in place of its ill-formed parts. UTF-8 columns are
+    scanned twice, to count characters and to repair, and no rows are shuffled.
     """
-    values = _text_values(table)
-    observed = _character_counts(values.where("is_valid_utf8(text)"))
-    scores = ", ".join(_score_sql(name, observed) for name in CANDIDATES)
-    alphabets = literals(SingleByte(name).high_characters for name in CANDIDATES)
-    # Runs of ASCII score alike under all candidates, so only their ends are kept as context.
-    strays = f"regexp_replace(bytes, {literal(f'{_SEQUENCE}|{_DEFORMED}')}, ' ')"
-    evidence = rf"regexp_replace({strays}, r'(?<=\p{{ASCII}})\p{{ASCII}}+(?=\p{{ASCII}})', '')"
-    pieces = literal(rf"(?:\p{{ASCII}}|{_SEQUENCE})++|{_DEFORMED}|[\x80-\xFF]")
-    shapes = " ".join(
-        f"WHEN exists(pieces, piece -> {_is(pattern)}) THEN '{name}'"
-        for name, pattern, _ in _DEFORMATIONS
+    others = {column.charset for column in audited_columns(table, large_objects=True)} - {UTF_8}
+    proposals = [_for_utf8(_text_values(table, UTF_8))]
+    for charset in others:
+        invalid = _text_values(table, charset).where(charset.is_invalid(F.col("raw")))
+        proposals.append(_for_utf16(invalid) if charset == UTF_16BE else _marked(invalid, charset))
+    return union_all(proposals)
+
+
+def _text_values(table: PlannedTable, charset: Charset) -> DataFrame:
+    pairs = ", ".join(
+        f"{literal(column.plan.name)}, binary({quoted(column.field.name)})"
+        for column in audited_columns(table, large_objects=True)
+        if column.charset == charset
+    )
+    texts = F.expr(f"explode(CAST(map({pairs}) AS MAP<STRING, BINARY>)) AS (column_name, raw)")
+    return table.source.rows.select(row_address(table.source.address), texts)
+
+
+def _proposals(rows: DataFrame, charset: str, confidence: str, text: str) -> DataFrame:
+    return rows.selectExpr(
+        "row_addr",
+        "column_name",
+        f"{charset} AS charset",
+        f"IF(charset = '{UNKNOWN}', 0d, round({confidence}, 3)) AS confidence",
+        f"{text} AS repaired_text",
+    )
+
+
+def _marked(invalid: DataFrame, charset: Charset) -> DataFrame:
+    decoded = invalid.withColumn("text", charset.decoded(F.col("raw")))
+    return _proposals(decoded, f"'{UNKNOWN}'", "0", "text")
+
+
+def _for_utf16(invalid: DataFrame) -> DataFrame:
+    """Drops an unfinished last character, and replaces surrogates that have no partner."""
+    units = "left(hex(raw), octet_length(raw) DIV 2 * 4)"
+    unpaired = r"\G((?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+)...."
+    mended = invalid.selectExpr(
+        "*",
+        rf"regexp_replace({units}, r'D[89AB]..\z', '') AS finished",
+        f"regexp_replace(finished, r'{unpaired}', '$1FFFD') AS paired",
     )
-    return (
-        values.where("NOT is_valid_utf8(text)")
-        .selectExpr("* EXCEPT (text)", "decode(binary(text), 'ISO-8859-1') AS bytes")
+    charset = f"IF(paired = finished, 'truncated utf-16', '{UNKNOWN}')"
+    return _proposals(mended, charset, "1", "decode(unhex(paired), 'UTF-16BE')")
+
+
+def _for_utf8(values: DataFrame) -> DataFrame:
+    texts = values.selectExpr("*", "string(raw) AS text")
+    observed = _character_counts(texts.where("is_valid_utf8(text)"))
+    # Whole characters, even deformed ones, are replaced by the byte 1, so that strays remain.
+    whole_characters = literal(f"{_SEQUENCE}|{_DEFORMED}")
+    deformities = " + ".join(
+        f"{odds - _WELL_FORMED} * size(filter(kept, piece -> {_is(pattern)}))"
+        for _, odds, pattern, _ in _DEFORMATIONS
+    )
+    judged = (
+        texts.where("NOT is_valid_utf8(text)")
+        .selectExpr("row_addr", "column_name", "decode(raw, 'ISO-8859-1') AS bytes")
         .selectExpr(
-            "* EXCEPT (bytes)",
-            f"regexp_extract_all(bytes, {pieces}, 0) AS pieces",
-            f"transform(split(concat(' ', {evidence}, ' '), ''), byte -> ascii(byte)) AS codes",
+            "*",
+            f"regexp_extract_all(bytes, {whole_characters}, 0) AS kept",
+            f"regexp_replace(bytes, {whole_characters}, chr(1)) AS strays",
         )
-        .selectExpr("*", "array_max(codes) > 127 AS has_strays", f"array({scores}) AS scores")
-        .selectExpr("*", "int(array_position(scores, array_max(scores))) - 1 AS best")
         .selectExpr(
-            "row_addr",
-            "column_name",
-            f"IF(has_strays, array({literals(CANDIDATES)})[best], CASE {shapes} END) AS charset",
-            """IF(has_strays, round(1 / aggregate(scores, 0d, (odds, score) ->
-                odds + exp(score - scores[best])), 3), 1) AS confidence""",
-            f"{_repair_sql(f'array({alphabets})[best]')} AS repaired_text",
+            "*",
+            f"double({_WELL_FORMED} * size(kept) + {deformities}) AS kept_score",
+            f"regexp_extract(strays, {literal(_UNFINISHED)}, 0) AS unfinished",
+            f"{_codes_sql('bytes')} AS all_codes",
+            f"{_codes_sql('strays')} AS stray_codes",
         )
+        .selectExpr("*", "size(filter(stray_codes, code -> code > 127)) AS stray_count")
+        .selectExpr("*", f"array_compact(array({', '.join(_readings(observed))})) AS readings")
+        .selectExpr("*", "array_max(readings) AS best")
     )
+    odds = "aggregate(readings, 0d, (sum, reading) -> sum + exp(reading.score - best.score))"
+    return _proposals(judged, "best.charset", f"1 / {odds}", _repair_sql())
 
 
-def _text_values(table: PlannedTable) -> DataFrame:
-    pairs = ", ".join(
-        f"{literal(column.plan.name)}, string({quoted(column.field.name)})"
-        for column in audited_columns(table, large_objects=True)
-        if column.charset is UTF_8
-    )
-    texts = F.expr(f"explode(CAST(map({pairs}) AS MAP<STRING, STRING>)) AS (column_name, text)")
-    return table.source.rows.select(row_address(table.source.address), texts)
+def _readings(observed: Mapping[str, Counter]) -> Iterator[str]:
+    """SQL for each reading, which is null where it does not apply.
+
+    A reading names the ``alphabet`` of stray bytes, whether well-formed stretches count as stray
+    too, and how many bytes at the end it drops.
+    """
+
+    def reading(applies: str, score: str, charset: str, alphabet="", whole=False, drop="0") -> str:
+        return f"""IF({applies}, struct({score} AS score, {charset} AS charset,
+            {literal(alphabet)} AS alphabet, {whole} AS whole, {drop} AS dropped), NULL)"""
+
+    touching = rf"{_TOUCHING} * regexp_count(strays, r'\x01(?=\P{{ASCII}})|(?<=\P{{ASCII}})\x01')"
+    for name in CANDIDATES:
+        known = literal(name), SingleByte(name).high_characters
+        yield reading("true", _score_sql("all_codes", name, observed), *known, whole=True)
+        mixed = f"{_score_sql('stray_codes', name, observed)} + kept_score + {_MIXED} + {touching}"
+        yield reading("size(kept) > 0 AND stray_count > 0", mixed, *known)
+
+    cut_off = f"kept_score + {_CUT_OFF} + {_doubles(_lead_byte_odds(observed))}[ascii(unfinished)]"
+    explained = "stray_count > 0 AND stray_count = length(unfinished)"
+    yield reading(explained, cut_off, "'truncated utf-8'", drop="stray_count")
+    shapes = (f"WHEN exists(kept, piece -> {_is(p)}) THEN '{n}'" for n, _, p, _ in _DEFORMATIONS)
+    yield reading("stray_count = 0", "kept_score", f"CASE {' '.join(shapes)} END")
+
+
+def _codes_sql(text: str) -> str:
+    """Runs of ASCII score alike under all candidates, so only their ends are kept as context."""
+    evidence = rf"regexp_replace({text}, r'(?<=\p{{ASCII}})\p{{ASCII}}+(?=\p{{ASCII}})', '')"
+    return f"transform(split(concat(' ', {evidence}, ' '), ''), byte -> ascii(byte))"
+
+
+def _lead_byte_odds(observed: Mapping[str, Counter]) -> Iterator[float]:
+    """Per byte, how likely a character beyond ASCII is to begin with it in UTF-8."""
+    shares = Counter()
+    for name, (share, letters) in CANDIDATES.items():
+        for letter in letters + COMMON_SYMBOLS:
+            frequency = math.exp(_log_frequency(letter, letters, observed[name]))
+            shares[letter.encode()[0]] += share * frequency
+    return (math.log(shares[byte] + 0.002) for byte in range(256))
 
 
-def _character_counts(valid: DataFrame) -> Counter:
-    """How often each of the candidates' few hundred characters occurs, ignoring case."""
-    known = {character for name in CANDIDATES for character in SingleByte(name).high_characters}
+def _character_counts(valid: DataFrame) -> dict[str, Counter]:
+    """Per candidate, how often its characters occur, ignoring case, in texts that it could hold."""
+    alphabets = ((name, SingleByte(name).high_characters.replace("�", "")) for name in CANDIDATES)
+    holders = (f"IF(btrim(high, {literal(own)}) = '', '{name}', NULL)" for name, own in alphabets)
     found = (
         valid.where("octet_length(text) > char_length(text)")
-        .selectExpr(r"explode(regexp_extract_all(text, r'\P{ASCII}', 0)) AS letter")
-        .where(f"letter IN ({literals(sorted(known - {'�'}))})")
+        .selectExpr(r"regexp_replace(text, r'\p{ASCII}+', '') AS high")
+        .selectExpr("high", f"explode(array_compact(array({', '.join(holders)}))) AS name")
+        .selectExpr("name", "explode(split(high, '')) AS letter")
     )
-    counts = Counter()
-    for character, count in collect_metadata(found.groupBy("letter").count(), "characters"):
-        counts[character.lower()] += count
+    counts = {name: Counter() for name in CANDIDATES}
+    for name, letter, count in collect_metadata(found.groupBy(found.columns).count(), "characters"):
+        counts[name][letter.lower()] += count
     return counts
 
 
-def _score_sql(name: str, observed: Mapping[str, int]) -> str:
+def _score_sql(codes: str, name: str, observed: Mapping[str, Counter]) -> str:
     """The log-likelihood of ``codes`` under one candidate, from tables indexed by byte."""
     share, letters = CANDIDATES[name]
     characters = bytes(range(0x80)).decode() + SingleByte(name).high_characters
     kinds = f"array({literals(_KINDS.index(_kind(character)) for character in characters)})"
-    weights = _doubles(_log_frequency(character, letters, observed) for character in characters)
+    weights = _doubles(_log_frequency(c, letters, observed[name]) for c in characters)
     fits = _doubles(_fit(before, after) for before, after in product(_KINDS, _KINDS))
-    return f"""aggregate(sequence(1, size(codes) - 1), {math.log(share)}d, (score, i) -> score
-        + {weights}[codes[i]]
-        + {fits}[{kinds}[codes[i - 1]] * {len(_KINDS)} + {kinds}[codes[i]]])"""
+    return f"""aggregate(sequence(1, size({codes}) - 1), {math.log(share)}d, (sum, i) -> sum
+        + {weights}[{codes}[i]]
+        + {fits}[{kinds}[{codes}[i - 1]] * {len(_KINDS)} + {kinds}[{codes}[i]]])"""
 
 
 def _log_frequency(character: str, letters: str, observed: Mapping[str, int]) -> float:
@@ -142,8 +235,9 @@ def _log_frequency(character: str, letters: str, observed: Mapping[str, int]) ->
     else:
         expected = 0.02 if small in COMMON_SYMBOLS else 1e-9 if small == "�" else 1e-4
     total = sum(observed.values())
-    # The valid text never gets more than half the say, as the invalid may be in another language.
-    frequency = expected + observed.get(small, 0) / (total + PRIOR_WEIGHT)
+    # The lists always keep a tenth of the say, as the invalid text may be in another language.
+    weight = max(PRIOR_WEIGHT, total / 9)
+    frequency = (expected * weight + observed.get(small, 0)) / (weight + total)
     return math.log(frequency / 5 if character.isupper() else frequency)
 
 
@@ -169,11 +263,15 @@ def _fit(before: tuple[str, bool], after: tuple[str, bool]) -> float:
     return script_fit + case_fit
 
 
-def _repair_sql(alphabet: str) -> str:
-    known = " ".join(f"WHEN {_is(pattern)} THEN {repair}" for _, pattern, repair in _DEFORMATIONS)
-    return f"""array_join(transform(pieces, piece -> CASE {known}
+def _repair_sql() -> str:
+    """The text of ``bytes`` under the reading ``best``."""
+    stretches = literal(rf"(?:\p{{ASCII}}|{_SEQUENCE})++|{_DEFORMED}|\P{{ASCII}}")
+    pieces = rf"""IF(best.whole, regexp_extract_all(bytes, r'\p{{ASCII}}++|\P{{ASCII}}', 0),
+        regexp_extract_all(left(bytes, length(bytes) - best.dropped), {stretches}, 0))"""
+    known = " ".join(f"WHEN {_is(pattern)} THEN {repair}" for *_, pattern, repair in _DEFORMATIONS)
+    return f"""array_join(transform({pieces}, piece -> CASE {known}
         WHEN length(piece) = 1 AND ascii(piece) >= {HIGH_BYTES[0]}
-            THEN substr({alphabet}, ascii(piece) - {HIGH_BYTES[0] - 1}, 1)
+            THEN substr(best.alphabet, ascii(piece) - {HIGH_BYTES[0] - 1}, 1)
         ELSE string(encode(piece, 'ISO-8859-1')) END), '')"""
 
 

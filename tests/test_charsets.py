@@ -1,5 +1,6 @@
 """Byte-level checks agree with Python's codecs. All corrupted text here is made up."""
 
+from contextlib import suppress
 from itertools import product
 
 import pytest
@@ -10,8 +11,9 @@ from tableferry.functions.charsets import UTF_8, UTF_16BE, charset_named
 from tableferry.jobs import quality
 from tableferry.operators.charset_detection import propose_repairs
 from tableferry.plans.tables import ColumnPlan
+from tableferry.runtime import union_all
 from tests.builders import frame, planned
-from tests.support import assert_rows, bag
+from tests.support import assert_rows
 
 # Bytes on both sides of every boundary that the encodings care about.
 EDGE_BYTES = {
@@ -116,8 +118,56 @@ def test_deformed_utf8_is_named_and_valid_parts_are_kept(spark):
     assert {raw: (row.charset, row.repaired_text) for raw, row in found.items()} == cases
 
 
+def test_last_letters_are_told_from_cut_off_characters(spark):
+    cases = {
+        "Вот и всё".encode("cp1251"): ("windows-1251", "Вот и всё"),
+        "«Il est passé»".encode("cp1252"): ("windows-1252", "«Il est passé»"),
+        "café".encode("cp1252"): ("windows-1252", "café"),
+        "Вёрстка готова".encode("cp1251"): ("windows-1251", "Вёрстка готова"),
+        "café".encode()[:-1]: ("truncated utf-8", "caf"),
+        "Вот и всё".encode()[:-1]: ("truncated utf-8", "Вот и вс"),
+        "ok 😀".encode()[:-1]: ("truncated utf-8", "ok "),
+    }
+    found = repairs(spark, *cases)
+    assert {raw: (row.charset, row.repaired_text) for raw, row in found.items()} == cases
+
+
+def test_every_character_set_gets_proposals_and_unknown_has_no_confidence(spark):
+    rows = [
+        (1, b"a\x81", "né".encode("utf-16-be")[:-1]),
+        (2, b"\xe4", "a😀".encode("utf-16-be")[:-2]),
+        (3, None, b"\xdc\x07" + "😀".encode("utf-16-be") + b"\xd8\x3d\0b"),
+    ]
+    table = planned(
+        frame(spark, "id bigint, note binary, seal binary", *rows),
+        ColumnPlan("NOTE", "CLOB"),
+        ColumnPlan("SEAL", "NCHAR"),
+        charset=charset_named("cp1252"),
+    )
+    expected = [
+        ("1", "note", "unknown", 0, "a�"),
+        ("1", "seal", "truncated utf-16", 1, "n"),
+        ("2", "seal", "truncated utf-16", 1, "a"),
+        ("3", "seal", "unknown", 0, "�😀�b"),
+    ]
+    assert_rows(propose_repairs(table), expected)
+
+
+def test_sample_notes_are_restored_from_every_legacy_set(spark, samples):
+    notes = spark.read.parquet(f"{samples}/sf0.01/legacy_notes.parquet").selectExpr("string(body)")
+    texts = sorted(text for (text,) in notes.where("is_valid_utf8(body)").distinct().collect())
+    stored = {}
+    for text, codec in product(texts[::2], ("cp1250", "cp1251", "cp1252", "cp1253", "koi8-r")):
+        with suppress(UnicodeEncodeError):
+            stored[text.encode(codec)] = text
+    found = repairs(spark, *stored, *(text.encode() for text in texts[1::2]))
+    restored = sum(row.repaired_text == stored[raw] for raw, row in found.items())
+    assert len(found) > 300 and restored > 0.95 * len(found)
+
+
 def test_each_invalid_sample_value_gets_one_valid_proposal(spark, data_dir):
     proposals = quality.charset_detection(spark, data_dir)
     assert proposals.where("NOT is_valid_utf8(repaired_text) OR charset IS NULL").isEmpty()
     covered = proposals.where("column_name <> 'form_xml'").select("row_addr", "column_name")
-    assert bag(covered) == bag(quality.invalid_encoding(spark, data_dir))
+    audits = quality.invalid_encoding, quality.invalid_national_encoding
+    assert_rows(covered, union_all(audit(spark, data_dir) for audit in audits))
