@@ -8,6 +8,8 @@ from tableferry.functions.sql import literal, literals
 XML_TYPES = ("SYS.XMLTYPE", "PUBLIC.XMLTYPE")
 # Source types whose values are subject to the load's size limit.
 LONG_TYPES = ("LONG", "LONG RAW", *XML_TYPES)
+# Source types that the source can neither sort nor compare.
+LARGE_TYPES = ("CLOB", "NCLOB", "BLOB", "BFILE", *LONG_TYPES)
 # Source types that hold bytes rather than text.
 BINARY_TYPES = ("RAW", "BLOB", "BFILE", "LONG RAW")
 # Name prefixes of the source's inline string types, and of those in the national character set.

@@ -19,6 +19,7 @@ from tableferry.functions.names import fold
 from tableferry.functions.sql import literals, quoted
 from tableferry.functions.types import (
     BINARY_TYPES,
+    LARGE_TYPES,
     LONG_TYPES,
     NATIONAL_TYPE_PREFIXES,
     STRING_TYPE_PREFIXES,
@@ -60,6 +61,10 @@ class ColumnPlan:
     def is_long(self) -> bool:
         return self.source_type in LONG_TYPES
 
+    @property
+    def is_large(self) -> bool:
+        return self.source_type in LARGE_TYPES
+
 
 @dataclass(frozen=True)
 class TablePlan:
