@@ -7,6 +7,8 @@ from pyspark.errors import (
     DateTimeException,
     IllegalArgumentException,
     SparkRuntimeException,
+    SparkUpgradeException,
+    UnsupportedOperationException,
 )
 
 
@@ -44,6 +46,8 @@ OBJECT_ERRORS = (
     DateTimeException,
     IllegalArgumentException,
     SparkRuntimeException,
+    SparkUpgradeException,
+    UnsupportedOperationException,
 )
 
 

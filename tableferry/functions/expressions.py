@@ -1,7 +1,7 @@
 """Source SQL text in the target's dialect, and the target's dialect in Spark's."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,34 @@ _FORBIDDEN = re.compile(
     r"""(?i)\b((try_)?reflect|java_method|identifier|transform)\s*\(|\busing\s*''|[`"{]|/\*"""
 )
 
+# Parentheses, commas and strings, in text whose strings have been emptied.
+_PUNCTUATION = re.compile(
+    r"(?i)(?P<call>\w*)\s*\(|[),]|(?P<like>\blike\s*)?(?P<string>'')(?P<escape>\s*escape\b)?"
+)
+_FORMATTING_CALLS = ("to_date", "to_timestamp", "to_char")
+# The fields of both databases' date masks with Spark's pattern letters, longer names first.
+_MASK_FIELDS = {
+    "SYYYY": "[ ]yyyy",
+    "YYYY": "yyyy",
+    "RRRR": "yyyy",
+    "YY": "yy",
+    "MONTH": "MMMM",
+    "MON": "MMM",
+    "MM": "MM",
+    "DDD": "DDD",
+    "DD": "dd",
+    "HH24": "HH",
+    "HH12": "hh",
+    "HH": "hh",
+    "MI": "mm",
+    "SS": "ss",
+    **{f"FF{digits}": "S" * digits for digits in range(1, 10)},
+    "FF": "SSSSSS",
+    "AM": "a",
+    "PM": "a",
+}
+_MASK_PART = re.compile("|".join([*_MASK_FIELDS, r'"[^"\']+"', "[-/,.;: ]"]), re.IGNORECASE)
+
 
 def translated_expression(column: str) -> Column:
     """A default, check condition or view definition in the target's dialect.
@@ -58,8 +86,12 @@ def translated_expression(column: str) -> Column:
 def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None = None) -> str:
     """Respell standard SQL for Spark, which quotes names and escapes strings differently.
 
-    ``relation`` may map a schema and an object name to the single name that replaces the pair.
+    Date masks become Spark's patterns, and a backslash in a constant LIKE pattern stays a plain
+    character unless ESCAPE names it. ``relation`` may map a schema and an object name to the single
+    name that replaces the pair.
     """
+    blanked = _TOKEN.sub(_blanked, text)
+    rewrites = _string_rewrites(blanked)
 
     def respell(token: re.Match) -> str:
         if token["comment"]:
@@ -67,7 +99,7 @@ def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None =
         if token["string"] is not None:
             # Spark would take an r right before the quote to mean that escapes do not count.
             gap = " " if text[token.start() - 1 : token.start()] in ("r", "R") else ""
-            return gap + literal(token["string"].replace("''", "'"))
+            return gap + literal(next(rewrites)(token["string"].replace("''", "'")))
         parts = re.findall(_NAME, token["names"])
         names = [_spelling(part) for part in parts]
         spelled = [p if p.isascii() and p.isidentifier() else quoted(_spelling(p)) for p in parts]
@@ -75,7 +107,7 @@ def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None =
             spelled[:2] = [quoted(replacement)]
         return ".".join(spelled)
 
-    if forbidden := _FORBIDDEN.search(_TOKEN.sub(_blanked, text)):
+    if forbidden := _FORBIDDEN.search(blanked):
         raise PlanError(f"{forbidden[0]} is not allowed here in source SQL")
     return _TOKEN.sub(respell, text)
 
@@ -96,6 +128,33 @@ def mentioned_relations(text: str, own_schema: str) -> Column:
         struct(one AS schema_name, two AS object_name)))))""")
 
 
+def _string_rewrites(blanked: str) -> Iterator[Callable[[str], str]]:
+    """For each string in turn, what has to happen to it in the place where it stands."""
+    calls = [("", 0)]
+    for mark in _PUNCTUATION.finditer(blanked):
+        name, argument = calls[-1]
+        if mark["call"] is not None:
+            calls.append((mark["call"].lower(), 0))
+        elif mark[0] == ",":
+            calls[-1] = name, argument + 1
+        elif not mark["string"]:
+            calls = calls[:-1] or calls
+        elif mark["like"] and not mark["escape"]:
+            yield lambda pattern: pattern.replace("\\", "\\\\")
+        else:
+            yield _spark_mask if name in _FORMATTING_CALLS and argument == 1 else str
+
+
+def _spark_mask(mask: str) -> str:
+    """Masks for numbers, which consist of digits and signs, are the same in Spark."""
+    if not _MASK_PART.sub("", mask):
+        parts = _MASK_PART.findall(mask)
+        return "".join(_MASK_FIELDS.get(part.upper(), part.replace('"', "'")) for part in parts)
+    if re.search("[09]", mask):
+        return mask
+    raise PlanError(f"the date mask {mask} is not supported")
+
+
 def _spelling(name: str) -> str:
     return name[1:-1] if name.startswith('"') else name.lower()
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import ExportError
+from tableferry.functions.names import fold
+from tableferry.operators.changes import capture
 from tableferry.operators.horizon import POLLS_SCHEMA
 from tableferry.plans.migration import EDITS_SCHEMA
-from tableferry.plans.tables import ColumnPlan, PlannedTable, TablePlan
+from tableferry.plans.tables import ColumnPlan, PlannedTable, TableName, TablePlan
 from tableferry.sources.dictionary import Dictionary
-from tableferry.sources.exports import SourceTable, export_path, read_export
+from tableferry.sources.exports import SourceTable, export_path, read_export, read_table_export
 from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.workflows.source import SourceDatabase, read_edits
 from tableferry.workflows.target import Target
@@ -21,6 +23,7 @@ _POSTING = """account_id bigint, entry_no bigint, booked_on timestamp_ntz, chann
 SCHEMAS = {
     "src_accounts": _ACCOUNT,
     "src_postings": _POSTING,
+    "postings_reexport": _POSTING,
     "src_dossiers": """row_addr string, dossier_id bigint, account_id bigint, entry_no bigint,
         title binary, shelf binary, local_title binary, seal binary, narrative binary,
         form_xml binary, scan_image binary, filed_at timestamp_ltz""",
@@ -121,6 +124,26 @@ class Ledger:
     def account_events(self) -> DataFrame:
         return as_account_events(self.export("account_events"))
 
+    def database(self) -> SourceDatabase:
+        """The tables for jobs that plan from the dictionary, which go on past a faulty export."""
+
+        def table(name: TableName, address: tuple[str, ...]) -> SourceTable:
+            export = fold(name[1])
+            rows = read_table_export(self.spark, self.path(export), SCHEMAS[export])
+            return SourceTable(*name, rows, address)
+
+        tables = [
+            table(ACCOUNTS, ACCOUNTS_PLAN.key),
+            table(POSTINGS, POSTINGS_PLAN.key),
+            table(DOSSIERS, ("row_addr",)),
+        ]
+        return SourceDatabase(self.home_dictionary(), tables, read_edits(self.spark, self.data_dir))
+
+    def change_logs(self) -> dict[TableName, DataFrame]:
+        """The logs of the tables that have a change feed."""
+        captured = capture(self.account_events(), ACCOUNTS_PLAN.key)
+        return {ACCOUNTS: captured, POSTINGS: self.posting_log()}
+
     def home_dictionary(self) -> Dictionary:
         """The dictionary of the database that the tables come from: the first that has a ledger."""
         owned = self.dictionary.export("dict_objects").where(f"owner_name = '{ACCOUNTS[0]}'")
@@ -156,8 +179,7 @@ def open_source(spark: SparkSession, data_dir: str, source_id: int | None) -> So
         if not source.tables:
             raise ExportError(f"{data_dir} holds no table of source {source_id}")
         return source
-    ledger = Ledger(spark, data_dir)
-    return SourceDatabase(ledger.home_dictionary(), ledger.sources(), read_edits(spark, data_dir))
+    return Ledger(spark, data_dir).database()
 
 
 def open_target(spark: SparkSession, work_dir: str | None) -> Target:

@@ -1,16 +1,24 @@
 """Jobs that copy the ledger's tables, views and sequences to a target."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.catalog import objects
 from tableferry.catalog.scope import in_schemas
-from tableferry.jobs.ledger import Ledger, open_source, open_target
+from tableferry.functions.types import FALLBACK_TYPE
+from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, Ledger, open_source, open_target
 from tableferry.operators import load, profiling, reconciliation
+from tableferry.operators.changes import between
+from tableferry.operators.replay import replay
 from tableferry.runtime import report_frame
-from tableferry.workflows import copying, offline, sequences, views
+from tableferry.storage.tables import Table
+from tableferry.workflows import copying, inventory, offline, sequences, views
+from tableferry.workflows.catchup import applied_to
+from tableferry.workflows.replica import FIRST_CHECKPOINT
 
+REEXPORT_TIME = datetime(2024, 5, 11)
 # The columns in which the ledger is known to have stray zero characters.
 ZERO_PRONE_COLUMNS = ("account_code", "holder", "memo", "title")
 
@@ -40,10 +48,27 @@ def table_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return copying.copy_table(postings, open_target(spark, work_dir).table(*postings.full_name))
 
 
-def reconcile_copy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Copy the postings, read them back, and list each row that then differs from the export."""
-    postings, stored = Ledger(spark, data_dir).postings(), table_copy(spark, data_dir, work_dir)
-    return reconciliation.differences(load.scan(postings), stored, postings.plan.key)
+def reconcile_copy(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    export: str = "postings_reexport",
+    exported_at: datetime = REEXPORT_TIME,
+) -> DataFrame:
+    """List the postings in which the copy differs from a later export although no log says so.
+
+    The copy is that in ``work_dir``, or a new one, with the logged changes up to ``exported_at``
+    applied. Zero characters, which the load removes on purpose, are no difference.
+    """
+    ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
+    postings = ledger.postings().stripping_zeros("channel", "memo")
+    stored = target.table(*postings.full_name)
+    copy = stored.read() if stored.exists() else copying.copy_table(postings, stored)
+    log = between(ledger.posting_log(), max(FIRST_CHECKPOINT, applied_to(stored)), exported_at)
+    names, key = postings.plan.names, postings.plan.key
+    expected = replay(copy.select(*names), load.scan_changes(postings, log), key)
+    exported = load.scan(postings.with_rows(ledger.export(export)))
+    return reconciliation.differences(exported, expected, key)
 
 
 def copy_with_quarantine(
@@ -95,7 +120,8 @@ def migrate_views(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def migrate_sequences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Define a 64-bit target sequence for every source sequence, and log those that do not fit."""
     catalog = objects.sequences(Ledger(spark, data_dir).dictionary)
-    return sequences.create_sequences(catalog, open_target(spark, work_dir)).drop("cache_size")
+    definitions = sequences.create_sequences(catalog, open_target(spark, work_dir))
+    return definitions.drop("cache_size", "last_number")
 
 
 def migrate_database(
@@ -106,10 +132,31 @@ def migrate_database(
     max_long: int = load.MAX_LONG,
     keep_layouts: bool = False,
     source_id: int | None = None,
+    charset: str = "UTF-8",
+    national_charset: str = "UTF-16BE",
+    geometry_type: str = FALLBACK_TYPE,
 ) -> DataFrame:
     """Migrate a database in one run, from plan to validation, and report on each table."""
-    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
-    reports = offline.migrate_offline(source, target, only_schemas, max_long, keep_layouts)
+    source = open_source(spark, data_dir, source_id).in_charsets(charset, national_charset)
+    reports = offline.migrate_offline(
+        source, open_target(spark, work_dir), only_schemas, max_long, keep_layouts, geometry_type
+    )
     schema = """schema_name string, table_name string, status string, source_rows bigint,
         target_rows bigint, failed_constraints bigint"""
     return report_frame(spark, reports, schema).drop("schema_name")
+
+
+def target_inventory(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, source_id: int | None = None
+) -> DataFrame:
+    """Reopen a migrated database in a new session, and list what became of each of its objects.
+
+    If ``work_dir`` holds no migration yet, the database is migrated first.
+    """
+    target = open_target(spark, work_dir)
+    if not target.objects.exists():
+        schemas = [ACCOUNTS[0], DOSSIERS[0]] if source_id is None else None
+        offline.migrate_offline(open_source(spark, data_dir, source_id), target, schemas)
+    reopened = open_target(spark.newSession(), target.folder.path)
+    Table(reopened.folder / "logs/inventory").replace(inventory.inventory(reopened))
+    return Table(target.folder / "logs/inventory").read()

@@ -1,6 +1,7 @@
 """What the loading jobs return, stated in DuckDB's SQL over the exports."""
 
 from tableferry.jobs import catalog_sql as catalog
+from tableferry.jobs.changes_sql import postings_at
 from tableferry.jobs.planning_sql import folded
 from tableferry.jobs.quality_sql import (
     NATIONAL,
@@ -37,16 +38,22 @@ SELECT row_addr, {", ".join(f"{_stripped_hex(c)} AS {c}_hex" for c in STRINGS["s
     {" + ".join(_ZERO_COUNTS)} AS zeros_removed
 FROM src_dossiers"""
 
-TABLE_COPY = """
-SELECT * REPLACE (replace(channel, chr(0), '') AS channel, replace(memo, chr(0), '') AS memo)
-FROM src_postings"""
+_WITHOUT_ZEROS = """
+SELECT * REPLACE (replace(channel, chr(0), '') AS channel, replace(memo, chr(0), '') AS memo)"""
+TABLE_COPY = f"{_WITHOUT_ZEROS} FROM src_postings"
 
+_CHANGED = (
+    f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)"
+    for name in ("booked_on", "channel", "amount", "memo")
+)
 RECONCILE_COPY = f"""
-SELECT account_id, entry_no, 'changed' AS difference,
-    concat_ws(', ', if(s.channel <> t.channel, 'channel', NULL), if(s.memo <> t.memo, 'memo', NULL))
-        AS changed_columns
-FROM src_postings s JOIN ({TABLE_COPY}) t USING (account_id, entry_no)
-WHERE changed_columns <> ''
+SELECT account_id, entry_no,
+    if(t.entry_no IS NULL, 'missing', if(s.entry_no IS NULL, 'surplus', 'changed')) AS difference,
+    if(difference = 'changed', concat_ws(', ', {", ".join(_CHANGED)}), NULL) AS changed_columns
+FROM ({_WITHOUT_ZEROS} FROM postings_reexport) s
+FULL JOIN ({_WITHOUT_ZEROS} FROM ({postings_at("TIMESTAMP '2024-05-11'")})) t
+    USING (account_id, entry_no)
+WHERE changed_columns IS DISTINCT FROM ''
 """
 
 COPY_WITH_QUARANTINE = f"""

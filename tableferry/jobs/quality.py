@@ -23,6 +23,7 @@ from tableferry.sources.feeds import read_feed
 from tableferry.streaming.audit import audit_changes
 from tableferry.workflows.auditing import run_audit
 from tableferry.workflows.change_log import ChangeLog
+from tableferry.workflows.preparation import Preparation
 
 AUDIT_TIME = datetime(2024, 5, 1)
 
@@ -50,9 +51,28 @@ def invalid_national_encoding(
     return audit.invalid_values(replace(dossiers, source=source), national=True)
 
 
-def audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dossier whose strings would break the migration, with a message that says why."""
-    return audit.audit_table(Ledger(spark, data_dir).dossiers())
+def audit_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    work_dir: str | None = None,
+    source_id: int | None = None,
+    charset: str = "UTF-8",
+    national_charset: str = "UTF-16BE",
+) -> DataFrame:
+    """Every row of a table whose strings would break the migration, with a message that says why.
+
+    ``table`` is named as SCHEMA.TABLE and must be in the plan: that stored in ``work_dir``, or else
+    the dictionary's. By default the ledger's dossiers are audited.
+    """
+    if table is None:
+        planned = Ledger(spark, data_dir).dossiers()
+    else:
+        source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
+        planned = Preparation(source, target.folder).table(*table.partition(".")[::2])
+    own, national = charset_named(charset), charset_named(national_charset)
+    stored = replace(planned.source, charset=own, national_charset=national)
+    return audit.audit_table(replace(planned, source=stored))
 
 
 def audit_schemas(
@@ -62,10 +82,13 @@ def audit_schemas(
     only_schemas: Sequence[str] | None = None,
     log_time: datetime = AUDIT_TIME,
     source_id: int | None = None,
+    charset: str = "UTF-8",
+    national_charset: str = "UTF-16BE",
 ) -> DataFrame:
-    """Audit the string columns that the dictionary lists, and return the replaced error log."""
-    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
-    run_audit(source.planned_tables(), target, log_time, only_schemas)
+    """Audit the string columns that the plan lists, and return the replaced error log."""
+    source = open_source(spark, data_dir, source_id).in_charsets(charset, national_charset)
+    target = open_target(spark, work_dir)
+    run_audit(Preparation(source, target.folder).tables, target, log_time, only_schemas)
     return target.audit_errors.read()
 
 
@@ -99,13 +122,16 @@ def charset_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_repairs(Ledger(spark, data_dir).dossiers())
 
 
-def overlong_strings(spark: SparkSession, data_dir: str, source_id: int | None = None) -> DataFrame:
-    """The strings that are too long for their planned column in a target database."""
+def overlong_strings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, source_id: int | None = None
+) -> DataFrame:
+    """The strings that are too long for their planned column, and so would fail their table."""
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
     found = [
         load.overlong_strings(table.as_exported()).selectExpr(
             f"{literal(table.name)} AS table_name", "*"
         )
-        for table in open_source(spark, data_dir, source_id).planned_tables()
+        for table in Preparation(source, target.folder).tables
     ]
     schema = """table_name string, row_addr string, column_name string, char_count int,
         max_length int"""

@@ -1,19 +1,26 @@
 """Jobs that keep copies of the ledger's tables current until cut-over."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.functions.sql import literal
+from tableferry.catalog import objects
+from tableferry.functions.names import fold
+from tableferry.functions.sql import literal, quoted
+from tableferry.functions.types import FALLBACK_TYPE
 from tableferry.jobs.changes import WINDOW_END, WINDOW_START
-from tableferry.jobs.ledger import SCHEMAS, Ledger, as_posting_changes, open_target
+from tableferry.jobs.ledger import Ledger, as_posting_changes, open_source, open_target
 from tableferry.operators import changes, horizon
+from tableferry.plans.sequences import synced_sequences
 from tableferry.plans.tables import PlannedTable, TableName
 from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.sources.feeds import read_backlog
 from tableferry.storage.tables import Table
 from tableferry.streaming.replica import StreamedReplica
 from tableferry.workflows.catchup import catch_up_table
+from tableferry.workflows.online import REPLICATED, ReplicationReport, migrate_online
 from tableferry.workflows.replica import FIRST_CHECKPOINT, KeyedRows, Replica, start_replica
 from tableferry.workflows.replication import Replication, migrate_live
 from tableferry.workflows.sequences import sync_sequences
@@ -36,6 +43,7 @@ def catchup_table(
     """Merge a window of logged changes into the postings, and return the new version.
 
     It starts from the version in ``work_dir`` if there is one, and otherwise from the export.
+    Changes that this version already has are not applied again.
     """
     ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
     postings = ledger.postings()
@@ -43,12 +51,17 @@ def catchup_table(
     errors = target.table(*postings.full_name, area="replay_errors")
     current = stored.read() if stored.exists() else postings.source.rows
     window = changes.between(ledger.posting_log(), from_ts, to_ts)
-    return catch_up_table(current, window, postings.plan.key, stored, errors, strict, inserts_win)
+    return catch_up_table(
+        current, window, postings.plan.key, stored, errors, strict, inserts_win, to_ts
+    )
 
 
 def catchup_sequences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set every migrated sequence to the value that its source has now, and return the values."""
-    return sync_sequences(Ledger(spark, data_dir).dictionary, open_target(spark, work_dir))
+    dictionary = Ledger(spark, data_dir).dictionary
+    sync_sequences(dictionary, open_target(spark, work_dir))
+    planned, current = objects.sequences(dictionary), objects.sequences(dictionary, "sequences_now")
+    return synced_sequences(planned, current)
 
 
 def replication_start(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -125,7 +138,7 @@ def replication_stream(
     )
     replica.load(postings.source.rows)
     spool = Table(target.folder / "spool/posting_log")
-    feed = read_backlog(spark, ledger.path("posting_log"), SCHEMAS["posting_log"], batches, spool)
+    feed = read_backlog(ledger.export("posting_log"), "arrived_at", batches, spool)
     safe = horizon.latest_horizon(ledger.export("txn_polls"))
     replica.follow(as_posting_changes(feed), lambda: safe).awaitTermination()
     replica.advance(safe)
@@ -156,26 +169,72 @@ def live_migration(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return migrate_live({accounts: ledger.account_events()}, horizons, target)[accounts.full_name]
 
 
+def replicate_database(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    only_schemas: Sequence[str] | None = None,
+    charset: str = "UTF-8",
+    national_charset: str = "UTF-16BE",
+    geometry_type: str = FALLBACK_TYPE,
+    source_id: int | None = None,
+) -> DataFrame:
+    """Migrate a database while it changes, as its stored plan directs, and report on each table.
+
+    The totals of a replicated table's control column and text bytes are for comparing with the
+    source after cut-over.
+    """
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
+    ledger = Ledger(spark, data_dir)
+    if source_id is None:
+        source = replace(source, logs=ledger.change_logs())
+    horizons = (poll.horizon_ts for poll in horizon.poll_schedule(ledger.export("txn_polls")))
+    reports = migrate_online(
+        source, horizons, target, only_schemas, charset, national_charset, geometry_type
+    )
+
+    def with_totals(report: ReplicationReport) -> tuple:
+        schema_name, name, status, *counts, failed_constraints = report
+        totals = None, None
+        if status == REPLICATED:
+            rows = target.table(schema_name, name).read()
+            totals = rows.selectExpr(_value_total(name, rows), _text_bytes(rows)).first()
+        return name, status, *counts, *totals, failed_constraints
+
+    schema = """table_name string, status string, target_rows bigint, error_rows bigint,
+        value_total decimal(28,2), text_bytes bigint, failed_constraints bigint"""
+    return report_frame(spark, run_concurrently(spark, with_totals, reports), schema)
+
+
 def _keyed(*tables: PlannedTable) -> dict[TableName, KeyedRows]:
     return {table.full_name: KeyedRows(table.source.rows, table.plan.key) for table in tables}
 
 
 def _replicated(ledger: Ledger) -> tuple[dict[TableName, KeyedRows], dict[TableName, DataFrame]]:
     """The tables that have a change feed, and their logs."""
-    accounts, postings = ledger.accounts(), ledger.postings()
-    return _keyed(accounts, postings), {
-        accounts.full_name: changes.capture(ledger.account_events(), accounts.plan.key),
-        postings.full_name: ledger.posting_log(),
-    }
+    logs = {tuple(map(fold, name)): log for name, log in ledger.change_logs().items()}
+    return _keyed(ledger.accounts(), ledger.postings()), logs
 
 
 def _control_totals(replica: Replica) -> DataFrame:
+    tables = {name[1]: replica.read(name) for name in replica.versions}
     return union_all(
-        replica.read(name).selectExpr(
-            f"{literal(name[1])} AS table_name",
+        rows.selectExpr(
+            f"{literal(name)} AS table_name",
             f"{literal(replica.checkpoint)} AS checkpoint_ts",
             "count(*) AS table_rows",
-            f"CAST(nvl(sum({CONTROL_COLUMNS[name[1]]}), 0) AS DECIMAL(28, 2)) AS value_total",
+            _value_total(name, rows),
         )
-        for name in replica.versions
+        for name, rows in tables.items()
     )
+
+
+def _value_total(name: str, rows: DataFrame) -> str:
+    column = CONTROL_COLUMNS[name] if CONTROL_COLUMNS.get(name) in rows.columns else "NULL"
+    total = f"nvl(sum(CAST({column} AS DECIMAL(28, 2))), 0)"
+    return f"CAST({total} AS DECIMAL(28, 2)) AS value_total"
+
+
+def _text_bytes(rows: DataFrame) -> str:
+    strings = (quoted(name) for name, kind in rows.dtypes if kind == "string")
+    return " + ".join(["0 * count(*)", *(f"nvl(sum(octet_length({s})), 0)" for s in strings)])

@@ -10,6 +10,7 @@ from tableferry.jobs.changes_sql import (
 )
 from tableferry.jobs.planning_sql import folded
 from tableferry.jobs.quality_sql import STRINGS, union_of
+from tableferry.jobs.validation_sql import MIGRATE_CONSTRAINTS
 
 _START = "TIMESTAMP '2000-01-01'"
 
@@ -88,3 +89,26 @@ _WITHOUT_ZEROS = (
 LIVE_MIGRATION = f"""
 SELECT * REPLACE (tier::SMALLINT AS tier, visits::INT AS visits, {", ".join(_WITHOUT_ZEROS)})
 FROM ({accounts_at()})"""
+
+_FINAL_TABLES = f"""
+    src_accounts AS (
+        SELECT * REPLACE (replace(account_code, chr(0), '') AS account_code,
+            replace(holder, chr(0), '') AS holder)
+        FROM final_accounts),
+    src_postings AS (SELECT * REPLACE (replace(memo, chr(0), '') AS memo) FROM final_postings)"""
+_REPLICATED = union_of(
+    f"""SELECT '{table}' AS table_name, 'replicated' AS status, count(*) AS target_rows,
+        (FROM {table}_errors) AS error_rows, sum({control})::DECIMAL(28, 2) AS value_total,
+        sum(strlen(concat({", ".join(STRINGS[table])})))::BIGINT AS text_bytes,
+        (SELECT count(*) FROM ({MIGRATE_CONSTRAINTS}) verdicts
+            WHERE verdicts.table_name = '{table}' AND violating_rows > 0) AS failed_constraints
+    FROM {table}"""
+    for table, control in (("src_accounts", "balance"), ("src_postings", "amount"))
+)
+# This holds while the plan's edits strip just the columns above, and the dossiers have bad rows.
+REPLICATE_DATABASE = f"""
+WITH final_accounts AS ({accounts_at()}), final_postings AS ({postings_at()}),
+    src_accounts_errors AS (SELECT count(*) FROM ({ACCOUNT_HISTORY}) WHERE reason NOT LIKE 'miss%'),
+    src_postings_errors AS (SELECT count(*) FROM ({POSTING_HISTORY}) WHERE reason NOT LIKE 'miss%')
+FROM (WITH {_FINAL_TABLES} FROM ({_REPLICATED}))
+UNION ALL BY NAME SELECT 'src_dossiers' AS table_name, 'failed' AS status"""

@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.functions.names import fold
 from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, POSTINGS, Ledger, open_source, open_target
 from tableferry.operators import load, validation
-from tableferry.plans.constraints import (
-    ForeignKey,
-    Key,
-    UniqueIndex,
-    checks_from_source,
-    table_constraints,
-    unique_indexes,
-)
+from tableferry.plans.constraints import ForeignKey, Key, UniqueIndex, checks_from_source
 from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.workflows.constraints import Verdict, validate_constraints, violations
+from tableferry.workflows.preparation import Preparation
 
 KEYS = (
     Key("ACCOUNTS_CODE_UK", ACCOUNTS, ("BRANCH", "ACCOUNT_CODE"), is_primary=False),
@@ -101,7 +95,7 @@ def migrate_constraints(
 ) -> DataFrame:
     """Count the rows that break each constraint in the dictionary, and log those that fail."""
     source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
-    constraints = table_constraints(source.dictionary, source.table_names)
+    constraints = Preparation(source, target.folder).constraints
     return _report(spark, validate_constraints(constraints, source.tables, target))
 
 
@@ -110,7 +104,7 @@ def migrate_indexes(
 ) -> DataFrame:
     """Count the rows that would stop each unique index in the dictionary from being built."""
     source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
-    indexes = unique_indexes(source.dictionary, source.table_names)
+    indexes = [i for i in Preparation(source, target.folder).indexes if isinstance(i, UniqueIndex)]
     report = _report(spark, validate_constraints(indexes, source.tables, target))
     return report.selectExpr("table_name", "constraint_name AS index_name", "violating_rows")
 

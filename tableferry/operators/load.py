@@ -21,6 +21,7 @@ from tableferry.errors import PlanError
 from tableferry.functions.flags import any_of, joined_labels
 from tableferry.functions.sql import literal, quoted, quoted_all
 from tableferry.operators.audit import audited_columns, text_faults
+from tableferry.operators.changes import LOG_COLUMNS
 from tableferry.plans.tables import BoundColumn, PlannedTable
 from tableferry.sources.exports import row_address
 
@@ -50,6 +51,12 @@ def scan_events(table: PlannedTable, events: DataFrame) -> DataFrame:
     return events.select("_op", "_time", "_seq", F.struct(old_key).alias("_old"), *values)
 
 
+def scan_changes(table: PlannedTable, log: DataFrame) -> DataFrame:
+    """The table's change log, with its rows converted as ``scan`` would."""
+    columns, address = _target_columns(table.with_rows(log)), row_address(("_seq",))
+    return log.select(*LOG_COLUMNS, *(_guarded(column, address) for column in columns))
+
+
 def checked_rows(table: PlannedTable, max_long: int = MAX_LONG) -> DataFrame:
     """The target rows with ``REASON``: why the target would reject the row, or else empty.
 
@@ -103,16 +110,11 @@ def oversized_values(table: PlannedTable, max_long: int = MAX_LONG) -> DataFrame
 def overlong_strings(table: PlannedTable) -> DataFrame:
     """The strings with more characters than their target type allows, as they would be loaded.
 
-    Parquet takes them, but a database would not. Like it, this overlooks trailing spaces.
+    Each of them would fail its table. Like a database, this overlooks trailing spaces.
     """
     measured = [
-        F.struct(
-            F.lit(column.plan.name),
-            F.char_length(F.rtrim(F.try_validate_utf8(column.charset.decoded(column.value)))),
-            F.lit(column.plan.max_length),
-        ).cast(_MEASURED)
-        for column in table.columns
-        if column.charset and column.plan.max_length is not None
+        F.struct(F.lit(c.plan.name), _length(c), F.lit(c.plan.max_length)).cast(_MEASURED)
+        for c in _limited_strings(table)
     ]
     lengths = F.inline(F.array(*measured).cast(f"array<{_MEASURED}>"))
     per_value = table.source.rows.select(row_address(table.source.address), lengths)
@@ -131,6 +133,15 @@ def converted(column: BoundColumn) -> tuple[Column, Column | None]:
     return result, value.isNotNull() & _is_distorted(value, exported, result, target)
 
 
+def _limited_strings(table: PlannedTable) -> list[BoundColumn]:
+    return [c for c in table.columns if c.plan.max_length is not None]
+
+
+def _length(column: BoundColumn) -> Column:
+    text = column.charset.decoded(column.value) if column.charset else column.raw.cast("string")
+    return F.char_length(F.rtrim(F.try_validate_utf8(text)))
+
+
 def _is_distorted(value: Column, exported: DataType, result: Column, target: DataType) -> Column:
     """Casts drop surplus decimals, and turn large numbers into infinity, without complaint."""
     if isinstance(target, IntegralType | DecimalType) and isinstance(exported, NumericType):
@@ -176,4 +187,7 @@ def _load_faults(table: PlannedTable, max_long: int) -> dict[str, Column]:
             faults[f'over {max_long} bytes in "{name}" '] = F.octet_length(column.value) > max_long
         if misfit is not None:
             faults[f'no {column.plan.spark_type} in "{name}" '] = misfit
+    for column in _limited_strings(table):
+        limit = column.plan.max_length
+        faults[f'over {limit} characters in "{column.plan.source_name}" '] = _length(column) > limit
     return faults

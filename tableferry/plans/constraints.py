@@ -9,11 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tableferry.catalog import constraints, indexes
 from tableferry.functions.expressions import translated_expression
 from tableferry.plans.tables import TableName, in_dictionary_order, metadata_by_table
 from tableferry.runtime import collect_metadata, report_frame, union_all
-from tableferry.sources.dictionary import Dictionary
 
 
 @dataclass(frozen=True)
@@ -53,24 +51,30 @@ class Check:
 
 
 @dataclass(frozen=True)
-class UniqueIndex:
-    """A free-standing unique index; each entry is an expression in the target's dialect."""
+class Index:
+    """A free-standing index; each entry is an expression in the target's dialect."""
 
     name: str
     table: TableName
     entries: tuple[str, ...]
+
+
+class UniqueIndex(Index):
+    """An index that rows can violate."""
+
     kind = "X"
 
 
 Constraint = Key | ForeignKey | Check | UniqueIndex
 
 
-def table_constraints(dictionary: Dictionary, tables: Iterable[TableName]) -> list[Constraint]:
-    """The keys, foreign keys and checks that one source enforces on the given tables."""
-    checks = constraints.checks(dictionary)
+def table_constraints(
+    keys: DataFrame, foreign_keys: DataFrame, checks: DataFrame, tables: Iterable[TableName]
+) -> list[Constraint]:
+    """What these relations of one source's catalog enforce on the given tables."""
     relations = {
-        "key": constraints.keys(dictionary),
-        "foreign key": constraints.foreign_keys(dictionary),
+        "key": keys,
+        "foreign key": foreign_keys,
         "check": checks.withColumn("condition", translated_expression("check_text")),
     }
     stacked = union_all(
@@ -88,16 +92,13 @@ def checks_from_source(
     return [Check(name, table, text) for name, text in collect_metadata(translated, "checks")]
 
 
-def unique_indexes(dictionary: Dictionary, tables: Iterable[TableName]) -> list[UniqueIndex]:
-    """The free-standing unique indexes that one source has on the given tables."""
-    entries = (
-        indexes.index_expressions(dictionary)
-        .where("is_unique")
-        .selectExpr("*", """nvl(col_expression, concat('"', col_name, '"')) AS column_name""")
-        .withColumn("entry", translated_expression("column_name"))
-    )
+def table_indexes(index_expressions: DataFrame, tables: Iterable[TableName]) -> list[Index]:
+    """The indexes that this relation of one source's catalog lists on the given tables."""
+    entries = index_expressions.selectExpr(
+        "*", """nvl(col_expression, concat('"', col_name, '"')) AS column_name"""
+    ).withColumn("entry", translated_expression("column_name"))
     return [
-        UniqueIndex(name, table, tuple(row.entry for row in rows))
+        (UniqueIndex if rows[0].is_unique else Index)(name, table, tuple(r.entry for r in rows))
         for table, name, rows in _members(entries, tables, "index_name")
     ]
 

@@ -28,6 +28,7 @@ def target_sequences(sequences: DataFrame) -> DataFrame:
         "increment_by",
         "cyclical",
         "cache_size",
+        "last_number",
         "last_number + increment_by AS start_value",
     )
     usable = "start_value BETWEEN min_value AND max_value AND increment_by <> 0"
@@ -61,5 +62,19 @@ def synced_sequences(planned: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def moved_on(definitions: DataFrame, current: DataFrame) -> DataFrame:
+    """Target sequences that continue after the numbers that the source has reached by now.
+
+    Names match as in ``synced_sequences``. A sequence that the source no longer has stays as it is.
+    """
+    reached = with_folded_names(current).groupBy(*_SEQUENCE).agg(F.expr("max(last_number) AS now"))
+    last = F.expr("nvl(now, last_number)")
+    return (
+        definitions.join(reached, _SEQUENCE, "left")
+        .withColumns({"last_number": last, "start_value": last + F.col("increment_by")})
+        .select(definitions.columns)
+    )
+
+
 def _clamped(bound: str, if_null: int) -> str:
     return f"bigint(least(greatest(nvl({bound}, {if_null}), {LOWEST}), {HIGHEST})) AS {bound}"

@@ -42,10 +42,14 @@ _EXPORT_OF_VIEW = {view: export for export, views in EXPORT_VIEWS.items() for vi
 
 
 class Dictionary:
-    """Access to dictionary views by name. Each export is opened when it is first needed."""
+    """Access to dictionary views by name. Each export is opened when it is first needed.
 
-    def __init__(self, open_export: Callable[[str], DataFrame]) -> None:
+    ``sources`` is the condition on ``source_id`` that it has been narrowed by.
+    """
+
+    def __init__(self, open_export: Callable[[str], DataFrame], sources: str = "true") -> None:
         self.export = cache(open_export)
+        self.sources = sources
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Dictionary:
@@ -62,4 +66,4 @@ class Dictionary:
     def of_source(self, source_id: int | None) -> Dictionary:
         """The dictionary of one database; empty for ``None``."""
         condition = "false" if source_id is None else f"source_id = {source_id:d}"
-        return Dictionary(lambda name: self.export(name).where(condition))
+        return Dictionary(lambda name: self.export(name).where(condition), condition)

@@ -2,8 +2,9 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +31,20 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     the declaration is checked against the footer of the first file.
     """
     rows = spark.read.schema(schema).parquet(path)
-    if files := rows._jdf.inputFiles():
-        stored = _stored_columns(spark, files[0])
-        if missing := [name for name in rows.columns if name.lower() not in stored]:
-            raise ExportError(f"{path} lacks the declared columns {', '.join(missing)}")
+    if missing := _missing_columns(rows):
+        raise ExportError(f"{path} lacks the declared columns {', '.join(missing)}")
+    return rows
+
+
+def read_table_export(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read one of many tables: the columns that it has, or those of them that ``schema`` declares.
+
+    A missing column or a damaged footer raises nothing yet, so it fails only this table's steps.
+    """
+    rows = spark.read.schema(schema or "row_addr string").parquet(path)
+    with suppress(Py4JJavaError):
+        missing = _missing_columns(rows)
+        return rows.drop(*missing) if schema else spark.read.parquet(path)
     return rows
 
 
@@ -48,6 +59,13 @@ def unreadable_files_as_export_errors() -> Iterator[None]:
         raise
 
 
+def _missing_columns(rows: DataFrame) -> list[str]:
+    if not (files := rows._jdf.inputFiles()):
+        return []
+    stored = _stored_columns(rows.sparkSession, files[0])
+    return [name for name in rows.columns if name.lower() not in stored]
+
+
 def _stored_columns(spark: SparkSession, uri: str) -> set[str]:
     """Asks Parquet directly, since Spark would start a job to read this one footer."""
     jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
@@ -57,6 +75,15 @@ def _stored_columns(spark: SparkSession, uri: str) -> set[str]:
     return {stored.getFieldName(index).lower() for index in range(stored.getFieldCount())}
 
 
+def files_checksum(rows: DataFrame) -> int | None:
+    """A number that changes when a file behind the rows is added, removed or rewritten."""
+    if not (paths := [unquote(uri) for uri in rows.inputFiles()]):
+        return None
+    reader = rows.sparkSession.read.format("binaryFile")
+    files = reader.load([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def find_field(schema: StructType, source_column: str) -> StructField | None:
     """The field that holds a dictionary column, under its source name or its folded one."""
     names = (name for name in (source_column, fold(source_column)) if name in schema.names)

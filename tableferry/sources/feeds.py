@@ -1,9 +1,11 @@
 """Change feeds, delivered as Parquet files, read as streams."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.functions.sql import literal, quoted
 from tableferry.sources.exports import read_export
 from tableferry.storage.tables import Table
 
@@ -19,19 +21,23 @@ def read_feed(
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
-def read_backlog(
-    spark: SparkSession, path: str, schema: str, batches: int, spool: Table
-) -> DataFrame:
-    """A stream that works through an exported feed in about ``batches`` steps, each committed.
+def read_backlog(export: DataFrame, arrival: str, batches: int, spool: Table) -> DataFrame:
+    """A stream that works through an exported feed in about ``batches`` steps, oldest first.
 
-    A file is the least that a batch can take, so an export of fewer files is first cut up into
-    ``spool``. That happens once, and a restarted stream finds the same files.
+    A batch takes whole files, and those of an export are in no order. So the rows are first copied
+    to ``spool`` in equal spans of the time ``arrival``, one span after the other, each by as many
+    tasks as read the export and without a shuffle. A restarted stream finds the same files.
     """
-    export = read_export(spark, path, schema)
-    files = len(export.inputFiles())
-    if files < batches:
-        if not spool.exists():
-            spool.replace(export.repartition(batches))
-        (folder,) = spool.parts().values()
-        path, files = (spool.folder / folder).path, batches
-    return read_feed(spark, path, schema, files // batches)
+    spool.create(export.schema)
+    if missing := [span for span in range(batches) if f"{span}/{batches}" not in spool.parts()]:
+        ends = export.selectExpr(f"min({quoted(arrival)})", f"max({quoted(arrival)})").first()
+        first, last = (end or datetime.min for end in ends)
+        cuts = [first + (last - first) * number / batches for number in range(1, batches)]
+        passed = ["true", *(f"{quoted(arrival)} > {literal(cut)}" for cut in cuts), "false"]
+        for span in missing:
+            rows = export.where(f"{passed[span]} AND ({passed[span + 1]}) IS NOT TRUE")
+            spool.append(rows, part=f"{span}/{batches}")
+    folders = spool.folder / f"{{{','.join(spool.parts().values())}}}"
+    reader = export.sparkSession.readStream.schema(export.schema)
+    files_per_batch = max(1, len(spool.read().inputFiles()) // batches)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folders.path)

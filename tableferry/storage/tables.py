@@ -65,19 +65,19 @@ class Table:
         """Write rows that stay invisible until ``publish`` or ``adopt`` names their folder."""
         return write_fresh(rows, self.folder, partition_by)
 
-    def publish(self, schema: StructType, parts: Mapping[str, str]) -> None:
-        """Make exactly these staged folders the table."""
-        self._publish(latest_manifest(self.folder), schema, parts)
+    def publish(self, schema: StructType, parts: Mapping[str, str], **properties: str) -> None:
+        """Make exactly these staged folders the table, with exactly these properties."""
+        self._publish(Manifest(self.version(), {}), schema, parts, **properties)
 
-    def adopt(self, *staged: Written, schema: str | None = None) -> None:
+    def adopt(self, *staged: Written, schema: str | None = None, **properties: str) -> None:
         """Make these staged writes the whole table; give ``schema`` if there may be none."""
-        parts = {written.folder.name: written.folder.name for written in staged}
-        self.publish(StructType.fromDDL(schema) if schema else staged[0].schema, parts)
+        columns = StructType.fromDDL(schema) if schema else staged[0].schema
+        self.publish(columns, {part.folder.name: part.folder.name for part in staged}, **properties)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, **properties: str) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        staged = self.stage(rows, partition_by)
-        self.adopt(staged)
+        staged = self.stage(rows)
+        self.adopt(staged, **properties)
         return staged.read()
 
     def append(self, rows: DataFrame, part: str | None = None, **properties: str) -> None:

@@ -4,10 +4,14 @@ A checkpoint assumes that nothing older will turn up. A stream cannot, so it ret
 and the whole log. Changes that arrive in time are applied on top of the current version. For a late
 one, the history of its key is replayed, so that it takes effect in its proper place. Either way a
 step appends one verdict per key it touches, and repeating the step repeats the verdicts.
+
+The log is filed twice: by day, to find what a horizon releases, and like the base by a hash of the
+key, so that a late change costs one bucket however old the stream is.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +20,19 @@ from tableferry.functions.sql import quoted_all
 from tableferry.operators import replay
 from tableferry.operators.changes import between, log_schema, require_key
 from tableferry.operators.skew import profile_keys, skew_join
+from tableferry.runtime import run_together
 from tableferry.storage.folders import Folder
 from tableferry.storage.tables import Table
 from tableferry.streaming.batches import for_each_batch
+from tableferry.streaming.buckets import KeyBuckets
 from tableferry.workflows.change_log import ChangeLog
 from tableferry.workflows.replica import FIRST_CHECKPOINT
 
 # Beyond this many steps, the verdicts that have been overruled are dropped.
 MAX_VERDICT_PARTS = 32
+# The number of buckets follows the size of the base copy, within these limits.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS, MAX_BUCKETS = 4, 1024
 
 
 class StreamedReplica:
@@ -38,6 +47,7 @@ class StreamedReplica:
         self.key = list(key)
         self.log = ChangeLog(Table(folder / "log"))
         self._base = Table(folder / "base")
+        self._history = Table(folder / "history")
         self._verdicts = Table(folder / "verdicts")
         self._progress = folder / "progress"
 
@@ -51,8 +61,11 @@ class StreamedReplica:
         """Store the base copy, unless an earlier run has."""
         self.log.table.create(log_schema(rows.schema))
         self._verdicts.create(log_schema(rows.schema).add("_version", "integer"))
+        if not self._history.exists():
+            count = min(max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET), MAX_BUCKETS)
+            self._history.publish(log_schema(rows.schema), {}, buckets=str(count))
         if not self._base.exists():
-            self._base.replace(rows)
+            self._buckets.append(self._base, rows)
 
     def read(self) -> DataFrame:
         """The latest published version."""
@@ -68,7 +81,12 @@ class StreamedReplica:
 
     def apply(self, batch: DataFrame, horizon: datetime | None) -> None:
         """Retain a batch and publish its effect; rows beyond ``horizon`` wait for a later one."""
-        self.log.append(batch)
+        batch = batch.to(self.log.table.read([]).schema)
+        run_together(
+            batch.sparkSession,
+            lambda: self.log.append(batch),
+            lambda: self._buckets.append(self._history, batch),
+        )
         self._correct(batch)
         self.advance(horizon)
 
@@ -83,6 +101,10 @@ class StreamedReplica:
         current = replay.merge(profile.narrow(self._base.read()), standing, self.key)
         self._publish(replay.final_changes(released, current, self.key, profile), horizon)
 
+    @cached_property
+    def _buckets(self) -> KeyBuckets:
+        return KeyBuckets(self.key, int(self._history.properties()["buckets"]))
+
     def _correct(self, batch: DataFrame) -> None:
         """Decide anew on the keys for which the batch brings a change that is already due."""
         reached = self.horizon
@@ -90,13 +112,13 @@ class StreamedReplica:
         profile = profile_keys(late, self.key)
         if not profile.row_count:
             return
-        keys = late.select(quoted_all(self.key)).distinct()
-        due = between(self.log.read(last=reached), FIRST_CHECKPOINT, reached)
+        keys, touched = late.select(quoted_all(self.key)).distinct(), self._buckets.of(late)
+        due = between(self._buckets.read(self._history, touched), FIRST_CHECKPOINT, reached)
         if profile.few_keys is None:
             histories = skew_join(due, keys, self.key, "left_semi")
         else:
             histories = profile.narrow(due)
-        final = replay.final_changes(histories, self._base.read(), self.key)
+        final = replay.final_changes(histories, self._buckets.read(self._base, touched), self.key)
         self._publish(keys.join(final, self.key, "left"), reached)
 
     def _standing(self, verdicts: DataFrame) -> DataFrame:
@@ -106,4 +128,5 @@ class StreamedReplica:
         numbered = verdicts.selectExpr("*", f"{self._verdicts.version()} AS _version")
         self._verdicts.append(numbered, horizon=horizon.isoformat())
         if len(self._verdicts.parts()) > MAX_VERDICT_PARTS:
-            self._verdicts.replace(self._standing(self._verdicts.read()))
+            standing = self._standing(self._verdicts.read())
+            self._verdicts.replace(standing, horizon=horizon.isoformat())

@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import OBJECT_ERRORS, ExportError, summary
 from tableferry.functions.names import fold
 from tableferry.functions.sql import literal
 from tableferry.operators.audit import audit_table
 from tableferry.plans.tables import PlannedTable
 from tableferry.runtime import report_frame, run_concurrently
+from tableferry.sources.exports import unreadable_files_as_export_errors
 from tableferry.storage.parquet import Written
-from tableferry.workflows.target import Target
+from tableferry.workflows.target import Failure, Target
 
 _AUDITED_TABLE = "log_time timestamp_ntz, schema_name string, table_name string"
 ERRORS_SCHEMA = f"{_AUDITED_TABLE}, row_addr string, message string"
@@ -34,29 +36,35 @@ def run_audit(
     """Audit the tables, whatever their migrate flags, and return the number of bad rows.
 
     The findings replace the error log, and a count per table that has any goes to the history.
-    A run is known by ``log_time``, so repeating it does not add to the history again.
+    A run is known by ``log_time``, so repeating it does not add to the history again. A table that
+    cannot be read goes to the failure log, and the others are still audited.
     """
+    failures = []
 
-    def stage(table: PlannedTable) -> Written:
-        findings = audit_table(table.as_exported()).selectExpr(
-            f"{literal(log_time)} AS log_time",
-            f"{literal(table.schema_name)} AS schema_name",
-            f"{literal(table.name)} AS table_name",
-            "*",
-        )
-        return target.audit_errors.stage(findings)
+    def stage(table: PlannedTable) -> Written | None:
+        head = zip(("log_time", "schema_name", "table_name"), (log_time, *table.full_name))
+        constants = (f"{literal(value)} AS {name}" for name, value in head)
+        try:
+            if not (exported := table.as_exported()).columns:
+                raise ExportError("none of the planned columns can be read from the export")
+            with unreadable_files_as_export_errors():
+                return target.audit_errors.stage(audit_table(exported).selectExpr(*constants, "*"))
+        except OBJECT_ERRORS as error:
+            failures.append(Failure("audit table", *table.full_name, summary(error)))
+            return None
 
     if only_schemas is not None:
         selected = set(map(fold, only_schemas))
         tables = [table for table in tables if table.schema_name in selected]
     staged = run_concurrently(target.spark, stage, tables)
-    dirty = [(table, found) for table, found in zip(tables, staged) if found.row_count]
+    dirty = [(table, found) for table, found in zip(tables, staged) if found and found.row_count]
     target.audit_errors.adopt(*(found for _, found in dirty), schema=ERRORS_SCHEMA)
     counts = [(log_time, *table.full_name, found.row_count) for table, found in dirty]
     target.audit_history.append(
         report_frame(target.spark, counts, HISTORY_SCHEMA), part=log_time.isoformat()
     )
-    return sum(found.row_count for found in staged)
+    target.log_failures(failures)
+    return sum(found.row_count for _, found in dirty)
 
 
 def audit_progress(target: Target) -> DataFrame:

@@ -1,20 +1,22 @@
 """Validating all constraints of the loaded tables, as the target would when adding them."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.errors import OBJECT_ERRORS, PlanError, summary
 from tableferry.functions.names import fold
-from tableferry.functions.sql import literal
+from tableferry.functions.sql import literal, literals
 from tableferry.operators import validation
-from tableferry.plans.constraints import Check, Constraint, ForeignKey, Key, UniqueIndex
+from tableferry.plans.constraints import Check, Constraint, ForeignKey, Index, Key, UniqueIndex
 from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
-from tableferry.sources.exports import SourceTable
+from tableferry.sources.exports import SourceTable, unreadable_files_as_export_errors
 from tableferry.storage.parquet import write_fresh
 from tableferry.workflows.target import Failure, Target
 
@@ -32,30 +34,40 @@ class Verdict(NamedTuple):
     def failed(self) -> bool:
         return self.violating_rows != 0
 
+    @property
+    def problem(self) -> str:
+        return self.error or f"{self.violating_rows} rows violate it"
+
 
 def validate_constraints(
     constraints: Sequence[Constraint], tables: Sequence[SourceTable], target: Target
 ) -> list[Verdict]:
-    """Replace the log of violating rows, and add each failed constraint to the failure log.
+    """Log each constraint's violating rows, and add each failed one to the failure log.
 
-    All checks of a table share one scan. The tables themselves are only read.
+    The rows take the place of those that were logged for the same constraint before. All checks of
+    a table share one scan. The tables themselves are only read.
     """
-    by_name = {table.full_name: table for table in tables}
-    staged = []
+    by_name, log = {table.full_name: table for table in tables}, target.violations
+    log.create(VIOLATIONS_SCHEMA)
+    replaced = set(map(_part, constraints))
+    parts = {part: folder for part, folder in log.parts().items() if part not in replaced}
 
     def evaluate(group: Sequence[Constraint]) -> list[Verdict]:
-        counts = {
-            f"count_{number}": F.expr(f"count_if(constraint_name = {literal(constraint.name)})")
-            for number, constraint in enumerate(group)
-        }
+        number = f"array_position(array({literals(c.name for c in group)}), constraint_name) - 1"
+        counts = {f"count_{n}": F.expr(f"count_if(_number = {n})") for n in range(len(group))}
         try:
-            found = write_fresh(violations(group, by_name), target.violations.folder, **counts)
+            with unreadable_files_as_export_errors():
+                rows = violations(group, by_name).withColumn("_number", F.expr(number))
+                found = write_fresh(rows, log.folder, ["_number"], **counts)
         except OBJECT_ERRORS as error:
             if len(group) == 1:
                 return [Verdict(group[0], None, summary(error))]
             return [verdict for constraint in group for verdict in evaluate([constraint])]
-        staged.append(found)
-        return [Verdict(constraint, found.metrics[n]) for constraint, n in zip(group, counts)]
+        verdicts = [Verdict(c, found.metrics[name]) for c, name in zip(group, counts)]
+        for n, verdict in enumerate(verdicts):
+            if verdict.failed:
+                parts[_part(verdict.constraint)] = f"{found.folder.name}/_number={n}"
+        return verdicts
 
     groups = defaultdict(list)
     for constraint in constraints:
@@ -63,8 +75,8 @@ def validate_constraints(
     verdicts = [
         v for some in run_concurrently(target.spark, evaluate, groups.values()) for v in some
     ]
-    target.violations.adopt(*staged, schema=VIOLATIONS_SCHEMA)
-    target.log_failures([_failure(verdict) for verdict in verdicts if verdict.failed])
+    log.publish(StructType.fromDDL(VIOLATIONS_SCHEMA), parts)
+    target.log_failures([failure_of(v.constraint, v.problem) for v in verdicts if v.failed])
     return verdicts
 
 
@@ -90,18 +102,21 @@ def violations(group: Sequence[Constraint], tables: Mapping[TableName, SourceTab
     )
 
 
+def failure_of(rule: Constraint | Index, problem: str) -> Failure:
+    """The failure log's entry for a constraint or an index."""
+    return Failure(
+        "create index" if isinstance(rule, Index) else "add constraint",
+        *map(fold, rule.table),
+        f"{rule.name}: {problem}",
+        rule.condition if isinstance(rule, Check) else None,
+    )
+
+
 def _loaded(tables: Mapping[TableName, SourceTable], name: TableName | None) -> SourceTable:
     if name not in tables:
         raise PlanError(f"it needs a table that was not loaded: {name}")
     return tables[name]
 
 
-def _failure(verdict: Verdict) -> Failure:
-    constraint = verdict.constraint
-    problem = verdict.error or f"{verdict.violating_rows} rows violate it"
-    return Failure(
-        "add constraint",
-        *map(fold, constraint.table),
-        f"{constraint.name}: {problem}",
-        constraint.condition if isinstance(constraint, Check) else None,
-    )
+def _part(constraint: Constraint) -> str:
+    return json.dumps([*constraint.table, constraint.kind, constraint.name])

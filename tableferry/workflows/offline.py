@@ -1,28 +1,20 @@
 """Migrating a database that nobody writes to, in one run."""
 
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
-from tableferry.catalog import objects
-from tableferry.catalog.scope import in_schemas
-from tableferry.functions.names import fold
+from tableferry.functions.types import FALLBACK_TYPE
 from tableferry.operators.load import MAX_LONG
-from tableferry.operators.routing import PARTITION, SUBPARTITION
-from tableferry.plans.constraints import table_constraints
 from tableferry.plans.layouts import table_layouts
-from tableferry.plans.migration import plan_columns, store_plan
-from tableferry.plans.tables import PlannedTable
+from tableferry.plans.tables import PlannedTable, TablePlan
 from tableferry.runtime import run_together
-from tableferry.sources.exports import SourceTable, find_field
 from tableferry.workflows.auditing import run_audit
-from tableferry.workflows.constraints import validate_constraints
-from tableferry.workflows.copying import COPIED, SKIPPED, CopyResult, copy_tables
+from tableferry.workflows.copying import COPIED, CopyResult, copy_tables
+from tableferry.workflows.inventory import CREATED, complete_migration
+from tableferry.workflows.preparation import Preparation
 from tableferry.workflows.sequences import create_sequences
 from tableferry.workflows.source import SourceDatabase
 from tableferry.workflows.target import Target, utc_now
-from tableferry.workflows.views import recreate_views
 
 MIGRATED = "migrated"
 
@@ -44,53 +36,35 @@ def migrate_offline(
     only_schemas: Sequence[str] | None = None,
     max_long: int = MAX_LONG,
     keep_layouts: bool = False,
+    geometry_type: str = FALLBACK_TYPE,
 ) -> list[TableReport]:
-    """Plan, audit and copy the tables, then recreate views and sequences and check constraints.
+    """Plan, audit and copy the tables, then add views and sequences and check indexes and keys.
 
-    Whatever fails for one object goes to the failure log, and the run goes on. Running again keeps
-    the tables that are done. The staged plan is dropped at the end; tables and logs stay.
-    ``keep_layouts`` files the rows in the source's partitions where the target supports them.
+    Whatever fails for one object goes to the failure log, and the run goes on. Running again plans
+    afresh and keeps the tables that would come out the same. The staged catalog and plan are
+    dropped at the end; tables and logs stay. ``keep_layouts`` files the rows in the source's
+    partitions where the target supports them.
     """
-    dictionary, names = source.dictionary, source.table_names
     with target.folder.fresh_child("staging") as staging:
-        columns = plan_columns(dictionary, source.edits, only_schemas)
-        tables, layouts, constraints = run_together(
-            target.spark,
-            lambda: source.planned_tables(store_plan(columns, staging)),
-            lambda: table_layouts(dictionary, names) if keep_layouts else {},
-            lambda: table_constraints(dictionary, names),
-        )
-        run_audit(tables, target, utc_now())
-        copies = copy_tables(tables, target, max_long, layouts)
+        prepared = Preparation(source, staging, only_schemas, geometry_type).store()
+        run_audit(prepared.tables, target, utc_now())
+
+        plans, left_out = {t.source: t.plan for t in prepared.tables}, TablePlan((), migrate=False)
+        tables = [PlannedTable(table, plans.get(table, left_out)) for table in source.tables]
+        layouts = table_layouts(source.dictionary, source.table_names) if keep_layouts else {}
+        copies = dict(zip(source.table_names, copy_tables(tables, target, max_long, layouts)))
 
-        loaded = [_as_loaded(copy.table, target) for copy in copies if copy.status == COPIED]
-        loaded_names = {table.full_name for table in loaded}
-        applicable = [constraint for constraint in constraints if constraint.table in loaded_names]
-        rows = {(fold(table.schema_name), fold(table.name)): table.rows for table in loaded}
-        views = in_schemas(objects.views(dictionary), only_schemas)
-        sequences = in_schemas(objects.sequences(dictionary), only_schemas)
-        verdicts, *_ = run_together(
+        statuses = {name: CREATED if c.status == COPIED else c.status for name, c in copies.items()}
+        failed, _ = run_together(
             target.spark,
-            lambda: validate_constraints(applicable, loaded, target),
-            lambda: recreate_views(views, rows, target),
-            lambda: create_sequences(sequences, target),
+            lambda: complete_migration(prepared, statuses, target),
+            lambda: create_sequences(prepared.relation("catalog_sequences"), target),
         )
-    failed = Counter(verdict.constraint.table for verdict in verdicts if verdict.failed)
-    copy_of = {copy.table.source: copy for copy in copies}
-    return [_report(table, copy_of.get(table), failed[table.full_name]) for table in source.tables]
-
-
-def _as_loaded(table: PlannedTable, target: Target) -> SourceTable:
-    """The stored rows in place of the exported ones, for the source's constraints to check."""
-    rows = target.table(*table.full_name).read().drop(PARTITION, SUBPARTITION)
-    address = tuple(find_field(rows.schema, name).name for name in table.source.address)
-    return replace(table.source, rows=rows, address=address)
+    return [_report(copy, failed[name]) for name, copy in copies.items()]
 
 
-def _report(table: SourceTable, copy: CopyResult | None, failed_constraints: int) -> TableReport:
-    name = map(fold, table.full_name)
-    if copy is None:
-        return TableReport(*name, SKIPPED, table.rows.count(), 0)
+def _report(copy: CopyResult, failed_constraints: int) -> TableReport:
+    name = copy.table.full_name
     if copy.status != COPIED:
         return TableReport(*name, copy.status, copy.source_rows, 0)
     return TableReport(*name, MIGRATED, copy.source_rows, copy.target_rows, failed_constraints)

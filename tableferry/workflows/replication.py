@@ -57,18 +57,21 @@ class Replication:
 
         Returns the tables that were refused for want of a usable key, each with the reason.
         """
+        objections = run_concurrently(self.target.spark, key_objection, tables.values())
+        refused = {name: reason for name, reason in zip(tables, objections) if reason}
+        self.start_unchecked({name: table for name, table in tables.items() if name not in refused})
+        return refused
+
+    def start_unchecked(self, tables: Mapping[TableName, KeyedRows]) -> None:
+        """``start`` for tables to whose keys ``key_objection`` has found nothing."""
         if self.replica.started or self.finished:
             raise StateError(f"replication into {self.target.folder.path} was started before")
-        objections = run_concurrently(self.target.spark, _key_objection, tables.values())
-        refused = {name: reason for name, reason in zip(tables, objections) if reason}
-        accepted = {name: table for name, table in tables.items() if name not in refused}
         if not self.replica.state.exists():
             self._own_state = self.target.folder.create_child(STATE)
-        for name, table in accepted.items():
+        for name, table in tables.items():
             self.log(name).table.create(changes.log_schema(table.rows.schema))
-        self.replica.register(accepted)
-        self.replica.copy_bases(accepted)
-        return refused
+        self.replica.register(tables)
+        self.replica.copy_bases(tables)
 
     def start_or_resume(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """Do what is left of ``start``, and insist that all of ``tables`` take part."""
@@ -160,7 +163,8 @@ def migrate_live(
     return {table.full_name: target.table(*table.full_name).read() for table in tables}
 
 
-def _key_objection(table: KeyedRows) -> str | None:
+def key_objection(table: KeyedRows) -> str | None:
+    """Why changes could not be matched to the table's rows, if there is a reason."""
     if not table.key:
         return "it has no primary key"
     names = quoted_all(table.key)

@@ -1,17 +1,21 @@
-"""Sequences as state tables, since Spark has no sequence objects."""
+"""Sequences as rows of one state table, since Spark has no sequence objects.
+
+``last_number`` is what the source had reached, and ``start_value`` the next number to hand out.
+"""
 
 from pyspark.sql import DataFrame
 
 from tableferry.catalog import objects
-from tableferry.plans.sequences import synced_sequences, target_sequences
+from tableferry.plans.sequences import moved_on, target_sequences
 from tableferry.sources.dictionary import Dictionary
-from tableferry.workflows.target import Target
+from tableferry.workflows.target import Target, replace_matching
 
 
 def create_sequences(sequences: DataFrame, target: Target) -> DataFrame:
     """Store the catalog sequences that the target can hold, log the others, and return them all."""
     definitions = target_sequences(sequences)
-    target.sequences.replace(definitions.where("creatable").drop("creatable"))
+    names = definitions.select("source_id", "orig_schema", "orig_sequence")
+    replace_matching(target.sequences, definitions.where("creatable").drop("creatable"), names)
     target.log_failure_rows(
         definitions.where("NOT creatable").selectExpr(
             "'create sequence' AS operation",
@@ -25,7 +29,12 @@ def create_sequences(sequences: DataFrame, target: Target) -> DataFrame:
     return definitions
 
 
-def sync_sequences(dictionary: Dictionary, target: Target) -> DataFrame:
-    """Store a new version of the sequence values, as the source has them now, and return it."""
-    planned, current = objects.sequences(dictionary), objects.sequences(dictionary, "sequences_now")
-    return target.sequence_values.replace(synced_sequences(planned, current))
+def sync_sequences(dictionary: Dictionary, target: Target) -> None:
+    """Publish a version of the state table in which the sequences have the source's current values.
+
+    If no sequences have been migrated to the target yet, those of the dictionary are first.
+    """
+    if not target.sequences.exists():
+        create_sequences(objects.sequences(dictionary), target)
+    current = objects.sequences(dictionary, "sequences_now")
+    target.sequences.replace(moved_on(target.sequences.read(), current))

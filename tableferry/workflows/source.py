@@ -3,43 +3,49 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.catalog import constraints, objects
 from tableferry.errors import ExportError
+from tableferry.functions.charsets import charset_named
 from tableferry.functions.names import fold, folded_name
-from tableferry.plans.migration import EDITS_SCHEMA, plan_columns
-from tableferry.plans.tables import (
-    PlannedTable,
-    TableName,
-    in_dictionary_order,
-    metadata_by_table,
-    planned_table,
-    table_plans,
-)
+from tableferry.plans.migration import EDITS_SCHEMA
+from tableferry.plans.tables import TableName, in_dictionary_order, metadata_by_table
 from tableferry.runtime import collect_metadata, report_frame, run_concurrently
 from tableferry.sources.dictionary import Dictionary
-from tableferry.sources.exports import SUFFIX, SourceTable, export_path, find_field, read_export
+from tableferry.sources.exports import (
+    SUFFIX,
+    SourceTable,
+    export_path,
+    find_field,
+    read_export,
+    read_table_export,
+)
 from tableferry.storage.folders import Folder, escaped
 
+LOGS_FOLDER = "logs"
+
 
 @dataclass(frozen=True)
 class SourceDatabase:
-    """One database's dictionary and tables, and the users' edits to its plan."""
+    """One database's dictionary and tables, the users' edits to its plan, and any change logs."""
 
     dictionary: Dictionary
     tables: Sequence[SourceTable]
     edits: DataFrame | None = None
+    logs: Mapping[TableName, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, source_id: int) -> SourceDatabase:
         """One source of the exports in ``data_dir``, with every table of it that was exported.
 
-        A table's export is named as by ``export_name``, or without the schema if that is clear.
+        A table's export is named as by ``export_name``, or without the schema if that is clear. Its
+        change log has the same name in the subfolder ``logs``, and beside the table's columns has
+        ``op``, ``log_time`` and ``log_seq``.
         """
         dictionary = Dictionary.from_folder(spark, data_dir).of_source(source_id)
         files = Folder(spark, data_dir).names()
@@ -48,22 +54,24 @@ class SourceDatabase:
         keys = metadata_by_table(constraints.keys(dictionary).where("is_primary"), exports, "keys")
 
         def open_table(name: TableName) -> SourceTable:
-            rows = spark.read.parquet(export_path(data_dir, exports[name]))
+            rows = read_table_export(spark, export_path(data_dir, exports[name]))
             key = in_dictionary_order(keys.get(name, []), "column_name")
             return _addressed(name, rows, [member.column_name for member in key])
 
         tables = run_concurrently(spark, open_table, sorted(exports))
-        return cls(dictionary, tables, read_edits(spark, data_dir))
+        paths = {name: export_path(data_dir, f"{LOGS_FOLDER}/{exports[name]}") for name in exports}
+        logs = {n: _read_log(spark, p) for n, p in paths.items() if Folder(spark, p).exists()}
+        return cls(dictionary, tables, read_edits(spark, data_dir), logs)
 
     @property
     def table_names(self) -> list[TableName]:
         return [table.full_name for table in self.tables]
 
-    def planned_tables(self, plan: DataFrame | None = None) -> list[PlannedTable]:
-        """The tables that ``plan`` covers, or else those that the dictionary lists."""
-        plan = plan_columns(self.dictionary, self.edits) if plan is None else plan
-        plans = table_plans(plan, self.table_names)
-        return [planned_table(table, plans) for table in self.tables if table.full_name in plans]
+    def in_charsets(self, charset: str, national_charset: str) -> SourceDatabase:
+        """The same database, with its raw text taken to be in the named character sets."""
+        own, national = charset_named(charset), charset_named(national_charset)
+        tables = [replace(table, charset=own, national_charset=national) for table in self.tables]
+        return replace(self, tables=tables)
 
 
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame | None:
@@ -93,6 +101,11 @@ def _exports_by_table(tables: DataFrame, names: Sequence[str]) -> dict[TableName
     return dict(pairs)
 
 
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    head = ("op AS _op", "log_time AS _time", "log_seq AS _seq", "0 AS _step")
+    return spark.read.parquet(path).selectExpr(*head, "* EXCEPT (op, log_time, log_seq)")
+
+
 def _addressed(name: TableName, rows: DataFrame, key: Sequence[str]) -> SourceTable:
     """Address rows as the source did, or by their primary key, or by their place in the export."""
     if "row_addr" not in rows.columns:

@@ -11,6 +11,7 @@ from tableferry.functions.sql import literal, literals
 from tableferry.plans import assessment
 from tableferry.runtime import run_concurrently, union_all
 from tableferry.sources.dictionary import Dictionary
+from tableferry.storage.folders import Folder
 from tableferry.storage.parquet import Written
 from tableferry.storage.tables import Table
 from tableferry.workflows.auditing import create_audit_logs
@@ -53,9 +54,9 @@ def register_catalog(dictionary: Dictionary) -> None:
         relation(dictionary).createOrReplaceTempView(name)
 
 
-def staged_relation(target: Target, name: str) -> Table:
+def staged_relation(folder: Folder, name: str) -> Table:
     """Where ``stage_catalog`` stores one of the ``RELATIONS``."""
-    return Table(target.folder / "catalog" / name)
+    return Table(folder / "catalog" / name)
 
 
 def stage_catalog(
@@ -69,10 +70,10 @@ def stage_catalog(
 
     def stage(name: str) -> Written:
         relation = in_schemas(RELATIONS[name](dictionary), only_schemas)
-        return staged_relation(target, name).stage(relation)
+        return staged_relation(target.folder, name).stage(relation)
 
     def publish(name: str) -> DataFrame:
-        staged_relation(target, name).adopt(staged[name])
+        staged_relation(target.folder, name).adopt(staged[name])
         return staged[name].read()
 
     staged = dict(zip(RELATIONS, run_concurrently(target.spark, stage, RELATIONS)))

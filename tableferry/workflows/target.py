@@ -28,6 +28,16 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def replace_matching(table: Table, rows: DataFrame, keys: DataFrame) -> None:
+    """Publish ``rows`` in place of the table's rows that equal one of ``keys`` in its columns.
+
+    That lets runs over different schemas or sources share a table.
+    """
+    if table.exists():
+        rows = rows.unionByName(table.read().join(keys, keys.columns, "left_anti"))
+    table.replace(rows)
+
+
 class Target:
     """The tables under one target folder."""
 
@@ -35,7 +45,8 @@ class Target:
         self.folder = folder
         self.spark = folder.spark
         self.sequences = Table(folder / "sequences")
-        self.sequence_values = Table(folder / "sequence_values")
+        self.views = Table(folder / "views")
+        self.objects = Table(folder / "logs/objects")
         self.failures = Table(folder / "logs/failures")
         self.violations = Table(folder / "logs/violations")
         self.audit_errors = Table(folder / "logs/audit_errors")

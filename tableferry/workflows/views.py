@@ -1,11 +1,13 @@
 """Recreating the source's views over the migrated tables.
 
 Tables and views become temporary views of the session, under one identifier that holds both folded
-names: ``SELECT * FROM `ledger.v_totals```. No shared metastore is touched.
+names: ``SELECT * FROM `ledger.v_totals```. No shared metastore is touched. The definitions are
+stored with the target, from where ``open_views`` registers them in any later session.
 """
 
 from collections import ChainMap
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -18,10 +20,10 @@ from tableferry.functions.expressions import (
 from tableferry.functions.names import folded_name
 from tableferry.functions.sql import quoted
 from tableferry.plans.tables import TableName
-from tableferry.runtime import collect_metadata, report_frame
+from tableferry.runtime import report_frame
 from tableferry.storage.folders import scratch_folder
 from tableferry.storage.parquet import write_fresh
-from tableferry.workflows.target import Target
+from tableferry.workflows.target import Target, replace_matching
 
 _NAME = ["schema_name", "object_name"]
 _NAME_SCHEMA = "schema_name string, object_name string"
@@ -59,11 +61,32 @@ def recreate_views(
                     except OBJECT_ERRORS as error:
                         errors[name] = summary(error)
         target.log_failure_rows(_failures(definitions, errors | dict.fromkeys(created)))
-    for name, rows in available.items():
-        rows.createOrReplaceTempView(registered_name(name))
+        order = ((*name, position) for position, name in enumerate(created))
+        sound = definitions.join(report_frame(spark, order, f"{_NAME_SCHEMA}, position int"), _NAME)
+        replace_matching(target.views, sound.drop("defect"), definitions.select(_NAME))
+    _register(available)
     return created
 
 
+def open_views(target: Target, tables: Mapping[TableName, DataFrame]) -> dict[TableName, DataFrame]:
+    """Register ``tables`` and the views stored in the target, and return the views.
+
+    A view whose inputs are no longer there, or no longer suit it, is left out.
+    """
+    opened = {}
+    available = ChainMap(opened, tables)
+    for view in target.views.read().orderBy("position").toLocalIterator():
+        with suppress(*OBJECT_ERRORS):
+            opened[view.schema_name, view.object_name] = _query(target.spark, view, available)
+    _register(available)
+    return opened
+
+
+def _register(relations: Mapping[TableName, DataFrame]) -> None:
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(registered_name(name))
+
+
 def _definitions(views: DataFrame) -> DataFrame:
     """The translated definitions, what they mention, and what is wrong with some from the start."""
     defect = """CASE
@@ -81,8 +104,8 @@ def _definitions(views: DataFrame) -> DataFrame:
     )
 
 
-def _readers(definitions: DataFrame, names: Iterable[TableName], also: str | None) -> list[Row]:
-    """The sound views that mention one of ``names`` or meet the condition ``also``."""
+def _readers(definitions: DataFrame, names: Iterable[TableName], also: str | None) -> Iterator[Row]:
+    """The sound views that mention one of ``names`` or meet ``also``, a partition at a time."""
     sound = definitions.where("defect IS NULL")
     readers = (
         sound.selectExpr("struct(schema_name, object_name) AS reader", "inline(mentions)")
@@ -90,7 +113,7 @@ def _readers(definitions: DataFrame, names: Iterable[TableName], also: str | Non
         .select("reader.*")
         .union(sound.where(also or "false").select(_NAME))
     )
-    return sorted(collect_metadata(sound.join(readers, _NAME, "left_semi"), "views"))
+    return sound.join(readers, _NAME, "left_semi").toLocalIterator()
 
 
 def _query(spark: SparkSession, view: Row, available: Mapping[TableName, DataFrame]) -> DataFrame:
@@ -108,7 +131,10 @@ def _query(spark: SparkSession, view: Row, available: Mapping[TableName, DataFra
     declared = ", ".join(f"{_verbatim(quoted(alias))} AS ({sql})" for alias, sql in queries.items())
     body = _verbatim(to_spark_sql(view.text, lambda *name: aliases.get(name)))
     statement = f"WITH {declared} SELECT * FROM ({body})"
-    return spark.sql(statement, **frames) if frames else spark.sql(statement.format())
+    query = spark.sql(statement, **frames) if frames else spark.sql(statement.format())
+    # Optimising computes the constants, so a view that could never be read fails here already.
+    query._jdf.queryExecution().assertOptimized()
+    return query
 
 
 def _verbatim(sql: str) -> str:

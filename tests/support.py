@@ -21,7 +21,7 @@ NEVER_NULL = set(
     schema_name setting row_addr event_no event_time arrived_at verb log_seq op log_time
     polled_at""".split()
 )
-KEYED_BY_ACCOUNT = {"src_accounts", "src_postings", "posting_log"}
+KEYED_BY_ACCOUNT = {"src_accounts", "src_postings", "postings_reexport", "posting_log"}
 MAY_REPEAT = {"dict_code", "dict_grants", "account_events", "posting_log", "txn_polls"}
 EXPORTS = sorted(
     {"dict_objects", "dict_columns", "dict_storage", "plan_edits", "src_dossiers"}

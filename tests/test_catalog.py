@@ -131,5 +131,56 @@ def test_staging_again_replaces_the_catalog(spark, small_dir, target):
     catalog.catalog_stage(spark, small_dir, target.folder.path)
     sizes = catalog.catalog_stage(spark, small_dir, target.folder.path, only_schemas=["RECORDS"])
     assert sizes.select("relation_name").distinct().count() == len(RELATIONS) == 27
-    assert_rows(staged_relation(target, "catalog_tables").read(), [(1, "RECORDS", "SRC_DOSSIERS")])
+    stored = staged_relation(target.folder, "catalog_tables").read()
+    assert_rows(stored, [(1, "RECORDS", "SRC_DOSSIERS")])
     assert target.audit_errors.read().isEmpty() and target.audit_history.read().isEmpty()
+
+
+def test_triggers_that_the_target_can_express(spark):
+    def trigger(name: str, kind: str, **fields) -> dict:
+        usual = {"base_object_type": "TABLE", "status": "ENABLED", "crossedition": "NO"}
+        usual |= {"table_owner": "APP", "table_name": "T", "triggering_event": "INSERT"}
+        return entry("triggers", name, "OTHER", trigger_type=kind, sql_text="x", **usual | fields)
+
+    source = dictionary(
+        spark,
+        trigger("ROW", "BEFORE EACH ROW", when_clause="w", referencing_names="r"),
+        trigger("ONCE", "AFTER STATEMENT"),
+        trigger("ON_VIEW", "INSTEAD OF", base_object_type="VIEW"),
+        trigger("COMPOUND", "COMPOUND"),
+        trigger("OFF", "AFTER EACH ROW", status="DISABLED"),
+        trigger("EDITION", "AFTER EACH ROW", crossedition="FORWARD"),
+        trigger("LOGON", "AFTER EVENT", base_object_type="DATABASE"),
+        trigger("SYSTEM", "AFTER EACH ROW", table_owner="SYS"),
+    )
+    assert_rows(
+        code.trigger_rows(source),
+        [
+            (1, "APP", "T", "ROW", "BEFORE EACH ROW", "INSERT", "w", "r", "x"),
+            (1, "APP", "T", "ONCE", "AFTER STATEMENT", "INSERT", None, None, "x"),
+            (1, "APP", "T", "ON_VIEW", "INSTEAD OF", "INSERT", None, None, "x"),
+        ],
+    )
+    assert_rows(
+        code.triggers(source).select("trigger_name", "trigger_type", "for_each_row"),
+        [("ROW", "BEFORE", True), ("ONCE", "AFTER", False), ("ON_VIEW", "INSTEAD OF", False)],
+    )
+
+
+def test_packages_are_assembled_once_however_many_members_they_have(spark):
+    lines = [("PACKAGE", 1, "spec"), ("PACKAGE BODY", 10, "end"), ("PACKAGE BODY", 2, "body\n")]
+    source = dictionary(
+        spark,
+        *(
+            entry("procedures", name, object_type="PACKAGE", procedure_name=member)
+            for name, member in [("P", None), ("P", "F"), ("P", "F"), ("MEMBERS_ONLY", "F")]
+        ),
+        *(
+            entry("source", name, object_type=kind, line_no=number, line_text=text)
+            for name in ("P", "P", "MEMBERS_ONLY")
+            for kind, number, text in [*lines, ("FUNCTION", 1, "namesake")]
+        ),
+    )
+    assert_rows(code.package_lines(source), [(1, "APP", "P", *line) for line in lines])
+    texts = [(False, "spec"), (True, "body\nend")]
+    assert_rows(code.packages(source), [(1, "APP", "P", *text) for text in texts])

@@ -6,6 +6,7 @@ from tableferry.operators.reconciliation import differences
 from tableferry.sources.exports import SourceTable
 from tableferry.storage.tables import Table
 from tableferry.workflows.offline import migrate_offline
+from tableferry.workflows.preparation import Preparation
 from tableferry.workflows.replication import Replication, migrate_live
 from tableferry.workflows.source import SourceDatabase
 from tests.builders import at, column, constraint, dictionary, entry, table
@@ -80,7 +81,7 @@ def test_live_with_changes_that_cancel_out(spark, source, target):
             struct({row_sql(old)}) AS _old, {row_sql(new)}"""
         for hour, (verb, old, new) in enumerate(steps, 1)
     )
-    (planned,), states, live = source.planned_tables(), [], []
+    (planned,), states, live = Preparation(source, target.folder).tables, [], []
 
     def horizons():
         for hour in (0, 2, 4, 5):

@@ -21,8 +21,10 @@ FIXED_REPORTS = {
     "long_value_sizing": 3,
     "migrate_database": 3,
     "migrate_tables": 3,
+    "replicate_database": 3,
     "replication_restart": 8,
     "replication_start": 3,
+    "target_inventory": 3,
 }
 
 

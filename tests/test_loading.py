@@ -229,6 +229,7 @@ def test_a_whole_database_is_migrated_past_its_failures(spark, target):
         target.failures.read().select("operation", "object_name"),
         2 * [
             ("copy table data", "broken"),
+            ("add constraint", "broken"),
             ("add constraint", "parent"),
             ("add constraint", "child"),
         ],
@@ -274,6 +275,8 @@ def test_lengths_count_characters_as_loaded(spark):
     limited = ColumnPlan("LABEL", "CHAR", strip_zeros=True, max_length=3)
     assert_rows(load.overlong_strings(planned(rows, limited)), [(n, "label", 4, 3) for n in "34"])
     assert load.overlong_strings(planned(rows, LABEL)).isEmpty()
+    with pytest.raises(CopyError, match='2 rows .* over 3 characters in "LABEL"'):
+        copying.require_loadable(planned(rows, limited))
 
 
 def test_sample_strings_are_measured_against_the_dictionary(spark, data_dir):
@@ -305,3 +308,17 @@ def test_differences_between_source_and_copy(spark):
             (7, "count", None),
         ],
     )
+
+
+def test_a_correct_copy_shows_no_difference_and_a_planted_one_is_found(spark, small_dir, target):
+    def against_the_first_export():
+        return loading.reconcile_copy(
+            spark, small_dir, target.folder.path, "src_postings", datetime(2024, 5, 1)
+        )
+
+    assert_rows(against_the_first_export(), [])
+    stored = target.table("ledger", "src_postings")
+    account, number, *_ = stored.read().first()
+    memo = f"IF(account_id = {account} AND entry_no = {number}, 'planted', memo) AS memo"
+    stored.replace(stored.read().selectExpr("* EXCEPT (memo)", memo))
+    assert_rows(against_the_first_export(), [(account, number, "changed", "memo")])

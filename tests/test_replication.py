@@ -76,6 +76,23 @@ def test_a_single_table_gets_a_new_version_per_window(spark, target):
     assert_rows(replaced, [(1, "x"), (2, "b")])
 
 
+def test_repeated_and_overlapping_windows_apply_each_change_once(spark, target):
+    table, errors = target.table(*A), target.table(*A, "replay_errors")
+    table.replace(frame(spark, ITEMS, (1, "a")))
+    log = item_log(
+        spark, ("U", 1, 2, "stray"), ("I", 2, 2, "b"), ("I", 2, 1, "again"), ("D", 3, 1, None)
+    )
+    for hours, version, rows in [
+        (2, 2, [(1, "a"), (2, "b")]),
+        (2, 2, [(1, "a"), (2, "b")]),
+        (3, 3, [(2, "b")]),
+        (1, 3, [(2, "b")]),
+    ]:
+        assert_rows(catch_up_table(table.read(), log, ["id"], table, errors, to_ts=at(hours)), rows)
+        assert table.version() == version
+    assert_rows(errors.read().select("label"), [("again",)])
+
+
 def test_a_strict_failure_in_one_table_publishes_no_table(spark, target):
     replica = start_replica(target, {A: keyed(spark), B: keyed(spark)})
     logs = {A: item_log(spark, ("D", 1, 0, None)), B: item_log(spark, ("I", 1, 0, "again"))}

@@ -2,14 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry.jobs import changes, changes_sql, quality, quality_sql, replication, replication_sql
 from tableferry.operators import skew
 from tableferry.operators.changes import LOG_HEAD
-from tableferry.sources.feeds import read_feed
+from tableferry.sources.feeds import read_backlog, read_feed
 from tableferry.storage.tables import Table
+from tableferry.streaming.batches import for_each_batch
 from tableferry.streaming.replica import StreamedReplica
 from tableferry.workflows.change_log import ChangeLog
 from tests.builders import ITEMS, apply_one_by_one, at, frame, item_log
@@ -46,6 +48,7 @@ def test_a_log_stores_each_change_once(spark, folder, monkeypatch):
 def test_late_and_repeated_batches_end_alike(spark, folder, monkeypatch, seed, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast)
     monkeypatch.setattr("tableferry.streaming.replica.MAX_VERDICT_PARTS", 2)
+    monkeypatch.setattr("tableferry.streaming.buckets.MAX_PARTS_PER_BUCKET", 2)
     log, replica = random_log(seed), StreamedReplica(folder, ["id"])
     replica.load(frame(spark, ITEMS, *BASE.items()))
     thirds = [item_log(spark, *log).where(f"_seq % 3 = {number}") for number in range(3)]
@@ -67,6 +70,40 @@ def test_a_late_change_can_undo_what_was_applied(spark, folder):
     assert_rows(replica.read(), [(2, "first")])
 
 
+def test_a_late_change_reads_only_its_own_bucket(spark, folder, tmp_path):
+    replica, keys = StreamedReplica(folder, ["id"]), range(40)
+    replica.load(frame(spark, ITEMS, *((key, "base") for key in keys)))
+    replica.apply(item_log(spark, *(("U", 30, key, "new") for key in keys)), at(40))
+    others = {
+        file: file.read_bytes()
+        for name in ("base", "history", "log")
+        for file in (tmp_path / name).rglob("*.parquet")
+        if name == "log" or 7 not in pq.read_table(file)["id"].to_pylist()
+    }
+    assert len(others) > 6
+    for file in others:
+        file.write_text("deliberately damaged, so that reading it would fail")
+    replica.apply(item_log(spark, ("D", 1, 7, None), first_number=40), at(40))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_rows(replica.read(), [(key, "new") for key in keys if key != 7])
+
+
+def test_a_backlog_is_streamed_in_order_of_arrival_by_all_tasks(spark, folder):
+    hours = random.Random(1).sample(range(90), 90)
+    rows = frame(spark, "hour int, arrived timestamp_ntz", *((h, at(h)) for h in hours), (-1, None))
+    export = Table(folder / "export").replace(rows.repartition(2))
+    spool, batches = Table(folder / "spool"), []
+    for_each_batch(
+        read_backlog(export, "arrived", 3, spool),
+        lambda batch: batches.append(sorted(row.hour for row in batch.collect())),
+        folder / "progress",
+        None,
+    ).awaitTermination()
+    assert batches == [list(range(-1, 30)), list(range(30, 60)), list(range(60, 90))]
+    assert len(spool.read().inputFiles()) == 3 * export.rdd.getNumPartitions()
+
+
 def test_a_stream_resumes_after_failing_between_retaining_and_publishing(
     spark, folder, monkeypatch
 ):

@@ -1,5 +1,7 @@
 """Constraint checks and recreated views."""
 
+from datetime import date, datetime
+
 from tableferry.catalog import objects
 from tableferry.plans.constraints import Check, ForeignKey, Key, UniqueIndex
 from tableferry.sources.exports import SourceTable
@@ -53,12 +55,47 @@ def test_each_constraint_gets_its_own_verdict(spark, target):
     assert target.failures.read().count() == 5 + len(unevaluable)
 
 
+def test_date_masks_and_like_patterns_mean_what_they_do_in_standard_sql(spark, target):
+    rows = [(1, datetime(1999, 12, 31, 23, 30), r"C:\x"), (2, datetime(2000, 1, 2), "C:%")]
+    table = SourceTable(*CHILD, frame(spark, "id int, t timestamp_ntz, p string", *rows), ("id",))
+    violators = {
+        "t >= to_date('2000-01-01', 'YYYY-MM-DD')": "1",
+        "t < TO_TIMESTAMP(concat(' 1999-12-31', ' 23:45'), 'SYYYY-MM-DD HH24:MI')": "2",
+        "t >= to_date('02-jan-2000', 'dd-mon-yyyy') AND p NOT IN ('a', 'YYYY')": "1",
+        "to_char(t, 'DD.MM.YY') = '31.12.99'": "2",
+        r"p LIKE 'C:\%'": "2",
+        r"p LIKE 'C:\%' ESCAPE '\'": "1",
+        "t > to_date('1', 'J')": None,
+        "t > to_date('2000-13-01', 'YYYY-MM-DD')": None,
+        "t > to_date('2000', 'YY' || 'YY')": "1",
+        "t > to_date('2000', upper('yyyy'))": None,
+    }
+    checks = [Check(condition, CHILD, condition) for condition in violators]
+    verdicts = validate_constraints(checks, [table], target)
+    assert [v.violating_rows for v in verdicts] == [row and 1 for row in violators.values()]
+    logged = target.violations.read().select("constraint_name", "row_addr")
+    assert_rows(logged, [item for item in violators.items() if item[1]])
+
+
+def test_each_run_replaces_the_violations_of_its_own_constraints_only(spark, target):
+    check, index = Check("RULE", CHILD, "id > 1"), UniqueIndex("RULE", CHILD, ("label",))
+    for constraint, rows, logged in [
+        (check, [(1, "a")], "1"),
+        (index, [(2, "a"), (3, "a")], "123"),
+        (check, [(4, "a")], "23"),
+    ]:
+        table = SourceTable(*CHILD, frame(spark, ITEMS, *rows), ("id",))
+        validate_constraints([constraint], [table], target)
+        assert_rows(target.violations.read().select("row_addr"), zip(logged))
+
+
 def test_views_are_created_after_what_they_read(spark, target):
     good = {
         "A_TOP": 'SELECT count(*) AS "N" FROM "APP"."MIDDLE" WHERE "MIDDLE"."LABEL" <> \'it\'\'s\'',
         "MIDDLE": "SELECT items.label FROM items LEFT JOIN other.items o ON o.id = app.items.id",
         "NAMESAKE": "SELECT id AS reader, '{0}' AS braces FROM items",
         "READER": "SELECT reader FROM namesake -- not from loop_1",
+        "DATED": "SELECT TO_DATE(id + 10 || '.02.2024', 'DD.MM.YYYY') AS day FROM items",
         "TODAY": "SELECT SYSDATE AS today, '{0}' AS braces FROM dual",
     }
     bad = {
@@ -68,6 +105,7 @@ def test_views_are_created_after_what_they_read(spark, target):
         "ON_BROKEN": "SELECT * FROM old_style",
         "COMMAND": "DROP VIEW items",
         "SCRIPT": "SELECT TRANSFORM(id) USING 'cat' FROM items",
+        "NO_SUCH_DAY": "SELECT TO_DATE('30.02.2024', 'DD.MM.YYYY') AS day FROM items",
         "BLANK": None,
         "TWIN": "SELECT * FROM items",
         "twin": "SELECT * FROM items",
@@ -80,5 +118,6 @@ def test_views_are_created_after_what_they_read(spark, target):
     created = recreate_views(objects.views(views), tables, target)
     assert {name.upper() for _, name in created} == good.keys()
     assert {created["app", name].first().braces for name in ("today", "namesake")} == {"{0}"}
+    assert_rows(created["app", "dated"], [(date(2024, 2, 11),), (date(2024, 2, 12),)])
     assert spark.sql("SELECT n FROM `app.a_top`").first().n == 2
     assert_rows(target.failures.read().select("object_name"), zip(map(str.lower, bad)))
