@@ -8,10 +8,14 @@ MAX_NAME_BYTES = 63
 
 def folded_name_sql(name: str) -> str:
     """SQL text of ``folded_name``, for use inside a larger expression."""
-    cased = f"IF({name} = upper({name}), lower({name}), {name})"
+    return cut_sql(f"IF({name} = upper({name}), lower({name}), {name})")
+
+
+def cut_sql(name: str, max_bytes: int = MAX_NAME_BYTES) -> str:
+    """SQL text of a name cut to the whole code points that fit into ``max_bytes``."""
     # The last character that this touches is the first one that does not fit, or else the padding.
-    overhang = f"string(substring(binary({cased} || ' '), 1, {MAX_NAME_BYTES + 1}))"
-    return f"substring({cased}, 1, char_length({overhang}) - 1)"
+    overhang = f"string(substring(binary({name} || ' '), 1, {max_bytes + 1}))"
+    return f"substring({name}, 1, char_length({overhang}) - 1)"
 
 
 def folded_name(column: str) -> Column:

@@ -7,17 +7,17 @@ Stored code is left out, since no rule can translate it; see ``tableferry.plans.
 from pyspark.sql import DataFrame
 
 from tableferry.plans.ddl import access, rules, structure
-from tableferry.plans.ddl.text import Scope, quoted_name
+from tableferry.plans.ddl.scope import Scope
 from tableferry.runtime import run_concurrently
 from tableferry.sources.dictionary import Dictionary
 from tableferry.storage.folders import scratch_folder
-from tableferry.storage.parquet import write_fresh
 from tableferry.storage.tables import Table
 
 _GENERATORS = (
     structure.schemas,
     structure.sequences,
     structure.tables,
+    structure.defaults,
     structure.partitions,
     structure.subpartitions,
     structure.views,
@@ -31,20 +31,14 @@ _GENERATORS = (
 
 
 def store_statements(dictionary: Dictionary, plan: DataFrame, destination: Table) -> DataFrame:
-    """Store and return a ``statement`` per object of the tables to migrate and of their schemas.
+    """Store and return a row per object: its ``statement``, or the ``reason`` why it has none.
 
-    Statements with the same ``step`` do not depend on each other and can run in parallel.
+    No two statements create the same name. Those with the same ``step`` do not depend on each other
+    and can run in parallel.
     """
-    spark, columns = plan.sparkSession, plan.where("migrate")
-    tables = columns.selectExpr(
-        "source_id",
-        "orig_schema AS schema_name",
-        "orig_table AS table_name",
-        f"{quoted_name('schema_name')} AS namespace",
-        f"{quoted_name('schema_name', 'table_name')} AS relation",
-    )
+    spark = plan.sparkSession
     with scratch_folder(spark, "statements") as scratch:
-        scope = Scope(dictionary, columns, write_fresh(tables.distinct(), scratch).read())
+        scope = Scope.store(dictionary, plan, scratch)
         staged = run_concurrently(spark, lambda kind: destination.stage(kind(scope)), _GENERATORS)
     destination.adopt(*staged)
     return destination.read()

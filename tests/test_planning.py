@@ -1,25 +1,36 @@
 """Effort estimates, edits to the plan, sequences and target statements."""
 
-from decimal import Decimal
+import re
+from collections import Counter
 
 import duckdb
 import pytest
 
 from tableferry.catalog import objects
 from tableferry.errors import PlanError
-from tableferry.jobs import planning
+from tableferry.functions.names import fold
+from tableferry.jobs import catalog_sql, planning
 from tableferry.plans import assessment
 from tableferry.plans.code import plan_code
 from tableferry.plans.ddl import store_statements
 from tableferry.plans.ddl.text import PHASES
 from tableferry.plans.migration import plan_columns
-from tableferry.plans.sequences import HIGHEST, LOWEST
+from tableferry.plans.sequences import HIGHEST, LOWEST, synced_sequences
 from tableferry.plans.tables import table_plans
 from tableferry.storage.folders import scratch_folder
 from tableferry.storage.tables import Table
 from tableferry.workflows.sequences import create_sequences, sync_sequences
-from tests.builders import column, constraint, dictionary, edits, entry, partitioned, table
-from tests.support import assert_rows
+from tests.builders import (
+    column,
+    constraint,
+    dictionary,
+    edits,
+    entry,
+    partitioned,
+    sequence,
+    table,
+)
+from tests.support import assert_rows, duck
 
 WHOLE = {"data_type": "NUMBER", "data_precision": 5, "data_scale": 0}
 
@@ -34,11 +45,6 @@ def trigger(name: str, body: str) -> dict:
     return entry("triggers", name, table_owner="APP", trigger_type="X", sql_text=body, **enabled)
 
 
-def sequence(name: str, last, view="sequences", step=1, low=1, high=10**28 - 1) -> dict:
-    numbers = {"last_number": last, "increment_by": step, "min_value": low, "max_value": high}
-    return entry(view, name, **{k: v if v is None else Decimal(v) for k, v in numbers.items()})
-
-
 def test_effort_is_summed_then_rounded_up_and_subtotalled(spark):
     source = dictionary(
         spark,
@@ -71,6 +77,32 @@ def test_effort_is_summed_then_rounded_up_and_subtotalled(spark):
     )
 
 
+def test_readiness_names_what_needs_attention(spark):
+    source = dictionary(
+        spark,
+        *(table(name) for name in ("FINE", "HARD", "BARE")),
+        table("SCRATCH", temp_flag="Y"),
+        column("FINE", "ID", **WHOLE),
+        *constraint("FINE_PK", "FINE", "P", "ID"),
+        *partitioned("FINE", "HASH", ["ID"], P1=None),
+        *(column("HARD", *typed) for typed in [("A", "ROWID"), ("a", "LONG"), ("B", "LONG RAW")]),
+        *constraint("HARD_UK", "HARD", "U", "A"),
+        *constraint("HARD_PK", "HARD", "P", "B", status="DISABLED"),
+        *partitioned("HARD", "RANGE", ["A", "B"], P1="1, 2"),
+        entry("segments", "FINE", segment_type="TABLE PARTITION", size_bytes=5),
+        entry("segments", "FINE", segment_type="TABLE", size_bytes=2),
+        entry("segments", "HARD", segment_type="INDEX", size_bytes=100),
+    )
+    assert_rows(
+        assessment.readiness(source).drop("source_id", "schema_name"),
+        [
+            ("FINE", True, 1, 0, 0, 0, False, 7),
+            ("HARD", False, 3, 1, 2, 2, True, 0),
+            ("BARE", False, 0, 0, 0, 0, False, 0),
+        ],
+    )
+
+
 def test_the_latest_usable_edit_wins(spark):
     columns = (column("T", name, ordinal=ordinal) for name, ordinal in zip("ABCD", (None, 3, 2, 1)))
     source = dictionary(spark, table("T"), *columns, *constraint("PK", "T", "P", "D"))
@@ -162,10 +194,18 @@ def test_sequences_follow_the_source(spark, target):
         *(sequence(name, last) for name, last in [("A", 5), ("a", 9), ("GONE", 3), ("B", 1)]),
         *(sequence(name, last, now) for name, last in [("A", 2), ("NEW", 1), ("B", 10**28 - 1)]),
     )
+    values = synced_sequences(objects.sequences(source), objects.sequences(source, now))
     expected = [("a", 9, 2, True), ("gone", 3, 3, False), ("b", 1, 10**28 - 1, True)]
-    for _ in range(2):
+    assert_rows(values.drop("source_id", "schema_name"), expected)
+
+    create_sequences(objects.sequences(source), target)
+    for version in (2, 3):
         sync_sequences(source, target)
-        assert_rows(target.sequence_values.read().drop("source_id", "schema_name"), expected)
+        assert target.sequences.version() == version
+        assert_rows(
+            target.sequences.read().select("orig_sequence", "last_number", "start_value"),
+            [("A", 2, 3), ("a", 2, 3), ("GONE", 3, 4), ("B", 10**28 - 1, 10**28)],
+        )
 
 
 @pytest.fixture(scope="module")
@@ -212,6 +252,17 @@ def shop_statements(spark):
         sequence("SEQ", 1, step=5, high=99),
         sequence("TURN", 1, high=9) | {"cache_size": 20, "cycle_flag": "Y"},
         entry("views", "ABOVE", sql_text='SELECT * FROM "APP"."BELOW"'),
+        entry("views", "ON_LEFT_OUT", sql_text='SELECT * FROM "APP"."LEFT_OUT"'),
+        entry("views", "ON_BLANK", sql_text='SELECT * FROM "APP"."BLANK"'),
+        entry("views", "BLANK"),
+        entry("views", "ONE", owner="NO_TABLES", sql_text="SELECT 1"),
+        entry("views", "ID_CK", sql_text="SELECT 'unclosed"),
+        *constraint("SALES_UK", "Sales", "U", "ITEM"),
+        *partitioned("LEFT_OUT", "LIST", ["ID"], OLD="1"),
+        entry("tab_partitions", "Sales", partition_name="NEW", ordinal=2),
+        entry("tab_privs", "ITEMS", privilege="READ", grantor="A", grantee="B"),
+        entry("tab_privs", "ITEMS", privilege="DEBUG", grantor="A", grantee="B"),
+        sequence("ITEMS", 1),
         entry("views", "BELOW", sql_text='SELECT "ID" FROM "APP"."ITEMS"'),
     )
     plan = plan_columns(source, edits(spark, ("left_out", None, "migrate", None, "false")))
@@ -220,50 +271,93 @@ def shop_statements(spark):
 
 
 def test_target_statements(shop_statements):
-    assert [row.statement.replace('"', "") for row in shop_statements] == [
+    texts = [row.statement for row in shop_statements if not row.reason]
+    assert [re.sub('"|(?<=_)[0-9a-f]{8}', "", text) for text in texts] == [
         "CREATE SCHEMA app",
+        "CREATE SCHEMA no_tables",
         "CREATE SEQUENCE app.seq INCREMENT BY 5 MINVALUE 1 MAXVALUE 99 START WITH 6 NO CYCLE",
         "CREATE SEQUENCE app.turn INCREMENT BY 1 MINVALUE 1 MAXVALUE 9 START WITH 2 CACHE 20 CYCLE",
         "CREATE TABLE app.Sales (item integer, sold timestamp(0) without time zone)"
         " PARTITION BY RANGE (sold)",
-        "CREATE TABLE app.items (id integer NOT NULL,"
-        " added timestamp(0) without time zone DEFAULT current_date)",
-        "CREATE TABLE app.old PARTITION OF app.Sales"
+        "CREATE TABLE app.items (id integer NOT NULL, added timestamp(0) without time zone)",
+        "CREATE TABLE app.Sales_old PARTITION OF app.Sales"
         " FOR VALUES FROM (MINVALUE) TO ('2020-01-01 12:00:00') PARTITION BY HASH (item)",
-        "CREATE TABLE app.s1 PARTITION OF app.old FOR VALUES WITH (MODULUS 1, REMAINDER 0)",
+        "CREATE TABLE app.Sales_old_s1 PARTITION OF app.Sales_old"
+        " FOR VALUES WITH (MODULUS 1, REMAINDER 0)",
+        "ALTER TABLE app.items ALTER COLUMN added SET DEFAULT current_date",
         "ALTER TABLE app.items ADD CONSTRAINT items_pk PRIMARY KEY (id)",
         "ALTER TABLE app.Sales ADD CONSTRAINT sales_fk FOREIGN KEY (item)"
         " REFERENCES app.items (id) ON DELETE CASCADE DEFERRABLE",
-        "ALTER TABLE app.items ADD CONSTRAINT id_ck CHECK (id > 0)",
+        "ALTER TABLE app.items ADD CONSTRAINT id_ck_ CHECK (id > 0)",
         "CREATE UNIQUE INDEX ix ON app.items (id, (added) DESC)",
         "COMMENT ON COLUMN app.items.id IS 'Key'",
         "COMMENT ON TABLE app.items IS 'What''s on sale'",
+        "GRANT SELECT ON app.items TO b",
         "GRANT UPDATE (id) ON app.items TO b",
         "CREATE VIEW app.below AS SELECT id FROM app.items",
+        "CREATE VIEW no_tables.one AS SELECT 1",
         "CREATE VIEW app.above AS SELECT * FROM app.below",
     ]
 
 
+def test_objects_without_a_statement_have_a_reason(shop_statements):
+    no_table = "it does not belong to a table that is created"
+    held_up = "it is circular, or reads something that is not created"
+    assert {(r.kind, r.object_name): r.reason for r in shop_statements if not r.statement} == {
+        ("sequence", "ITEMS"): "another table, view or sequence folds to the same name",
+        ("table", "LEFT_OUT"): "the plan leaves it out",
+        ("partition", "OLD"): no_table,
+        ("partition", "NEW"): "the dictionary lacks one of its bounds",
+        ("key", "OUT_PK"): no_table,
+        ("key", "SALES_UK"): "the target enforces uniqueness only with the partition key",
+        ("foreign key", "OUT_FK"): "the key that it refers to is not created, or is deferrable",
+        ("check", "ID_NN"): "the column's definition covers it",
+        ("grant", "DEBUG TO B"): "the target has no such right",
+        ("view", "BLANK"): "the dictionary holds no SQL for it",
+        ("view", "ID_CK"): "its SQL has an unclosed quote",
+        ("view", "ON_BLANK"): held_up,
+        ("view", "ON_LEFT_OUT"): held_up,
+    }
+
+
 def test_the_statements_that_duckdb_knows_run_in_their_order(shop_statements):
     database = duckdb.connect()
     for row in shop_statements:
-        known = row.kind in ("schema", "sequence", "table", "index", "view")
-        if known and "PARTITION" not in row.statement and "CACHE" not in row.statement:
+        known = row.kind in ("schema", "sequence", "table", "default", "index", "view")
+        if known and row.statement and not re.search("PARTITION|CACHE", row.statement):
             database.execute(row.statement)
     database.execute("INSERT INTO app.items (id) VALUES (nextval('app.seq'))")
     assert database.sql("FROM app.above").fetchall() == [(6,)]
 
 
-def test_every_planned_sample_table_gets_one_statement(spark, data_dir):
-    statements = planning.target_statements(spark, data_dir).toArrow().to_pylist()
-    assert {row["kind"] for row in statements} == set(PHASES)
-    assert not [row for row in statements if " null" in row["statement"] and row["kind"] != "view"]
-    tables = planning.migration_plan(spark, data_dir).where("migrate")
-    assert_rows(
-        tables.select("source_id", "orig_schema", "orig_table").distinct(),
-        [
-            (r["source_id"], r["schema_name"], r["object_name"])
-            for r in statements
-            if r["kind"] == "table"
-        ],
+def test_every_sample_object_is_accounted_for_and_no_name_is_created_twice(spark, data_dir):
+    rows = planning.target_statements(spark, data_dir).collect()
+    assert all((row.statement is None) != (row.reason is None) for row in rows)
+    made = [row for row in rows if row.statement]
+    assert {row.kind for row in made} == set(PHASES)
+    assert not [row for row in made if " null" in row.statement and row.kind != "view"]
+    granted = {row.statement.split()[1] for row in made if row.kind == "grant"}
+    assert granted == {"SELECT", "INSERT", "UPDATE", "DELETE", "REFERENCES"}
+
+    new_name = r'(?:CREATE \w+|INDEX|CONSTRAINT) (?:"(?:[^"]|"")*"\.)?"((?:[^"]|"")*)"'
+    names = Counter(
+        (row.source_id, row.kind == "schema" or fold(row.schema_name), found[1].replace('""', '"'))
+        for row in made
+        if (found := re.search(new_name, row.statement))
     )
+    assert max(names.values()) == 1 and max(len(name.encode()) for *_, name in names) <= 63
+
+    listed, counts = Counter(row.kind for row in rows), duck(data_dir)
+    for kind, (sql, identity) in {
+        "table": (catalog_sql.CATALOG_TABLES, "table_name"),
+        "view": (catalog_sql.CATALOG_VIEWS, "view_name"),
+        "sequence": (catalog_sql.CATALOG_SEQUENCES, "sequence_name"),
+        "partition": (catalog_sql.CATALOG_PARTITIONS, "table_name, partition_name"),
+        "subpartition": (catalog_sql.CATALOG_SUBPARTITIONS, "COLUMNS('(table|partition)_name')"),
+        "key": (catalog_sql.CATALOG_KEYS, "constraint_name"),
+        "foreign key": (catalog_sql.CATALOG_FOREIGN_KEYS, "constraint_name, remote_table"),
+        "check": (catalog_sql.CATALOG_CHECKS, "constraint_name"),
+        "index": (catalog_sql.CATALOG_INDEXES, "table_name, index_name"),
+    }.items():
+        distinct = f"SELECT DISTINCT source_id, schema_name, {identity} FROM ({sql})"
+        assert listed[kind] == len(counts.sql(distinct).fetchall()), kind
