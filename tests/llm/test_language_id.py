@@ -32,7 +32,8 @@ def grams_of(text):
 def test_probabilities_are_those_of_naive_bayes(spark):
     grams, texts = CharacterGrams(bits=20), ["the", "schön", "ДЕТИ", "x", "ist it", "an und"]
     profiles = profiles_of(spark, TRAINING, grams=grams)
-    for doc_id, *found in identify_languages(documents(spark, enumerate(texts)), profiles).collect():
+    predictions = identify_languages(documents(spark, enumerate(texts)), profiles)
+    for doc_id, *found in predictions.collect():
         joint = {}
         for language in ("de", "en", "ru"):
             own = [text for _, text, label in TRAINING if label == language]

@@ -44,7 +44,8 @@ def test_boundaries_are_those_of_the_patterns(spark):
     expected = [(number, matches(text)) for number, text in enumerate(texts)]
     assert {span[0] for _, spans in expected for span in spans} == set(RULES)
     found = find_personal_data(documents(spark, enumerate(texts)))
-    assert_rows(found.selectExpr("doc_id", f"filter(spans, s -> s.kind IN {tuple(RULES)})"), expected)
+    by_form = f"filter(spans, span -> span.kind IN {tuple(RULES)})"
+    assert_rows(found.selectExpr("doc_id", by_form), expected)
 
 
 def test_schemes_and_cues_announce_further_kinds(spark):
@@ -56,8 +57,8 @@ def test_schemes_and_cues_announce_further_kinds(spark):
         "tel:555-0100, SSN 000-12-3456": [("tel", "555-0100"), ("ssn", "000-12-3456")],
         'auth_token = "made-up-0123"; the password is long': [("secret", "made-up-0123")],
         "ask @some_one, not @2030": [("handle", "@some_one")],
-        "https://example.org/docs or https://example.org/~kim.": [("url", "https://example.org/~kim")],
-        "ftp://kim:pw@example.org": [("url", "ftp://kim:pw@example.org"), ("email", "pw@example.org")],
+        "https://a.example/docs or https://a.example/~kim.": [("url", "https://a.example/~kim")],
+        "ftp://k:pw@a.example": [("url", "ftp://k:pw@a.example"), ("email", "pw@a.example")],
     }
     texts = list(cases)
     found = find_personal_data(documents(spark, enumerate(texts))).collect()

@@ -56,7 +56,8 @@ def test_the_index_loses_no_link_and_adds_none(spark, folder, monkeypatch, dista
     for _ in range(100):
         value = chance.getrandbits(64)
         for _ in range(6):
-            value ^= sum(1 << bit for bit in chance.sample(range(64), distance + chance.randrange(2)))
+            flipped = chance.sample(range(64), distance + chance.randrange(2))
+            value ^= sum(1 << bit for bit in flipped)
             values.add(value)
     nodes = [signed(value) for value in values]
     rows = report_frame(spark, zip(nodes * 2), "fingerprint bigint")

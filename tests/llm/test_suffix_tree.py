@@ -84,7 +84,8 @@ def sentences(chance, count):
 def test_long_contexts_predict_held_out_texts(spark):
     chance = random.Random(1)
     training = sentences(chance, 500)
-    rows = list(enumerate(["cats saw the mouse", "cats saw the cat", "new", *sentences(chance, 50)]))
+    held_out = ["cats saw the mouse", "cats saw the cat", "new", *sentences(chance, 50)]
+    rows = list(enumerate(held_out))
     model, direct = fit_language_model(documents(spark, enumerate(training))), DirectModel(training)
     result = score_texts(documents(spark, rows), model, max_broadcast_terms=3)
     assert_scores(result, [(doc_id, *direct.scores(text)) for doc_id, text in rows])
