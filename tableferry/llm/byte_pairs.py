@@ -28,6 +28,7 @@ from tableferry.llm.arrays import (
     offsets_of,
     ranges,
     starts_character,
+    struct_array,
 )
 from tableferry.llm.batches import column, per_text, text_of
 
@@ -37,6 +38,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The endings that the byte-level split pattern keeps with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _NO_MERGE = np.iinfo(np.int32).max
+_SLICE_BYTES = 2 << 20
 
 
 def encode(
@@ -57,13 +59,10 @@ def encode(
     """
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids, offsets = model.encode(texts)
-        if packed:
-            return binary_array(ids.astype(PACKED_ID), offsets * PACKED_ID.itemsize)
-        return list_array(ids, offsets)
+        return (_packed if packed else list_array)(*model.encode(texts))
 
-    token_ids = per_text(ids_of, "binary" if packed else "array<int>")(text_of(text_col))
-    return docs.select(column(id_col), token_ids.alias("token_ids"))
+    token_ids = per_text(ids_of, "binary" if packed else "array<int>", _SLICE_BYTES)
+    return docs.select(column(id_col), token_ids(text_of(text_col)).alias("token_ids"))
 
 
 def decode(encoded: DataFrame, model: BytePairModel, ids_col: str = "token_ids") -> DataFrame:
@@ -87,6 +86,23 @@ def decode(encoded: DataFrame, model: BytePairModel, ids_col: str = "token_ids")
     return encoded.withColumn("decoded", per_text(texts_of, "string")(ids))
 
 
+def round_trip(
+    docs: DataFrame, model: BytePairModel, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per row, the id, the packed ``token_ids`` and their ``decoded`` text.
+
+    This equals ``decode`` after ``encode``, but a task needs one Python process for it, not two.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = model.encode(texts)
+        return struct_array(token_ids=_packed(*encoded), decoded=model.decode(*encoded))
+
+    both = per_text(there_and_back, "struct<token_ids:binary,decoded:string>", _SLICE_BYTES)
+    found = docs.select(column(id_col).alias("id"), both(text_of(text_col)).alias("found"))
+    return found.select(F.col("id").alias(id_col), "found.*")
+
+
 def load_model(path: str) -> BytePairModel:
     """Read a ``tokenizers`` file in the application process.
 
@@ -224,6 +240,10 @@ class BytePairModel:
         return np.where(merges, self.pair_ranks[found], _NO_MERGE)
 
 
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(ids.astype(PACKED_ID), offsets * PACKED_ID.itemsize)
+
+
 def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
     """Every other one of each run of consecutive positions, beginning with its first."""
     run_start = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))

@@ -140,7 +140,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     model = byte_pairs.load_model(_tokenizer_path(tokenizer_dir, BYTE_PAIR_TOKENIZER))
-    return byte_pairs.decode(byte_pairs.encode(docs, model, packed=True), model).selectExpr(
+    return byte_pairs.round_trip(docs, model).selectExpr(
         "doc_id",
         f"length(token_ids) DIV {byte_pairs.PACKED_ID.itemsize} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
