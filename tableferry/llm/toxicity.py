@@ -36,7 +36,8 @@ THRESHOLD = 0.5
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _NO_TERM = np.uint64(0)
-_DENSE_ROWS = 1024
+# Tasks hold five indices per word and a dense row per text, so they take little at a time.
+_SLICE_BYTES, _SLICE_ROWS = 1 << 20, 512
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,8 @@ def fit_toxicity_model(
             examples.agg(F.max("text").alias("text")), scratch, toxic=F.expr("count_if(label = 1)")
         )
         features = _choose_features(sample, training, scratch)
-        counts = per_text(features.packed_counts, "binary", max_rows=_DENSE_ROWS)(F.col("text"))
-        table = sample.read().select(counts.alias("counts"), "label").toArrow()
+        counts = per_text(features.packed_counts, "binary", _SLICE_BYTES, _SLICE_ROWS)
+        table = sample.read().select(counts(F.col("text")).alias("counts"), "label").toArrow()
     table = table.sort_by([("label", "ascending"), ("counts", "ascending")])
     matrix = flat_bytes(table["counts"].combine_chunks())[0].reshape(-1, features.width)
     return ToxicityModel.fit(features, matrix, table["label"].to_numpy(), training)
@@ -107,7 +108,7 @@ def score_toxicity(
     and very long ones are read whole. Rows with null or repeated ids are each scored on their own,
     other columns are ignored, and an empty table gives an empty result.
     """
-    score = per_text(model.score, "double", max_rows=_DENSE_ROWS)(text_of(text_col))
+    score = per_text(model.score, "double", _SLICE_BYTES, _SLICE_ROWS)(text_of(text_col))
     scored = docs.select(column(id_col), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
