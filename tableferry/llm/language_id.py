@@ -17,6 +17,7 @@ from tableferry.llm.arrays import (
     flat_bytes,
     offsets_of,
     ranges,
+    segment_sums,
     struct_array,
 )
 from tableferry.llm.batches import column, per_text, summarise, text_of
@@ -25,8 +26,8 @@ UNDETERMINED = "und"
 # The most languages times buckets that a model may have: 128 MiB of log probabilities.
 MAX_MODEL_CELLS = 1 << 24
 
-# Small enough for the arrays of a slice to stay in a processor's cache.
-_SLICE_BYTES = 1 << 17
+# Small enough for the arrays of a block to stay in a processor's cache.
+_BLOCK_CHARACTERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,22 +41,27 @@ class CharacterGrams:
     def buckets(self) -> int:
         return 1 << self.bits
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by buckets, as the column indices and offsets of its rows.
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sparse matrices of texts by buckets, as the column indices and the offsets of the rows.
 
-        Texts are put in lower case between two blanks. An n-gram that would reach into the text
-        before it gets the index ``buckets``, which stands for no n-gram.
+        Each covers a bounded number of characters, and together they count all n-grams. Texts are
+        put in lower case between two blanks. An n-gram that would reach into the text before it
+        gets the index ``buckets``, which stands for no n-gram.
         """
         blank, nothing = (pa.scalar(value, texts.type) for value in (" ", ""))
         padded = pc.binary_join_element_wise(nothing, pc.utf8_lower(texts), nothing, blank)
         lengths = pc.utf8_length(padded).to_numpy()
-        points, bounds = code_points(flat_bytes(padded)[0]).astype(np.uint64), offsets_of(lengths)
-        indices, hashes = np.empty((len(points), self.longest), np.int64), np.zeros_like(points)
-        for before in range(self.longest):
-            hashes = (np.roll(hashes, 1) + points) * GOLDEN_GAMMA
-            indices[:, before] = hashes >> (64 - self.bits)
-            indices[ranges(bounds[:-1], np.minimum(lengths, before)), before] = self.buckets
-        return indices.ravel(), bounds * self.longest
+        points, bounds = code_points(flat_bytes(padded)[0]), offsets_of(lengths)
+        for start in range(0, len(points), _BLOCK_CHARACTERS):
+            lead, end = max(0, start - self.longest), min(len(points), start + _BLOCK_CHARACTERS)
+            indices = np.empty((end - lead, self.longest), np.int64)
+            hashes = np.zeros(end - lead, np.uint64)
+            for before in range(self.longest):
+                hashes = (np.roll(hashes, 1) + points[lead:end]) * GOLDEN_GAMMA
+                indices[:, before] = hashes >> (64 - self.bits)
+                early = ranges(bounds[:-1], np.minimum(lengths, before))
+                indices[early[(early >= start) & (early < end)] - lead, before] = self.buckets
+            yield indices[start - lead :].ravel(), (bounds.clip(start, end) - start) * self.longest
 
 
 @dataclass(frozen=True)
@@ -93,13 +99,13 @@ def fit_language_profiles(
     def count_cells(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         cells = np.zeros(len(languages) * width, np.int64)
         for batch in slices:
-            indices, offsets = grams.of(batch["text"])
             rows = pc.index_in(batch["language"], pa.array(languages)).to_numpy() * width
-            np.add.at(cells, indices + rows.repeat(np.diff(offsets)), 1)
+            for indices, offsets in grams.blocks(batch["text"]):
+                np.add.at(cells, indices + rows.repeat(np.diff(offsets)), 1)
         filled = np.flatnonzero(cells)
         yield filled, cells[filled]
 
-    partial = summarise(labelled, count_cells, "cell int, count bigint", _SLICE_BYTES)
+    partial = summarise(labelled, count_cells, "cell int, count bigint")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full((len(languages), width), smoothing, np.float64)
     counts.ravel()[totals["cell"].to_numpy()] += totals["count"].to_numpy()
@@ -127,13 +133,14 @@ def identify_languages(
         best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
         lettered = pc.indices_nonzero(pc.match_substring_regex(texts, r"\p{L}")).to_numpy()
         if len(lettered) and len(log_priors):
-            indices, offsets = grams.of(texts.take(lettered))
-            sums = [np.add.reduceat(row.take(indices), offsets[:-1]) for row in matrix.value]
-            joint = np.column_stack(sums) + log_priors
+            joint = log_priors + sum(
+                np.column_stack([segment_sums(row.take(indices), offsets) for row in matrix.value])
+                for indices, offsets in grams.blocks(texts.take(lettered))
+            )
             best[lettered] = joint.argmax(axis=1)
             score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return struct_array(lang_pred=names.take(best), score=score)
 
-    predicted = per_text(predict, "struct<lang_pred:string,score:double>", _SLICE_BYTES)
+    predicted = per_text(predict, "struct<lang_pred:string,score:double>")
     found = docs.select(column(id_col).alias("id"), predicted(text_of(text_col)).alias("found"))
     return found.select(F.col("id").alias(id_col), "found.*")

@@ -29,7 +29,9 @@ def grams_of(text):
     return [padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)]
 
 
-def test_probabilities_are_those_of_naive_bayes(spark):
+@pytest.mark.parametrize("block_characters", [3, 1000])
+def test_probabilities_are_those_of_naive_bayes(spark, monkeypatch, block_characters):
+    monkeypatch.setattr("tableferry.llm.language_id._BLOCK_CHARACTERS", block_characters)
     grams, texts = CharacterGrams(bits=20), ["the", "schön", "ДЕТИ", "x", "ist it", "an und"]
     profiles = profiles_of(spark, TRAINING, grams=grams)
     predictions = identify_languages(documents(spark, enumerate(texts)), profiles)
