@@ -84,11 +84,35 @@ def last_per_key(
     )
 
 
+def judge_and_overrule(
+    changes: DataFrame, table: DataFrame, key: Sequence[str], profile: KeyProfile, inserts_win: bool
+) -> DataFrame:
+    """``judge``, and add ``_overruled``: whether a later change of the key is known to be applied.
+
+    Without hot keys the changes are still sorted by key, so knowing that takes no further shuffle.
+    """
+    judged = judge(changes, table, key, profile)
+    later = f"""lead(nullif(_outcome = '{APPLIED}', false)) IGNORE NULLS OVER ({_in_order(key)})"""
+    overruled = "false" if profile.is_hot else f"{later} IS NOT NULL"
+    judged = letting_inserts_win(judged) if inserts_win else judged
+    return judged.selectExpr("*", f"{overruled} AS _overruled")
+
+
+def standing(judged: DataFrame, key: Sequence[str], profile: KeyProfile) -> DataFrame:
+    """Each key's final applied change among the rows of ``judge_and_overrule``."""
+    final = applied(judged).where("NOT _overruled").drop("_overruled")
+    return last_per_key(final, key) if profile.is_hot else final
+
+
 def final_changes(
     changes: DataFrame, table: DataFrame, key: Sequence[str], profile: KeyProfile | None = None
 ) -> DataFrame:
     """Reduce ``changes`` to the one that decides the fate of each key they affect."""
-    return last_per_key(applied(judge(changes, table, key, profile)), key)
+    require_key(key)
+    if profile is None:
+        profile = profile_keys(changes, key)
+        table = profile.narrow(table)
+    return standing(judge_and_overrule(changes, table, key, profile, False), key, profile)
 
 
 def merge(
@@ -139,9 +163,13 @@ def net_changes(
     )
 
 
+def _in_order(key: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(quoted_all(key))} ORDER BY {', '.join(ORDER)}"
+
+
 def _find_rows_by_key(marked: DataFrame, present: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``_finds_row`` and drop repeats, all within a single shuffle and sort by key."""
-    window = f"PARTITION BY {', '.join(quoted_all(key))} ORDER BY {', '.join(ORDER)}"
+    window = _in_order(key)
     return (
         marked.join(present.selectExpr("*", "true AS _copied"), list(key), "left")
         .selectExpr(

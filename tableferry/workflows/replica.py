@@ -18,14 +18,14 @@ from pyspark.sql.types import StructType
 from tableferry.errors import PlanError, ReplayError, StateError
 from tableferry.functions.sql import quoted_all
 from tableferry.operators.changes import between, log_schema, require_key
-from tableferry.operators.replay import APPLIED, ERROR, IDLE, judge, last_per_key
-from tableferry.operators.skew import profile_keys
+from tableferry.operators.replay import APPLIED, ERROR, IDLE, judge, last_per_key, merge
+from tableferry.operators.skew import keys_for_broadcast, profile_keys
 from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
 from tableferry.storage.folders import Folder
 from tableferry.storage.manifests import Manifest, latest_manifest, publish_manifest
 from tableferry.storage.parquet import read_folders, write_fresh
-from tableferry.workflows.catchup import with_changes, write_journal
+from tableferry.workflows.catchup import write_journal
 from tableferry.workflows.target import Target
 
 # Earlier than any logged change.
@@ -225,7 +225,8 @@ class Replica:
         if not version.pending:
             return base
         pending = self._pending(version, base.schema)
-        return with_changes(base, pending, version.key, version.pending_key_bytes)
+        keys = keys_for_broadcast(pending, version.key, version.pending_key_bytes)
+        return merge(base, last_per_key(pending, version.key), version.key, keys)
 
     def _adopt(self, manifest: Manifest) -> None:
         self._manifest = manifest
