@@ -20,7 +20,7 @@ _LINE = ["line_no", "line_text"]
 def function_lines(dictionary: Dictionary) -> DataFrame:
     """The lines of compiled standalone functions and procedures, each once."""
     lines, compiled = _stored_functions(dictionary)
-    return skew_join(lines, compiled, _FUNCTION, "left_semi")
+    return skew_join(lines, compiled, _FUNCTION, "left_semi").distinct()
 
 
 def functions(dictionary: Dictionary) -> DataFrame:
@@ -38,7 +38,7 @@ def function_sizes(dictionary: Dictionary) -> DataFrame:
 def package_lines(dictionary: Dictionary) -> DataFrame:
     """The specification and body lines of compiled packages, each once."""
     lines, compiled = _stored_packages(dictionary)
-    return skew_join(lines, compiled, _PACKAGE, "left_semi")
+    return skew_join(lines, compiled, _PACKAGE, "left_semi").distinct()
 
 
 def packages(dictionary: Dictionary) -> DataFrame:
@@ -92,7 +92,7 @@ def triggers(dictionary: Dictionary) -> DataFrame:
 
 
 def _stored_functions(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
-    """The distinct lines of all functions and procedures, and which of these are compiled."""
+    """The lines of all functions and procedures, repeats too, and which of these are compiled."""
     unit = (
         "source_id",
         "owner_name AS schema_name",
@@ -103,7 +103,7 @@ def _stored_functions(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
         user_rows(dictionary, view, "object_type IN ('FUNCTION', 'PROCEDURE')")
         for view in ("source", "procedures")
     )
-    return lines.selectExpr(*unit, *_LINE).distinct(), compiled.selectExpr(*unit)
+    return lines.selectExpr(*unit, *_LINE), compiled.selectExpr(*unit)
 
 
 def _stored_packages(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
@@ -112,13 +112,14 @@ def _stored_packages(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
     lines = user_rows(dictionary, "source", "object_type IN ('PACKAGE', 'PACKAGE BODY')")
     compiled = user_rows(dictionary, "procedures", "object_type = 'PACKAGE'")
     return (
-        lines.selectExpr(*unit, "object_type AS src_type", *_LINE).distinct(),
+        lines.selectExpr(*unit, "object_type AS src_type", *_LINE),
         compiled.where("procedure_name IS NULL").selectExpr(*unit),
     )
 
 
 def _measured(lines: DataFrame, unit: list[str]) -> DataFrame:
-    return lines.groupBy(*unit).agg(F.expr("sum(octet_length(line_text)) AS size_bytes"))
+    size = F.expr("sum(octet_length(line_text)) AS size_bytes")
+    return lines.distinct().groupBy(*unit).agg(size)
 
 
 def _assembled(lines: DataFrame, unit: list[str]) -> DataFrame:
@@ -129,7 +130,8 @@ def _assembled(lines: DataFrame, unit: list[str]) -> DataFrame:
     """
     in_order = "listagg({}) WITHIN GROUP (ORDER BY {} NULLS LAST) AS source_text"
     return (
-        lines.groupBy(*unit, F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block_no"))
+        lines.distinct()
+        .groupBy(*unit, F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block_no"))
         .agg(F.expr(in_order.format("line_text", "line_no")))
         .groupBy(*unit)
         .agg(F.expr(in_order.format("source_text", "block_no")))
