@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -23,6 +23,8 @@ from tableferry.jobs import (
 from tableferry.session import build_session
 from tableferry.storage.folders import Folder
 
+Job = Callable[..., DataFrame]
+
 JOB_MODULES = (catalog, planning, quality, loading, partitioning, validation, changes, replication)
 
 # How a job's parameter is read from the command line, by its annotation.
@@ -37,7 +39,7 @@ _OPTIONS = {
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs() -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: job
@@ -47,9 +49,9 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write or show its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default those of the job modules, and write or show its result."""
+    options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
     job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
     spark = build_session(master)
     if output and Folder(spark, output).exists():
@@ -64,11 +66,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=80)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's optional parameters."""
     parser = argparse.ArgumentParser(prog="tableferry", description=tableferry.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in available_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
