@@ -1,6 +1,7 @@
 """The examples in the subpackage's README run as they stand."""
 
 import re
+import runpy
 from pathlib import Path
 
 import tableferry.llm
@@ -12,3 +13,11 @@ def test_the_examples_run(spark, small_dir, tokenizer_dir):
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert names["tokens"].where("size(token_ids) > 0").count() == names["docs"].count()
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path, monkeypatch):
+    output = str(tmp_path / "report")
+    monkeypatch.setattr("tableferry.cli.build_session", lambda _master: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "personal_data_report", small_dir, "--output", output])
+    runpy.run_module("tableferry.llm", run_name="__main__")
+    assert spark.read.parquet(output).where("n_email > 0").count() > 0
