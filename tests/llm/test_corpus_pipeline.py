@@ -59,7 +59,14 @@ def test_an_empty_table_stays_empty(spark, small_dir, name, stage):
     assert stage(spark, documents(spark, []), small_dir).collect() == []
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus):
+def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus, tmp_path):
+    longest = sorted(corpus.values(), key=len)[-20:]
+    corpus = corpus | {10_000 + number: f"{text} more" for number, text in enumerate(longest)}
+    documents(spark, corpus.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels.parquet", "benchmark.parquet"):
+        (tmp_path / name).symlink_to(f"{corpus_dir}/{name}")
+    corpus_dir = str(tmp_path)
+
     clean = jobs.toxicity_scores(spark, corpus_dir).where("predicted = 0").collect()
     last_copy = {corpus[doc_id]: doc_id for doc_id in sorted(row.doc_id for row in clean)}
     groups = grouped((doc_id, text) for text, doc_id in last_copy.items())
