@@ -11,6 +11,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.functions.sql import quoted_all
 from tableferry.llm.batches import document_key, text_of
 from tableferry.operators.components import connected_components
 from tableferry.operators.lookup import Lookup
@@ -22,10 +23,16 @@ PAGE_SIZE = 256
 # With how many lines before it in its bucket a line is compared at first.
 NEIGHBOURS = 3
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+_WORD = r"[a-z\p{L}\p{N}\p{M}]+"
 _BUCKET = ["choice", "bits"]
 _PAGE = [*_BUCKET, "page"]
 
+# A one in each lane of 4 and of 16 bits, and how many words such lanes are made to count.
+_NARROW, _WIDE = 0x1111_1111_1111_1111, 0x0001_0001_0001_0001
+_HANDFUL, _MAX_IN_LANE = 15, (1 << 14) - 1
+_BIT_BY_BIT = """aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(
+    bigint(2 * size(filter(features, h -> getbit(h, bit) = 1)) > size), bit))"""
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -57,8 +64,7 @@ def remove_repeated_lines(
     )
     raw_lines = documents.select("key", F.posexplode_outer("lines").alias("number", "raw"))
     with folder.fresh_child("search") as scratch:
-        all_lines = write_fresh(fingerprint_lines(raw_lines), scratch).read()
-        occurrences = all_lines.where("line IS NOT NULL")
+        occurrences = write_fresh(fingerprint_lines(raw_lines), scratch).read()
         written = write_fresh(
             occurrences.groupBy("line").agg(
                 F.expr("min(struct(key, number)) AS first"), F.expr("count(*) > 1 AS repeats")
@@ -80,20 +86,38 @@ def remove_repeated_lines(
 
 
 def fingerprint_lines(raw_lines: DataFrame) -> DataFrame:
-    """Replace ``raw`` by ``line``, which is null if it has no words.
+    """Replace ``raw`` by ``line``, leaving out the lines without words.
 
     ``line`` holds the SimHash and a hash of the sequence of words. These 128 bits stand for the
     normalised line until its text is needed.
+
+    Spark interprets functions over arrays, but compiles aggregates. So each line is exploded into
+    handfuls of words, whose bits are counted side by side in the lanes of a few 64-bit sums.
     """
-    hashed = raw_lines.withColumn("words", F.transform(_words("raw"), lambda w: F.xxhash64(w)))
-    fingerprint = f"""CASE
-        WHEN size(features) < 128 THEN {_majority_sql(8)}
-        WHEN size(features) < 32768 THEN {_majority_sql(16)}
-        ELSE {_majority_sql(32)} END"""
-    return hashed.withColumn("features", F.array_distinct("words")).selectExpr(
-        "* EXCEPT (raw, words, features)",
-        f"""IF(size(words) > 0,
-               struct({fingerprint} AS fingerprint, xxhash64(words) AS digest), NULL) AS line""",
+    place = quoted_all(raw_lines.drop("raw").columns)
+    handfuls = (
+        raw_lines.withColumn("words", F.transform(_words("raw"), lambda word: F.xxhash64(word)))
+        .selectExpr(*place, "xxhash64(words) AS digest", "array_distinct(words) AS features")
+        # Without a number of their own, repeated rows would be counted into the same lanes.
+        .selectExpr("*", "size(features) AS size", "monotonically_increasing_id() AS copy")
+        .selectExpr("*", f"IF(size > {_MAX_IN_LANE}, {_BIT_BY_BIT}, NULL) AS counted")
+        .selectExpr("*", f"explode(sequence(0, IF(isnull(counted), size, 0), {_HANDFUL})) AS first")
+        .selectExpr("*", *(f"nvl(get(features, first + {n}), 0) AS h{n}" for n in range(_HANDFUL)))
+        .selectExpr("*", *(f"{_narrow_lanes(bit)} AS narrow{bit}" for bit in range(4)))
+    )
+    sums = (
+        F.expr(f"sum(shiftright(narrow{bit % 4}, {bit // 4 * 4}) & {15 * _WIDE}L) AS wide{bit}")
+        for bit in range(16)
+    )
+    # With this added, the top bit of a lane comes on just with the majority.
+    bias = f"({_MAX_IN_LANE} - size DIV 2) * {_WIDE}L"
+    bits = (f"shiftleft(shiftright(wide{bit} + {bias}, 14) & {_WIDE}L, {bit})" for bit in range(16))
+    line = f"struct(nvl(counted, {' | '.join(bits)}) AS fingerprint, digest) AS line"
+    return (
+        handfuls.groupBy(*place, "copy", "digest", "counted")
+        .agg(F.max("size").alias("size"), *sums)
+        .where("size > 0")
+        .selectExpr(*place, line)
     )
 
 
@@ -116,24 +140,11 @@ def _words(raw: str) -> Column:
     return F.regexp_extract_all(F.lower(raw), F.lit(_WORD), 0)
 
 
-def _majority_sql(lane: int) -> str:
-    """The bits that are set in over half of ``features``, which must be under ``2 ** (lane - 1)``.
-
-    One 64-bit sum counts every ``lane``-th bit at once, each in a lane of its own. A lane starts at
-    such a value that its top bit comes on with the majority.
-    """
-    ones = f"{sum(1 << bit for bit in range(0, 64, lane))}L"
+def _narrow_lanes(bit: int) -> str:
+    """How often every fourth bit from ``bit`` on is set in a handful, in lanes of four bits."""
+    first, *others = (f"(shiftright(h{n}, {bit}) & {_NARROW}L)" for n in range(_HANDFUL))
     # The sign bit is flipped during the sum, so that the top lane cannot overflow.
-    sign = "shiftleft(1L, 63)"
-    start = f"(({(1 << lane - 1) - 1} - size(features) DIV 2) * {ones}) ^ {sign}"
-    sums = (
-        f"aggregate(features, {start}, (sum, h) -> sum + (shiftright(h, {bit}) & {ones}))"
-        for bit in range(lane)
-    )
-    return " | ".join(
-        f"shiftleft(shiftright({total} ^ {sign}, {lane - 1}) & {ones}, {bit})"
-        for bit, total in enumerate(sums)
-    )
+    return f"(({first} ^ {-1 << 63}L) + {' + '.join(others)}) ^ {-1 << 63}L"
 
 
 def _bucket_members(lines: DataFrame, masks: list[int], scratch: Folder) -> DataFrame:
