@@ -24,8 +24,7 @@ PAGE_SIZE = 256
 NEIGHBOURS = 3
 
 _WORD = r"[a-z\p{L}\p{N}\p{M}]+"
-_BUCKET = ["choice", "bits"]
-_PAGE = [*_BUCKET, "page"]
+_PAGE = ["bucket", "page"]
 
 # A one in each lane of 4 and of 16 bits, and how many words such lanes are made to count.
 _NARROW, _WIDE = 0x1111_1111_1111_1111, 0x0001_0001_0001_0001
@@ -72,7 +71,7 @@ def remove_repeated_lines(
             scratch,
         )
         lines = written.read()
-        members = _bucket_members(lines, block_masks(written.row_count, max_distance), scratch)
+        members = _bucket_members(lines, written.row_count, max_distance, scratch)
         roots = _groups(members, lines, raw_lines, max_distance, min_similarity, scratch)
         removed = Lookup.store(_later_occurrences(occurrences, lines, roots, scratch), folder)
 
@@ -147,17 +146,45 @@ def _narrow_lanes(bit: int) -> str:
     return f"(({first} ^ {-1 << 63}L) + {' + '.join(others)}) ^ {-1 << 63}L"
 
 
-def _bucket_members(lines: DataFrame, masks: list[int], scratch: Folder) -> DataFrame:
-    """The lines of every bucket that has several, with its ``size`` and their ``page`` in it."""
-    entries = lines.select(
-        "line", F.posexplode(F.lit(masks).cast("array<bigint>")).alias("choice", "mask")
-    ).selectExpr("line", "choice", "line.fingerprint & mask AS bits")
-    sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
-    members = Lookup.store(sizes, scratch).join(entries, _BUCKET)
+def _bucket_members(
+    lines: DataFrame, line_count: int, max_distance: int, scratch: Folder
+) -> DataFrame:
+    """The lines that may have a close one in their ``bucket``, with their ``page`` in it.
+
+    ``before`` are a line's neighbours, and ``crowded`` says that these do not cover all pairs.
+
+    Lines that meet by chance are mostly two or three. Their fingerprints follow from the least, the
+    greatest and the exclusive or of all, so such a bucket is judged while it is counted.
+    """
+    masks = F.lit(block_masks(line_count, max_distance)).cast("array<bigint>")
+    entries = lines.select("line", F.explode(masks).alias("mask")).selectExpr(
+        "line", "line.fingerprint & mask AS bucket"
+    )
+    nearest = "least(bit_count(low ^ high), bit_count(all ^ low), bit_count(all ^ high))"
+    promising = (
+        entries.groupBy("bucket")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("line.fingerprint").alias("low"),
+            F.max("line.fingerprint").alias("high"),
+            F.bit_xor("line.fingerprint").alias("all"),
+        )
+        .where(f"size > 3 OR size > 1 AND {nearest} <= {max_distance}")
+    )
+    members = Lookup.store(promising.select("bucket", "size"), scratch).join(entries, ["bucket"])
     paged = members.selectExpr(
         "*", f"int(ceil(size / {PAGE_SIZE})) AS pages", "pmod(hash(line), pages) AS page"
     )
-    return write_fresh(paged, scratch).read()
+    page = Window.partitionBy(_PAGE)
+    close_mates = f"filter(mates, mate -> bit_count(mate ^ line.fingerprint) <= {max_distance})"
+    before = (F.lag("line", step + 1).over(page.orderBy("line")) for step in range(NEIGHBOURS))
+    crowded = (F.col("pages") > 1) | (F.count("*").over(page) > NEIGHBOURS + 1)
+    suspects = (
+        paged.withColumn("mates", F.collect_list("line.fingerprint").over(page))
+        .where(f"pages > 1 OR size({close_mates}) > 1")
+        .select(*_PAGE, "pages", "line", F.array(*before).alias("before"), crowded.alias("crowded"))
+    )
+    return write_fresh(suspects, scratch).read()
 
 
 def _groups(
@@ -175,8 +202,9 @@ def _groups(
     are compared with all others in it, which finds every link that could still join two groups.
     """
     is_close = F.expr(f"bit_count(node.fingerprint ^ target.fingerprint) <= {max_distance}")
-    crowded = members.where(f"size > {NEIGHBOURS + 1} OR pages > 1")
-    neighbours = write_fresh(_unordered(_neighbour_pairs(members).where(is_close)), scratch).read()
+    crowded = members.where("crowded").drop("before")
+    neighbours = members.selectExpr("line AS node", "explode(before) AS target")
+    neighbours = write_fresh(_unordered(neighbours.where(is_close)), scratch).read()
 
     wanted = neighbours.selectExpr("explode(array(node, target)) AS line")
     places = lines.join(wanted.union(crowded.select("line")).distinct(), "line", "left_semi")
@@ -196,26 +224,18 @@ def _groups(
     return connected_components(links.read().union(roots.rows), scratch)
 
 
-def _neighbour_pairs(members: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(_PAGE).orderBy("line")
-    before = F.array(*(F.lag("line", step + 1).over(in_order) for step in range(NEIGHBOURS)))
-    return members.select("line", before.alias("before")).selectExpr(
-        "line AS node", "explode(before) AS target"
-    )
-
-
 def _pairs_across_groups(labelled: DataFrame, scratch: Folder) -> DataFrame:
     largest = (
-        labelled.groupBy(*_BUCKET, "root")
+        labelled.groupBy("bucket", "root")
         .count()
-        .groupBy(_BUCKET)
+        .groupBy("bucket")
         .agg(F.expr("max_by(root, count) AS root"))
     )
     outsiders = (
         Lookup.store(largest, scratch)
-        .join(labelled, [*_BUCKET, "root"], "left_anti")
+        .join(labelled, ["bucket", "root"], "left_anti")
         .selectExpr(
-            *_BUCKET, "line AS node", "root AS own_root", "explode(sequence(0, pages - 1)) AS page"
+            "bucket", "line AS node", "root AS own_root", "explode(sequence(0, pages - 1)) AS page"
         )
     )
     everyone = labelled.selectExpr(*_PAGE, "line AS target", "root")
