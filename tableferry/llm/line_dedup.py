@@ -216,7 +216,7 @@ def _groups(
 
     roots = connected_components(_similar(neighbours, texts, min_similarity), scratch)
     labelled = roots.select("node AS line", "root").join(crowded, ["line"], "left")
-    labelled = labelled.withColumn("root", F.expr("nvl(root, line)"))
+    labelled = write_fresh(labelled.withColumn("root", F.expr("nvl(root, line)")), scratch).read()
     others = _unordered(_pairs_across_groups(labelled, scratch).where(is_close))
     links = write_fresh(_similar(others, texts, min_similarity), scratch)
     if not links.row_count:
@@ -267,6 +267,7 @@ def _similar(pairs: DataFrame, texts: Lookup, min_similarity: float) -> DataFram
     return pairs.where(
         f"""CASE WHEN abs(length(a) - length(b)) > {allowed} THEN false
                  WHEN {in_stretches(1)} <= {allowed} THEN true
+                 WHEN {in_stretches(20)} <= {allowed} THEN true
                  WHEN {in_stretches(200)} <= {allowed} THEN true
                  ELSE levenshtein(a, b, {allowed}) >= 0 END"""
     ).select("node", "target")
