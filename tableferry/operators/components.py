@@ -18,22 +18,21 @@ def connected_components(edges: DataFrame, folder: Folder) -> Lookup:
     the name of its neighbour that comes first in a fresh pseudo-random order, and nodes of equal
     name merge. Even a chain loses half its nodes that way, so the passes are logarithmic in number.
     """
-    with folder.fresh_child("contraction") as scratch:
-        remaining = write_fresh(edges.select("node", "target").where("node <> target"), scratch)
-        renamings = []
-        while remaining.row_count or not renamings:
+    remaining = write_fresh(edges.select("node", "target").where("node <> target"), folder)
+    renamings = []
+    while remaining.row_count or not renamings:
+        with remaining.folder:
             edges = remaining.read()
-            names = _first_neighbours(edges, seed=len(renamings))
-            renamings.append(Lookup.store(names, scratch if renamings else folder))
-            previous, remaining = remaining, write_fresh(_merged(edges, renamings[-1]), scratch)
-            previous.folder.remove()
-        roots = renamings.pop()
-        while renamings:
+            renamings.append(Lookup.store(_first_neighbours(edges, seed=len(renamings)), folder))
+            remaining = write_fresh(_merged(edges, renamings[-1]), folder)
+    remaining.folder.remove()
+    roots = renamings.pop()
+    for earlier in reversed(renamings):
+        with roots.written.folder, earlier.written.folder:
             later = roots.select("node AS root", "root AS final")
-            labelled = later.join(renamings.pop().rows, ["root"], "left")
-            labelled = labelled.selectExpr("node", "nvl(final, root) AS root")
-            roots = Lookup.store(labelled, scratch if renamings else folder)
-        return roots
+            labelled = later.join(earlier.rows, ["root"], "left")
+            roots = Lookup.store(labelled.selectExpr("node", "nvl(final, root) AS root"), folder)
+    return roots
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
