@@ -216,8 +216,8 @@ def shop_statements(spark):
         *(table(name) for name in ("ITEMS", "Sales", "LEFT_OUT")),
         column("ITEMS", "ID", ordinal=1, nullable_flag="N", **WHOLE),
         column("ITEMS", "ADDED", "DATE", ordinal=2, sql_text="SYSDATE"),
-        column("Sales", "ITEM", ordinal=1, **WHOLE),
-        column("Sales", "SOLD", "DATE", ordinal=2),
+        column("Sales", "ITEM", ordinal=1, sql_text='"APP"."ITEMS"."NEXTVAL"', **WHOLE),
+        column("Sales", "SOLD", "DATE", ordinal=2, sql_text="my_sysdate"),
         column("LEFT_OUT", "ID", **WHOLE),
         *constraint("ITEMS_PK", "ITEMS", "P", "ID"),
         *constraint("OUT_PK", "LEFT_OUT", "P", "ID"),
@@ -255,6 +255,7 @@ def shop_statements(spark):
         entry("views", "ON_LEFT_OUT", sql_text='SELECT * FROM "APP"."LEFT_OUT"'),
         entry("views", "ON_BLANK", sql_text='SELECT * FROM "APP"."BLANK"'),
         entry("views", "BLANK"),
+        entry("views", "FEW", sql_text="SELECT 1 FROM items WHERE ROWNUM < 5"),
         entry("views", "ONE", owner="NO_TABLES", sql_text="SELECT 1"),
         entry("views", "ID_CK", sql_text="SELECT 'unclosed"),
         *constraint("SALES_UK", "Sales", "U", "ITEM"),
@@ -314,6 +315,9 @@ def test_objects_without_a_statement_have_a_reason(shop_statements):
         ("check", "ID_NN"): "the column's definition covers it",
         ("grant", "DEBUG TO B"): "the target has no such right",
         ("view", "BLANK"): "the dictionary holds no SQL for it",
+        ("default", "ITEM"): "the sequence that it draws from is not created",
+        ("default", "SOLD"): "the target allows no names in it",
+        ("view", "FEW"): "its SQL has a construct that the target lacks",
         ("view", "ID_CK"): "its SQL has an unclosed quote",
         ("view", "ON_BLANK"): held_up,
         ("view", "ON_LEFT_OUT"): held_up,
