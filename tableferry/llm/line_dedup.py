@@ -52,7 +52,7 @@ def remove_repeated_lines(
     A null text is one empty line, and very long texts and lines are compared whole. Null ids come
     first, and a checksum of the text breaks ties between equal ids. Repeated rows count as one
     document and all get its result. Other columns are ignored, and an empty table gives an empty
-    result.
+    result. A retried task must get its rows of ``docs`` in the same order, as from a stored table.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
