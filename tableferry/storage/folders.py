@@ -88,9 +88,15 @@ class OwnFolder(Folder):
     folder is removed on exit.
     """
 
-    def remove(self, name: str = "") -> None:
-        """Remove the folder, or just its entry ``name``."""
-        self._file_system.delete(self._hadoop_path(name), True)
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path(), True)
+
+    def hand_over(self, name: str, destination: OwnFolder) -> None:
+        """Make the entry ``name`` the folder that ``fresh_child`` has reserved elsewhere."""
+        new_path = destination._hadoop_path()
+        self._file_system.mkdirs(new_path.getParent())
+        if not self._file_system.rename(self._hadoop_path(name), new_path):
+            raise StateError(f"cannot move {self.path}/{name} to {destination.path}")
 
     def __enter__(self) -> OwnFolder:
         return self

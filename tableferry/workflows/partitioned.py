@@ -22,7 +22,7 @@ from tableferry.plans.tables import TableName
 from tableferry.runtime import collect_metadata, report_frame, run_concurrently, union_all
 from tableferry.sources.exports import SourceTable
 from tableferry.storage.folders import scratch_folder
-from tableferry.storage.parquet import read_folders, write_fresh
+from tableferry.storage.parquet import DATA_PREFIX, write_fresh
 from tableferry.storage.tables import Table
 from tableferry.workflows.target import Failure, Target
 
@@ -35,21 +35,22 @@ def write_partitioned(
     """Store the rows in folders by partition and subpartition, and return all of them, routed.
 
     Rows that fit nothing at either level go to ``rejects`` instead. One scan files both kinds, and
-    the folder of the rejected ones is then moved out of the table's.
+    each table then takes over its folder.
     """
     routed, levels = route(rows, layout), folder_levels(layout)
     fits = F.col(levels[-1]).isNotNull()
     staged = destination.stage(
         grouped_for_writing(routed, layout).withColumn("_fits", fits), ["_fits", *levels]
     ).folder
-    placed, unplaced = (
-        [name] if staged.exists(name) else [] for name in ("_fits=true", "_fits=false")
-    )
-    rejected = rejects.replace(read_folders(staged, unplaced, routed.schema))
-    for name in unplaced:
-        staged.remove(name)
-    destination.publish(routed.schema, {staged.name: f"{staged.name}/{name}" for name in placed})
-    return destination.read().unionByName(rejected)
+    for table, outcome in ((rejects, "_fits=false"), (destination, "_fits=true")):
+        parts = {}
+        if staged.exists(outcome):
+            own = table.folder.fresh_child(DATA_PREFIX)
+            staged.hand_over(outcome, own)
+            parts[own.name] = own.name
+        table.publish(routed.schema, parts)
+    staged.remove()
+    return destination.read().unionByName(rejects.read())
 
 
 def load_in_layouts(

@@ -88,7 +88,7 @@ def plain_join(spark):
 
 
 def partitioned_load(spark):
-    """Its tasks should read the source once, and the ten rejected rows once more."""
+    """Ten rows fit no partition, which must not cost a second scan."""
     catalog = dictionary(spark, *partitioned("T", "RANGE", ["ID"], MOST=str(ROWS - 10)))
     target = Target(scratch_folder(spark, "partitioned"))
     tables = target.table(*NAME), target.table(*NAME, "rejects")

@@ -41,7 +41,7 @@ def largest_shuffle_read(task_metrics) -> dict[str, int]:
 
 def test_a_partitioned_load_reads_its_source_once(task_metrics):
     reads = (task["Input Metrics"]["Records Read"] for task in task_metrics["partitioned_load"])
-    assert sum(reads) == ROWS + 10
+    assert sum(reads) == ROWS
 
 
 @pytest.mark.parametrize("work", SKEW_PROOF)
