@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators import skew
+from tableferry.operators import key_filter, skew
+from tableferry.runtime import union_all
 from tableferry.storage.folders import Folder
 from tableferry.storage.parquet import Written, write_fresh
 
@@ -31,6 +32,10 @@ class Lookup:
     def row_count(self) -> int:
         return self.written.row_count
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.written.metrics["_bytes"] <= skew.MAX_BROADCAST_BYTES
+
     def select(self, *expressions: str) -> Lookup:
         """The same table with fewer or renamed columns."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
@@ -43,8 +48,24 @@ class Lookup:
         The shuffle first looks for hot keys in ``rows`` and splits them. ``skewed=False`` saves
         that pass where the key all but identifies a row.
         """
-        if self.written.metrics["_bytes"] <= skew.MAX_BROADCAST_BYTES:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), list(on), how)
         if skewed:
             return skew.skew_join(rows, self.rows, on, how)
         return rows.join(self.rows, list(on), how)
+
+    def join_sparse(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
+    ) -> DataFrame:
+        """``join`` for bulky ``rows`` of which most have no partner here.
+
+        If the table is too large to broadcast, a filter of its keys is sent instead, and only the
+        rows that pass it are shuffled. A left or left_anti join gets the others from a second scan,
+        so ``rows`` must give the same rows each time.
+        """
+        if self.fits_broadcast or not key_filter.is_worthwhile(self.row_count):
+            return self.join(rows, on, how, skewed)
+        rows, keys = skew.with_common_types(rows, self.rows, on)
+        likely, unmatched = key_filter.split_by_keys(rows, keys, on, self.row_count)
+        joined = self.join(likely, on, how, skewed)
+        return union_all([joined, unmatched]) if how in ("left", "left_anti") else joined

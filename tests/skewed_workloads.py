@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.catalog import code, grants
 from tableferry.operators import replay, skew, validation
 from tableferry.operators.lineage import key_lineage
+from tableferry.operators.lookup import Lookup
 from tableferry.operators.reconciliation import differences
 from tableferry.plans.constraints import ForeignKey, Key
 from tableferry.plans.layouts import table_layouts
@@ -87,6 +88,12 @@ def plain_join(spark):
     return skewed(spark).join(spark.range(9).toDF("k"), "k")
 
 
+def sparse_removal(spark):
+    """One row in a hundred is removed, by a table that counts as too large to broadcast."""
+    unwanted = Lookup.store(spark.range(0, ROWS, 100), scratch_folder(spark, "unwanted"))
+    return unwanted.join_sparse(skewed(spark), ["id"], "left_anti", skewed=False)
+
+
 def partitioned_load(spark):
     """Ten rows fit no partition, which must not cost a second scan."""
     catalog = dictionary(spark, *partitioned("T", "RANGE", ["ID"], MOST=str(ROWS - 10)))
@@ -120,7 +127,7 @@ def main(log_dir: str) -> None:
     }
     spark = build_session("local[*]", settings)
     skew.MAX_BROADCAST_BYTES = -1
-    for work in (*SKEW_PROOF, plain_join, partitioned_load):
+    for work in (*SKEW_PROOF, plain_join, sparse_removal, partitioned_load):
         spark.sparkContext.setLocalProperty("workload", work.__name__)
         work(spark).write.format("noop").mode("overwrite").save()
     spark.stop()

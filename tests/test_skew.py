@@ -44,6 +44,12 @@ def test_a_partitioned_load_reads_its_source_once(task_metrics):
     assert sum(reads) == ROWS
 
 
+def test_rows_without_a_partner_stay_out_of_the_shuffle(task_metrics):
+    tasks = task_metrics["sparse_removal"]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert 0 < shuffled < ROWS / 10
+
+
 @pytest.mark.parametrize("work", SKEW_PROOF)
 def test_a_hot_key_is_split(largest_shuffle_read, work):
     assert 0 < largest_shuffle_read[work.__name__] < ROWS / 4
