@@ -129,7 +129,7 @@ def _confirmed_members(
     candidates = _with_leaders(documents, scratch)
     if not candidates.row_count:
         return candidates.rows
-    suspects = candidates.select("key").join(texts, ["key"], "left_semi", skewed=False)
+    suspects = candidates.select("key").join_sparse(texts, ["key"], "left_semi", skewed=False)
     chunks, confirmed = write_fresh(_chunks(suspects, chunk_bytes), scratch).read(), []
     while (strays := Lookup.store(_differing(chunks, candidates), scratch)).row_count:
         confirmed.append(strays.join(candidates.rows, ["key"], "left_anti", skewed=False))
