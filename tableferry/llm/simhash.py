@@ -131,7 +131,7 @@ def link_fingerprints(rows: DataFrame, max_distance: int, scratch: Folder) -> Da
     )
     # Each of two close fingerprints would find the other, so only the greater one has to look.
     lookups = (
-        directory.join(probes, bucket)
+        directory.join_sparse(probes, bucket)
         .where("lowest < fingerprint")
         .selectExpr("fingerprint", *bucket, "explode(sequence(0, pages - 1)) AS page")
     )
