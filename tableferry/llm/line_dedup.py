@@ -76,7 +76,7 @@ def remove_repeated_lines(
         removed = Lookup.store(_later_occurrences(occurrences, lines, roots, scratch), folder)
 
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
-    return removed.join(documents, ["key"], "left", skewed=False).select(
+    return removed.join_sparse(documents, ["key"], "left", skewed=False).select(
         F.col("key.id").alias(id_col),
         F.array_join(F.expr(f"IF(isnull(removed), lines, {staying})"), "\n").alias("text"),
         F.size("lines").alias("n_lines"),
@@ -171,8 +171,8 @@ def _bucket_members(
         )
         .where(f"size > 3 OR size > 1 AND {nearest} <= {max_distance}")
     )
-    members = Lookup.store(promising.select("bucket", "size"), scratch).join(entries, ["bucket"])
-    paged = members.selectExpr(
+    sizes = Lookup.store(promising.select("bucket", "size"), scratch)
+    paged = sizes.join_sparse(entries, ["bucket"]).selectExpr(
         "*", f"int(ceil(size / {PAGE_SIZE})) AS pages", "pmod(hash(line), pages) AS page"
     )
     page = Window.partitionBy(_PAGE)
@@ -208,7 +208,7 @@ def _groups(
 
     wanted = neighbours.selectExpr("explode(array(node, target)) AS line")
     places = lines.join(wanted.union(crowded.select("line")).distinct(), "line", "left_semi")
-    fetched = Lookup.store(places.select("line", "first.*"), scratch).join(
+    fetched = Lookup.store(places.select("line", "first.*"), scratch).join_sparse(
         raw_lines, ["key", "number"], skewed=False
     )
     normalised = fetched.select("line", F.array_join(_words("raw"), " ").alias("text"))
@@ -286,7 +286,7 @@ def _later_occurrences(
     keepers = Lookup.store(grouped.groupBy("root").agg(F.min("first").alias("keeper")), scratch)
     kept_at = Lookup.store(keepers.join(grouped, ["root"]).select("line", "keeper"), scratch)
     return (
-        kept_at.join(occurrences, ["line"])
+        kept_at.join_sparse(occurrences, ["line"])
         .where("struct(key, number) <> keeper")
         .groupBy("key")
         .agg(F.expr("sort_array(collect_set(number)) AS removed"))
