@@ -21,7 +21,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The original rows of the ``keyed`` documents whose ``doc_id`` is not in ``rejected``."""
     keys = _store(rejected.select("doc_id"))
-    return keys.join(documents, ["doc_id"], "left_anti", skewed=False).select("document.*")
+    return keys.join_sparse(documents, ["doc_id"], "left_anti", skewed=False).select("document.*")
 
 
 def once_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def once_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     tally = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = _store(tally.where("NOT kept OR rows > 1"))
     rows = documents.select("doc_id", "document")
-    staying = exceptions.select("doc_id").join(rows, ["doc_id"], "left_anti", skewed=False)
+    staying = exceptions.select("doc_id").join_sparse(rows, ["doc_id"], "left_anti", skewed=False)
     if (repeated := _store(exceptions.rows.where("kept").select("doc_id"))).row_count:
-        repeats = repeated.join(rows, ["doc_id"], "left_semi", skewed=False)
+        repeats = repeated.join_sparse(rows, ["doc_id"], "left_semi", skewed=False)
         staying = staying.unionByName(repeats.dropDuplicates(["doc_id"]))
     return staying.select("document.*")
 
