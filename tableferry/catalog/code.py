@@ -29,12 +29,6 @@ def functions(dictionary: Dictionary) -> DataFrame:
     return _assembled(lines, _FUNCTION).join(compiled, _FUNCTION, "left_semi")
 
 
-def function_sizes(dictionary: Dictionary) -> DataFrame:
-    """The ``size_bytes`` of each of ``functions``, found without assembling its text."""
-    lines, compiled = _stored_functions(dictionary)
-    return _measured(lines, _FUNCTION).join(compiled, _FUNCTION, "left_semi")
-
-
 def package_lines(dictionary: Dictionary) -> DataFrame:
     """The specification and body lines of compiled packages, each once."""
     lines, compiled = _stored_packages(dictionary)
@@ -48,11 +42,33 @@ def packages(dictionary: Dictionary) -> DataFrame:
     return texts.selectExpr(*_PACKAGE, "src_type = 'PACKAGE BODY' AS is_body", "source_text")
 
 
-def package_body_sizes(dictionary: Dictionary) -> DataFrame:
-    """The ``size_bytes`` of each package body, found without assembling its text."""
-    lines, compiled = _stored_packages(dictionary)
-    bodies = lines.where("src_type = 'PACKAGE BODY'")
-    return _measured(bodies, _PACKAGE).join(compiled, _PACKAGE, "left_semi")
+def unit_sizes(dictionary: Dictionary) -> DataFrame:
+    """The ``unit_type`` and ``size_bytes`` of each compiled function, procedure and package body.
+
+    One scan brings each unit's lines and its compiled entry together, and no text is assembled.
+    """
+    wanted = """object_type IN ('FUNCTION', 'PROCEDURE') OR IF(dict_view = 'source',
+        object_type = 'PACKAGE BODY', object_type = 'PACKAGE' AND procedure_name IS NULL)"""
+    return (
+        dictionary.view("source", "procedures")
+        .where(f"{is_user()} AND ({wanted})")
+        .selectExpr(
+            "source_id",
+            "owner_name AS schema_name",
+            "object_name AS unit_name",
+            "IF(object_type = 'PACKAGE BODY', 'PACKAGE', object_type) AS unit_type",
+            "dict_view = 'source' AS is_line",
+            *_LINE,
+        )
+        .distinct()
+        .groupBy(*SCHEMA, "unit_name", "unit_type")
+        .agg(
+            F.expr("sum(octet_length(line_text)) FILTER (WHERE is_line) AS size_bytes"),
+            F.expr("bool_or(is_line) AND bool_or(NOT is_line) AS is_complete"),
+        )
+        .where("is_complete")
+        .drop("is_complete")
+    )
 
 
 def trigger_rows(dictionary: Dictionary) -> DataFrame:
@@ -117,11 +133,6 @@ def _stored_packages(dictionary: Dictionary) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _measured(lines: DataFrame, unit: list[str]) -> DataFrame:
-    size = F.expr("sum(octet_length(line_text)) AS size_bytes")
-    return lines.distinct().groupBy(*unit).agg(size)
-
-
 def _assembled(lines: DataFrame, unit: list[str]) -> DataFrame:
     """Join each unit's lines in order.
 

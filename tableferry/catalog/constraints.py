@@ -26,9 +26,13 @@ def checks(dictionary: Dictionary) -> DataFrame:
 def keys(dictionary: Dictionary) -> DataFrame:
     """One row per column of a primary or unique key."""
     tables = without_materialized(permanent_tables(dictionary), dictionary, kinds=["mviews"])
+    return enforced_keys(dictionary).join(tables, TABLE, "left_semi")
+
+
+def enforced_keys(dictionary: Dictionary) -> DataFrame:
+    """``keys``, including those of tables that a migration leaves behind."""
     return (
         _in_force(dictionary, "constraint_type IN ('P', 'U')", "constraint_type")
-        .join(tables, TABLE, "left_semi")
         .join(_constraint_columns(dictionary), _CONSTRAINT)
         .selectExpr(*_HEAD, "column_name", "ordinal", "constraint_type = 'P' AS is_primary")
     )

@@ -36,7 +36,12 @@ def columns(dictionary: Dictionary) -> DataFrame:
     """The columns of user tables and views. A type that has an owner is named ``OWNER.TYPE``."""
     user_views = user_rows(dictionary, "views").selectExpr(*OBJECT_AS_TABLE)
     relations = without_materialized(permanent_tables(dictionary).union(user_views), dictionary)
-    described = dictionary.view("tab_columns").selectExpr(
+    return described_columns(dictionary).join(relations, TABLE, "left_semi")
+
+
+def described_columns(dictionary: Dictionary) -> DataFrame:
+    """``columns``, including those of objects that a migration leaves behind."""
+    return dictionary.view("tab_columns").selectExpr(
         *OBJECT_AS_TABLE,
         "column_name",
         "ordinal",
@@ -47,7 +52,6 @@ def columns(dictionary: Dictionary) -> DataFrame:
         "nullable_flag <=> 'Y' AS nullable",
         "sql_text AS default_value",
     )
-    return described.join(relations, TABLE, "left_semi")
 
 
 def column_comments(dictionary: Dictionary) -> DataFrame:

@@ -24,31 +24,27 @@ HOURLY_RATES = {
 
 def cost_estimate(dictionary: Dictionary) -> DataFrame:
     """Hours per schema and kind of task, rounded up once after summing."""
-    tables = objects.tables(dictionary)
-    stored = _table_segments(dictionary, "TABLE").join(tables, TABLE, "left_semi")
-    measures = {
-        "tables": (tables, "1"),
-        "data_migration": (stored, "size_bytes"),
-        "functions": (code.function_sizes(dictionary), "size_bytes"),
-        "triggers": (code.triggers(dictionary), "octet_length(trigger_body)"),
-        "packages": (code.package_body_sizes(dictionary), "size_bytes"),
-        "views": (objects.views(dictionary), "octet_length(definition)"),
-    }
+    code_task = "IF(unit_type = 'PACKAGE', 'packages', 'functions')"
+    measures = [
+        (_table_tasks(dictionary), "task_type", "amount"),
+        (code.unit_sizes(dictionary), code_task, "size_bytes"),
+        (code.triggers(dictionary), "'triggers'", "octet_length(trigger_body)"),
+        (objects.views(dictionary), "'views'", "octet_length(definition)"),
+    ]
     amounts = union_all(
-        rows.selectExpr(
-            *SCHEMA,
-            f"'{task}' AS task_type",
-            f"'{HOURLY_RATES[task][0]}' AS task_unit",
-            f"{HOURLY_RATES[task][1]}L AS rate",
-            f"nvl({amount}, 0L) AS amount",
-        )
-        for task, (rows, amount) in measures.items()
+        rows.selectExpr(*SCHEMA, f"{task} AS task_type", f"nvl({amount}, 0L) AS amount")
+        for rows, task, amount in measures
     )
-    hours = "CAST(ceil(CAST(task_content AS DECIMAL(19)) / rate) AS INT) AS migration_hours"
+    rates = " ".join(
+        f"WHEN '{task}' THEN struct('{unit}' AS unit, {per_hour}L AS per_hour)"
+        for task, (unit, per_hour) in HOURLY_RATES.items()
+    )
+    hours = "int(ceil(CAST(task_content AS DECIMAL(19)) / rate.per_hour)) AS migration_hours"
     return (
-        amounts.groupBy(*SCHEMA, "task_type", "task_unit", "rate")
+        amounts.groupBy(*SCHEMA, "task_type")
         .agg(F.expr("sum(amount) AS task_content"))
-        .selectExpr(*SCHEMA, "task_type", "task_content", "task_unit", hours)
+        .withColumn("rate", F.expr(f"CASE task_type {rates} END"))
+        .selectExpr(*SCHEMA, "task_type", "task_content", "rate.unit AS task_unit", hours)
     )
 
 
@@ -71,8 +67,8 @@ def readiness(dictionary: Dictionary) -> DataFrame:
     table_parts = ("TABLE", "TABLE PARTITION", "TABLE SUBPARTITION")
     facts = [
         objects.tables(dictionary).selectExpr(*TABLE, "true AS is_table"),
-        constraints.keys(dictionary).select(*TABLE, "is_primary"),
-        _column_facts(objects.columns(dictionary)),
+        constraints.enforced_keys(dictionary).select(*TABLE, "is_primary"),
+        _column_facts(objects.described_columns(dictionary)),
         dictionary.view("part_tables").selectExpr(*OBJECT_AS_TABLE, "true AS has_layout"),
         partitions.migratable_entries(dictionary, partitions.TOP).selectExpr(
             *TABLE, "true AS keeps_layout"
@@ -91,6 +87,21 @@ def readiness(dictionary: Dictionary) -> DataFrame:
     return summed.where("is_table").drop("is_table")
 
 
+def _table_tasks(dictionary: Dictionary) -> DataFrame:
+    """Per table, the ``amount`` of the task of creating it and, if it has segments, of its data."""
+    tables = objects.tables(dictionary).selectExpr(*TABLE, "1L AS tables")
+    segments = _table_segments(dictionary, "TABLE").fillna({"size_bytes": 0})
+    tasks = "stack(2, 'tables', tables, 'data_migration', size_bytes) AS (task_type, amount)"
+    return (
+        union_all([tables, segments])
+        .groupBy(*TABLE)
+        .agg(F.expr("sum(tables) AS tables"), F.expr("sum(size_bytes) AS size_bytes"))
+        .where("tables > 0")
+        .selectExpr(*SCHEMA, tasks)
+        .where("amount IS NOT NULL")
+    )
+
+
 def _column_facts(columns: DataFrame) -> DataFrame:
     """Counts per table and folded column name; columns collide where they share that name."""
     return (
