@@ -63,7 +63,8 @@ def sum_over_terms(
 
     The join is split by frequency. The most frequent terms, bounded in number and length, are
     broadcast and joined where the text is read. Only the others are shuffled, and since none of
-    them is frequent, no task of that join is hot.
+    them is frequent, no task of that join is hot. Only a term that is common in ``texts`` but was
+    rare where the vocabulary was counted is left to Spark's adaptive splitting of skewed joins.
     """
     values = [field for field in vocabulary.schema if field.name not in ("key", "count")]
     names = [field.name for field in values]
