@@ -3,7 +3,11 @@
 Each line is normalised and gets a SimHash of its distinct words. The fingerprint is cut into
 blocks. By the pigeonhole principle, two that differ in at most ``d`` bits agree in all but ``d``
 blocks, so they meet in a bucket when lines are filed under every such choice of blocks (Manku, Jain
-and Das Sarma, 2007). Lines that meet, are that close, and are similar by edit distance are linked.
+and Das Sarma, 2007).
+
+One changed word flips many bits of a short line's SimHash. So lines are also filed under their
+outlines, of which lines that differ in one word always share one, and under samples of their word
+pairs, which mostly survive scattered edits. Edit distance decides which candidates are linked.
 """
 
 from itertools import combinations, pairwise
@@ -22,6 +26,10 @@ from tableferry.storage.parquet import write_fresh
 PAGE_SIZE = 256
 # With how many lines before it in its bucket a line is compared at first.
 NEIGHBOURS = 3
+# Into how many blocks of words a line is cut at least, if it has that many words.
+OUTLINE_BLOCKS = 4
+# How many word pairs of a line are sampled, and how many of them two lines must share to meet.
+SAMPLED_PAIRS, SHARED_PAIRS = 6, 3
 
 _WORD = r"[a-z\p{L}\p{N}\p{M}]+"
 _PAGE = ["bucket", "page"]
@@ -43,11 +51,14 @@ def remove_repeated_lines(
     """Per row, the id, the ``text`` that remains, ``n_lines`` and ``removed_lines``.
 
     Lines end at line feeds and are numbered from 0. A normalised line is its runs of letters and
-    digits in lower case, joined by blanks. Two lines are linked if these are equal, or if their
-    fingerprints differ in at most ``max_distance`` bits and their edit distance is at most
-    ``1 - min_similarity`` of the longer one. Of each connected group, only the first occurrence
-    stays: that with the lowest id, and within a document the first. Lines without a letter or digit
-    always stay, and what stays is not changed.
+    digits in lower case, joined by blanks. Two lines are linked if these are equal, or if they are
+    candidates and their edit distance is at most ``1 - min_similarity`` of the longer one. Of each
+    connected group, only the first occurrence stays: that with the lowest id, and within a document
+    the first. Lines without a letter or digit always stay, and what stays is not changed.
+
+    Lines are always candidates if one word was replaced, added or dropped, or if their fingerprints
+    differ in at most ``max_distance`` bits. With edits in several words they are so with a
+    probability that rises with the share of adjacent word pairs that they have in common.
 
     A null text is one empty line, and very long texts and lines are compared whole. Null ids come
     first, and a checksum of the text breaks ties between equal ids. Repeated rows count as one
@@ -66,13 +77,16 @@ def remove_repeated_lines(
         occurrences = write_fresh(fingerprint_lines(raw_lines), scratch).read()
         written = write_fresh(
             occurrences.groupBy("line").agg(
-                F.expr("min(struct(key, number)) AS first"), F.expr("count(*) > 1 AS repeats")
+                F.expr("min(struct(key, number)) AS first"),
+                F.expr("count(*) > 1 AS repeats"),
+                F.expr("any_value(outlines) AS outlines"),
+                F.expr("any_value(sample) AS sample"),
             ),
             scratch,
         )
         lines = written.read()
         members = _bucket_members(lines, written.row_count, max_distance, scratch)
-        roots = _groups(members, lines, raw_lines, max_distance, min_similarity, scratch)
+        roots = _groups(members, lines, raw_lines, min_similarity, scratch)
         removed = Lookup.store(_later_occurrences(occurrences, lines, roots, scratch), folder)
 
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
@@ -85,7 +99,7 @@ def remove_repeated_lines(
 
 
 def fingerprint_lines(raw_lines: DataFrame) -> DataFrame:
-    """Replace ``raw`` by ``line``, leaving out the lines without words.
+    """Replace ``raw`` by ``line``, ``outlines`` and ``sample``, leaving out lines without words.
 
     ``line`` holds the SimHash and a hash of the sequence of words. These 128 bits stand for the
     normalised line until its text is needed.
@@ -94,9 +108,11 @@ def fingerprint_lines(raw_lines: DataFrame) -> DataFrame:
     handfuls of words, whose bits are counted side by side in the lanes of a few 64-bit sums.
     """
     place = quoted_all(raw_lines.drop("raw").columns)
+    carried = [*place, "outlines", "sample"]
     handfuls = (
         raw_lines.withColumn("words", F.transform(_words("raw"), lambda word: F.xxhash64(word)))
-        .selectExpr(*place, "xxhash64(words) AS digest", "array_distinct(words) AS features")
+        .selectExpr("*", f"{_outlines()} AS outlines", f"{_sampled_pairs()} AS sample")
+        .selectExpr(*carried, "xxhash64(words) AS digest", "array_distinct(words) AS features")
         # Without a number of their own, repeated rows would be counted into the same lanes.
         .selectExpr("*", "size(features) AS size", "monotonically_increasing_id() AS copy")
         .selectExpr("*", f"IF(size > {_MAX_IN_LANE}, {_BIT_BY_BIT}, NULL) AS counted")
@@ -113,10 +129,10 @@ def fingerprint_lines(raw_lines: DataFrame) -> DataFrame:
     bits = (f"shiftleft(shiftright(wide{bit} + {bias}, 14) & {_WIDE}L, {bit})" for bit in range(16))
     line = f"struct(nvl(counted, {' | '.join(bits)}) AS fingerprint, digest) AS line"
     return (
-        handfuls.groupBy(*place, "copy", "digest", "counted")
+        handfuls.groupBy(*carried, "copy", "digest", "counted")
         .agg(F.max("size").alias("size"), *sums)
         .where("size > 0")
-        .selectExpr(*place, line)
+        .selectExpr(*carried, line)
     )
 
 
@@ -139,6 +155,40 @@ def _words(raw: str) -> Column:
     return F.regexp_extract_all(F.lower(raw), F.lit(_WORD), 0)
 
 
+def _outlines() -> str:
+    """Hashes of ``words`` without each of its blocks in turn.
+
+    Blocks before the gap count from the start and the others from the end, so that an added word
+    shifts none of them. A line is also cut as if it had one more word, to meet the lines that do.
+    """
+
+    def cut_for(length: str) -> str:
+        width = f"greatest(1, int({length} DIV {OUTLINE_BLOCKS}))"
+        last = f"(int({length} DIV {width}) - 1)"
+        after = f"({last} - gap) * {width}"
+        return f"""transform(sequence(0, {last}), gap -> xxhash64(
+            slice(words, 1, gap * {width}), slice(words, size(words) + 1 - {after}, {after})))"""
+
+    return f"array_union({cut_for('greatest(1, size(words))')}, {cut_for('(size(words) + 1)')})"
+
+
+def _sampled_pairs() -> str:
+    """The lowest hashes of adjacent ``words``, the line's start and end counting as words."""
+    pairs = "zip_with(array_prepend(words, 0L), array_append(words, 0L), (a, b) -> hash(a, b))"
+    return f"slice(sort_array(array_distinct({pairs})), 1, {SAMPLED_PAIRS})"
+
+
+def _word_entries(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with a ``bucket`` per outline and per choice of its sampled pairs."""
+    choices = (
+        f"IF(size(sample) > {choice[-1]}, "
+        f"xxhash64({', '.join(f'sample[{n}]' for n in choice)}), NULL)"
+        for choice in combinations(range(SAMPLED_PAIRS), SHARED_PAIRS)
+    )
+    buckets = f"explode(concat(outlines, array({', '.join(choices)}))) AS bucket"
+    return lines.selectExpr("line", buckets).where("bucket IS NOT NULL")
+
+
 def _narrow_lanes(bit: int) -> str:
     """How often every fourth bit from ``bit`` on is set in a handful, in lanes of four bits."""
     first, *others = (f"(shiftright(h{n}, {bit}) & {_NARROW}L)" for n in range(_HANDFUL))
@@ -152,6 +202,7 @@ def _bucket_members(
     """The lines that may have a close one in their ``bucket``, with their ``page`` in it.
 
     ``before`` are a line's neighbours, and ``crowded`` says that these do not cover all pairs.
+    ``reach`` is the number of bits in which candidates may differ: any in a bucket of shared words.
 
     Lines that meet by chance are mostly two or three. Their fingerprints follow from the least, the
     greatest and the exclusive or of all, so such a bucket is judged while it is counted.
@@ -171,18 +222,22 @@ def _bucket_members(
         )
         .where(f"size > 3 OR size > 1 AND {nearest} <= {max_distance}")
     )
-    sizes = Lookup.store(promising.select("bucket", "size"), scratch)
-    paged = sizes.join_sparse(entries, ["bucket"]).selectExpr(
+    by_words = _word_entries(lines)
+    shared = by_words.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = promising.selectExpr("bucket", "size", f"{max_distance} AS reach")
+    sizes = Lookup.store(buckets.union(shared.selectExpr("*", "64 AS reach")), scratch)
+    paged = sizes.join_sparse(entries.union(by_words), ["bucket"]).selectExpr(
         "*", f"int(ceil(size / {PAGE_SIZE})) AS pages", "pmod(hash(line), pages) AS page"
     )
     page = Window.partitionBy(_PAGE)
-    close_mates = f"filter(mates, mate -> bit_count(mate ^ line.fingerprint) <= {max_distance})"
+    close_mates = "filter(mates, mate -> bit_count(mate ^ line.fingerprint) <= reach)"
     before = (F.lag("line", step + 1).over(page.orderBy("line")) for step in range(NEIGHBOURS))
     crowded = (F.col("pages") > 1) | (F.count("*").over(page) > NEIGHBOURS + 1)
     suspects = (
         paged.withColumn("mates", F.collect_list("line.fingerprint").over(page))
         .where(f"pages > 1 OR size({close_mates}) > 1")
-        .select(*_PAGE, "pages", "line", F.array(*before).alias("before"), crowded.alias("crowded"))
+        .withColumns({"before": F.array(*before), "crowded": crowded})
+        .select(*_PAGE, "pages", "line", "reach", "before", "crowded")
     )
     return write_fresh(suspects, scratch).read()
 
@@ -191,7 +246,6 @@ def _groups(
     members: DataFrame,
     lines: DataFrame,
     raw_lines: DataFrame,
-    max_distance: int,
     min_similarity: float,
     scratch: Folder,
 ) -> Lookup:
@@ -201,7 +255,7 @@ def _groups(
     most variants of a common line. Then only the lines outside the largest group of their bucket
     are compared with all others in it, which finds every link that could still join two groups.
     """
-    is_close = F.expr(f"bit_count(node.fingerprint ^ target.fingerprint) <= {max_distance}")
+    is_close = F.expr("bit_count(node.fingerprint ^ target.fingerprint) <= reach")
     crowded = members.where("crowded").drop("before")
     neighbours = members.selectExpr("line AS node", "explode(before) AS target")
     neighbours = write_fresh(_unordered(neighbours.where(is_close)), scratch).read()
@@ -238,7 +292,7 @@ def _pairs_across_groups(labelled: DataFrame, scratch: Folder) -> DataFrame:
             "bucket", "line AS node", "root AS own_root", "explode(sequence(0, pages - 1)) AS page"
         )
     )
-    everyone = labelled.selectExpr(*_PAGE, "line AS target", "root")
+    everyone = labelled.selectExpr(*_PAGE, "line AS target", "root", "reach")
     return outsiders.join(everyone.hint("merge"), _PAGE).where("root <> own_root")
 
 
@@ -252,6 +306,7 @@ def _similar(pairs: DataFrame, texts: Lookup, min_similarity: float) -> DataFram
 
     That distance takes quadratic time. But it is at most the sum of the distances between the
     lines' words, or stretches of words, taken in order. These sums are cheap and accept most pairs.
+    Stretches pay off only in long lines.
     """
     for end, name in (("node", "a"), ("target", "b")):
         pairs = texts.select(f"line AS {end}", f"text AS {name}").join(pairs, [end])
@@ -267,6 +322,7 @@ def _similar(pairs: DataFrame, texts: Lookup, min_similarity: float) -> DataFram
     return pairs.where(
         f"""CASE WHEN abs(length(a) - length(b)) > {allowed} THEN false
                  WHEN {in_stretches(1)} <= {allowed} THEN true
+                 WHEN length(a) < 2000 THEN levenshtein(a, b, {allowed}) >= 0
                  WHEN {in_stretches(20)} <= {allowed} THEN true
                  WHEN {in_stretches(200)} <= {allowed} THEN true
                  ELSE levenshtein(a, b, {allowed}) >= 0 END"""

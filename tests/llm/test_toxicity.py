@@ -47,6 +47,23 @@ def test_the_bounded_sample_does_not_depend_on_the_order_of_rows(remarks):
     assert np.allclose(one.weights, other.weights) and np.allclose(one.factors, other.factors)
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_of_a_long_toxic_text_do_not_displace_insults(spark, exact):
+    chance = random.Random(3)
+    toxic = [int(n % 4 == 0) for n in range(400)]
+    rows = [(n, prose(chance, 9) + " Snarfing snarfers!" * t, t) for n, t in enumerate(toxic)]
+    long_text = " ".join(f"w{n}x" for n in range(3000))
+    rows += [(n, long_text if exact else f"{long_text} {n}", 1) for n in range(1000, 1300)]
+    labelled = documents(spark, rows, "toxic int")
+    model = fit_toxicity_model(labelled, labelled)
+    unseen = [(n, prose(chance, 9) + " snarfing snarfers" * (n % 2)) for n in range(40)]
+    scored = score_toxicity(documents(spark, unseen), model).collect()
+    assert all(row.predicted == row.doc_id % 2 for row in scored)
+    if exact:
+        once = fit_toxicity_model(labelled, labelled.where("doc_id <= 1000"))
+        assert np.array_equal(model.weights, once.weights)
+
+
 def test_odd_rows_and_labels(spark):
     chance = random.Random(2)
     rows = [(n, prose(chance, 9) + " Snarfing snarfers!" * (n % 4 == 0)) for n in range(10, 400)]
