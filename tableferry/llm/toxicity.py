@@ -5,7 +5,8 @@ the product of its vectors. So an insult together with the name of a group can w
 than the sum of the two.
 
 The terms are a text's words in lower case and their first three to six characters, which stand in
-for stems in any language.
+for stems in any language. Every term is read: a cue, which is significant on its own, has its own
+column, and all others are hashed into a fixed number of columns.
 """
 
 from __future__ import annotations
@@ -25,18 +26,23 @@ from tableferry.llm.arrays import (
     binary_array,
     flat_bytes,
     hash_terms,
+    offsets_of,
     owners,
+    ranges,
+    segment_sums,
     split_words,
 )
 from tableferry.llm.batches import column, per_text, summarise, text_of
-from tableferry.storage.folders import Folder, scratch_folder
+from tableferry.storage.folders import scratch_folder
 from tableferry.storage.parquet import Written, write_fresh
 
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _NO_TERM = np.uint64(0)
-# Tasks hold five indices per word and a dense row per text, so they take little at a time.
+# A column of a text and its count, as the application process gets them.
+_CELL = np.dtype([("column", "<u4"), ("count", "u1")])
+# Tasks hold five indices per word and the factors of each term, so they take little at a time.
 _SLICE_BYTES, _SLICE_ROWS = 1 << 20, 512
 
 
@@ -44,16 +50,15 @@ _SLICE_BYTES, _SLICE_ROWS = 1 << 20, 512
 class Training:
     """How the model is fitted.
 
-    The application process gets a byte per term of ``max_examples`` labelled texts at most, which
-    with the defaults is 51 MB, whatever the size of the corpus or of its texts.
+    The application process gets five bytes per distinct term of each of ``max_examples`` labelled
+    texts at most. That grows with the length of the texts, but not with the size of the corpus.
     """
 
     max_examples: int = 20_000
-    # Cues are the terms most significantly frequent in toxic texts, by the G-test.
-    max_cues: int = 2048
+    # Cues are the terms significantly frequent in toxic texts, by the G-test.
     min_cue_significance: float = 15.0
-    # Context terms are the commonest others. They may matter only in pairs.
-    max_context_terms: int = 512
+    # All other terms are context and share so many columns. They may matter only in pairs.
+    context_columns: int = 1 << 18
     factors: int = 8
     weight_penalty: float = 0.1
     factor_penalty: float = 3.0
@@ -72,31 +77,37 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts whose ids have a label of 0 or 1, or from a bounded sample of them.
 
-    The sample is the ``training.max_examples`` ids with the lowest hashes, so the model does not
-    depend on the order of rows. Null ids and other labels are skipped. An id counts once, with its
-    highest label and its greatest text. With no example, every score is 0.1.
+    The sample is the ``training.max_examples`` distinct texts with the lowest hashes, so the model
+    does not depend on the order of rows. Null ids and other labels are skipped, and an id has its
+    highest label. A text counts once however often it is copied, as toxic if at least half of its
+    labelled copies are. With no example, every score is 0.1.
     """
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
     chosen = (
         labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("id")
         .agg(F.max("label").alias("label"))
-        .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
+        .join(texts.select("id", "digest").distinct(), "id")
+        .groupBy("digest")
+        .agg(F.min("id").alias("id"), F.expr("int(avg(label) >= 0.5) AS label"))
+        .orderBy("digest")
         .limit(training.max_examples)
     )
-    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
+    examples = texts.join(F.broadcast(chosen), ["id", "digest"]).groupBy("digest", "label")
     with scratch_folder(docs.sparkSession, "toxicity") as scratch:
         sample = write_fresh(
             examples.agg(F.max("text").alias("text")), scratch, toxic=F.expr("count_if(label = 1)")
         )
-        features = _choose_features(sample, training, scratch)
+        features = _choose_features(sample, training)
         counts = per_text(features.packed_counts, "binary", _SLICE_BYTES, _SLICE_ROWS)
         table = sample.read().select(counts(F.col("text")).alias("counts"), "label").toArrow()
     table = table.sort_by([("label", "ascending"), ("counts", "ascending")])
-    matrix = flat_bytes(table["counts"].combine_chunks())[0].reshape(-1, features.width)
-    return ToxicityModel.fit(features, matrix, table["label"].to_numpy(), training)
+    data, bounds = flat_bytes(table["counts"].combine_chunks())
+    cells = data.view(_CELL)
+    rows = SparseRows(cells["column"], cells["count"], bounds // _CELL.itemsize)
+    return ToxicityModel.fit(features, rows, table["label"].to_numpy(), training)
 
 
 def score_toxicity(
@@ -113,45 +124,82 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """Text after text, the columns that it has and their values."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """The rows with these numbers."""
+        lengths = np.diff(self.offsets)[rows]
+        cells = ranges(self.offsets[rows], lengths)
+        return SparseRows(self.columns[cells].astype(int), self.values[cells], offsets_of(lengths))
+
+    def squared(self) -> SparseRows:
+        """The same rows with each value squared."""
+        return SparseRows(self.columns, np.square(self.values), self.offsets)
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        """The product of this matrix and a vector."""
+        return segment_sums(self.values * per_column.take(self.columns), self.offsets)
+
+    def column_sums(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        """The product of a vector and this matrix."""
+        products = self.values * np.repeat(per_row, np.diff(self.offsets))
+        return np.bincount(self.columns, products, width).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Features:
-    """The sorted hashes of the terms that the model reads, and which of them are cues."""
+    """The sorted hashes of the cues, and the number of columns that all other terms share."""
 
     hashes: np.ndarray
-    is_cue: np.ndarray
+    context_columns: int
 
     @property
     def width(self) -> int:
-        """The number of columns: one per term, and a last one for the text's length."""
-        return len(self.hashes) + 1
+        """The number of columns: the cues, the context, and a last one for the text's length."""
+        return len(self.hashes) + self.context_columns + 1
 
-    def counts(self, texts: pa.Array) -> np.ndarray:
-        """Per text, a byte per column. Counts saturate, and the length is on a log scale."""
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """Per text, a byte per used column. Counts saturate, and the length is on a log scale."""
         words, hashes = _hashed_terms(texts)
-        places = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(self.width - 1)
-        cells = places.to_numpy().reshape(hashes.shape)[:, words.codes]
-        cells = (cells + owners(words.offsets) * self.width).ravel()
-        counts = np.bincount(cells, minlength=len(texts) * self.width).reshape(-1, self.width)
-        counts[:, -1] = 8 * np.log2(1 + np.diff(words.offsets))
-        return np.minimum(counts, 255).astype(np.uint8)
+        cues = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(-1)
+        cues = cues.to_numpy().reshape(hashes.shape)
+        context = len(self.hashes) + (hashes % self.context_columns).astype(np.int64)
+        cells = np.where(cues >= 0, cues, context)[:, words.codes]
+        cells = (cells + owners(words.offsets) * self.width)[(hashes != _NO_TERM)[:, words.codes]]
+        bounds = np.arange(len(texts) + 1) * self.width
+        cells, counts = np.unique(np.append(cells, bounds[1:] - 1), return_counts=True)
+        offsets = np.searchsorted(cells, bounds)
+        counts[offsets[1:] - 1] = 8 * np.log2(1 + np.diff(words.offsets))
+        return SparseRows(cells % self.width, np.minimum(counts, 255).astype(np.uint8), offsets)
 
     def packed_counts(self, texts: pa.Array) -> pa.Array:
         """The rows of ``counts`` as binary values."""
-        return binary_array(self.counts(texts).ravel(), np.arange(len(texts) + 1) * self.width)
+        counts = self.counts(texts)
+        cells = np.empty(len(counts.columns), _CELL)
+        cells["column"], cells["count"] = counts.columns, counts.values
+        return binary_array(cells.view(np.uint8), counts.offsets * _CELL.itemsize)
 
-    def values(self, counts: np.ndarray) -> np.ndarray:
+    def values(self, counts: SparseRows) -> SparseRows:
         """The model's inputs. Cues keep their force in a long text; the context has unit length."""
-        values = np.log1p(np.arange(256, dtype=np.float32)).take(counts)
-        is_context = np.append(~self.is_cue, False)
-        norms = np.sqrt(np.square(values) @ is_context.astype(np.float32))
-        values[:, is_context] /= np.maximum(norms, 1)[:, None]
-        values[:, -1] = counts[:, -1] / 32
-        return values
+        values = np.log1p(np.arange(256)).take(counts.values)
+        lengths = counts.offsets[1:] - 1
+        values[lengths] = 0
+        is_context = counts.columns >= len(self.hashes)
+        norms = np.sqrt(segment_sums(np.square(values) * is_context, counts.offsets))
+        values /= np.where(is_context, np.repeat(np.maximum(norms, 1), np.diff(counts.offsets)), 1)
+        values[lengths] = counts.values[lengths] / 32
+        return SparseRows(counts.columns, values, counts.offsets)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A second-order factorization machine with a logistic link."""
+    """A second-order factorization machine with a logistic link, and a row per factor."""
 
     features: Features
     bias: np.ndarray
@@ -160,7 +208,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, features: Features, counts: np.ndarray, labels: np.ndarray, training: Training
+        cls, features: Features, counts: SparseRows, labels: np.ndarray, training: Training
     ) -> ToxicityModel:
         """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
         random = np.random.default_rng(0)
@@ -169,14 +217,18 @@ class ToxicityModel:
             features,
             np.full(1, np.log(odds), np.float32),
             np.zeros(features.width, np.float32),
-            random.normal(0, 0.01, (features.width, training.factors)).astype(np.float32),
+            random.normal(0, 0.01, (training.factors, features.width)).astype(np.float32),
         )
-        arrays = (model.bias, model.weights, model.factors)
-        penalties = (0, training.weight_penalty, training.factor_penalty)
+        # No example would correct the random factors of a column that none of them has.
+        unused = np.ones(features.width, bool)
+        unused[counts.columns] = False
+        model.factors[:, unused] = 0
+        arrays = (model.bias, model.weights, *model.factors)
+        penalties = (0, training.weight_penalty, *[training.factor_penalty] * training.factors)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in arrays]
         for step in range(1, training.steps + 1 if len(labels) else 0):
             batch = random.permutation(len(labels))[: training.batch_size]
-            slopes = model.gradients(features.values(counts[batch]), labels[batch])
+            slopes = model.gradients(features.values(counts.take(batch)), labels[batch])
             rate = training.learning_rate * min(1, 2 - 2 * step / training.steps)
             rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for values, slope, penalty, (mean, square) in zip(arrays, slopes, penalties, moments):
@@ -188,21 +240,28 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        inputs = self.features.values(self.features.counts(texts))
-        return pa.array(self.probabilities(inputs.astype(np.float64)))
-
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """Sums over all pairs of terms in linear time, as a squared sum less the squares."""
-        squares = np.square(inputs) @ np.square(self.factors).sum(axis=1)
-        pairs = (np.square(inputs @ self.factors).sum(axis=1) - squares) / 2
-        return np.exp(-np.logaddexp(0, -(self.bias + inputs @ self.weights + pairs)))
-
-    def gradients(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The slopes of the mean log loss by the bias, the weights and the factors."""
-        errors = (self.probabilities(inputs) - labels.astype(np.float32)) / len(labels)
-        with_all = inputs.T @ (errors[:, None] * (inputs @ self.factors))
-        with_itself = (errors @ np.square(inputs))[:, None] * self.factors
-        return errors.sum(keepdims=True), errors @ inputs, with_all - with_itself
+        return pa.array(self.probabilities(self.features.values(self.features.counts(texts)))[0])
+
+    def probabilities(self, inputs: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each text's probability, and its sum per factor.
+
+        Sums over all pairs of terms in linear time, as a squared sum less the squares.
+        """
+        sums = [inputs.row_sums(factor) for factor in self.factors]
+        squares = inputs.squared().row_sums(np.einsum("fc,fc->c", self.factors, self.factors))
+        pairs = (sum(map(np.square, sums)) - squares) / 2
+        return np.exp(-np.logaddexp(0, -(self.bias + inputs.row_sums(self.weights) + pairs))), sums
+
+    def gradients(self, inputs: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The slopes of the mean log loss by the bias, the weights and each factor."""
+        probabilities, sums = self.probabilities(inputs)
+        errors, width = (probabilities - labels) / len(labels), self.features.width
+        with_itself = inputs.squared().column_sums(errors, width)
+        by_factor = (
+            inputs.column_sums(errors * total, width) - with_itself * factor
+            for total, factor in zip(sums, self.factors)
+        )
+        return errors.sum(keepdims=True), inputs.column_sums(errors, width), *by_factor
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[Terms, np.ndarray]:
@@ -229,7 +288,7 @@ def _count_texts_per_term(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield bags.distinct, np.bincount(bags.codes), np.bincount(bags.codes, labels)
 
 
-def _choose_features(sample: Written, training: Training, scratch: Folder) -> Features:
+def _choose_features(sample: Written, training: Training) -> Features:
     partial = summarise(
         sample.read().select("text", "label"),
         _count_texts_per_term,
@@ -240,18 +299,10 @@ def _choose_features(sample: Written, training: Training, scratch: Folder) -> Fe
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
-    terms = write_fresh(totals.where("texts > 1"), scratch).read()
     significance = _significance(sample.metrics["toxic"], sample.row_count)
-    is_cue = significance >= training.min_cue_significance
-
-    def highest(rows: DataFrame, order: Column, count: int) -> np.ndarray:
-        top = rows.orderBy(order.desc(), "term").limit(count)
-        return top.toArrow()["term"].to_numpy().view(np.uint64)
-
-    cues = highest(terms.where(is_cue), significance, training.max_cues)
-    context = highest(terms.where(~is_cue), F.col("texts"), training.max_context_terms)
-    hashes = np.union1d(cues, context)
-    return Features(hashes, np.isin(hashes, cues))
+    cues = totals.where("texts > 1").where(significance >= training.min_cue_significance)
+    hashes = cues.select("term").toArrow()["term"].to_numpy().view(np.uint64)
+    return Features(np.sort(hashes), training.context_columns)
 
 
 def _significance(all_toxic: int, all_texts: int) -> Column:
