@@ -1,58 +1,77 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
-The root of the tree is the add-one estimate over the whole vocabulary, which stays a table. Deeper
-nodes exist only for word sequences with a minimum probability, so that their number is bounded by
-the parameters and they can be sent to the texts.
+The root of the tree is the add-one estimate over the whole vocabulary. It and the deeper nodes stay
+tables of any size, in which a 64-bit hash stands for a sequence of tokens.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import NOT_WHITESPACE, Terms, segment_sums, split_words
-from tableferry.llm.batches import column, summarise, text_of
-from tableferry.llm.vocabulary import MAX_BROADCAST_TERMS, count_terms, find_terms, sum_over_terms
-from tableferry.storage.folders import scratch_folder
+from tableferry.llm.arrays import (
+    GOLDEN_GAMMA,
+    NOT_WHITESPACE,
+    Terms,
+    binary_array,
+    hash_terms,
+    mix,
+    offsets_of,
+    segment_sums,
+    split_words,
+)
+from tableferry.llm.batches import column, per_text, summarise, text_of
+from tableferry.llm.vocabulary import MAX_BROADCAST_TERMS, count_terms, sum_over_terms
+from tableferry.operators.lookup import Lookup
+from tableferry.runtime import union_all
+from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.storage.parquet import write_fresh
 
 # No word is empty, so the empty term can stand for the end of a text and the start of the next.
 _END = pa.array([b""], pa.large_binary())
-# How many sequences the parameters may admit at worst; each takes about 30 bytes in a task.
-MAX_SEQUENCES = 10_000_000
+# No word holds a blank, so a blank and a hash can stand for a sequence among the words.
+_SEQUENCE_TERM = np.dtype([("blank", "S1"), ("hash", ">i8")])
+_SEQUENCE_KEY = "unhex('20' || lpad(hex(hash), 16, '0'))"
+# A Bloom filter takes 32 MiB at most. A fuller one lets more rows into a shuffle, but loses none.
+MAX_FILTER_CELLS = 1 << 22
+_FILTER_SHIFTS = (0, 6, 12, 18)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored vocabulary (``key``, ``count``) and the tree of contexts above it."""
+    """A stored vocabulary (``key``, ``count``) and the tree of contexts above it.
+
+    ``tree`` has the ``hash``, ``count`` and ``gain`` of sequences. The gains of all sequences in a
+    text add up to the amount by which its log10 probability exceeds that under the root.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    tree: SuffixTree
+    tree: Lookup
+    max_context: int
 
 
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
     max_context: int = 3,
-    min_probability: float = 1e-6,
     min_count: int = 5,
     min_divergence: float = 1.0,
     discount: float = 0.75,
 ) -> LanguageModel:
     """Count all texts, one scan per length of sequence, and keep the contexts that matter.
 
-    A sequence of tokens is frequent if it occurs ``min_count`` times and at ``min_probability`` of
-    all positions, so at most ``1 / min_probability`` of each length are. A context of up to
+    A sequence is frequent if it occurs ``min_count`` times, in any corpus. A context of up to
     ``max_context`` tokens is kept if a longer kept one ends with it, or if it passes this test: its
     count times the Kullback-Leibler divergence of its next tokens from those of its suffix exceeds
     ``min_divergence`` times the description length of its frequent successors, half the log of the
@@ -62,29 +81,36 @@ def fit_language_model(
     Null texts count as empty, repeated rows count each time, and other columns are ignored. A model
     of no texts knows no token and gives every text the score 0.
     """
-    if not 0 < discount < 1 or min_probability * MAX_SEQUENCES < max_context + 1:
-        raise ValueError("discount must lie between 0 and 1, and min_probability bound the tree")
+    if not 0 < discount < 1:
+        raise ValueError("discount must lie between 0 and 1")
     texts = docs.select(text_of(text_col).alias("text"))
+    folder = scratch_folder(docs.sparkSession, "language-model")
+    hashed = per_text(lambda terms: pa.array(hash_terms(terms).view(np.int64)), "bigint")
     written = write_fresh(
-        count_terms(texts, tokens_of).select("key", "count"),
-        scratch_folder(docs.sparkSession, "language-model"),
+        count_terms(texts, tokens_of).select("key", "count", hashed(F.col("term")).alias("hash")),
+        folder,
         total=F.expr("nvl(sum(count), 0)"),
     )
     vocabulary, total = written.read(), written.metrics["total"]
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_probability * total))
-
-    words = vocabulary.where(is_frequent).toArrow().sort_by("key")
-    sequences = Sequences(words["key"].cast(pa.large_binary()).combine_chunks())
-    counts = [words["count"].to_numpy()]
-    while len(counts) <= max_context and len(counts[-1]):
-        longer = _count_longer(texts, sequences).where(is_frequent).toArrow().sort_by("key")
-        sequences = replace(sequences, levels=(*sequences.levels, longer["key"].to_numpy()))
-        counts.append(longer["count"].to_numpy())
-
-    root = (counts[0] + 1) / (total + written.row_count + 1)
-    cost = min_divergence * math.log(total + 1) / 2
-    tree = SuffixTree.grow(sequences, counts, root, cost, discount)
-    return LanguageModel(vocabulary, total, written.row_count, tree)
+    is_frequent = F.col("count") >= min_count
+    root = (F.col("count") + 1) / (total + written.row_count + 1)
+    words = vocabulary.where(is_frequent).select("hash", "count")
+    words = words.withColumns({"observed": root, "smoothed": root, "suffixes": F.array("hash")})
+
+    with folder.fresh_child("sequences") as scratch:
+        levels = [Lookup.store(words, scratch)]
+        while len(levels) <= max_context and levels[-1].row_count:
+            shorter = _filter_of(levels[-1])
+            counts = _count_longer(texts, shorter, len(levels)).where(is_frequent)
+            counts = write_fresh(counts, scratch).read()
+            shorter.destroy()
+            levels.append(Lookup.store(_estimates(counts, levels[-1], discount), scratch))
+        gains = words.selectExpr("hash", "count", "0D AS gain").limit(0)
+        if len(levels) > 1:
+            sequences = union_all([level.rows for level in levels[1:]])
+            gains = _gains(sequences, min_divergence * math.log(total + 1) / 2, scratch)
+        tree = Lookup.store(gains, folder)
+    return LanguageModel(vocabulary.drop("hash"), total, written.row_count, tree, max_context)
 
 
 def score_texts(
@@ -98,19 +124,28 @@ def score_texts(
 
     ``score`` is the text's log10 probability, each token being predicted by the longest kept
     context before it. ``base_score`` is that under the root alone, and ``n_known`` counts the
-    tokens that were seen in training.
+    tokens that were seen in training. At most ``max_broadcast_terms`` of the commonest words and
+    sequences are sent to the texts, and the others are joined by a shuffle.
 
     A null or empty text is just the end token, and very long ones are scored whole. Rows with null
     or repeated ids are each scored on their own, other columns are ignored, and an empty table
     gives an empty result.
     """
-    tree = model.tree
+    in_tree, longest = _filter_of(model.tree), model.max_context + 1
+    words = model.vocabulary.selectExpr(
+        "key", "count", "1L AS n_known", "log10(count + 1) AS log_count", "0D AS gain"
+    )
+
+    def count_tokens(_: pa.Array, terms: Terms) -> dict[str, np.ndarray]:
+        is_token = terms.codes <= pc.index(terms.distinct, _END[0]).as_py()
+        return {"n_tokens": segment_sums(is_token.astype(np.int64), terms.offsets)}
+
     sums = sum_over_terms(
         docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")),
-        tokens_of,
-        model.vocabulary.selectExpr("*", "1L AS n_known", "log10(count + 1) AS log_count"),
-        lambda _, tokens: {"n_tokens": np.diff(tokens.offsets), "gain": tree.gains(tokens)},
-        "n_tokens:bigint,gain:double",
+        lambda texts: _with_sequences(tokens_of(texts), in_tree.value, longest),
+        words.union(model.tree.rows.selectExpr(_SEQUENCE_KEY, "count", "0L", "0D", "gain")),
+        count_tokens,
+        "n_tokens:bigint",
         scratch_folder(docs.sparkSession, "language-scores"),
         max_broadcast_terms,
     )
@@ -135,122 +170,132 @@ def tokens_of(texts: pa.Array) -> Terms:
     )
 
 
-@dataclass(frozen=True)
-class Sequences:
-    """The frequent words, and per further length the sorted keys of the frequent sequences.
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """A sequence's hash, from its hashes without the last token and without the first."""
+    return mix(mix(context.view(np.uint64) + GOLDEN_GAMMA) + suffix.view(np.uint64)).view(np.int64)
+
+
+def _sequences(tokens: Terms, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the hash of the sequence that ends at each token, and if it lies in one text.
+
+    A sequence may begin with the end token before its text. The first text borrows the last one.
+    """
+    hashes = hash_terms(tokens.distinct).view(np.int64)[tokens.codes]
+    place = np.arange(len(hashes)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
+    for length in range(1, longest + 1):
+        if length > 1:
+            hashes = _joined(np.roll(hashes, 1), hashes)
+        yield hashes, place >= length - 2
+
+
+def _filter_of(sequences: Lookup) -> Broadcast:
+    """A Bloom filter of the column ``hash``, with all bits of a hash in one 64-bit cell."""
+    cells = np.zeros(min(MAX_FILTER_CELLS, 1 << (sequences.row_count // 2).bit_length()), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_SHIFTS)
+    place = F.expr(f"int(shiftright(hash, 32) & {len(cells) - 1}) AS place")
+    filled = sequences.rows.groupBy(place).agg(F.expr(f"bit_or({bits}) AS cell")).toArrow()
+    cells[filled["place"].to_numpy()] = filled["cell"].to_numpy()
+    return sequences.rows.sparkSession.sparkContext.broadcast(cells)
+
+
+def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    found, passes = cells.take(hashes >> 32 & len(cells) - 1), 1
+    for shift in _FILTER_SHIFTS:
+        passes &= found >> (hashes >> shift & 63)
+    return passes.astype(bool)
+
+
+def _with_sequences(tokens: Terms, cells: np.ndarray, longest: int) -> Terms:
+    """Each text's tokens, and as further terms its sequences that pass the filter."""
+    levels = [(h, inside & _may_hold(cells, h)) for h, inside in _sequences(tokens, longest)]
+    encoded = pa.array(np.concatenate([h[wanted] for h, wanted in levels])).dictionary_encode()
+    terms = np.empty(len(encoded.dictionary), _SEQUENCE_TERM)
+    terms["blank"], terms["hash"] = b" ", encoded.dictionary.to_numpy()
+    spelled = binary_array(terms.view(np.uint8), np.arange(len(terms) + 1) * terms.itemsize)
+
+    present = np.stack([np.ones(len(tokens.codes), bool), *(wanted for _, wanted in levels)])
+    codes = np.zeros(present.shape, np.int32)
+    codes[present] = np.append(tokens.codes, encoded.indices.to_numpy() + len(tokens.distinct))
+    offsets = offsets_of(present.sum(axis=0))[tokens.offsets]
+    return Terms(pa.concat_arrays([tokens.distinct, spelled]), codes.T[present.T], offsets)
+
+
+def _count_longer(texts: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
+    """Exact counts of all sequences of ``length + 1`` tokens that could still be frequent.
+
+    Each is given as its ``context``, which lacks the last token, and its ``suffix``.
+    """
 
-    A key packs the numbers of two sequences that are one token shorter: the context, which lacks
-    the last token, and the suffix, which lacks the first.
+    def counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in slices:
+            *_, (suffix, _), (_, inside) = _sequences(tokens_of(batch["text"]), length + 1)
+            passes = _may_hold(frequent.value, suffix)
+            ends = np.flatnonzero(inside & passes & np.roll(passes, 1))
+            # Runs of equal contexts compress well in the shuffle.
+            ends = ends[np.argsort(suffix[ends - 1])]
+            pairs = pa.table({"context": suffix[ends - 1], "suffix": suffix[ends]})
+            groups = pairs.group_by(pairs.column_names, use_threads=False)
+            for part in groups.aggregate([([], "count_all")]).to_batches():
+                yield part["context"], part["suffix"], part["count_all"]
+
+    partial = summarise(texts, counts, "context bigint, suffix bigint, count bigint")
+    # Tasks have counted already, so the rows are dealt out before Spark aggregates them again.
+    dealt = partial.repartition("context", "suffix")
+    return dealt.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+
+
+def _estimates(counts: DataFrame, shorter: Lookup, discount: float) -> DataFrame:
+    """How probable each sequence's last token is, and the hashes of all its ``suffixes``.
+
+    ``observed`` and ``smoothed`` hold after its context, without and with the discount.
+    ``expected`` and ``inherited`` are the same after a context that is one token shorter.
     """
 
-    words: pa.LargeBinaryArray
-    levels: tuple[np.ndarray, ...] = ()
-
-    def match(self, tokens: Terms) -> list[np.ndarray]:
-        """Per length, the number of the sequence that ends at each position, or -1.
-
-        Position 0 is an added end token, so that the first text too has one before it.
-        """
-        numbers = find_terms(tokens.distinct, self.words).astype(np.int64)
-        matches = [numbers[np.append(-1, tokens.codes)]]
-        for known in self.levels:
-            positions, keys = self.candidates(tokens, matches)
-            matches.append(np.full(len(matches[0]), -1))
-            matches[-1][positions] = pc.index_in(keys, pa.array(known)).fill_null(-1)
-        return matches
-
-    @staticmethod
-    def candidates(tokens: Terms, matches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the next longer sequences whose context and suffix are frequent."""
-        context, suffix = matches[-1][:-1], matches[-1][1:]
-        possible = (context >= 0) & (suffix >= 0)
-        if len(matches) > 1:
-            possible[tokens.offsets[:-1]] = False
-        before = np.flatnonzero(possible)
-        return before + 1, context[before] << 32 | suffix[before]
-
-    def parts(self, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the context and the suffix of each sequence in ``levels[level]``."""
-        return np.divmod(self.levels[level], 1 << 32)
+    @F.arrow_udf("bigint")
+    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(_joined(context.to_numpy(), suffix.to_numpy()))
 
+    contexts = shorter.select("hash AS context", "count AS context_count", "suffixes AS ancestors")
+    suffixes = shorter.select(
+        "hash AS suffix", "observed AS expected", "smoothed AS inherited", "suffixes"
+    )
+    rows = suffixes.join(contexts.join(counts, ["context"]), ["suffix"])
+    return rows.withColumn("hash", joined("context", "suffix")).withColumns(
+        {
+            "observed": F.col("count") / F.col("context_count"),
+            "smoothed": (F.col("count") - discount) / F.col("context_count"),
+            "suffixes": F.expr("array_append(suffixes, hash)"),
+        }
+    )
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Per length of context, by how much it changes the log10 probability that its suffix gives.
 
-    ``listed`` holds the change for each frequent successor, and ``others`` that for any other token
-    after the context. Both are zero for a context that was not kept, so the changes along a
+def _gains(sequences: DataFrame, cost: float, scratch: Folder) -> DataFrame:
+    """The tree of the contexts that pass the divergence test or are a suffix of one that does.
+
+    A kept context changes the log10 probability that its suffix gives to any next token by
+    ``others``. A frequent successor takes that back and adds its own change. So the gains along a
     position's suffixes add up to the prediction of the longest kept one.
     """
 
-    sequences: Sequences
-    listed: tuple[np.ndarray, ...]
-    others: tuple[np.ndarray, ...]
-
-    @classmethod
-    def grow(
-        cls,
-        sequences: Sequences,
-        counts: list[np.ndarray],
-        root: np.ndarray,
-        cost: float,
-        discount: float,
-    ) -> SuffixTree:
-        """Smooth the next-token distribution of every kept context, shortest first."""
-        listed, others, probability = [], [], root
-        for level, kept in enumerate(_kept_contexts(sequences, counts, root, cost)):
-            context, suffix = sequences.parts(level)
-            inherited = probability[suffix]
-            own = (counts[level + 1] - discount) / counts[level][context]
-            probability = np.where(kept[context], own, inherited)
-            rest, inherited_rest = (
-                1 - np.bincount(context, share, len(kept)) for share in (probability, inherited)
-            )
-            listed.append(np.append(np.log10(probability / inherited), 0))
-            others.append(np.append(np.log10(rest / inherited_rest), 0))
-        return cls(sequences, tuple(listed), tuple(others))
-
-    def gains(self, tokens: Terms) -> np.ndarray:
-        """By how much each text's log10 probability exceeds that under the root."""
-        matches, gains = self.sequences.match(tokens), np.zeros(len(tokens.codes))
-        for level, (listed, others) in enumerate(zip(self.listed, self.others)):
-            context, extended = matches[level][:-1], matches[level + 1][1:]
-            gains += np.where(extended >= 0, listed[extended], others[context])
-        return segment_sums(gains, tokens.offsets)
-
-
-def _kept_contexts(
-    sequences: Sequences, counts: list[np.ndarray], root: np.ndarray, cost: float
-) -> list[np.ndarray]:
-    """Per length, the contexts that pass the divergence test or are a suffix of one that does."""
-    kept, observed = [], root
-    for level in range(len(sequences.levels)):
-        context, suffix = sequences.parts(level)
-        size = len(counts[level])
-        expected, observed = observed[suffix], counts[level + 1] / counts[level][context]
-        # Successors that are not frequent are tested together, as one outcome.
-        rests = (1 - np.bincount(context, share, size) for share in (observed, expected))
-        divergence = np.bincount(context, _surprise(observed, expected), size) + _surprise(*rests)
-        successors = np.bincount(context, minlength=size)
-        kept.append(counts[level] * divergence > cost * successors)
-    for level in range(len(kept) - 1, 0, -1):
-        kept[level - 1][sequences.parts(level - 1)[1][kept[level]]] = True
-    return kept
-
-
-def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    least = np.finfo(float).eps
-    return observed * np.log(np.maximum(observed, least) / np.maximum(expected, least))
-
-
-def _count_longer(texts: DataFrame, sequences: Sequences) -> DataFrame:
-    """Exact counts of all sequences that are one token longer and could still be frequent."""
-
-    def counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in slices:
-            tokens = tokens_of(batch["text"])
-            _, keys = sequences.candidates(tokens, sequences.match(tokens))
-            yield np.unique(keys, return_counts=True)
+    def surprise(observed: str, expected: str) -> str:
+        least = f"{np.finfo(float).eps}D"
+        return f"({observed}) * ln(greatest({observed}, {least}) / greatest({expected}, {least}))"
 
-    partial = summarise(texts, counts, "key bigint, count bigint")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    # Successors that are not frequent are tested together, as one outcome.
+    rest = surprise("1 - sum(observed)", "1 - sum(expected)")
+    divergence = F.expr(f"sum({surprise('observed', 'expected')}) + {rest}")
+    contexts = sequences.groupBy("context", "context_count", "ancestors").agg(
+        (F.col("context_count") * divergence > cost * F.count("*")).alias("passes"),
+        F.expr("log10((1 - sum(smoothed)) / (1 - sum(inherited))) AS others"),
+    )
+    contexts = write_fresh(contexts, scratch).read()
+    needed = contexts.where("passes").selectExpr("explode(ancestors) AS context").distinct()
+    kept = contexts.select("context", "context_count", "others").join(needed, "context")
+    kept = Lookup.store(kept, scratch)
+    successors = kept.select("context", "others").join(sequences, ["context"])
+    return (
+        successors.selectExpr("hash", "count", "log10(smoothed / inherited) - others AS gain")
+        .union(kept.rows)
+        .groupBy("hash", "count")
+        .agg(F.sum("gain").alias("gain"))
+    )

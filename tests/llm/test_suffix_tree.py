@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from tableferry.llm import jobs
+from tableferry.llm import jobs, suffix_tree
 from tableferry.llm.suffix_tree import fit_language_model, score_texts
 from tests.llm.support import ODD_ROWS, blank_separated, documents, fold
 
@@ -113,9 +113,24 @@ def test_empty_tables(spark):
     assert_scores(score_texts(documents(spark, []), model), [])
 
 
-def test_parameters_that_do_not_bound_the_tree_are_refused(spark):
-    with pytest.raises(ValueError, match="bound the tree"):
-        fit_language_model(documents(spark, []), min_probability=0)
+def test_a_discount_beyond_its_range_is_refused(spark):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        fit_language_model(documents(spark, []), discount=1)
+
+
+def test_a_rare_phrase_is_learned_among_millions_of_tokens(spark):
+    phrase = "seldom seen words"
+    model = fit_language_model(documents(spark, enumerate(["a " * 100_000] * 60 + [phrase] * 5)))
+    (row,) = score_texts(documents(spark, [(1, phrase)]), model).collect()
+    assert row.score == pytest.approx(math.log10(4.25 / 65 * (4.25 / 5) ** 3))
+
+
+def test_shuffled_joins_and_a_full_filter_change_no_score(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(suffix_tree, "MAX_FILTER_CELLS", 1)
+    texts = sentences(random.Random(2), 300)
+    docs, direct = documents(spark, enumerate(texts)), DirectModel(texts)
+    result = score_texts(docs, fit_language_model(docs), max_broadcast_terms=0)
+    assert_scores(result, [(doc_id, *direct.scores(text)) for doc_id, text in enumerate(texts)])
 
 
 def test_the_job_learns_from_six_folds_of_seven(spark, corpus_dir, corpus):
