@@ -37,6 +37,18 @@ def test_pairs_reveal_what_weights_alone_miss(remarks):
     assert held_out_accuracy(remarks, Training(factors=0)) < 0.65
 
 
+def test_a_pair_is_learned_though_its_group_word_is_uncommon(spark):
+    """Each group is in a tenth of the texts, and 600 other terms are each in a fifth."""
+    chance, rows = random.Random(4), []
+    common = " ".join(f"{n:03}" for n in range(300))
+    for doc_id in range(1200):
+        slur, group = chance.randrange(2), chance.randrange(8)
+        text = f"{group}zorbs {['wimply', 'jaxed'][slur]}"
+        rows.append((doc_id, text, int(slur == group % 2)) if doc_id % 5 else (doc_id, common, 0))
+    rows = [(doc_id, f"{text} {prose(chance, 2)}", toxic) for doc_id, text, toxic in rows]
+    assert held_out_accuracy(documents(spark, rows, "toxic int"), Training()) > 0.97
+
+
 def test_the_bounded_sample_does_not_depend_on_the_order_of_rows(remarks):
     training = Training(max_examples=100, steps=20)
     one, other = (
