@@ -14,6 +14,9 @@ JOBS = (
     jobs.benchmark_overlap,
     jobs.token_round_trip,
     jobs.token_counts,
+    jobs.spelling_variants,
+    jobs.benchmark_like_sample,
+    jobs.balanced_shards,
 )
 
 if __name__ == "__main__":

@@ -17,7 +17,10 @@ from tableferry.llm.exact_dedup import find_exact_duplicates
 from tableferry.llm.language_id import fit_language_profiles, identify_languages
 from tableferry.llm.line_dedup import remove_repeated_lines
 from tableferry.llm.personal_data import find_personal_data
+from tableferry.llm.resampling import fit_importance, resample
+from tableferry.llm.sharding import assign_shards
 from tableferry.llm.simhash import find_near_duplicates
+from tableferry.llm.spelling import group_spelling_variants, words_of
 from tableferry.llm.suffix_tree import fit_language_model, score_texts
 from tableferry.llm.token_counts import count_tokens
 from tableferry.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -123,6 +126,38 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words are probably misspellings, and of what?"""
+    return group_spelling_variants(words_of(read_table(spark, data_dir)))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Where does each document go, if copies stay together and shards are of equal bytes?
+
+    ``law`` names that promise. It says nothing about where a document would go with one more
+    shard, so ``grown_shard`` is null.
+    """
+    # The checksum travels inside the id, which spares a join to get it back.
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = read_table(spark, data_dir).select(F.struct("doc_id", checksum).alias("id"), "text")
+    return assign_shards(docs, shards, id_col="id").selectExpr(
+        "id.doc_id",
+        "size",
+        "id.text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS INT) AS grown_shard",
+        "n_tokens",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """Which documents are drawn, and in what order, to resemble the benchmark in their words?"""
+    docs = read_table(spark, data_dir)
+    return resample(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")), percent)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the folder."""
     return spark.read.parquet(export_path(data_dir, name))

@@ -1,9 +1,84 @@
 """What some of the jobs return, in DuckDB's SQL over views named like the tables."""
 
+import zlib
+
 _LOWER_CASE = """translate(
     coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 _WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+# What each value of the low byte adds to a CRC-32 when it is shifted out.
+_CRC_STEPS = [zlib.crc32(bytes([byte])) ^ zlib.crc32(b"\0") for byte in range(256)]
+
+
+def crc32_of(text: str) -> str:
+    """The unsigned CRC-32 of a text's UTF-8, for which DuckDB has no function."""
+    return f"""xor(4294967295, list_reduce(
+        [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(encode({text})), '..')],
+        lambda crc, byte: xor(crc >> 8, {_CRC_STEPS}[(xor(crc, byte) & 255) + 1]), 4294967295))"""
+
+
+def spelling_variants_of(occurrences: str) -> str:
+    """The variants among the ``word`` column of a query, found by deleting each letter in turn."""
+    return f"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM ({occurrences})
+    GROUP BY word HAVING length(word) >= 6 AND n >= 5),
+shortened AS (
+    SELECT word, i, word[:i - 1] || word[i + 1:] AS rest
+    FROM words, unnest(range(1, length(word) + 1)) AS places(i)),
+deletions AS (SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)),
+near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (i, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM deletions UNION SELECT rest, word FROM deletions),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other,
+        max(n) AS other_n
+    FROM near JOIN words ON words.word = other GROUP BY near.word),
+formed AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+        CASE WHEN other_n >= 5 * n THEN other END AS form,
+        CASE WHEN other_n >= 5 * n THEN other_n END AS form_n
+    FROM words LEFT JOIN best USING (word)),
+roots AS (
+    SELECT word, word AS root FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN roots ON roots.word = form)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN roots USING (word)
+"""
+
+
+LATIN_WORDS = rf"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWER_CASE}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word
+FROM documents"""
+
+SPELLING_VARIANTS = spelling_variants_of(LATIN_WORDS)
+
+BENCHMARK_LIKE_SAMPLE = f"""
+WITH features AS (
+    SELECT doc_id, unnest({_WORDS}) AS word FROM documents
+    UNION ALL SELECT NULL, unnest({_WORDS}) FROM benchmark),
+buckets AS (
+    SELECT word, {crc32_of("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM features)),
+counts AS (
+    SELECT bucket, count(doc_id)::DOUBLE AS s, (count(*) - count(doc_id))::DOUBLE AS t
+    FROM features JOIN buckets USING (word) GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM counts),
+weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 4294967296 AS uniform
+    FROM documents LEFT JOIN (features JOIN buckets USING (word) JOIN gains USING (bucket))
+        USING (doc_id)
+    GROUP BY doc_id),
+scores AS (SELECT *, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score FROM weights),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scores WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10)
+SELECT doc_id, n_features, weight, score, rank FROM scores LEFT JOIN drawn USING (doc_id)
+"""
+
 BENCHMARK_OVERLAP = f"""
 WITH items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
 windows AS (
