@@ -30,6 +30,11 @@ _SOURCE_NAMES = {
     "CL8KOI8R": "koi8-r",
     "WE8PC850": "cp850",
     "RU8PC866": "cp866",
+    "JA16SJIS": "shift_jis",
+    "JA16EUC": "euc_jp",
+    "ZHS16GBK": "gbk",
+    "ZHT16BIG5": "big5",
+    "KO16KSC5601": "euc_kr",
 }
 
 
@@ -54,6 +59,10 @@ class Charset(ABC):
     def decoded(self, value: Column) -> Column:
         """The text of a well-formed value. Others raise no error, but give no useful result."""
 
+    def is_undecodable(self, value: Column) -> Column:
+        """Whether the bytes are ill-formed or hold a character that Unicode has no place for."""
+        return self.is_invalid(value)
+
 
 @dataclass(frozen=True)
 class Utf8(Charset):
@@ -114,9 +123,47 @@ class SingleByte(Charset):
         return F.translate(bytewise, HIGH_BYTES.decode("latin-1"), self.high_characters)
 
 
+@dataclass(frozen=True)
+class MultiByte(Charset):
+    """An extension of ASCII in which a lead byte says how many bytes belong to a character.
+
+    ``characters`` are the forms beyond ASCII, as patterns with one class per byte. A value is
+    well-formed if it splits into these from its start, whether or not they are all assigned.
+    """
+
+    java_name: str
+    characters: tuple[str, ...]
+
+    def is_invalid(self, value: Column) -> Column:
+        bytewise = F.decode(value.cast("binary"), "ISO-8859-1")
+        return ~bytewise.rlike(rf"\A(?:[\x00-\x7F]++|{'|'.join(self.characters)})*+\z")
+
+    def is_undecodable(self, value: Column) -> Column:
+        return self.is_invalid(value) | F.contains(self.decoded(value), F.lit("�"))
+
+    def decoded(self, value: Column) -> Column:
+        # Spark's own decode refuses these sets, but the JVM decodes any set from URL escapes.
+        escapes = F.regexp_replace(F.hex(value.cast("binary")), "..", "%$0")
+        decoder = F.lit("java.net.URLDecoder"), F.lit("decode")
+        return F.when(value.isNotNull(), F.reflect(*decoder, escapes, F.lit(self.java_name)))
+
+
 UTF_8 = Utf8()
 UTF_16BE = Utf16BigEndian()
 
+# The sets that are not single-byte, by standard name, with the byte ranges of their characters.
+_WIDE_SETS = {
+    "utf-8": UTF_8,
+    "utf-16-be": UTF_16BE,
+    "shift_jis": MultiByte(
+        "windows-31j", (r"[\xA1-\xDF]", r"[\x81-\x9F\xE0-\xFC][\x40-\x7E\x80-\xFC]")
+    ),
+    "euc_jp": MultiByte("EUC-JP", (r"\x8F?[\xA1-\xFE][\xA1-\xFE]", r"\x8E[\xA1-\xDF]")),
+    "gbk": MultiByte("GBK", (r"[\x81-\xFE][\x40-\x7E\x80-\xFE]",)),
+    "big5": MultiByte("Big5", (r"[\x81-\xFE][\x40-\x7E\xA1-\xFE]",)),
+    "euc_kr": MultiByte("EUC-KR", (r"[\xA1-\xFE][\xA1-\xFE]",)),
+}
+
 
 def charset_named(name: str) -> Charset:
     """Look up a character set by its source or standard name; refuse one that cannot be checked."""
@@ -126,4 +173,4 @@ def charset_named(name: str) -> Charset:
         codec = None
     if codec not in _SOURCE_NAMES.values():
         raise PlanError(f"unsupported character set {name}; use one of {', '.join(_SOURCE_NAMES)}")
-    return {"utf-8": UTF_8, "utf-16-be": UTF_16BE}.get(codec) or SingleByte(codec)
+    return _WIDE_SETS.get(codec) or SingleByte(codec)

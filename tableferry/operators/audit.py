@@ -4,15 +4,19 @@ Each function is a single scan without a shuffle that reads only the columns it
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.charsets import Charset
 from tableferry.functions.flags import any_of, joined_labels, true_labels
-from tableferry.functions.sql import quoted_all
+from tableferry.functions.sql import literal, quoted_all
 from tableferry.plans.tables import BoundColumn, PlannedTable
 from tableferry.sources.exports import row_address
 
+ZERO_FAULT, INVALID_FAULT = "zero byte", "invalid byte"
+
 
 def audited_columns(table: PlannedTable, large_objects: bool = False) -> list[BoundColumn]:
     """The inline string columns and, on request, the large objects that hold text."""
@@ -22,13 +26,15 @@ def audited_columns(table: PlannedTable, large_objects: bool = False) -> list[Bo
 def text_faults(columns: Sequence[BoundColumn], as_loaded: bool = False) -> dict[str, Column]:
     """The message fragment and condition of each possible fault, in reporting order.
 
-    ``as_loaded`` checks the values after their column options rather than as exported.
+    ``as_loaded`` checks the values after their column options rather than as exported, and also
+    faults well-formed bytes that stand for no character.
     """
     faults = {}
     for column in columns:
         value, name = column.value if as_loaded else column.raw, column.plan.source_name
-        faults[f'zero byte in "{name}" '] = column.charset.has_zero(value)
-        faults[f'invalid byte in "{name}" '] = column.charset.is_invalid(value)
+        is_invalid = column.charset.is_undecodable if as_loaded else column.charset.is_invalid
+        faults[f'{ZERO_FAULT} in "{name}" '] = column.charset.has_zero(value)
+        faults[f'{INVALID_FAULT} in "{name}" '] = is_invalid(value)
     return faults
 
 
@@ -47,6 +53,22 @@ def audit_table(table: PlannedTable, large_objects: bool = False) -> DataFrame:
     )
 
 
+def audit_in_charsets(table: PlannedTable, charsets: Mapping[str, Charset]) -> DataFrame:
+    """``audit_table`` for each named ``charset`` in turn, taken as the database's, in one scan.
+
+    Columns whose encoding does not depend on it, such as national ones, are checked only once.
+    """
+    checks, readings = {}, []
+    for name, charset in charsets.items():
+        columns = audited_columns(replace(table, source=replace(table.source, charset=charset)))
+        fragments = [checks.setdefault(column, f"_check_{len(checks)}") for column in columns]
+        readings.append(f"{literal(name)}, concat({', '.join(fragments)})")
+    found = (joined_labels(text_faults([column])).alias(name) for column, name in checks.items())
+    stacked = f"stack({len(readings)}, {', '.join(readings)}) AS (charset, message)"
+    checked = table.source.rows.select(row_address(table.source.address), *found)
+    return checked.selectExpr("row_addr", stacked).where("message <> ''")
+
+
 def zero_bytes(table: PlannedTable, large_objects: bool = False) -> DataFrame:
     """One row per value that holds the zero character."""
     columns = audited_columns(table, large_objects)
