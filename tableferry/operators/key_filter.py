@@ -31,6 +31,14 @@ def split_by_keys(
     Each row is in exactly one part, and neither part shuffles ``rows``. The columns must have the
     same types on both sides. ``key_count`` sizes the filter; if it is too low, more rows pass.
     """
+    probed, columns = with_passes(rows, keys, on, key_count, "_passes"), quoted_all(rows.columns)
+    return probed.where("_passes").select(columns), probed.where("NOT _passes").select(columns)
+
+
+def with_passes(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int, name: str
+) -> DataFrame:
+    """Add the column ``name``: whether the row belongs to the first part of ``split_by_keys``."""
     wanted = max(CELLS_PER_PAGE, min(MAX_CELLS, key_count // KEYS_PER_CELL))
     cells = 1 << (wanted - 1).bit_length()
     hashed = f"xxhash64({', '.join(quoted_all(on))}) AS _hash"
@@ -50,6 +58,5 @@ def split_by_keys(
     )
     on_page = F.expr(f"{page} = _page")
     probed = rows.selectExpr("*", hashed).join(F.broadcast(pages), on_page, "left")
-    passes = F.expr(f"({mask} & ~nvl(get(_cells, {slot}), 0)) = 0")
-    columns = quoted_all(rows.columns)
-    return probed.where(passes).select(columns), probed.where(~passes).select(columns)
+    passes = f"({mask} & ~nvl(get(_cells, {slot}), 0)) = 0 AS {name}"
+    return probed.selectExpr(*quoted_all(rows.columns), passes)

@@ -1,5 +1,6 @@
 """Helpers for the application process: small metadata in and out, and concurrent Spark jobs."""
 
+import gc
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -22,10 +23,7 @@ R = TypeVar("R")
 
 
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
-    """Fetch the metadata that a query plan is built from, or fail if it is implausibly large.
-
-    This is the only way in which several rows reach the application process. Table rows never do.
-    """
+    """Fetch the metadata that a query plan is built from, or fail if it is implausibly large."""
     fetched = rows.limit(limit + 1).collect()
     if len(fetched) > limit:
         raise PlanError(f"more than {limit} {what}; select fewer schemas or tables per run")
@@ -55,3 +53,9 @@ def run_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterabl
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, and return their results in order."""
     return run_concurrently(spark, call, steps)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the files of finished shuffles, which it does once their plans are gone."""
+    gc.collect()
+    spark._jvm.System.gc()

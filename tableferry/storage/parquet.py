@@ -1,6 +1,6 @@
 """Parquet writes that report what they wrote, so that nobody has to scan it again."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -28,7 +28,11 @@ class Written:
 
 
 def write_fresh(
-    rows: DataFrame, parent: Folder, partition_by: Sequence[str] = (), **metrics: Column
+    rows: DataFrame,
+    parent: Folder,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, Any] | None = None,
+    **metrics: Column,
 ) -> Written:
     """Write to a new subfolder of ``parent``, computing the aggregates ``metrics`` on the way.
 
@@ -38,7 +42,7 @@ def write_fresh(
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
     observed = rows.observe(observation, F.expr("count(*) AS _rows"), *aggregates)
-    observed.write.partitionBy(*partition_by).parquet(folder.path)
+    observed.write.options(**options or {}).partitionBy(*partition_by).parquet(folder.path)
     values = dict(observation.get)
     return Written(folder, rows.schema, values.pop("_rows"), values)
 
@@ -46,5 +50,7 @@ def write_fresh(
 def read_folders(parent: Folder, relative: Iterable[str], schema: StructType) -> DataFrame:
     """Read any number of subfolders, even none, as one DataFrame."""
     if paths := [(parent / path).path for path in relative]:
-        return parent.spark.read.schema(schema).parquet(*paths)
+        # Without this option, only one of the folders could have partitions.
+        reader = parent.spark.read.option("ignoreInvalidPartitionPaths", True)
+        return reader.schema(schema).parquet(*paths)
     return parent.spark.range(0).select().to(schema.toNullable())

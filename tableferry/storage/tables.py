@@ -5,6 +5,7 @@ overwritten, so a failed job, a lost executor or a concurrent reader cannot meet
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ class Table:
         return latest_manifest(self.folder).version
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return bool(latest_manifest(self.folder).content)
 
     def parts(self) -> dict[str, str]:
         """The current parts, and their folders relative to the table's."""
@@ -42,11 +43,17 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unpublished writes, for the table's owner to delete.
 
-        That is safe only while nobody writes to the table or reads an older version of it.
+        Of a write that is superseded only in part, these are single files. Deleting is safe only
+        while nobody writes to the table or reads an older version of it.
         """
-        used = {path.partition("/")[0] for path in self.parts().values()}
+        used = set(latest_manifest(self.folder).content.get("parts", {}).values())
+        writes = {path.partition("/")[0] for path in used}
         written = (name for name in self.folder.names() if name.startswith(f"{DATA_PREFIX}-"))
-        return [(self.folder / name).path for name in written if name not in used]
+        unused = [name for name in written if name not in writes]
+        for write in {path.partition("/")[0] for path in used if path.endswith(".parquet")}:
+            files = (f"{write}/{name}" for name in (self.folder / write).names())
+            unused += [file for file in files if file.endswith(".parquet") and file not in used]
+        return [(self.folder / path).path for path in unused]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The published rows, optionally only those of some parts."""
@@ -69,6 +76,11 @@ class Table:
         """Make exactly these staged folders the table, with exactly these properties."""
         self._publish(Manifest(self.version(), {}), schema, parts, **properties)
 
+    def withdraw(self) -> None:
+        """Let the table cease to exist for new readers, without deleting a file."""
+        if (current := latest_manifest(self.folder)).content:
+            publish_manifest(self.folder, current, {})
+
     def adopt(self, *staged: Written, schema: str | None = None, **properties: str) -> None:
         """Make these staged writes the whole table; give ``schema`` if there may be none."""
         columns = StructType.fromDDL(schema) if schema else staged[0].schema
@@ -88,13 +100,22 @@ class Table:
         parts = previous.content.get("parts", {}) | added
         self._publish(previous, rows.schema, parts, **properties)
 
-    def put_parts(self, rows: DataFrame, part: Column, drop: Iterable[str] = ()) -> int:
+    def put_parts(
+        self,
+        rows: DataFrame,
+        part: Column,
+        drop: Iterable[str] = (),
+        order: Sequence[str] = (),
+        options: Mapping[str, Any] | None = None,
+    ) -> int:
         """Write each row to the part that ``part`` names, and return the number of rows.
 
-        The parts written replace those of the same name and those in ``drop``, all at once.
+        The parts written replace those of the same name and those in ``drop``, all at once. Each
+        file is sorted by ``order`` and written with the Parquet ``options``.
         """
-        previous = latest_manifest(self.folder)
-        staged = self.stage(rows.withColumn(_PART, part), [_PART])
+        previous, named = latest_manifest(self.folder), rows.withColumn(_PART, part)
+        named = named.sortWithinPartitions(_PART, *order) if order else named
+        staged = write_fresh(named, self.folder, [_PART], options)
         parts = dict(previous.content.get("parts", {}))
         for dropped in drop:
             parts.pop(dropped, None)
@@ -113,6 +134,44 @@ class Table:
 
     def _current(self) -> dict:
         manifest = latest_manifest(self.folder)
-        if not manifest.version:
+        if not manifest.content:
             raise StateError(f"no table has been published at {self.folder.path}")
         return manifest.content
+
+
+class Member(NamedTuple):
+    """A table of a group: its columns, and its folders relative to the group's."""
+
+    schema: StructType
+    folders: Sequence[str]
+
+
+class TableGroup:
+    """Tables that change together, because one manifest names them all."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def members(self) -> dict[str, Member]:
+        """The tables as they were last published."""
+        return {
+            name: Member(StructType.fromJson(schema), folders)
+            for name, (schema, folders) in latest_manifest(self.folder).content.items()
+        }
+
+    def read(self, member: str | Member) -> DataFrame:
+        """The rows of the published table of this name, or of one of ``members`` or ``stage``."""
+        found = self.members().get(member) if isinstance(member, str) else member
+        if found is None:
+            raise StateError(f"no table {member} has been published at {self.folder.path}")
+        return read_folders(self.folder, found.folders, found.schema)
+
+    def stage(self, rows: DataFrame) -> Member:
+        """Write rows that stay invisible until ``publish`` names them."""
+        return Member(rows.schema, [write_fresh(rows, self.folder).folder.name])
+
+    def publish(self, members: Mapping[str, Member]) -> None:
+        """Add or replace these tables, all at once."""
+        previous = latest_manifest(self.folder)
+        content = {name: [m.schema.jsonValue(), list(m.folders)] for name, m in members.items()}
+        publish_manifest(self.folder, previous, previous.content | content)

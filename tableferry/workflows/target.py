@@ -65,6 +65,12 @@ class Target:
         with self._appending:
             self.failures.create(f"log_time timestamp_ntz, {schema}")
 
+    def fail_tables(self, failures: Sequence[Failure]) -> None:
+        """Log the failures of whole tables, and withdraw what an earlier run published for them."""
+        for failure in failures:
+            self.table(failure.schema_name, failure.object_name).withdraw()
+        self.log_failures(failures)
+
     def log_failure_rows(self, failures: DataFrame) -> None:
         """Append any number of rows that have the fields of ``Failure``."""
         stamped = failures.selectExpr(f"{literal(utc_now())} AS log_time", *Failure._fields)
