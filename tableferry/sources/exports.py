@@ -1,12 +1,14 @@
 """Parquet exports of source tables."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,25 +16,29 @@ from pyspark.sql.types import StructField, StructType
 from tableferry.errors import ExportError
 from tableferry.functions.charsets import UTF_8, UTF_16BE, Charset
 from tableferry.functions.names import fold
-from tableferry.functions.sql import quoted
+from tableferry.functions.sql import literal, quoted
+from tableferry.runtime import collect_metadata
 
 SUFFIX = ".parquet"
 
+_URI, _FINGERPRINT = "_metadata.file_path", "xxhash64(path, length, modificationTime)"
+
 
 def export_path(data_dir: str, name: str) -> str:
     """Where the export ``name`` lies; it may be one file or a folder of files."""
     return f"{data_dir}/{name}{SUFFIX}"
 
 
-def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns of an export.
+def read_export(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
+    """Read the declared columns of an export, or of some of its files.
 
     Spark would fill a missing column with nulls, which a migration must never mistake for data, so
     the declaration is checked against the footer of the first file.
     """
-    rows = spark.read.schema(schema).parquet(path)
+    paths = [path] if isinstance(path, str) else path
+    rows = spark.read.schema(schema).parquet(*paths)
     if missing := _missing_columns(rows):
-        raise ExportError(f"{path} lacks the declared columns {', '.join(missing)}")
+        raise ExportError(f"{paths[0]} lacks the declared columns {', '.join(missing)}")
     return rows
 
 
@@ -75,13 +81,65 @@ def _stored_columns(spark: SparkSession, uri: str) -> set[str]:
     return {stored.getFieldName(index).lower() for index in range(stored.getFieldCount())}
 
 
+class ExportFile(NamedTuple):
+    """A file as it was listed. Its ``fingerprint`` changes when it is rewritten."""
+
+    uri: str
+    size: int
+    fingerprint: int
+
+
+class Slice(NamedTuple):
+    """The rows that some of an export's files hold. Without ``files``, it is the whole export."""
+
+    rows: DataFrame
+    files: Sequence[ExportFile] = ()
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[ExportFile]:
+    """The files at or below these paths as of now, in order of name, without hidden ones."""
+    described = _files(spark, paths).selectExpr(_URI, "length", _FINGERPRINT)
+    return sorted(map(ExportFile._make, collect_metadata(described, "files")))
+
+
+def exact_paths(uris: Iterable[str]) -> list[str]:
+    """Paths for Spark's readers, which would take some characters of a name for wildcards."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
 def files_checksum(rows: DataFrame) -> int | None:
     """A number that changes when a file behind the rows is added, removed or rewritten."""
-    if not (paths := [unquote(uri) for uri in rows.inputFiles()]):
+    if not (paths := exact_paths(rows.inputFiles())):
         return None
-    reader = rows.sparkSession.read.format("binaryFile")
-    files = reader.load([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return _files(rows.sparkSession, paths).selectExpr(f"bit_xor({_FINGERPRINT})").first()[0]
+
+
+def file_slices(rows: DataFrame, slice_bytes: int) -> list[Slice]:
+    """Cut an export into runs of files of about ``slice_bytes``; reading one opens no other's.
+
+    Rows that cannot say which file they come from make a single slice.
+    """
+    if len(uris := rows.inputFiles()) < 2:
+        return [Slice(rows)]
+    try:
+        rows.select(_URI)
+    except AnalysisException:
+        return [Slice(rows)]
+    runs, filled = [], slice_bytes
+    for file in list_files(rows.sparkSession, exact_paths(uris)):
+        if filled >= slice_bytes:
+            runs, filled = [*runs, []], 0
+        runs[-1].append(file)
+        filled += file.size
+    reached = ["true", *(f"{_URI} >= {literal(run[0].uri)}" for run in runs[1:]), "false"]
+    return [
+        Slice(rows.where(f"{reached[n]} AND ({reached[n + 1]}) IS NOT TRUE"), run)
+        for n, run in enumerate(runs)
+    ]
+
+
+def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
 
 
 def find_field(schema: StructType, source_column: str) -> StructField | None:
