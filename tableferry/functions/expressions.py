@@ -37,6 +37,26 @@ _FORBIDDEN = re.compile(
     r"""(?i)\b((try_)?reflect|java_method|identifier|transform)\s*\(|\busing\s*''|[`"{]|/\*"""
 )
 
+# Common constructs of the source that the target lacks and that no rewrite translates.
+SOURCE_ONLY = (
+    r"(?i)\(\+\)|\b(rownum|rowid|minus|connect\s+by)\b|\.(nextval|currval)\b"
+    r"|\b(nvl2?|decode|add_months|months_between|last_day|next_day|instr|sys_guid|sys_context)\s*\("
+    r"|\btrunc\s*\(\s*current_"
+)
+
+# Standard forms that Spark spells differently, as (pattern, replacement), in order of application.
+_STANDARD_FORMS = (
+    (r"\bfetch\s+(?:first|next)\s+rows?\s+only\b", "LIMIT 1"),
+    (r"\bfetch\s+(?:first|next)\s+(\d+)\s+rows?\s+only\b", r"LIMIT \1"),
+    (r"\boffset\s+(\d+)\s+rows?\b(\s+LIMIT \d+)?", r"\2 OFFSET \1"),
+    (r"\bdouble\s+precision\b", "DOUBLE"),
+    (r"\bchar(?:acter)?\s+varying(?=\s*\()", "VARCHAR"),
+    (r"\btimestamp\s+without\s+time\s+zone\b", "TIMESTAMP_NTZ"),
+    (r"\btimestamp\s+with\s+time\s+zone\b", "TIMESTAMP_LTZ"),
+    (r"(?:<>|!=)\s*all(?=\s*\(\s*select\b)", " NOT IN "),
+    (r"(?<![<>!^])=\s*(?:any|some)(?=\s*\(\s*select\b)", " IN "),
+)
+
 # Parentheses, commas and strings, in text whose strings have been emptied.
 _PUNCTUATION = re.compile(
     r"(?i)(?P<call>\w*)\s*\(|[),]|(?P<like>\blike\s*)?(?P<string>'')(?P<escape>\s*escape\b)?"
@@ -88,8 +108,14 @@ def to_spark_sql(text: str, relation: Callable[[str, str], str | None] | None =
 
     Date masks become Spark's patterns, and a backslash in a constant LIKE pattern stays a plain
     character unless ESCAPE names it. ``relation`` may map a schema and an object name to the single
-    name that replaces the pair.
+    name that replaces the pair. Constructs that only the source knows are refused even where Spark
+    has them too, and a few standard forms that Spark lacks are put in its words.
     """
+    if foreign := re.search(SOURCE_ONLY, _masked(text)):
+        raise PlanError(f"{foreign[0].rstrip('( ')} is not standard SQL")
+    for pattern, replacement in _STANDARD_FORMS:
+        for form in reversed(list(re.finditer(pattern, _masked(text), re.IGNORECASE))):
+            text = text[: form.start()] + form.expand(replacement) + text[form.end() :]
     blanked = _TOKEN.sub(_blanked, text)
     rewrites = _string_rewrites(blanked)
 
@@ -162,3 +188,14 @@ def _spelling(name: str) -> str:
 def _blanked(token: re.Match) -> str:
     """A token without its content, apart from the words of names."""
     return "''" if token["string"] is not None else re.sub(r"\W", " ", token["names"] or " ")
+
+
+def _masked(text: str) -> str:
+    """The text, at the same length, with comments blanked and strings and quoted names hidden."""
+
+    def hidden(token: re.Match) -> str:
+        if token["names"]:
+            return re.sub('"[^"]*"', lambda name: '"' * len(name[0]), token[0])
+        return (" " if token["comment"] else "'") * len(token[0])
+
+    return _TOKEN.sub(hidden, text)

@@ -20,6 +20,7 @@ from tableferry.functions.expressions import (
 from tableferry.functions.names import folded_name
 from tableferry.functions.sql import quoted
 from tableferry.plans.tables import TableName
+from tableferry.plans.views import plan_views, split_left_join
 from tableferry.runtime import report_frame
 from tableferry.storage.folders import scratch_folder
 from tableferry.storage.parquet import write_fresh
@@ -40,7 +41,7 @@ def registered_name(name: TableName) -> str:
 def recreate_views(
     views: DataFrame, tables: Mapping[TableName, DataFrame], target: Target
 ) -> dict[TableName, DataFrame]:
-    """Register ``tables`` and one source's catalog ``views``, and return the views created.
+    """Register ``tables`` and one source's catalog or planned ``views``; return those created.
 
     Each wave tries the views that mention something which the wave before made available. So a view
     is created right after the last one it reads, and definitions that have nothing to do with the
@@ -93,11 +94,13 @@ def _definitions(views: DataFrame) -> DataFrame:
         WHEN count(*) OVER (PARTITION BY schema_name, object_name) > 1
             THEN 'several views fold to this name'
         WHEN text IS NULL THEN 'the dictionary holds no definition' END AS defect"""
+    planned = views if "split_join" in views.columns else plan_views(views)
     return (
-        views.select(
+        planned.select(
             folded_name("schema_name").alias("schema_name"),
             folded_name("view_name").alias("object_name"),
             translated_expression("definition").alias("text"),
+            "split_join",
         )
         .selectExpr("*", defect)
         .withColumn("mentions", mentioned_relations("text", "schema_name"))
@@ -129,7 +132,8 @@ def _query(spark: SparkSession, view: Row, available: Mapping[TableName, DataFra
         frames[f"input_{number}"] = available[name]
         queries[aliases[name]] = f"SELECT * FROM {{input_{number}}}"
     declared = ", ".join(f"{_verbatim(quoted(alias))} AS ({sql})" for alias, sql in queries.items())
-    body = _verbatim(to_spark_sql(view.text, lambda *name: aliases.get(name)))
+    text = split_left_join(view.text) if view.split_join else view.text
+    body = _verbatim(to_spark_sql(text, lambda *name: aliases.get(name)))
     statement = f"WITH {declared} SELECT * FROM ({body})"
     query = spark.sql(statement, **frames) if frames else spark.sql(statement.format())
     # Optimising computes the constants, so a view that could never be read fails here already.
