@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.scope import SCHEMA, TABLE, is_user, user_rows
 from tableferry.operators.skew import skew_join
-from tableferry.sources.dictionary import Dictionary
+from tableferry.sources.dictionary import Dictionary, shared
 
 LINES_PER_BLOCK = 1024
 
@@ -71,6 +71,7 @@ def unit_sizes(dictionary: Dictionary) -> DataFrame:
     )
 
 
+@shared
 def trigger_rows(dictionary: Dictionary) -> DataFrame:
     """The enabled table and view triggers that the target can express, in the source's terms."""
     migratable = f"""

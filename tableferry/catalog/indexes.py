@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog import objects
 from tableferry.catalog.scope import TABLE
-from tableferry.sources.dictionary import Dictionary
+from tableferry.sources.dictionary import Dictionary, shared
 
 _INDEX = [*TABLE, "index_name", "index_owner"]
 _OBJECT_AS_INDEX = (
@@ -17,6 +17,7 @@ _OBJECT_AS_INDEX = (
 )
 
 
+@shared
 def index_expressions(dictionary: Dictionary) -> DataFrame:
     """One row per index entry, with the expression behind it if there is one."""
     entry = (*_OBJECT_AS_INDEX, "ordinal", "column_name AS col_name")

@@ -10,7 +10,7 @@ from tableferry.catalog.scope import (
     user_rows,
     without_materialized,
 )
-from tableferry.sources.dictionary import Dictionary
+from tableferry.sources.dictionary import Dictionary, shared
 
 
 def schemas(dictionary: Dictionary) -> DataFrame:
@@ -19,6 +19,7 @@ def schemas(dictionary: Dictionary) -> DataFrame:
     return users.selectExpr("source_id", "owner_name AS schema_name").distinct()
 
 
+@shared
 def tables(dictionary: Dictionary) -> DataFrame:
     """The ordinary tables that a migration carries over."""
     return without_materialized(permanent_tables(dictionary), dictionary)
@@ -32,6 +33,7 @@ def table_comments(dictionary: Dictionary) -> DataFrame:
     return comments.join(tables(dictionary), TABLE, "left_semi")
 
 
+@shared
 def columns(dictionary: Dictionary) -> DataFrame:
     """The columns of user tables and views. A type that has an owner is named ``OWNER.TYPE``."""
     user_views = user_rows(dictionary, "views").selectExpr(*OBJECT_AS_TABLE)

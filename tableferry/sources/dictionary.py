@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +48,7 @@ class Dictionary:
     """
 
     def __init__(self, open_export: Callable[[str], DataFrame], sources: str = "true") -> None:
-        self.export = cache(open_export)
+        self._open_export, self.export = open_export, cache(open_export)
         self.sources = sources
 
     @classmethod
@@ -66,4 +66,20 @@ class Dictionary:
     def of_source(self, source_id: int | None) -> Dictionary:
         """The dictionary of one database; empty for ``None``."""
         condition = "false" if source_id is None else f"source_id = {source_id:d}"
-        return Dictionary(lambda name: self.export(name).where(condition), condition)
+        return Dictionary(lambda name: self._open_export(name).where(condition), condition)
+
+    def reopened(self) -> Dictionary:
+        """The same dictionary as its exports stand now."""
+        return Dictionary(self._open_export, self.sources)
+
+    def derive(self, relation: Relation) -> DataFrame:
+        """The rows of a ``shared`` relation."""
+        return relation(self)
+
+
+Relation = Callable[[Dictionary], DataFrame]
+
+
+def shared(relation: Relation) -> Relation:
+    """Mark a relation that others build on, so that a dictionary may store it for them all."""
+    return wraps(relation)(lambda dictionary: dictionary.derive(relation))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -15,19 +15,15 @@ from tableferry.functions.types import FALLBACK_TYPE
 from tableferry.plans.constraints import Constraint, Index, table_constraints, table_indexes
 from tableferry.plans.migration import plan_columns, store_plan
 from tableferry.plans.tables import PlannedTable, planned_table, table_plans
-from tableferry.runtime import run_together
+from tableferry.plans.views import plan_views
+from tableferry.runtime import run_concurrently, run_together
 from tableferry.storage.folders import Folder
 from tableferry.storage.tables import Table
 from tableferry.workflows.source import SourceDatabase
-from tableferry.workflows.staging import RELATIONS, staged_relation
+from tableferry.workflows.staging import RELATIONS, stored_catalog
 
 _CONSTRAINT_RELATIONS = ("catalog_keys", "catalog_foreign_keys", "catalog_checks")
-_NEEDED_RELATIONS = (
-    *_CONSTRAINT_RELATIONS,
-    "catalog_index_expressions",
-    "catalog_views",
-    "catalog_sequences",
-)
+_NEEDED_RELATIONS = (*_CONSTRAINT_RELATIONS, "catalog_index_expressions", "catalog_sequences")
 
 
 @dataclass(frozen=True)
@@ -45,17 +41,22 @@ class Preparation:
 
     def store(self) -> Preparation:
         """Store whatever a migration needs and the folder lacks. What is there stays as it is."""
+        spark, catalog = self.folder.spark, stored_catalog(self.folder)
 
         def store_columns() -> None:
             if not self._stored_plan.exists():
                 store_plan(self.plan, self.folder / "plan")
 
-        def store_relation(name: str) -> None:
-            if not (stored := staged_relation(self.folder, name)).exists():
-                stored.replace(self.relation(name))
+        def store_views() -> None:
+            if not self._stored_views.exists():
+                self._stored_views.replace(self.views)
 
-        relations = (partial(store_relation, name) for name in _NEEDED_RELATIONS)
-        run_together(self.folder.spark, store_columns, *relations)
+        def store_relations() -> None:
+            if missing := sorted(set(_NEEDED_RELATIONS) - catalog.members().keys()):
+                staged = run_concurrently(spark, lambda n: catalog.stage(self.relation(n)), missing)
+                catalog.publish(dict(zip(missing, staged)))
+
+        run_together(spark, store_columns, store_views, store_relations)
         return self
 
     @property
@@ -63,13 +64,21 @@ class Preparation:
         """The planned columns, with the users' edits applied."""
         source = self.source
         if self._stored_plan.exists():
-            return self._selected(self._stored_plan, "orig_schema")
+            return self._selected(self._stored_plan.read(), "orig_schema")
         return plan_columns(source.dictionary, source.edits, self.only_schemas, self.geometry_type)
 
+    @property
+    def views(self) -> DataFrame:
+        """The catalog's views, with the users' edits applied."""
+        if self._stored_views.exists():
+            return self._selected(self._stored_views.read(), "schema_name")
+        return plan_views(self.relation("catalog_views"), self.source.edits)
+
     def relation(self, name: str) -> DataFrame:
         """One of the catalog's ``RELATIONS``."""
-        if (stored := staged_relation(self.folder, name)).exists():
-            return self._selected(stored, "schema_name")
+        catalog = stored_catalog(self.folder)
+        if stored := catalog.members().get(name):
+            return self._selected(catalog.read(stored), "schema_name")
         return in_schemas(RELATIONS[name](self.source.dictionary), self.only_schemas)
 
     @cached_property
@@ -100,6 +109,10 @@ class Preparation:
     def _stored_plan(self) -> Table:
         return Table(self.folder / "plan/columns")
 
-    def _selected(self, stored: Table, schema_column: str) -> DataFrame:
-        own = stored.read().where(self.source.dictionary.sources)
+    @property
+    def _stored_views(self) -> Table:
+        return Table(self.folder / "plan/views")
+
+    def _selected(self, stored: DataFrame, schema_column: str) -> DataFrame:
+        own = stored.where(self.source.dictionary.sources)
         return in_schemas(own, self.only_schemas, schema_column)

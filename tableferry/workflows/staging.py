@@ -1,6 +1,8 @@
 """Publishing the whole catalog, for people and later jobs to query."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from inspect import unwrap
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,15 @@ from tableferry.catalog.scope import in_schemas
 from tableferry.functions.sql import literal, literals
 from tableferry.plans import assessment
 from tableferry.runtime import run_concurrently, union_all
-from tableferry.sources.dictionary import Dictionary
-from tableferry.storage.folders import Folder
-from tableferry.storage.parquet import Written
-from tableferry.storage.tables import Table
+from tableferry.sources.dictionary import Dictionary, Relation
+from tableferry.sources.dictionary_views import EXPORT_VIEWS
+from tableferry.storage.folders import Folder, scratch_folder
+from tableferry.storage.parquet import write_fresh
+from tableferry.storage.tables import Member, TableGroup
 from tableferry.workflows.auditing import create_audit_logs
 from tableferry.workflows.target import Target
 
-RELATIONS: dict[str, Callable[[Dictionary], DataFrame]] = {
+RELATIONS: dict[str, Relation] = {
     "catalog_schemas": objects.schemas,
     "catalog_tables": objects.tables,
     "catalog_table_comments": objects.table_comments,
@@ -54,9 +57,9 @@ def register_catalog(dictionary: Dictionary) -> None:
         relation(dictionary).createOrReplaceTempView(name)
 
 
-def staged_relation(folder: Folder, name: str) -> Table:
-    """Where ``stage_catalog`` stores one of the ``RELATIONS``."""
-    return Table(folder / "catalog" / name)
+def stored_catalog(folder: Folder) -> TableGroup:
+    """Where ``stage_catalog`` stores the ``RELATIONS``."""
+    return TableGroup(folder / "catalog")
 
 
 def stage_catalog(
@@ -64,21 +67,45 @@ def stage_catalog(
 ) -> dict[str, DataFrame]:
     """Replace the stored catalog and return its relations as stored.
 
-    None is published until all are written, so a failed run leaves the previous catalog in place.
-    The audit logs are created empty if they are missing.
+    Each export is scanned once, into a folder per dictionary view. Each relation is built once,
+    from these and from the stored relations that it rests on. One manifest publishes them all, so
+    wherever a run stops, readers find a whole catalog. The audit logs are created if missing.
     """
+    spark, catalog = target.spark, stored_catalog(target.folder)
+    with scratch_folder(spark, "dictionary") as scratch:
 
-    def stage(name: str) -> Written:
-        relation = in_schemas(RELATIONS[name](dictionary), only_schemas)
-        return staged_relation(target.folder, name).stage(relation)
+        def by_view(export: str) -> DataFrame:
+            rows = dictionary.view(*EXPORT_VIEWS[export])
+            return write_fresh(rows, scratch, ["dict_view"]).read()
 
-    def publish(name: str) -> DataFrame:
-        staged_relation(target.folder, name).adopt(staged[name])
-        return staged[name].read()
-
-    staged = dict(zip(RELATIONS, run_concurrently(target.spark, stage, RELATIONS)))
+        exports = dict(zip(EXPORT_VIEWS, run_concurrently(spark, by_view, EXPORT_VIEWS)))
+        staging = _Staging(exports, catalog, only_schemas)
+        staged = run_concurrently(spark, staging.stage, map(unwrap, RELATIONS.values()))
     create_audit_logs(target)
-    return dict(zip(RELATIONS, run_concurrently(target.spark, publish, RELATIONS)))
+    catalog.publish(dict(zip(RELATIONS, staged)))
+    return dict(zip(RELATIONS, run_concurrently(spark, catalog.read, staged)))
+
+
+class _Staging(Dictionary):
+    """A dictionary whose relations are written by the first thread that needs them."""
+
+    def __init__(
+        self, exports: Mapping[str, DataFrame], catalog: TableGroup, schemas: Sequence[str] | None
+    ) -> None:
+        super().__init__(exports.__getitem__)
+        self._catalog, self._schemas = catalog, schemas
+        self._staged: dict[Relation, Member] = {}
+        self._locks: dict[Relation, Lock] = {}
+
+    def stage(self, relation: Relation) -> Member:
+        with self._locks.setdefault(relation, Lock()):
+            if relation not in self._staged:
+                rows = in_schemas(relation(self), self._schemas)
+                self._staged[relation] = self._catalog.stage(rows)
+        return self._staged[relation]
+
+    def derive(self, relation: Relation) -> DataFrame:
+        return self._catalog.read(self.stage(relation))
 
 
 def relation_sizes(relations: Mapping[str, DataFrame], sources: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from tableferry.catalog.scope import SYSTEM_OWNERS
 from tableferry.errors import ExportError
 from tableferry.jobs import catalog
 from tableferry.sources.dictionary import Dictionary
-from tableferry.workflows.staging import RELATIONS, register_catalog, staged_relation
+from tableferry.storage.folders import Folder
+from tableferry.workflows.staging import RELATIONS, register_catalog, stage_catalog, stored_catalog
 from tests.builders import column, constraint, dictionary, entry, partitioned, table
 from tests.support import assert_rows
 
@@ -131,11 +132,24 @@ def test_staging_again_replaces_the_catalog(spark, small_dir, target):
     catalog.catalog_stage(spark, small_dir, target.folder.path)
     sizes = catalog.catalog_stage(spark, small_dir, target.folder.path, only_schemas=["RECORDS"])
     assert sizes.select("relation_name").distinct().count() == len(RELATIONS) == 27
-    stored = staged_relation(target.folder, "catalog_tables").read()
+    stored = stored_catalog(target.folder).read("catalog_tables")
     assert_rows(stored, [(1, "RECORDS", "SRC_DOSSIERS")])
     assert target.audit_errors.read().isEmpty() and target.audit_history.read().isEmpty()
 
 
+def test_a_catalog_is_published_in_one_step(spark, target, monkeypatch):
+    published, add_text = [], Folder.add_text
+
+    def watched(folder, *file):
+        published.append(len(stored_catalog(target.folder).members()))
+        add_text(folder, *file)
+
+    monkeypatch.setattr(Folder, "add_text", watched)
+    stage_catalog(dictionary(spark, table("T"), column("T", "A")), target)
+    assert set(published) == {0}
+    assert stored_catalog(target.folder).members().keys() == set(RELATIONS)
+
+
 def test_triggers_that_the_target_can_express(spark):
     def trigger(name: str, kind: str, **fields) -> dict:
         usual = {"base_object_type": "TABLE", "status": "ENABLED", "crossedition": "NO"}
