@@ -66,13 +66,24 @@ def moved_on(definitions: DataFrame, current: DataFrame) -> DataFrame:
     """Target sequences that continue after the numbers that the source has reached by now.
 
     Names match as in ``synced_sequences``. A sequence that the source no longer has stays as it is.
+    So does one that cannot continue within its bounds; the source's number is then ``rejected``.
     """
     reached = with_folded_names(current).groupBy(*_SEQUENCE).agg(F.expr("max(last_number) AS now"))
-    last = F.expr("nvl(now, last_number)")
+    following = """CASE
+        WHEN now NOT BETWEEN min_value AND max_value THEN NULL
+        WHEN now + increment_by BETWEEN min_value AND max_value THEN now + increment_by
+        WHEN cyclical AND now IS NOT NULL THEN IF(increment_by > 0, min_value, max_value) END"""
     return (
         definitions.join(reached, _SEQUENCE, "left")
-        .withColumns({"last_number": last, "start_value": last + F.col("increment_by")})
-        .select(definitions.columns)
+        .withColumn("next", F.expr(following))
+        .withColumns(
+            {
+                "last_number": F.expr("IF(isnull(next), last_number, now)"),
+                "start_value": F.expr("nvl(next, start_value)"),
+                "rejected": F.expr("IF(isnull(next), now, NULL)"),
+            }
+        )
+        .select(*definitions.columns, "rejected")
     )
 
 

@@ -4,10 +4,12 @@
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.catalog import objects
 from tableferry.plans.sequences import moved_on, target_sequences
 from tableferry.sources.dictionary import Dictionary
+from tableferry.storage.parquet import write_fresh
 from tableferry.workflows.target import Target, replace_matching
 
 
@@ -16,25 +18,47 @@ def create_sequences(sequences: DataFrame, target: Target) -> DataFrame:
     definitions = target_sequences(sequences)
     names = definitions.select("source_id", "orig_schema", "orig_sequence")
     replace_matching(target.sequences, definitions.where("creatable").drop("creatable"), names)
-    target.log_failure_rows(
-        definitions.where("NOT creatable").selectExpr(
-            "'create sequence' AS operation",
-            "schema_name",
-            "sequence_name AS object_name",
-            """format_string('source %s: cannot start at %s and step by %s between %s and %s',
-                source_id, start_value, increment_by, min_value, max_value) AS error_message""",
-            "CAST(NULL AS STRING) AS failed_sql",
-        )
-    )
+    message = """format_string('source %s: cannot start at %s and step by %s between %s and %s',
+        source_id, start_value, increment_by, min_value, max_value)"""
+    impossible = definitions.where("NOT creatable")
+    target.log_failure_rows(_failures(impossible, "create sequence", message))
     return definitions
 
 
-def sync_sequences(dictionary: Dictionary, target: Target) -> None:
+def sync_sequences(dictionary: Dictionary, target: Target, **properties: str) -> None:
     """Publish a version of the state table in which the sequences have the source's current values.
 
-    If no sequences have been migrated to the target yet, those of the dictionary are first.
+    A value from which its sequence cannot go on within its bounds is logged instead of stored. If
+    no sequences have been migrated to the target yet, those of the dictionary are first.
     """
     if not target.sequences.exists():
         create_sequences(objects.sequences(dictionary), target)
+    stored, current = target.sequences.read(), objects.sequences(dictionary, "sequences_now")
+    moved = write_fresh(
+        moved_on(stored, current), target.sequences.folder, rejected=F.count("rejected")
+    )
+    if moved.metrics["rejected"]:
+        message = """format_string('source %s: cannot go on from %s between %s and %s',
+            source_id, rejected, min_value, max_value)"""
+        rejected = moved.read().where("rejected IS NOT NULL")
+        target.log_failure_rows(_failures(rejected, "sync sequence", message))
+    target.sequences.publish(stored.schema, {"all": moved.folder.name}, **properties)
+
+
+def sync_changed_sequences(dictionary: Dictionary, target: Target) -> None:
+    """``sync_sequences``, unless the source's values are still those of the last such call."""
+    values = "xxhash64(source_id, schema_name, sequence_name, last_number)"
     current = objects.sequences(dictionary, "sequences_now")
-    target.sequences.replace(moved_on(target.sequences.read(), current))
+    checksum = str(current.selectExpr(f"sum(CAST({values} AS DECIMAL(20)))").first()[0])
+    if not target.sequences.exists() or target.sequences.properties().get("synced") != checksum:
+        sync_sequences(dictionary, target, synced=checksum)
+
+
+def _failures(sequences: DataFrame, operation: str, message: str) -> DataFrame:
+    return sequences.selectExpr(
+        f"'{operation}' AS operation",
+        "schema_name",
+        "sequence_name AS object_name",
+        f"{message} AS error_message",
+        "CAST(NULL AS STRING) AS failed_sql",
+    )

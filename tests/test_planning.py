@@ -19,7 +19,7 @@ from tableferry.plans.sequences import HIGHEST, LOWEST, synced_sequences
 from tableferry.plans.tables import table_plans
 from tableferry.storage.folders import scratch_folder
 from tableferry.storage.tables import Table
-from tableferry.workflows.sequences import create_sequences, sync_sequences
+from tableferry.workflows.sequences import create_sequences, sync_changed_sequences, sync_sequences
 from tests.builders import (
     column,
     constraint,
@@ -204,10 +204,25 @@ def test_sequences_follow_the_source(spark, target):
         assert target.sequences.version() == version
         assert_rows(
             target.sequences.read().select("orig_sequence", "last_number", "start_value"),
-            [("A", 2, 3), ("a", 2, 3), ("GONE", 3, 4), ("B", 10**28 - 1, 10**28)],
+            [("A", 2, 3), ("a", 2, 3), ("GONE", 3, 4), ("B", 1, 2)],
         )
 
 
+def test_a_value_that_its_sequence_cannot_go_on_from_is_logged_once(spark, target):
+    reached = {"FINE": 8, "FULL": 9, "WRAPS": 9, "BEYOND": 10, "BELOW": 0}
+    source = dictionary(
+        spark,
+        *(sequence(n, 1, high=9) | {"cycle_flag": "NY"[n in ("WRAPS", "BEYOND")]} for n in reached),
+        *(sequence(name, last, "sequences_now") for name, last in reached.items()),
+    )
+    for _ in range(2):
+        sync_changed_sequences(source, target)
+    starts = target.sequences.read().select("orig_sequence", "start_value")
+    assert_rows(starts, zip(reached, [9, 2, 1, 2, 2]))
+    logged = target.failures.read().where("operation = 'sync sequence'").select("object_name")
+    assert_rows(logged, zip(["full", "beyond", "below"]))
+
+
 @pytest.fixture(scope="module")
 def shop_statements(spark):
     on_items = {"table_owner": "APP", "table_name": "ITEMS"}
