@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from tableferry.jobs import (
     planning,
     quality,
     replication,
+    standby,
     validation,
 )
 from tableferry.session import build_session
@@ -39,11 +41,11 @@ _OPTIONS = {
 }
 
 
-def available_jobs() -> dict[str, Job]:
-    """The public functions of the job modules, by name."""
+def available_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of the modules, by name: by default, the jobs that stand alone."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -51,7 +53,7 @@ def available_jobs() -> dict[str, Job]:
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one of ``jobs``, by default those of the job modules, and write or show its result."""
-    options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
+    options = vars(_parser(jobs or available_jobs([*JOB_MODULES, standby])).parse_args(arguments))
     job, master, output = options.pop("job"), options.pop("master"), options.pop("output")
     spark = build_session(master)
     if output and Folder(spark, output).exists():
@@ -67,7 +69,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    """One command per job, with an option for each of the job's optional parameters."""
+    """One command per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="tableferry", description=tableferry.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs.items():
@@ -78,10 +80,13 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="a new folder for the result; else it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            required = parameter.default is parameter.empty
+            default = None if required else parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help=f"default: {parameter.default}" if parameter.default else None,
+                required=required,
+                default=default,
+                help=f"default: {default}" if default else None,
                 **_OPTIONS[parameter.annotation],
             )
     return parser

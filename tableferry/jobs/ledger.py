@@ -1,5 +1,8 @@
 """The exports of the ledger application, which the table and replication jobs work on."""
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import ExportError
@@ -8,8 +11,10 @@ from tableferry.operators.changes import capture
 from tableferry.operators.horizon import POLLS_SCHEMA
 from tableferry.plans.migration import EDITS_SCHEMA
 from tableferry.plans.tables import ColumnPlan, PlannedTable, TableName, TablePlan
+from tableferry.runtime import report_frame
 from tableferry.sources.dictionary import Dictionary
 from tableferry.sources.exports import SourceTable, export_path, read_export, read_table_export
+from tableferry.sources.feeds import Feed
 from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.workflows.source import SourceDatabase, read_edits
 from tableferry.workflows.target import Target
@@ -31,6 +36,7 @@ SCHEMAS = {
         verb string, old_account_id bigint, {_ACCOUNT}""",
     "posting_log": f"""log_seq bigint, op string, log_time timestamp_ntz, arrived_at timestamp_ntz,
         {_POSTING}""",
+    "legacy_notes": "note_id bigint, body binary",
     "txn_polls": POLLS_SCHEMA,
     "plan_edits": EDITS_SCHEMA,
 }
@@ -39,6 +45,7 @@ SCHEMAS = {
 ACCOUNTS = ("LEDGER", "SRC_ACCOUNTS")
 POSTINGS = ("LEDGER", "SRC_POSTINGS")
 DOSSIERS = ("RECORDS", "SRC_DOSSIERS")
+NOTES = ("RECORDS", "LEGACY_NOTES")
 
 ACCOUNTS_PLAN = TablePlan(
     (
@@ -81,6 +88,15 @@ DOSSIERS_PLAN = TablePlan(
         ColumnPlan("FILED_AT", "TIMESTAMP(6) WITH TIME ZONE", "timestamp_ltz"),
     )
 )
+NOTES_PLAN = TablePlan(
+    (
+        ColumnPlan("NOTE_ID", "NUMBER(18)", "bigint", nullable=False, is_key=True),
+        ColumnPlan("BODY", "VARCHAR2", "string"),
+    )
+)
+
+# The column whose total shows at a glance whether two states of a table or view agree.
+CONTROL_COLUMNS = {"src_accounts": "balance", "src_postings": "amount", "v_activity": "amount"}
 
 # The feeds' own names for the columns that every change log has.
 POSTING_LOG_NAMES = {"_seq": "log_seq", "_op": "op", "_time": "log_time"}
@@ -112,6 +128,11 @@ class Ledger:
         source = SourceTable(*DOSSIERS, self.export("src_dossiers"), ("row_addr",))
         return PlannedTable(source, DOSSIERS_PLAN)
 
+    def notes(self) -> PlannedTable:
+        """Free text as raw bytes, which old clients wrote in character sets of their own."""
+        source = SourceTable(*NOTES, self.export("legacy_notes"), NOTES_PLAN.key)
+        return PlannedTable(source, NOTES_PLAN)
+
     def tables(self) -> list[PlannedTable]:
         return [self.accounts(), self.postings(), self.dossiers()]
 
@@ -124,7 +145,7 @@ class Ledger:
     def account_events(self) -> DataFrame:
         return as_account_events(self.export("account_events"))
 
-    def database(self) -> SourceDatabase:
+    def database(self, feed_dir: str | None = None) -> SourceDatabase:
         """The tables for jobs that plan from the dictionary, which go on past a faulty export."""
 
         def table(name: TableName, address: tuple[str, ...]) -> SourceTable:
@@ -137,17 +158,41 @@ class Ledger:
             table(POSTINGS, POSTINGS_PLAN.key),
             table(DOSSIERS, ("row_addr",)),
         ]
-        return SourceDatabase(self.home_dictionary(), tables, read_edits(self.spark, self.data_dir))
+        feeds = Ledger(self.spark, feed_dir or self.data_dir).feeds()
+        logs = {n: feed for n, feed in feeds.items() if Folder(self.spark, feed.path).exists()}
+        return SourceDatabase(self.home_dictionary(), tables, self.edits(), logs)
+
+    def edits(self) -> DataFrame:
+        """The users' edits, after one that splits the join in which one account is very busy."""
+        split = (-(2**63), self._home, "ledger", "v_activity", None, "split_join", None, "true")
+        own = report_frame(self.spark, [split], EDITS_SCHEMA)
+        made = read_edits(self.spark, self.data_dir)
+        return own if made is None else own.union(made)
+
+    def feeds(self) -> dict[TableName, Feed]:
+        """Where the accounts' row events and the postings' log rows appear."""
+
+        def feed(name: str, shape: Callable[[DataFrame], DataFrame]) -> Feed:
+            return Feed(self.spark, self.path(name), shape, SCHEMAS[name])
+
+        return {
+            ACCOUNTS: feed("account_events", as_account_events),
+            POSTINGS: feed("posting_log", as_posting_changes),
+        }
 
     def change_logs(self) -> dict[TableName, DataFrame]:
-        """The logs of the tables that have a change feed."""
+        """The logs of the tables that have a change feed, as they stand now."""
         captured = capture(self.account_events(), ACCOUNTS_PLAN.key)
         return {ACCOUNTS: captured, POSTINGS: self.posting_log()}
 
     def home_dictionary(self) -> Dictionary:
         """The dictionary of the database that the tables come from: the first that has a ledger."""
+        return self.dictionary.of_source(self._home)
+
+    @cached_property
+    def _home(self) -> int | None:
         owned = self.dictionary.export("dict_objects").where(f"owner_name = '{ACCOUNTS[0]}'")
-        return self.dictionary.of_source(owned.selectExpr("min(source_id)").first()[0])
+        return owned.selectExpr("min(source_id)").first()[0]
 
 
 def as_postings(rows: DataFrame) -> PlannedTable:
@@ -172,14 +217,23 @@ def as_account_events(feed: DataFrame) -> DataFrame:
     )
 
 
-def open_source(spark: SparkSession, data_dir: str, source_id: int | None) -> SourceDatabase:
+def value_total(name: str, rows: DataFrame) -> str:
+    """The exact total of the control column of a table or view; 0 if it has none."""
+    column = CONTROL_COLUMNS[name] if CONTROL_COLUMNS.get(name) in rows.columns else "NULL"
+    total = f"nvl(sum(CAST({column} AS DECIMAL(28, 2))), 0)"
+    return f"CAST({total} AS DECIMAL(28, 2)) AS value_total"
+
+
+def open_source(
+    spark: SparkSession, data_dir: str, source_id: int | None, feed_dir: str | None = None
+) -> SourceDatabase:
     """The database ``source_id`` with whichever of its tables were exported, or else the ledger."""
     if source_id is not None:
-        source = SourceDatabase.from_folder(spark, data_dir, source_id)
+        source = SourceDatabase.from_folder(spark, data_dir, source_id, feed_dir)
         if not source.tables:
             raise ExportError(f"{data_dir} holds no table of source {source_id}")
         return source
-    return Ledger(spark, data_dir).database()
+    return Ledger(spark, data_dir).database(feed_dir)
 
 
 def open_target(spark: SparkSession, work_dir: str | None) -> Target:

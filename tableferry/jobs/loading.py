@@ -12,6 +12,7 @@ from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, Ledger, open_source, open
 from tableferry.operators import load, profiling, reconciliation
 from tableferry.operators.changes import between
 from tableferry.operators.replay import replay
+from tableferry.plans.views import plan_views
 from tableferry.runtime import report_frame
 from tableferry.storage.tables import Table
 from tableferry.workflows import copying, inventory, offline, sequences, views
@@ -110,7 +111,8 @@ def migrate_views(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     ledger = Ledger(spark, data_dir)
     tables = {t.full_name: t.source.rows for t in (ledger.accounts(), ledger.postings())}
     definitions = in_schemas(objects.views(ledger.home_dictionary()), ["LEDGER"])
-    created = views.recreate_views(definitions, tables, open_target(spark, work_dir))
+    planned = plan_views(definitions, ledger.edits())
+    created = views.recreate_views(planned, tables, open_target(spark, work_dir))
     if ("ledger", "v_totals") in created:
         return created["ledger", "v_totals"]
     schema = "branch string, row_total bigint, posting_total bigint, amount_total decimal(22,2)"

@@ -1,7 +1,6 @@
 """Jobs that keep copies of the ledger's tables current until cut-over."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +10,17 @@ from tableferry.functions.names import fold
 from tableferry.functions.sql import literal, quoted
 from tableferry.functions.types import FALLBACK_TYPE
 from tableferry.jobs.changes import WINDOW_END, WINDOW_START
-from tableferry.jobs.ledger import Ledger, as_posting_changes, open_source, open_target
+from tableferry.jobs.ledger import Ledger, as_posting_changes, open_source, open_target, value_total
 from tableferry.operators import changes, horizon
 from tableferry.plans.sequences import synced_sequences
 from tableferry.plans.tables import PlannedTable, TableName
 from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.sources.feeds import read_backlog
+from tableferry.storage.key_ranges import in_key_order
 from tableferry.storage.tables import Table
 from tableferry.streaming.replica import StreamedReplica
 from tableferry.workflows.catchup import catch_up_table
+from tableferry.workflows.intake import ChangeSource
 from tableferry.workflows.online import REPLICATED, ReplicationReport, migrate_online
 from tableferry.workflows.replica import FIRST_CHECKPOINT, KeyedRows, Replica, start_replica
 from tableferry.workflows.replication import Replication, migrate_live
@@ -27,9 +28,6 @@ from tableferry.workflows.sequences import sync_sequences
 
 FEED_END = datetime(2024, 5, 13)
 
-# The column whose total shows at a glance whether two states of a table agree.
-CONTROL_COLUMNS = {"src_accounts": "balance", "src_postings": "amount"}
-
 
 def catchup_table(
     spark: SparkSession,
@@ -39,16 +37,20 @@ def catchup_table(
     to_ts: datetime = WINDOW_END,
     strict: bool = False,
     inserts_win: bool = False,
+    cluster: bool = False,
 ) -> DataFrame:
     """Merge a window of logged changes into the postings, and return the new version.
 
     It starts from the version in ``work_dir`` if there is one, and otherwise from the export.
-    Changes that this version already has are not applied again.
+    Changes that this version already has are not applied again. With ``cluster``, the export is
+    first stored in key order, so that this and later windows rewrite only the files they touch.
     """
     ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
     postings = ledger.postings()
     stored = target.table(*postings.full_name)
     errors = target.table(*postings.full_name, area="replay_errors")
+    if cluster and not stored.exists():
+        stored.replace(in_key_order(postings.source.rows, postings.plan.key))
     current = stored.read() if stored.exists() else postings.source.rows
     window = changes.between(ledger.posting_log(), from_ts, to_ts)
     return catch_up_table(
@@ -87,16 +89,16 @@ def replication_catchup(
 ) -> DataFrame:
     """Catch accounts, postings and sequences up at every poll, and report each table's windows."""
     ledger = Ledger(spark, data_dir)
-    tables, logs = _replicated(ledger)
-    replication = Replication(open_target(spark, work_dir), ledger.dictionary)
-    replication.start_or_resume(tables)
-    run_concurrently(spark, lambda name: replication.log(name).append(logs[name]), logs)
+    tables = ledger.accounts(), ledger.postings()
+    target, sources = open_target(spark, work_dir), _sources(ledger, *tables)
+    replication = Replication(target, ledger.dictionary, sources)
+    replication.start_or_resume(_keyed(*tables))
     report = []
     for polled_at, horizon_ts in horizon.poll_schedule(ledger.export("txn_polls")):
         from_ts = replication.replica.checkpoint
-        for (_, name), (version, *counts) in replication.catch_up(horizon_ts).items():
-            to_ts = replication.replica.checkpoint
-            report.append((polled_at, name, from_ts, to_ts, *counts, version.row_count))
+        for (_, name), done in replication.catch_up(horizon_ts).items():
+            counts = done.log_rows, done.error_rows, done.idle_rows, done.version.row_count
+            report.append((polled_at, name, from_ts, replication.replica.checkpoint, *counts))
     schema = """polled_at timestamp_ntz, table_name string, from_ts timestamp_ntz,
         to_ts timestamp_ntz, log_rows bigint, error_rows bigint, idle_rows bigint,
         table_rows bigint"""
@@ -150,9 +152,9 @@ def replication_finish(
 ) -> DataFrame:
     """Catch the postings up, drain the rest at cut-over, and return the table that remains."""
     ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
-    postings, replication = ledger.postings(), Replication(target)
+    postings = ledger.postings()
+    replication = Replication(target, sources=_sources(ledger, postings))
     replication.start_or_resume(_keyed(postings))
-    replication.log(postings.full_name).append(ledger.posting_log())
     if safe := horizon.latest_horizon(ledger.export("txn_polls")):
         replication.catch_up(safe)
     replication.finish()
@@ -165,8 +167,9 @@ def live_migration(spark: SparkSession, data_dir: str, work_dir: str | None = No
     accounts = ledger.accounts()
     accounts = accounts.stripping_zeros(*accounts.plan.names)
     horizons = [poll.horizon_ts for poll in horizon.poll_schedule(ledger.export("txn_polls"))]
-    target = open_target(spark, work_dir)
-    return migrate_live({accounts: ledger.account_events()}, horizons, target)[accounts.full_name]
+    events, target = ledger.feeds()[accounts.source.full_name], open_target(spark, work_dir)
+    migrate_live({accounts: events}, horizons, target)
+    return target.table(*accounts.full_name).read()
 
 
 def replicate_database(
@@ -186,8 +189,6 @@ def replicate_database(
     """
     source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
     ledger = Ledger(spark, data_dir)
-    if source_id is None:
-        source = replace(source, logs=ledger.change_logs())
     horizons = (poll.horizon_ts for poll in horizon.poll_schedule(ledger.export("txn_polls")))
     reports = migrate_online(
         source, horizons, target, only_schemas, charset, national_charset, geometry_type
@@ -198,7 +199,7 @@ def replicate_database(
         totals = None, None
         if status == REPLICATED:
             rows = target.table(schema_name, name).read()
-            totals = rows.selectExpr(_value_total(name, rows), _text_bytes(rows)).first()
+            totals = rows.selectExpr(value_total(name, rows), _text_bytes(rows)).first()
         return name, status, *counts, *totals, failed_constraints
 
     schema = """table_name string, status string, target_rows bigint, error_rows bigint,
@@ -210,6 +211,11 @@ def _keyed(*tables: PlannedTable) -> dict[TableName, KeyedRows]:
     return {table.full_name: KeyedRows(table.source.rows, table.plan.key) for table in tables}
 
 
+def _sources(ledger: Ledger, *tables: PlannedTable) -> dict[TableName, ChangeSource]:
+    feeds = ledger.feeds()
+    return {table.full_name: ChangeSource(feeds[table.source.full_name]) for table in tables}
+
+
 def _replicated(ledger: Ledger) -> tuple[dict[TableName, KeyedRows], dict[TableName, DataFrame]]:
     """The tables that have a change feed, and their logs."""
     logs = {tuple(map(fold, name)): log for name, log in ledger.change_logs().items()}
@@ -223,18 +229,12 @@ def _control_totals(replica: Replica) -> DataFrame:
             f"{literal(name)} AS table_name",
             f"{literal(replica.checkpoint)} AS checkpoint_ts",
             "count(*) AS table_rows",
-            _value_total(name, rows),
+            value_total(name, rows),
         )
         for name, rows in tables.items()
     )
 
 
-def _value_total(name: str, rows: DataFrame) -> str:
-    column = CONTROL_COLUMNS[name] if CONTROL_COLUMNS.get(name) in rows.columns else "NULL"
-    total = f"nvl(sum(CAST({column} AS DECIMAL(28, 2))), 0)"
-    return f"CAST({total} AS DECIMAL(28, 2)) AS value_total"
-
-
 def _text_bytes(rows: DataFrame) -> str:
     strings = (quoted(name) for name, kind in rows.dtypes if kind == "string")
     return " + ".join(["0 * count(*)", *(f"nvl(sum(octet_length({s})), 0)" for s in strings)])

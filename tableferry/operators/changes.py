@@ -25,6 +25,8 @@ LOG_HEAD = "_op string, _time timestamp_ntz, _seq bigint, _step int"
 LOG_COLUMNS = ["_op", "_time", "_seq", "_step"]
 # The order in which changes take effect.
 ORDER = ["_time", "_seq", "_step"]
+# The ``_op`` of an insert or update whose values the target cannot hold. It changes nothing.
+MISFIT = "misfit"
 
 _EVENT_COLUMNS = {"_op", "_time", "_seq", "_old"}
 
@@ -40,6 +42,11 @@ def require_key(key: Sequence[str], table: str = "the table") -> None:
         raise PlanError(f"{table} has no primary key, so it cannot be replicated")
 
 
+def are_events(changes: DataFrame) -> bool:
+    """Whether these are row events rather than log rows."""
+    return "_old" in changes.columns
+
+
 def identity(changes: DataFrame) -> list[str]:
     """The columns in which two deliveries of a log row, or of a row event, agree."""
     return [name for name in ("_seq", "_step") if name in changes.columns]

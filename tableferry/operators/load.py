@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,8 @@ from pyspark.sql.types import (
 from tableferry.errors import PlanError
 from tableferry.functions.flags import any_of, joined_labels
 from tableferry.functions.sql import literal, quoted, quoted_all
-from tableferry.operators.audit import audited_columns, text_faults
-from tableferry.operators.changes import LOG_COLUMNS
+from tableferry.operators.audit import ZERO_FAULT, audited_columns, text_faults
+from tableferry.operators.changes import LOG_COLUMNS, MISFIT, ORDER
 from tableferry.plans.tables import BoundColumn, PlannedTable
 from tableferry.sources.exports import row_address
 
@@ -43,20 +42,39 @@ def scan(table: PlannedTable) -> DataFrame:
     return table.source.rows.select([_guarded(c, address) for c in _target_columns(table)])
 
 
-def scan_events(table: PlannedTable, events: DataFrame) -> DataFrame:
-    """The table's row events, with the new row and the old key converted as ``scan`` would."""
-    columns, address = _target_columns(table.with_rows(events)), row_address(("_seq",))
-    old_key = [_guarded(replace(c, struct="_old"), address) for c in columns if c.plan.is_key]
-    values = [_guarded(column, address) for column in columns]
-    return events.select("_op", "_time", "_seq", F.struct(old_key).alias("_old"), *values)
-
-
 def scan_changes(table: PlannedTable, log: DataFrame) -> DataFrame:
     """The table's change log, with its rows converted as ``scan`` would."""
     columns, address = _target_columns(table.with_rows(log)), row_address(("_seq",))
     return log.select(*LOG_COLUMNS, *(_guarded(column, address) for column in columns))
 
 
+def checked_changes(table: PlannedTable, log: DataFrame, max_long: int = MAX_LONG) -> DataFrame:
+    """``scan_changes`` that never fails: the ``misfit_changes`` get the operation ``MISFIT``.
+
+    A key that does not fit becomes null, so that deleting it cannot hit another row.
+    """
+    logged = table.with_rows(log)
+
+    def value(column: BoundColumn) -> Column:
+        result, _ = converted(column)
+        if column.plan.is_key:
+            faults = _change_faults(logged.only(column.plan.name), max_long)
+            result = F.when(any_of(faults.values()), None).otherwise(result)
+        return result.alias(column.plan.name)
+
+    operation = F.when(_is_misfit(_change_faults(logged, max_long)), MISFIT).otherwise(F.col("_op"))
+    return log.select(operation.alias("_op"), *ORDER, *map(value, _target_columns(logged)))
+
+
+def misfit_changes(table: PlannedTable, log: DataFrame, max_long: int = MAX_LONG) -> DataFrame:
+    """The inserts and updates that lack a key or that a copy would reject, with their ``REASON``.
+
+    They keep their exported values. A zero character alone holds no change back.
+    """
+    faults = _change_faults(table.with_rows(log), max_long)
+    return log.where(_is_misfit(faults)).withColumn(REASON, joined_labels(faults))
+
+
 def checked_rows(table: PlannedTable, max_long: int = MAX_LONG) -> DataFrame:
     """The target rows with ``REASON``: why the target would reject the row, or else empty.
 
@@ -158,7 +176,7 @@ def _is_distorted(value: Column, exported: DataType, result: Column, target: Dat
 def _guarded(column: BoundColumn, address: Column) -> Column:
     value, misfit = converted(column)
     if column.charset and not isinstance(column.field.dataType, StringType):
-        undecodable = column.charset.is_invalid(column.value)
+        undecodable = column.charset.is_undecodable(column.value)
         misfit = undecodable if misfit is None else undecodable | misfit
     if misfit is not None:
         problem = F.lit(f"{column.plan.source_name} does not fit its target type in row ")
@@ -191,3 +209,13 @@ def _load_faults(table: PlannedTable, max_long: int) -> dict[str, Column]:
         limit = column.plan.max_length
         faults[f'over {limit} characters in "{column.plan.source_name}" '] = _length(column) > limit
     return faults
+
+
+def _change_faults(table: PlannedTable, max_long: int) -> dict[str, Column]:
+    faults, key = _load_faults(table, max_long), (c for c in table.columns if c.plan.is_key)
+    nulls = {f'null in "{column.plan.source_name}" ': column.raw.isNull() for column in key}
+    return {label: faults[label] for label in faults if not label.startswith(ZERO_FAULT)} | nulls
+
+
+def _is_misfit(faults: dict[str, Column]) -> Column:
+    return F.col("_op").isin("I", "U") & any_of(faults.values())

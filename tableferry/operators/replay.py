@@ -6,7 +6,7 @@ on the latest insert or delete before it, or on the table if there is none. So r
 every change by that, and only then lets the last *applied* change win.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import PlanError
 from tableferry.functions.sql import literal, quoted_all
-from tableferry.operators.changes import ORDER, once_each, require_key
+from tableferry.operators.changes import MISFIT, ORDER, once_each, require_key
 from tableferry.operators.skew import (
     KeyProfile,
     last_preceding_sql,
@@ -50,10 +50,11 @@ def judge(
         )
     else:
         judged = _find_rows_by_key(marked, present, key)
-    reason = """CASE
+    reason = f"""CASE
         WHEN _op = 'I' THEN IF(_finds_row, 'duplicate insert', NULL)
         WHEN _op = 'U' THEN IF(_finds_row, NULL, 'missing update')
         WHEN _op = 'D' THEN IF(_finds_row, NULL, 'missing delete')
+        WHEN _op = '{MISFIT}' THEN 'value does not fit'
         ELSE 'unknown operation' END"""
     outcome = f"IF(_reason IS NULL, '{APPLIED}', IF(_op IN ('U', 'D'), '{IDLE}', '{ERROR}'))"
     explained = judged.selectExpr(*quoted_all(changes.columns), f"{reason} AS _reason")
@@ -116,16 +117,26 @@ def final_changes(
 
 
 def merge(
-    table: DataFrame, final: DataFrame, key: Sequence[str], changed_keys: DataFrame | None = None
+    table: DataFrame,
+    final: DataFrame,
+    key: Sequence[str],
+    profile: KeyProfile | None = None,
+    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda rows, _key: rows,
 ) -> DataFrame:
     """The table after changes that hold at most one row per key.
 
-    A caller that knows their keys to be few can pass them marked for broadcast, which spares the
-    table a shuffle.
+    Given the ``profile`` of exactly their keys, the rows of other keys stay out of the shuffle: all
+    if the keys can be broadcast, and otherwise those that a filter of the keys turns away.
+    ``arrange`` may redistribute the changed and the shuffled rows.
     """
-    columns, changed = quoted_all(table.columns), final if changed_keys is None else changed_keys
-    untouched = table.join(changed, list(key), "left_anti").selectExpr(*columns)
-    return untouched.union(final.where("_op <> 'D'").selectExpr(*columns))
+    columns, on = quoted_all(table.columns), list(key)
+    moved = final.where("_op <> 'D'").selectExpr(*columns)
+    if profile and profile.few_keys is not None:
+        staying = table.join(profile.few_keys, on, "left_anti")
+    else:
+        suspects, staying = profile.split(table) if profile else (table, table.where("false"))
+        moved = suspects.join(final, on, "left_anti").selectExpr(*columns).union(moved)
+    return staying.selectExpr(*columns).union(arrange(moved, key))
 
 
 def replay(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

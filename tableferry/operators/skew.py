@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from tableferry.functions.sql import literal, literals, quoted, quoted_all
+from tableferry.operators import key_filter
 from tableferry.operators.search import with_position
 from tableferry.runtime import collect_metadata
 
@@ -32,16 +33,31 @@ _FIXED_WIDTH = (IntegralType, DateType, TimestampNTZType, TimestampType)
 class KeyProfile:
     """What one pass tells about the keys of some rows. It only steers how work is divided."""
 
-    key: list[str]
+    # The key columns of the rows, their number, and their size by ``key_bytes_sql``.
+    keys: DataFrame
     row_count: int
+    key_bytes: int
     # A condition that holds for the rows of all hot keys, if there are any.
-    is_hot: str | None
-    # The keys, marked for broadcast, if they were measured to fit.
-    few_keys: DataFrame | None
+    is_hot: str | None = None
+
+    @property
+    def few_keys(self) -> DataFrame | None:
+        """The keys marked for broadcast, or ``None`` if their measured size rules that out."""
+        return F.broadcast(self.keys) if self.key_bytes <= MAX_BROADCAST_BYTES else None
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """Drop the table's rows of other keys, provided that this takes no shuffle."""
-        return table if self.few_keys is None else table.join(self.few_keys, self.key, "left_semi")
+        """Drop the table's rows of other keys without a shuffle; among many keys, only most."""
+        if self.few_keys is None:
+            return self.split(table)[0]
+        return table.join(self.few_keys, self.keys.columns, "left_semi")
+
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The table's rows that may have one of the keys, and those that certainly have not."""
+        key = self.keys.columns
+        comparable = table.select(quoted_all(key)).dtypes == self.keys.dtypes
+        if comparable and key_filter.is_worthwhile(self.row_count):
+            return key_filter.split_by_keys(table, self.keys, key, self.row_count)
+        return table, table.where("false")
 
 
 def profile_keys(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
@@ -53,7 +69,7 @@ def profile_keys(rows: DataFrame, key: Sequence[str]) -> KeyProfile:
     total, size, top = measures.first()
     hot = [value for value, count in top if count > max(MIN_HOT_ROWS, total / shares)]
     is_hot = f"{key_hash} IN ({literals(hot)})" if hot else None
-    return KeyProfile(list(key), total, is_hot, keys_for_broadcast(rows, key, size or 0))
+    return KeyProfile(rows.select(quoted_all(key)), total, size or 0, is_hot)
 
 
 def key_bytes_sql(rows: DataFrame, key: Sequence[str]) -> str:
@@ -63,11 +79,6 @@ def key_bytes_sql(rows: DataFrame, key: Sequence[str]) -> str:
     return " + ".join([f"{BYTES_PER_HASHED_KEY + 8 * len(key)}L", *widths])
 
 
-def keys_for_broadcast(rows: DataFrame, key: Sequence[str], key_bytes: int) -> DataFrame | None:
-    """The rows' keys marked for broadcast, or ``None`` if their measured size rules that out."""
-    return F.broadcast(rows.select(quoted_all(key))) if key_bytes <= MAX_BROADCAST_BYTES else None
-
-
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Equi-join ``rows`` to ``other`` (inner, left, left_semi or left_anti), splitting hot keys.
 

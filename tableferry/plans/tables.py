@@ -89,19 +89,15 @@ class TablePlan:
 
 @dataclass(frozen=True)
 class BoundColumn:
-    """A planned column with the exported field that holds it, and its charset if it is text.
-
-    ``struct`` names the enclosing column if the field is nested.
-    """
+    """A planned column with the exported field that holds it, and its charset if it is text."""
 
     plan: ColumnPlan
     field: StructField
     charset: Charset | None
-    struct: str | None = None
 
     @cached_property
     def raw(self) -> Column:
-        return F.expr(f"{self.struct + '.' if self.struct else ''}{quoted(self.field.name)}")
+        return F.expr(quoted(self.field.name))
 
     @cached_property
     def value(self) -> Column:

@@ -1,15 +1,52 @@
-"""Change feeds, delivered as Parquet files, read as streams."""
+"""Change feeds that are delivered as Parquet files, to be polled or read as streams."""
 
 import re
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.sql import literal, quoted
-from tableferry.sources.exports import read_export
+from tableferry.sources.exports import ExportFile, exact_paths, list_files, read_export
 from tableferry.storage.tables import Table
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A file that the source rewrites, or a folder to which it adds complete files.
+
+    ``shape`` turns their rows into log rows or row events. Without a ``schema``, the files' own
+    counts. Nothing is opened before it is asked for, so a damaged feed troubles only its readers.
+    """
+
+    spark: SparkSession
+    path: str
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    schema: str | None = None
+
+    def files(self) -> list[ExportFile]:
+        """The files that have arrived by now."""
+        return list_files(self.spark, [self.path])
+
+    def read(self, files: Iterable[ExportFile]) -> DataFrame:
+        """The changes in one or more of the ``files``."""
+        paths = exact_paths(file.uri for file in files)
+        if self.schema:
+            return self.shape(read_export(self.spark, paths, self.schema))
+        return self.shape(self.spark.read.parquet(*paths))
+
+
+def refreshed(rows: DataFrame) -> DataFrame:
+    """The rows after listing any folders behind them anew, which Spark otherwise does only once."""
+    name, catalog = f"feed_{uuid.uuid4().hex}", rows.sparkSession.catalog
+    rows.createTempView(name)
+    catalog.refreshTable(name)
+    catalog.dropTempView(name)
+    return rows
+
+
 def read_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -16,10 +16,13 @@ MAX_PARTS_PER_DAY = 100
 
 
 class ChangeLog:
-    """Log rows, row events or findings about them, filed by the day of their ``_time``."""
+    """Log rows, row events or findings about them, filed by the day of their ``_time``.
 
-    def __init__(self, table: Table) -> None:
-        self.table = table
+    A reader that has seen the version ``settled`` of the table can ask what has been added since.
+    """
+
+    def __init__(self, table: Table, settled: int | None = None) -> None:
+        self.table, self.settled = table, settled
 
     def append(self, changes: DataFrame) -> int:
         """Store the changes that are new, and return their number.
@@ -45,12 +48,28 @@ class ChangeLog:
         start, end = str((first or datetime.min).date()), str((last or datetime.max).date())
         return self.table.read(part for part in self.table.parts() if start <= _day(part) <= end)
 
+    def unsettled(self) -> DataFrame | None:
+        """The changes that were stored after the settled version, if there are any."""
+        parts = [part for part in self.table.parts() if not self._is_settled(part)]
+        return self.table.read(parts) if parts else None
+
+    def last_time(self) -> datetime | None:
+        """When the latest stored change was made."""
+        if last_day := max(map(_day, self.table.parts()), default=None):
+            return self.read(datetime.fromisoformat(last_day)).selectExpr("max(_time)").first()[0]
+        return None
+
     def _file(self, changes: DataFrame, replacing: Sequence[str] = ()) -> int:
-        part = F.expr(f"concat(date(_time), '_{uuid.uuid4().hex}')")
+        """A part is named after its day and the version that added it, or 0 if it was merged."""
+        version = 0 if replacing else self.table.version() + 1
+        part = F.expr(f"concat(date(_time), '_{version}_{uuid.uuid4().hex}')")
         return self.table.put_parts(changes, part, drop=replacing)
 
+    def _is_settled(self, part: str) -> bool:
+        return self.settled is None or int(part.split("_")[1] or 0) <= self.settled
+
     def _merge_crowded_days(self) -> None:
-        parts = self.table.parts()
+        parts = list(filter(self._is_settled, self.table.parts()))
         per_day = Counter(map(_day, parts))
         if crowded := [part for part in parts if per_day[_day(part)] > MAX_PARTS_PER_DAY]:
             self._file(self.table.read(crowded), replacing=crowded)

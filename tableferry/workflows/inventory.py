@@ -5,7 +5,7 @@ tables and the views' definitions are all that another session needs.
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from tableferry.sources.exports import SourceTable, find_field
 from tableferry.workflows.constraints import failure_of, validate_constraints
 from tableferry.workflows.copying import FAILED
 from tableferry.workflows.preparation import Preparation
+from tableferry.workflows.replication import Replication
 from tableferry.workflows.target import Target, replace_matching
 from tableferry.workflows.views import open_views, recreate_views
 
@@ -48,9 +49,9 @@ def complete_migration(
     indexes and constraints share the last two fates. Every failure goes to the failure log. Returns
     the number of failed constraints per table.
     """
-    sources, status = prepared.source.tables, {}
-    loaded = [_as_loaded(t, target) for t in sources if statuses[t.full_name] == CREATED]
-    views = prepared.relation("catalog_views")
+    sources = [table for table in prepared.source.tables if statuses[table.full_name] == CREATED]
+    rows = _stored_rows(target, (tuple(map(fold, table.full_name)) for table in sources))
+    loaded, views, status = list(map(_as_loaded, sources, rows.values())), prepared.views, {}
 
     def check_rules() -> None:
         listed = run_together(target.spark, lambda: prepared.constraints, lambda: prepared.indexes)
@@ -61,8 +62,6 @@ def complete_migration(
         verdicts = validate_constraints(due, loaded, target)
         status.update({verdict.constraint: FAILED for verdict in verdicts if verdict.failed})
 
-    names = [tuple(map(fold, table.full_name)) for table in loaded]
-    rows = {name: _stored_rows(target, *name) for name in names}
     made, _ = run_together(target.spark, lambda: recreate_views(views, rows, target), check_rules)
 
     schemas = prepared.only_schemas
@@ -77,10 +76,13 @@ def complete_migration(
 
 
 def reopen(target: Target) -> Migrated:
-    """Register a migrated database's tables and views in the target's session, and return them."""
+    """Register a migrated database's tables and views in the target's session, and return them.
+
+    Until cut-over, replicated tables are all seen as the same catch-up left them.
+    """
     created = target.objects.read().where(f"kind = 'table' AND status = '{CREATED}'")
     listed = collect_metadata(_with_folded_names(created).select(_FOLDED), "migrated tables")
-    tables = {tuple(name): _stored_rows(target, *name) for name in listed}
+    tables = _stored_rows(target, map(tuple, listed))
     return Migrated(tables, open_views(target, tables))
 
 
@@ -112,13 +114,13 @@ def _kind(rule: Constraint | Index) -> str:
     return "index" if isinstance(rule, Index) else "constraint"
 
 
-def _stored_rows(target: Target, schema_name: str, name: str) -> DataFrame:
-    return target.table(schema_name, name).read().drop(PARTITION, SUBPARTITION)
+def _stored_rows(target: Target, names: Iterable[TableName]) -> dict[TableName, DataFrame]:
+    current = Replication(target)
+    return {name: current.read(name).drop(PARTITION, SUBPARTITION) for name in names}
 
 
-def _as_loaded(table: SourceTable, target: Target) -> SourceTable:
+def _as_loaded(table: SourceTable, rows: DataFrame) -> SourceTable:
     """The stored rows in place of the exported ones, for the source's constraints to check."""
-    rows = _stored_rows(target, *map(fold, table.full_name))
     fields = [find_field(rows.schema, name) for name in table.address]
     if None in fields:
         place = "_metadata.file_path || ':' || _metadata.row_index AS _place"

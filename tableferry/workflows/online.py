@@ -3,22 +3,26 @@
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
-from tableferry.errors import OBJECT_ERRORS, CopyError, summary
+from tableferry.errors import OBJECT_ERRORS, CopyError, StateError, summary
+from tableferry.functions.charsets import charset_named
 from tableferry.functions.names import fold
 from tableferry.functions.types import FALLBACK_TYPE
 from tableferry.operators import load
 from tableferry.plans.tables import PlannedTable, TableName
-from tableferry.runtime import collect_metadata, report_frame, run_concurrently, run_together
+from tableferry.runtime import run_concurrently, run_together
 from tableferry.sources.exports import unreadable_files_as_export_errors
-from tableferry.storage.tables import Table
+from tableferry.storage.key_ranges import in_key_order
+from tableferry.storage.manifests import latest_manifest, publish_manifest
 from tableferry.workflows.auditing import run_audit
 from tableferry.workflows.copying import COPY_OPERATION, FAILED, SKIPPED, require_loadable
+from tableferry.workflows.intake import ChangeSource
 from tableferry.workflows.inventory import CREATED, complete_migration
 from tableferry.workflows.preparation import Preparation
-from tableferry.workflows.replica import KeyedRows
-from tableferry.workflows.replication import Replication, key_objection
+from tableferry.workflows.replica import KeyedRows, Progress
+from tableferry.workflows.replication import MISSED, Replication, key_objection
 from tableferry.workflows.sequences import create_sequences
 from tableferry.workflows.source import SourceDatabase
 from tableferry.workflows.target import Failure, Target, utc_now
@@ -28,6 +32,20 @@ REPLICATED, REFUSED = "replicated", "refused"
 _IN_INVENTORY = {REPLICATED: CREATED, REFUSED: FAILED, FAILED: FAILED, SKIPPED: SKIPPED}
 
 
+class Settings(NamedTuple):
+    """What is chosen at set-up and holds for all later steps.
+
+    ``cluster`` shuffles each table into key order once, so that catch-ups can pass over most files.
+    """
+
+    only_schemas: Sequence[str] | None = None
+    charset: str = "UTF-8"
+    national_charset: str = "UTF-16BE"
+    geometry_type: str = FALLBACK_TYPE
+    max_long: int = load.MAX_LONG
+    cluster: bool = False
+
+
 class ReplicationReport(NamedTuple):
     """What became of one table. The counts are known only if it was replicated."""
 
@@ -39,108 +57,176 @@ class ReplicationReport(NamedTuple):
     failed_constraints: int | None = None
 
 
-def migrate_online(
-    source: SourceDatabase,
-    horizons: Iterable[datetime],
-    target: Target,
-    only_schemas: Sequence[str] | None = None,
-    charset: str = "UTF-8",
-    national_charset: str = "UTF-16BE",
-    geometry_type: str = FALLBACK_TYPE,
-    max_long: int = load.MAX_LONG,
-) -> list[ReplicationReport]:
-    """Plan, audit and copy the tables, catch up to each horizon, cut over, and add the rest.
+class Standby:
+    """A migrated database that can be queried, through ``inventory.reopen``, until cut-over.
 
-    The plan in the target folder decides on tables, keys, types and options; it is stored first if
-    there is none. A table that ``migrate_offline`` would skip or fail does so here too, and one
-    without a change log or a usable key is refused. Each failure is logged, and the others go on.
-    After a stop, calling this again goes on from the stored checkpoint with the same tables.
+    Its three steps share nothing but what the target stores, so each may be a run of its own.
     """
-    source = source.in_charsets(charset, national_charset)
-    prepared = Preparation(source, target.folder, only_schemas, geometry_type).store()
-    admitted = _admissions(prepared, target, max_long)
-    statuses = {name: admitted.get(name, SKIPPED) for name in source.table_names}
-    tables = [table for table in prepared.tables if statuses[table.source.full_name] == REPLICATED]
-    _replicate(tables, source, horizons, target)
-    fates = {name: _IN_INVENTORY[status] for name, status in statuses.items()}
-    failed_constraints = complete_migration(prepared, fates, target)
-
-    def report(name: TableName) -> ReplicationReport:
-        folded = tuple(map(fold, name))
-        if statuses[name] != REPLICATED:
-            return ReplicationReport(*folded, statuses[name])
-        sizes = (target.table(*folded, area).read().count() for area in ("tables", "replay_errors"))
-        return ReplicationReport(*folded, REPLICATED, *sizes, failed_constraints[name])
-
-    return run_concurrently(target.spark, report, statuses)
-
-
-def _admissions(prepared: Preparation, target: Target, max_long: int) -> dict[TableName, str]:
-    """Whether each planned table takes part. This is decided once, along with the first audit."""
-    stored, spark = Table(target.folder / "logs/admissions"), target.spark
-    claims, failures = Counter(t.full_name for t in prepared.tables if t.plan.migrate), []
-
-    def admit(table: PlannedTable) -> str:
-        if not table.plan.migrate:
-            return SKIPPED
-        try:
-            with unreadable_files_as_export_errors():
-                if claims[table.full_name] > 1:
-                    raise CopyError(f"several tables would be named {table.name}")
-                require_loadable(table, max_long)
-                objection = _log_objection(table, prepared.source) or key_objection(_keyed(table))
-        except OBJECT_ERRORS as error:
-            failures.append(Failure(COPY_OPERATION, *table.full_name, summary(error)))
-            return FAILED
-        if objection:
-            failures.append(Failure("start replication", *table.full_name, objection))
-        return REFUSED if objection else REPLICATED
-
-    if not stored.exists():
+
+    def __init__(self, source: SourceDatabase, target: Target) -> None:
+        self.source, self.target = source, target
+        self._folder = target.folder / "standby"
+        self._record = latest_manifest(self._folder)
+
+    def set_up(self, settings: Settings = Settings()) -> dict[TableName, str]:
+        """Plan, audit and copy the tables, add the views, and check indexes and constraints.
+
+        The plan in the target folder decides on tables, keys, types and options; it is stored first
+        if there is none. A table that ``migrate_offline`` would skip or fail does so here too, and
+        one without a change log or a usable key is refused. Each failure is logged, and the others
+        go on. Calling this again completes what is left, under the settings of the first call.
+        Returns each table's status.
+        """
+        if "settings" not in self._record.content:
+            for name in (settings.charset, settings.national_charset):
+                charset_named(name)
+            self._note(settings=settings._asdict())
+        if "tables" not in self._record.content:
+            self._prepared.store()
+            self._note(tables=[[*name, status] for name, status in self._admit().items()])
+        if "ready" not in self._record.content:
+            self._copy_bases()
+            self._complete(self.statuses)
+            self._note(ready=True)
+        return self.statuses
+
+    def catch_up(self, horizon: datetime | None) -> dict[TableName, Progress]:
+        """Read the logs as they stand now and replay them; see ``Replication.catch_up``."""
+        self._require_ready()
+        return self.replication.catch_up(horizon)
+
+    def cut_over(self, replay_missed: bool = False) -> list[ReplicationReport]:
+        """Apply the last changes of the quiet source, end replication and check the final tables.
+
+        Changes that turned up behind the checkpoint stay in the error table, unless their tables
+        are replayed from the start with ``replay_missed``. A table that is still stalled fails.
+        """
+        self._require_ready()
+        target = self.target
+        if not self.replication.finished:
+            self.replication.finish(replay_missed=replay_missed)
+        statuses = self.statuses
+        for name, status in statuses.items():
+            if status == REPLICATED and not target.table(*map(fold, name)).exists():
+                statuses[name] = FAILED
+        failed_constraints = self._complete(statuses)
+
+        def report(name: TableName) -> ReplicationReport:
+            folded = tuple(map(fold, name))
+            if statuses[name] != REPLICATED:
+                return ReplicationReport(*folded, statuses[name])
+            errors = target.table(*folded, "replay_errors").read().where(f"_reason <> '{MISSED}'")
+            sizes = target.table(*folded).read().count(), errors.count()
+            return ReplicationReport(*folded, REPLICATED, *sizes, failed_constraints[name])
+
+        return run_concurrently(target.spark, report, statuses)
+
+    @property
+    def statuses(self) -> dict[TableName, str]:
+        """What set-up decided for each exported table, by its name in source spelling."""
+        return {(schema, name): status for schema, name, status in self._record.content["tables"]}
+
+    @cached_property
+    def replication(self) -> Replication:
+        logs, max_long = self.source.logs, self._settings.max_long
+        sources = {
+            table.full_name: ChangeSource(logs[table.source.full_name], table, max_long)
+            for table in self._replicated
+            if table.source.full_name in logs
+        }
+        return Replication(self.target, self.source.dictionary, sources)
+
+    @property
+    def _settings(self) -> Settings:
+        return Settings(**self._record.content["settings"])
+
+    @cached_property
+    def _prepared(self) -> Preparation:
+        chosen = self._settings
+        source = self.source.in_charsets(chosen.charset, chosen.national_charset)
+        return Preparation(source, self.target.folder, chosen.only_schemas, chosen.geometry_type)
+
+    @property
+    def _replicated(self) -> list[PlannedTable]:
+        statuses = self.statuses
+        return [t for t in self._prepared.tables if statuses.get(t.source.full_name) == REPLICATED]
+
+    def _admit(self) -> dict[TableName, str]:
+        """Decide which tables take part, while auditing them and creating the sequences."""
+        prepared, target, failures = self._prepared, self.target, []
+        claims = Counter(table.full_name for table in prepared.tables if table.plan.migrate)
+
+        def admit(table: PlannedTable) -> str:
+            if not table.plan.migrate:
+                return SKIPPED
+            logged = table.source.full_name in self.source.logs
+            try:
+                with unreadable_files_as_export_errors():
+                    if claims[table.full_name] > 1:
+                        raise CopyError(f"several tables would be named {table.name}")
+                    require_loadable(table, self._settings.max_long)
+                    objection = key_objection(_keyed(table)) if logged else "it has no change log"
+            except OBJECT_ERRORS as error:
+                failures.append(Failure(COPY_OPERATION, *table.full_name, summary(error)))
+                return FAILED
+            if objection:
+                failures.append(Failure("start replication", *table.full_name, objection))
+            return REFUSED if objection else REPLICATED
+
         verdicts, *_ = run_together(
-            spark,
-            lambda: run_concurrently(spark, admit, prepared.tables),
+            target.spark,
+            lambda: run_concurrently(target.spark, admit, prepared.tables),
             lambda: run_audit(prepared.tables, target, utc_now()),
             lambda: create_sequences(prepared.relation("catalog_sequences"), target),
         )
-        target.log_failures(failures)
-        rows = ((*t.source.full_name, status) for t, status in zip(prepared.tables, verdicts))
-        schema = "schema_name string, table_name string, status string"
-        stored.replace(report_frame(spark, rows, schema))
-    return {(row[0], row[1]): row.status for row in collect_metadata(stored.read(), "tables")}
+        target.fail_tables(failures)
+        admitted = dict(zip((table.source.full_name for table in prepared.tables), verdicts))
+        return {name: admitted.get(name, SKIPPED) for name in self.source.table_names}
 
+    def _copy_bases(self) -> None:
+        bases = {t.full_name: _keyed(t, self._settings.cluster) for t in self._replicated}
+        if self.replication.replica.started:
+            self.replication.start_or_resume(bases)
+        else:
+            self.replication.start_unchecked(bases)
 
-def _log_objection(table: PlannedTable, source: SourceDatabase) -> str | None:
-    if (log := source.logs.get(table.source.full_name)) is None:
-        return "it has no change log"
-    complete = table.with_rows(log).as_exported().plan == table.plan
-    return None if complete else "its change log lacks a planned column"
+    def _complete(self, statuses: dict[TableName, str]) -> Counter[TableName]:
+        fates = dict.fromkeys(self.source.table_names, SKIPPED)
+        fates |= {name: _IN_INVENTORY[status] for name, status in statuses.items()}
+        return complete_migration(self._prepared, fates, self.target)
 
+    def _note(self, **facts: object) -> None:
+        self._record = publish_manifest(self._folder, self._record, self._record.content | facts)
 
-def _keyed(table: PlannedTable) -> KeyedRows:
-    return KeyedRows(load.scan(table), table.plan.key)
+    def _require_ready(self) -> None:
+        if "ready" not in self._record.content:
+            raise StateError(f"no standby has been set up in {self.target.folder.path}")
 
 
-def _replicate(
-    tables: Sequence[PlannedTable],
+def migrate_online(
     source: SourceDatabase,
     horizons: Iterable[datetime],
     target: Target,
-) -> None:
-    replication = Replication(target, source.dictionary)
-    if replication.finished:
-        return
-    bases = {table.full_name: _keyed(table) for table in tables}
-    if replication.replica.started:
-        replication.start_or_resume(bases)
-    else:
-        replication.start_unchecked(bases)
-
-    def fetch_log(table: PlannedTable) -> None:
-        changes = load.scan_changes(table, source.logs[table.source.full_name])
-        replication.log(table.full_name).append(changes)
-
-    run_concurrently(target.spark, fetch_log, tables)
-    for horizon in horizons:
-        replication.catch_up(horizon)
-    replication.finish()
+    only_schemas: Sequence[str] | None = None,
+    charset: str = "UTF-8",
+    national_charset: str = "UTF-16BE",
+    geometry_type: str = FALLBACK_TYPE,
+    max_long: int = load.MAX_LONG,
+) -> list[ReplicationReport]:
+    """Set a ``Standby`` up, catch it up to each horizon in turn and cut over, all in one run.
+
+    The logs are read anew after each horizon has been drawn, and once more at cut-over, which also
+    makes up for changes that came too late for their window. After a stop, calling this again goes
+    on from the stored checkpoint with the same tables.
+    """
+    standby = Standby(source, target)
+    standby.set_up(Settings(only_schemas, charset, national_charset, geometry_type, max_long))
+    if not standby.replication.finished:
+        for horizon in horizons:
+            standby.catch_up(horizon)
+    return standby.cut_over(replay_missed=True)
+
+
+def _keyed(table: PlannedTable, cluster: bool = False) -> KeyedRows:
+    rows, key = load.scan(table), table.plan.key
+    return KeyedRows(in_key_order(rows, key) if cluster else rows, key)

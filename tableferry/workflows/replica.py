@@ -2,12 +2,12 @@
 
 Rewriting a large table for every catch-up would cost far more than its changes. So a version of a
 table is its base copy plus the applied changes since, which readers merge. A catch-up only scans
-the base's key columns and writes its own changes; they are folded into a new base once they have
-grown large, and at cut-over. One manifest names all versions and the checkpoint, so whatever a
-stopped run has written is never read.
+key columns and writes its own changes; they are folded into the base once they have grown large,
+and at cut-over. Both steps pass over the files whose range of keys holds no changed one. One
+manifest names all versions and the checkpoint, so whatever a stopped run has written is never read.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -15,14 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tableferry.errors import PlanError, ReplayError, StateError
+from tableferry.errors import OBJECT_ERRORS, PlanError, ReplayError, StateError, summary
 from tableferry.functions.sql import quoted_all
 from tableferry.operators.changes import between, log_schema, require_key
 from tableferry.operators.replay import APPLIED, ERROR, IDLE, judge, last_per_key, merge
-from tableferry.operators.skew import keys_for_broadcast, profile_keys
+from tableferry.operators.skew import KeyProfile, profile_keys
 from tableferry.plans.tables import TableName
 from tableferry.runtime import run_concurrently
 from tableferry.storage.folders import Folder
+from tableferry.storage.key_ranges import KeyedFiles, in_key_order
 from tableferry.storage.manifests import Manifest, latest_manifest, publish_manifest
 from tableferry.storage.parquet import read_folders, write_fresh
 from tableferry.workflows.catchup import write_journal
@@ -37,6 +38,8 @@ MAX_PENDING_SHARE = 0.5
 MAX_PENDING_FOLDERS = 32
 # The keys of a smaller table are cheaper to join whole than to narrow to the changed ones first.
 MIN_ROWS_TO_NARROW = 100_000
+# Those of a smaller table are also cheaper to scan than to look for the files that matter.
+MIN_ROWS_TO_CHOOSE_FILES = 5_000_000
 
 
 class KeyedRows(NamedTuple):
@@ -52,7 +55,7 @@ class Version:
 
     key: list[str]
     schema: dict
-    base: str | None = None
+    base: list[str] | None = None
     row_count: int = 0
     pending: list[str] = field(default_factory=list)
     pending_rows: int = 0
@@ -60,20 +63,34 @@ class Version:
     errors: list[str] = field(default_factory=list)
     judged_rows: int = 0
     # The base and row count that replication started from.
-    first_copy: tuple[str, int] | None = None
+    first_copy: tuple[list[str], int] | None = None
+    # The last version of the table's log that was looked at, its rows, and those that came late.
+    log_version: int = 0
+    logged_rows: int = 0
+    missed_rows: int = 0
+    # For a table that could not follow the checkpoint: the time that it has reached, and why.
+    stalled_at: str | None = None
+    problem: str | None = None
 
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def held_rows(self) -> int:
+        """How many logged changes wait for a later window."""
+        return self.logged_rows - self.missed_rows - self.judged_rows
+
 
 class Progress(NamedTuple):
-    """A table's next version, and the counts of the log rows that led to it."""
+    """A table's next version, with counts of the log rows in its window and of those just seen."""
 
     version: Version
     log_rows: int = 0
     error_rows: int = 0
     idle_rows: int = 0
+    new_rows: int = 0
+    missed_rows: int = 0
 
 
 class Replica:
@@ -95,6 +112,16 @@ class Replica:
             raise StateError(f"replication has not been started in {self.state.path}")
         return datetime.fromisoformat(self._manifest.content["checkpoint"])
 
+    @property
+    def runs(self) -> int:
+        """How many catch-ups have been published."""
+        return self._manifest.content.get("runs", 0)
+
+    def reached(self, name: TableName) -> datetime:
+        """The checkpoint or, for a stalled table, the earlier time at which it stands."""
+        stalled_at = self.versions[name].stalled_at
+        return datetime.fromisoformat(stalled_at) if stalled_at else self.checkpoint
+
     def register(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """Store the first checkpoint and the tables' descriptions; ``copy_bases`` comes next."""
         if self.started:
@@ -102,7 +129,7 @@ class Replica:
         for name, table in tables.items():
             require_key(table.key, name[1])
         versions = {n: Version(list(t.key), t.rows.schema.jsonValue()) for n, t in tables.items()}
-        self._publish(versions, FIRST_CHECKPOINT)
+        self._publish(versions, FIRST_CHECKPOINT, runs=0)
 
     def copy_bases(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """Write the first version of each registered table that has none yet."""
@@ -110,17 +137,18 @@ class Replica:
         missing = [name for name, version in versions.items() if version.base is None]
 
         def copy(name: TableName) -> Version:
-            version = self._with_base(name, versions[name], tables[name].rows)
-            return replace(version, first_copy=(version.base, version.row_count))
+            written = self.target.table(*name).stage(tables[name].rows)
+            base, size = [written.folder.name], written.row_count
+            return replace(versions[name], base=base, row_count=size, first_copy=(base, size))
 
         if missing:
             copied = run_concurrently(self.target.spark, copy, missing)
-            self._publish(versions | dict(zip(missing, copied)), self.checkpoint)
+            self._publish(versions | dict(zip(missing, copied)), self.checkpoint, self.runs)
 
     def read(self, name: TableName) -> DataFrame:
-        """The table as of the checkpoint."""
+        """The table as of the time that it has ``reached``."""
         version = self.versions[name]
-        return self._merged(self._base(name, version), version)
+        return self._merged(self._base(name, version).read(), version)
 
     def errors(self, name: TableName, version: Version | None = None) -> DataFrame:
         """The error table: all log rows that could not be applied, with their ``_reason``."""
@@ -141,39 +169,67 @@ class Replica:
             raise PlanError(f"no change log for {', '.join(name for _, name in sorted(unlogged))}")
         if to_ts <= self.checkpoint:
             return {name: Progress(version) for name, version in versions.items()}
-        prepared = run_concurrently(
-            self.target.spark, lambda name: self.prepare(name, logs[name], to_ts, strict), versions
-        )
-        self._publish({name: done.version for name, done in zip(versions, prepared)}, to_ts)
-        return dict(zip(versions, prepared))
+        progress = self.attempt(lambda n: self.prepare(n, logs[n], to_ts, strict), strict=True)
+        self.publish(progress, to_ts)
+        return progress
+
+    def attempt(
+        self, step: Callable[[TableName], Progress], strict: bool
+    ) -> dict[TableName, Progress]:
+        """Run ``step`` for all tables. Unless ``strict``, one whose data fail it only stalls."""
+
+        def isolated(name: TableName) -> Progress:
+            try:
+                done = step(name)
+            except OBJECT_ERRORS as error:
+                if strict or isinstance(error, StateError):
+                    raise
+                stall = {"stalled_at": self.reached(name).isoformat(), "problem": summary(error)}
+                return Progress(replace(self.versions[name], **stall))
+            return done._replace(version=replace(done.version, stalled_at=None, problem=None))
+
+        names = list(self.versions)
+        return dict(zip(names, run_concurrently(self.target.spark, isolated, names)))
+
+    def publish(self, progress: Mapping[TableName, Progress], checkpoint: datetime) -> None:
+        """Make the results of ``attempt`` and the new checkpoint current, all at once."""
+        versions = {name: done.version for name, done in progress.items()}
+        self._publish(versions, checkpoint, self.runs + 1)
 
     def prepare(
         self, name: TableName, log: DataFrame, to_ts: datetime, strict: bool = False
     ) -> Progress:
         """Write one table's next version without publishing it."""
-        window = between(log, self.checkpoint, to_ts)
-        return self._advanced(name, self.versions[name], window, strict)
+        window = between(log, self.reached(name), to_ts)
+        return self.advanced(name, self.versions[name], window, strict)
 
-    def drain(self, name: TableName, log: DataFrame, strict: bool = False) -> Version:
+    def drain(
+        self, name: TableName, version: Version, log: DataFrame, strict: bool, replay_missed: bool
+    ) -> Version:
         """Write, but do not publish, the table after its whole ``log``, as a base alone.
 
         The log must hold each change once. If it has more of them before the checkpoint than were
-        ever judged, some arrived too late for their window, and all are replayed from the start.
+        ever judged, some arrived too late for their window. With ``replay_missed``, all are then
+        replayed from the start.
         """
-        version, from_ts = self.versions[name], self.checkpoint
-        if between(log, FIRST_CHECKPOINT, from_ts).count() > version.judged_rows:
+        from_ts = self.reached(name)
+        if replay_missed and between(log, FIRST_CHECKPOINT, from_ts).count() > version.judged_rows:
             version = Version(version.key, version.schema, *version.first_copy)
             from_ts = FIRST_CHECKPOINT
         rest = between(log, from_ts, None)
-        return self._folded(name, self._advanced(name, version, rest, strict).version)
+        return self._folded(name, self.advanced(name, version, rest, strict).version)
 
-    def _advanced(
+    def advanced(
         self, name: TableName, version: Version, window: DataFrame, strict: bool
     ) -> Progress:
+        """Write, but do not publish, what follows from ``version`` by the changes in ``window``."""
         base, window = self._base(name, version), window.to(log_schema(version.columns))
-        profile, keys = profile_keys(window, version.key), base.select(quoted_all(version.key))
+        profile = profile_keys(window, version.key)
         if not profile.row_count:
             return Progress(version)
+        if version.row_count > MIN_ROWS_TO_CHOOSE_FILES:
+            base, _ = base.split(window)
+        keys = base.read().select(quoted_all(version.key))
         if version.row_count > MIN_ROWS_TO_NARROW:
             keys = profile.narrow(keys)
         judged = judge(window, self._merged(keys, version), version.key, profile)
@@ -196,7 +252,10 @@ class Replica:
     def _folded(self, name: TableName, version: Version) -> Version:
         if not version.pending:
             return version
-        return self._with_base(name, version, self._merged(self._base(name, version), version))
+        touched, others = self._base(name, version).split(self._pending(version, version.columns))
+        rows = self._merged(touched.read(), version, arrange=in_key_order)
+        base = [*others.paths, self.target.table(*name).stage(rows).folder.name]
+        return replace(version, base=base, pending=[], pending_rows=0, pending_key_bytes=0)
 
     def _tidied(self, name: TableName, version: Version) -> Version:
         if version.pending_rows > MAX_PENDING_SHARE * version.row_count:
@@ -207,26 +266,23 @@ class Replica:
             return replace(version, pending=[final.folder.name], pending_rows=final.row_count)
         return version
 
-    def _with_base(self, name: TableName, version: Version, rows: DataFrame) -> Version:
-        base = self.target.table(*name).stage(rows)
-        emptied = replace(version, pending=[], pending_rows=0, pending_key_bytes=0)
-        return replace(emptied, base=base.folder.name, row_count=base.row_count)
-
-    def _base(self, name: TableName, version: Version) -> DataFrame:
+    def _base(self, name: TableName, version: Version) -> KeyedFiles:
         if version.base is None:
             raise StateError(f"the base copy of {name[1]} has not been completed")
-        return read_folders(self.target.table(*name).folder, [version.base], version.columns)
+        folder = self.target.table(*name).folder
+        return KeyedFiles(folder, version.columns, version.key, version.base)
 
     def _pending(self, version: Version, columns: StructType) -> DataFrame:
         return read_folders(self.state, version.pending, log_schema(columns))
 
-    def _merged(self, base: DataFrame, version: Version) -> DataFrame:
-        """Apply the pending changes to the base, or to just some of its columns."""
+    def _merged(self, base: DataFrame, version: Version, **merging: Callable) -> DataFrame:
+        """Apply the pending changes to the base, or to just some of its columns or files."""
         if not version.pending:
             return base
         pending = self._pending(version, base.schema)
-        keys = keys_for_broadcast(pending, version.key, version.pending_key_bytes)
-        return merge(base, last_per_key(pending, version.key), version.key, keys)
+        keys = pending.select(quoted_all(version.key))
+        profile = KeyProfile(keys, version.pending_rows, version.pending_key_bytes)
+        return merge(base, last_per_key(pending, version.key), version.key, profile, **merging)
 
     def _adopt(self, manifest: Manifest) -> None:
         self._manifest = manifest
@@ -234,9 +290,11 @@ class Replica:
             tuple(name): Version(**fields) for name, fields in manifest.content.get("tables", [])
         }
 
-    def _publish(self, versions: Mapping[TableName, Version], checkpoint: datetime) -> None:
+    def _publish(
+        self, versions: Mapping[TableName, Version], checkpoint: datetime, runs: int
+    ) -> None:
         tables = [[name, asdict(version)] for name, version in versions.items()]
-        content = {"checkpoint": checkpoint.isoformat(), "tables": tables}
+        content = {"checkpoint": checkpoint.isoformat(), "runs": runs, "tables": tables}
         self._adopt(publish_manifest(self.state, self._manifest, content))
 
 

@@ -2,25 +2,31 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import PlanError, StateError
-from tableferry.functions.sql import quoted_all
+from tableferry.functions.sql import literal, quoted_all
 from tableferry.operators import changes, load
 from tableferry.plans.tables import PlannedTable, TableName
 from tableferry.runtime import run_concurrently, run_together
 from tableferry.sources.dictionary import Dictionary
+from tableferry.sources.feeds import Feed
 from tableferry.storage.folders import OwnFolder
+from tableferry.storage.parquet import write_fresh
 from tableferry.workflows.change_log import ChangeLog
+from tableferry.workflows.intake import ChangeSource, Intake
 from tableferry.workflows.replica import KeyedRows, Progress, Replica, Version
-from tableferry.workflows.sequences import sync_sequences
-from tableferry.workflows.target import Target, utc_now
+from tableferry.workflows.sequences import sync_changed_sequences
+from tableferry.workflows.target import Failure, Target, utc_now
 
 STATE = "replication"
 FINISHED = "_REPLICATION_FINISHED"
+# The ``_reason`` in the error table of a change that turned up after its window was applied.
+MISSED = "arrived behind the checkpoint"
 
 _log = logging.getLogger(__name__)
 
@@ -39,12 +45,21 @@ def capture_events(
 class Replication:
     """The replication into one target. A new instance goes on from whatever is stored there.
 
-    If a ``dictionary`` is given, each catch-up ends by syncing the sequences from it.
+    Given ``sources``, every catch-up and the cut-over first take in what these have logged by then.
+    Otherwise the caller appends to the logs. If a ``dictionary`` is given, each catch-up ends by
+    syncing the sequences from it.
+
+    A table whose changes cannot be read or replayed is logged and stalls, while the others go on.
+    Each later catch-up tries it again from where it stands.
     """
 
-    def __init__(self, target: Target, dictionary: Dictionary | None = None) -> None:
-        self.target = target
-        self.dictionary = dictionary
+    def __init__(
+        self,
+        target: Target,
+        dictionary: Dictionary | None = None,
+        sources: Mapping[TableName, ChangeSource] | None = None,
+    ) -> None:
+        self.target, self.dictionary, self.sources = target, dictionary, sources
         self.replica = Replica(target, target.folder / STATE)
         self._own_state: OwnFolder | None = None
 
@@ -84,54 +99,114 @@ class Replication:
             )
         self.replica.copy_bases(tables)
 
+    def read(self, name: TableName) -> DataFrame:
+        """A table of the target: as of the checkpoint while it is replicated, else as published."""
+        if name in self.replica.versions and not self.finished:
+            return self.replica.read(name)
+        return self.target.table(*name).read()
+
     def log(self, name: TableName) -> ChangeLog:
         """The table's change log. Catching up never purges it."""
         self._require_unfinished()
-        return ChangeLog(self.target.table(*name, area=f"{STATE}/logs"))
+        version = self.replica.versions.get(name)
+        stored = self.target.table(*name, area=f"{STATE}/logs")
+        return ChangeLog(stored, settled=version.log_version if version else 0)
 
-    def capture(self, name: TableName, events: DataFrame) -> None:
-        """Log the table's row events; those that cannot be used are kept for inspection."""
-        unusable = ChangeLog(self.target.table(*name, area="unusable_events"))
-        capture_events(events, self.replica.versions[name].key, self.log(name), unusable)
+    def catch_up(self, to_ts: datetime | None, strict: bool = False) -> dict[TableName, Progress]:
+        """Bring all tables from the stored checkpoint to ``to_ts``, and publish them with it.
 
-    def catch_up(self, to_ts: datetime, strict: bool = False) -> dict[TableName, Progress]:
-        """Bring all tables from the stored checkpoint to ``to_ts``; see ``Replica.catch_up``."""
-        self._require_unfinished()
-        from_ts = self.replica.checkpoint
-        logs = {name: self.log(name).read(from_ts, to_ts) for name in self.replica.versions}
-        progress = self.replica.catch_up(logs, to_ts, strict)
-        self._sync_sequences()
+        ``to_ts`` must have been safe before this call, which only then looks at the sources.
+        ``None`` is for a quiet source, and stands for the time of its last change. The checkpoint
+        never moves back, and changes that turn up behind it go to the error table. With ``strict``,
+        a log row or a table that cannot be replayed raises an error, and nothing is published.
+        """
+        self._require_running()
+        replica = self.replica
+
+        def step(name: TableName) -> Progress:
+            before, version = replica.versions[name], self._take_in(name)
+            from_ts = replica.reached(name)
+            progress = Progress(version)
+            if to_ts is None or to_ts > from_ts:
+                window = changes.between(self.log(name).read(from_ts, to_ts), from_ts, to_ts)
+                progress = replica.advanced(name, version, window, strict)
+            return progress._replace(
+                new_rows=version.logged_rows - before.logged_rows,
+                missed_rows=version.missed_rows - before.missed_rows,
+            )
+
+        progress = replica.attempt(step, strict)
+        ends = [to_ts] if to_ts else [self.log(name).last_time() for name in progress]
+        replica.publish(progress, max([replica.checkpoint, *filter(None, ends)]))
+        self._conclude(progress)
         return progress
 
-    def finish(self, strict: bool = False) -> None:
+    def finish(self, strict: bool = False, replay_missed: bool = True) -> None:
         """Cut over: drain the logs of a quiet source, publish plain tables and retire the state.
 
-        Each table's replay errors are kept in the area ``replay_errors``. The logs and checkpoint
-        are removed if this instance created them. Otherwise they are only marked as retired, and
-        deleting them is left to whoever owns the folder.
+        With ``replay_missed``, a table that has missed changes is replayed from its base copy. One
+        that is still stalled is not published. Each table's replay errors are kept in the area
+        ``replay_errors``. The logs and checkpoint are removed if this instance created them.
+        Otherwise they are only marked as retired, and deleting them is left to the folder's owner.
         """
-        self._require_unfinished()
-        replica, names = self.replica, list(self.replica.versions)
-        if not replica.started:
-            raise StateError(f"replication into {self.target.folder.path} has not been started")
+        self._require_running()
+        replica = self.replica
 
-        def drain(name: TableName) -> Version:
-            version = replica.drain(name, self.log(name).read(), strict)
+        def drain(name: TableName) -> Progress:
+            version = self._take_in(name)
+            version = replica.drain(name, version, self.log(name).read(), strict, replay_missed)
             self.target.table(*name, area="replay_errors").replace(replica.errors(name, version))
-            return version
-
-        for name, version in zip(names, run_concurrently(self.target.spark, drain, names)):
-            self.target.table(*name).publish(version.columns, {"all": version.base})
-        self._sync_sequences()
+            return Progress(version)
+
+        progress = replica.attempt(drain, strict)
+        for name, (version, *_) in progress.items():
+            if version.problem:
+                self.target.table(*name).withdraw()
+            else:
+                self.target.table(*name).publish(version.columns, {p: p for p in version.base})
+        self._conclude(progress)
         self.target.folder.add_text(FINISHED, utc_now().isoformat())
         if self._own_state:
             self._own_state.remove()
         else:
             _log.warning("%s is retired and can be deleted", replica.state.path)
 
-    def _sync_sequences(self) -> None:
+    def _take_in(self, name: TableName) -> Version:
+        """Fetch the table's new changes, count them, and file those that come too late."""
+        version, log = self.replica.versions[name], self.log(name)
+        if self.sources is not None:
+            if name not in self.sources:
+                raise PlanError(f"no change log for {name[1]}")
+            cursor = self.target.table(*name, area=f"{STATE}/cursors").folder
+            Intake(name, version.key, log, cursor, self.target).take(self.sources[name])
+        if (arrivals := log.unsettled()) is None:
+            return version
+        late = f"_time <= {literal(self.replica.reached(name))}"
+        new_rows, missed_rows = arrivals.selectExpr("count(*)", f"count_if({late})").first()
+        errors = list(version.errors)
+        if missed_rows:
+            missed = arrivals.where(late).to(changes.log_schema(version.columns))
+            explained = missed.withColumn("_reason", F.lit(MISSED))
+            errors.append(write_fresh(explained, self.replica.state).folder.name)
+        return replace(
+            version,
+            log_version=log.table.version(),
+            logged_rows=version.logged_rows + new_rows,
+            missed_rows=version.missed_rows + missed_rows,
+            errors=errors,
+        )
+
+    def _conclude(self, progress: Mapping[TableName, Progress]) -> None:
+        problems = {name: done.version.problem for name, done in progress.items()}
+        failures = [Failure("replay changes", *n, text) for n, text in problems.items() if text]
+        self.target.log_failures(failures)
         if self.dictionary:
-            sync_sequences(self.dictionary, self.target)
+            sync_changed_sequences(self.dictionary.reopened(), self.target)
+
+    def _require_running(self) -> None:
+        self._require_unfinished()
+        if not self.replica.started:
+            raise StateError(f"replication into {self.target.folder.path} has not been started")
 
     def _require_unfinished(self) -> None:
         if self.finished:
@@ -139,28 +214,28 @@ class Replication:
 
 
 def migrate_live(
-    tables: Mapping[PlannedTable, DataFrame],
+    tables: Mapping[PlannedTable, Feed | DataFrame],
     horizons: Iterable[datetime],
     target: Target,
     dictionary: Dictionary | None = None,
 ) -> dict[TableName, DataFrame]:
-    """Copy tables, log their row events, catch up to each horizon, cut over and return them.
+    """Copy tables, capture their row events and catch up at each horizon, then cut over.
 
     ``tables`` maps each table to its events. The plan's flags, types and options apply to copied
-    and replayed rows alike. After a stop, calling this again goes on from the stored checkpoint.
+    and replayed rows alike. Returns the tables that reached cut-over. After a stop, calling this
+    again goes on from the stored checkpoint.
     """
-    tables = {table: events for table, events in tables.items() if table.plan.migrate}
-    replication = Replication(target, dictionary)
+    migrated = {table.full_name: table for table in tables if table.plan.migrate}
+    sources = {name: ChangeSource(tables[table], table) for name, table in migrated.items()}
+    replication = Replication(target, dictionary, sources)
     if not replication.finished:
         replication.start_or_resume(
-            {table.full_name: KeyedRows(load.scan(table), table.plan.key) for table in tables}
+            {name: KeyedRows(load.scan(table), table.plan.key) for name, table in migrated.items()}
         )
-        for table, events in tables.items():
-            replication.capture(table.full_name, load.scan_events(table, events))
         for horizon in horizons:
             replication.catch_up(horizon)
         replication.finish()
-    return {table.full_name: target.table(*table.full_name).read() for table in tables}
+    return {name: replication.read(name) for name in migrated if target.table(*name).exists()}
 
 
 def key_objection(table: KeyedRows) -> str | None:

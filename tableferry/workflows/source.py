@@ -25,6 +25,7 @@ from tableferry.sources.exports import (
     read_export,
     read_table_export,
 )
+from tableferry.sources.feeds import Feed
 from tableferry.storage.folders import Folder, escaped
 
 LOGS_FOLDER = "logs"
@@ -37,15 +38,17 @@ class SourceDatabase:
     dictionary: Dictionary
     tables: Sequence[SourceTable]
     edits: DataFrame | None = None
-    logs: Mapping[TableName, DataFrame] = field(default_factory=dict)
+    logs: Mapping[TableName, Feed | DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, source_id: int) -> SourceDatabase:
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, source_id: int, feed_dir: str | None = None
+    ) -> SourceDatabase:
         """One source of the exports in ``data_dir``, with every table of it that was exported.
 
         A table's export is named as by ``export_name``, or without the schema if that is clear. Its
-        change log has the same name in the subfolder ``logs``, and beside the table's columns has
-        ``op``, ``log_time`` and ``log_seq``.
+        change log has the same name in the subfolder ``logs``, of ``feed_dir`` if that is given.
+        Beside the table's columns it has ``op``, ``log_time`` and ``log_seq``.
         """
         dictionary = Dictionary.from_folder(spark, data_dir).of_source(source_id)
         files = Folder(spark, data_dir).names()
@@ -59,8 +62,12 @@ class SourceDatabase:
             return _addressed(name, rows, [member.column_name for member in key])
 
         tables = run_concurrently(spark, open_table, sorted(exports))
-        paths = {name: export_path(data_dir, f"{LOGS_FOLDER}/{exports[name]}") for name in exports}
-        logs = {n: _read_log(spark, p) for n, p in paths.items() if Folder(spark, p).exists()}
+        log_dir = Folder(spark, feed_dir or data_dir) / LOGS_FOLDER
+        logs = {
+            name: Feed(spark, export_path(log_dir.path, export), _as_log)
+            for name, export in exports.items()
+            if log_dir.exists(export + SUFFIX)
+        }
         return cls(dictionary, tables, read_edits(spark, data_dir), logs)
 
     @property
@@ -101,9 +108,9 @@ def _exports_by_table(tables: DataFrame, names: Sequence[str]) -> dict[TableName
     return dict(pairs)
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
+def _as_log(feed: DataFrame) -> DataFrame:
     head = ("op AS _op", "log_time AS _time", "log_seq AS _seq", "0 AS _step")
-    return spark.read.parquet(path).selectExpr(*head, "* EXCEPT (op, log_time, log_seq)")
+    return feed.selectExpr(*head, "* EXCEPT (op, log_time, log_seq)")
 
 
 def _addressed(name: TableName, rows: DataFrame, key: Sequence[str]) -> SourceTable:

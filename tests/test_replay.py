@@ -49,10 +49,11 @@ def test_every_history_of_up_to_six_changes(spark, monkeypatch, hours_apart, hot
         for key, ops in enumerate(histories)
         for step, op in enumerate(ops)
     ]
-    monkeypatch.setattr(replay, "profile_keys", lambda *_: KeyProfile(KEY, len(log), hot, None))
     rows, reasons = apply_one_by_one(base, log)
     table, logged = frame(spark, ITEMS, *base.items()), item_log(spark, *log)
     logged = logged.union(logged.where("_seq % 5 = 0")).repartition(3)
+    too_many_to_broadcast = KeyProfile(logged.select(KEY), len(log), 2**40, hot)
+    monkeypatch.setattr(replay, "profile_keys", lambda *_: too_many_to_broadcast)
     assert_rows(replay.replay(table, logged, KEY), rows.items())
     judged = replay.judge(logged, table, KEY).select("_seq", "_reason").dropna()
     assert_rows(judged, reasons.items())

@@ -1,12 +1,14 @@
 """A small shop migrated whole, offline and online. Its corrupted text and files are made up."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tableferry.errors import PlanError
-from tableferry.jobs import loading, planning, quality, replication
+from tableferry import cli
+from tableferry.errors import PlanError, StateError
+from tableferry.jobs import loading, planning, quality, replication, standby
 from tableferry.operators.horizon import POLLS_SCHEMA
 from tableferry.sources.dictionary import EXPORT_SCHEMAS
 from tableferry.storage.folders import Folder
@@ -125,7 +127,8 @@ def test_a_second_run_copies_just_what_was_damaged_edited_or_exported_anew(spark
         report = loading.migrate_database(spark, str(shop), target.folder.path, **WESTERN)
         return {row.table_name: row.status for row in report.collect() if row.status != "migrated"}
 
-    (shop / "wordy.parquet").write_text("not Parquet")
+    for damaged in ("wordy.parquet", "logs/goods.parquet"):
+        (shop / damaged).write_text("not Parquet")
     with (shop / "unlogged.parquet").open("r+b") as file:
         file.write(b"PAR1" + 120 * b"\xff")
     assert statuses() == {"unlogged": "failed", "unwanted": "skipped", "wordy": "failed"}
@@ -195,6 +198,58 @@ def test_cut_over_removes_the_state_and_can_be_repeated(spark, shop, target):
         assert not target.folder.exists(STATE)
 
 
+def test_changes_logged_while_the_migration_runs_reach_the_target(spark, shop, target):
+    def log(*changes: tuple) -> None:
+        export(shop / "logs", goods=frame(spark, LOG, *changes))
+
+    def horizons():
+        yield at(4)
+        log((4, "I", at(5), 5, b"between"), (5, "I", at(5), 70_000, b"misfit"))
+        yield at(5)
+        log((6, "D", at(6), 1, None), (7, "U", at(6), 3, b"far too long"))
+
+    for name in ("unlogged", "unwanted"):
+        (shop / f"logs/{name}.parquet").write_text("not Parquet")
+    source = SourceDatabase.from_folder(spark, str(shop), 1)
+    reports = migrate_online(source, horizons(), target, charset="WE8MSWIN1252")
+    assert [report[1:5] for report in reports if report.table_name in ("goods", "unlogged")] == [
+        ("goods", "replicated", 2, 3),
+        ("unlogged", "failed", None, None),
+    ]
+    assert_rows(target.table("app", "goods").read(), [(3, "thé"), (5, "between")])
+    assert list(reopen(target).tables) == [("app", "goods")]
+
+
+def test_a_standby_is_usable_between_separately_started_steps(spark, shop, target, monkeypatch):
+    def refresh(**options):
+        report = standby.standby_refresh(spark, *folders, source_id=1, **options)
+        return tuple(report.drop("object_name", "value_total", "problem").first())
+
+    def recent():
+        return reopen(Target(Folder(spark.newSession(), folders[1]))).views["app", "recent"]
+
+    folders = str(shop), target.folder.path
+    with pytest.raises(StateError, match="no standby"):
+        refresh()
+    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    options = f"--work-dir {folders[1]} --source-id 1 --charset WE8MSWIN1252 --cluster"
+    cli.main(["standby_start", folders[0], *options.split()])
+    assert_rows(recent(), [("café",), ("tea",)])
+    assert target.objects.read().where("object_name = 'SMALL_CK'").first().status == "created"
+
+    assert refresh() == (1, at(2) - timedelta(seconds=1), 3, 0, 1, 2, 3)
+    assert_rows(recent(), [("café",), ("tea",), ("thé",)])
+    export(shop / "logs", goods=frame(spark, LOG, (4, "D", at(1), 1, None)))
+    assert refresh(quiet=True) == (2, None, 1, 1, 2, 0, 2)
+    assert not Replication(target).finished
+
+    report = standby.standby_cut_over(spark, *folders, source_id=1)
+    assert_rows(report.dropna(), [("app", "goods", "replicated", 2, 1, 1)])
+    assert_rows(recent(), [("café",), ("thé",)])
+    with pytest.raises(StateError, match="has finished"):
+        refresh()
+
+
 def test_any_planned_table_is_audited_in_the_character_set_of_its_source(spark, shop):
     def audit(name: str, **options):
         return quality.audit_table(spark, str(shop), name, **options)
