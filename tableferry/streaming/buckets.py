@@ -1,49 +1,100 @@
-"""Tables filed by a hash of their key, so that finding a few keys takes only a part of each."""
+"""Tables filed and sorted by a hash of their key, so that finding a few keys reads a few pages.
+
+The hash chooses a bucket, and so a folder. In its files, Parquet's statistics lead to the one row
+group and page that can hold the hash, and the row group's Bloom filter turns away an absent one.
+"""
 
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.sql import quoted_all
-from tableferry.runtime import collect_metadata
+from tableferry.functions.sql import literals, quoted_all
+from tableferry.runtime import collect_metadata, union_all
+from tableferry.storage.parquet import read_folders
 from tableferry.storage.tables import Table
 
 MAX_PARTS_PER_BUCKET = 32
+ROWS_PER_GROUP, ROWS_PER_PAGE = 100_000, 2_000
+# Spark hands a list to Parquet value by value up to the first size, and beyond it as one range. The
+# second size keeps the generated code of a scan small enough to be compiled.
+HASHES_PER_LIST, HASHES_PER_SCAN = 10, 120
+
+_HASH = "_key_hash"
+
+
+def key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The distinct hashes of the keys of rows that are known to be few."""
+    return [value for (value,) in collect_metadata(rows.select(_hash(key)).distinct(), "keys")]
 
 
 class KeyBuckets:
-    """One way to divide keys into ``count`` buckets, for any tables that have the key."""
+    """A table whose keys are divided into ``count`` buckets."""
+
+    def __init__(self, table: Table, key: Sequence[str], count: int) -> None:
+        self.table, self.key, self.count = table, key, count
 
-    def __init__(self, key: Sequence[str], count: int) -> None:
-        self.count = count
-        self._bucket = F.expr(f"pmod(xxhash64({', '.join(quoted_all(key))}), {count:d})")
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_HASH)
 
-    def of(self, rows: DataFrame) -> set[int]:
-        """The buckets that the rows' keys fall into."""
-        found = collect_metadata(rows.select(self._bucket).distinct(), "buckets", self.count)
-        return {bucket for (bucket,) in found}
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """All rows of the buckets that the keys of ``rows`` fall into. No other file is opened."""
+        buckets = rows.select(F.pmod(_hash(self.key), self.count)).distinct()
+        wanted = {bucket for (bucket,) in collect_metadata(buckets, "buckets", self.count)}
+        return self.table.read(p for p in self.table.parts() if _bucket_of(p) in wanted).drop(_HASH)
 
-    def read(self, table: Table, buckets: Collection[int]) -> DataFrame:
-        """The table's rows in these buckets. No file of another is opened."""
-        return table.read(part for part in table.parts() if _bucket_of(part) in buckets)
+    def look_up(self, hashes: Collection[int]) -> DataFrame:
+        """The rows whose keys have these ``key_hashes``. No other page is read."""
+        nothing, parts = self.table.read([]), self.table.parts()
+        filed, scans = _by_bucket(parts), [nothing]
+        for some in _batches(sorted(hashes, key=lambda h: (h % self.count, h)), HASHES_PER_SCAN):
+            buckets = {value % self.count for value in some}
+            folders = (parts[part] for bucket in buckets for part in filed[bucket])
+            lists = (f"{_HASH} IN ({literals(few)})" for few in _batches(some, HASHES_PER_LIST))
+            rows = read_folders(self.table.folder, folders, nothing.schema)
+            scans.append(rows.where(" OR ".join(lists)))
+        return union_all(scans).drop(_HASH)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add the rows, and merge the parts of any bucket that then has too many."""
-        self._file(table, rows)
-        parts = table.parts()
-        sizes = Counter(map(_bucket_of, parts))
-        if crowded := [part for part in parts if sizes[_bucket_of(part)] > MAX_PARTS_PER_BUCKET]:
-            self._file(table, table.read(crowded), replacing=crowded)
+        self._file(rows.withColumn(_HASH, _hash(self.key)))
+        filed = _by_bucket(self.table.parts()).values()
+        if crowded := [p for parts in filed if len(parts) > MAX_PARTS_PER_BUCKET for p in parts]:
+            self._file(self.table.read(crowded), replacing=crowded)
 
-    def _file(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
+    def _file(self, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
+        bucket = F.pmod(_HASH, self.count)
         # Rebalancing keeps the files few, and still gives a hot bucket many writers.
-        grouped = rows.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
-        part = F.concat_ws("_", self._bucket, F.lit(uuid.uuid4().hex))
-        table.put_parts(grouped.drop("_bucket"), part, drop=replacing)
+        grouped = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        part = F.concat_ws("_", bucket, F.lit(uuid.uuid4().hex))
+        options = {
+            "parquet.block.row.count.limit": ROWS_PER_GROUP,
+            "parquet.page.row.count.limit": ROWS_PER_PAGE,
+            f"parquet.enable.dictionary#{_HASH}": False,
+            f"parquet.bloom.filter.enabled#{_HASH}": True,
+            f"parquet.bloom.filter.fpp#{_HASH}": 0.001,
+            "parquet.bloom.filter.max.bytes": 4 * ROWS_PER_GROUP,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+        self.table.put_parts(grouped, part, replacing, order=[_HASH], options=options)
+
+
+def _hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*quoted_all(key))
 
 
 def _bucket_of(part: str) -> int:
     return int(part.partition("_")[0])
+
+
+def _by_bucket(parts: Iterable[str]) -> dict[int, list[str]]:
+    filed = defaultdict(list)
+    for part in parts:
+        filed[_bucket_of(part)].append(part)
+    return filed
+
+
+def _batches(values: Sequence[int], size: int) -> list[Sequence[int]]:
+    return [values[start : start + size] for start in range(0, len(values), size)]

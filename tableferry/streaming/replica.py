@@ -6,7 +6,7 @@ one, the history of its key is replayed, so that it takes effect in its proper p
 step appends one verdict per key it touches, and repeating the step repeats the verdicts.
 
 The log is filed twice: by day, to find what a horizon releases, and like the base by a hash of the
-key, so that a late change costs one bucket however old the stream is.
+key, so that a late change costs a page of each however large the table and old the stream is.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,13 +16,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.functions.sql import quoted_all
 from tableferry.operators import replay
 from tableferry.operators.changes import between, log_schema, require_key
-from tableferry.operators.skew import profile_keys, skew_join
+from tableferry.operators.skew import KeyProfile, profile_keys, skew_join
 from tableferry.runtime import run_together
 from tableferry.storage.folders import Folder
 from tableferry.storage.tables import Table
+from tableferry.streaming import buckets
 from tableferry.streaming.batches import for_each_batch
 from tableferry.streaming.buckets import KeyBuckets
 from tableferry.workflows.change_log import ChangeLog
@@ -30,9 +30,12 @@ from tableferry.workflows.replica import FIRST_CHECKPOINT
 
 # Beyond this many steps, the verdicts that have been overruled are dropped.
 MAX_VERDICT_PARTS = 32
-# The number of buckets follows the size of the base copy, within these limits.
-ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS, MAX_BUCKETS = 4, 1024
+# The number of buckets follows the size of the base copy. The log has fewer, since each batch adds
+# a file to every one.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_LOG_BUCKETS = 4, 1024
+# So many keys at most are looked up one by one. For more, their buckets are scanned.
+MAX_LOOKUPS = 20_000
 
 
 class StreamedReplica:
@@ -46,10 +49,7 @@ class StreamedReplica:
         require_key(key)
         self.key = list(key)
         self.log = ChangeLog(Table(folder / "log"))
-        self._base = Table(folder / "base")
-        self._history = Table(folder / "history")
-        self._verdicts = Table(folder / "verdicts")
-        self._progress = folder / "progress"
+        self._folder, self._verdicts = folder, Table(folder / "verdicts")
 
     @property
     def horizon(self) -> datetime:
@@ -60,23 +60,24 @@ class StreamedReplica:
     def load(self, rows: DataFrame) -> None:
         """Store the base copy, unless an earlier run has."""
         self.log.table.create(log_schema(rows.schema))
-        self._verdicts.create(log_schema(rows.schema).add("_version", "integer"))
-        if not self._history.exists():
-            count = min(max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET), MAX_BUCKETS)
-            self._history.publish(log_schema(rows.schema), {}, buckets=str(count))
-        if not self._base.exists():
-            self._buckets.append(self._base, rows)
+        if not self._verdicts.exists():
+            schema = log_schema(rows.schema).add("_version", "integer")
+            self._verdicts.publish(schema, {}, base_rows=str(rows.count()))
+        self._history.table.create(log_schema(rows.schema))
+        if not self._base.table.exists():
+            self._base.append(rows)
 
     def read(self) -> DataFrame:
         """The latest published version."""
-        return replay.merge(self._base.read(), self._standing(self._verdicts.read()), self.key)
+        standing = self._standing(self._verdicts.read())
+        return replay.merge(self._base.read(), standing, self.key, profile_keys(standing, self.key))
 
     def follow(
         self, log: DataFrame, horizon: Callable[[], datetime | None], interval: str | None = None
     ) -> StreamingQuery:
         """Apply a streamed log, asking ``horizon`` before each batch how far it is safe to go."""
         return for_each_batch(
-            log, lambda batch: self.apply(batch, horizon()), self._progress, interval
+            log, lambda batch: self.apply(batch, horizon()), self._folder / "progress", interval
         )
 
     def apply(self, batch: DataFrame, horizon: datetime | None) -> None:
@@ -85,7 +86,7 @@ class StreamedReplica:
         run_together(
             batch.sparkSession,
             lambda: self.log.append(batch),
-            lambda: self._buckets.append(self._history, batch),
+            lambda: self._history.append(batch),
         )
         self._correct(batch)
         self.advance(horizon)
@@ -98,12 +99,33 @@ class StreamedReplica:
         released = between(self.log.read(reached, horizon), reached, horizon)
         profile = profile_keys(released, self.key)
         standing = self._standing(profile.narrow(self._verdicts.read()))
-        current = replay.merge(profile.narrow(self._base.read()), standing, self.key)
+        (base,) = self._around(profile, self._base)
+        current = replay.merge(profile.narrow(base), standing, self.key)
         self._publish(replay.final_changes(released, current, self.key, profile), horizon)
 
     @cached_property
-    def _buckets(self) -> KeyBuckets:
-        return KeyBuckets(self.key, int(self._history.properties()["buckets"]))
+    def _base_rows(self) -> int:
+        return int(self._verdicts.properties()["base_rows"])
+
+    @cached_property
+    def _base(self) -> KeyBuckets:
+        count = max(MIN_BUCKETS, self._base_rows // ROWS_PER_BUCKET)
+        return KeyBuckets(Table(self._folder / "base"), self.key, count)
+
+    @cached_property
+    def _history(self) -> KeyBuckets:
+        count = min(self._base.count, MAX_LOG_BUCKETS)
+        return KeyBuckets(Table(self._folder / "history"), self.key, count)
+
+    def _around(self, profile: KeyProfile, *tables: KeyBuckets) -> list[DataFrame]:
+        """Of each table, at least the rows of the profiled keys: by page, by bucket or whole."""
+        if profile.row_count <= min(MAX_LOOKUPS, self._base_rows // buckets.ROWS_PER_PAGE):
+            hashes = buckets.key_hashes(profile.keys, self.key)
+            return [table.look_up(hashes) for table in tables]
+        # Ten changes to a bucket leave hardly any bucket out.
+        sparse = (table for table in tables if profile.row_count < 10 * table.count)
+        narrowed = {table: table.read_around(profile.keys) for table in sparse}
+        return [narrowed[table] if table in narrowed else table.read() for table in tables]
 
     def _correct(self, batch: DataFrame) -> None:
         """Decide anew on the keys for which the batch brings a change that is already due."""
@@ -112,13 +134,13 @@ class StreamedReplica:
         profile = profile_keys(late, self.key)
         if not profile.row_count:
             return
-        keys, touched = late.select(quoted_all(self.key)).distinct(), self._buckets.of(late)
-        due = between(self._buckets.read(self._history, touched), FIRST_CHECKPOINT, reached)
+        base, history = self._around(profile, self._base, self._history)
+        keys, due = profile.keys.distinct(), between(history, FIRST_CHECKPOINT, reached)
         if profile.few_keys is None:
             histories = skew_join(due, keys, self.key, "left_semi")
         else:
             histories = profile.narrow(due)
-        final = replay.final_changes(histories, self._buckets.read(self._base, touched), self.key)
+        final = replay.final_changes(histories, base, self.key)
         self._publish(keys.join(final, self.key, "left"), reached)
 
     def _standing(self, verdicts: DataFrame) -> DataFrame:
@@ -129,4 +151,4 @@ class StreamedReplica:
         self._verdicts.append(numbered, horizon=horizon.isoformat())
         if len(self._verdicts.parts()) > MAX_VERDICT_PARTS:
             standing = self._standing(self._verdicts.read())
-            self._verdicts.replace(standing, horizon=horizon.isoformat())
+            self._verdicts.replace(standing, **self._verdicts.properties())

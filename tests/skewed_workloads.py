@@ -4,26 +4,37 @@ Broadcasts and Spark's own skew handling are off, so only the library can spread
 """
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.catalog import code, grants
+from tableferry.catalog import code, grants, objects
 from tableferry.operators import replay, skew, validation
 from tableferry.operators.lineage import key_lineage
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.reconciliation import differences
 from tableferry.plans.constraints import ForeignKey, Key
 from tableferry.plans.layouts import table_layouts
+from tableferry.plans.views import plan_views
 from tableferry.runtime import union_all
 from tableferry.session import build_session
-from tableferry.sources.dictionary import Dictionary
+from tableferry.sources.dictionary import EXPORT_SCHEMAS, Dictionary
 from tableferry.sources.exports import SourceTable
 from tableferry.storage.folders import scratch_folder
+from tableferry.storage.tables import Table
+from tableferry.streaming import buckets
+from tableferry.streaming.replica import StreamedReplica
+from tableferry.workflows.catchup import catch_up_table
 from tableferry.workflows.partitioned import write_partitioned
+from tableferry.workflows.staging import stage_catalog
 from tableferry.workflows.target import Target
-from tests.builders import dictionary, entry, partitioned, table
+from tableferry.workflows.views import recreate_views
+from tests.builders import dictionary, edits, entry, partitioned, table
 
 ROWS = 120_000
+STREAMED_ROWS, ROWS_PER_GROUP, LATE_KEYS = 2_000_000, 100, 2000
 NAME = ("APP", "T")
 OBJECT = ("1L AS source_id", "'APP' AS owner_name", "string(k) AS object_name")
 # Nearly all changes carry the same time.
@@ -103,7 +114,85 @@ def partitioned_load(spark):
     return spark.range(0)
 
 
+@contextmanager
+def unmeasured(spark) -> Iterator[None]:
+    workload = spark.sparkContext.getLocalProperty("workload")
+    spark.sparkContext.setLocalProperty("workload", "preparation")
+    yield
+    spark.sparkContext.setLocalProperty("workload", workload)
+
+
+def updates(keys: DataFrame) -> DataFrame:
+    return keys.selectExpr("'U' AS _op", TIME, "id AS _seq", "0 AS _step", "id", "-id AS k")
+
+
+def large_window(spark):
+    """A thousand changes, too many to broadcast, fall into one of sixteen files."""
+    table, errors = (Table(scratch_folder(spark, name)) for name in ("table", "errors"))
+    with unmeasured(spark):
+        catch_up_table(table.replace(skewed(spark)), updates(spark.range(0)), ["id"], table, errors)
+    catch_up_table(table.read(), updates(spark.range(0, 7000, 7)), ["id"], table, errors)
+    return spark.range(0)
+
+
+def late_keys(spark):
+    """Changes arrive late for keys in all buckets of a table with many small row groups."""
+    buckets.ROWS_PER_GROUP = buckets.ROWS_PER_PAGE = ROWS_PER_GROUP
+    replica = StreamedReplica(scratch_folder(spark, "streamed"), ["id"])
+    with unmeasured(spark):
+        replica.load(spark.range(STREAMED_ROWS).selectExpr("id", "id AS k"))
+        replica.advance(datetime(2025, 1, 1))
+    replica.apply(updates(spark.range(0, STREAMED_ROWS, STREAMED_ROWS // LATE_KEYS)), None)
+    return spark.range(0)
+
+
+def staged_catalog(spark):
+    """Each export lies in a folder of its own name, which the plans in the log then show."""
+    small = dictionary(spark, table("T"))
+
+    def stored(name: str) -> DataFrame:
+        return Table(scratch_folder(spark, f"export-{name}")).replace(small.export(name))
+
+    with unmeasured(spark):
+        exports = {name: stored(name) for name in EXPORT_SCHEMAS}
+    stage_catalog(Dictionary(exports.get), Target(scratch_folder(spark, "staged")))
+    return spark.range(0)
+
+
+def joined_view(spark, split: str) -> DataFrame:
+    """Here Spark may split skewed joins, from sizes that are scaled down like the data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "true")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = "SELECT a.k, p.id FROM accounts a LEFT JOIN postings p ON p.k = a.k"
+    views = objects.views(dictionary(session, entry("views", "V", sql_text=text)))
+    planned = plan_views(views, edits(session, ("v", None, "split_join", None, split)))
+    tables = {("app", "accounts"): session.range(9).toDF("k"), ("app", "postings"): skewed(session)}
+    view = recreate_views(planned, tables, Target(scratch_folder(session, "views")))["app", "v"]
+    return view.groupBy("k").sum("id")
+
+
+def split_view(spark):
+    return joined_view(spark, "true")
+
+
+def whole_view(spark):
+    return joined_view(spark, "false")
+
+
+OTHERS = (
+    plain_join,
+    sparse_removal,
+    partitioned_load,
+    large_window,
+    late_keys,
+    staged_catalog,
+    whole_view,
+)
 SKEW_PROOF = (
+    split_view,
     replayed,
     redelivered,
     followed,
@@ -120,6 +209,7 @@ def main(log_dir: str) -> None:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": log_dir,
         "spark.eventLog.compress": "false",
@@ -127,7 +217,7 @@ def main(log_dir: str) -> None:
     }
     spark = build_session("local[*]", settings)
     skew.MAX_BROADCAST_BYTES = -1
-    for work in (*SKEW_PROOF, plain_join, sparse_removal, partitioned_load):
+    for work in (*SKEW_PROOF, *OTHERS):
         spark.sparkContext.setLocalProperty("workload", work.__name__)
         work(spark).write.format("noop").mode("overwrite").save()
     spark.stop()

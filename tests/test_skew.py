@@ -1,6 +1,7 @@
 """No task receives a hot key whole, and no table is read more often than needed."""
 
 import json
+import re
 import subprocess
 import sys
 from collections import defaultdict
@@ -9,20 +10,26 @@ from pathlib import Path
 import pytest
 
 from tableferry.operators import skew
+from tableferry.sources.dictionary import EXPORT_SCHEMAS
 from tests.builders import frame
-from tests.skewed_workloads import ROWS, SKEW_PROOF
+from tests.skewed_workloads import LATE_KEYS, ROWS, ROWS_PER_GROUP, SKEW_PROOF, STREAMED_ROWS
 from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
-def task_metrics(tmp_path_factory) -> dict[str, list[dict]]:
-    """Per workload, what the event log says of each task."""
+def events(tmp_path_factory) -> list[dict]:
     log_dir = tmp_path_factory.mktemp("events")
     command = [sys.executable, "-m", "tests.skewed_workloads", str(log_dir)]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=900)
     (log,) = log_dir.glob("local-*")
+    return list(map(json.loads, log.read_bytes().splitlines()))
+
+
+@pytest.fixture(scope="module")
+def task_metrics(events) -> dict[str, list[dict]]:
+    """Per workload, what the event log says of each task."""
     workload_of, tasks = {}, defaultdict(list)
-    for event in map(json.loads, log.read_bytes().splitlines()):
+    for event in events:
         if event["Event"] == "SparkListenerStageSubmitted":
             workload_of[event["Stage Info"]["Stage ID"]] = event["Properties"]["workload"]
         elif event["Event"] == "SparkListenerTaskEnd":
@@ -50,13 +57,32 @@ def test_rows_without_a_partner_stay_out_of_the_shuffle(task_metrics):
     assert 0 < shuffled < ROWS / 10
 
 
+def test_a_large_window_shuffles_and_rewrites_no_untouched_file(task_metrics):
+    tasks, file_rows = task_metrics["large_window"], ROWS / 16
+    written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert written == file_rows + 1000 and shuffled < 10 * 1000
+
+
+def test_late_keys_read_one_row_group_each(task_metrics):
+    read = sum(task["Input Metrics"]["Records Read"] for task in task_metrics["late_keys"])
+    assert 0 < read <= LATE_KEYS * ROWS_PER_GROUP <= STREAMED_ROWS / 10
+
+
+def test_staging_the_catalog_scans_each_export_once(events):
+    plans = (e["sparkPlanInfo"] for e in events if e["Event"].endswith("SQLExecutionStart"))
+    scans = re.findall(r"'Location': '[^']*export-(dict_[a-z]+)", str(list(plans)))
+    assert sorted(scans) == sorted(EXPORT_SCHEMAS)
+
+
 @pytest.mark.parametrize("work", SKEW_PROOF)
 def test_a_hot_key_is_split(largest_shuffle_read, work):
     assert 0 < largest_shuffle_read[work.__name__] < ROWS / 4
 
 
-def test_a_plain_join_would_not_pass(largest_shuffle_read):
-    assert largest_shuffle_read["plain_join"] >= ROWS / 2
+@pytest.mark.parametrize("work", ["plain_join", "whole_view"])
+def test_a_plain_join_would_not_pass(largest_shuffle_read, work):
+    assert largest_shuffle_read[work] >= ROWS / 2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,6 +90,21 @@ def test_a_late_change_reads_only_its_own_bucket(spark, folder, tmp_path):
     assert_rows(replica.read(), [(key, "new") for key in keys if key != 7])
 
 
+def test_keys_that_are_looked_up_one_by_one_end_alike(spark, folder, monkeypatch):
+    monkeypatch.setattr("tableferry.streaming.buckets.ROWS_PER_PAGE", 2)
+    monkeypatch.setattr("tableferry.streaming.buckets.HASHES_PER_SCAN", 4)
+    base, log = BASE | dict.fromkeys(range(100, 400), "other"), random_log(2)
+    replica = StreamedReplica(folder, ["id"])
+    replica.load(frame(spark, ITEMS, *base.items()))
+    for half in range(2):
+        replica.apply(item_log(spark, *log).where(f"_seq % 2 = {half}"), at(30 + 30 * half))
+    assert_rows(replica.read(), apply_one_by_one(base, log)[0].items())
+    filters = f"""SELECT bool_and(bloom_filter_offset IS NOT NULL)
+        FROM parquet_metadata('{folder.path}/base/**/*.parquet')
+        WHERE path_in_schema LIKE '%hash'"""
+    assert duckdb.sql(filters).fetchall() == [(True,)]
+
+
 def test_a_backlog_is_streamed_in_order_of_arrival_by_all_tasks(spark, folder):
     hours = random.Random(1).sample(range(90), 90)
     rows = frame(spark, "hour int, arrived timestamp_ntz", *((h, at(h)) for h in hours), (-1, None))
