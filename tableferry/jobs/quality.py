@@ -21,11 +21,12 @@ from tableferry.operators.charset_detection import propose_repairs
 from tableferry.runtime import report_frame, union_all
 from tableferry.sources.feeds import read_feed
 from tableferry.streaming.audit import audit_changes
-from tableferry.workflows.auditing import run_audit
+from tableferry.workflows.auditing import compare_charsets, run_audit
 from tableferry.workflows.change_log import ChangeLog
 from tableferry.workflows.preparation import Preparation
 
 AUDIT_TIME = datetime(2024, 5, 1)
+LEGACY_CHARSETS = ("shift_jis", "gbk", "euc-jp", "windows-1252")
 
 
 def zero_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,29 @@ def audit_schemas(
     return target.audit_errors.read()
 
 
+def audit_charsets(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    charsets: Sequence[str] | None = None,
+    national_charset: str = "UTF-16BE",
+    source_id: int | None = None,
+) -> DataFrame:
+    """The rows that would break a migration from each of several database character sets.
+
+    By default these are four common legacy sets, and the tables the ledger's dossiers and notes.
+    The findings and their counts are stored under ``logs/charsets``.
+    """
+    ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)
+    if source_id is None:
+        tables = [ledger.dossiers(), ledger.notes()]
+    else:
+        prepared = Preparation(open_source(spark, data_dir, source_id), target.folder)
+        tables = [table.as_exported() for table in prepared.tables]
+    logs = compare_charsets(tables, charsets or LEGACY_CHARSETS, national_charset, target)
+    return logs.read("errors").drop("schema_name")
+
+
 def audit_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Watch the posting log for text that a catch-up could not load, and return the findings."""
     ledger, target = Ledger(spark, data_dir), open_target(spark, work_dir)

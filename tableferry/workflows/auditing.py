@@ -1,21 +1,26 @@
 """Auditing whole schemas, and keeping track of the clean-up from one audit to the next."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import OBJECT_ERRORS, ExportError, summary
+from tableferry.functions.charsets import charset_named
 from tableferry.functions.names import fold
 from tableferry.functions.sql import literal
-from tableferry.operators.audit import audit_table
+from tableferry.operators.audit import audit_in_charsets, audit_table
 from tableferry.plans.tables import PlannedTable
-from tableferry.runtime import report_frame, run_concurrently
+from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.sources.exports import unreadable_files_as_export_errors
-from tableferry.storage.parquet import Written
+from tableferry.storage.parquet import Written, write_fresh
+from tableferry.storage.tables import Member, TableGroup
 from tableferry.workflows.target import Failure, Target
 
+_TABLE_NAME = ("schema_name", "table_name")
 _AUDITED_TABLE = "log_time timestamp_ntz, schema_name string, table_name string"
 ERRORS_SCHEMA = f"{_AUDITED_TABLE}, row_addr string, message string"
 HISTORY_SCHEMA = f"{_AUDITED_TABLE}, errcount bigint"
@@ -72,3 +77,37 @@ def audit_progress(target: Target) -> DataFrame:
     history = target.audit_history.read()
     totals = history.groupBy("log_time").agg(F.expr("sum(errcount) AS run_total"))
     return history.join(totals, "log_time")
+
+
+def compare_charsets(
+    tables: Sequence[PlannedTable], charsets: Sequence[str], national_charset: str, target: Target
+) -> TableGroup:
+    """Audit the tables as if the database were in each of ``charsets``, reading each table once.
+
+    Publishes the findings as ``errors``, and as ``counts`` their number per character set and
+    table. A name that is not known raises ``PlanError`` before anything is read.
+    """
+    candidates = {name: charset_named(name) for name in charsets}
+    national = charset_named(national_charset)
+
+    def findings(table: PlannedTable) -> DataFrame:
+        table = replace(table, source=replace(table.source, national_charset=national))
+        names = (f"{literal(name)} AS {c}" for name, c in zip(table.full_name, _TABLE_NAME))
+        found = audit_in_charsets(table, candidates)
+        return found.selectExpr("charset", *names, "row_addr", "message")
+
+    group = TableGroup(target.folder / "logs/charsets")
+    cells = [(charset, *table.full_name) for charset, table in product(candidates, tables)]
+    tallies = {
+        f"cell_{number}": F.count_if(F.array("charset", *_TABLE_NAME) == F.lit(list(cell)))
+        for number, cell in enumerate(cells)
+    }
+    errors = write_fresh(union_all(map(findings, tables)), group.folder, **tallies)
+    counts = report_frame(
+        target.spark,
+        ((*cell, errors.metrics[name]) for cell, name in zip(cells, tallies)),
+        "charset string, schema_name string, table_name string, errcount bigint",
+    )
+    found = Member(errors.schema, [errors.folder.name])
+    group.publish({"errors": found, "counts": group.stage(counts)})
+    return group

@@ -19,12 +19,12 @@ NEVER_NULL = set(
     """source_id dict_view owner_name object_name column_name object_type partition_name
     subpartition_name segment_type procedure_name line_no privilege grantor grantee edit_id
     schema_name setting row_addr event_no event_time arrived_at verb log_seq op log_time
-    polled_at""".split()
+    polled_at note_id""".split()
 )
 KEYED_BY_ACCOUNT = {"src_accounts", "src_postings", "postings_reexport", "posting_log"}
 MAY_REPEAT = {"dict_code", "dict_grants", "account_events", "posting_log", "txn_polls"}
 EXPORTS = sorted(
-    {"dict_objects", "dict_columns", "dict_storage", "plan_edits", "src_dossiers"}
+    {"dict_objects", "dict_columns", "dict_storage", "plan_edits", "src_dossiers", "legacy_notes"}
     | KEYED_BY_ACCOUNT
     | MAY_REPEAT
 )

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from tableferry.errors import PlanError
 from tableferry.functions.charsets import UTF_8, UTF_16BE, charset_named
 from tableferry.jobs import quality
+from tableferry.jobs.ledger import Ledger
+from tableferry.operators.audit import audit_in_charsets
 from tableferry.operators.charset_detection import propose_repairs
 from tableferry.plans.tables import ColumnPlan
 from tableferry.runtime import union_all
+from tableferry.storage.tables import TableGroup
+from tableferry.workflows.copying import copy_with_quarantine
 from tests.builders import frame, planned
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 # Bytes on both sides of every boundary that the encodings care about.
 EDGE_BYTES = {
@@ -73,6 +77,73 @@ def test_every_short_byte_string(spark, codec):
     assert_rows(actual, [*map(expected, values), (None,) * 6])
 
 
+def span(first: int, last: int) -> set[int]:
+    return set(range(first, last + 1))
+
+
+UPPER = span(0xA1, 0xFE)
+# The bytes that may stand in each place of a character beyond ASCII.
+WIDE_FORMS = {
+    "JA16SJIS": [
+        [span(0xA1, 0xDF)],
+        [span(0x81, 0x9F) | span(0xE0, 0xFC), span(0x40, 0xFC) - {0x7F}],
+    ],
+    "gbk": [[span(0x81, 0xFE), span(0x40, 0xFE) - {0x7F}]],
+    "EUC-JP": [[UPPER, UPPER], [{0x8F}, UPPER, UPPER], [{0x8E}, span(0xA1, 0xDF)]],
+    "big5": [[span(0x81, 0xFE), span(0x40, 0x7E) | UPPER]],
+    "euc_kr": [[UPPER, UPPER]],
+}
+
+
+@pytest.mark.parametrize("name", WIDE_FORMS)
+def test_cut_and_stray_bytes_of_multi_byte_sets(spark, name):
+    def splits(value: bytes) -> bool:
+        return not value or any(
+            all(map(set.__contains__, form, value)) and splits(value[len(form) :])
+            for form in [[span(0, 0x7F)], *WIDE_FORMS[name]]
+            if len(form) <= len(value)
+        )
+
+    edges = bytes.fromhex("00 0A 3F 40 7E 7F 80 81 85 8E 8F 9F A0 A1 DF E0 FC FD FE FF")
+    values = [bytes(value) for size in range(4) for value in product(edges, repeat=size)]
+    raw, rows = F.col("raw"), frame(spark, "raw binary", *zip(values), (None,)).repartition(4)
+    expected = [(value, not splits(value)) for value in values]
+    assert_rows(rows.select(raw, charset_named(name).is_invalid(raw)), [*expected, (None, None)])
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "unassigned"),
+    [
+        ("shift_jis", "表示ｶﾅ", b"\x85\x40"),
+        ("euc_jp", "表示ｶﾅ丂", b"\xa9\xa1"),
+        ("gbk", "简体乗", b"\x81"),
+        ("big5", "許功蓋", b"\x81\x40"),
+        ("euc_kr", "한국어", b"\xad\xa1"),
+    ],
+)
+def test_multi_byte_text_is_loaded_unless_it_has_no_meaning(spark, target, name, text, unassigned):
+    texts = [f"{text} 100%+\0", "", f"{text}a" * 100_000]
+    values = [*(text.encode(name) for text in texts), None, unassigned]
+    rows = frame(spark, "id bigint, label binary", *enumerate(values))
+    label = ColumnPlan("LABEL", "CLOB", strip_zeros=True)
+    table = planned(rows, label, charset=charset_named(name))
+    quarantine = target.table("app", "t", "quarantine")
+    stored = copy_with_quarantine(table, target.table("app", "t"), quarantine)
+    assert_rows(stored, enumerate([*(text.rstrip("\0") for text in texts), None]))
+    assert_rows(quarantine.read().select("label"), [(unassigned,)])
+
+
+def test_an_audit_in_several_sets_reads_once_and_stores_its_counts(spark, small_dir, target):
+    charsets = {name: charset_named(name) for name in WIDE_FORMS}
+    plan = physical_plan(audit_in_charsets(Ledger(spark, small_dir).dossiers(), charsets))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    found = quality.audit_charsets(spark, small_dir, target.folder.path, ["gbk", "AL32UTF8"])
+    counts = TableGroup(target.folder / "logs/charsets").read("counts").drop("schema_name")
+    assert_rows(counts, found.groupBy("charset", "table_name").count())
+    with pytest.raises(PlanError, match="unsupported character set"):
+        quality.audit_charsets(spark, small_dir, national_charset="no such set")
+
+
 def test_long_national_text_does_not_exhaust_the_stack(spark):
     text = "aĀ😀" * 200_000
     raw = F.col("raw")
@@ -87,7 +158,7 @@ def test_source_names_are_understood():
     assert charset_named("AL16UTF16") is UTF_16BE
 
 
-@pytest.mark.parametrize("name", ["Shift_JIS", "UTF-16LE", "no such set"])
+@pytest.mark.parametrize("name", ["ISO-2022-JP", "UTF-16LE", "no such set"])
 def test_unsupported_character_sets_are_refused(spark, small_dir, name):
     with pytest.raises(PlanError, match="unsupported character set"):
         quality.invalid_encoding(spark, small_dir, charset=name)
