@@ -6,11 +6,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.names import fold
+from tableferry.functions.sql import literal
 from tableferry.jobs.ledger import ACCOUNTS, DOSSIERS, POSTINGS, Ledger, open_source, open_target
 from tableferry.operators import load, validation
+from tableferry.operators.enforcement import BROKEN_RULES, WAVE
 from tableferry.plans.constraints import ForeignKey, Key, UniqueIndex, checks_from_source
 from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.workflows.constraints import Verdict, validate_constraints, violations
+from tableferry.workflows.enforcement import ADDRESS, QUARANTINED, enforced_tables, load_enforcing
 from tableferry.workflows.preparation import Preparation
 
 KEYS = (
@@ -109,6 +112,26 @@ def migrate_indexes(
     return report.selectExpr("table_name", "constraint_name AS index_name", "violating_rows")
 
 
+def enforce_constraints(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, source_id: int | None = None
+) -> DataFrame:
+    """Load only rows on which every declared constraint holds, and list those set aside.
+
+    Wave 0 broke a rule itself, and each later wave lost its parents to the one before.
+    """
+    source, target = open_source(spark, data_dir, source_id), open_target(spark, work_dir)
+    load_enforcing(Preparation(source, target.folder), target)
+    return union_all(
+        rows.selectExpr(
+            f"{literal(name)} AS table_name",
+            f"{ADDRESS} AS row_addr",
+            f"{WAVE} AS wave",
+            f"{BROKEN_RULES} AS broken_rules",
+        )
+        for (_, name), rows in enforced_tables(target, QUARANTINED).items()
+    )
+
+
 def _report(spark: SparkSession, verdicts: Sequence[Verdict]) -> DataFrame:
     return report_frame(
         spark,

@@ -94,3 +94,62 @@ SELECT 'src_accounts' AS table_name, 'ACCOUNTS_CODE_UX' AS index_name,
 UNION ALL
 SELECT 'src_postings', 'POSTINGS_RECENT_UX',
     {_sharing("src_postings", "account_id, booked_on, entry_no")}"""
+
+
+def _shares(*key: str) -> str:
+    complete = " AND ".join(f"{part} IS NOT NULL" for part in key)
+    return f"{complete} AND count(*) OVER (PARTITION BY {', '.join(key)}) > 1"
+
+
+def _judged(table: str, rows: str, broken: dict[str, str], reference: tuple[str, ...] = ()) -> str:
+    """The rows with ``wave`` and ``broken_rules``, given their own faults and their parent."""
+    broken = broken | {f"{c.upper()} NOT NULL": f"t.{c} IS NULL" for c in _REQUIRED[table]}
+    name, parent = "", "CROSS JOIN (SELECT NULL::INT AS lost)"
+    if reference:
+        name, parents, key = reference
+        parent = f"""LEFT JOIN (SELECT {key}, true AS found, max(wave) + 1 AS lost FROM {parents}
+            GROUP BY ALL) USING ({key})"""
+        broken[name] = f"found IS NULL AND list_count([{key}]) = len([{key}])"
+    names = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in broken.items())
+    return f"""
+    SELECT *, if(own = [], lost, 0) AS wave, if(own = [], ['{name}'], own) AS broken_rules
+    FROM (SELECT *, list_sort(list_distinct([{names}])) AS own FROM ({rows}) t {parent})"""
+
+
+_ACCOUNTS = _judged(
+    "src_accounts",
+    "SELECT * REPLACE (replace(account_code, chr(0), '') AS account_code) FROM src_accounts",
+    {
+        "ACCOUNTS_PK": _shares("account_id"),
+        "ACCOUNTS_CODE_UK": _shares("branch", "account_code"),
+        "ACCOUNTS_CODE_UX": _shares("upper(replace(account_code, 'ß', 'ss'))"),
+        "ACCOUNTS_RATE_CK": "NOT rate > 0",
+        "ACCOUNTS_TIER_CK": "tier NOT BETWEEN 1 AND 9",
+        "ACCOUNTS_TIME_CK": "touched_at < opened_on",
+    },
+)
+_POSTINGS = _judged(
+    "src_postings",
+    "FROM src_postings",
+    {
+        "POSTINGS_PK": _shares("account_id", "entry_no"),
+        "POSTINGS_RECENT_UX": _shares("account_id", "booked_on", "entry_no"),
+        "POSTINGS_AMOUNT_CK": "amount = 0 AND channel <> 'AUTO'",
+    },
+    ("POSTINGS_ACCOUNT_FK", "judged_src_accounts", "account_id"),
+)
+_DOSSIERS = _judged(
+    "src_dossiers",
+    "FROM src_dossiers",
+    {"DOSSIERS_PK": f"dossier_id IS NULL OR {_shares('dossier_id')}"},
+    ("DOSSIERS_POSTING_FK", "judged_src_postings", "account_id, entry_no"),
+)
+# Like MIGRATE_CONSTRAINTS, this knows the ledger's rules by name.
+ENFORCE_CONSTRAINTS = f"""
+WITH judged_src_accounts AS ({_ACCOUNTS}), judged_src_postings AS ({_POSTINGS}),
+    judged_src_dossiers AS ({_DOSSIERS})
+""" + union_of(
+    f"""SELECT '{table}' AS table_name, {address} AS row_addr, wave, broken_rules
+    FROM judged_{table} WHERE wave IS NOT NULL"""
+    for table, address in ADDRESS.items()
+)

@@ -30,7 +30,7 @@ def missing_values(table: PlannedTable) -> DataFrame:
 
 def offending_keys(table: SourceTable, key: Key) -> DataFrame:
     """The values ``key_1``, ``key_2``, ... that break a key, with ``fault`` and ``row_count``."""
-    keyed, parts = _keyed(table, _columns(table, key.columns))
+    keyed, parts = _keyed(table, key_columns(table, key.columns))
     has_null = " OR ".join(f"{part} IS NULL" for part in parts)
     return (
         _counted(keyed if key.is_primary else keyed.where(f"NOT ({has_null})"), parts)
@@ -41,7 +41,7 @@ def offending_keys(table: SourceTable, key: Key) -> DataFrame:
 
 def key_violations(table: SourceTable, key: Key) -> DataFrame:
     """The addresses of all rows that share a key value or, for a primary key, lack one."""
-    keyed, parts = _keyed(table, _columns(table, key.columns))
+    keyed, parts = _keyed(table, key_columns(table, key.columns))
     sharing = _sharing(keyed, parts).select(_address(table))
     if not key.is_primary:
         return sharing
@@ -56,8 +56,8 @@ def index_violations(table: SourceTable, index: UniqueIndex) -> DataFrame:
 
 def orphans(child: SourceTable, parent: SourceTable, reference: ForeignKey) -> DataFrame:
     """The addresses of the child rows whose parent is missing."""
-    children, parts = _keyed(child, _columns(child, reference.columns))
-    parents, _ = _keyed(parent, _columns(parent, reference.parent_columns))
+    children, parts = _keyed(child, key_columns(child, reference.columns))
+    parents, _ = _keyed(parent, key_columns(parent, reference.parent_columns))
     referring = children.where(_complete(parts))
     return skew_join(referring, parents, parts, "left_anti").select(_address(child))
 
@@ -87,7 +87,8 @@ def check_violations(table: SourceTable, checks: Sequence[Check]) -> DataFrame:
     return flagged(table.rows, broken, [row_address(table.address)], "constraint_name")
 
 
-def _columns(table: SourceTable, source_names: Sequence[str]) -> list[str]:
+def key_columns(table: SourceTable, source_names: Sequence[str]) -> list[str]:
+    """The quoted fields that hold these dictionary columns; it is an error if one is missing."""
     fields = [table.field(name) for name in source_names]
     if None in fields:
         raise PlanError(f"{table.name} lacks one of the columns {', '.join(source_names)}")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tableferry.functions.expressions import translated_expression
+from tableferry.functions.names import fold
 from tableferry.plans.tables import TableName, in_dictionary_order, metadata_by_table
 from tableferry.runtime import collect_metadata, report_frame, union_all
 
@@ -92,6 +93,16 @@ def checks_from_source(
     return [Check(name, table, text) for name, text in collect_metadata(translated, "checks")]
 
 
+def not_null_checks(columns: DataFrame, tables: Iterable[TableName]) -> list[Check]:
+    """A check, named like ``HOLDER NOT NULL``, for each catalog column that must have a value."""
+    required = metadata_by_table(columns.where("NOT nullable"), tables, "required columns")
+    return [
+        Check(f"{name} NOT NULL", table, f'"{fold(name)}" IS NOT NULL')
+        for table, rows in sorted(required.items())
+        for name in sorted({row.column_name for row in rows})
+    ]
+
+
 def table_indexes(index_expressions: DataFrame, tables: Iterable[TableName]) -> list[Index]:
     """The indexes that this relation of one source's catalog lists on the given tables."""
     entries = index_expressions.selectExpr(

@@ -69,17 +69,21 @@ def validate_constraints(
                 parts[_part(verdict.constraint)] = f"{found.folder.name}/_number={n}"
         return verdicts
 
-    groups = defaultdict(list)
-    for constraint in constraints:
-        groups[constraint.table if isinstance(constraint, Check) else constraint].append(constraint)
-    verdicts = [
-        v for some in run_concurrently(target.spark, evaluate, groups.values()) for v in some
-    ]
+    evaluated = run_concurrently(target.spark, evaluate, by_scan(constraints))
+    verdicts = [verdict for some in evaluated for verdict in some]
     log.publish(StructType.fromDDL(VIOLATIONS_SCHEMA), parts)
     target.log_failures([failure_of(v.constraint, v.problem) for v in verdicts if v.failed])
     return verdicts
 
 
+def by_scan(constraints: Sequence[Constraint]) -> list[list[Constraint]]:
+    """The groups that ``violations`` takes: a table's checks together, and all others alone."""
+    groups = defaultdict(list)
+    for constraint in constraints:
+        groups[constraint.table if isinstance(constraint, Check) else constraint].append(constraint)
+    return list(groups.values())
+
+
 def violations(group: Sequence[Constraint], tables: Mapping[TableName, SourceTable]) -> DataFrame:
     """The rows that break a single constraint, or any of several checks of one table."""
     first = group[0]
