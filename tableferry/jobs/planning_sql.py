@@ -204,3 +204,39 @@ reach AS (
         FROM reach r JOIN links l ON l.source_id = r.source_id AND l.one = r.fellow)
 SELECT source_id, schema_name, min(fellow) AS group_name, count(*) AS group_size
 FROM reach GROUP BY ALL"""
+
+
+PLAN_IMPACT = f"""
+WITH RECURSIVE flags AS (
+    SELECT DISTINCT source_id, orig_schema AS schema_name, orig_table AS table_name, migrate
+    FROM ({MIGRATION_PLAN})),
+causes AS (
+    SELECT DISTINCT source_id, schema_name AS cause_schema, table_name AS cause_table,
+        if(migrate IS NULL, 'unplanned', 'edited') AS reason
+    FROM (
+        SELECT source_id, owner_name AS schema_name, object_name AS table_name
+        FROM dict_objects WHERE dict_view = 'tables'
+    ) LEFT JOIN flags USING (source_id, schema_name, table_name)
+    WHERE migrate IS NOT TRUE),
+defined AS (
+    SELECT *, count(*) OVER (PARTITION BY source_id) AS longest FROM ({catalog.CATALOG_VIEWS})),
+lost AS (
+    SELECT *, cause_schema AS lost_schema, cause_table AS lost_name, 0 AS steps FROM causes
+    UNION
+    SELECT l.* REPLACE (v.schema_name AS lost_schema, v.view_name AS lost_name, steps + 1 AS steps)
+    FROM lost l JOIN defined v ON v.source_id = l.source_id AND steps < longest
+        AND contains(definition, '"' || lost_schema || '"."' || lost_name || '"')),
+needs (source_id, lost_schema, lost_name, kind, schema_name, table_name, object_name) AS (
+    SELECT source_id, schema_name, view_name, 'view', schema_name, view_name, view_name FROM defined
+    UNION ALL
+    SELECT source_id, schema_name, table_name, 'trigger', schema_name, table_name, trigger_name
+    FROM ({catalog.CATALOG_TRIGGERS})
+    UNION ALL
+    SELECT source_id, remote_schema, remote_table, 'foreign key', schema_name, table_name,
+        constraint_name
+    FROM ({catalog.CATALOG_FOREIGN_KEYS}) JOIN flags USING (source_id, schema_name, table_name)
+    WHERE migrate)
+SELECT source_id, cause_schema, cause_table, reason, kind, schema_name, table_name, object_name,
+    min(if(kind = 'view', steps, steps + 1)) AS distance
+FROM lost JOIN needs USING (source_id, lost_schema, lost_name)
+WHERE kind <> if(steps = 0, 'view', 'foreign key') GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Dependency levels and connected components of one graph per source database.
+"""Dependency levels, distances and connected components of one graph per source database.
 
 Edges are distinct rows of ``source_id``, ``node`` and ``target``. All graphs are solved together,
 by joins over stored intermediate tables, so one source's graph may be of any size.
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tableferry.operators.chains import chain_ends
 from tableferry.operators.components import connected_components
 from tableferry.operators.lookup import Lookup
+from tableferry.runtime import union_all
 from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.storage.parquet import write_fresh
 
 EDGE = ["source_id", "node", "target"]
+# The stored parts of a search are joined into one beyond this many.
+MAX_PARTS = 16
 
 
 def levels(edges: DataFrame) -> DataFrame:
@@ -37,6 +40,41 @@ def components(edges: DataFrame) -> DataFrame:
     return labelled.selectExpr("node.source_id", "node.name AS node", "component", "size")
 
 
+def distances(starts: DataFrame, edges: DataFrame, scratch: Folder) -> DataFrame:
+    """Per ``origin``, each ``node`` that one or more edges lead to, and the least ``distance``.
+
+    ``starts`` gives each origin the node to set out from. The search is breadth-first, in strides:
+    as long as the walks of twice the length are no more numerous, they take the place of the edges.
+    So long chains need few passes, and a hub never has its two sides paired.
+    """
+    walks, stride, depth = Lookup.store(edges.select("node", "target").distinct(), scratch), 1, 0
+    frontier = starts.selectExpr("origin", "node", "0 AS distance")
+    parts = [frontier.limit(0)]
+    while True:
+        ahead = (
+            walks.join(frontier, ["node"])
+            .groupBy("origin", F.col("target").alias("node"))
+            .agg(F.expr(f"min(distance) + {stride} AS distance"))
+        )
+        new = write_fresh(ahead.join(union_all(parts), ["origin", "node"], "left_anti"), scratch)
+        if not new.row_count:
+            return union_all(parts)
+        parts, depth = [*parts, new.read()], depth + stride
+        if len(parts) > MAX_PARTS:
+            parts = [write_fresh(union_all(parts), scratch).read()]
+        if depth == 2 * stride and _double_walk_count(walks.rows) <= walks.row_count:
+            onward = walks.select("node AS target", "target AS end").join(walks.rows, ["target"])
+            walks = Lookup.store(onward.selectExpr("node", "end AS target").distinct(), scratch)
+            stride *= 2
+        frontier = union_all(parts).where(f"distance > {depth - stride}")
+
+
+def _double_walk_count(walks: DataFrame) -> float:
+    ends = walks.selectExpr("stack(2, node, true, target, false) AS (middle, leaves)")
+    pairs = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS pairs")
+    return ends.groupBy("middle").agg(pairs).agg(F.sum("pairs")).first()[0] or 0
+
+
 def _qualified(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(
         "struct(source_id, node AS name) AS node", "struct(source_id, target AS name) AS target"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.scope import SCHEMA, TABLE
 from tableferry.operators import graphs
-from tableferry.runtime import union_all
 
 _VIEW = [*SCHEMA, "view_name"]
 
@@ -29,36 +28,44 @@ def table_load_order(tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
 def view_build_order(views: DataFrame, unbuildable: str = "false") -> DataFrame:
     """Each view's build wave, after the views it reads; null if it lies on or behind a cycle.
 
-    A view reads those that its definition names as ``"SCHEMA"."VIEW"``. The names are extracted
-    and joined, so no definition is searched once per view. Views that meet the condition
-    ``unbuildable`` hold up their readers just as a cycle does.
+    A view reads those that its definition names as ``"SCHEMA"."VIEW"``. Views that meet the
+    condition ``unbuildable`` hold up their readers just as a cycle does.
     """
     nodes = views.selectExpr("*", f"{_node_id('schema_name', 'view_name')} AS node")
-    mentions = nodes.selectExpr(
+    targets = nodes.selectExpr(*SCHEMA, "view_name AS name", "node AS target")
+    loops = nodes.where(unbuildable).selectExpr("source_id", "node", "node AS target")
+    edges = mentions(nodes, targets).where("node <> target").union(loops)
+    return _with_levels(nodes, edges).selectExpr(
+        *_VIEW, "degree AS views_read", "level AS build_level"
+    )
+
+
+def mentions(views: DataFrame, targets: DataFrame) -> DataFrame:
+    """An edge from each view's ``node`` to each ``target`` that its ``definition`` names.
+
+    Targets are named by their quoted ``schema_name`` and ``name``. Such names are extracted and
+    joined, so no definition is searched once per target.
+    """
+    found = views.selectExpr(
         "source_id",
         "node",
         f"explode(array_distinct(regexp_extract_all(definition, {_QUALIFIED_NAME}))) AS mention",
     )
-    targets = nodes.selectExpr(
+    spelled = targets.selectExpr(
         "source_id",
-        "node AS target",
-        """concat('"', schema_name, '"."', view_name, '"') AS spelling""",
+        "target",
+        """concat('"', schema_name, '"."', name, '"') AS spelling""",
         f"regexp_extract(spelling, {_QUALIFIED_NAME}) AS mention",
     )
-    matches = mentions.join(targets, ["source_id", "mention"]).where("node <> target")
+    matches = found.join(spelled, ["source_id", "mention"])
     # A name that itself holds a quote was matched only in part, and needs a second look.
     confirmed = (
         matches.where("mention <> spelling")
-        .join(nodes, ["source_id", "node"])
+        .join(views, ["source_id", "node"])
         .where("contains(definition, spelling)")
     )
-    loops = nodes.where(unbuildable).withColumn("target", F.col("node"))
-    edges = union_all(
-        rows.select(graphs.EDGE) for rows in (matches.where("mention = spelling"), confirmed, loops)
-    )
-    return _with_levels(nodes, edges).selectExpr(
-        *_VIEW, "degree AS views_read", "level AS build_level"
-    )
+    exact = matches.where("mention = spelling")
+    return exact.select(graphs.EDGE).union(confirmed.select(graphs.EDGE))
 
 
 def schema_groups(schemas: DataFrame, foreign_keys: DataFrame) -> DataFrame:
