@@ -1,51 +1,43 @@
 """Removal of repeated and nearly repeated lines across a corpus, with built-in functions only.
 
-Each line is normalised and gets a SimHash of its distinct words. The fingerprint is cut into
-blocks. By the pigeonhole principle, two that differ in at most ``d`` bits agree in all but ``d``
-blocks, so they meet in a bucket when lines are filed under every such choice of blocks (Manku, Jain
-and Das Sarma, 2007).
-
-One changed word flips many bits of a short line's SimHash. So lines are also filed under their
-outlines, of which lines that differ in one word always share one, and under samples of their word
-pairs, which mostly survive scattered edits. Edit distance decides which candidates are linked.
+Each normalised line gets SimHash fingerprints, which are cut into blocks. By the pigeonhole
+principle, two that differ in fewer places than there are blocks agree in a whole one, so lines are
+joined on their blocks (Manku, Jain and Das Sarma, 2007). Lengths and the distance between the
+fingerprints rule out chance meetings before any text moves. Edit distance decides on the rest.
 """
 
-from itertools import combinations, pairwise
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.sql import quoted_all
 from tableferry.llm.batches import document_key, text_of
+from tableferry.llm.edit_similarity import with_similarity
+from tableferry.llm.line_fingerprints import (
+    SKETCH,
+    SKETCH_BITS,
+    fingerprint_lines,
+    sketch_distance,
+    with_sketch,
+)
 from tableferry.operators.components import connected_components
 from tableferry.operators.lookup import Lookup
+from tableferry.runtime import release_shuffles
 from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.storage.parquet import write_fresh
 
 # How many lines of one bucket a task handles together, on average at most.
 PAGE_SIZE = 256
-# With how many lines before it in its bucket a line is compared at first.
-NEIGHBOURS = 3
-# Into how many blocks of words a line is cut at least, if it has that many words.
-OUTLINE_BLOCKS = 4
-# How many word pairs of a line are sampled, and how many of them two lines must share to meet.
-SAMPLED_PAIRS, SHARED_PAIRS = 6, 3
+# A line looks at so many lines before it in each bucket, and is first compared with the closest.
+NEIGHBOURS, CLOSEST = 2, 2
 
-_WORD = r"[a-z\p{L}\p{N}\p{M}]+"
+_SEPARATOR = r"[^a-z\p{L}\p{N}\p{M}]"
 _PAGE = ["bucket", "page"]
 
-# A one in each lane of 4 and of 16 bits, and how many words such lanes are made to count.
-_NARROW, _WIDE = 0x1111_1111_1111_1111, 0x0001_0001_0001_0001
-_HANDFUL, _MAX_IN_LANE = 15, (1 << 14) - 1
-_BIT_BY_BIT = """aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(
-    bigint(2 * size(filter(features, h -> getbit(h, bit) = 1)) > size), bit))"""
-
 
 def remove_repeated_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_distance: int = 3,
+    max_distance: int = 72,
     min_similarity: float = 0.8,
 ) -> DataFrame:
     """Per row, the id, the ``text`` that remains, ``n_lines`` and ``removed_lines``.
@@ -56,38 +48,26 @@ def remove_repeated_lines(
     connected group, only the first occurrence stays: that with the lowest id, and within a document
     the first. Lines without a letter or digit always stay, and what stays is not changed.
 
-    Lines are always candidates if one word was replaced, added or dropped, or if their fingerprints
-    differ in at most ``max_distance`` bits. With edits in several words they are so with a
-    probability that rises with the share of adjacent word pairs that they have in common.
+    Candidates agree in a block of their fingerprints, and their sketches of 192 bits differ in at
+    most ``max_distance``. Lines with one edited word all but always are. The chance falls as edits
+    are scattered more densely: to about 95% with a typo in every fifth word of a long line.
 
     A null text is one empty line, and very long texts and lines are compared whole. Null ids come
     first, and a checksum of the text breaks ties between equal ids. Repeated rows count as one
     document and all get its result. Other columns are ignored, and an empty table gives an empty
-    result. A retried task must get its rows of ``docs`` in the same order, as from a stored table.
+    result.
     """
-    if not 0 <= max_distance < 32:
-        raise ValueError("max_distance must be from 0 to 31")
+    if not 0 <= max_distance <= SKETCH_BITS:
+        raise ValueError(f"max_distance must be from 0 to {SKETCH_BITS}")
     folder = scratch_folder(docs.sparkSession, "repeated-lines")
     documents = docs.select(
         document_key(id_col, text_col).alias("key"),
         F.split(text_of(text_col), "\n").alias("lines"),
     )
-    raw_lines = documents.select("key", F.posexplode_outer("lines").alias("number", "raw"))
     with folder.fresh_child("search") as scratch:
-        occurrences = write_fresh(fingerprint_lines(raw_lines), scratch).read()
-        written = write_fresh(
-            occurrences.groupBy("line").agg(
-                F.expr("min(struct(key, number)) AS first"),
-                F.expr("count(*) > 1 AS repeats"),
-                F.expr("any_value(outlines) AS outlines"),
-                F.expr("any_value(sample) AS sample"),
-            ),
-            scratch,
-        )
-        lines = written.read()
-        members = _bucket_members(lines, written.row_count, max_distance, scratch)
-        roots = _groups(members, lines, raw_lines, min_similarity, scratch)
-        removed = Lookup.store(_later_occurrences(occurrences, lines, roots, scratch), folder)
+        occurrences = write_fresh(normalised_lines(documents), scratch).read()
+        roots = _groups(occurrences, max_distance, min_similarity, scratch)
+        removed = Lookup.store(_later_occurrences(occurrences.drop("text"), roots, scratch), folder)
 
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     return removed.join_sparse(documents, ["key"], "left", skewed=False).select(
@@ -98,252 +78,143 @@ def remove_repeated_lines(
     )
 
 
-def fingerprint_lines(raw_lines: DataFrame) -> DataFrame:
-    """Replace ``raw`` by ``line``, ``outlines`` and ``sample``, leaving out lines without words.
+def normalised_lines(documents: DataFrame) -> DataFrame:
+    """The ``key``, ``number`` and normalised ``text`` of each of the ``lines`` that has a word.
 
-    ``line`` holds the SimHash and a hash of the sequence of words. These 128 bits stand for the
-    normalised line until its text is needed.
-
-    Spark interprets functions over arrays, but compiles aggregates. So each line is exploded into
-    handfuls of words, whose bits are counted side by side in the lanes of a few 64-bit sums.
+    ``line`` holds 96 bits of hashes and the length, and stands for the text until that is needed.
     """
-    place = quoted_all(raw_lines.drop("raw").columns)
-    carried = [*place, "outlines", "sample"]
-    handfuls = (
-        raw_lines.withColumn("words", F.transform(_words("raw"), lambda word: F.xxhash64(word)))
-        .selectExpr("*", f"{_outlines()} AS outlines", f"{_sampled_pairs()} AS sample")
-        .selectExpr(*carried, "xxhash64(words) AS digest", "array_distinct(words) AS features")
-        # Without a number of their own, repeated rows would be counted into the same lanes.
-        .selectExpr("*", "size(features) AS size", "monotonically_increasing_id() AS copy")
-        .selectExpr("*", f"IF(size > {_MAX_IN_LANE}, {_BIT_BY_BIT}, NULL) AS counted")
-        .selectExpr("*", f"explode(sequence(0, IF(isnull(counted), size, 0), {_HANDFUL})) AS first")
-        .selectExpr("*", *(f"nvl(get(features, first + {n}), 0) AS h{n}" for n in range(_HANDFUL)))
-        .selectExpr("*", *(f"{_narrow_lanes(bit)} AS narrow{bit}" for bit in range(4)))
-    )
-    sums = (
-        F.expr(f"sum(shiftright(narrow{bit % 4}, {bit // 4 * 4}) & {15 * _WIDE}L) AS wide{bit}")
-        for bit in range(16)
-    )
-    # With this added, the top bit of a lane comes on just with the majority.
-    bias = f"({_MAX_IN_LANE} - size DIV 2) * {_WIDE}L"
-    bits = (f"shiftleft(shiftright(wide{bit} + {bias}, 14) & {_WIDE}L, {bit})" for bit in range(16))
-    line = f"struct(nvl(counted, {' | '.join(bits)}) AS fingerprint, digest) AS line"
+    # Single blanks, which are nearly all separators, are passed over rather than replaced.
+    spaced = F.regexp_replace(F.lower("raw"), f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))", " ")
+    line = "struct(xxhash64(text) AS digest, crc32(text) AS checksum, length(text) AS length)"
     return (
-        handfuls.groupBy(*carried, "copy", "digest", "counted")
-        .agg(F.max("size").alias("size"), *sums)
-        .where("size > 0")
-        .selectExpr(*carried, line)
+        documents.select("key", F.posexplode_outer("lines").alias("number", "raw"))
+        # The one-element explode keeps Spark from normalising each line again for the filter.
+        .select("key", "number", F.explode_outer(F.array(F.trim(spaced))).alias("text"))
+        .where("text <> ''")
+        .withColumn("line", F.expr(line))
     )
 
 
-def block_masks(line_count: int, max_distance: int) -> list[int]:
-    """The bits of each choice of blocks under which a line is filed.
-
-    Any number of blocks finds the same pairs. This takes the fewest that give eight times as many
-    buckets as lines, so that chance meetings stay rare in a corpus of any size.
-    """
-    count = max_distance + 1
-    while 64 * (count - max_distance) < count * (line_count.bit_length() + 3) and count < 64:
-        count += 1
-    cuts = [64 * block // count for block in range(count + 1)]
-    blocks = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
-    masks = (sum(choice) for choice in combinations(blocks, count - max_distance))
-    return [mask - (mask >> 63 << 64) for mask in masks]
-
-
-def _words(raw: str) -> Column:
-    return F.regexp_extract_all(F.lower(raw), F.lit(_WORD), 0)
-
-
-def _outlines() -> str:
-    """Hashes of ``words`` without each of its blocks in turn.
-
-    Blocks before the gap count from the start and the others from the end, so that an added word
-    shifts none of them. A line is also cut as if it had one more word, to meet the lines that do.
-    """
-
-    def cut_for(length: str) -> str:
-        width = f"greatest(1, int({length} DIV {OUTLINE_BLOCKS}))"
-        last = f"(int({length} DIV {width}) - 1)"
-        after = f"({last} - gap) * {width}"
-        return f"""transform(sequence(0, {last}), gap -> xxhash64(
-            slice(words, 1, gap * {width}), slice(words, size(words) + 1 - {after}, {after})))"""
-
-    return f"array_union({cut_for('greatest(1, size(words))')}, {cut_for('(size(words) + 1)')})"
-
-
-def _sampled_pairs() -> str:
-    """The lowest hashes of adjacent ``words``, the line's start and end counting as words."""
-    pairs = "zip_with(array_prepend(words, 0L), array_append(words, 0L), (a, b) -> hash(a, b))"
-    return f"slice(sort_array(array_distinct({pairs})), 1, {SAMPLED_PAIRS})"
-
-
-def _word_entries(lines: DataFrame) -> DataFrame:
-    """Each ``line`` with a ``bucket`` per outline and per choice of its sampled pairs."""
-    choices = (
-        f"IF(size(sample) > {choice[-1]}, "
-        f"xxhash64({', '.join(f'sample[{n}]' for n in choice)}), NULL)"
-        for choice in combinations(range(SAMPLED_PAIRS), SHARED_PAIRS)
-    )
-    buckets = f"explode(concat(outlines, array({', '.join(choices)}))) AS bucket"
-    return lines.selectExpr("line", buckets).where("bucket IS NOT NULL")
-
-
-def _narrow_lanes(bit: int) -> str:
-    """How often every fourth bit from ``bit`` on is set in a handful, in lanes of four bits."""
-    first, *others = (f"(shiftright(h{n}, {bit}) & {_NARROW}L)" for n in range(_HANDFUL))
-    # The sign bit is flipped during the sum, so that the top lane cannot overflow.
-    return f"(({first} ^ {-1 << 63}L) + {' + '.join(others)}) ^ {-1 << 63}L"
-
-
-def _bucket_members(
-    lines: DataFrame, line_count: int, max_distance: int, scratch: Folder
-) -> DataFrame:
-    """The lines that may have a close one in their ``bucket``, with their ``page`` in it.
-
-    ``before`` are a line's neighbours, and ``crowded`` says that these do not cover all pairs.
-    ``reach`` is the number of bits in which candidates may differ: any in a bucket of shared words.
+def _groups(
+    occurrences: DataFrame, max_distance: int, min_similarity: float, scratch: Folder
+) -> Lookup:
+    """The ``root`` of every linked line, or ``node``, without forming all pairs of a bucket.
 
-    Lines that meet by chance are mostly two or three. Their fingerprints follow from the least, the
-    greatest and the exclusive or of all, so such a bucket is judged while it is counted.
+    First each line is compared with its closest neighbours, which connects most variants of a line.
+    Then only the lines outside the largest group of their bucket are compared with the others in
+    it, which finds every link that could still join two groups.
     """
-    masks = F.lit(block_masks(line_count, max_distance)).cast("array<bigint>")
-    entries = lines.select("line", F.explode(masks).alias("mask")).selectExpr(
-        "line", "line.fingerprint & mask AS bucket"
-    )
-    nearest = "least(bit_count(low ^ high), bit_count(all ^ low), bit_count(all ^ high))"
-    promising = (
-        entries.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("line.fingerprint").alias("low"),
-            F.max("line.fingerprint").alias("high"),
-            F.bit_xor("line.fingerprint").alias("all"),
+    members = _bucket_members(occurrences, scratch)
+    suspects = Lookup.store(members.select("entry.line").distinct(), scratch)
+    fetched = suspects.join_sparse(occurrences.select("line", "text"), ["line"], "left_semi")
+    texts = Lookup.store(fetched.distinct(), scratch)
+    is_candidate = _is_candidate(max_distance, min_similarity)
+
+    tried = _verified(_closest_neighbours(members, is_candidate), texts, min_similarity, scratch)
+    roots = connected_components(tried.where("similar"), scratch)
+    others = _pairs_across_groups(members, roots, is_candidate, scratch)
+    others = others.join(tried, ["node", "target"], "left_anti")
+    links = _verified(others, texts, min_similarity, scratch).where("similar").drop("similar")
+    if links.isEmpty():
+        return roots
+    for end in ("node", "target"):
+        links = roots.select(f"node AS {end}", "root").join(links, [end], "left")
+        links = links.withColumn(end, F.coalesce("root", end)).drop("root")
+    mergers = connected_components(links, scratch)
+    renamed = mergers.select("node AS root", "root AS merged").join(roots.rows, ["root"], "left")
+    newcomers = mergers.rows.join(roots.rows, "node", "left_anti")
+    return Lookup.store(newcomers.union(renamed.selectExpr("node", "nvl(merged, root)")), scratch)
+
+
+def _bucket_members(occurrences: DataFrame, scratch: Folder) -> DataFrame:
+    """Each line that shares a ``bucket``, as ``entry``, with its ``page`` among those ``pages``."""
+    written = write_fresh(fingerprint_lines(occurrences), scratch)
+    release_shuffles(scratch.spark)
+    with written.folder:
+        entries = with_sketch(written.read()).select(
+            F.explode("blocks").alias("bucket"), F.struct("line", *SKETCH).alias("entry")
         )
-        .where(f"size > 3 OR size > 1 AND {nearest} <= {max_distance}")
-    )
-    by_words = _word_entries(lines)
-    shared = by_words.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = promising.selectExpr("bucket", "size", f"{max_distance} AS reach")
-    sizes = Lookup.store(buckets.union(shared.selectExpr("*", "64 AS reach")), scratch)
-    paged = sizes.join_sparse(entries.union(by_words), ["bucket"]).selectExpr(
-        "*", f"int(ceil(size / {PAGE_SIZE})) AS pages", "pmod(hash(line), pages) AS page"
-    )
-    page = Window.partitionBy(_PAGE)
-    close_mates = "filter(mates, mate -> bit_count(mate ^ line.fingerprint) <= reach)"
-    before = (F.lag("line", step + 1).over(page.orderBy("line")) for step in range(NEIGHBOURS))
-    crowded = (F.col("pages") > 1) | (F.count("*").over(page) > NEIGHBOURS + 1)
-    suspects = (
-        paged.withColumn("mates", F.collect_list("line.fingerprint").over(page))
-        .where(f"pages > 1 OR size({close_mates}) > 1")
-        .withColumns({"before": F.array(*before), "crowded": crowded})
-        .select(*_PAGE, "pages", "line", "reach", "before", "crowded")
-    )
-    return write_fresh(suspects, scratch).read()
+        sizes = entries.groupBy("bucket").count().where("count > 1")
+        shared = sizes.selectExpr("bucket", f"int(ceil(count / {PAGE_SIZE})) AS pages")
+        members = Lookup.store(shared, scratch).join_sparse(entries, ["bucket"])
+        release_shuffles(scratch.spark)
+        page = F.expr("pmod(hash(bucket, entry.line), pages)")
+        return write_fresh(members.withColumn("page", page), scratch).read()
 
 
-def _groups(
-    members: DataFrame,
-    lines: DataFrame,
-    raw_lines: DataFrame,
-    min_similarity: float,
-    scratch: Folder,
-) -> Lookup:
-    """The ``root`` of every linked line, or ``node``, without forming all pairs of a bucket.
+def _is_candidate(max_distance: int, min_similarity: float) -> Column:
+    """Whether the entries ``one`` and ``other`` are close enough for their texts to be compared."""
+    lengths = "one.line.length, other.line.length"
+    return F.expr(f"""{sketch_distance("one", "other")} <= {max_distance}
+        AND least({lengths}) >= {min_similarity} * greatest({lengths})""")
 
-    First each line is compared with a few neighbours. That settles the small buckets, and connects
-    most variants of a common line. Then only the lines outside the largest group of their bucket
-    are compared with all others in it, which finds every link that could still join two groups.
-    """
-    is_close = F.expr("bit_count(node.fingerprint ^ target.fingerprint) <= reach")
-    crowded = members.where("crowded").drop("before")
-    neighbours = members.selectExpr("line AS node", "explode(before) AS target")
-    neighbours = write_fresh(_unordered(neighbours.where(is_close)), scratch).read()
 
-    wanted = neighbours.selectExpr("explode(array(node, target)) AS line")
-    places = lines.join(wanted.union(crowded.select("line")).distinct(), "line", "left_semi")
-    fetched = Lookup.store(places.select("line", "first.*"), scratch).join_sparse(
-        raw_lines, ["key", "number"], skewed=False
+def _closest_neighbours(members: DataFrame, is_candidate: Column) -> DataFrame:
+    page = Window.partitionBy(_PAGE).orderBy("entry.line")
+    before = F.array(*(F.lag("entry", step + 1).over(page) for step in range(NEIGHBOURS)))
+    option = f"struct({sketch_distance('one', 'other')} AS distance, other.line)"
+    return (
+        members.select(F.col("entry").alias("one"), before.alias("before"))
+        .select("one", F.explode("before").alias("other"))
+        .where(is_candidate)
+        .select(F.col("one.line").alias("node"), F.expr(f"{option} AS option"))
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("option")))
+        .where(F.col("place") <= CLOSEST)
+        .selectExpr("node", "option.line AS target")
+        .distinct()
     )
-    normalised = fetched.select("line", F.array_join(_words("raw"), " ").alias("text"))
-    texts = Lookup.store(normalised.distinct(), scratch)
-
-    roots = connected_components(_similar(neighbours, texts, min_similarity), scratch)
-    labelled = roots.select("node AS line", "root").join(crowded, ["line"], "left")
-    labelled = write_fresh(labelled.withColumn("root", F.expr("nvl(root, line)")), scratch).read()
-    others = _unordered(_pairs_across_groups(labelled, scratch).where(is_close))
-    links = write_fresh(_similar(others, texts, min_similarity), scratch)
-    if not links.row_count:
-        return roots
-    return connected_components(links.read().union(roots.rows), scratch)
 
 
-def _pairs_across_groups(labelled: DataFrame, scratch: Folder) -> DataFrame:
-    largest = (
+def _pairs_across_groups(
+    members: DataFrame, roots: Lookup, is_candidate: Column, scratch: Folder
+) -> DataFrame:
+    labelled = roots.join(members.withColumn("node", F.col("entry.line")), ["node"], "left", False)
+    labelled = labelled.withColumn("root", F.coalesce("root", "node")).drop("node")
+    mixed = (
         labelled.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max_by(root, count) AS root"))
+        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
     )
-    outsiders = (
-        Lookup.store(largest, scratch)
-        .join(labelled, ["bucket", "root"], "left_anti")
-        .selectExpr(
-            "bucket", "line AS node", "root AS own_root", "explode(sequence(0, pages - 1)) AS page"
-        )
+    open_buckets = Lookup.store(mixed.drop("groups"), scratch)
+    unsettled = write_fresh(open_buckets.join_sparse(labelled, ["bucket"]), scratch).read()
+    outsiders = unsettled.where("root <> largest").selectExpr(
+        "bucket", "entry AS one", "root AS own_root", "explode(sequence(0, pages - 1)) AS page"
+    )
+    everyone = unsettled.selectExpr(*_PAGE, "entry AS other", "root")
+    return (
+        outsiders.join(everyone.hint("merge"), _PAGE)
+        .where(is_candidate & (F.col("root") != F.col("own_root")))
+        .select(F.greatest("one.line", "other.line"), F.least("one.line", "other.line"))
+        .toDF("node", "target")
+        .distinct()
     )
-    everyone = labelled.selectExpr(*_PAGE, "line AS target", "root", "reach")
-    return outsiders.join(everyone.hint("merge"), _PAGE).where("root <> own_root")
-
-
-def _unordered(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.select(F.least("node", "target"), F.greatest("node", "target"))
-    return ordered.toDF("node", "target").distinct()
-
 
-def _similar(pairs: DataFrame, texts: Lookup, min_similarity: float) -> DataFrame:
-    """The pairs whose edit distance is small enough.
 
-    That distance takes quadratic time. But it is at most the sum of the distances between the
-    lines' words, or stretches of words, taken in order. These sums are cheap and accept most pairs.
-    Stretches pay off only in long lines.
-    """
+def _verified(pairs: DataFrame, texts: Lookup, min_similarity: float, scratch: Folder) -> DataFrame:
+    """The stored pairs, each marked as ``similar`` or not."""
+    pairs = write_fresh(pairs, scratch).read()
     for end, name in (("node", "a"), ("target", "b")):
         pairs = texts.select(f"line AS {end}", f"text AS {name}").join(pairs, [end])
-    allowed = f"int(floor((1 - {min_similarity}) * greatest(length(a), length(b))))"
+    judged = with_similarity(pairs.select("node", "target", "a", "b"), min_similarity)
+    return write_fresh(judged, scratch).read()
 
-    def in_stretches(words: int) -> str:
-        stretch = f"'(?:[^ ]++ ?){{1,{words}}}+'"
-        distances = f"""zip_with(
-            regexp_extract_all(a, {stretch}, 0), regexp_extract_all(b, {stretch}, 0),
-            (x, y) -> IF(x = y, 0, levenshtein(nvl(x, ''), nvl(y, ''))))"""
-        return f"aggregate({distances}, 0, (sum, distance) -> sum + distance)"
 
-    return pairs.where(
-        f"""CASE WHEN abs(length(a) - length(b)) > {allowed} THEN false
-                 WHEN {in_stretches(1)} <= {allowed} THEN true
-                 WHEN length(a) < 2000 THEN levenshtein(a, b, {allowed}) >= 0
-                 WHEN {in_stretches(20)} <= {allowed} THEN true
-                 WHEN {in_stretches(200)} <= {allowed} THEN true
-                 ELSE levenshtein(a, b, {allowed}) >= 0 END"""
-    ).select("node", "target")
-
-
-def _later_occurrences(
-    occurrences: DataFrame, lines: DataFrame, roots: Lookup, scratch: Folder
-) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, roots: Lookup, scratch: Folder) -> DataFrame:
     """Per document that loses lines, their sorted numbers as ``removed``."""
-    grouped = (
-        roots.select("node AS line", "root")
-        .join(lines, ["line"], "left", skewed=False)
-        .where("repeats OR root IS NOT NULL")
-        .selectExpr("line", "first", "nvl(root, line) AS root")
+    grouped = roots.select("node AS line", "root").join_sparse(occurrences, ["line"], "left")
+    grouped = grouped.selectExpr("nvl(root, line) AS root", "struct(key, number) AS place")
+    keepers = (
+        grouped.groupBy("root")
+        .agg(F.min("place").alias("keeper"), F.count("*").alias("count"))
+        .where("count > 1")
     )
-    keepers = Lookup.store(grouped.groupBy("root").agg(F.min("first").alias("keeper")), scratch)
-    kept_at = Lookup.store(keepers.join(grouped, ["root"]).select("line", "keeper"), scratch)
     return (
-        kept_at.join_sparse(occurrences, ["line"])
-        .where("struct(key, number) <> keeper")
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_set(number)) AS removed"))
+        Lookup.store(keepers.drop("count"), scratch)
+        .join_sparse(grouped, ["root"])
+        .where("place <> keeper")
+        .groupBy("place.key")
+        .agg(F.expr("sort_array(collect_set(place.number)) AS removed"))
     )
