@@ -18,32 +18,40 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.llm import bloom
 from tableferry.llm.arrays import (
     GOLDEN_GAMMA,
     NOT_WHITESPACE,
     Terms,
     binary_array,
+    flat_bytes,
     hash_terms,
+    list_array,
     mix,
-    offsets_of,
     segment_sums,
     split_words,
 )
 from tableferry.llm.batches import column, per_text, summarise, text_of
-from tableferry.llm.vocabulary import MAX_BROADCAST_TERMS, count_terms, sum_over_terms
+from tableferry.llm.vocabulary import (
+    MAX_BROADCAST_TERMS,
+    count_terms,
+    least_frequent_count,
+    sum_over_terms,
+)
 from tableferry.operators.lookup import Lookup
-from tableferry.runtime import union_all
+from tableferry.operators.skew import skew_join
+from tableferry.runtime import release_shuffles, union_all
 from tableferry.storage.folders import Folder, scratch_folder
 from tableferry.storage.parquet import write_fresh
 
 # No word is empty, so the empty term can stand for the end of a text and the start of the next.
 _END = pa.array([b""], pa.large_binary())
-# No word holds a blank, so a blank and a hash can stand for a sequence among the words.
-_SEQUENCE_TERM = np.dtype([("blank", "S1"), ("hash", ">i8")])
-_SEQUENCE_KEY = "unhex('20' || lpad(hex(hash), 16, '0'))"
 # A Bloom filter takes 32 MiB at most. A fuller one lets more rows into a shuffle, but loses none.
 MAX_FILTER_CELLS = 1 << 22
-_FILTER_SHIFTS = (0, 6, 12, 18)
+# Sequences are added up in ranges of their hashes, each of which stands for about so many tokens.
+TOKENS_PER_RANGE = 1 << 20
+
+_COUNTED = ("context", "suffix", "count")
 
 
 @dataclass(frozen=True)
@@ -101,15 +109,17 @@ def fit_language_model(
         levels = [Lookup.store(words, scratch)]
         while len(levels) <= max_context and levels[-1].row_count:
             shorter = _filter_of(levels[-1])
-            counts = _count_longer(texts, shorter, len(levels)).where(is_frequent)
+            counts = _count_longer(texts, shorter, len(levels), total, min_count)
             counts = write_fresh(counts, scratch).read()
             shorter.destroy()
+            release_shuffles(docs.sparkSession)
             levels.append(Lookup.store(_estimates(counts, levels[-1], discount), scratch))
         gains = words.selectExpr("hash", "count", "0D AS gain").limit(0)
         if len(levels) > 1:
             sequences = union_all([level.rows for level in levels[1:]])
             gains = _gains(sequences, min_divergence * math.log(total + 1) / 2, scratch)
         tree = Lookup.store(gains, folder)
+    release_shuffles(docs.sparkSession)
     return LanguageModel(vocabulary.drop("hash"), total, written.row_count, tree, max_context)
 
 
@@ -124,39 +134,56 @@ def score_texts(
 
     ``score`` is the text's log10 probability, each token being predicted by the longest kept
     context before it. ``base_score`` is that under the root alone, and ``n_known`` counts the
-    tokens that were seen in training. At most ``max_broadcast_terms`` of the commonest words and
-    sequences are sent to the texts, and the others are joined by a shuffle.
+    tokens that were seen in training. At most ``max_broadcast_terms`` of the commonest words, and
+    as many sequences, are sent to the texts. The others are joined by a shuffle.
 
     A null or empty text is just the end token, and very long ones are scored whole. Rows with null
     or repeated ids are each scored on their own, other columns are ignored, and an empty table
     gives an empty result.
     """
-    in_tree, longest = _filter_of(model.tree), model.max_context + 1
-    words = model.vocabulary.selectExpr(
-        "key", "count", "1L AS n_known", "log10(count + 1) AS log_count", "0D AS gain"
+    spark, tree = docs.sparkSession, model.tree.rows
+    is_common = F.col("count") >= least_frequent_count(tree, max_broadcast_terms)
+    common = tree.where(is_common).toArrow()
+    head = spark.sparkContext.broadcast(
+        (common["hash"].combine_chunks(), np.append(common["gain"].to_numpy(), 0))
     )
+    in_tree, longest = _filter_of(model.tree), model.max_context + 1
 
-    def count_tokens(_: pa.Array, terms: Terms) -> dict[str, np.ndarray]:
-        is_token = terms.codes <= pc.index(terms.distinct, _END[0]).as_py()
-        return {"n_tokens": segment_sums(is_token.astype(np.int64), terms.offsets)}
+    def match_sequences(_: pa.Array, tokens: Terms) -> dict[str, np.ndarray | pa.Array]:
+        hashes, offsets = _passing_sequences(tokens, in_tree.value, longest)
+        common_hashes, gains = head.value
+        found = pc.index_in(hashes, common_hashes).fill_null(-1).to_numpy()
+        missed = np.flatnonzero(found < 0)
+        return {
+            "n_tokens": np.diff(tokens.offsets),
+            "gain": segment_sums(gains[found], offsets),
+            "uncommon": list_array(hashes[missed], np.searchsorted(missed, offsets)),
+        }
 
+    numbered = F.struct(column(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
     sums = sum_over_terms(
-        docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")),
-        lambda texts: _with_sequences(tokens_of(texts), in_tree.value, longest),
-        words.union(model.tree.rows.selectExpr(_SEQUENCE_KEY, "count", "0L", "0D", "gain")),
-        count_tokens,
-        "n_tokens:bigint",
-        scratch_folder(docs.sparkSession, "language-scores"),
+        docs.select(numbered.alias("id"), text_of(text_col).alias("text")),
+        tokens_of,
+        model.vocabulary.selectExpr("*", "1L AS n_known", "log10(count + 1) AS log_count"),
+        match_sequences,
+        "n_tokens:bigint,gain:double,uncommon:array<bigint>",
+        scratch_folder(spark, "language-scores"),
         max_broadcast_terms,
-    )
+        skewed=True,
+    ).withColumn("number", F.col("id.number"))
+    wanted = sums.select("number", F.explode("uncommon").alias("hash"))
+    tail = tree.where(~is_common).select("hash", "gain").hint("merge")
+    matched = skew_join(wanted, tail, ["hash"], "inner")
+    more = matched.groupBy("number").agg(F.sum("gain").alias("more"))
+
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
     base = F.col("log_count") - F.col("n_tokens") * log_total
-    return sums.select(
-        F.col("id").alias(id_col),
+    return sums.join(more, "number", "left").select(
+        F.col("id.id").alias(id_col),
         "n_tokens",
         "n_known",
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.expr("gain + nvl(more, 0)")).alias("score"),
     )
 
 
@@ -189,59 +216,71 @@ def _sequences(tokens: Terms, longest: int) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _filter_of(sequences: Lookup) -> Broadcast:
-    """A Bloom filter of the column ``hash``, with all bits of a hash in one 64-bit cell."""
-    cells = np.zeros(min(MAX_FILTER_CELLS, 1 << (sequences.row_count // 2).bit_length()), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_SHIFTS)
-    place = F.expr(f"int(shiftright(hash, 32) & {len(cells) - 1}) AS place")
-    filled = sequences.rows.groupBy(place).agg(F.expr(f"bit_or({bits}) AS cell")).toArrow()
-    cells[filled["place"].to_numpy()] = filled["cell"].to_numpy()
-    return sequences.rows.sparkSession.sparkContext.broadcast(cells)
-
+    size = min(MAX_FILTER_CELLS, 1 << (sequences.row_count // 2).bit_length())
+    return sequences.rows.sparkSession.sparkContext.broadcast(bloom.filter_of(sequences.rows, size))
 
-def _may_hold(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    found, passes = cells.take(hashes >> 32 & len(cells) - 1), 1
-    for shift in _FILTER_SHIFTS:
-        passes &= found >> (hashes >> shift & 63)
-    return passes.astype(bool)
 
+def _passing_sequences(
+    tokens: Terms, cells: np.ndarray, longest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text after text, the hashes of the sequences that may be in the tree, and their offsets.
 
-def _with_sequences(tokens: Terms, cells: np.ndarray, longest: int) -> Terms:
-    """Each text's tokens, and as further terms its sequences that pass the filter."""
-    levels = [(h, inside & _may_hold(cells, h)) for h, inside in _sequences(tokens, longest)]
-    encoded = pa.array(np.concatenate([h[wanted] for h, wanted in levels])).dictionary_encode()
-    terms = np.empty(len(encoded.dictionary), _SEQUENCE_TERM)
-    terms["blank"], terms["hash"] = b" ", encoded.dictionary.to_numpy()
-    spelled = binary_array(terms.view(np.uint8), np.arange(len(terms) + 1) * terms.itemsize)
-
-    present = np.stack([np.ones(len(tokens.codes), bool), *(wanted for _, wanted in levels)])
-    codes = np.zeros(present.shape, np.int32)
-    codes[present] = np.append(tokens.codes, encoded.indices.to_numpy() + len(tokens.distinct))
-    offsets = offsets_of(present.sum(axis=0))[tokens.offsets]
-    return Terms(pa.concat_arrays([tokens.distinct, spelled]), codes.T[present.T], offsets)
-
-
-def _count_longer(texts: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
-    """Exact counts of all sequences of ``length + 1`` tokens that could still be frequent.
+    A longer sequence is in the tree only if its context or its suffix is.
+    """
+    levels, passing = [], np.zeros((len(tokens.codes), longest), bool)
+    possible = np.ones(len(tokens.codes), bool)
+    for level, (hashes, inside) in enumerate(_sequences(tokens, longest)):
+        ends, passes = np.flatnonzero(inside & possible), np.zeros(len(hashes), bool)
+        passes[ends] = bloom.may_hold(cells, hashes[ends])
+        passing[:, level], possible = passes, passes | np.roll(passes, 1)
+        levels.append(hashes)
+    ends, lengths = np.divmod(np.flatnonzero(passing), longest)
+    return np.stack(levels)[lengths, ends], np.searchsorted(ends, tokens.offsets)
+
+
+def _count_longer(
+    texts: DataFrame, frequent: Broadcast, length: int, tokens: int, min_count: int
+) -> DataFrame:
+    """The ``hash`` and exact ``count`` of each frequent sequence of ``length + 1`` tokens.
 
-    Each is given as its ``context``, which lacks the last token, and its ``suffix``.
+    Each comes with its ``context``, which lacks the last token, and its ``suffix``. Most sequences
+    occur only once, so they cross the shuffle packed: one row per slice of texts and range.
     """
+    ranges = tokens // TOKENS_PER_RANGE + 1
 
-    def counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def packed_counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices:
             *_, (suffix, _), (_, inside) = _sequences(tokens_of(batch["text"]), length + 1)
-            passes = _may_hold(frequent.value, suffix)
+            passes = bloom.may_hold(frequent.value, suffix)
             ends = np.flatnonzero(inside & passes & np.roll(passes, 1))
-            # Runs of equal contexts compress well in the shuffle.
-            ends = ends[np.argsort(suffix[ends - 1])]
-            pairs = pa.table({"context": suffix[ends - 1], "suffix": suffix[ends]})
-            groups = pairs.group_by(pairs.column_names, use_threads=False)
-            for part in groups.aggregate([([], "count_all")]).to_batches():
-                yield part["context"], part["suffix"], part["count_all"]
-
-    partial = summarise(texts, counts, "context bigint, suffix bigint, count bigint")
-    # Tasks have counted already, so the rows are dealt out before Spark aggregates them again.
-    dealt = partial.repartition("context", "suffix")
-    return dealt.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+            hashes, *counted = _added_up(suffix[ends - 1], suffix[ends], np.ones_like(ends))
+            numbers = ((hashes >> 32) + 2**31) * ranges >> 32
+            starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+            bounds = 8 * np.append(starts, len(hashes))
+            yield numbers[starts], *(binary_array(part.view(np.uint8), bounds) for part in counted)
+
+    def frequent_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, *totals = np.zeros((4, 0), np.int64)
+        for batch in batches:
+            more = (np.frombuffer(flat_bytes(batch[name])[0], np.int64) for name in _COUNTED)
+            hashes, *totals = _added_up(*map(np.append, totals, more))
+        kept = totals[-1] >= min_count
+        yield pa.record_batch([part[kept] for part in (hashes, *totals)], ["hash", *_COUNTED])
+
+    packed = "range int, context binary, suffix binary, count binary"
+    by_range = summarise(texts, packed_counts, packed).groupBy("range")
+    returns = "hash bigint, context bigint, suffix bigint, count bigint"
+    return by_range.applyInArrow(frequent_in_range, returns)
+
+
+def _added_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The hash, context, suffix and total count of each distinct sequence, in order of hash."""
+    hashes = _joined(context, suffix)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    firsts = order[starts]
+    return [hashes[starts], context[firsts], suffix[firsts], np.add.reduceat(counts[order], starts)]
 
 
 def _estimates(counts: DataFrame, shorter: Lookup, discount: float) -> DataFrame:
@@ -250,17 +289,12 @@ def _estimates(counts: DataFrame, shorter: Lookup, discount: float) -> DataFrame
     ``observed`` and ``smoothed`` hold after its context, without and with the discount.
     ``expected`` and ``inherited`` are the same after a context that is one token shorter.
     """
-
-    @F.arrow_udf("bigint")
-    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(_joined(context.to_numpy(), suffix.to_numpy()))
-
     contexts = shorter.select("hash AS context", "count AS context_count", "suffixes AS ancestors")
     suffixes = shorter.select(
         "hash AS suffix", "observed AS expected", "smoothed AS inherited", "suffixes"
     )
     rows = suffixes.join(contexts.join(counts, ["context"]), ["suffix"])
-    return rows.withColumn("hash", joined("context", "suffix")).withColumns(
+    return rows.withColumns(
         {
             "observed": F.col("count") / F.col("context_count"),
             "smoothed": (F.col("count") - discount) / F.col("context_count"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import Terms, list_array, segment_sums, struct_array
 from tableferry.llm.batches import per_text, summarise
+from tableferry.operators.skew import skew_join
 from tableferry.runtime import collect_metadata
 from tableferry.storage.folders import Folder
 from tableferry.storage.parquet import write_fresh
@@ -54,6 +55,7 @@ def sum_over_terms(
     described: str,
     folder: Folder,
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    skewed: bool = False,
 ) -> DataFrame:
     """Join each row's term frequencies to ``vocabulary``, and sum frequency times value.
 
@@ -63,12 +65,12 @@ def sum_over_terms(
 
     The join is split by frequency. The most frequent terms, bounded in number and length, are
     broadcast and joined where the text is read. Only the others are shuffled, and since none of
-    them is frequent, no task of that join is hot. Only a term that is common in ``texts`` but was
-    rare where the vocabulary was counted is left to Spark's adaptive splitting of skewed joins.
+    them is frequent, no task of that join is hot. If the vocabulary was counted on other texts,
+    ``skewed`` has the join look for terms that are common only in these, and split them.
     """
     values = [field for field in vocabulary.schema if field.name not in ("key", "count")]
     names = [field.name for field in values]
-    is_frequent = F.col("count") >= _least_frequent_count(vocabulary, max_broadcast_terms)
+    is_frequent = F.col("count") >= least_frequent_count(vocabulary, max_broadcast_terms)
     head = vocabulary.where(is_frequent).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(
         (
@@ -94,19 +96,16 @@ def sum_over_terms(
         F.monotonically_increasing_id().alias("row"), "id", "found.*"
     )
     documents = write_fresh(scanned, folder).read()
-    rare_sums = (
-        documents.selectExpr("row", "inline(rare)")
-        .selectExpr("row", f"{_KEY} AS key", "n")
-        .join(vocabulary.where(~is_frequent).drop("count").hint("merge"), "key")
-        .groupBy("row")
-        .agg(*(F.expr(f"sum(n * {name}) AS rare_{name}") for name in names))
-    )
+    rare = documents.selectExpr("row", "inline(rare)").selectExpr("row", f"{_KEY} AS key", "n")
+    tail = vocabulary.where(~is_frequent).drop("count").hint("merge")
+    joined = skew_join(rare, tail, ["key"], "inner") if skewed else rare.join(tail, "key")
+    rare_sums = joined.groupBy("row").agg(*(F.expr(f"sum(n * {n}) AS rare_{n}") for n in names))
     totals = {name: F.expr(f"{name} + nvl(rare_{name}, 0)") for name in names}
     kept = documents.drop("row", "rare").columns
     return documents.join(rare_sums, "row", "left").withColumns(totals).select(kept)
 
 
-def _least_frequent_count(vocabulary: DataFrame, max_terms: int) -> int:
+def least_frequent_count(vocabulary: DataFrame, max_terms: int) -> int:
     """The lowest power of two that the counts of at most ``max_terms`` terms reach."""
     sizes = vocabulary.groupBy(F.expr("length(bin(count)) AS bits")).count()
     classes = sorted(collect_metadata(sizes, "bit lengths", 64), reverse=True)

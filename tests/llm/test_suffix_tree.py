@@ -127,6 +127,7 @@ def test_a_rare_phrase_is_learned_among_millions_of_tokens(spark):
 
 def test_shuffled_joins_and_a_full_filter_change_no_score(spark, monkeypatch, nothing_is_small):
     monkeypatch.setattr(suffix_tree, "MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_RANGE", 100)
     texts = sentences(random.Random(2), 300)
     docs, direct = documents(spark, enumerate(texts)), DirectModel(texts)
     result = score_texts(docs, fit_language_model(docs), max_broadcast_terms=0)
