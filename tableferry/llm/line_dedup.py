@@ -29,7 +29,10 @@ PAGE_SIZE = 256
 # A line looks at so many lines before it in each bucket, and is first compared with the closest.
 NEIGHBOURS, CLOSEST = 2, 2
 
-_SEPARATOR = r"[^a-z\p{L}\p{N}\p{M}]"
+# Gaps between words, from their first character that is no blank. Java tests a plain list of common
+# letters far faster than their categories.
+_LATIN = "".join(letter for letter in map(chr, range(256)) if letter.islower())
+_PUNCTUATION = rf"[^ {_LATIN}](?<![\p{{L}}\p{{N}}\p{{M}}])[^\p{{L}}\p{{N}}\p{{M}}]*+"
 _PAGE = ["bucket", "page"]
 
 
@@ -83,14 +86,15 @@ def normalised_lines(documents: DataFrame) -> DataFrame:
 
     ``line`` holds 96 bits of hashes and the length, and stands for the text until that is needed.
     """
-    # Single blanks, which are nearly all separators, are passed over rather than replaced.
-    spaced = F.regexp_replace(F.lower("raw"), f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))", " ")
+    blanked = F.regexp_replace(F.lower("raw"), _PUNCTUATION, " ")
+    single_blanks = "IF(contains(text, '  '), regexp_replace(text, '  +', ' '), text)"
     line = "struct(xxhash64(text) AS digest, crc32(text) AS checksum, length(text) AS length)"
     return (
         documents.select("key", F.posexplode_outer("lines").alias("number", "raw"))
         # The one-element explode keeps Spark from normalising each line again for the filter.
-        .select("key", "number", F.explode_outer(F.array(F.trim(spaced))).alias("text"))
+        .select("key", "number", F.explode_outer(F.array(F.trim(blanked))).alias("text"))
         .where("text <> ''")
+        .withColumn("text", F.expr(single_blanks))
         .withColumn("line", F.expr(line))
     )
 
