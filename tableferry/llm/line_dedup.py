@@ -199,7 +199,9 @@ def _pairs_across_groups(
 
 def _verified(pairs: DataFrame, texts: Lookup, min_similarity: float, scratch: Folder) -> DataFrame:
     """The stored pairs, each marked as ``similar`` or not."""
-    pairs = write_fresh(pairs, scratch).read()
+    # Pairs take little space but much time, so their size must not decide the number of tasks.
+    tasks = scratch.spark.sparkContext.defaultParallelism
+    pairs = write_fresh(pairs, scratch).read().repartition(tasks)
     for end, name in (("node", "a"), ("target", "b")):
         pairs = texts.select(f"line AS {end}", f"text AS {name}").join(pairs, [end])
     judged = with_similarity(pairs.select("node", "target", "a", "b"), min_similarity)

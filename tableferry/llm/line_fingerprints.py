@@ -9,7 +9,6 @@ Short lines have little to sample, so the length of the n-grams and the number o
 band of lengths. The bands overlap by as much as similar lines can differ.
 """
 
-import random
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,8 +19,6 @@ BLOCKS, VOTERS = 12, 3
 SKETCH = ("sketch_0", "sketch_1", "sketch_2")
 SKETCH_BITS = 64 * len(SKETCH)
 
-_HANDFUL, _RANKS = 12, 1 << 31
-
 
 class Band(NamedTuple):
     """Which lines get ``seeds`` fingerprints, of n-grams that start at each word or each byte."""
@@ -40,7 +37,7 @@ BANDS = (
     Band("bytes <= 25", gram_bytes=3, seeds=2),
     Band("bytes BETWEEN 20 AND 60", gram_bytes=6, seeds=2),
     Band("bytes BETWEEN 20 AND 100", gram_bytes=6, seeds=2),
-    Band(f"bytes >= 80 AND {_has_a_blank_per(24)}", gram_bytes=8, seeds=1, at_words=True),
+    Band(f"bytes >= 80 AND {_has_a_blank_per(24)}", gram_bytes=9, seeds=1, at_words=True),
     Band(f"bytes >= 80 AND NOT {_has_a_blank_per(16)}", gram_bytes=9, seeds=1),
 )
 
@@ -48,31 +45,27 @@ BANDS = (
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
     """Per distinct struct ``line`` and each ``seed`` that suits its ``text``, the ``blocks``.
 
-    Spark interprets functions over arrays, but compiles aggregates. So a line is exploded into
-    handfuls of n-grams, which are ranked in the task that reads them.
+    Spark interprets functions over arrays, but compiles aggregates. So a line is exploded into its
+    n-grams, which are ranked in the task that reads them.
     """
     views = (band for band in BANDS for _ in range(band.seeds))
     options = ", ".join(
         f"IF({band.holds}, struct({seed}, {band.gram_bytes}, {band.at_words}), NULL)"
         for seed, band in enumerate(views)
     )
-    identity, padding = lines.select("line.*").columns, "repeat(' ', width - 1)"
-    handfuls = (
+    identity, padding = lines.select("line.*").columns, "repeat(' ', IF(at_words, 1, width - 1))"
+    grams = (
         lines.selectExpr("line.*", "text", "octet_length(text) AS bytes")
         .selectExpr("*", f"inline(array({options})) AS (seed, width, at_words)")
         .where("seed IS NOT NULL")
-        .selectExpr(
-            "*",
-            "IF(at_words, split(text, ' '), NULL) AS words",
-            f"IF(at_words, NULL, binary(concat({padding}, text, {padding}))) AS padded",
-        )
-        .selectExpr("*", "IF(at_words, size(words) - 1, length(padded) - width) AS last")
-        .selectExpr("*", f"explode_outer(sequence(0, last, {_HANDFUL})) AS first")
-        .selectExpr(*identity, "seed", *(f"{_gram(n)} AS gram_{n}" for n in range(_HANDFUL)))
+        .selectExpr("*", f"binary(concat({padding}, text, {padding})) AS padded")
+        .selectExpr("*", "explode_outer(sequence(1, length(padded) - width + 1)) AS start")
+        .where("NOT at_words OR substring(padded, start, 1) = X'20'")
+        .selectExpr(*identity, "seed", "hash(seed, substring(padded, start, width)) AS gram")
     )
-    ranked = (F.expr(f"{_first_ranked(n)} AS voter_{n}") for n in range(BLOCKS * VOTERS))
+    ranked = (F.expr(f"min(hash({n}, gram)) AS voter_{n}") for n in range(BLOCKS * VOTERS))
     return (
-        handfuls.groupBy(*identity, "seed")
+        grams.groupBy(*identity, "seed")
         .agg(*ranked)
         .selectExpr(
             f"struct({', '.join(identity)}) AS line",
@@ -98,21 +91,6 @@ def sketch_distance(one: str, other: str) -> str:
     return " + ".join(f"bit_count({one}.{name} ^ {other}.{name})" for name in SKETCH)
 
 
-def _gram(number: int) -> str:
-    """31 bits of hash for one n-gram of a handful. The line's last fills the handful up."""
-    at = f"least(first + {number}, last)"
-    onward = ", ".join(f"get(words, {at} + {step})" for step in range(3))
-    return f"""hash(seed, IF(at_words, substring(binary(concat_ws(' ', {onward})), 1, width),
-        substring(padded, {at} + 1, width))) & {_RANKS - 1}L"""
-
-
-def _first_ranked(voter: int) -> str:
-    """The lowest rank of any n-gram. Multiplying by an odd number puts them in a new order."""
-    factor = random.Random(voter).getrandbits(31) | 1
-    ranks = ", ".join(f"gram_{n} * {factor} & {_RANKS - 1}" for n in range(_HANDFUL))
-    return f"min(least({ranks}))"
-
-
 def _majority(block: int) -> str:
     a, b, c = (f"xxhash64({n}, voter_{n})" for n in range(block * VOTERS, (block + 1) * VOTERS))
     return f"{a} & {b} | ({a} | {b}) & {c}"
