@@ -8,7 +8,7 @@ tables of any size, in which a 64-bit hash stands for a sequence of tokens.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +25,15 @@ from tableferry.llm.arrays import (
     Terms,
     binary_array,
     flat_bytes,
-    hash_terms,
     list_array,
     mix,
+    offsets_of,
+    ranges,
     segment_sums,
     split_words,
 )
 from tableferry.llm.batches import column, per_text, summarise, text_of
+from tableferry.llm.hash_index import find, index_of
 from tableferry.llm.vocabulary import (
     MAX_BROADCAST_TERMS,
     count_terms,
@@ -52,6 +54,7 @@ MAX_FILTER_CELLS = 1 << 22
 TOKENS_PER_RANGE = 1 << 20
 
 _COUNTED = ("context", "suffix", "count")
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -93,17 +96,16 @@ def fit_language_model(
         raise ValueError("discount must lie between 0 and 1")
     texts = docs.select(text_of(text_col).alias("text"))
     folder = scratch_folder(docs.sparkSession, "language-model")
-    hashed = per_text(lambda terms: pa.array(hash_terms(terms).view(np.int64)), "bigint")
+    hashed = per_text(lambda terms: pa.array(_hash_terms(terms)), "bigint")
     written = write_fresh(
         count_terms(texts, tokens_of).select("key", "count", hashed(F.col("term")).alias("hash")),
         folder,
         total=F.expr("nvl(sum(count), 0)"),
     )
     vocabulary, total = written.read(), written.metrics["total"]
-    is_frequent = F.col("count") >= min_count
-    root = (F.col("count") + 1) / (total + written.row_count + 1)
-    words = vocabulary.where(is_frequent).select("hash", "count")
-    words = words.withColumns({"observed": root, "smoothed": root, "suffixes": F.array("hash")})
+    words = vocabulary.where(F.col("count") >= min_count).selectExpr(
+        "hash", "count", f"{total + written.row_count + 1}L AS context_count"
+    )
 
     with folder.fresh_child("sequences") as scratch:
         levels = [Lookup.store(words, scratch)]
@@ -113,11 +115,11 @@ def fit_language_model(
             counts = write_fresh(counts, scratch).read()
             shorter.destroy()
             release_shuffles(docs.sparkSession)
-            levels.append(Lookup.store(_estimates(counts, levels[-1], discount), scratch))
+            levels.append(Lookup.store(_with_shorter_counts(counts, levels[-1]), scratch))
         gains = words.selectExpr("hash", "count", "0D AS gain").limit(0)
         if len(levels) > 1:
-            sequences = union_all([level.rows for level in levels[1:]])
-            gains = _gains(sequences, min_divergence * math.log(total + 1) / 2, scratch)
+            longer = [_estimates(level.rows, level is levels[1], discount) for level in levels[1:]]
+            gains = _gains(longer, min_divergence * math.log(total + 1) / 2, scratch)
         tree = Lookup.store(gains, folder)
     release_shuffles(docs.sparkSession)
     return LanguageModel(vocabulary.drop("hash"), total, written.row_count, tree, max_context)
@@ -143,16 +145,16 @@ def score_texts(
     """
     spark, tree = docs.sparkSession, model.tree.rows
     is_common = F.col("count") >= least_frequent_count(tree, max_broadcast_terms)
-    common = tree.where(is_common).toArrow()
+    common = tree.where(is_common).toArrow().sort_by("hash")
     head = spark.sparkContext.broadcast(
-        (common["hash"].combine_chunks(), np.append(common["gain"].to_numpy(), 0))
+        (index_of(common["hash"].to_numpy()), np.append(common["gain"].to_numpy(), 0))
     )
     in_tree, longest = _filter_of(model.tree), model.max_context + 1
 
     def match_sequences(_: pa.Array, tokens: Terms) -> dict[str, np.ndarray | pa.Array]:
         hashes, offsets = _passing_sequences(tokens, in_tree.value, longest)
-        common_hashes, gains = head.value
-        found = pc.index_in(hashes, common_hashes).fill_null(-1).to_numpy()
+        index, gains = head.value
+        found = find(index, hashes)
         missed = np.flatnonzero(found < 0)
         return {
             "n_tokens": np.diff(tokens.offsets),
@@ -197,22 +199,54 @@ def tokens_of(texts: pa.Array) -> Terms:
     )
 
 
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each span of the bytes, taken eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        place = (left + 1).view(np.uint64) * GOLDEN_GAMMA
+        return place + (eights[at] & _LOW_BYTES[left.clip(max=8)])
+
+    hashes, long = chunks(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    skipped = 8 * ranges(np.ones_like(more), more)
+    further = chunks(starts[long].repeat(more) + skipped, lengths[long].repeat(more) - skipped)
+    hashes[long] += segment_sums(mix(further), offsets_of(more))
+    return mix(hashes).view(np.int64)
+
+
+def _hash_terms(terms: pa.Array) -> np.ndarray:
+    data, bounds = flat_bytes(terms)
+    return _hash_spans(data, bounds[:-1], np.diff(bounds))
+
+
+def _hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and offsets of ``tokens_of``, without the cost of finding the distinct terms."""
+    data, bounds = flat_bytes(pc.ascii_lower(pc.binary_join_element_wise("", texts, "", " ")))
+    edges = np.flatnonzero(np.diff(NOT_WHITESPACE[data])) + 1
+    starts, offsets = edges[::2], np.searchsorted(edges[::2], bounds)
+    words = _hash_spans(data, starts, edges[1::2] - starts)
+    return np.insert(words, offsets[1:], _hash_terms(_END)), offsets + np.arange(len(offsets))
+
+
 def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """A sequence's hash, from its hashes without the last token and without the first."""
-    return mix(mix(context.view(np.uint64) + GOLDEN_GAMMA) + suffix.view(np.uint64)).view(np.int64)
+    return mix(context.view(np.uint64) * GOLDEN_GAMMA + suffix.view(np.uint64)).view(np.int64)
 
 
-def _sequences(tokens: Terms, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sequences(
+    hashes: np.ndarray, offsets: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length, the hash of the sequence that ends at each token, and if it lies in one text.
 
     A sequence may begin with the end token before its text. The first text borrows the last one.
     """
-    hashes = hash_terms(tokens.distinct).view(np.int64)[tokens.codes]
-    place = np.arange(len(hashes)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
     for length in range(1, longest + 1):
         if length > 1:
             hashes = _joined(np.roll(hashes, 1), hashes)
-        yield hashes, place >= length - 2
+        inside = np.ones(len(hashes), bool)
+        inside[ranges(offsets[:-1], np.diff(offsets).clip(max=max(0, length - 2)))] = False
+        yield hashes, inside
 
 
 def _filter_of(sequences: Lookup) -> Broadcast:
@@ -229,7 +263,8 @@ def _passing_sequences(
     """
     levels, passing = [], np.zeros((len(tokens.codes), longest), bool)
     possible = np.ones(len(tokens.codes), bool)
-    for level, (hashes, inside) in enumerate(_sequences(tokens, longest)):
+    words = _hash_terms(tokens.distinct)[tokens.codes]
+    for level, (hashes, inside) in enumerate(_sequences(words, tokens.offsets, longest)):
         ends, passes = np.flatnonzero(inside & possible), np.zeros(len(hashes), bool)
         passes[ends] = bloom.may_hold(cells, hashes[ends])
         passing[:, level], possible = passes, passes | np.roll(passes, 1)
@@ -246,15 +281,15 @@ def _count_longer(
     Each comes with its ``context``, which lacks the last token, and its ``suffix``. Most sequences
     occur only once, so they cross the shuffle packed: one row per slice of texts and range.
     """
-    ranges = tokens // TOKENS_PER_RANGE + 1
+    range_count = tokens // TOKENS_PER_RANGE + 1
 
     def packed_counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices:
-            *_, (suffix, _), (_, inside) = _sequences(tokens_of(batch["text"]), length + 1)
+            *_, (suffix, _), (_, inside) = _sequences(*_hash_tokens(batch["text"]), length + 1)
             passes = bloom.may_hold(frequent.value, suffix)
             ends = np.flatnonzero(inside & passes & np.roll(passes, 1))
             hashes, *counted = _added_up(suffix[ends - 1], suffix[ends], np.ones_like(ends))
-            numbers = ((hashes >> 32) + 2**31) * ranges >> 32
+            numbers = ((hashes >> 32) + 2**31) * range_count >> 32
             starts = np.flatnonzero(np.diff(numbers, prepend=-1))
             bounds = 8 * np.append(starts, len(hashes))
             yield numbers[starts], *(binary_array(part.view(np.uint8), bounds) for part in counted)
@@ -283,27 +318,32 @@ def _added_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> li
     return [hashes[starts], context[firsts], suffix[firsts], np.add.reduceat(counts[order], starts)]
 
 
-def _estimates(counts: DataFrame, shorter: Lookup, discount: float) -> DataFrame:
-    """How probable each sequence's last token is, and the hashes of all its ``suffixes``.
+def _with_shorter_counts(counts: DataFrame, shorter: Lookup) -> DataFrame:
+    """Add how often each sequence's context and suffix occur, and the context of that suffix."""
+    contexts = shorter.select("hash AS context", "count AS context_count")
+    suffixes = shorter.select("hash AS suffix", "count AS suffix_count", "context_count AS chances")
+    return suffixes.join(contexts.join(counts, ["context"]), ["suffix"])
+
+
+def _estimates(sequences: DataFrame, are_pairs: bool, discount: float) -> DataFrame:
+    """Add how probable each sequence's last token is.
 
     ``observed`` and ``smoothed`` hold after its context, without and with the discount.
-    ``expected`` and ``inherited`` are the same after a context that is one token shorter.
+    ``expected`` and ``inherited`` are the same after a context that is one token shorter, which for
+    pairs is the root.
     """
-    contexts = shorter.select("hash AS context", "count AS context_count", "suffixes AS ancestors")
-    suffixes = shorter.select(
-        "hash AS suffix", "observed AS expected", "smoothed AS inherited", "suffixes"
-    )
-    rows = suffixes.join(contexts.join(counts, ["context"]), ["suffix"])
-    return rows.withColumns(
+    shorter, chances = F.col("suffix_count"), F.col("chances")
+    return sequences.withColumns(
         {
             "observed": F.col("count") / F.col("context_count"),
             "smoothed": (F.col("count") - discount) / F.col("context_count"),
-            "suffixes": F.expr("array_append(suffixes, hash)"),
+            "expected": (shorter + 1 if are_pairs else shorter) / chances,
+            "inherited": (shorter + 1 if are_pairs else shorter - discount) / chances,
         }
     )
 
 
-def _gains(sequences: DataFrame, cost: float, scratch: Folder) -> DataFrame:
+def _gains(levels: Sequence[DataFrame], cost: float, scratch: Folder) -> DataFrame:
     """The tree of the contexts that pass the divergence test or are a suffix of one that does.
 
     A kept context changes the log10 probability that its suffix gives to any next token by
@@ -318,13 +358,17 @@ def _gains(sequences: DataFrame, cost: float, scratch: Folder) -> DataFrame:
     # Successors that are not frequent are tested together, as one outcome.
     rest = surprise("1 - sum(observed)", "1 - sum(expected)")
     divergence = F.expr(f"sum({surprise('observed', 'expected')}) + {rest}")
-    contexts = sequences.groupBy("context", "context_count", "ancestors").agg(
+    sequences = union_all(levels)
+    contexts = sequences.groupBy("context", "context_count").agg(
         (F.col("context_count") * divergence > cost * F.count("*")).alias("passes"),
         F.expr("log10((1 - sum(smoothed)) / (1 - sum(inherited))) AS others"),
     )
     contexts = write_fresh(contexts, scratch).read()
-    needed = contexts.where("passes").selectExpr("explode(ancestors) AS context").distinct()
-    kept = contexts.select("context", "context_count", "others").join(needed, "context")
+    needed = contexts.where("passes").selectExpr("context AS hash")
+    for level in reversed(levels[:-1]):
+        suffixes = level.join(needed, "hash", "left_semi").select("suffix").distinct()
+        needed = needed.union(write_fresh(suffixes, scratch).read())
+    kept = contexts.drop("passes").join(needed.toDF("context"), "context", "left_semi")
     kept = Lookup.store(kept, scratch)
     successors = kept.select("context", "others").join(sequences, ["context"])
     return (

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import Terms, list_array, segment_sums, struct_array
+from tableferry.llm.arrays import Terms, hash_terms, list_array, segment_sums, struct_array
 from tableferry.llm.batches import per_text, summarise
+from tableferry.llm.hash_index import HashIndex, find, index_of
 from tableferry.operators.skew import skew_join
 from tableferry.runtime import collect_metadata
 from tableferry.storage.folders import Folder
@@ -39,12 +40,17 @@ def count_terms(texts: DataFrame, cut: Cut) -> DataFrame:
     return totals.selectExpr("term", f"{_KEY} AS key", "count")
 
 
-def find_terms(terms: pa.LargeBinaryArray, keys: pa.LargeBinaryArray) -> np.ndarray:
-    """Each term's position among the join keys, or -1."""
+def find_terms(terms: pa.Array, keys: pa.Array, index: HashIndex) -> np.ndarray:
+    """Each term's position among the join keys, or -1. ``index`` is that of the keys' hashes."""
     is_long = pc.greater_equal(pc.binary_length(terms), _KEY_BYTES)
     if digests := [hashlib.sha256(term).digest() for term in terms.filter(is_long).to_pylist()]:
         terms = pc.replace_with_mask(terms, is_long, pa.array(digests, pa.large_binary()))
-    return pc.index_in(terms, value_set=keys).fill_null(-1).to_numpy()
+    found = find(index, hash_terms(terms).view(np.int64))
+    hits = np.flatnonzero(found >= 0)
+    # Different terms can share a hash, and then only a search by their bytes will do.
+    if not terms.take(hits).equals(keys.take(found[hits])):
+        return pc.index_in(terms, value_set=keys).fill_null(-1).to_numpy()
+    return found
 
 
 def sum_over_terms(
@@ -72,18 +78,22 @@ def sum_over_terms(
     names = [field.name for field in values]
     is_frequent = F.col("count") >= least_frequent_count(vocabulary, max_broadcast_terms)
     head = vocabulary.where(is_frequent).toArrow()
+    head_keys = head["key"].cast(pa.large_binary()).combine_chunks()
+    hashes = hash_terms(head_keys).view(np.int64)
+    order = np.argsort(hashes)
     shared = texts.sparkSession.sparkContext.broadcast(
         (
-            head["key"].cast(pa.large_binary()).combine_chunks(),
-            {name: np.append(head[name].to_numpy(), 0) for name in names},
+            head_keys.take(order),
+            index_of(hashes[order]),
+            {name: np.append(head[name].to_numpy()[order], 0) for name in names},
         )
     )
 
     def join_frequent(batch: pa.Array) -> pa.Array:
-        keys, columns = shared.value
+        keys, index, columns = shared.value
         terms = cut(batch)
         bags, frequency = terms.frequencies()
-        found = find_terms(bags.distinct, keys)[bags.codes]
+        found = find_terms(bags.distinct, keys, index)[bags.codes]
         sums = {n: segment_sums(frequency * v[found], bags.offsets) for n, v in columns.items()}
         missed = np.flatnonzero(found < 0)
         rare = struct_array(term=bags.distinct.take(bags.codes[missed]), n=frequency[missed])
