@@ -5,14 +5,16 @@ the product of its vectors. So an insult together with the name of a group can w
 than the sum of the two.
 
 The terms are a text's words in lower case and their first three to six characters, which stand in
-for stems in any language. Every term is read: a cue, which is significant on its own, has its own
-column, and all others are hashed into a fixed number of columns.
+for stems in any language. Every term is read. The cues, which are significant on their own, are
+hashed into one range of columns and all other terms into a second, so the model has a fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.llm import bloom
 from tableferry.llm.arrays import (
     ALPHANUMERIC,
     Terms,
     binary_array,
-    flat_bytes,
     hash_terms,
     offsets_of,
     owners,
-    ranges,
     segment_sums,
     split_words,
 )
@@ -37,26 +38,35 @@ from tableferry.storage.folders import scratch_folder
 from tableferry.storage.parquet import Written, write_fresh
 
 THRESHOLD = 0.5
+# While fitting, the application process fetches the examples in parts of about this size.
+PART_BYTES = 16 << 20
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _NO_TERM = np.uint64(0)
-# A column of a text and its count, as the application process gets them.
-_CELL = np.dtype([("column", "<u4"), ("count", "u1")])
+# A column of a text and its value, as the application process gets them.
+_CELL = np.dtype([("column", "<u4"), ("value", "<f4")])
 # Tasks hold five indices per word and the factors of each term, so they take little at a time.
 _SLICE_BYTES, _SLICE_ROWS = 1 << 20, 512
+# The filter of cues takes 2 MiB, and stays all but exact up to a hundred thousand of them.
+_CUE_CELLS = 1 << 18
+
+# A text's packed inputs, and its label.
+Example = tuple[bytes, int]
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted.
 
-    The application process gets five bytes per distinct term of each of ``max_examples`` labelled
-    texts at most. That grows with the length of the texts, but not with the size of the corpus.
+    At most ``max_examples`` labelled texts are learned from. They stream through the application
+    process in whole epochs, as many as give ``steps`` batches or more. It holds one part of them at
+    a time, and of a text only the columns that it uses, so its memory does not grow with the texts.
     """
 
     max_examples: int = 20_000
     # Cues are the terms significantly frequent in toxic texts, by the G-test.
     min_cue_significance: float = 15.0
+    cue_columns: int = 1 << 15
     # All other terms are context and share so many columns. They may matter only in pairs.
     context_columns: int = 1 << 18
     factors: int = 8
@@ -101,13 +111,13 @@ def fit_toxicity_model(
             examples.agg(F.max("text").alias("text")), scratch, toxic=F.expr("count_if(label = 1)")
         )
         features = _choose_features(sample, training)
-        counts = per_text(features.packed_counts, "binary", _SLICE_BYTES, _SLICE_ROWS)
-        table = sample.read().select(counts(F.col("text")).alias("counts"), "label").toArrow()
-    table = table.sort_by([("label", "ascending"), ("counts", "ascending")])
-    data, bounds = flat_bytes(table["counts"].combine_chunks())
-    cells = data.view(_CELL)
-    rows = SparseRows(cells["column"], cells["count"], bounds // _CELL.itemsize)
-    return ToxicityModel.fit(features, rows, table["label"].to_numpy(), training)
+        cells = per_text(features.packed, "binary", _SLICE_BYTES, _SLICE_ROWS)(F.col("text"))
+        packed = write_fresh(
+            sample.read().select("digest", cells.alias("cells"), "label"),
+            scratch,
+            size=F.expr("nvl(sum(length(cells)), 0)"),
+        )
+        return ToxicityModel.fit(features, _epochs(packed), training)
 
 
 def score_toxicity(
@@ -119,7 +129,15 @@ def score_toxicity(
     and very long ones are read whole. Rows with null or repeated ids are each scored on their own,
     other columns are ignored, and an empty table gives an empty result.
     """
-    score = per_text(model.score, "double", _SLICE_BYTES, _SLICE_ROWS)(text_of(text_col))
+    arrays = model.features.cues, model.bias, model.weights, model.factors
+    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    widths = model.features.cue_columns, model.features.context_columns
+
+    def probabilities(texts: pa.Array) -> pa.Array:
+        cues, *parameters = shared.value
+        return ToxicityModel(Features(cues, *widths), *parameters).score(texts)
+
+    score = per_text(probabilities, "double", _SLICE_BYTES, _SLICE_ROWS)(text_of(text_col))
     scored = docs.select(column(id_col), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
@@ -132,11 +150,12 @@ class SparseRows:
     values: np.ndarray
     offsets: np.ndarray
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        """The rows with these numbers."""
-        lengths = np.diff(self.offsets)[rows]
-        cells = ranges(self.offsets[rows], lengths)
-        return SparseRows(self.columns[cells].astype(int), self.values[cells], offsets_of(lengths))
+    @classmethod
+    def unpack(cls, rows: Sequence[bytes]) -> SparseRows:
+        """The rows that ``Features.packed`` gave."""
+        cells = np.frombuffer(b"".join(rows), _CELL)
+        offsets = offsets_of([len(row) // _CELL.itemsize for row in rows])
+        return cls(cells["column"].astype(int), cells["value"].astype(float), offsets)
 
     def squared(self) -> SparseRows:
         """The same rows with each value squared."""
@@ -154,47 +173,42 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Features:
-    """The sorted hashes of the cues, and the number of columns that all other terms share."""
+    """A Bloom filter of the cues, and the numbers of columns for them and for all other terms."""
 
-    hashes: np.ndarray
+    cues: np.ndarray
+    cue_columns: int
     context_columns: int
 
     @property
     def width(self) -> int:
         """The number of columns: the cues, the context, and a last one for the text's length."""
-        return len(self.hashes) + self.context_columns + 1
+        return self.cue_columns + self.context_columns + 1
 
-    def counts(self, texts: pa.Array) -> SparseRows:
-        """Per text, a byte per used column. Counts saturate, and the length is on a log scale."""
+    def inputs(self, texts: pa.Array) -> SparseRows:
+        """Logs of counts. Cues keep their force in a long text, and the context has unit length."""
         words, hashes = _hashed_terms(texts)
-        cues = pc.index_in(hashes.ravel(), pa.array(self.hashes)).fill_null(-1)
-        cues = cues.to_numpy().reshape(hashes.shape)
-        context = len(self.hashes) + (hashes % self.context_columns).astype(np.int64)
-        cells = np.where(cues >= 0, cues, context)[:, words.codes]
+        context = self.cue_columns + hashes % self.context_columns
+        is_cue = bloom.may_hold(self.cues, hashes.view(np.int64))
+        cells = np.where(is_cue, hashes % self.cue_columns, context).view(np.int64)[:, words.codes]
         cells = (cells + owners(words.offsets) * self.width)[(hashes != _NO_TERM)[:, words.codes]]
         bounds = np.arange(len(texts) + 1) * self.width
         cells, counts = np.unique(np.append(cells, bounds[1:] - 1), return_counts=True)
-        offsets = np.searchsorted(cells, bounds)
-        counts[offsets[1:] - 1] = 8 * np.log2(1 + np.diff(words.offsets))
-        return SparseRows(cells % self.width, np.minimum(counts, 255).astype(np.uint8), offsets)
-
-    def packed_counts(self, texts: pa.Array) -> pa.Array:
-        """The rows of ``counts`` as binary values."""
-        counts = self.counts(texts)
-        cells = np.empty(len(counts.columns), _CELL)
-        cells["column"], cells["count"] = counts.columns, counts.values
-        return binary_array(cells.view(np.uint8), counts.offsets * _CELL.itemsize)
-
-    def values(self, counts: SparseRows) -> SparseRows:
-        """The model's inputs. Cues keep their force in a long text; the context has unit length."""
-        values = np.log1p(np.arange(256)).take(counts.values)
-        lengths = counts.offsets[1:] - 1
+        columns, offsets = cells % self.width, np.searchsorted(cells, bounds)
+
+        values, lengths = np.log1p(counts), offsets[1:] - 1
         values[lengths] = 0
-        is_context = counts.columns >= len(self.hashes)
-        norms = np.sqrt(segment_sums(np.square(values) * is_context, counts.offsets))
-        values /= np.where(is_context, np.repeat(np.maximum(norms, 1), np.diff(counts.offsets)), 1)
-        values[lengths] = counts.values[lengths] / 32
-        return SparseRows(counts.columns, values, counts.offsets)
+        is_context = columns >= self.cue_columns
+        norms = np.sqrt(segment_sums(np.square(values) * is_context, offsets))
+        values /= np.where(is_context, np.repeat(np.maximum(norms, 1), np.diff(offsets)), 1)
+        values[lengths] = np.log2(1 + np.diff(words.offsets)) / 4
+        return SparseRows(columns, values, offsets)
+
+    def packed(self, texts: pa.Array) -> pa.Array:
+        """The rows of ``inputs`` as binary values."""
+        inputs = self.inputs(texts)
+        cells = np.empty(len(inputs.columns), _CELL)
+        cells["column"], cells["value"] = inputs.columns, inputs.values
+        return binary_array(cells.view(np.uint8), inputs.offsets * _CELL.itemsize)
 
 
 @dataclass(frozen=True)
@@ -208,39 +222,51 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, features: Features, counts: SparseRows, labels: np.ndarray, training: Training
+        cls, features: Features, epoch: Callable[[], Iterable[Example]], training: Training
     ) -> ToxicityModel:
-        """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
-        random = np.random.default_rng(0)
-        odds = (labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)
+        """Minimise the penalised log loss with Adam, at a rate that falls to zero.
+
+        Each call of ``epoch`` must give the same examples. Batches run on from one epoch into the
+        next, so that they differ each time. Columns that no example has stay zero.
+        """
+        used, count, toxic = np.zeros(features.width, bool), 0, 0
+        for inputs, labels in _in_parts(epoch()):
+            used[inputs.columns], count, toxic = True, count + len(labels), toxic + labels.sum()
+        places, random = np.cumsum(used) - 1, np.random.default_rng(0)
         model = cls(
             features,
-            np.full(1, np.log(odds), np.float32),
-            np.zeros(features.width, np.float32),
-            random.normal(0, 0.01, (training.factors, features.width)).astype(np.float32),
+            np.full(1, np.log((toxic + 0.1) / (count - toxic + 0.9)), np.float32),
+            np.zeros(used.sum(), np.float32),
+            random.normal(0, 0.01, (training.factors, used.sum())).astype(np.float32),
         )
-        # No example would correct the random factors of a column that none of them has.
-        unused = np.ones(features.width, bool)
-        unused[counts.columns] = False
-        model.factors[:, unused] = 0
+        size = min(training.batch_size, count)
+        epochs = count and -(-training.steps * size // count)
+        steps = count and -(-epochs * count // size)
+        examples = chain.from_iterable(epoch() for _ in range(epochs))
+
         arrays = (model.bias, model.weights, *model.factors)
         penalties = (0, training.weight_penalty, *[training.factor_penalty] * training.factors)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in arrays]
-        for step in range(1, training.steps + 1 if len(labels) else 0):
-            batch = random.permutation(len(labels))[: training.batch_size]
-            slopes = model.gradients(features.values(counts.take(batch)), labels[batch])
-            rate = training.learning_rate * min(1, 2 - 2 * step / training.steps)
+        for step in range(1, steps + 1):
+            slopes = [penalty / count * values for penalty, values in zip(penalties, arrays)]
+            for inputs, labels in _in_parts(islice(examples, size)):
+                narrow = replace(inputs, columns=places[inputs.columns])
+                for slope, more in zip(slopes, model.gradients(narrow, labels, size)):
+                    slope += more
+            rate = training.learning_rate * min(1, 2 - 2 * step / (steps + 1))
             rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for values, slope, penalty, (mean, square) in zip(arrays, slopes, penalties, moments):
-                slope = slope + penalty / len(labels) * values
+            for values, slope, (mean, square) in zip(arrays, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 values -= rate * mean / (np.sqrt(square) + 1e-6)
-        return model
+
+        whole = np.zeros((1 + training.factors, features.width), np.float32)
+        whole[:, used] = arrays[1:]
+        return cls(features, model.bias, whole[0], whole[1:])
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        return pa.array(self.probabilities(self.features.values(self.features.counts(texts)))[0])
+        return pa.array(self.probabilities(self.features.inputs(texts))[0])
 
     def probabilities(self, inputs: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each text's probability, and its sum per factor.
@@ -252,10 +278,10 @@ class ToxicityModel:
         pairs = (sum(map(np.square, sums)) - squares) / 2
         return np.exp(-np.logaddexp(0, -(self.bias + inputs.row_sums(self.weights) + pairs))), sums
 
-    def gradients(self, inputs: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The slopes of the mean log loss by the bias, the weights and each factor."""
+    def gradients(self, inputs: SparseRows, labels: np.ndarray, batch: int) -> Sequence[np.ndarray]:
+        """The texts' part in the slopes of a batch's mean log loss by bias, weights and factors."""
         probabilities, sums = self.probabilities(inputs)
-        errors, width = (probabilities - labels) / len(labels), self.features.width
+        errors, width = (probabilities - labels) / batch, len(self.weights)
         with_itself = inputs.squared().column_sums(errors, width)
         by_factor = (
             inputs.column_sums(errors * total, width) - with_itself * factor
@@ -264,6 +290,27 @@ class ToxicityModel:
         return errors.sum(keepdims=True), inputs.column_sums(errors, width), *by_factor
 
 
+def _epochs(packed: Written) -> Callable[[], Iterable[Example]]:
+    """A way to go through the examples again and again, in the order of their texts' hashes."""
+    parts = packed.metrics["size"] // PART_BYTES + 1
+    ordered = packed.read().repartitionByRange(parts, "digest").sortWithinPartitions("digest")
+    examples = ordered.select("cells", "label")
+    return cache(examples.collect) if parts == 1 else examples.toLocalIterator
+
+
+def _in_parts(examples: Iterable[Example]) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    """The examples' inputs and labels, a few megabytes at a time."""
+    rows, labels, size = [], [], 0
+    for cells, label in examples:
+        if size > PART_BYTES // 4:
+            yield SparseRows.unpack(rows), np.array(labels)
+            rows, labels, size = [], [], 0
+        rows.append(cells)
+        labels.append(label)
+        size += len(cells)
+    yield SparseRows.unpack(rows), np.array(labels)
+
+
 def _hashed_terms(texts: pa.Array) -> tuple[Terms, np.ndarray]:
     """The words, and for the distinct ones a row of hashes per kind of term."""
     words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
@@ -301,8 +348,8 @@ def _choose_features(sample: Written, training: Training) -> Features:
     )
     significance = _significance(sample.metrics["toxic"], sample.row_count)
     cues = totals.where("texts > 1").where(significance >= training.min_cue_significance)
-    hashes = cues.select("term").toArrow()["term"].to_numpy().view(np.uint64)
-    return Features(np.sort(hashes), training.context_columns)
+    known = bloom.filter_of(cues.selectExpr("term AS hash"), _CUE_CELLS)
+    return Features(known, training.cue_columns, training.context_columns)
 
 
 def _significance(all_toxic: int, all_texts: int) -> Column:

@@ -1,12 +1,21 @@
 """Held-out accuracy of the factorization machine. The insults and groups are made up."""
 
 import random
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tableferry.llm import jobs
-from tableferry.llm.toxicity import Training, fit_toxicity_model, score_toxicity
+from tableferry.llm import jobs, toxicity
+from tableferry.llm.toxicity import (
+    Features,
+    ToxicityModel,
+    Training,
+    fit_toxicity_model,
+    score_toxicity,
+)
 from tableferry.runtime import report_frame
 from tests.llm.support import ODD_ROWS, VERY_LONG, documents, fold, prose
 from tests.support import physical_plan
@@ -32,6 +41,64 @@ def held_out_accuracy(remarks, training):
     return judged.selectExpr("avg(int(predicted = toxic))").first()[0]
 
 
+@pytest.fixture
+def random_model() -> ToxicityModel:
+    chance, features = np.random.default_rng(1), Features(np.array([-1, 0]), 5, 11)
+    shapes = 1, features.width, (3, features.width)
+    return ToxicityModel(features, *(chance.normal(0, 0.2, shape) for shape in shapes))
+
+
+TEXTS = pa.array(["", "Snarfing zorbs, snarfing quexes", prose(random.Random(5), 4)])
+
+
+def test_probabilities_equal_an_explicit_sum_over_pairs(random_model):
+    inputs, vectors = random_model.features.inputs(TEXTS), random_model.factors.T
+    for found, (start, end) in zip(random_model.probabilities(inputs)[0], pairwise(inputs.offsets)):
+        cells = list(zip(inputs.columns[start:end], inputs.values[start:end]))
+        logit = random_model.bias[0] + sum(random_model.weights[at] * value for at, value in cells)
+        logit += sum(vectors[i] @ vectors[j] * x * y for (i, x), (j, y) in combinations(cells, 2))
+        assert found == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_gradients_equal_finite_differences(random_model):
+    inputs, labels = random_model.features.inputs(TEXTS), np.array([0, 1, 0])
+
+    def loss_after(values, at, change):
+        values[at] += change
+        probabilities, _ = random_model.probabilities(inputs)
+        values[at] -= change
+        return -np.log(np.where(labels, probabilities, 1 - probabilities)).mean()
+
+    arrays = random_model.bias, random_model.weights, *random_model.factors
+    for values, slopes in zip(arrays, random_model.gradients(inputs, labels, len(labels))):
+        for at, slope in enumerate(slopes):
+            rise = loss_after(values, at, 1e-6) - loss_after(values, at, -1e-6)
+            assert slope == pytest.approx(rise / 2e-6, abs=1e-5)
+
+
+def test_counts_do_not_saturate():
+    inputs = Features(np.array([-1]), 5, 11).inputs(pa.array(["ox " * 70_000]))
+    assert inputs.values[0] == pytest.approx(np.log(70_001))
+
+
+def test_all_examples_are_learned_equally_often_in_parts_of_any_size(remarks, monkeypatch):
+    training, seen, unpack = Training(max_examples=300, steps=4), [], toxicity.SparseRows.unpack
+    whole = fit_toxicity_model(remarks, remarks, training=training)
+    monkeypatch.setattr(toxicity, "PART_BYTES", 30_000)
+    monkeypatch.setattr(toxicity.SparseRows, "unpack", lambda r: seen.append(r) or unpack(r))
+    streamed = fit_toxicity_model(remarks, remarks, training=training)
+    uses = Counter(bytes(row) for rows in seen for row in rows)
+    assert list(uses.values()) == [5] * 300 and max(sum(map(len, rows)) for rows in seen) < 30_000
+    assert np.allclose(whole.weights, streamed.weights, atol=1e-4)
+
+
+def test_tied_labels_count_as_toxic(spark):
+    docs = documents(spark, [(1, "labelled twice"), (2, "copied"), (3, "copied"), (4, "harmless")])
+    labels = report_frame(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, 0)], LABELS)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels, training=Training(steps=100)))
+    assert sorted(row.doc_id for row in scored.collect() if row.predicted) == [1, 2, 3]
+
+
 def test_pairs_reveal_what_weights_alone_miss(remarks):
     assert held_out_accuracy(remarks, Training()) > 0.97
     assert held_out_accuracy(remarks, Training(factors=0)) < 0.65
@@ -55,7 +122,7 @@ def test_the_bounded_sample_does_not_depend_on_the_order_of_rows(remarks):
         fit_toxicity_model(rows, rows, training=training)
         for rows in (remarks, remarks.orderBy("text"))
     )
-    assert np.array_equal(one.features.hashes, other.features.hashes)
+    assert np.array_equal(one.features.cues, other.features.cues)
     assert np.allclose(one.weights, other.weights) and np.allclose(one.factors, other.factors)
 
 
