@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tableferry.llm import byte_pairs
 from tableferry.llm.decontamination import find_benchmark_overlap
 from tableferry.llm.exact_dedup import find_exact_duplicates
-from tableferry.llm.language_id import fit_language_profiles, identify_languages
+from tableferry.llm.language_id import CharacterGrams, fit_language_profiles, identify_languages
 from tableferry.llm.line_dedup import remove_repeated_lines
 from tableferry.llm.personal_data import find_personal_data
 from tableferry.llm.resampling import fit_importance, resample
@@ -109,11 +109,16 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, data_dir))
 
 
-def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which language is each document in? One fold in three is held out."""
+def predicted_languages(
+    spark: SparkSession, data_dir: str, bits: int = CharacterGrams.bits
+) -> DataFrame:
+    """Which language is each document in? One fold in three is held out.
+
+    Each bit less in the hashes of n-grams leaves room for twice as many languages.
+    """
     docs, held_out = read_table(spark, data_dir), _held_out(1, of=3)
-    predictions = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
-    return predictions.select("doc_id", held_out, "lang_pred", "score")
+    profiles = fit_language_profiles(docs.where(~held_out), grams=CharacterGrams(bits=bits))
+    return identify_languages(docs, profiles).select("doc_id", held_out, "lang_pred", "score")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
