@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ class Written:
 
     def read(self) -> DataFrame:
         """The stored rows, free of the lineage that produced them."""
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        return _reader(self.folder.spark, self.schema).parquet(self.folder.path)
 
 
 def write_fresh(
@@ -50,7 +50,10 @@ def write_fresh(
 def read_folders(parent: Folder, relative: Iterable[str], schema: StructType) -> DataFrame:
     """Read any number of subfolders, even none, as one DataFrame."""
     if paths := [(parent / path).path for path in relative]:
-        # Without this option, only one of the folders could have partitions.
-        reader = parent.spark.read.option("ignoreInvalidPartitionPaths", True)
-        return reader.schema(schema).parquet(*paths)
+        return _reader(parent.spark, schema).parquet(*paths)
     return parent.spark.range(0).select().to(schema.toNullable())
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """Without the option, only one of several folders could have partitions."""
+    return spark.read.option("ignoreInvalidPartitionPaths", True).schema(schema)

@@ -75,7 +75,7 @@ class KeyBuckets:
             f"parquet.enable.dictionary#{_HASH}": False,
             f"parquet.bloom.filter.enabled#{_HASH}": True,
             f"parquet.bloom.filter.fpp#{_HASH}": 0.001,
-            "parquet.bloom.filter.max.bytes": 4 * ROWS_PER_GROUP,
+            "parquet.bloom.filter.max.bytes": max(4096, 4 * ROWS_PER_GROUP),
             "parquet.bloom.filter.adaptive.enabled": True,
         }
         self.table.put_parts(grouped, part, replacing, order=[_HASH], options=options)

@@ -50,13 +50,17 @@ class Intake:
     def take(self, source: ChangeSource) -> None:
         """Store the changes that the source shows now and that have not been stored yet."""
         with unreadable_files_as_export_errors():
-            if isinstance(source.feed, DataFrame):
-                return self._store(refreshed(source.feed), source)
-            cursor, files = latest_manifest(self.cursor), source.feed.files()
-            known = set(cursor.content.get("files", ()))
-            if new := [file for file in files if file.fingerprint not in known]:
-                self._store(source.feed.read(new), source)
-                publish_manifest(self.cursor, cursor, {"files": [f.fingerprint for f in files]})
+            if isinstance(source.feed, Feed):
+                self._take_new_files(source)
+            else:
+                self._store(refreshed(source.feed), source)
+
+    def _take_new_files(self, source: ChangeSource) -> None:
+        cursor, files = latest_manifest(self.cursor), source.feed.files()
+        known = set(cursor.content.get("files", ()))
+        if new := [file for file in files if file.fingerprint not in known]:
+            self._store(source.feed.read(new), source)
+            publish_manifest(self.cursor, cursor, {"files": [file.fingerprint for file in files]})
 
     def _store(self, rows: DataFrame, source: ChangeSource) -> None:
         steps, table = [], source.table
