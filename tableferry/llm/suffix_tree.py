@@ -111,17 +111,16 @@ def fit_language_model(
         levels = [Lookup.store(words, scratch)]
         while len(levels) <= max_context and levels[-1].row_count:
             shorter = _filter_of(levels[-1])
+            release_shuffles(docs.sparkSession)
             counts = _count_longer(texts, shorter, len(levels), total, min_count)
             counts = write_fresh(counts, scratch).read()
             shorter.destroy()
-            release_shuffles(docs.sparkSession)
             levels.append(Lookup.store(_with_shorter_counts(counts, levels[-1]), scratch))
         gains = words.selectExpr("hash", "count", "0D AS gain").limit(0)
         if len(levels) > 1:
             longer = [_estimates(level.rows, level is levels[1], discount) for level in levels[1:]]
             gains = _gains(longer, min_divergence * math.log(total + 1) / 2, scratch)
         tree = Lookup.store(gains, folder)
-    release_shuffles(docs.sparkSession)
     return LanguageModel(vocabulary.drop("hash"), total, written.row_count, tree, max_context)
 
 
@@ -150,6 +149,7 @@ def score_texts(
         (index_of(common["hash"].to_numpy()), np.append(common["gain"].to_numpy(), 0))
     )
     in_tree, longest = _filter_of(model.tree), model.max_context + 1
+    release_shuffles(spark)
 
     def match_sequences(_: pa.Array, tokens: Terms) -> dict[str, np.ndarray | pa.Array]:
         hashes, offsets = _passing_sequences(tokens, in_tree.value, longest)
