@@ -145,7 +145,7 @@ class Ledger:
     def account_events(self) -> DataFrame:
         return as_account_events(self.export("account_events"))
 
-    def database(self, feed_dir: str | None = None) -> SourceDatabase:
+    def database(self) -> SourceDatabase:
         """The tables for jobs that plan from the dictionary, which go on past a faulty export."""
 
         def table(name: TableName, address: tuple[str, ...]) -> SourceTable:
@@ -158,8 +158,7 @@ class Ledger:
             table(POSTINGS, POSTINGS_PLAN.key),
             table(DOSSIERS, ("row_addr",)),
         ]
-        feeds = Ledger(self.spark, feed_dir or self.data_dir).feeds()
-        logs = {n: feed for n, feed in feeds.items() if Folder(self.spark, feed.path).exists()}
+        logs = {n: log for n, log in self.feeds().items() if Folder(self.spark, log.path).exists()}
         return SourceDatabase(self.home_dictionary(), tables, self.edits(), logs)
 
     def edits(self) -> DataFrame:
@@ -224,16 +223,24 @@ def value_total(name: str, rows: DataFrame) -> str:
     return f"CAST({total} AS DECIMAL(28, 2)) AS value_total"
 
 
-def open_source(
-    spark: SparkSession, data_dir: str, source_id: int | None, feed_dir: str | None = None
-) -> SourceDatabase:
+def open_source(spark: SparkSession, data_dir: str, source_id: int | None) -> SourceDatabase:
     """The database ``source_id`` with whichever of its tables were exported, or else the ledger."""
     if source_id is not None:
-        source = SourceDatabase.from_folder(spark, data_dir, source_id, feed_dir)
+        source = SourceDatabase.from_folder(spark, data_dir, source_id)
         if not source.tables:
             raise ExportError(f"{data_dir} holds no table of source {source_id}")
         return source
-    return Ledger(spark, data_dir).database(feed_dir)
+    return Ledger(spark, data_dir).database()
+
+
+def open_logs(
+    spark: SparkSession, data_dir: str, source_id: int | None, feed_dir: str
+) -> SourceDatabase:
+    """``open_source`` without the exported tables, and with the change logs in ``feed_dir``."""
+    ledger = Ledger(spark, data_dir)
+    if source_id is None:
+        return SourceDatabase(ledger.home_dictionary(), (), logs=Ledger(spark, feed_dir).feeds())
+    return SourceDatabase.from_logs(ledger.dictionary.of_source(source_id), Folder(spark, feed_dir))
 
 
 def open_target(spark: SparkSession, work_dir: str | None) -> Target:

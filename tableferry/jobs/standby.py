@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.names import fold
 from tableferry.functions.types import FALLBACK_TYPE
-from tableferry.jobs.ledger import CONTROL_COLUMNS, Ledger, open_source, open_target, value_total
+from tableferry.jobs.ledger import (
+    CONTROL_COLUMNS,
+    Ledger,
+    open_logs,
+    open_source,
+    open_target,
+    value_total,
+)
 from tableferry.operators import horizon, load
 from tableferry.plans.tables import TableName
 from tableferry.runtime import report_frame, run_concurrently
@@ -56,7 +63,7 @@ def standby_refresh(
     polls = Ledger(spark, feed_dir or data_dir)
     safe = None if quiet else horizon.latest_horizon(polls.export("txn_polls"))
     target = open_target(spark, work_dir)
-    standby = Standby(open_source(spark, data_dir, source_id, feed_dir), target)
+    standby = Standby(open_logs(spark, data_dir, source_id, feed_dir or data_dir), target)
     progress = standby.catch_up(None if quiet else safe or FIRST_CHECKPOINT)
 
     replica, migrated = standby.replication.replica, reopen(target)
@@ -84,7 +91,7 @@ def standby_cut_over(
     replay_missed: bool = False,
 ) -> DataFrame:
     """End the standby once the source is quiet: apply the rest, and check the final tables."""
-    source = open_source(spark, data_dir, source_id, feed_dir)
+    source = open_logs(spark, data_dir, source_id, feed_dir or data_dir)
     reports = Standby(source, open_target(spark, work_dir)).cut_over(replay_missed)
     schema = """schema_name string, table_name string, status string, target_rows bigint,
         error_rows bigint, failed_constraints bigint"""

@@ -1,7 +1,9 @@
 """Migrating a whole database while it is in use, as its stored plan directs."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -13,11 +15,18 @@ from tableferry.functions.types import FALLBACK_TYPE
 from tableferry.operators import load
 from tableferry.plans.tables import PlannedTable, TableName
 from tableferry.runtime import run_concurrently, run_together
-from tableferry.sources.exports import unreadable_files_as_export_errors
+from tableferry.sources.exports import SourceTable, unreadable_files_as_export_errors
 from tableferry.storage.key_ranges import in_key_order
 from tableferry.storage.manifests import latest_manifest, publish_manifest
 from tableferry.workflows.auditing import run_audit
-from tableferry.workflows.copying import COPY_OPERATION, FAILED, SKIPPED, require_loadable
+from tableferry.workflows.copying import (
+    COPY_OPERATION,
+    FAILED,
+    SKIPPED,
+    StagedCopy,
+    require_loadable,
+    stage_table,
+)
 from tableferry.workflows.intake import ChangeSource
 from tableferry.workflows.inventory import CREATED, complete_migration
 from tableferry.workflows.preparation import Preparation
@@ -60,7 +69,8 @@ class ReplicationReport(NamedTuple):
 class Standby:
     """A migrated database that can be queried, through ``inventory.reopen``, until cut-over.
 
-    Its three steps share nothing but what the target stores, so each may be a run of its own.
+    Its three steps share nothing but what the target stores, so each may be a run of its own. After
+    set-up, only the logs and the current sequence values of ``source`` are read.
     """
 
     def __init__(self, source: SourceDatabase, target: Target) -> None:
@@ -81,11 +91,11 @@ class Standby:
             for name in (settings.charset, settings.national_charset):
                 charset_named(name)
             self._note(settings=settings._asdict())
-        if "tables" not in self._record.content:
-            self._prepared.store()
-            self._note(tables=[[*name, status] for name, status in self._admit().items()])
         if "ready" not in self._record.content:
-            self._copy_bases()
+            prepared = self._preparation(self.source).store()
+            if "tables" not in self._record.content:
+                self._note_statuses(self._admit(prepared))
+            self._note_statuses(self._copy_bases(prepared))
             self._complete(self.statuses)
             self._note(ready=True)
         return self.statuses
@@ -124,14 +134,14 @@ class Standby:
     @property
     def statuses(self) -> dict[TableName, str]:
         """What set-up decided for each exported table, by its name in source spelling."""
-        return {(schema, name): status for schema, name, status in self._record.content["tables"]}
+        return {tuple(name): status for name, status, _ in self._record.content["tables"]}
 
     @cached_property
     def replication(self) -> Replication:
         logs, max_long = self.source.logs, self._settings.max_long
         sources = {
             table.full_name: ChangeSource(logs[table.source.full_name], table, max_long)
-            for table in self._replicated
+            for table in self._prepared.tables
             if table.source.full_name in logs
         }
         return Replication(self.target, self.source.dictionary, sources)
@@ -142,36 +152,35 @@ class Standby:
 
     @cached_property
     def _prepared(self) -> Preparation:
+        """The stored plan and catalog, for the tables that set-up found but without their rows."""
+        nothing, listed = self.target.spark.range(0).select(), self._record.content["tables"]
+        tables = [SourceTable(*name, nothing, tuple(address)) for name, _, address in listed]
+        return self._preparation(replace(self.source, tables=tables))
+
+    def _preparation(self, source: SourceDatabase) -> Preparation:
         chosen = self._settings
-        source = self.source.in_charsets(chosen.charset, chosen.national_charset)
+        source = source.in_charsets(chosen.charset, chosen.national_charset)
         return Preparation(source, self.target.folder, chosen.only_schemas, chosen.geometry_type)
 
-    @property
-    def _replicated(self) -> list[PlannedTable]:
-        statuses = self.statuses
-        return [t for t in self._prepared.tables if statuses.get(t.source.full_name) == REPLICATED]
-
-    def _admit(self) -> dict[TableName, str]:
-        """Decide which tables take part, while auditing them and creating the sequences."""
-        prepared, target, failures = self._prepared, self.target, []
+    def _admit(self, prepared: Preparation) -> dict[TableName, str]:
+        """Decide which tables may take part, while auditing them and creating the sequences."""
+        target, logs = self.target, self.source.logs
         claims = Counter(table.full_name for table in prepared.tables if table.plan.migrate)
 
         def admit(table: PlannedTable) -> str:
             if not table.plan.migrate:
                 return SKIPPED
-            logged = table.source.full_name in self.source.logs
-            try:
-                with unreadable_files_as_export_errors():
-                    if claims[table.full_name] > 1:
-                        raise CopyError(f"several tables would be named {table.name}")
-                    require_loadable(table, self._settings.max_long)
-                    objection = key_objection(_keyed(table)) if logged else "it has no change log"
-            except OBJECT_ERRORS as error:
-                failures.append(Failure(COPY_OPERATION, *table.full_name, summary(error)))
-                return FAILED
-            if objection:
-                failures.append(Failure("start replication", *table.full_name, objection))
-            return REFUSED if objection else REPLICATED
+            with self._failing_alone(table):
+                if claims[table.full_name] > 1:
+                    raise CopyError(f"several tables would be named {table.name}")
+                logged = table.source.full_name in logs
+                objection = key_objection(_keyed(table)) if logged else "it has no change log"
+                if not objection:
+                    return REPLICATED
+                require_loadable(table, self._settings.max_long)
+                target.fail_tables([Failure("start replication", *table.full_name, objection)])
+                return REFUSED
+            return FAILED
 
         verdicts, *_ = run_together(
             target.spark,
@@ -179,22 +188,47 @@ class Standby:
             lambda: run_audit(prepared.tables, target, utc_now()),
             lambda: create_sequences(prepared.relation("catalog_sequences"), target),
         )
-        target.fail_tables(failures)
-        admitted = dict(zip((table.source.full_name for table in prepared.tables), verdicts))
-        return {name: admitted.get(name, SKIPPED) for name in self.source.table_names}
-
-    def _copy_bases(self) -> None:
-        bases = {t.full_name: _keyed(t, self._settings.cluster) for t in self._replicated}
-        if self.replication.replica.started:
-            self.replication.start_or_resume(bases)
-        else:
-            self.replication.start_unchecked(bases)
+        return dict(zip((table.source.full_name for table in prepared.tables), verdicts))
+
+    def _copy_bases(self, prepared: Preparation) -> dict[TableName, str]:
+        """Copy the admitted tables, checking their rows on the way, and return all statuses."""
+        statuses, chosen, replica = self.statuses, self._settings, self.replication.replica
+        admitted = (t for t in prepared.tables if statuses.get(t.source.full_name) == REPLICATED)
+        tables = {table.full_name: table for table in admitted}
+
+        def copy(name: TableName) -> StagedCopy | None:
+            table, destination = tables[name], self.target.table(*name)
+            with self._failing_alone(table):
+                if not chosen.cluster:
+                    return stage_table(table, destination, chosen.max_long)
+                require_loadable(table, chosen.max_long)
+                written = destination.stage(in_key_order(*_keyed(table)))
+                return StagedCopy(written.schema, [written.folder.name], written.row_count)
+            return None
+
+        if not replica.started:
+            self.replication.register({name: _keyed(table) for name, table in tables.items()})
+        replica.stage_bases(copy)
+        struck_off = (tables[name].source.full_name for name in tables.keys() - replica.versions)
+        return statuses | dict.fromkeys(struck_off, FAILED)
+
+    @contextmanager
+    def _failing_alone(self, table: PlannedTable) -> Iterator[None]:
+        """Log an error that is due to the table's plan or rows, instead of raising it."""
+        try:
+            with unreadable_files_as_export_errors():
+                yield
+        except OBJECT_ERRORS as error:
+            self.target.fail_tables([Failure(COPY_OPERATION, *table.full_name, summary(error))])
 
     def _complete(self, statuses: dict[TableName, str]) -> Counter[TableName]:
-        fates = dict.fromkeys(self.source.table_names, SKIPPED)
-        fates |= {name: _IN_INVENTORY[status] for name, status in statuses.items()}
+        fates = {name: _IN_INVENTORY[status] for name, status in statuses.items()}
         return complete_migration(self._prepared, fates, self.target)
 
+    def _note_statuses(self, statuses: dict[TableName, str]) -> None:
+        tables = ((table.full_name, table.address) for table in self.source.tables)
+        self._note(tables=[[name, statuses.get(name, SKIPPED), at] for name, at in tables])
+
     def _note(self, **facts: object) -> None:
         self._record = publish_manifest(self._folder, self._record, self._record.content | facts)
 
@@ -227,6 +261,5 @@ def migrate_online(
     return standby.cut_over(replay_missed=True)
 
 
-def _keyed(table: PlannedTable, cluster: bool = False) -> KeyedRows:
-    rows, key = load.scan(table), table.plan.key
-    return KeyedRows(in_key_order(rows, key) if cluster else rows, key)
+def _keyed(table: PlannedTable) -> KeyedRows:
+    return KeyedRows(load.scan(table), table.plan.key)

@@ -27,6 +27,7 @@ from tableferry.storage.key_ranges import KeyedFiles, in_key_order
 from tableferry.storage.manifests import Manifest, latest_manifest, publish_manifest
 from tableferry.storage.parquet import read_folders, write_fresh
 from tableferry.workflows.catchup import write_journal
+from tableferry.workflows.copying import StagedCopy
 from tableferry.workflows.target import Target
 
 # Earlier than any logged change.
@@ -133,17 +134,24 @@ class Replica:
 
     def copy_bases(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """Write the first version of each registered table that has none yet."""
-        versions = self.versions
-        missing = [name for name, version in versions.items() if version.base is None]
 
-        def copy(name: TableName) -> Version:
+        def copy(name: TableName) -> StagedCopy:
             written = self.target.table(*name).stage(tables[name].rows)
-            base, size = [written.folder.name], written.row_count
-            return replace(versions[name], base=base, row_count=size, first_copy=(base, size))
+            return StagedCopy(written.schema, [written.folder.name], written.row_count)
 
+        self.stage_bases(copy)
+
+    def stage_bases(self, copy: Callable[[TableName], StagedCopy | None]) -> None:
+        """``copy_bases`` in the caller's own way. A table that gets no copy is struck off."""
+        versions = dict(self.versions)
+        missing = [name for name, version in versions.items() if version.base is None]
+        for name, staged in zip(missing, run_concurrently(self.target.spark, copy, missing)):
+            registered = versions.pop(name)
+            if staged:
+                base, size = first = staged.folders, staged.row_count
+                versions[name] = replace(registered, base=base, row_count=size, first_copy=first)
         if missing:
-            copied = run_concurrently(self.target.spark, copy, missing)
-            self._publish(versions | dict(zip(missing, copied)), self.checkpoint, self.runs)
+            self._publish(versions, self.checkpoint, self.runs)
 
     def read(self, name: TableName) -> DataFrame:
         """The table as of the time that it has ``reached``."""

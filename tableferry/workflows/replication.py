@@ -79,6 +79,11 @@ class Replication:
 
     def start_unchecked(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """``start`` for tables to whose keys ``key_objection`` has found nothing."""
+        self.register(tables)
+        self.replica.copy_bases(tables)
+
+    def register(self, tables: Mapping[TableName, KeyedRows]) -> None:
+        """Set up the checkpoint and empty logs, which must exist before any table is copied."""
         if self.replica.started or self.finished:
             raise StateError(f"replication into {self.target.folder.path} was started before")
         if not self.replica.state.exists():
@@ -86,7 +91,6 @@ class Replication:
         for name, table in tables.items():
             self.log(name).table.create(changes.log_schema(table.rows.schema))
         self.replica.register(tables)
-        self.replica.copy_bases(tables)
 
     def start_or_resume(self, tables: Mapping[TableName, KeyedRows]) -> None:
         """Do what is left of ``start``, and insist that all of ``tables`` take part."""

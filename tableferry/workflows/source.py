@@ -41,19 +41,15 @@ class SourceDatabase:
     logs: Mapping[TableName, Feed | DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, data_dir: str, source_id: int, feed_dir: str | None = None
-    ) -> SourceDatabase:
+    def from_folder(cls, spark: SparkSession, data_dir: str, source_id: int) -> SourceDatabase:
         """One source of the exports in ``data_dir``, with every table of it that was exported.
 
         A table's export is named as by ``export_name``, or without the schema if that is clear. Its
-        change log has the same name in the subfolder ``logs``, of ``feed_dir`` if that is given.
-        Beside the table's columns it has ``op``, ``log_time`` and ``log_seq``.
+        change log has the same name in the subfolder ``logs``, and beside the table's columns has
+        ``op``, ``log_time`` and ``log_seq``.
         """
         dictionary = Dictionary.from_folder(spark, data_dir).of_source(source_id)
-        files = Folder(spark, data_dir).names()
-        names = [file.removesuffix(SUFFIX) for file in files if file.endswith(SUFFIX)]
-        exports = _exports_by_table(objects.tables(dictionary), names)
+        exports = _exports_by_table(dictionary, Folder(spark, data_dir))
         keys = metadata_by_table(constraints.keys(dictionary).where("is_primary"), exports, "keys")
 
         def open_table(name: TableName) -> SourceTable:
@@ -62,14 +58,15 @@ class SourceDatabase:
             return _addressed(name, rows, [member.column_name for member in key])
 
         tables = run_concurrently(spark, open_table, sorted(exports))
-        log_dir = Folder(spark, feed_dir or data_dir) / LOGS_FOLDER
-        logs = {
-            name: Feed(spark, export_path(log_dir.path, export), _as_log)
-            for name, export in exports.items()
-            if log_dir.exists(export + SUFFIX)
-        }
+        logs = _feeds(Folder(spark, data_dir) / LOGS_FOLDER, exports)
         return cls(dictionary, tables, read_edits(spark, data_dir), logs)
 
+    @classmethod
+    def from_logs(cls, dictionary: Dictionary, feed_dir: Folder) -> SourceDatabase:
+        """One source with only the change logs in the subfolder ``logs``, for catching up."""
+        logs = feed_dir / LOGS_FOLDER
+        return cls(dictionary, (), logs=_feeds(logs, _exports_by_table(dictionary, logs)))
+
     @property
     def table_names(self) -> list[TableName]:
         return [table.full_name for table in self.tables]
@@ -92,7 +89,9 @@ def export_name(table: TableName) -> str:
     return ".".join(escaped(fold(part)) for part in table)
 
 
-def _exports_by_table(tables: DataFrame, names: Sequence[str]) -> dict[TableName, str]:
+def _exports_by_table(dictionary: Dictionary, folder: Folder) -> dict[TableName, str]:
+    tables, files = objects.tables(dictionary), folder.names() if folder.exists() else []
+    names = [file.removesuffix(SUFFIX) for file in files if file.endswith(SUFFIX)]
     parsed = ((name, *map(unquote, name.rpartition(".")[::2])) for name in names)
     offered = report_frame(tables.sparkSession, parsed, "export string, owner string, name string")
     matches = collect_metadata(
@@ -108,6 +107,14 @@ def _exports_by_table(tables: DataFrame, names: Sequence[str]) -> dict[TableName
     return dict(pairs)
 
 
+def _feeds(logs: Folder, exports: Mapping[TableName, str]) -> dict[TableName, Feed]:
+    return {
+        table: Feed(logs.spark, export_path(logs.path, name), _as_log)
+        for table, name in exports.items()
+        if logs.exists(name + SUFFIX)
+    }
+
+
 def _as_log(feed: DataFrame) -> DataFrame:
     head = ("op AS _op", "log_time AS _time", "log_seq AS _seq", "0 AS _step")
     return feed.selectExpr(*head, "* EXCEPT (op, log_time, log_seq)")

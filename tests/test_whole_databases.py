@@ -234,6 +234,8 @@ def test_a_standby_is_usable_between_separately_started_steps(spark, shop, targe
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
     options = f"--work-dir {folders[1]} --source-id 1 --charset WE8MSWIN1252 --cluster"
     cli.main(["standby_start", folders[0], *options.split()])
+    for name in TABLES:
+        (shop / f"{name.lower()}.parquet").unlink()
     assert_rows(recent(), [("café",), ("tea",)])
     assert target.objects.read().where("object_name = 'SMALL_CK'").first().status == "created"
 
