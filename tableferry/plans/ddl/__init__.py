@@ -6,8 +6,10 @@ Stored code is left out, since no rule can translate it; see ``tableferry.plans.
 
 from pyspark.sql import DataFrame
 
+from tableferry.catalog import objects
 from tableferry.plans.ddl import access, rules, structure
 from tableferry.plans.ddl.scope import Scope
+from tableferry.plans.views import plan_views
 from tableferry.runtime import run_concurrently
 from tableferry.sources.dictionary import Dictionary
 from tableferry.storage.folders import scratch_folder
@@ -30,15 +32,17 @@ _GENERATORS = (
 )
 
 
-def store_statements(dictionary: Dictionary, plan: DataFrame, destination: Table) -> DataFrame:
+def store_statements(
+    dictionary: Dictionary, plan: DataFrame, destination: Table, edits: DataFrame | None = None
+) -> DataFrame:
     """Store and return a row per object: its ``statement``, or the ``reason`` why it has none.
 
     No two statements create the same name. Those with the same ``step`` do not depend on each other
-    and can run in parallel.
+    and can run in parallel. Of the ``edits``, those of views count; the plan has the others.
     """
-    spark = plan.sparkSession
+    spark, views = plan.sparkSession, plan_views(objects.views(dictionary), edits)
     with scratch_folder(spark, "statements") as scratch:
-        scope = Scope.store(dictionary, plan, scratch)
+        scope = Scope.store(dictionary, plan, views, scratch)
         staged = run_concurrently(spark, lambda kind: destination.stage(kind(scope)), _GENERATORS)
     destination.adopt(*staged)
     return destination.read()
