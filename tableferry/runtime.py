@@ -56,6 +56,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the files of finished shuffles, which it does once their plans are gone."""
+    """Let Spark delete the files of finished shuffles, which it does once their plans are gone.
+
+    The JVM learns of dropped DataFrames with a delay, so the latest job's files may still stay.
+    """
     gc.collect()
     spark._jvm.System.gc()

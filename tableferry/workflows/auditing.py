@@ -16,8 +16,8 @@ from tableferry.operators.audit import audit_in_charsets, audit_table
 from tableferry.plans.tables import PlannedTable
 from tableferry.runtime import report_frame, run_concurrently, union_all
 from tableferry.sources.exports import unreadable_files_as_export_errors
-from tableferry.storage.parquet import Written, write_fresh
-from tableferry.storage.tables import Member, TableGroup
+from tableferry.storage.parquet import Written
+from tableferry.storage.tables import TableGroup
 from tableferry.workflows.target import Failure, Target
 
 _TABLE_NAME = ("schema_name", "table_name")
@@ -97,17 +97,13 @@ def compare_charsets(
         return found.selectExpr("charset", *names, "row_addr", "message")
 
     group = TableGroup(target.folder / "logs/charsets")
-    cells = [(charset, *table.full_name) for charset, table in product(candidates, tables)]
-    tallies = {
-        f"cell_{number}": F.count_if(F.array("charset", *_TABLE_NAME) == F.lit(list(cell)))
-        for number, cell in enumerate(cells)
-    }
-    errors = write_fresh(union_all(map(findings, tables)), group.folder, **tallies)
-    counts = report_frame(
+    errors, cell = group.stage(union_all(map(findings, tables))), ["charset", *_TABLE_NAME]
+    audited = report_frame(
         target.spark,
-        ((*cell, errors.metrics[name]) for cell, name in zip(cells, tallies)),
-        "charset string, schema_name string, table_name string, errcount bigint",
+        ((charset, *table.full_name) for charset, table in product(candidates, tables)),
+        ", ".join(f"{name} string" for name in cell),
     )
-    found = Member(errors.schema, [errors.folder.name])
-    group.publish({"errors": found, "counts": group.stage(counts)})
+    found = group.read(errors).groupBy(cell).agg(F.count("*").alias("errcount"))
+    counts = group.stage(audited.join(found, cell, "left").fillna(0))
+    group.publish({"errors": errors, "counts": counts})
     return group
