@@ -1,7 +1,6 @@
 """No task receives a hot key whole, and no table is read more often than needed."""
 
 import json
-import re
 import subprocess
 import sys
 from collections import defaultdict
@@ -64,15 +63,24 @@ def test_a_large_window_shuffles_and_rewrites_no_untouched_file(task_metrics):
     assert written == file_rows + 1000 and shuffled < 10 * 1000
 
 
-def test_late_keys_read_one_row_group_each(task_metrics):
-    read = sum(task["Input Metrics"]["Records Read"] for task in task_metrics["late_keys"])
+def scans_of(events: list[dict], folder: str) -> list[dict]:
+    """The nodes of all plans that read below a folder of this name."""
+    nodes = [e["sparkPlanInfo"] for e in events if e["Event"].endswith("SQLExecutionStart")]
+    for node in nodes:
+        nodes += node["children"]
+    return [node for node in nodes if folder in node["metadata"].get("Location", "")]
+
+
+def test_late_keys_read_one_row_group_each(events):
+    metrics = (metric for scan in scans_of(events, "/base/") for metric in scan["metrics"])
+    counters = {m["accumulatorId"] for m in metrics if m["name"] == "number of output rows"}
+    tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    read = sum(int(a["Update"]) for t in tasks for a in t["Accumulables"] if a["ID"] in counters)
     assert 0 < read <= LATE_KEYS * ROWS_PER_GROUP <= STREAMED_ROWS / 10
 
 
 def test_staging_the_catalog_scans_each_export_once(events):
-    plans = (e["sparkPlanInfo"] for e in events if e["Event"].endswith("SQLExecutionStart"))
-    scans = re.findall(r"'Location': '[^']*export-(dict_[a-z]+)", str(list(plans)))
-    assert sorted(scans) == sorted(EXPORT_SCHEMAS)
+    assert {len(scans_of(events, f"/export-{name}")) for name in EXPORT_SCHEMAS} == {1}
 
 
 @pytest.mark.parametrize("work", SKEW_PROOF)
