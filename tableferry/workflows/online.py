@@ -138,7 +138,8 @@ class Standby:
 
     @cached_property
     def replication(self) -> Replication:
-        logs, max_long = self.source.logs, self._settings.max_long
+        statuses, max_long = self.statuses, self._settings.max_long
+        logs = {n: log for n, log in self.source.logs.items() if statuses.get(n) == REPLICATED}
         sources = {
             table.full_name: ChangeSource(logs[table.source.full_name], table, max_long)
             for table in self._prepared.tables
