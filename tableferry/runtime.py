@@ -1,6 +1,7 @@
 """Helpers for the application process: small metadata in and out, and concurrent Spark jobs."""
 
 import gc
+import time
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -8,6 +9,7 @@ from operator import call
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.clientserver import DEFAULT_WORKER_SLEEP_TIME
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,9 +58,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the files of finished shuffles, which it does once their plans are gone.
-
-    The JVM learns of dropped DataFrames with a delay, so the latest job's files may still stay.
-    """
+    """Let Spark delete the files of finished shuffles, which it does once their plans are gone."""
     gc.collect()
+    # The JVM hears of dropped DataFrames only from a thread that wakes at this interval.
+    time.sleep(1.2 * DEFAULT_WORKER_SLEEP_TIME)
     spark._jvm.System.gc()
