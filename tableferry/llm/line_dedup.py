@@ -34,6 +34,7 @@ NEIGHBOURS, CLOSEST = 2, 2
 _LATIN = "".join(letter for letter in map(chr, range(256)) if letter.islower())
 _PUNCTUATION = rf"[^ {_LATIN}](?<![\p{{L}}\p{{N}}\p{{M}}])[^\p{{L}}\p{{N}}\p{{M}}]*+"
 _PAGE = ["bucket", "page"]
+_DENSE = {"compression": "zstd"}
 
 
 def remove_repeated_lines(
@@ -68,7 +69,7 @@ def remove_repeated_lines(
         F.split(text_of(text_col), "\n").alias("lines"),
     )
     with folder.fresh_child("search") as scratch:
-        occurrences = write_fresh(normalised_lines(documents), scratch).read()
+        occurrences = write_fresh(normalised_lines(documents), scratch, options=_DENSE).read()
         roots = _groups(occurrences, max_distance, min_similarity, scratch)
         removed = Lookup.store(_later_occurrences(occurrences.drop("text"), roots, scratch), folder)
 
@@ -134,6 +135,7 @@ def _groups(
 def _bucket_members(occurrences: DataFrame, scratch: Folder) -> DataFrame:
     """Each line that shares a ``bucket``, as ``entry``, with its ``page`` among those ``pages``."""
     written = write_fresh(fingerprint_lines(occurrences), scratch)
+    release_shuffles(scratch.spark)
     with written.folder:
         entries = with_sketch(written.read()).select(
             F.explode("blocks").alias("bucket"), F.struct("line", *SKETCH).alias("entry")
@@ -141,7 +143,6 @@ def _bucket_members(occurrences: DataFrame, scratch: Folder) -> DataFrame:
         sizes = entries.groupBy("bucket").count().where("count > 1")
         shared = sizes.selectExpr("bucket", f"int(ceil(count / {PAGE_SIZE})) AS pages")
         members = Lookup.store(shared, scratch).join_sparse(entries, ["bucket"])
-        release_shuffles(scratch.spark)
         page = F.expr("pmod(hash(bucket, entry.line), pages)")
         return write_fresh(members.withColumn("page", page), scratch).read()
 
