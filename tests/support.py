@@ -87,7 +87,7 @@ def physical_plan(rows: DataFrame) -> str:
 def write_untidy_copy(source: Path, destination: Path) -> str:
     """Copy the exports with made-up damage: stray nulls, repeated rows and a shuffled order.
 
-    The ledger's own dictionary entries stay whole, so that its tables can still be migrated.
+    The ledger's own dictionary entries and edits stay whole, so that it can still be migrated.
     """
     chance = random.Random(7)
     for name in EXPORTS:
@@ -95,7 +95,8 @@ def write_untidy_copy(source: Path, destination: Path) -> str:
         required = NEVER_NULL | ({"account_id", "entry_no"} if name in KEYED_BY_ACCOUNT else set())
         rows = list({tuple(row.values()): row for row in table.to_pylist()}.values())
         for row in rows:
-            if row.get("owner_name") not in ("LEDGER", "RECORDS"):
+            owner = row.get("owner_name") or row.get("schema_name", "").upper()
+            if owner not in ("LEDGER", "RECORDS"):
                 row.update({c: None for c in row if c not in required and chance.random() < 0.03})
         if name in MAY_REPEAT:
             rows += chance.choices(rows, k=len(rows) // 10)
