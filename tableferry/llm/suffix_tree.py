@@ -2,7 +2,8 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
 The root of the tree is the add-one estimate over the whole vocabulary. It and the deeper nodes stay
-tables of any size, in which a 64-bit hash stands for a sequence of tokens.
+tables of any size, in which a 64-bit hash stands for a sequence of tokens. Both to count and to
+score, each position of a text crosses a shuffle once, as a packed window of the tokens up to it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,7 @@ from tableferry.llm.arrays import (
     GOLDEN_GAMMA,
     NOT_WHITESPACE,
     Terms,
-    binary_array,
     flat_bytes,
-    list_array,
     mix,
     offsets_of,
     ranges,
@@ -33,7 +33,15 @@ from tableferry.llm.arrays import (
     split_words,
 )
 from tableferry.llm.batches import column, per_text, summarise, text_of
-from tableferry.llm.hash_index import find, index_of
+from tableferry.llm.hash_index import HashIndex, find, index_of
+from tableferry.llm.token_windows import (
+    CELLS,
+    Codebook,
+    Routing,
+    joined,
+    suffix_parts,
+    windows,
+)
 from tableferry.llm.vocabulary import (
     MAX_BROADCAST_TERMS,
     count_terms,
@@ -52,24 +60,31 @@ _END = pa.array([b""], pa.large_binary())
 MAX_FILTER_CELLS = 1 << 22
 # Sequences are added up in ranges of their hashes, each of which stands for about so many tokens.
 TOKENS_PER_RANGE = 1 << 20
-
-_COUNTED = ("context", "suffix", "count")
+# Hot sequences are sought in a sample with so many tokens per range. They only steer the shuffle.
+SAMPLED_PER_RANGE = 1 << 12
+MAX_HOT_SEQUENCES = 1 << 19
+
+# The ranges that are recorded for sequences which have none of their own.
+_HOT, _WORD = -1, -2
+_SLICE_BYTES = 1 << 20
+_COUNTED = """hash bigint, context bigint, suffix bigint, count bigint, suffix_count bigint,
+    length int, range bigint"""
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored vocabulary (``key``, ``count``) and the tree of contexts above it.
+    """A stored vocabulary (``key``, ``hash``, ``count``) and the tree of contexts above it.
 
-    ``tree`` has the ``hash``, ``count`` and ``gain`` of sequences. The gains of all sequences in a
+    ``tree`` has the ``hash``, ``range`` and ``gain`` of sequences. The gains of all sequences in a
     text add up to the amount by which its log10 probability exceeds that under the root.
     """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    tree: Lookup
-    max_context: int
+    tree: DataFrame
+    routing: Broadcast
 
 
 def fit_language_model(
@@ -80,7 +95,7 @@ def fit_language_model(
     min_divergence: float = 1.0,
     discount: float = 0.75,
 ) -> LanguageModel:
-    """Count all texts, one scan per length of sequence, and keep the contexts that matter.
+    """Count the words and the sequences of all texts, and keep the contexts that matter.
 
     A sequence is frequent if it occurs ``min_count`` times, in any corpus. A context of up to
     ``max_context`` tokens is kept if a longer kept one ends with it, or if it passes this test: its
@@ -94,6 +109,8 @@ def fit_language_model(
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
+    if max_context < 1:
+        raise ValueError("max_context must be at least 1")
     texts = docs.select(text_of(text_col).alias("text"))
     folder = scratch_folder(docs.sparkSession, "language-model")
     hashed = per_text(lambda terms: pa.array(_hash_terms(terms)), "bigint")
@@ -104,24 +121,20 @@ def fit_language_model(
     )
     vocabulary, total = written.read(), written.metrics["total"]
     words = vocabulary.where(F.col("count") >= min_count).selectExpr(
-        "hash", "count", f"{total + written.row_count + 1}L AS context_count"
+        "hash", "count", f"{total + written.row_count + 1}L AS suffix_count", f"{_WORD}L AS range"
     )
 
     with folder.fresh_child("sequences") as scratch:
-        levels = [Lookup.store(words, scratch)]
-        while len(levels) <= max_context and levels[-1].row_count:
-            shorter = _filter_of(levels[-1])
-            release_shuffles(docs.sparkSession)
-            counts = _count_longer(texts, shorter, len(levels), total, min_count)
-            counts = write_fresh(counts, scratch).read()
-            shorter.destroy()
-            levels.append(Lookup.store(_with_shorter_counts(counts, levels[-1]), scratch))
-        gains = words.selectExpr("hash", "count", "0D AS gain").limit(0)
-        if len(levels) > 1:
-            longer = [_estimates(level.rows, level is levels[1], discount) for level in levels[1:]]
-            gains = _gains(longer, min_divergence * math.log(total + 1) / 2, scratch)
-        tree = Lookup.store(gains, folder)
-    return LanguageModel(vocabulary.drop("hash"), total, written.row_count, tree, max_context)
+        words, width = Lookup.store(words, scratch), max_context + 1
+        routing = _routing(texts, words, total, width)
+        release_shuffles(docs.sparkSession)
+        counts = _frequent_sequences(texts, words.rows, routing, min_count, scratch)
+        release_shuffles(docs.sparkSession)
+        sequences = write_fresh(_with_contexts(counts, words.rows, width), scratch).read()
+        cost = min_divergence * math.log(total + 1) / 2
+        gains = _gains(_estimates(sequences, discount), max_context, cost, scratch)
+        tree = write_fresh(gains, folder).read()
+    return LanguageModel(vocabulary, total, written.row_count, tree, routing)
 
 
 def score_texts(
@@ -130,53 +143,49 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    waves: int = 4,
 ) -> DataFrame:
     """Per row, the id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the text's log10 probability, each token being predicted by the longest kept
     context before it. ``base_score`` is that under the root alone, and ``n_known`` counts the
-    tokens that were seen in training. At most ``max_broadcast_terms`` of the commonest words, and
-    as many sequences, are sent to the texts. The others are joined by a shuffle.
+    tokens that were seen in training. At most ``max_broadcast_terms`` of the commonest words are
+    sent to the texts, and the others are joined by a shuffle. The tree's ranges are visited in up
+    to ``waves`` jobs, so that only that part of the windows is on the executors' disks at a time.
 
     A null or empty text is just the end token, and very long ones are scored whole. Rows with null
     or repeated ids are each scored on their own, other columns are ignored, and an empty table
     gives an empty result.
     """
-    spark, tree = docs.sparkSession, model.tree.rows
-    is_common = F.col("count") >= least_frequent_count(tree, max_broadcast_terms)
-    common = tree.where(is_common).toArrow().sort_by("hash")
-    head = spark.sparkContext.broadcast(
-        (index_of(common["hash"].to_numpy()), np.append(common["gain"].to_numpy(), 0))
-    )
-    in_tree, longest = _filter_of(model.tree), model.max_context + 1
+    if waves < 1:
+        raise ValueError("waves must be at least 1")
+    spark, routing = docs.sparkSession, model.routing
+    folder = scratch_folder(spark, "language-scores")
+    word_gains = Lookup.store(model.tree.where(F.col("range") == _WORD).drop("range"), folder)
     release_shuffles(spark)
+    words = word_gains.join(model.vocabulary, ["hash"], "left", skewed=False).selectExpr(
+        "key", "count", "1L AS n_known", "log10(count + 1) AS log_count", "nvl(gain, 0) AS gain"
+    )
 
-    def match_sequences(_: pa.Array, tokens: Terms) -> dict[str, np.ndarray | pa.Array]:
-        hashes, offsets = _passing_sequences(tokens, in_tree.value, longest)
-        index, gains = head.value
-        found = find(index, hashes)
-        missed = np.flatnonzero(found < 0)
-        return {
-            "n_tokens": np.diff(tokens.offsets),
-            "gain": segment_sums(gains[found], offsets),
-            "uncommon": list_array(hashes[missed], np.searchsorted(missed, offsets)),
-        }
+    def in_codes(_: pa.Array, tokens: Terms) -> dict[str, np.ndarray | pa.Array]:
+        hashes, plan = _hash_terms(tokens.distinct)[tokens.codes], routing.value
+        codes, spelled = plan.book.encode(hashes, tokens.offsets, plan.width).packed()
+        return {"n_tokens": np.diff(tokens.offsets), "codes": codes, "spelled": spelled}
 
     numbered = F.struct(column(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
     sums = sum_over_terms(
         docs.select(numbered.alias("id"), text_of(text_col).alias("text")),
         tokens_of,
-        model.vocabulary.selectExpr("*", "1L AS n_known", "log10(count + 1) AS log_count"),
-        match_sequences,
-        "n_tokens:bigint,gain:double,uncommon:array<bigint>",
-        scratch_folder(spark, "language-scores"),
+        words,
+        in_codes,
+        "n_tokens:bigint,codes:binary,spelled:binary",
+        folder,
         max_broadcast_terms,
         skewed=True,
     ).withColumn("number", F.col("id.number"))
-    wanted = sums.select("number", F.explode("uncommon").alias("hash"))
-    tail = tree.where(~is_common).select("hash", "gain").hint("merge")
-    matched = skew_join(wanted, tail, ["hash"], "inner")
-    more = matched.groupBy("number").agg(F.sum("gain").alias("more"))
+    # A wave with fewer ranges than there are cores would leave some of them idle.
+    full_waves = routing.value.range_count // spark.sparkContext.defaultParallelism
+    more = _sequence_gains(sums, model, max(1, min(waves, full_waves)), folder)
 
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
     base = F.col("log_count") - F.col("n_tokens") * log_total
@@ -229,88 +238,173 @@ def _hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], _hash_terms(_END)), offsets + np.arange(len(offsets))
 
 
-def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """A sequence's hash, from its hashes without the last token and without the first."""
-    return mix(context.view(np.uint64) * GOLDEN_GAMMA + suffix.view(np.uint64)).view(np.int64)
+def _routing(texts: DataFrame, words: Lookup, tokens: int, width: int) -> Broadcast:
+    """The codes of the frequent ``words``, and the hot sequences of the texts."""
+    context = texts.sparkSession.sparkContext
+    is_common = F.col("count") >= least_frequent_count(words.rows, MAX_BROADCAST_TERMS)
+    common = words.rows.where(is_common).select("hash", "count").toArrow()
+    cells = min(MAX_FILTER_CELLS, 1 << (words.row_count // 2).bit_length())
+    book = Codebook.of(
+        common.sort_by([("count", "descending")])["hash"].to_numpy(),
+        bloom.filter_of(words.rows, cells),
+    )
+    hot = _hot_sequences(texts, context.broadcast(book), width)
+    return context.broadcast(Routing(book, hot, width, tokens // TOKENS_PER_RANGE + 1))
 
 
-def _sequences(
-    hashes: np.ndarray, offsets: np.ndarray, longest: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length, the hash of the sequence that ends at each token, and if it lies in one text.
+def _hot_sequences(texts: DataFrame, book: Broadcast, width: int) -> HashIndex:
+    """The sequences whose windows would fill half a range, going by a sample."""
+    share = min(1.0, SAMPLED_PER_RANGE / TOKENS_PER_RANGE)
 
-    A sequence may begin with the end token before its text. The first text borrows the last one.
-    """
-    for length in range(1, longest + 1):
-        if length > 1:
-            hashes = _joined(np.roll(hashes, 1), hashes)
-        inside = np.ones(len(hashes), bool)
-        inside[ranges(offsets[:-1], np.diff(offsets).clip(max=max(0, length - 2)))] = False
-        yield hashes, inside
+    def counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in slices:
+            coded = book.value.encode(*_hash_tokens(batch["text"]), width)
+            for parts in suffix_parts(windows(coded.hashes, coded.window_ends(), width)):
+                yield np.unique(joined(*parts), return_counts=True)
+
+    sampled = summarise(texts.sample(share, seed=0), counts, "hash bigint, count bigint")
+    totals = sampled.groupBy("hash").agg(F.sum("count").alias("count"))
+    hot = totals.where(F.col("count") >= share * TOKENS_PER_RANGE / 2)
+    hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_SEQUENCES).toArrow()
+    return index_of(np.sort(hottest["hash"].to_numpy()))
 
 
-def _filter_of(sequences: Lookup) -> Broadcast:
-    size = min(MAX_FILTER_CELLS, 1 << (sequences.row_count // 2).bit_length())
-    return sequences.rows.sparkSession.sparkContext.broadcast(bloom.filter_of(sequences.rows, size))
+def _runs(slices: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int, Iterator]]:
+    """Each value of a sorted column, with the pieces of the slices that hold it."""
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in slices:
+            changes = np.flatnonzero(np.diff(batch[name].to_numpy())) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
 
-def _passing_sequences(
-    tokens: Terms, cells: np.ndarray, longest: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Text after text, the hashes of the sequences that may be in the tree, and their offsets.
+    return groupby(pieces(), lambda piece: piece[name][0].as_py())
 
-    A longer sequence is in the tree only if its context or its suffix is.
-    """
-    levels, passing = [], np.zeros((len(tokens.codes), longest), bool)
-    possible = np.ones(len(tokens.codes), bool)
-    words = _hash_terms(tokens.distinct)[tokens.codes]
-    for level, (hashes, inside) in enumerate(_sequences(words, tokens.offsets, longest)):
-        ends, passes = np.flatnonzero(inside & possible), np.zeros(len(hashes), bool)
-        passes[ends] = bloom.may_hold(cells, hashes[ends])
-        passing[:, level], possible = passes, passes | np.roll(passes, 1)
-        levels.append(hashes)
-    ends, lengths = np.divmod(np.flatnonzero(passing), longest)
-    return np.stack(levels)[lengths, ends], np.searchsorted(ends, tokens.offsets)
-
-
-def _count_longer(
-    texts: DataFrame, frequent: Broadcast, length: int, tokens: int, min_count: int
+
+def _frequent_sequences(
+    texts: DataFrame, words: DataFrame, routing: Broadcast, min_count: int, scratch: Folder
 ) -> DataFrame:
-    """The ``hash`` and exact ``count`` of each frequent sequence of ``length + 1`` tokens.
+    """The ``hash``, exact ``count``, ``length`` and ``range`` of each frequent sequence.
 
-    Each comes with its ``context``, which lacks the last token, and its ``suffix``. Most sequences
-    occur only once, so they cross the shuffle packed: one row per slice of texts and range.
+    Each comes with its ``context``, which lacks the last token, its ``suffix`` and the
+    ``suffix_count``. A range sees all occurrences of its sequences and of their suffixes, except of
+    ``words`` and of hot ones, whose counts are added up and joined afterwards.
     """
-    range_count = tokens // TOKENS_PER_RANGE + 1
+    most_waiting = 2 * TOKENS_PER_RANGE
 
-    def packed_counts(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def cells(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices:
-            *_, (suffix, _), (_, inside) = _sequences(*_hash_tokens(batch["text"]), length + 1)
-            passes = bloom.may_hold(frequent.value, suffix)
-            ends = np.flatnonzero(inside & passes & np.roll(passes, 1))
-            hashes, *counted = _added_up(suffix[ends - 1], suffix[ends], np.ones_like(ends))
-            numbers = ((hashes >> 32) + 2**31) * range_count >> 32
-            starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-            bounds = 8 * np.append(starts, len(hashes))
-            yield numbers[starts], *(binary_array(part.view(np.uint8), bounds) for part in counted)
-
-    def frequent_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, *totals = np.zeros((4, 0), np.int64)
-        for batch in batches:
-            more = (np.frombuffer(flat_bytes(batch[name])[0], np.int64) for name in _COUNTED)
-            hashes, *totals = _added_up(*map(np.append, totals, more))
-        kept = totals[-1] >= min_count
-        yield pa.record_batch([part[kept] for part in (hashes, *totals)], ["hash", *_COUNTED])
-
-    packed = "range int, context binary, suffix binary, count binary"
-    by_range = summarise(texts, packed_counts, packed).groupBy("range")
-    returns = "hash bigint, context bigint, suffix bigint, count bigint"
-    return by_range.applyInArrow(frequent_in_range, returns)
-
-
-def _added_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+            coded = routing.value.book.encode(*_hash_tokens(batch["text"]), routing.value.width)
+            yield routing.value.cells(coded, np.arange(len(batch)))
+
+    def counted(pieces: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        levels, waiting = [[] for _ in range(routing.value.width - 1)], 0
+        for piece in pieces:
+            rows, sequences = routing.value.unpack(piece)
+            for level, (context, suffix, whole) in zip(levels, sequences):
+                level.append((context[whole], suffix[whole], np.broadcast_to(1, whole.sum())))
+            if (waiting := waiting + len(rows)) > most_waiting:
+                levels, waiting = [[_added_up(level)[1:]] for level in levels], 0
+        return map(_added_up, levels)
+
+    def frequent(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for number, pieces in _runs(slices, "range"):
+            shorter = None
+            for length, (hashes, context, suffix, counts) in enumerate(counted(pieces), start=2):
+                is_hot = routing.value.is_hot(hashes)
+                kept = np.flatnonzero(is_hot | (counts >= min_count))
+                suffix_counts = np.zeros_like(kept)
+                if shorter:
+                    suffix_counts = shorter[1][np.searchsorted(shorter[0], suffix[kept])]
+                found = (part[kept] for part in (hashes, context, suffix, counts))
+                homes = np.where(is_hot[kept], _HOT, number)
+                yield *found, suffix_counts, np.full(len(kept), length), homes
+                shorter = hashes, counts * ~is_hot
+
+    packed = summarise(texts, cells, CELLS, _SLICE_BYTES)
+    by_range = packed.repartition("range").sortWithinPartitions("range")
+    found = write_fresh(summarise(by_range, frequent, _COUNTED, _SLICE_BYTES), scratch).read()
+    is_hot, is_open = F.col("range") == _HOT, F.col("suffix_count") == 0
+    hot = found.where(is_hot).groupBy(found.drop("count").columns).agg(F.expr("sum(count) count"))
+    hot = write_fresh(hot.where(F.col("count") >= min_count), scratch).read()
+    spread = union_all([words, hot]).selectExpr("hash AS suffix", "count AS suffix_count")
+    sequences = found.where(~is_hot).unionByName(hot)
+    lacking = sequences.where(is_open).drop("suffix_count")
+    completed = Lookup.store(spread, scratch).join(lacking, ["suffix"])
+    return sequences.where(~is_open).unionByName(completed)
+
+
+def _sequence_gains(
+    texts: DataFrame, model: LanguageModel, waves: int, folder: Folder
+) -> DataFrame:
+    """Per ``number`` of a coded text, ``more``: the gains of its sequences of several tokens.
+
+    A task reads a range of the tree, and then streams the windows past it. If there is much more
+    text than the model was fitted on, each range is served in several lanes.
+    """
+    spark, routing = texts.sparkSession, model.routing
+    hot = model.tree.where(F.col("range") == _HOT).select("hash", "gain").toArrow()
+    shared = spark.sparkContext.broadcast({name: hot[name].to_numpy() for name in ("hash", "gain")})
+    tokens = texts.agg(F.sum("n_tokens")).first()[0] or 0
+    lanes = max(1, tokens // (routing.value.range_count * TOKENS_PER_RANGE))
+
+    def looked_up(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, pieces in _runs(slices, "lane"):
+            nodes = [shared.value]
+            for are_windows, run in _runs(pieces, "side"):
+                if are_windows:
+                    yield from _gains_of_windows(run, nodes, routing.value)
+                else:
+                    nodes.extend(run)
+
+    def gains_in(wave: int) -> DataFrame:
+        def cells(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in slices:
+                coded = routing.value.book.decode(batch)
+                yield routing.value.cells(coded, batch["number"].to_numpy(), wave, waves)
+
+        packed = summarise(texts.select("codes", "spelled", "number"), cells, CELLS, _SLICE_BYTES)
+        lane = f"range * {lanes} + pmod(hash(first), {lanes}) AS lane"
+        nodes = model.tree.where(f"range >= 0 AND range % {waves} = {wave}").selectExpr(
+            "X'' AS codes",
+            "hash",
+            "gain",
+            f"explode(sequence(range * {lanes}, (range + 1) * {lanes} - 1)) AS lane",
+            "0 AS side",
+        )
+        both = union_all([packed.selectExpr("*", lane, "1 AS side").drop("range"), nodes])
+        in_order = both.repartition("lane").sortWithinPartitions("lane", "side")
+        gains = summarise(in_order, looked_up, "number bigint, more double", _SLICE_BYTES)
+        return gains.groupBy("number").agg(F.sum("more").alias("more"))
+
+    parts = []
+    for wave in range(waves):
+        if parts:
+            # Spark keeps its latest plan alive, so a trivial job takes the place of the last wave.
+            spark.range(1, numPartitions=1).collect()
+            release_shuffles(spark)
+        parts.append(write_fresh(gains_in(wave), folder).read())
+    return union_all(parts).groupBy("number").agg(F.sum("more").alias("more"))
+
+
+def _gains_of_windows(
+    cells: Iterator[pa.RecordBatch], nodes: list, routing: Routing
+) -> Iterator[tuple]:
+    """Numbers of texts, each with what some of its windows gain from the ``nodes``."""
+    hashes, gains = (np.concatenate([part[name] for part in nodes]) for name in ("hash", "gain"))
+    order = np.argsort(hashes)
+    index, gains = index_of(hashes[order]), np.append(gains[order], 0)
+    for piece in cells:
+        rows, sequences = routing.unpack(piece)
+        total = sum(gains[find(index, joined(*parts))] * whole for *parts, whole in sequences)
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        sums = np.add.reduceat(total, starts)
+        yield rows[starts[sums != 0]], sums[sums != 0]
+
+
+def _added_up(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
     """The hash, context, suffix and total count of each distinct sequence, in order of hash."""
-    hashes = _joined(context, suffix)
+    context, suffix, counts = map(np.concatenate, zip(*parts))
+    hashes = joined(context, suffix)
     order = np.argsort(hashes)
     hashes = hashes[order]
     starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
@@ -318,14 +412,15 @@ def _added_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> li
     return [hashes[starts], context[firsts], suffix[firsts], np.add.reduceat(counts[order], starts)]
 
 
-def _with_shorter_counts(counts: DataFrame, shorter: Lookup) -> DataFrame:
-    """Add how often each sequence's context and suffix occur, and the context of that suffix."""
-    contexts = shorter.select("hash AS context", "count AS context_count")
-    suffixes = shorter.select("hash AS suffix", "count AS suffix_count", "context_count AS chances")
-    return suffixes.join(contexts.join(counts, ["context"]), ["suffix"])
+def _with_contexts(counts: DataFrame, words: DataFrame, width: int) -> DataFrame:
+    """Add the count and range (``home``) of each sequence's context, and its suffix's count."""
+    contexts = union_all([words, counts.where(F.col("length") < width)]).selectExpr(
+        "hash AS context", "count AS context_count", "suffix_count AS chances", "range AS home"
+    )
+    return skew_join(counts, contexts.hint("merge"), ["context"], "inner")
 
 
-def _estimates(sequences: DataFrame, are_pairs: bool, discount: float) -> DataFrame:
+def _estimates(sequences: DataFrame, discount: float) -> DataFrame:
     """Add how probable each sequence's last token is.
 
     ``observed`` and ``smoothed`` hold after its context, without and with the discount.
@@ -333,17 +428,18 @@ def _estimates(sequences: DataFrame, are_pairs: bool, discount: float) -> DataFr
     pairs is the root.
     """
     shorter, chances = F.col("suffix_count"), F.col("chances")
+    at_root = F.when(F.col("length") == 2, shorter + 1)
     return sequences.withColumns(
         {
             "observed": F.col("count") / F.col("context_count"),
             "smoothed": (F.col("count") - discount) / F.col("context_count"),
-            "expected": (shorter + 1 if are_pairs else shorter) / chances,
-            "inherited": (shorter + 1 if are_pairs else shorter - discount) / chances,
+            "expected": at_root.otherwise(shorter) / chances,
+            "inherited": at_root.otherwise(shorter - discount) / chances,
         }
     )
 
 
-def _gains(levels: Sequence[DataFrame], cost: float, scratch: Folder) -> DataFrame:
+def _gains(sequences: DataFrame, max_context: int, cost: float, scratch: Folder) -> DataFrame:
     """The tree of the contexts that pass the divergence test or are a suffix of one that does.
 
     A kept context changes the log10 probability that its suffix gives to any next token by
@@ -358,22 +454,23 @@ def _gains(levels: Sequence[DataFrame], cost: float, scratch: Folder) -> DataFra
     # Successors that are not frequent are tested together, as one outcome.
     rest = surprise("1 - sum(observed)", "1 - sum(expected)")
     divergence = F.expr(f"sum({surprise('observed', 'expected')}) + {rest}")
-    sequences = union_all(levels)
-    contexts = sequences.groupBy("context", "context_count").agg(
+    contexts = sequences.groupBy("context", "home", "context_count").agg(
         (F.col("context_count") * divergence > cost * F.count("*")).alias("passes"),
         F.expr("log10((1 - sum(smoothed)) / (1 - sum(inherited))) AS others"),
     )
-    contexts = write_fresh(contexts, scratch).read()
+    contexts = write_fresh(contexts.drop("context_count"), scratch).read()
     needed = contexts.where("passes").selectExpr("context AS hash")
-    for level in reversed(levels[:-1]):
+    for length in range(max_context, 1, -1):
+        level = sequences.where(F.col("length") == length)
         suffixes = level.join(needed, "hash", "left_semi").select("suffix").distinct()
         needed = needed.union(write_fresh(suffixes, scratch).read())
     kept = contexts.drop("passes").join(needed.toDF("context"), "context", "left_semi")
     kept = Lookup.store(kept, scratch)
+    release_shuffles(scratch.spark)
     successors = kept.select("context", "others").join(sequences, ["context"])
     return (
-        successors.selectExpr("hash", "count", "log10(smoothed / inherited) - others AS gain")
+        successors.selectExpr("hash", "range", "log10(smoothed / inherited) - others AS gain")
         .union(kept.rows)
-        .groupBy("hash", "count")
+        .groupBy("hash", "range")
         .agg(F.sum("gain").alias("gain"))
     )

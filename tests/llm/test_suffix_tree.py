@@ -134,6 +134,16 @@ def test_shuffled_joins_and_a_full_filter_change_no_score(spark, monkeypatch, no
     assert_scores(result, [(doc_id, *direct.scores(text)) for doc_id, text in enumerate(texts)])
 
 
+def test_a_small_model_scores_more_text_in_lanes_and_waves(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_BROADCAST_TERMS", 2)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_RANGE", 40)
+    chance = random.Random(3)
+    training, texts = sentences(chance, 120), sentences(chance, 500)
+    model, direct = fit_language_model(documents(spark, enumerate(training))), DirectModel(training)
+    result = score_texts(documents(spark, enumerate(texts)), model, waves=2)
+    assert_scores(result, [(doc_id, *direct.scores(text)) for doc_id, text in enumerate(texts)])
+
+
 def test_the_job_learns_from_six_folds_of_seven(spark, corpus_dir, corpus):
     direct = DirectModel(text for doc_id, text in corpus.items() if fold(doc_id, 7) != 2)
     scores = {doc_id: direct.scores(text) for doc_id, text in corpus.items()}
