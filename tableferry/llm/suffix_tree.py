@@ -25,6 +25,7 @@ from tableferry.llm.arrays import (
     GOLDEN_GAMMA,
     NOT_WHITESPACE,
     Terms,
+    binary_array,
     flat_bytes,
     mix,
     offsets_of,
@@ -67,6 +68,9 @@ MAX_HOT_SEQUENCES = 1 << 19
 # The ranges that are recorded for sequences which have none of their own.
 _HOT, _WORD = -1, -2
 _SLICE_BYTES = 1 << 20
+# The partial sums of so many consecutive texts travel together and are added up by one task.
+_BLOCK_TEXTS = 1 << 14
+_PARTIAL_SUMS = "sums binary, places binary, block bigint"
 _COUNTED = """hash bigint, context bigint, suffix bigint, count bigint, suffix_count bigint,
     length int, range bigint"""
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -373,8 +377,9 @@ def _sequence_gains(
         )
         both = union_all([packed.selectExpr("*", lane, "1 AS side").drop("range"), nodes])
         in_order = both.repartition("lane").sortWithinPartitions("lane", "side")
-        gains = summarise(in_order, looked_up, "number bigint, more double", _SLICE_BYTES)
-        return gains.groupBy("number").agg(F.sum("more").alias("more"))
+        partial = summarise(in_order, looked_up, _PARTIAL_SUMS, _SLICE_BYTES)
+        by_block = partial.repartition("block").sortWithinPartitions("block")
+        return summarise(by_block, _totals_by_text, "number bigint, more double", _SLICE_BYTES)
 
     parts = []
     for wave in range(waves):
@@ -389,7 +394,7 @@ def _sequence_gains(
 def _gains_of_windows(
     cells: Iterator[pa.RecordBatch], nodes: list, routing: Routing
 ) -> Iterator[tuple]:
-    """Numbers of texts, each with what some of its windows gain from the ``nodes``."""
+    """What the windows of each text gain from the ``nodes``, packed by block of texts."""
     hashes, gains = (np.concatenate([part[name] for part in nodes]) for name in ("hash", "gain"))
     order = np.argsort(hashes)
     index, gains = index_of(hashes[order]), np.append(gains[order], 0)
@@ -398,7 +403,22 @@ def _gains_of_windows(
         total = sum(gains[find(index, joined(*parts))] * whole for *parts, whole in sequences)
         starts = np.flatnonzero(np.diff(rows, prepend=-1))
         sums = np.add.reduceat(total, starts)
-        yield rows[starts[sums != 0]], sums[sums != 0]
+        blocks, places = np.divmod(rows[starts[sums != 0]], _BLOCK_TEXTS)
+        bounds = np.flatnonzero(np.diff(blocks, prepend=-1, append=-2))
+        columns = sums[sums != 0], places.astype(np.uint16)
+        packed = (binary_array(part.view(np.uint8), part.itemsize * bounds) for part in columns)
+        yield *packed, blocks[bounds[:-1]]
+
+
+def _totals_by_text(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The numbers and totals of texts, from their packed partial sums in order of block."""
+    for block, pieces in _runs(slices, "block"):
+        totals = np.zeros(_BLOCK_TEXTS)
+        for piece in pieces:
+            places = np.frombuffer(flat_bytes(piece["places"])[0], np.uint16)
+            totals += np.bincount(places, np.frombuffer(flat_bytes(piece["sums"])[0]), _BLOCK_TEXTS)
+        places = np.flatnonzero(totals)
+        yield block * _BLOCK_TEXTS + places, totals[places]
 
 
 def _added_up(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
