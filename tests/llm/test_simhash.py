@@ -17,7 +17,7 @@ from tests.llm.support import (
     roots,
     with_one_word_changed,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def fingerprint(text):
@@ -69,6 +69,13 @@ def test_the_index_loses_no_link_and_adds_none(spark, folder, monkeypatch, dista
     assert len(links) <= 8 * len(nodes)
 
 
+def test_the_directory_of_all_buckets_is_not_broadcast(spark, folder):
+    rows = spark.range(100).selectExpr("xxhash64(id) AS fingerprint")
+    plan = physical_plan(simhash.link_fingerprints(rows, 3, folder)).splitlines()
+    joins = [line for line in plan if "Join" in line and "lowest" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_large_groups_of_copies_and_near_copies(spark, nothing_is_small):
     chance = random.Random(1)
     original = prose(chance, 250)
