@@ -6,6 +6,9 @@ folder ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
 The first four stages return rows of ``docs`` unchanged, with all their columns, whatever these are
 called and wherever they are null. Every stage reads texts whole, takes a null text as empty, judges
 a row with a null or repeated id by its own text, and turns an empty table into an empty one.
+
+Each stage first gives back the memory that earlier work has freed in the application process, so
+that the stages' needs do not add up there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +19,28 @@ from tableferry.llm.exact_dedup import find_exact_duplicates
 from tableferry.llm.selection import keyed, once_each, without
 from tableferry.llm.simhash import find_near_duplicates
 from tableferry.llm.toxicity import score_toxicity
+from tableferry.runtime import release_memory
 from tableferry.storage.folders import scratch_folder
 from tableferry.storage.parquet import write_fresh
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a model of the labelled documents scores at 0.5 or more."""
+    release_memory(spark)
     scores = score_toxicity(keyed(docs), jobs.toxicity_model(spark, sf_dir), id_col="document")
     return scores.where("predicted = 0").select("document.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text: that with the largest id, and just one even if it repeats."""
+    release_memory(spark)
     documents = keyed(docs)
     return once_each(documents, find_exact_duplicates(documents))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per group of near copies: that with the smallest id, a null being smallest."""
+    release_memory(spark)
     documents = keyed(docs)
     groups = find_near_duplicates(documents, shingle_words=3, max_distance=3)
     return once_each(documents, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
@@ -41,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows of which a twentieth or more of the words lie in passages of the benchmark."""
+    release_memory(spark)
     documents = keyed(docs)
     overlap = find_benchmark_overlap(documents, jobs.read_table(spark, sf_dir, "benchmark"))
     return without(documents, overlap.where("contaminated"))
@@ -48,6 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's packed token ids, their number, and digests of them and their decoding."""
+    release_memory(spark)
     return jobs.encode_and_decode(docs)
 
 

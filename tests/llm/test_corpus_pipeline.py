@@ -1,6 +1,8 @@
 """Each stage removes what it should and nothing else. All texts are made up for the tests."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 
@@ -59,6 +61,19 @@ def test_an_empty_table_stays_empty(spark, small_dir, name, stage):
     assert stage(spark, documents(spark, []), small_dir).collect() == []
 
 
+def resident_bytes():
+    return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+
+def test_a_stage_gives_back_the_memory_that_was_freed_before_it(spark, small_dir):
+    blocks = [b"x" * 50_000 for _ in range(4000)]
+    # The blocks that stay keep the C library from shrinking its heap of its own accord.
+    blocks[:] = blocks[::100]
+    held = resident_bytes()
+    corpus_pipeline.tokenize(spark, documents(spark, []), small_dir)
+    assert resident_bytes() < held - 100_000_000
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, corpus, tmp_path):
     longest = sorted(corpus.values(), key=len)[-20:]
     corpus = corpus | {10_000 + number: f"{text} more" for number, text in enumerate(longest)}

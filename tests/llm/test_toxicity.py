@@ -92,6 +92,20 @@ def test_all_examples_are_learned_equally_often_in_parts_of_any_size(remarks, mo
     assert np.allclose(whole.weights, streamed.weights, atol=1e-4)
 
 
+def test_examples_are_fetched_once_for_all_epochs(remarks, monkeypatch):
+    fetched, fetch = [], type(remarks).toLocalIterator
+
+    def recording(rows):
+        for row in fetch(rows):
+            fetched.append(row)
+            yield row
+
+    monkeypatch.setattr(toxicity, "PART_BYTES", 30_000)
+    monkeypatch.setattr(type(remarks), "toLocalIterator", recording)
+    fit_toxicity_model(remarks, remarks, training=Training(max_examples=300, steps=4))
+    assert len(fetched) == 300
+
+
 def test_tied_labels_count_as_toxic(spark):
     docs = documents(spark, [(1, "labelled twice"), (2, "copied"), (3, "copied"), (4, "harmless")])
     labels = report_frame(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, 0)], LABELS)
